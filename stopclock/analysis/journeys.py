@@ -25,8 +25,8 @@ from stopclock.operators.timetable import in_service_day
 from stopclock.sources.schemas import SERVICE_AND_STOP
 from stopclock.workspace import materialize
 
-# Timetables allow more running time at some hours. A departure may lie so far off its stop's usual time.
-RUNNING_TIME_SLACK_MINUTES = 4
+# Timetables allow more running time at some hours, so one leg may differ by so much from its usual time.
+RUNNING_TIME_DRIFT_MINUTES = 2
 
 _CALL = ("route_id", "stop_seq")
 _JOURNEY = ("route_id", "start_day", "start_moment")
@@ -94,7 +94,7 @@ def _sole_call(route_stops: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _running_times(calls: DataFrame) -> DataFrame:
-    """Each route stop's usual scheduled minutes from the route's start, and which is its timing point.
+    """Each route stop's usual scheduled minutes from the route's start.
 
     The timing point is the stop seen on most days. Each day votes with the time between its first
     bus there and its first bus at the other stop, which is the same bus unless a sighting is missing.
@@ -103,11 +103,11 @@ def _running_times(calls: DataFrame) -> DataFrame:
     days_seen = first_buses.groupBy(*_CALL).agg(F.count("first_bus").alias("days_seen"))
     timing_points = first_per_key(days_seen, ["route_id"], [F.desc("days_seen"), "stop_seq"]).select(*_CALL)
     at_timing_point = first_buses.join(timing_points, list(_CALL)).selectExpr(
-        "route_id", "planned_date", "stop_seq AS timing_seq", "first_bus AS timing_bus"
+        "route_id", "planned_date", "first_bus AS timing_bus"
     )
     lags = (
         first_buses.join(at_timing_point, ["route_id", "planned_date"])
-        .groupBy(*_CALL, (F.col("stop_seq") == F.col("timing_seq")).alias("is_timing_point"))
+        .groupBy(*_CALL)
         .agg(F.mode(F.col("first_bus") - F.col("timing_bus"), deterministic=True).alias("lag"))
     )
     from_start = F.col("lag") - F.min("lag").over(Window.partitionBy("route_id"))
@@ -115,17 +115,21 @@ def _running_times(calls: DataFrame) -> DataFrame:
 
 
 def _with_journey(calls: DataFrame) -> DataFrame:
-    """Add each call's ``start_moment``: that of the nearest bus at the timing point, else its own."""
+    """Add the ``start_moment`` that the calls of one bus share.
+
+    Calls whose implied starts follow each other closely are one bus. If that would have it call at
+    a stop twice, several buses run that closely, and only equal starts are taken as the same one.
+    """
     implied = F.col("planned_moment") - F.col("running_time")
-    calls = calls.withColumns({"implied": implied, "start_day": F.floor(implied / MINUTES_PER_DAY)})
-    implied, timed = F.col("implied"), F.when(F.col("is_timing_point"), F.col("implied"))
     route_day = Window.partitionBy("route_id", "start_day").orderBy("implied")
-    earlier = F.max(timed).over(route_day.rangeBetween(-RUNNING_TIME_SLACK_MINUTES, 0))
-    later = F.min(timed).over(route_day.rangeBetween(0, RUNNING_TIME_SLACK_MINUTES))
-    calls = calls.withColumns({"earlier": earlier, "later": later}).withColumn(
-        "nearest", F.expr("CASE WHEN later - implied < implied - earlier THEN later ELSE coalesce(earlier, later) END")
+    apart = F.col("implied") - F.lag("implied").over(route_day) > RUNNING_TIME_DRIFT_MINUTES
+    bunch = Window.partitionBy("route_id", "start_day", "bunch")
+    return (
+        calls.withColumns({"implied": implied, "start_day": F.floor(implied / MINUTES_PER_DAY)})
+        .withColumn("apart", apart)
+        .withColumn("bunch", F.count_if("apart").over(route_day))
+        .withColumn("calls_again", F.col("stop_seq") == F.lag("stop_seq").over(bunch.orderBy("stop_seq")))
+        .withColumn("several_buses", F.bool_or("calls_again").over(bunch))
+        .withColumn("first_implied", F.min_by("implied", "stop_seq").over(bunch))
+        .withColumn("start_moment", F.expr("if(several_buses, implied, first_implied)"))
     )
-    # A bus calls at a stop once: of two departures near the same bus, only the nearer one is it.
-    rivals = Window.partitionBy("route_id", "start_day", "nearest", "stop_seq")
-    wins = F.row_number().over(rivals.orderBy(F.abs(implied - F.col("nearest")), implied)) == 1
-    return calls.withColumn("start_moment", F.coalesce(F.when(wins, F.col("nearest")), implied))

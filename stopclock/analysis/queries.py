@@ -13,8 +13,8 @@ from stopclock.analysis.routes import delay_by_route_position, punctuality_by_ro
 from stopclock.analysis.sketches import stop_delay_quantiles
 from stopclock.analysis.stops import areas, colour_scales, excess_waits, worst_stops
 from stopclock.analysis.trends import disruptions, flat_days, weekly_standings
+from stopclock.inputs import history_tallies
 from stopclock.marts.lookbacks import DEFAULT_AS_OF
-from stopclock.marts.queries import history_tallies
 from stopclock.sources.tables import read_table
 
 

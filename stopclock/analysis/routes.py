@@ -5,15 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopclock.marts.tallies import (
-    LINE_AND_NETWORK,
-    Dimension,
-    mean_delay,
-    percent_on_time,
-    running,
-    tally,
-    totals,
-)
+from stopclock.marts.tallies import LINE_AND_NETWORK, Dimension, mean_delay, percent_on_time, running, tally, totals
 from stopclock.operators.lookup import Lookup
 from stopclock.operators.sequences import with_previous_value
 from stopclock.sources.schemas import SERVICE_AND_STOP

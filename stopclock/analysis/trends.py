@@ -6,7 +6,7 @@ list of lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopclock.functions.numbers import ratio
@@ -63,10 +63,10 @@ def flat_days(tallies: DataFrame) -> DataFrame:
     flat = (F.sum("delay_count") >= MIN_DELAYS_ON_FLAT_DAY) & F.bool_and(F.col("delay_minutes") == 0)
     days = running(tallies).groupBy("service_name", "planned_date").agg(flat.alias("flat"), *merged_measures())
 
-    def service_mean(condition: str):
+    def service_mean(condition: str) -> Column:
         service = Window.partitionBy("service_name")
         sums = (F.sum(F.expr(f"if({condition}, {measure}, 0)")) for measure in ("delay_sum", "delay_count"))
         return ratio(*(total.over(service) for total in sums))
 
-    means = days.withColumns({"mean_delay_all": service_mean("true"), "mean_delay_live": service_mean("NOT flat")})
-    return means.where("flat").select("service_name", "planned_date", "delay_count", "mean_delay_all", "mean_delay_live")
+    means = {"mean_delay_all": service_mean("true"), "mean_delay_live": service_mean("NOT flat")}
+    return days.withColumns(means).where("flat").select("service_name", "planned_date", "delay_count", *means)

@@ -4,19 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stopclock.collection.compaction import tracked_lookup, wanted_polls
+from stopclock.collection.compaction import wanted_polls
 from stopclock.collection.reports import daily_summary, drop_audit, kept_row_counts, outages, stops_to_poll
 from stopclock.collection.responses import poll_outcomes
-from stopclock.history.queries import read_whitelist
-from stopclock.operators.lookup import Lookup
+from stopclock.inputs import read_tracked, read_whitelist
 from stopclock.sources.tables import read_table
 
 
-def read_tracked(spark: SparkSession, data_dir: str) -> Lookup:
-    """The ``tracked_services`` table as a lookup by service and query group."""
-    return tracked_lookup(read_table(spark, data_dir, "tracked_services"))
-
-
 def collection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the rows that compaction keeps and the distinct services, lines and stops among them."""
     wanted = wanted_polls(read_table(spark, data_dir, "poll_snapshots"), read_tracked(spark, data_dir))

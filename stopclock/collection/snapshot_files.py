@@ -26,6 +26,7 @@ def parse_snapshot_files(files: DataFrame) -> DataFrame:
 
     ``status`` is ``bad_fields`` (an open quote, or not the header's number of fields),
     ``bad_number`` or ``ok``. The snapshot columns are filled on ``ok`` lines, ``raw_line`` on others.
+    Any further columns of ``files`` are carried along.
     """
     lines = _lines(files)
     texts = {column: field_value(F.get("fields", F.col("places")[column])) for column in SNAPSHOT}
@@ -38,6 +39,7 @@ def parse_snapshot_files(files: DataFrame) -> DataFrame:
     ok = F.col("status") == "ok"
     return lines.withColumn("status", computed_once(status)).select(
         *_LINE,
+        *(column for column in files.columns if column not in ("file_path", "file_text")),
         "status",
         F.when(~ok, F.col("line")).alias("raw_line"),
         *(F.when(ok, text.try_cast(SNAPSHOT[column])).alias(column) for column, text in texts.items()),

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stopclock.dashboard.charts import mean_by_date_frame, on_time_axis_floor, on_time_frame, time_of_day_frame
 from stopclock.dashboard.summaries import headline_box, line_table, service_table
+from stopclock.inputs import history_tallies
 from stopclock.marts.delays import delay_stats
 from stopclock.marts.lookbacks import DEFAULT_AS_OF
 from stopclock.marts.punctuality import on_time_percentages
-from stopclock.marts.queries import history_tallies, kpi_by_line
+from stopclock.marts.queries import kpi_by_line
 from stopclock.marts.tallies import DATE, DAY_TYPE, HALF_HOUR, LINE_AND_NETWORK
 from stopclock.sources.tables import read_table
 

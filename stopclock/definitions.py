@@ -2,7 +2,8 @@
 
 Each package keeps a ``sql`` folder beside its code, with one file per result. The files state
 what is computed in the most direct way, without regard to scale, and the tests compare the Spark
-queries with them. A file builds on others by naming them in a ``-- uses:`` line.
+queries with them. A file builds on others by naming them in a ``-- uses:`` line. There,
+``timed_<name>`` stands for a table or result with its moments and delays added.
 """
 
 from __future__ import annotations
@@ -12,31 +13,34 @@ from functools import cache
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_TIMED = "timed_"
 
 
-@cache
-def _texts() -> dict[str, str]:
-    files = Path(__file__).parent.glob("*/sql/*.sql")
-    return {file.stem: file.read_text(encoding="utf-8") for file in files}
-
-
-def _prerequisites(name: str) -> list[str]:
-    """The definitions that ``name`` builds on, each after those that it needs itself."""
-    needed = []
-    for line in _USES.findall(_texts()[name]):
-        for used in line.split(", "):
-            needed += [*_prerequisites(used), used]
-    return list(dict.fromkeys(needed))
+def has_sql_definition(name: str) -> bool:
+    """Whether SQL states the named result. Models and approximations have no such definition."""
+    return name in _files()
 
 
 def sql_definition(name: str) -> str:
     """One self-contained statement over the input tables that computes the named result."""
-    steps = [f"{used} AS (\n{_texts()[used]})" for used in _prerequisites(name)]
-    if not steps:
-        return _texts()[name]
-    return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM (\n{_texts()[name]})"
+    steps = ",\n".join(f"{step} AS (\n{_text(step)})" for step in dict.fromkeys(_steps(name)))
+    return f"WITH {steps}\nSELECT * FROM {name}"
 
 
-def has_sql_definition(name: str) -> bool:
-    """Whether SQL states the named result. Models and approximations have no such definition."""
-    return name in _texts()
+def _steps(name: str) -> list[str]:
+    """The definitions that lead to ``name``, each after those that it builds on."""
+    used = [used for line in _USES.findall(_text(name)) for used in line.split(", ")]
+    return [*(step for each in used for step in _steps(each)), name]
+
+
+def _text(name: str) -> str:
+    if not name.startswith(_TIMED):
+        return _files()[name]
+    rows = name.removeprefix(_TIMED)
+    header = f"-- uses: {rows}\n" if has_sql_definition(rows) else ""
+    return header + _files()["timed_rows"].replace("$rows", rows)
+
+
+@cache
+def _files() -> dict[str, str]:
+    return {file.stem: file.read_text(encoding="utf-8") for file in Path(__file__).parent.glob("*/sql/*.sql")}

@@ -54,8 +54,8 @@ def missing_days(history: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("line").orderBy("day")
     neighbours = marks.withColumns({"before": F.lag("mark").over(in_order), "after": F.lead("mark").over(in_order)})
     up_to_day = F.struct(F.coalesce("before", "opening").alias("from"), F.col("mark").alias("to"))
-    after_last_day = F.when(F.col("after").isNull(), F.struct(F.col("mark").alias("from"), F.col("closing").alias("to")))
-    stretches = neighbours.select("line", F.inline(F.array(up_to_day, after_last_day)))
+    up_to_end = F.struct(F.col("mark").alias("from"), F.col("closing").alias("to"))
+    stretches = neighbours.select("line", F.inline(F.array(up_to_day, F.when(F.col("after").isNull(), up_to_end))))
     gap_days = F.datediff("to.day", "from.day") - 1
     return stretches.where(gap_days > 0).select(
         "line",

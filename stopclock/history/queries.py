@@ -7,20 +7,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from stopclock.history.coverage import missing_days, stop_coverage
-from stopclock.history.whitelist import whitelist_lookup
 from stopclock.marts.lookbacks import DEFAULT_AS_OF
-from stopclock.operators.lookup import Lookup
 from stopclock.sources.tables import read_table
 
 # A chosen stop counts as silent after this long without a departure.
 SILENCE = timedelta(weeks=1)
 
 
-def read_whitelist(spark: SparkSession, data_dir: str) -> Lookup:
-    """The ``route_stops`` table as a lookup by service and stop."""
-    return whitelist_lookup(read_table(spark, data_dir, "route_stops"))
-
-
 def whitelist_coverage(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Which chosen stops yield no data or have fallen silent, and which recorded ones were never chosen."""
     route_stops, history = read_table(spark, data_dir, "route_stops"), read_table(spark, data_dir, "departures")

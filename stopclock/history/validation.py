@@ -51,7 +51,8 @@ def check_counts(history: DataFrame, failing: DataFrame) -> DataFrame:
     ]
     sizes = history.groupBy("lines_query_group").agg(F.count("*").alias("row_count"))
     wide = sizes.join(failing.groupBy("lines_query_group").agg(*failed_rows), "lines_query_group", "left")
-    return wide.fillna(0).unpivot(["lines_query_group", "row_count"], list(CHECKS), "check_name", "failed_rows")
+    long = wide.fillna(0).unpivot(["lines_query_group", "row_count"], list(CHECKS), "check_name", "failed_rows")
+    return long.select("lines_query_group", "check_name", "row_count", "failed_rows")
 
 
 def _suspects(history: DataFrame, whitelist: Lookup) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stopclock.inputs import history_tallies
 from stopclock.marts.delays import delay_stats, trimmed_means
 from stopclock.marts.enrichment import enrich
 from stopclock.marts.headlines import headlines, network_headlines
@@ -21,16 +22,10 @@ from stopclock.marts.tallies import (
     LINE_AND_NETWORK,
     QUARTER_HOUR,
     SERVICE,
-    departure_tallies,
 )
 from stopclock.sources.tables import read_table
 
 
-def history_tallies(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
-    """The ``departures`` table as tallies."""
-    return departure_tallies(read_table(spark, data_dir, "departures"), as_of)
-
-
 def enrich_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed analysis table: every departure with its delay, calendar columns, service and line."""
     return enrich(read_table(spark, data_dir, "departures"))

@@ -45,8 +45,8 @@ def punctuality_classes(tallies: DataFrame) -> DataFrame:
             break
         centres = means + newcomers
 
-    best_first = sorted(range(len(means)), key=lambda cluster: -means[cluster][_RANKING_SHARE])
-    numbers = [best_first.index(cluster) for cluster in range(len(means))]
+    best_first = sorted(means, key=lambda mean: (mean[_RANKING_SHARE], sum(mean)), reverse=True)
+    numbers = [best_first.index(mean) for mean in means]
     return stops.withColumn("cluster_no", F.get(F.lit(numbers), _nearest(centres)))
 
 

@@ -67,9 +67,11 @@ def _forecast(rows: DataFrame, outcome: Column, first_test_day: date, correction
     The history is read once: test rows keep their planned moment, training rows are summed by hour.
     """
     test_moment = F.when(F.col("planned_date") >= first_test_day.isoformat(), F.col("planned_moment"))
-    cells = rows.groupBy(
-        "origin_id", "service_name", hour_of(F.col("planned_minute")).alias("hour"), "weekend", test_moment.alias("test_moment")
-    ).agg(F.count("*").alias("row_count"), F.sum(outcome).alias("total"))
+    cells = (
+        rows.withColumns({"hour": hour_of(F.col("planned_minute")), "test_moment": test_moment})
+        .groupBy("origin_id", "service_name", "hour", "weekend", "test_moment")
+        .agg(F.count("*").alias("row_count"), F.sum(outcome).alias("total"))
+    )
     in_training = F.col("test_moment").isNull()
     training_mean = ratio(*(F.sum(F.when(in_training, F.col(column))) for column in ("total", "row_count")))
     cells, measured = materialize_measured(cells, mean=training_mean)

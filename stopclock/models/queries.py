@@ -7,8 +7,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from stopclock.analysis.estimates import estimate_pairs
+from stopclock.inputs import history_tallies
 from stopclock.marts.lookbacks import DEFAULT_AS_OF
-from stopclock.marts.queries import history_tallies
 from stopclock.models.calibration import calibration_lines
 from stopclock.models.clusters import punctuality_classes
 from stopclock.models.effects import additive_effects

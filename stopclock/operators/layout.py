@@ -28,7 +28,8 @@ def stacked(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def counts_for(expected: DataFrame, rows: DataFrame) -> DataFrame:
-    """Each of the ``expected`` keys with its number of ``rows``, which may be 0."""
-    weighted = [expected.withColumn("row_count", F.lit(0)), rows.withColumn("row_count", F.lit(1))]
-    return stacked(weighted).groupBy(*expected.columns).agg(F.sum("row_count").alias("row_count"))
+def counts_for(expected: DataFrame, frames: Sequence[DataFrame]) -> DataFrame:
+    """Each of the ``expected`` keys with its number of rows in ``frames``, which may be 0."""
+    keys = expected.columns
+    weighted = [expected.selectExpr(*keys, "0 AS rows"), *(rows.selectExpr(*keys, "1 AS rows") for rows in frames)]
+    return stacked(weighted).groupBy(*keys).agg(F.sum("rows").alias("row_count"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stopclock.marts.catalogue import MARTS, summaries
 from stopclock.marts.lookbacks import all_lookbacks
 from stopclock.marts.tallies import departure_tallies
-from stopclock.operators.layout import counts_for, for_each_value, stacked
+from stopclock.operators.layout import counts_for, for_each_value
 from stopclock.plans.warehouse import Warehouse
 from stopclock.sources.store import CSV, StoredTable
 from stopclock.workspace import run_together
@@ -45,6 +45,6 @@ def build_marts(
 
 def mart_sizes(warehouse: Warehouse) -> DataFrame:
     """The number of stored rows of every mart and lookback."""
-    rows = [mart_table(warehouse, name).read().select(F.lit(name).alias("mart"), "lookback") for name in MARTS]
+    marts = [mart_table(warehouse, name).read().withColumn("mart", F.lit(name)) for name in MARTS]
     expected = for_each_value(all_lookbacks(warehouse.spark), "mart", list(MARTS)).select("mart", "lookback")
-    return counts_for(expected, stacked(rows))
+    return counts_for(expected, marts)

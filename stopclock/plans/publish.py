@@ -15,7 +15,7 @@ from stopclock.functions.moments import local_timestamp
 from stopclock.marts.catalogue import MARTS
 from stopclock.marts.lookbacks import LABELS
 from stopclock.marts.tallies import NETWORK
-from stopclock.operators.layout import across_all_cores, counts_for, for_each_value, stacked
+from stopclock.operators.layout import across_all_cores, counts_for, for_each_value
 from stopclock.operators.lookup import Lookup
 from stopclock.plans.aggregate import mart_table
 from stopclock.plans.warehouse import Warehouse
@@ -94,8 +94,8 @@ def frame_sizes(warehouse: Warehouse, line_names: DataFrame) -> DataFrame:
     home_page = warehouse.spark.range(1, numPartitions=1).select(F.lit(NETWORK).alias("page"))
     pages = home_page.union(line_names.select("line"))
     expected = for_each_value(for_each_value(pages, "lookback", LABELS), "frame", list(FRAMES))
-    rows = [frame_table(warehouse, name).read().select("page", "lookback", F.lit(name).alias("frame")) for name in FRAMES]
-    return counts_for(expected, stacked(rows))
+    frames = [frame_table(warehouse, name).read().withColumn("frame", F.lit(name)) for name in FRAMES]
+    return counts_for(expected, frames)
 
 
 def export_months(warehouse: Warehouse, history: DataFrame, months: Sequence[str] | None = None) -> None:

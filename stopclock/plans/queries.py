@@ -14,12 +14,10 @@ from pyspark.sql import functions as F
 
 from stopclock.analysis.sketches import distinct_estimates
 from stopclock.collection.compaction import wanted_polls
-from stopclock.collection.queries import read_tracked
 from stopclock.collection.reports import daily_breakdown, kept_row_counts
-from stopclock.history.queries import read_whitelist
+from stopclock.inputs import history_tallies, read_tracked, read_whitelist
 from stopclock.marts.delays import delay_frequencies, delay_stats
 from stopclock.marts.lookbacks import DEFAULT_AS_OF
-from stopclock.marts.queries import history_tallies
 from stopclock.marts.tallies import LINE
 from stopclock.operators.layout import stacked
 from stopclock.plans import aggregate, compact, incremental, ingest, maintain_history, nightly, publish, recover

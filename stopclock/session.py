@@ -21,6 +21,7 @@ def cluster_session() -> SparkSession:
 def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for one machine, sized for tables of megabytes to gigabytes."""
     defaults = {
+        "spark.driver.memory": "8g",
         "spark.sql.shuffle.partitions": "8",
         # Departure tables compress thirtyfold, so even a small file is worth several tasks.
         "spark.sql.files.openCostInBytes": "256k",

@@ -46,9 +46,9 @@ class StreamJob(ABC):
         checkpoint = f"{self.warehouse.root}/streams/{self.name}/_checkpoint"
         return writer.foreachBatch(self.store).option("checkpointLocation", checkpoint).start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Process everything that has arrived, and return the result."""
-        self.start(stream).awaitTermination()
+    def run(self, stream: DataFrame, every: str | None = None) -> DataFrame:
+        """Like :meth:`start`, but wait for the stream to end and return the result."""
+        self.start(stream, every).awaitTermination()
         return self.result()
 
     def table(self, name: str, schema: Schema, partition_by: Sequence[str], *, regroup: bool = True) -> StoredTable:

@@ -1,14 +1,14 @@
 """Each streaming job run until it has caught up with a folder of input tables.
 
 Called again with the same ``root``, a job resumes and reads only the files that have arrived since.
+With ``every``, such as ``"2 minutes"``, it keeps running until it is stopped.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stopclock.collection.queries import read_tracked
-from stopclock.history.queries import read_whitelist
+from stopclock.inputs import read_tracked, read_whitelist
 from stopclock.plans.warehouse import Warehouse
 from stopclock.sources.tables import read_table, stream_table
 from stopclock.streaming.departures import DelayWindows, FoldHistory
@@ -16,52 +16,70 @@ from stopclock.streaming.responses import CollectResponses, PollHealth
 from stopclock.streaming.snapshots import DayClose, DelayAlerts, LatestDepartures, SnapshotLog, SnapshotSlots
 
 
-def stream_collect_responses(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_collect_responses(
+    spark: SparkSession, data_dir: str, root: str | None = None, every: str | None = None
+) -> DataFrame:
     """Turn arriving raw answers into snapshot rows and failed-poll rows, each exactly once."""
-    return CollectResponses(Warehouse.at(spark, root)).catch_up(stream_table(spark, data_dir, "api_responses"))
+    return CollectResponses(Warehouse.at(spark, root)).run(stream_table(spark, data_dir, "api_responses"), every)
 
 
-def stream_poll_health(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_poll_health(
+    spark: SparkSession, data_dir: str, root: str | None = None, every: str | None = None
+) -> DataFrame:
     """Watch collection: polls, failures and affected stops per query group and two-minute window."""
-    return PollHealth(Warehouse.at(spark, root)).catch_up(stream_table(spark, data_dir, "api_responses"))
+    return PollHealth(Warehouse.at(spark, root)).run(stream_table(spark, data_dir, "api_responses"), every)
 
 
-def stream_latest_departures(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_latest_departures(
+    spark: SparkSession, data_dir: str, root: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep a live table of every wanted departure's most recent estimate."""
     job = LatestDepartures(Warehouse.at(spark, root), read_tracked(spark, data_dir))
-    return job.catch_up(stream_table(spark, data_dir, "poll_snapshots"))
+    return job.run(stream_table(spark, data_dir, "poll_snapshots"), every)
 
 
-def stream_snapshot_slots(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_snapshot_slots(
+    spark: SparkSession, data_dir: str, root: str | None = None, every: str | None = None
+) -> DataFrame:
     """Compact continuously: keep each departure's latest poll and every fifth one before it."""
     job = SnapshotSlots(Warehouse.at(spark, root), read_tracked(spark, data_dir))
-    return job.catch_up(stream_table(spark, data_dir, "poll_snapshots"))
+    return job.run(stream_table(spark, data_dir, "poll_snapshots"), every)
 
 
-def stream_day_close(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_day_close(
+    spark: SparkSession, data_dir: str, root: str | None = None, every: str | None = None
+) -> DataFrame:
     """Close each service day at 03:00 the next morning, and set files that land later aside."""
     job = DayClose(Warehouse.at(spark, root), read_tracked(spark, data_dir))
-    return job.catch_up(stream_table(spark, data_dir, "poll_snapshots"))
+    return job.run(stream_table(spark, data_dir, "poll_snapshots"), every)
 
 
-def stream_dedupe_snapshots(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_dedupe_snapshots(
+    spark: SparkSession, data_dir: str, root: str | None = None, every: str | None = None
+) -> DataFrame:
     """Append arriving snapshots to a log exactly once, although files are delivered twice."""
-    return SnapshotLog(Warehouse.at(spark, root)).catch_up(stream_table(spark, data_dir, "poll_snapshots"))
+    return SnapshotLog(Warehouse.at(spark, root)).run(stream_table(spark, data_dir, "poll_snapshots"), every)
 
 
-def stream_delay_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_delay_alerts(
+    spark: SparkSession, data_dir: str, root: str | None = None, every: str | None = None
+) -> DataFrame:
     """Raise an alert when a departure is first shown cancelled or over 15 minutes late."""
     job = DelayAlerts(Warehouse.at(spark, root), read_table(spark, data_dir, "tracked_services"))
-    return job.catch_up(stream_table(spark, data_dir, "poll_snapshots"))
+    return job.run(stream_table(spark, data_dir, "poll_snapshots"), every)
 
 
-def stream_delay_windows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_delay_windows(
+    spark: SparkSession, data_dir: str, root: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep delay and punctuality figures per line and half hour as departures arrive."""
-    return DelayWindows(Warehouse.at(spark, root)).catch_up(stream_table(spark, data_dir, "departures"))
+    return DelayWindows(Warehouse.at(spark, root)).run(stream_table(spark, data_dir, "departures"), every)
 
 
-def stream_fold_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_fold_history(
+    spark: SparkSession, data_dir: str, root: str | None = None, every: str | None = None
+) -> DataFrame:
     """Fold arriving daily extracts into the history, one poll per departure, and total each day."""
     job = FoldHistory(Warehouse.at(spark, root), read_whitelist(spark, data_dir))
     job.start_from(read_table(spark, data_dir, "departures"))
-    return job.catch_up(stream_table(spark, data_dir, "daily_extracts"))
+    return job.run(stream_table(spark, data_dir, "daily_extracts"), every)

@@ -45,11 +45,16 @@ def punctuality_classes(tallies: DataFrame) -> DataFrame:
             break
         centres = means + newcomers
 
-    best_first = sorted(means, key=lambda mean: (mean[_RANKING_SHARE], sum(mean)), reverse=True)
+    best_first = sorted(means, key=_punctuality, reverse=True)
     numbers = [best_first.index(mean) for mean in means]
     return stops.withColumn("cluster_no", F.get(F.lit(numbers), _nearest(centres)))
 
 
+def _punctuality(centre: Profile) -> tuple[float, float]:
+    """The share within five minutes, less the noise of summing, and all shares to settle ties."""
+    return round(centre[_RANKING_SHARE], 12), sum(centre)
+
+
 def _starting_centres(stops: DataFrame) -> list[Profile]:
     scored = stops.withColumn("score", F.expr(" + ".join(_SHARES)))
     cuts = scored.approxQuantile("score", [cut / CLUSTERS for cut in range(1, CLUSTERS)], 0.001)

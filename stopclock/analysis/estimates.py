@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopclock.collection.compaction import is_identified, latest_polls
+from stopclock.collection.compaction import is_identified
 from stopclock.collection.folders import with_folder
+from stopclock.functions.evaluation import all_present
 from stopclock.functions.moments import local_timestamp, moment_timestamp
-from stopclock.functions.numbers import floor_to, ratio
+from stopclock.functions.numbers import floor_to, has_three_distinct, ratio
 from stopclock.functions.services import is_running
+from stopclock.operators.layout import stacked
 from stopclock.operators.ranking import first_per_key
 from stopclock.operators.sequences import runs_of_equal_values, with_previous_value
 from stopclock.operators.timetable import with_delay
@@ -18,8 +20,7 @@ from stopclock.sources.schemas import DEPARTURE_KEY, ESTIMATE
 LEAD_STEP_SECONDS = 600
 CLOSE_ESTIMATE_MINUTES = 2
 
-# A departure has vanished if it was listed in so many polls and then missing so long before it was due.
-MIN_POLLS_BEFORE_VANISHING = 3
+# A departure has vanished if it was listed in three polls or more, and then missing so long before it was due.
 VANISHING_MARGIN_SECONDS = 120
 
 # Polls are sorted in slices of this length. A key has at most one row per second by then.
@@ -28,7 +29,7 @@ _SLICE_SECONDS = 6 * 60 * 60
 
 def estimate_versions(snapshots: DataFrame) -> DataFrame:
     """One row for each stretch of polls in which a departure's estimate and flag stood still."""
-    polls = _one_row_per_poll(snapshots.where(is_identified()), "snapshot_id")
+    polls = first_per_key(snapshots.where(is_identified()), [*DEPARTURE_KEY, "query_date_unix"], ["snapshot_id"])
     return runs_of_equal_values(polls, DEPARTURE_KEY, ["query_date_unix"], _SLICE_SECONDS, ESTIMATE).selectExpr(
         *DEPARTURE_KEY,
         "int(run_no) AS version_no",
@@ -45,16 +46,19 @@ def estimate_pairs(extracts: DataFrame) -> DataFrame:
 
     ``lead_minutes`` is the time between the two polls, to the nearest ten minutes.
     """
-
-    def delays(polls: DataFrame, which: str) -> DataFrame:
-        usable = with_delay(polls).where(is_running(F.col("is_cancelled")) & F.col("delay_minutes").isNotNull())
-        return usable.selectExpr(*DEPARTURE_KEY, f"query_date_unix AS {which}_unix", f"delay_minutes AS {which}_delay")
-
-    early = delays(_one_row_per_poll(extracts, "extract_row_id"), "early")
-    final = delays(latest_polls(extracts, "extract_row_id"), "final")
+    # Delays are numbers, so both choices of a row run as hash aggregates and nothing is sorted.
+    delay = F.when(is_running(F.col("is_cancelled")), F.col("delay_minutes"))
+    early = (
+        with_delay(extracts.where(is_identified()))
+        .groupBy(*DEPARTURE_KEY, F.col("query_date_unix").alias("early_unix"))
+        .agg(F.min_by(delay, "extract_row_id").alias("early_delay"))
+    )
+    final = early.groupBy(F.xxhash64(*DEPARTURE_KEY), *DEPARTURE_KEY).agg(
+        F.max("early_unix").alias("final_unix"), F.max_by("early_delay", "early_unix").alias("final_delay")
+    )
     lead_seconds = F.col("final_unix") - F.col("early_unix")
     lead_minutes = (floor_to(lead_seconds + LEAD_STEP_SECONDS // 2, LEAD_STEP_SECONDS) / 60).cast("long")
-    pairs = early.join(final, list(DEPARTURE_KEY)).where(lead_seconds > 0)
+    pairs = early.join(final, list(DEPARTURE_KEY)).where(lead_seconds > 0).dropna()
     return pairs.select("service_name", lead_minutes.alias("lead_minutes"), "early_delay", "final_delay")
 
 
@@ -71,31 +75,39 @@ def estimate_errors(pairs: DataFrame) -> DataFrame:
 
 def vanished(snapshots: DataFrame) -> DataFrame:
     """Likely no-shows: departures that the stop's next poll no longer listed, though not yet due."""
-    polls = with_folder(snapshots)
-    sighting = F.struct("lines_query_group", F.col("query_date_unix").alias("last_seen_unix"), *ESTIMATE)
+    sighting = F.struct("file_path", "query_date_unix", *ESTIMATE)
     precedence = F.struct("query_date_unix", F.bitwise_not("snapshot_id"))
     last_sightings = (
-        polls.where(is_identified())
-        .groupBy(*DEPARTURE_KEY)
-        .agg(F.max_by(sighting, precedence).alias("sighting"), F.count_distinct("query_date_unix").alias("polls"))
-        .where((F.col("polls") >= MIN_POLLS_BEFORE_VANISHING) & is_running(F.col("sighting.is_cancelled")))
+        snapshots.where(is_identified())
+        .groupBy(F.xxhash64(*DEPARTURE_KEY), *DEPARTURE_KEY)
+        .agg(F.max_by(sighting, precedence).alias("sighting"), has_three_distinct("query_date_unix").alias("watched"))
+        .where(F.col("watched") & is_running(F.col("sighting.is_cancelled")))
         .select(*DEPARTURE_KEY, "sighting.*")
     )
-    estimated = with_delay(last_sightings).withColumn("estimated_at", moment_timestamp(F.col("actual_moment")))
-    followed = estimated.join(_following_polls(polls), ["origin_id", "lines_query_group", "last_seen_unix"])
+    followed = with_delay(_with_next_poll(with_folder(last_sightings), with_folder(snapshots)))
+    estimated_at = moment_timestamp(F.col("actual_moment"))
     due_after = F.timestamp_add("SECOND", F.lit(VANISHING_MARGIN_SECONDS), local_timestamp(F.col("next_poll_unix")))
-    return followed.where(F.col("estimated_at") > due_after).select(
-        *DEPARTURE_KEY, "estimated_at", "last_seen_unix", "next_poll_unix"
+    return followed.where(estimated_at > due_after).select(
+        *DEPARTURE_KEY,
+        estimated_at.alias("estimated_at"),
+        F.col("query_date_unix").alias("last_seen_unix"),
+        "next_poll_unix",
     )
 
 
-def _one_row_per_poll(polls: DataFrame, row_id: str) -> DataFrame:
-    return first_per_key(polls, [*DEPARTURE_KEY, "query_date_unix"], [row_id])
-
+def _with_next_poll(sightings: DataFrame, polls: DataFrame) -> DataFrame:
+    """Add ``next_poll_unix``, the time at which the same query group next polled the stop.
 
-def _following_polls(polls: DataFrame) -> DataFrame:
-    """Each time at which a query group polled a stop, with the next such time."""
+    Sightings and poll times are sorted into one sequence, latest first and a sighting ahead of
+    its own poll. The poll that precedes a sighting there is the one that followed it in time.
+    """
     keys = ["origin_id", "lines_query_group"]
-    times = polls.select(*keys, F.col("query_date_unix").alias("last_seen_unix")).dropna().distinct()
-    backwards = times.withColumn("countdown", F.bitwise_not("last_seen_unix"))
-    return with_previous_value(backwards, keys, "countdown", _SLICE_SECONDS, "last_seen_unix", "next_poll_unix")
+    times = polls.where(all_present(*keys, "query_date_unix")).select(*keys, "query_date_unix").distinct()
+    sequence = stacked(
+        [
+            sightings.selectExpr("*", "-2 * query_date_unix AS place"),
+            times.selectExpr(*keys, "-2 * query_date_unix + 1 AS place", "query_date_unix AS poll_unix"),
+        ]
+    )
+    followed = with_previous_value(sequence, keys, "place", 2 * _SLICE_SECONDS, "poll_unix", "next_poll_unix")
+    return followed.where("poll_unix IS NULL")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from stopclock.collection.compaction import latest_first
 from stopclock.functions.moments import MINUTES_PER_DAY, moment_timestamp
 from stopclock.functions.services import is_running
+from stopclock.operators.layout import stacked
 from stopclock.operators.lookup import Lookup
 from stopclock.operators.ranking import first_per_key
 from stopclock.operators.timetable import in_service_day
@@ -28,61 +29,77 @@ from stopclock.workspace import materialize
 # Timetables allow more running time at some hours, so one leg may differ by so much from its usual time.
 RUNNING_TIME_DRIFT_MINUTES = 2
 
+_SIGN = (*SERVICE_AND_STOP, "destination_name")
 _CALL = ("route_id", "stop_seq")
 _JOURNEY = ("route_id", "start_day", "start_moment")
 
 
 def journey_calls(departures: DataFrame, route_stops: DataFrame) -> DataFrame:
-    """One row for each stop of each journey, with the delay there and its change since the last stop.
+    """Each departure once, by its latest poll, with its journey and the delay gained since the last stop.
 
-    A journey is a ``route_id`` and a ``journey_start``. A departure counts once, by its latest
-    poll; one that cannot be placed on exactly one route is on no journey.
+    ``journey_id`` is made of the route and the time at which the bus set out. It is null for a
+    departure that cannot be placed on exactly one route. A cancelled departure has no delay.
     """
-    calls = materialize(_calls_on_routes(departures, route_stops))
-    journeys = _with_journey(Lookup.of_computed(_running_times(calls), _CALL).join(calls))
+    calls = materialize(_calls(departures, route_stops))
+    running_times = Lookup.of_computed(_running_times(calls.where("route_id IS NOT NULL")), _CALL)
     whole = Window.partitionBy(*_JOURNEY)
     along = whole.orderBy("stop_seq")
     earlier_delay = F.last("delay_minutes", ignorenulls=True).over(along.rowsBetween(Window.unboundedPreceding, -1))
-    return journeys.select(
+    linked = _with_journey(running_times.join(calls)).withColumns(
+        {
+            "call_no": F.row_number().over(along),
+            "journey_calls": F.count("*").over(whole),
+            "delay_change": F.col("delay_minutes") - earlier_delay,
+        }
+    )
+    return stacked([linked, running_times.unmatched(calls)]).select(
+        F.expr("route_id || '/' || start_moment AS journey_id"),
         "route_id",
         moment_timestamp(F.col("start_moment")).alias("journey_start"),
-        F.row_number().over(along).alias("call_no"),
-        F.count("*").over(whole).alias("journey_calls"),
+        "call_no",
+        "journey_calls",
         "stop_seq",
-        "origin_id",
-        "service_name",
-        "destination_name",
+        *_SIGN,
         moment_timestamp(F.col("planned_moment")).alias("planned_at"),
         "cancelled",
         "delay_minutes",
-        (F.col("delay_minutes") - earlier_delay).alias("delay_change"),
+        "delay_change",
+    )
+
+
+def _calls(departures: DataFrame, route_stops: DataFrame) -> DataFrame:
+    """Each departure once, with its place on a route if it has one. There, spelling does not count."""
+    placed = Lookup.of_computed(_places(departures, route_stops), _SIGN).join(in_service_day(departures), "left")
+    ran = is_running(F.col("is_cancelled"))
+    described = placed.withColumns(
+        {
+            "cancelled": ~ran,
+            "delay_minutes": F.when(ran, F.col("delay_minutes")),
+            "unplaced_as": F.when(F.col("route_id").isNull(), F.col("destination_name")),
+        }
     )
+    identity = [*SERVICE_AND_STOP, "planned_moment", "route_id", "unplaced_as"]
+    calls = first_per_key(described, identity, latest_first("cancelled", "delay_minutes", "destination_name"))
+    return calls.select(*_CALL, *_SIGN, "is_timing_point", "planned_moment", "cancelled", "delay_minutes")
 
 
-def _calls_on_routes(departures: DataFrame, route_stops: DataFrame) -> DataFrame:
-    """Each departure once, with its route and place on it.
+def _places(departures: DataFrame, route_stops: DataFrame) -> DataFrame:
+    """The route and position of each service, stop and destination, and whether it is the timing point.
 
     A stop that one route of a service lists belongs to that route. At a stop that several share,
     such as the hub, the destination decides: each route is known by those seen at its own stops.
+    A route's timing point is its stop with the most departures.
     """
-    heading = F.upper(F.replace("destination_name", F.lit(" ")))
+    signs = materialize(departures.groupBy(*_SIGN).count())
+    signs = signs.withColumn("heading", F.upper(F.replace("destination_name", F.lit(" "))))
     own_stops = Lookup.of_computed(_sole_call(route_stops, SERVICE_AND_STOP), SERVICE_AND_STOP)
-    signs = materialize(departures.select(*SERVICE_AND_STOP, "destination_name").distinct())
-    signs = signs.withColumn("heading", heading)
-    headings = own_stops.join(signs).select("route_id", "heading").distinct()
-    by_heading = _sole_call(route_stops.join(headings, "route_id"), [*SERVICE_AND_STOP, "heading"])
-    shared = own_stops.unmatched(signs).join(by_heading, [*SERVICE_AND_STOP, "heading"])
-    places = own_stops.join(signs).unionByName(shared).drop("heading")
-    placed = Lookup.of_computed(places, [*SERVICE_AND_STOP, "destination_name"]).join(in_service_day(departures))
-
-    ran = is_running(F.col("is_cancelled"))
-    described = placed.withColumns({"cancelled": ~ran, "delay_minutes": F.when(ran, F.col("delay_minutes"))})
-    latest = first_per_key(
-        described, [*_CALL, "planned_moment"], latest_first("cancelled", "delay_minutes", "destination_name")
-    )
-    return latest.select(
-        *_CALL, *SERVICE_AND_STOP, "destination_name", "planned_date", "planned_moment", "cancelled", "delay_minutes"
-    )
+    own = own_stops.join(signs)
+    headed_stops = route_stops.join(own.select("route_id", "heading").distinct(), "route_id")
+    by_heading = [*SERVICE_AND_STOP, "heading"]
+    places = own.unionByName(own_stops.unmatched(signs).join(_sole_call(headed_stops, by_heading), by_heading))
+    busiest = first_per_key(places, ["route_id"], [F.desc("count"), "stop_seq"])
+    timed = places.join(busiest.selectExpr("route_id", "stop_seq AS timing_seq"), "route_id")
+    return timed.selectExpr(*_SIGN, *_CALL, "stop_seq = timing_seq AS is_timing_point")
 
 
 def _sole_call(route_stops: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -96,22 +113,15 @@ def _sole_call(route_stops: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _running_times(calls: DataFrame) -> DataFrame:
     """Each route stop's usual scheduled minutes from the route's start.
 
-    The timing point is the stop seen on most days. Each day votes with the time between its first
-    bus there and its first bus at the other stop, which is the same bus unless a sighting is missing.
+    Each day votes with the time between its first bus at the timing point and its first bus at the
+    stop, which is the same bus unless a sighting is missing.
     """
-    first_buses = calls.groupBy(*_CALL, "planned_date").agg(F.min("planned_moment").alias("first_bus"))
-    days_seen = first_buses.groupBy(*_CALL).agg(F.count("first_bus").alias("days_seen"))
-    timing_points = first_per_key(days_seen, ["route_id"], [F.desc("days_seen"), "stop_seq"]).select(*_CALL)
-    at_timing_point = first_buses.join(timing_points, list(_CALL)).selectExpr(
-        "route_id", "planned_date", "first_bus AS timing_bus"
-    )
-    lags = (
-        first_buses.join(at_timing_point, ["route_id", "planned_date"])
-        .groupBy(*_CALL)
-        .agg(F.mode(F.col("first_bus") - F.col("timing_bus"), deterministic=True).alias("lag"))
-    )
-    from_start = F.col("lag") - F.min("lag").over(Window.partitionBy("route_id"))
-    return lags.withColumn("running_time", from_start).drop("lag")
+    day = F.floor(F.col("planned_moment") / MINUTES_PER_DAY).alias("day")
+    first_buses = calls.groupBy(*_CALL, "is_timing_point", day).agg(F.min("planned_moment").alias("first_bus"))
+    lag = F.expr("first_bus - min(if(is_timing_point, first_bus, NULL)) OVER (PARTITION BY route_id, day)")
+    votes = first_buses.withColumn("lag", lag).where("lag IS NOT NULL").groupBy(*_CALL, "lag").count()
+    lags = first_per_key(votes, _CALL, [F.desc("count"), "lag"])
+    return lags.selectExpr(*_CALL, "lag - min(lag) OVER (PARTITION BY route_id) AS running_time")
 
 
 def _with_journey(calls: DataFrame) -> DataFrame:

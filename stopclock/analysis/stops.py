@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopclock.functions.numbers import ratio
 from stopclock.functions.services import is_running
 from stopclock.marts.stops import mappable_stops, registered_stops
-from stopclock.marts.tallies import LINE, LINE_AND_NETWORK, LOOKBACK, STOP, mean_delay, running, totals
+from stopclock.marts.tallies import LINE_AND_NETWORK, LOOKBACK, STOP, mean_delay, on_lines, running, totals
 from stopclock.operators.lookup import Lookup
 from stopclock.operators.proximity import with_proximity_group
 from stopclock.operators.quantiles import exact_quantiles
@@ -48,26 +48,20 @@ def excess_waits(departures: DataFrame) -> DataFrame:
     """Per stop and line, the mean wait of a passenger who turns up at random: planned, actual, excess.
 
     With gaps ``g`` between buses that wait is ``sum(g * g) / (2 * sum(g))``, so it rises when buses
-    bunch or are cancelled. A stop's buses are gathered as the distinct minutes of one day.
+    bunch or are cancelled. Buses with the same two moments are merged first, so even at the hub the
+    length of a day's sequence goes by the minutes of the day and not by the number of buses.
     """
-    moments = {
-        "planned": F.col("planned_moment"),
-        "actual": F.when(is_running(F.col("is_cancelled")), F.col("actual_moment")),
-    }
-    days = (
-        in_service_day(departures)
-        .withColumn("line", LINE.label(F.col("service_name")))
-        .groupBy("origin_id", "line", "planned_date")
-        .agg(*(F.sort_array(F.collect_set(value)).alias(kind) for kind, value in moments.items()))
-        .withColumns({kind: _gaps(F.col(kind)) for kind in moments})
+    day = ["origin_id", "line", "planned_date"]
+    actual = F.when(is_running(F.col("is_cancelled")), F.col("actual_moment"))
+    rows = on_lines(in_service_day(departures))
+    buses = rows.select(*day, F.col("planned_moment").alias("planned"), actual.alias("actual"))
+    kinds = ("planned", "actual")
+    gaps = buses.distinct().withColumns(
+        {kind: F.col(kind) - F.lag(kind).over(Window.partitionBy(*day).orderBy(kind)) for kind in kinds}
     )
-
-    def summed(kind: str, power: int) -> Column:
-        return F.sum(F.aggregate(kind, F.lit(0.0), lambda total, gap: total + F.pow(gap, power)))
-
-    stops = days.groupBy("origin_id", "line").agg(
-        *(F.sum(F.size(kind)).alias(f"{kind}_gaps") for kind in moments),
-        *(ratio(summed(kind, 2), 2 * summed(kind, 1)).alias(f"{kind}_wait") for kind in moments),
+    stops = gaps.groupBy("origin_id", "line").agg(
+        *(F.count_if(F.col(kind) > 0).alias(f"{kind}_gaps") for kind in kinds),
+        *(ratio(F.sum(F.pow(kind, 2)), 2 * F.sum(kind)).alias(f"{kind}_wait") for kind in kinds),
     )
     return stops.where("planned_gaps > 0").withColumn("excess_wait", F.col("actual_wait") - F.col("planned_wait"))
 
@@ -75,9 +69,8 @@ def excess_waits(departures: DataFrame) -> DataFrame:
 def areas(tallies: DataFrame, stop_listings: DataFrame) -> DataFrame:
     """Each located stop's area, made of the stops that short walks connect, with the area's delays."""
     located = registered_stops(stop_listings).drop("names").dropna()
-    stops = materialize(located.join(totals(running(tallies), STOP), "origin_id", "left").select(
-        *located.columns, "delay_count", "delay_sum"
-    ))
+    delays = totals(running(tallies), STOP).select("origin_id", "delay_count", "delay_sum")
+    stops = materialize(located.join(delays, "origin_id", "left"))
     grouped = with_proximity_group(stops, "latitude_mean", "longitude_mean", AREA_STEP_METRES, "area")
     area_totals = grouped.groupBy("area").agg(
         F.min("origin_id").alias("area_id"),
@@ -86,9 +79,3 @@ def areas(tallies: DataFrame, stop_listings: DataFrame) -> DataFrame:
         ratio(F.sum("delay_sum"), F.sum("delay_count")).alias("area_mean_delay"),
     )
     return Lookup.of_computed(area_totals, ["area"]).join(grouped.select("area", "origin_id")).drop("area")
-
-
-def _gaps(moments: Column) -> Column:
-    """The differences between neighbours in a sorted array."""
-    later = F.slice(moments, 2, F.size(moments))
-    return F.transform(later, lambda moment, index: moment - F.get(moments, index))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.collection.folders import with_folder
+from stopclock.functions.evaluation import all_present
 from stopclock.functions.moments import folder_day_as_feed_text
 from stopclock.operators.lookup import Lookup
 from stopclock.operators.ranking import first_per_key, top_per_key
@@ -27,7 +28,7 @@ def tracked_lookup(tracked_services: DataFrame) -> Lookup:
 
 def is_identified() -> Column:
     """Whether a row says which departure it is about and when it was polled."""
-    return F.expr(" AND ".join(f"{column} IS NOT NULL" for column in (*DEPARTURE_KEY, "query_date_unix")))
+    return all_present(*DEPARTURE_KEY, "query_date_unix")
 
 
 def is_planned_for_folder_day() -> Column:

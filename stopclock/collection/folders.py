@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.functions.evaluation import computed_once
-from stopclock.functions.moments import folder_day_as_feed_text, read_feed_date
+from stopclock.functions.moments import folder_day_as_feed_text
+from stopclock.operators.timetable import with_date
 
 
 def with_folder(rows: DataFrame) -> DataFrame:
@@ -19,9 +20,10 @@ def with_folder(rows: DataFrame) -> DataFrame:
     return pieces.withColumns(named).drop("_pieces")
 
 
-def folder_date(folder_day: Column) -> Column:
-    """The date of a folder; null if its name is no date."""
-    return read_feed_date(folder_day_as_feed_text(folder_day))
+def with_folder_date(filed: DataFrame) -> DataFrame:
+    """Add ``folder_date`` to rows with a ``folder_day``; null if the folder's name is no date."""
+    named = filed.withColumn("_date_text", folder_day_as_feed_text(F.col("folder_day")))
+    return with_date(named, "_date_text", "folder_date").drop("_date_text")
 
 
 def in_folders_of(rows: DataFrame, days: Iterable[date]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.collection.compaction import is_identified, is_planned_for_folder_day, kept_poll_count
-from stopclock.collection.folders import folder_date, with_folder
+from stopclock.collection.folders import with_folder, with_folder_date
 from stopclock.functions.services import sortable_line, sortable_service
 from stopclock.operators.lookup import Lookup
 from stopclock.operators.sequences import runs_of_equal_values
@@ -71,10 +71,10 @@ def drop_audit(snapshots: DataFrame, tracked: Lookup, whitelist: Lookup) -> Data
         .groupBy("folder_day", "lines_query_group", *DEPARTURE_KEY, is_identified().alias("identified"))
         .agg(F.count("*").alias("polls"))
     )
-    flagged = whitelist.flagged(tracked.flagged(departures, "tracked"), "listed")
+    flagged = whitelist.flagged(tracked.flagged(with_folder_date(departures), "tracked"), "listed")
     polls = F.col("polls")
     kept = kept_poll_count(polls)
-    on_its_day = is_planned_for_folder_day().eqNullSafe(True) & folder_date(F.col("folder_day")).isNotNull()
+    on_its_day = is_planned_for_folder_day().eqNullSafe(True) & F.col("folder_date").isNotNull()
 
     def fates(**rows: Column) -> Column:
         return F.map_from_arrays(F.lit(list(rows)), F.array(*rows.values()))

@@ -6,7 +6,7 @@ cancellation flag load into one schema. A malformed line is marked, and never st
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.collection.folders import with_folder
@@ -28,21 +28,22 @@ def parse_snapshot_files(files: DataFrame) -> DataFrame:
     ``bad_number`` or ``ok``. The snapshot columns are filled on ``ok`` lines, ``raw_line`` on others.
     Any further columns of ``files`` are carried along.
     """
-    lines = _lines(files)
-    texts = {column: field_value(F.get("fields", F.col("places")[column])) for column in SNAPSHOT}
-    unreadable = [texts[column].isNotNull() & read_integer(texts[column]).isNull() for column in _NUMBERS]
+    ok = F.col("status") == "ok"
+    place_of = {column: place for place, column in enumerate(SNAPSHOT)}
+    numbers = F.array(*(F.get("values", place_of[column]) for column in _NUMBERS))
     status = (
-        F.when(F.col("fields").isNull() | ~F.array_size("fields").eqNullSafe(F.col("width")), "bad_fields")
-        .when(F.array_contains(F.array(*unreadable), True), "bad_number")
+        F.when(F.col("values").isNull(), "bad_fields")
+        .when(F.exists(numbers, lambda text: text.isNotNull() & read_integer(text).isNull()), "bad_number")
         .otherwise("ok")
     )
-    ok = F.col("status") == "ok"
-    return lines.withColumn("status", computed_once(status)).select(
+    judged = _lines(files).withColumn("status", computed_once(status))
+    kept_text = {"raw_line": F.when(~ok, F.col("line")), "values": F.when(ok, F.col("values"))}
+    return judged.withColumns(kept_text).selectExpr(
         *_LINE,
         *(column for column in files.columns if column not in ("file_path", "file_text")),
         "status",
-        F.when(~ok, F.col("line")).alias("raw_line"),
-        *(F.when(ok, text.try_cast(SNAPSHOT[column])).alias(column) for column, text in texts.items()),
+        "raw_line",
+        *(f"CAST(values[{place}] AS {SNAPSHOT[column]}) AS {column}" for column, place in place_of.items()),
     )
 
 
@@ -57,13 +58,17 @@ def malformed_lines(parsed: DataFrame) -> DataFrame:
 
 
 def _lines(files: DataFrame) -> DataFrame:
-    """Data lines with their raw ``fields``, and the header's ``width`` and column ``places``."""
-    split = with_folder(files).withColumn("lines", computed_once(F.split("file_text", r"\r?\n")))
-    headed = split.withColumn("header", computed_once(F.transform(raw_fields(F.get("lines", 0)), field_value)))
-
-    def place(column: str) -> Column:
-        return (F.array_position("header", HEADER_NAMES[column]) - 1).cast("int").alias(column)
-
-    described = headed.withColumns({"width": F.array_size("header"), "places": F.struct(*map(place, SNAPSHOT))})
-    numbered = described.select("*", F.posexplode("lines").alias("index", "line")).where("index > 0 AND line <> ''")
-    return numbered.withColumns({"line_no": F.col("index") + 1, "fields": computed_once(raw_fields(F.col("line")))})
+    """Each data ``line`` with the snapshot columns' text as ``values``; null if it does not fit its header."""
+    header_names = F.lit([HEADER_NAMES[column] for column in SNAPSHOT])
+    places = F.transform(header_names, lambda name: (F.array_position("header", name) - 1).cast("int"))
+    values = F.transform("places", lambda place: field_value(F.get("fields", place)))
+    return (
+        with_folder(files)
+        .withColumn("lines", computed_once(F.split(F.replace("file_text", F.lit("\r\n"), F.lit("\n")), "\n")))
+        .withColumn("header", computed_once(F.transform(raw_fields(F.get("lines", 0)), field_value)))
+        .withColumns({"width": F.array_size("header"), "places": computed_once(places)})
+        .select("*", F.posexplode("lines").alias("index", "line"))
+        .where("index > 0 AND line <> ''")
+        .withColumns({"line_no": F.col("index") + 1, "fields": computed_once(raw_fields(F.col("line")))})
+        .withColumn("values", computed_once(F.when(F.array_size("fields") == F.col("width"), values)))
+    )

@@ -65,7 +65,7 @@ def map_frame(markers: DataFrame) -> DataFrame:
 
 def _whole_history(daily_mart: DataFrame, today: date) -> DataFrame:
     days = daily_mart.where(F.col("lookback") == WHOLE_HISTORY.label).drop("lookback")
-    return days.withColumn("recency", recency_of_date(F.col("planned_date"), today))
+    return days.withColumn("recency", recency_of_date("planned_date", today))
 
 
 def _cut_to_lookbacks(daily_mart: DataFrame, today: date) -> DataFrame:

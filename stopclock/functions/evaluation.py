@@ -18,3 +18,8 @@ def computed_once(value: Column) -> Column:
 def each_present(*values: Column) -> Column:
     """One row for each of ``values`` that is not null."""
     return F.explode(F.array_compact(F.array(*values)))
+
+
+def all_present(*columns: str) -> Column:
+    """Whether none of ``columns`` is null. Unlike ``dropna``, this reaches the Parquet scan."""
+    return F.expr(" AND ".join(f"{column} IS NOT NULL" for column in columns))

@@ -18,10 +18,10 @@ MINUTES_PER_DAY = 24 * 60
 _FEED_DATE_SHAPE = r"^\d\d/\d\d/(?!0000)\d{4}\z"
 
 
-def read_feed_date(text: Column) -> Column:
-    """The date written as ``dd/MM/yyyy``; null for any other shape or a day that does not exist."""
-    iso_text = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
-    return F.when(text.rlike(_FEED_DATE_SHAPE), iso_text.try_cast("date"))
+def read_feed_date(column: str) -> Column:
+    """The date that a column gives as ``dd/MM/yyyy``; null for any other shape or an impossible day."""
+    iso_text = f"concat_ws('-', substr({column}, 7, 4), substr({column}, 4, 2), substr({column}, 1, 2))"
+    return F.expr(f"if({column} RLIKE r'{_FEED_DATE_SHAPE}', try_cast({iso_text} AS date), NULL)")
 
 
 def feed_date_text(date: Column) -> Column:
@@ -35,11 +35,6 @@ def folder_day_as_feed_text(folder_day: Column) -> Column:
     return F.when(F.octet_length(folder_day) == 8, F.concat_ws("/", *pieces))
 
 
-def moment(date: Column, minute_of_day: Column) -> Column:
-    """The moment of a date and a minute of that day."""
-    return F.unix_date(date).cast("long") * MINUTES_PER_DAY + minute_of_day
-
-
 def moment_at(wall_clock: datetime) -> int:
     """The moment in which a naive ``datetime`` falls."""
     return (wall_clock - datetime(1970, 1, 1)) // timedelta(minutes=1)
@@ -60,16 +55,15 @@ def local_date(unix_seconds: Column) -> Column:
     return local_timestamp(unix_seconds).cast("date")
 
 
-def time_bucket_text(minute_of_day: Column, width: int) -> Column:
-    """The start of the ``width``-minute bucket that holds a minute of the day, as ``HH:mm:ss``."""
-    start = minute_of_day - minute_of_day % width
-    return F.concat(clock_text(start), F.lit(":00"))
+def utc_hour(unix_column: str) -> Column:
+    """The hour of the day, in UTC, of a column of epoch seconds."""
+    return F.expr(f"int(pmod({unix_column}, 86400) DIV 3600)")
 
 
-def clock_text(minute_of_day: Column) -> Column:
-    """A minute of the day as ``HH:mm``."""
-    pieces = hour_of(minute_of_day), minute_of_day % 60
-    return F.concat_ws(":", *(F.lpad(piece.cast("string"), 2, "0") for piece in pieces))
+def time_bucket_text(minute_of_day: Column, width: int) -> Column:
+    """The start of the ``width``-minute bucket that holds a minute of the day, as ``HH:mm:ss``."""
+    labels = " ".join(f"{start // 60:02d}:{start % 60:02d}:00" for start in range(0, MINUTES_PER_DAY, width))
+    return F.get(F.split(F.lit(labels), " "), (minute_of_day / width).cast("int"))
 
 
 def hour_of(minute_of_day: Column) -> Column:
@@ -77,11 +71,6 @@ def hour_of(minute_of_day: Column) -> Column:
     return (minute_of_day / 60).cast("int")
 
 
-def is_weekend(date: Column) -> Column:
-    """Whether a date is a Saturday or a Sunday."""
-    return F.weekday(date) >= 5
-
-
 def day_type(weekend: Column) -> Column:
     """The label of a weekend flag."""
     return F.when(weekend, "Weekend").otherwise("Weekday")

@@ -39,3 +39,15 @@ def whole(value: Column) -> Column:
 def floor_to(value: Column, step: int) -> Column:
     """The greatest multiple of ``step`` that is not above ``value``."""
     return value - F.pmod(value, step)
+
+
+def has_three_distinct(column: str) -> Column:
+    """An aggregate for whether a column of whole numbers takes at least three different values.
+
+    A third value lies strictly between the least and the greatest, which is exactly when
+    ``sum((x - min) * (max - x))`` is positive. Multiplied out, that needs only sums, so unlike a
+    distinct count it merges inside each task and adds no shuffle.
+    """
+    x = f"CAST({column} AS decimal(38))"
+    least, greatest = (f"CAST({extreme}({column}) AS decimal(38))" for extreme in ("min", "max"))
+    return F.expr(f"({least} + {greatest}) * sum({x}) > sum({x} * {x}) + count({column}) * {least} * {greatest}")

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 SERVICE_SORT_WIDTH = 3
 LINE_SORT_WIDTH = 2
 
+# The first piece, a space, the line, and the last character of the second piece.
+_LINE_PATTERN = "^[^ ]* ([^ ]*)[^ ]"
+
 
 def service_of(service_name: Column) -> Column:
     """The second piece of a service name; null if that is missing or empty."""
@@ -21,7 +24,7 @@ def service_of(service_name: Column) -> Column:
 
 def line_of(service_name: Column) -> Column:
     """The line of a service name; null if that is missing or empty."""
-    return F.nullif(without_last_character(_second_piece(service_name)), F.lit(""))
+    return F.nullif(F.regexp_extract(service_name, _LINE_PATTERN, 1), F.lit(""))
 
 
 def sortable_service(service_name: Column) -> Column:
@@ -44,15 +47,10 @@ def without_last_character(text: Column) -> Column:
     return F.left(text, F.length(text) - 1)
 
 
-def cancellation_flag(is_cancelled: Column) -> Column:
-    """True for ``'True'``, false for ``'False'``, and null where the feed did not say."""
-    return F.when(is_cancelled == "True", True).when(is_cancelled == "False", False)
-
-
 def is_running(is_cancelled: Column) -> Column:
     """Whether a departure counts as running, which it does unless its flag is exactly ``'True'``."""
     return ~is_cancelled.eqNullSafe("True")
 
 
 def _second_piece(text: Column) -> Column:
-    return F.get(F.split(text, " ", 3), 1)
+    return F.when(text.contains(" "), F.substring_index(F.substring_index(text, " ", 2), " ", -1))

@@ -43,11 +43,8 @@ def missing_days(history: DataFrame) -> DataFrame:
     ``network_gap_days`` counts the dates of a stretch on which no other line has a row either.
     """
     seen = history.select("service_name", "planned_departure_date").distinct()
-    line_days = materialize(
-        seen.select(
-            line_of(F.col("service_name")).alias("line"), read_feed_date(F.col("planned_departure_date")).alias("day")
-        ).distinct()
-    ).where("day IS NOT NULL")
+    line, day = line_of(F.col("service_name")), read_feed_date("planned_departure_date")
+    line_days = materialize(seen.select(line.alias("line"), day.alias("day")).distinct()).where("day IS NOT NULL")
     marks = line_days.where("line IS NOT NULL").join(_recorded_days(line_days), "day")
 
     # A gap lies between two marks: a line's days, and the days just outside the history's span.

@@ -42,11 +42,5 @@ def upserts(history: DataFrame, incoming: DataFrame) -> DataFrame:
 
 def with_upserts(history: DataFrame, changes: DataFrame) -> DataFrame:
     """The history with ``changes`` in place of all stored rows of their departures."""
-    untouched = history.join(changes, list(DEPARTURE_KEY), "left_anti")
-    return untouched.unionByName(changes.select(*history.columns))
-
-
-def with_merge_action(merged: DataFrame, changes: DataFrame) -> DataFrame:
-    """Say for each row of a merged history whether it was ``inserted``, ``updated`` or ``kept``."""
-    actions = changes.select(*DEPARTURE_KEY, "merge_action")
-    return merged.join(actions, list(DEPARTURE_KEY), "left").fillna("kept", "merge_action")
+    updated = changes.where("merge_action = 'updated'")
+    return history.join(updated, list(DEPARTURE_KEY), "left_anti").unionByName(changes.select(*history.columns))

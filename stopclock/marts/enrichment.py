@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopclock.functions.moments import day_type, hour_of, is_weekend, moment_timestamp, time_bucket_text
-from stopclock.functions.services import is_running, line_of, service_of
-from stopclock.operators.timetable import in_service_day
+from stopclock.functions.moments import day_type, hour_of, moment_timestamp, time_bucket_text
+from stopclock.functions.services import line_of, service_of
+from stopclock.marts.tallies import departure_tallies
 
 
 def enrich(departures: DataFrame) -> DataFrame:
     """Moments, delay, calendar columns, time buckets, service and line. Nothing is shuffled."""
-    date, minute, service_name = F.col("planned_date"), F.col("planned_minute"), F.col("service_name")
-    return in_service_day(departures).select(
+    minute, service_name = F.col("planned_minute"), F.col("service_name")
+    return departure_tallies(departures).select(
         "origin_id",
         "service_name",
         "destination_name",
@@ -22,11 +22,11 @@ def enrich(departures: DataFrame) -> DataFrame:
         "delay_minutes",
         "planned_date",
         hour_of(minute).alias("planned_hour"),
-        F.weekday(date).alias("day_of_week"),
-        day_type(is_weekend(date)).alias("day_type"),
+        "day_of_week",
+        day_type(F.col("weekend")).alias("day_type"),
         time_bucket_text(minute, 15).alias("bucket_15"),
         time_bucket_text(minute, 30).alias("bucket_30"),
         service_of(service_name).alias("service"),
         line_of(service_name).alias("line"),
-        (~is_running(F.col("is_cancelled"))).cast("int").alias("cancelled"),
+        F.expr("int(cancelled IS TRUE) AS cancelled"),
     )

@@ -6,6 +6,7 @@ many of the periods hold it. Rows are summed by that number, and only the sums a
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
@@ -40,21 +41,21 @@ LOOKBACKS = (WHOLE_HISTORY, *RECENT_LOOKBACKS)
 LABELS = [lookback.label for lookback in LOOKBACKS]
 
 
-def recency_of_moment(planned_moment: Column, as_of: datetime) -> Column:
+def recency_of_moment(moment_column: str, as_of: datetime) -> Column:
     """The recency in marts, where a period holds what is planned strictly after its start."""
-    return _recency([planned_moment > moment_at(as_of - lookback.span) for lookback in RECENT_LOOKBACKS])
+    return _recency(f"{moment_column} > {moment_at(as_of - lookback.span)}" for lookback in RECENT_LOOKBACKS)
 
 
-def recency_of_date(planned_date: Column, today: date) -> Column:
+def recency_of_date(date_column: str, today: date) -> Column:
     """The recency in charts, where a period shows whole dates from its first date on."""
-    return _recency([planned_date >= (today - lookback.span).isoformat() for lookback in RECENT_LOOKBACKS])
+    return _recency(f"{date_column} >= DATE '{today - lookback.span}'" for lookback in RECENT_LOOKBACKS)
 
 
-def recency_of_whole_day(planned_date: Column, as_of: datetime) -> Column:
+def recency_of_whole_day(date_column: str, as_of: datetime) -> Column:
     """The recency in marts of all of a day's departures, for use on summaries of whole days."""
     if as_of.hour * 60 + as_of.minute >= SERVICE_DAY_START:
         raise ValueError("A day's summary cannot be cut in two: look back from before the service day starts.")
-    return recency_of_date(planned_date, as_of.date())
+    return recency_of_date(date_column, as_of.date())
 
 
 def each_lookback(recency: Column) -> Column:
@@ -67,5 +68,5 @@ def all_lookbacks(spark: SparkSession) -> DataFrame:
     return for_each_value(spark.range(1, numPartitions=1), "lookback", LABELS).drop("id")
 
 
-def _recency(inside: list[Column]) -> Column:
-    return sum((condition.cast("int") for condition in inside), start=F.lit(1))
+def _recency(conditions: Iterable[str]) -> Column:
+    return F.expr(" + ".join(["1", *(f"int({condition})" for condition in conditions)]))

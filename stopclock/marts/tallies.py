@@ -18,10 +18,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopclock.functions.evaluation import each_present
-from stopclock.functions.moments import day_type, is_weekend, time_bucket_text
-from stopclock.functions.numbers import floor_to, percent, ratio
-from stopclock.functions.services import cancellation_flag, line_of, service_of
+from stopclock.functions.evaluation import computed_once, each_present
+from stopclock.functions.moments import day_type, time_bucket_text
+from stopclock.functions.numbers import percent, ratio
+from stopclock.functions.services import line_of, service_of
 from stopclock.marts.lookbacks import each_lookback, recency_of_moment
 from stopclock.operators.timetable import PLAUSIBLE_DELAY, in_service_day
 
@@ -31,6 +31,14 @@ ON_TIME_LIMITS = (2, 3, 5, 7, 10, 15)
 # The label under which the whole network appears among the lines.
 NETWORK = "All"
 
+# What a departure can be grouped by beyond its own columns. ``cancelled`` is null where the feed did not say.
+_DERIVED_ATTRIBUTES = {
+    "day_of_week": "weekday(planned_date)",
+    "weekend": "weekday(planned_date) >= 5",
+    "quarter_hour": "planned_minute - planned_minute % 15",
+    "cancelled": "CASE is_cancelled WHEN 'True' THEN true WHEN 'False' THEN false END",
+}
+
 # Each measure's value for one departure, and the aggregate that merges values.
 MEASURES = {
     "row_count": ("1L", "sum"),
@@ -80,16 +88,15 @@ DELAY = Dimension("delay_minutes", "delay_minutes", sql_type="bigint")
 
 def departure_tallies(departures: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """One tally per departure of the service day. Breaking down by lookback needs ``as_of``."""
-    attributes = {
-        "day_of_week": F.weekday("planned_date"),
-        "weekend": is_weekend(F.col("planned_date")),
-        "quarter_hour": floor_to(F.col("planned_minute"), 15),
-        "cancelled": cancellation_flag(F.col("is_cancelled")),
-    }
-    if as_of is not None:
-        attributes["recency"] = recency_of_moment(F.col("planned_moment"), as_of)
-    measures = {name: F.expr(value) for name, (value, _) in MEASURES.items()}
-    return in_service_day(departures).withColumns({**attributes, **measures})
+    attributes = [f"{value} AS {name}" for name, value in _DERIVED_ATTRIBUTES.items()]
+    measures = [f"{value} AS {name}" for name, (value, _) in MEASURES.items()]
+    tallies = in_service_day(departures).selectExpr("*", *attributes, *measures)
+    return tallies if as_of is None else tallies.withColumn("recency", recency_of_moment("planned_moment", as_of))
+
+
+def on_lines(departures: DataFrame) -> DataFrame:
+    """The rows that have a ``line``, with that column, for work that needs it on every row."""
+    return departures.withColumn("line", computed_once(line_of(F.col("service_name")))).where("line IS NOT NULL")
 
 
 def running(tallies: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Classes of stops with similar punctuality, by k-means.
 
-The start is taken from the quartiles of overall punctuality and an emptied cluster is refilled, so
+The search starts from even bands of overall punctuality and refills a cluster that runs empty, so
 the classes are repeatable and none is missing. Only the cluster centres ever leave the executors.
 """
 
@@ -57,7 +57,10 @@ def _punctuality(centre: Profile) -> tuple[float, float]:
 
 def _starting_centres(stops: DataFrame) -> list[Profile]:
     scored = stops.withColumn("score", F.expr(" + ".join(_SHARES)))
-    cuts = scored.approxQuantile("score", [cut / CLUSTERS for cut in range(1, CLUSTERS)], 0.001)
+    span = scored.approxQuantile("score", [0.01, 0.99], 0.001)
+    if not span:
+        return []
+    cuts = [span[0] + (span[1] - span[0]) * cut / CLUSTERS for cut in range(1, CLUSTERS)]
     return _mean_profiles(scored, sum(((F.col("score") > cut).cast("int") for cut in cuts), start=F.lit(0)))
 
 

@@ -8,7 +8,7 @@ spreading the least label would take a million.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.workspace import materialize, materialize_measured
@@ -17,10 +17,9 @@ from stopclock.workspace import materialize, materialize_measured
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for both ends of the undirected edges ``(node, neighbour)``.
 
-    A component is named after one of its nodes, with no promise as to which.
+    A component is named after one of its nodes, with no promise as to which. ``edges`` is read twice.
     """
     passes: list[DataFrame] = []
-    edges = materialize(edges.select("node", "neighbour"))
     while True:
         leaders = materialize(_choose_leaders(edges, seed=len(passes)))
         passes.append(leaders)
@@ -37,7 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def draw(column: str):
+    def draw(column: str) -> Column:
         return F.xxhash64(F.lit(seed), column)
 
     winner = F.when(draw("node") <= draw("neighbour"), F.col("node")).otherwise(F.col("neighbour"))

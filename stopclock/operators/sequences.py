@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopclock.functions.numbers import floor_to
@@ -24,9 +24,9 @@ def with_previous_value(
     ``order`` is a whole number that is unique within a key. ``rows`` is read twice.
     """
     slice_keys = [*keys, "_slice"]
-    sliced = rows.withColumn("_slice", floor_to(F.col(order), slice_width))
+    sliced = rows.withColumn("_slice", _slice_of(order, slice_width))
 
-    def last_before(column: str, partition: Sequence[str], ordering: str):
+    def last_before(column: str, partition: Sequence[str], ordering: str) -> Column:
         earlier = Window.partitionBy(*partition).orderBy(ordering).rowsBetween(Window.unboundedPreceding, -1)
         return F.last(column, ignorenulls=True).over(earlier)
 
@@ -36,8 +36,9 @@ def with_previous_value(
         .agg(closing_value.alias("_closing"))
         .select(*slice_keys, last_before("_closing", keys, "_slice").alias("_carried"))
     )
-    previous = F.coalesce(last_before(value, slice_keys, order), "_carried")
-    return sliced.join(carried, slice_keys).withColumn(result, previous).drop("_slice", "_carried")
+    within_slice = sliced.withColumn(result, last_before(value, slice_keys, order))
+    completed = within_slice.join(carried, slice_keys).withColumn(result, F.coalesce(result, "_carried"))
+    return completed.drop("_slice", "_carried")
 
 
 def runs_of_equal_values(
@@ -64,13 +65,18 @@ def runs_of_equal_values(
     return runs.select(*keys, "run_no", "_values.*", "row_count", "first", "last", "next")
 
 
+def _slice_of(column: str, width: int) -> Column:
+    # Never null, or a join on it would add a filter to one side and keep both from sharing a shuffle.
+    return F.zeroifnull(floor_to(F.col(column), width))
+
+
 def _runs_within_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_width: int, values: Sequence[str]
 ) -> DataFrame:
     """The runs as they look from inside each slice, numbered by ``_piece_no``; one shuffle."""
     sliced = rows.select(
         *keys,
-        floor_to(F.col(order[0]), slice_width).alias("_slice"),
+        _slice_of(order[0], slice_width).alias("_slice"),
         F.struct(*order).alias("_place"),
         F.struct(*values).alias("_values"),
     )

@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopclock.functions.moments import MINUTES_PER_DAY, clock_text, feed_date_text, moment, read_feed_date
+from stopclock.functions.moments import FEED_DATE_FORMAT, MINUTES_PER_DAY, read_feed_date
 
 # Departures planned before 05:00 are stray rows: the service day has not begun.
 SERVICE_DAY_START = 5 * 60
@@ -27,19 +27,18 @@ _CALENDAR_DAYS = 4096
 
 def with_date(rows: DataFrame, text_column: str, date_column: str) -> DataFrame:
     """Add the date that ``text_column`` gives as ``dd/MM/yyyy``; null if it is unreadable."""
-    day = F.date_add(F.lit(_CALENDAR_START.isoformat()), F.col("id").cast("int"))
-    calendar = rows.sparkSession.range(_CALENDAR_DAYS, numPartitions=1).select(
-        feed_date_text(day).alias(text_column), day.alias(date_column)
+    day = f"DATE '{_CALENDAR_START}' + int(id)"
+    calendar = rows.sparkSession.range(_CALENDAR_DAYS, numPartitions=1).selectExpr(
+        f"date_format({day}, '{FEED_DATE_FORMAT}') AS {text_column}", f"{day} AS {date_column}"
     )
     found = rows.join(F.broadcast(calendar), text_column, "left")
-    return found.withColumn(date_column, F.coalesce(date_column, read_feed_date(F.col(text_column))))
+    return found.withColumn(date_column, F.coalesce(date_column, read_feed_date(text_column)))
 
 
 def with_minute_of_day(rows: DataFrame, text_column: str, minute_column: str) -> DataFrame:
     """Add the minute that ``text_column`` gives as ``HH:mm``; null if it is unreadable."""
-    minute = F.col("id").cast("int")
-    clock = rows.sparkSession.range(MINUTES_PER_DAY, numPartitions=1).select(
-        clock_text(minute).alias(text_column), minute.alias(minute_column)
+    clock = rows.sparkSession.range(MINUTES_PER_DAY, numPartitions=1).selectExpr(
+        f"lpad(id DIV 60, 2, '0') || ':' || lpad(id % 60, 2, '0') AS {text_column}", f"int(id) AS {minute_column}"
     )
     return rows.join(F.broadcast(clock), text_column, "left")
 
@@ -58,19 +57,16 @@ def with_delay(rows: DataFrame) -> DataFrame:
     rows = with_date(rows, "planned_departure_date", "planned_date")
     rows = with_minute_of_day(rows, "planned_departure_time", "planned_minute")
     rows = with_minute_of_day(rows, "actual_departure_time", "_actual_minute")
-    planned_date, actual_text = F.col("planned_date"), F.col("actual_departure_date")
-    same_day = actual_text == F.col("planned_departure_date")
-    actual_date = F.when(same_day, planned_date).otherwise(read_feed_date(actual_text))
-    moments = {
-        "planned_moment": moment(planned_date, F.col("planned_minute")),
-        "actual_moment": moment(actual_date, F.col("_actual_minute")),
-    }
-    timed = rows.withColumns(moments).drop("_actual_minute")
-    return timed.withColumn("delay_minutes", F.col("actual_moment") - F.col("planned_moment"))
+    same_day = F.expr("actual_departure_date = planned_departure_date")
+    actual_date = F.when(same_day, F.col("planned_date")).otherwise(read_feed_date("actual_departure_date"))
+    timed = rows.withColumn("_actual_date", actual_date).selectExpr(
+        "* EXCEPT (_actual_date, _actual_minute)",
+        f"bigint(unix_date(planned_date)) * {MINUTES_PER_DAY} + planned_minute AS planned_moment",
+        f"bigint(unix_date(_actual_date)) * {MINUTES_PER_DAY} + _actual_minute AS actual_moment",
+    )
+    return timed.selectExpr("*", "actual_moment - planned_moment AS delay_minutes")
 
 
 def in_service_day(departures: DataFrame) -> DataFrame:
     """The departures with a readable planned moment from 05:00 on, with :func:`with_delay`'s columns."""
-    return with_delay(departures).where(
-        F.col("planned_date").isNotNull() & (F.col("planned_minute") >= SERVICE_DAY_START)
-    )
+    return with_delay(departures).where(f"planned_date IS NOT NULL AND planned_minute >= {SERVICE_DAY_START}")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stopclock.analysis.sketches import DAILY_SKETCHES, daily_sketches
 from stopclock.history.merging import incoming_departures
@@ -27,12 +26,12 @@ _DAILY_ATTRIBUTES = {
 
 def daily_tally_table(warehouse: Warehouse) -> StoredTable:
     """Each day's delay histogram per service, which serves all marts that go by date, line or service."""
-    return warehouse.table("daily_tallies", {**_DAILY_ATTRIBUTES, **MEASURE_TYPES}, ["planned_date"])
+    return warehouse.table("daily_tallies", {**_DAILY_ATTRIBUTES, **MEASURE_TYPES}, ["planned_date"], regroup=False)
 
 
 def daily_sketch_table(warehouse: Warehouse) -> StoredTable:
     """Each day's sketches of distinct stops and departures per line."""
-    return warehouse.table("daily_sketches", DAILY_SKETCHES, ["planned_date"])
+    return warehouse.table("daily_sketches", DAILY_SKETCHES, ["planned_date"], regroup=False)
 
 
 def summarise_history(warehouse: Warehouse, history: DataFrame) -> None:
@@ -51,14 +50,18 @@ def deliver_days(warehouse: Warehouse, extracts: DataFrame, whitelist: Lookup) -
 
 def stored_tallies(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     """The stored tallies, ready for a mart as of a moment before the service day starts."""
-    recency = recency_of_whole_day(F.col("planned_date"), as_of)
-    return daily_tally_table(warehouse).read().withColumn("recency", recency)
+    return daily_tally_table(warehouse).read().withColumn("recency", recency_of_whole_day("planned_date", as_of))
 
 
 def sketch_days(warehouse: Warehouse, departures: DataFrame) -> None:
     """Replace the sketches of the whole days that ``departures`` holds."""
-    daily_sketch_table(warehouse).replace(daily_sketches(departures))
+    daily_sketch_table(warehouse).replace(_one_file_per_day(daily_sketches(departures)))
 
 
 def _daily_tallies(departures: DataFrame) -> DataFrame:
-    return tally(departure_tallies(departures), *_DAILY_ATTRIBUTES)
+    return _one_file_per_day(tally(departure_tallies(departures), *_DAILY_ATTRIBUTES))
+
+
+def _one_file_per_day(summaries: DataFrame) -> DataFrame:
+    """A day's summary is small however large the day is, so the cost is in the files: all cores share them."""
+    return summaries.repartition(summaries.sparkSession.sparkContext.defaultParallelism, "planned_date")

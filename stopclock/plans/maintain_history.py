@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopclock.history.merging import accumulated, incoming_departures, upserts, with_merge_action, with_upserts
+from stopclock.history.merging import accumulated, incoming_departures, upserts, with_upserts
 from stopclock.history.validation import FAILING_ROWS, check_counts, failing_rows
 from stopclock.history.whitelist import whitelist_changes, whitelist_lookup
 from stopclock.operators.lookup import Lookup
 from stopclock.operators.timetable import with_service_date
 from stopclock.plans.ingest import listed_stop_table, load_whitelist
-from stopclock.plans.warehouse import Warehouse
+from stopclock.plans.warehouse import HISTORY, Warehouse
 from stopclock.sources.schemas import DEPARTURES
 from stopclock.sources.store import StoredTable
 from stopclock.workspace import materialize
@@ -53,20 +55,22 @@ def accumulate(warehouse: Warehouse, extracts: DataFrame, whitelist: Lookup, ini
 def upsert(warehouse: Warehouse, extracts: DataFrame, whitelist: Lookup, initial: DataFrame | None = None) -> DataFrame:
     """Merge the extracts into the history by departure, rewriting only the days that change.
 
-    Returns the merged history with each row's ``merge_action``.
+    Returns the merged history with each row's ``merge_action``. Changed rows are stored with their
+    action and the version that made it, which other readers of the history do not see.
     """
-    history = warehouse.history
-    if initial is not None and not history.version().number:
-        history.overwrite(with_service_date(initial))
+    if initial is not None and not warehouse.history.version().number:
+        warehouse.history.overwrite(with_service_date(initial))
 
+    history = replace(warehouse.history, schema={**HISTORY, "merge_action": "string", "merged_in": "int"})
+    this_merge = F.lit(history.version().number + 1)
     delivered = history.read(history.partitions_of(with_service_date(extracts)))
     changes = materialize(with_service_date(upserts(delivered, incoming_departures(extracts, whitelist))))
     days = history.partitions_of(changes)
     if days:
-        history.replace(with_upserts(history.read(days), changes))
+        history.replace(with_upserts(history.read(days), changes.withColumn("merged_in", this_merge)))
 
-    other_days = history.read_except(days).withColumn("merge_action", F.lit("kept"))
-    return other_days.unionByName(with_merge_action(history.read(days), changes)).drop("service_date")
+    action = F.when(F.col("merged_in") == this_merge, F.col("merge_action")).otherwise("kept")
+    return history.read().select(*DEPARTURES, action.alias("merge_action"))
 
 
 def revise(

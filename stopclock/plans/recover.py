@@ -6,10 +6,9 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stopclock.collection.compaction import is_identified, latest_polls, wanted_polls
-from stopclock.collection.folders import folder_date, in_folders_of, with_folder
+from stopclock.collection.folders import in_folders_of, with_folder, with_folder_date
 from stopclock.collection.responses import check_responses, failures, sightings
 from stopclock.collection.snapshot_files import good_lines, malformed_lines, parse_snapshot_files
 from stopclock.operators.layout import across_all_cores
@@ -51,7 +50,7 @@ def backfill(
 def archived_days(snapshot_files: DataFrame) -> list[date]:
     """The days that have a folder in the archive, in order."""
     folders = with_folder(snapshot_files).select("folder_day").distinct()
-    return sorted(day for (day,) in folders.select(folder_date(F.col("folder_day")).alias("day")).dropna().collect())
+    return sorted(folder.folder_date for folder in with_folder_date(folders).collect() if folder.folder_date)
 
 
 def recover_day(warehouse: Warehouse, snapshot_files: DataFrame, tracked: Lookup, whitelist: Lookup, day: date) -> None:

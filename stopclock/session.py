@@ -25,6 +25,12 @@ def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = N
         "spark.sql.shuffle.partitions": "8",
         # Departure tables compress thirtyfold, so even a small file is worth several tasks.
         "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        # Listing a few hundred local folders is quicker than starting a job for it.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+        # The marts share most of their generated code, if it stays cached.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

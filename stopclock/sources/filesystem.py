@@ -4,16 +4,27 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def hadoop_path(spark: SparkSession, path: str) -> JavaObject:
+    """A path or URL as Hadoop's ``Path``."""
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+
+def file_system(spark: SparkSession, path: JavaObject) -> JavaObject:
+    """The Hadoop ``FileSystem`` that serves a path under the session's settings."""
+    return path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 class Folder:
     """A folder reached through Hadoop's file system interface. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark = spark
+        self._files = file_system(spark, hadoop_path(spark, self.path))
 
     def has(self, name: str) -> bool:
         """Whether the folder holds an entry of that name."""
@@ -25,6 +36,11 @@ class Folder:
         found = self._files.globStatus(self._entry(pattern)) or []
         return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
 
+    def last_matching(self, pattern: str) -> str | None:
+        """The name that sorts last among the entries that match a glob pattern, if any does."""
+        found = self._files.globStatus(self._entry(pattern))
+        return found[len(found) - 1].getPath().getName() if found else None
+
     def read(self, name: str) -> str:
         """The text of a file."""
         stream = self._files.open(self._entry(name))
@@ -44,5 +60,5 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._entry(name)):
             raise FileExistsError(f"Another writer created {self.path}/{name} first.")
 
-    def _entry(self, name: str):
-        return self._hadoop_path(f"{self.path}/{name}")
+    def _entry(self, name: str) -> JavaObject:
+        return hadoop_path(self._spark, f"{self.path}/{name}")

@@ -74,7 +74,7 @@ class StoredTable:
     With ``regroup``, rows are shuffled by partition before they are written, which gives few files
     of even size: small partitions share a task and large ones are split over many. Turn it off
     where each task already holds rows of only a few partitions. Each file is sorted by the SQL
-    expressions in ``sort_by``.
+    expressions in ``sort_by``. As always in Spark, an empty partition value reads back as null.
     """
 
     spark: SparkSession
@@ -88,8 +88,8 @@ class StoredTable:
     def version(self) -> Version:
         """The current version; its number is 0 if nothing was ever written."""
         versions = self._versions()
-        names = versions.matching("*.json")
-        return Version(**json.loads(versions.read(names[-1]))) if names else Version()
+        newest = versions.last_matching("*.json")
+        return Version(**json.loads(versions.read(newest))) if newest else Version()
 
     def folders(self, partitions: Iterable[Partition] | None = None) -> list[str]:
         """The paths that hold the current rows, of the given partitions only if there are any."""
@@ -99,11 +99,13 @@ class StoredTable:
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The current rows. Later changes to the table do not affect the returned frame."""
-        return self._read(self.folders(partitions))
-
-    def read_except(self, partitions: Iterable[Partition]) -> DataFrame:
-        """The current rows of all other partitions."""
-        return self._read(sorted(set(self.folders()) - set(self.folders(partitions))))
+        folders = self.folders(partitions)
+        if not folders:
+            typed_nulls = [f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in self.schema.items()]
+            return self.spark.range(0).selectExpr(*typed_nulls).where("false")
+        reader = self.spark.read.options(basePath=self.root, **self.file_format.read_options)
+        rows = reader.load(folders, self.file_format.source, ddl({**self.schema, "write": "string"}))
+        return rows.selectExpr(*self.schema)
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that ``rows`` belong to. There are as many as folders, not as rows."""
@@ -137,14 +139,6 @@ class StoredTable:
         existing = Folder(self.spark, self.root).matching(self._folder_pattern("write=*"))
         return [f"{self.root}/{folder}" for folder in sorted(set(existing) - set(self.version().folders))]
 
-    def _read(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            typed_nulls = [f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in self.schema.items()]
-            return self.spark.range(0).selectExpr(*typed_nulls).where("false")
-        reader = self.spark.read.options(basePath=self.root, **self.file_format.read_options)
-        rows = reader.load(folders, self.file_format.source, ddl({**self.schema, "write": "string"}))
-        return rows.selectExpr(*self.schema)
-
     def _write(self, rows: DataFrame) -> list[str]:
         rows = rows.selectExpr(*self.schema)
         if self.regroup:

@@ -8,16 +8,14 @@ from pyspark.sql import functions as F
 from stopclock.collection.compaction import latest_polls
 from stopclock.functions.moments import moment_timestamp
 from stopclock.functions.services import is_running
-from stopclock.marts.tallies import LINE, ON_TIME_LIMITS, departure_tallies, mean_delay, merged_measures, running
+from stopclock.marts.tallies import ON_TIME_LIMITS, departure_tallies, mean_delay, merged_measures, on_lines, running
 from stopclock.operators.layout import stacked
 from stopclock.operators.lookup import Lookup
 from stopclock.operators.timetable import with_delay, with_service_date
 from stopclock.plans.warehouse import HISTORY, Warehouse
 from stopclock.sources.schemas import ESTIMATE, columns_of
-from stopclock.streaming.job import StreamJob, merge_batch, stored_beside
-from stopclock.workspace import cached
+from stopclock.streaming.job import StreamJob, merge_batch, upsert_rows
 
-_WINDOW_KEY = ["line", "window_start"]
 _WINDOWS = {
     "line": "string",
     "window_start": "timestamp_ntz",
@@ -45,9 +43,8 @@ class DelayWindows(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # Event time is the wall clock read as UTC, so that a clock change neither splits nor doubles a window.
-        rows = running(departure_tallies(stream)).withColumns(
-            {"line": LINE.label(F.col("service_name")), "event_time": F.timestamp_seconds(F.col("planned_moment") * 60)}
-        )
+        event_time = F.timestamp_seconds(F.col("planned_moment") * 60)
+        rows = on_lines(running(departure_tallies(stream))).withColumn("event_time", event_time)
         if self.allowed_lateness:
             rows = rows.withWatermark("event_time", self.allowed_lateness)
         sums = rows.groupBy("line", F.window("event_time", "30 minutes")).agg(*merged_measures())
@@ -56,9 +53,7 @@ class DelayWindows(StreamJob):
         return sums.withColumns(figures).select(*self.windows.schema)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            unchanged = stored_beside(self.windows, batch).join(batch, _WINDOW_KEY, "left_anti")
-            self.windows.replace(unchanged.unionByName(batch))
+        upsert_rows(self.windows, batch, ["line", "window_start"])
 
     def result(self) -> DataFrame:
         return self.windows.read().select(*_WINDOWS)

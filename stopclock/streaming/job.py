@@ -1,4 +1,4 @@
-"""What all streaming jobs share: how they start and resume, and two sinks that are safe to replay."""
+"""What all streaming jobs share: how they start and resume, and three sinks that are safe to replay."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stopclock.plans.warehouse import Warehouse
 from stopclock.sources.schemas import Schema
 from stopclock.sources.store import StoredTable
+from stopclock.workspace import cached
 
 
 class StreamJob(ABC):
@@ -51,9 +52,9 @@ class StreamJob(ABC):
         self.start(stream, every).awaitTermination()
         return self.result()
 
-    def table(self, name: str, schema: Schema, partition_by: Sequence[str], *, regroup: bool = True) -> StoredTable:
+    def table(self, name: str, schema: Schema, partition_by: Sequence[str]) -> StoredTable:
         """One of the job's tables."""
-        return self.warehouse.table(f"streams/{self.name}/{name}", schema, partition_by, regroup=regroup)
+        return self.warehouse.table(f"streams/{self.name}/{name}", schema, partition_by)
 
 
 def merge_batch(
@@ -68,6 +69,12 @@ def merge_batch(
         table.replace(resolve(stored_beside(table, batch).unionByName(batch.select(*table.schema))), note=note)
 
 
+def upsert_rows(table: StoredTable, rows: DataFrame, key: Sequence[str]) -> None:
+    """Store ``rows`` in place of those with the same ``key``."""
+    with cached(rows):
+        table.replace(stored_beside(table, rows).join(rows, list(key), "left_anti").unionByName(rows))
+
+
 def append_unseen(table: StoredTable, rows: DataFrame, identity: Sequence[str]) -> None:
     """Append those of ``rows`` whose ``identity`` columns, nulls being equal, are not stored yet."""
     seen = stored_beside(table, rows).select(F.struct(*identity).alias("_seen"))

@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.collection.responses import POLL_ERRORS, SIGHTINGS, check_responses, failures, poll_outcomes, sightings
+from stopclock.functions.moments import utc_hour
 from stopclock.functions.numbers import floor_to
 from stopclock.operators.layout import stacked
 from stopclock.plans.warehouse import Warehouse
 from stopclock.sources.schemas import SNAPSHOT, columns_of
-from stopclock.streaming.job import StreamJob, append_unseen
+from stopclock.streaming.job import StreamJob, append_unseen, upsert_rows
 from stopclock.workspace import cached, run_together
 
 POLL_INTERVAL_SECONDS = 120
 
-_OUTCOMES = {**POLL_ERRORS, "listed_count": "int"}
+_OUTCOMES = {**POLL_ERRORS, "listed_count": "int", "poll_hour": "int"}
 _HEALTH = {
     "lines_query_group": "string",
     **columns_of("bigint", "window_start_unix", "poll_count", "failed_polls", "failed_stops", "listed_departures"),
@@ -55,23 +56,24 @@ class PollHealth(StreamJob):
     """Counts polls, failures and affected stops per query group and polling interval.
 
     Distinct stops cannot be added up from batch to batch, so each response leaves a narrow row in
-    a ledger, and the windows that a batch touches are counted again from there.
+    a ledger, and the hours that a batch touches are counted again from there.
     """
 
     name = "poll_health"
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.ledger = self.table("outcomes", _OUTCOMES, ["poll_date"])
+        self.ledger = self.table("outcomes", _OUTCOMES, ["poll_date", "poll_hour"])
         self.figures = self.table("figures", {**_HEALTH, "poll_date": "date"}, ["poll_date"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(poll_outcomes(batch)) as outcomes:
+        with cached(poll_outcomes(batch).withColumn("poll_hour", utc_hour("query_date_unix"))) as outcomes:
             append_unseen(self.ledger, outcomes, ["response_id"])
-            self.figures.replace(_health(self.ledger.read(self.ledger.partitions_of(outcomes))))
+            touched_hours = self.ledger.partitions_of(outcomes)
+        upsert_rows(self.figures, _health(self.ledger.read(touched_hours)), ["lines_query_group", "window_start_unix"])
 
     def result(self) -> DataFrame:
         return self.figures.read().select(*_HEALTH)

@@ -10,17 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.collection.compaction import is_identified, kept_polls, latest_polls, recent_polls, wanted_polls
-from stopclock.collection.folders import with_folder
-from stopclock.functions.evaluation import each_present
-from stopclock.functions.moments import folder_day_as_feed_text, hour_of
+from stopclock.collection.folders import with_folder, with_folder_date
+from stopclock.functions.moments import hour_of, utc_hour
 from stopclock.functions.services import is_running
 from stopclock.operators.lookup import Lookup
 from stopclock.operators.ranking import first_per_key
-from stopclock.operators.timetable import with_date, with_delay, with_minute_of_day
+from stopclock.operators.timetable import with_delay, with_minute_of_day
 from stopclock.plans.warehouse import Warehouse
 from stopclock.sources.schemas import DEPARTURE_KEY, DEPARTURES, SNAPSHOT, columns_of
 from stopclock.streaming.job import StreamJob, append_unseen, merge_batch
-from stopclock.workspace import cached, run_together
+from stopclock.workspace import run_together
 
 # A service day is closed at 03:00 UTC the next morning.
 CLOSING_SECONDS_AFTER_MIDNIGHT = 27 * 60 * 60
@@ -102,12 +101,11 @@ class DayClose(WantedPollJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         is_late = F.col("landed_unix") >= _closing_time()
-        with cached(batch):
-            writes = [
-                lambda: merge_batch(self.departures, batch.where(~is_late), batch_id, _latest),
-                lambda: append_unseen(self.late, batch.where(is_late), ["snapshot_id"]),
-            ]
-            run_together(batch.sparkSession, writes)
+        writes = [
+            lambda: merge_batch(self.departures, batch.where(~is_late), batch_id, _latest),
+            lambda: append_unseen(self.late, batch.where(is_late), ["snapshot_id"]),
+        ]
+        run_together(batch.sparkSession, writes)
 
     def closed_by(self, now_unix: int) -> DataFrame:
         """The final departures of the days that have closed by an instant."""
@@ -132,9 +130,8 @@ class SnapshotLog(StreamJob):
         self.log = self.table("snapshots", {**_LOGGED, **_BY_POLL_HOUR}, list(_BY_POLL_HOUR))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        filed = with_folder(stream).withColumn("day_text", folder_day_as_feed_text(F.col("folder_day")))
-        poll_hour = F.expr("int(pmod(query_date_unix DIV 3600, 24)) AS poll_hour")
-        return with_date(filed, "day_text", "folder_date").select(*_LOGGED, "folder_date", poll_hour)
+        poll_hour = utc_hour("query_date_unix").alias("poll_hour")
+        return with_folder_date(with_folder(stream)).select(*_LOGGED, "folder_date", poll_hour)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         append_unseen(self.log, batch.distinct(), list(_LOGGED))
@@ -160,7 +157,8 @@ class DelayAlerts(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         cancelled, delayed = ~is_running(F.col("is_cancelled")), F.col("delay_minutes") > ALERT_DELAY_MINUTES
         polls = with_delay(self.tracked.matched(stream.where(is_identified())))
-        triggers = polls.withColumn("alert_kind", each_present(F.when(cancelled, "cancelled").when(delayed, "delayed")))
+        kind = F.when(cancelled, "cancelled").otherwise("delayed")
+        triggers = polls.where(cancelled | delayed).withColumn("alert_kind", kind)
         renamed = triggers.withColumnsRenamed({"query_date_unix": "first_seen_unix", "planned_date": "service_date"})
         return renamed.select(*_ALERT, "snapshot_id", "service_date", _planned_hour())
 

@@ -12,6 +12,8 @@ from typing import Any, TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from stopclock.sources.filesystem import file_system, hadoop_path
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_STEPS = 8
 
@@ -41,11 +43,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
-    The copy outlives any executor, has no lineage, and tells the optimizer its true size.
+    The copy outlives any executor, has no lineage, and tells the optimizer its true size. It is
+    removed when the application ends.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
     rows.write.partitionBy(*partition_by).parquet(folder)
+    written = hadoop_path(spark, folder)
+    file_system(spark, written).deleteOnExit(written)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

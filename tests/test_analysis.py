@@ -108,14 +108,19 @@ def timetabled_journeys() -> tuple[list[dict], list[dict], dict]:
 
 def test_journeys_follow_each_bus_despite_missed_sightings(spark):
     rows, route_stops, bus_of = timetabled_journeys()
-    calls = journey_calls(frame(spark, "departures", rows), frame(spark, "route_stops", route_stops)).collect()
-    found = [((call.origin_id, call.destination_name, call.planned_at), call[:2]) for call in calls]
+    strays = [departure("2025-03-01 07:00", origin_id=99), departure("2025-03-01 07:00", destination_name="Depot")]
+    departures = frame(spark, "departures", rows + strays)
+    result = journey_calls(departures, frame(spark, "route_stops", route_stops)).collect()
+    assert sorted(call.origin_id for call in result if call.journey_id is None) == [1, 99]
+
+    calls = [call for call in result if call.journey_id]
+    found = [((call.origin_id, call.destination_name, call.planned_at), call.journey_id) for call in calls]
     assert len(found) == len(bus_of)
     assert groups(found) == groups(bus_of.items())
 
     journeys = defaultdict(list)
     for call in sorted(calls):
-        journeys[call[:2]].append(call)
+        journeys[call.journey_id].append(call)
     for journey in journeys.values():
         assert [call.call_no for call in journey] == list(range(1, journey[0].journey_calls + 1))
         gains = [2 * (after.stop_seq - before.stop_seq) for before, after in zip(journey, journey[1:])]
@@ -123,9 +128,9 @@ def test_journeys_follow_each_bus_despite_missed_sightings(spark):
 
 
 def test_journeys_of_the_sample_are_long_and_carry_their_delay(spark, sample_tables):
-    calls = queries.trace_journeys(spark, sample_tables).toPandas()
+    calls = queries.trace_journeys(spark, sample_tables).where("journey_id IS NOT NULL").toPandas()
     rows = defined("service_day_departures", sample_tables)
     assert len(calls) >= 0.97 * len(rows.select("origin_id, service_name, destination_name, planned_at").distinct())
-    assert not calls.duplicated(["route_id", "journey_start", "stop_seq"]).any()
+    assert not calls.duplicated(["journey_id", "stop_seq"]).any()
     assert (calls.journey_calls >= 6).mean() > 0.95
     assert calls.delay_change.abs().median() <= 1

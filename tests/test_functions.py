@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stopclock.functions.csv_text import field_value, raw_fields, read_integer
 from stopclock.functions.markers import GREEN_TO_RED, ORANGE_TO_BLUE, marker_colour, tooltip_text
 from stopclock.functions.moments import local_timestamp, read_feed_date, time_bucket_text
-from stopclock.functions.numbers import percent, ratio, rounded, share_as_percent
+from stopclock.functions.numbers import has_three_distinct, percent, ratio, rounded, share_as_percent
 from stopclock.functions.services import line_of, service_of, sortable_line, sortable_service
 from tests.made_up import BAD_DATES
 
@@ -28,7 +28,7 @@ def assert_maps(spark):
 def test_dates_are_read_strictly(assert_maps):
     readable = {"29/02/2024": date(2024, 2, 29), "01/01/0001": date(1, 1, 1), "31/12/9999": date(9999, 12, 31)}
     unreadable = dict.fromkeys([*BAD_DATES, "29/02/2025", "01/13/2025", "01/01/0000", "٠١/٠١/٢٠٢٥", None])
-    assert_maps(read_feed_date, "string", readable | unreadable)
+    assert_maps(lambda _: read_feed_date("value"), "string", readable | unreadable)
 
 
 def test_local_time_follows_both_clock_changes(assert_maps):
@@ -72,6 +72,13 @@ def test_ratios_are_rounded_as_exact_fractions_would_be(spark):
         assert got == [float(round(exact, 2)), float(round(100 * exact, 1)), float(round(100 * (exact % 1), 1))]
 
 
+def test_three_distinct_values_are_told_from_two(spark):
+    samples = [[5], [5, 5, 5], [5, 9, 5, 9], [5, 6, 7], [-3, 0, 0, 3], [1743500000 + step for step in (0, 0, 1, 2)]]
+    groups = spark.range(1).select(F.posexplode(F.lit(samples))).select("pos", F.explode("col").alias("value"))
+    verdicts = dict(groups.groupBy("pos").agg(has_three_distinct("value")).collect())
+    assert verdicts == {number: len(set(sample)) >= 3 for number, sample in enumerate(samples)}
+
+
 def test_csv_fields(assert_maps):
     expected = {
         "a,,b": ["a", None, "b"],

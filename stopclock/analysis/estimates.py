@@ -53,6 +53,7 @@ def estimate_pairs(extracts: DataFrame) -> DataFrame:
         .groupBy(*DEPARTURE_KEY, F.col("query_date_unix").alias("early_unix"))
         .agg(F.min_by(delay, "extract_row_id").alias("early_delay"))
     )
+    # The extra key gives this side a shuffle of its own, which lets Spark split a skewed join.
     final = early.groupBy(F.xxhash64(*DEPARTURE_KEY), *DEPARTURE_KEY).agg(
         F.max("early_unix").alias("final_unix"), F.max_by("early_delay", "early_unix").alias("final_delay")
     )

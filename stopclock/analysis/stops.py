@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stopclock.functions.numbers import ratio
 from stopclock.functions.services import is_running
-from stopclock.marts.stops import mappable_stops, registered_stops
+from stopclock.marts.stops import mappable_stops, stop_positions
 from stopclock.marts.tallies import LINE_AND_NETWORK, LOOKBACK, STOP, mean_delay, on_lines, running, totals
 from stopclock.operators.lookup import Lookup
 from stopclock.operators.proximity import with_proximity_group
@@ -68,7 +68,7 @@ def excess_waits(departures: DataFrame) -> DataFrame:
 
 def areas(tallies: DataFrame, stop_listings: DataFrame) -> DataFrame:
     """Each located stop's area, made of the stops that short walks connect, with the area's delays."""
-    located = registered_stops(stop_listings).drop("names").dropna()
+    located = stop_positions(stop_listings).dropna()
     delays = totals(running(tallies), STOP).select("origin_id", "delay_count", "delay_sum")
     stops = materialize(located.join(delays, "origin_id", "left"))
     grouped = with_proximity_group(stops, "latitude_mean", "longitude_mean", AREA_STEP_METRES, "area")

@@ -5,13 +5,16 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.functions.evaluation import computed_once
 from stopclock.functions.moments import folder_day_as_feed_text
 from stopclock.operators.timetable import with_date
 
+# A day's folder is closed at 03:00 UTC the next morning.
+CLOSING_SECONDS_AFTER_MIDNIGHT = 27 * 60 * 60
+
 
 def with_folder(rows: DataFrame) -> DataFrame:
     """Add the path's ``folder_day`` and ``lines_query_group`` as text; null where it is too short."""
@@ -26,6 +29,11 @@ def with_folder_date(filed: DataFrame) -> DataFrame:
     return with_date(named, "_date_text", "folder_date").drop("_date_text")
 
 
+def closing_time(date_column: str) -> Column:
+    """The instant, in epoch seconds, from which a file of that day counts as late."""
+    return F.unix_date(date_column).cast("long") * 24 * 60 * 60 + CLOSING_SECONDS_AFTER_MIDNIGHT
+
+
 def in_folders_of(rows: DataFrame, days: Iterable[date]) -> DataFrame:
     """The rows filed under one of ``days``."""
     folder_days = [f"{day:%Y%m%d}" for day in days]

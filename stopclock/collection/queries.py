@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stopclock.collection.compaction import wanted_polls
-from stopclock.collection.reports import daily_summary, drop_audit, kept_row_counts, outages, stops_to_poll
+from stopclock.collection.reports import (
+    daily_message,
+    daily_summary,
+    drop_audit,
+    kept_row_counts,
+    landing_times,
+    outages,
+    stops_to_poll,
+)
 from stopclock.collection.responses import poll_outcomes
 from stopclock.inputs import read_tracked, read_whitelist
 from stopclock.sources.tables import read_table
@@ -17,6 +25,17 @@ def collection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_summary(kept_row_counts(wanted))
 
 
+def collection_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's collection summary and breakdowns as the text of a message to the operators."""
+    wanted = wanted_polls(read_table(spark, data_dir, "poll_snapshots"), read_tracked(spark, data_dir))
+    return daily_message(kept_row_counts(wanted))
+
+
+def landing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late collectors' rows reach storage, and how many of them miss the close of their day."""
+    return landing_times(read_table(spark, data_dir, "poll_snapshots"))
+
+
 def compaction_drop_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw poll row accounted for: the rule that removes it, or that it reaches the history."""
     snapshots = read_table(spark, data_dir, "poll_snapshots")

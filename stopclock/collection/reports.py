@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.collection.compaction import is_identified, is_planned_for_folder_day, kept_poll_count
-from stopclock.collection.folders import with_folder, with_folder_date
+from stopclock.collection.folders import closing_time, with_folder, with_folder_date
+from stopclock.functions.moments import feed_date_text
 from stopclock.functions.services import sortable_line, sortable_service
 from stopclock.operators.lookup import Lookup
 from stopclock.operators.sequences import runs_of_equal_values
@@ -60,6 +61,46 @@ def daily_breakdown(kept: DataFrame) -> DataFrame:
     )
 
 
+def daily_message(kept: DataFrame) -> DataFrame:
+    """Per day, the summary and the breakdowns as a ``subject`` and a ``body``, ready to be sent."""
+
+    def joined_in_order(key: str, text: Column) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.struct(key, text.alias("text"))))["text"], "")
+
+    entry = F.format_string("\n  %s: %d", "label", "row_count")
+    section = F.format_string("\n\nRows by %s%s", "dimension", "entries")
+    sections = (
+        daily_breakdown(kept)
+        .groupBy("service_date", "dimension")
+        .agg(joined_in_order("label", entry).alias("entries"))
+        .groupBy("service_date")
+        .agg(joined_in_order("dimension", section).alias("sections"))
+    )
+    figures = "row_count", "service_names", "services", "line_count", "stops"
+    subject = F.concat(F.lit("Data collection on "), feed_date_text(F.col("service_date")))
+    headline = F.format_string("%d rows kept, of %d service names, %d services, %d lines and %d stops.", *figures)
+    days = daily_summary(kept).join(sections, "service_date")
+    return days.select("service_date", subject.alias("subject"), F.concat(headline, "sections").alias("body"))
+
+
+def landing_times(snapshots: DataFrame) -> DataFrame:
+    """Per folder, the whole minutes from poll to storage, and the rows that missed their day's close."""
+    minutes = F.floor((F.col("landed_unix") - F.col("query_date_unix")) / 60).alias("minutes")
+    missed_close = F.col("landed_unix") >= closing_time("folder_date")
+    histogram = (
+        with_folder_date(with_folder(snapshots))
+        .groupBy("folder_date", "lines_query_group", minutes)
+        .agg(F.count("*").alias("rows"), F.count_if(missed_close).alias("missed"))
+    )
+    return histogram.groupBy("folder_date", "lines_query_group").agg(
+        F.sum("rows").alias("row_count"),
+        F.sum("missed").alias("rows_after_close"),
+        F.percentile("minutes", 0.5, F.col("rows")).alias("median_minutes"),
+        F.percentile("minutes", 0.99, F.col("rows")).alias("q99_minutes"),
+        F.max("minutes").alias("max_minutes"),
+    )
+
+
 def drop_audit(snapshots: DataFrame, tracked: Lookup, whitelist: Lookup) -> DataFrame:
     """Per folder, how many raw rows each rule of the night jobs removes and how many reach the history.
 

@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 from stopclock.collection.folders import with_folder
 from stopclock.functions.csv_text import field_value, raw_fields, read_integer
 from stopclock.functions.evaluation import computed_once
+from stopclock.functions.numbers import floor_to
+from stopclock.operators.layout import dealt_out
 from stopclock.sources.schemas import HEADER_NAMES, SNAPSHOT
 
 _LINE = {"file_path": "string", "line_no": "int", "folder_day": "string", "lines_query_group": "string"}
 GOOD_LINES = {**_LINE, **SNAPSHOT}
 MALFORMED_LINES = {**_LINE, "status": "string", "raw_line": "string"}
 
-_NUMBERS = [column for column, sql_type in SNAPSHOT.items() if sql_type == "bigint"]
+_NUMBER_PLACES = [place for place, sql_type in enumerate(SNAPSHOT.values()) if sql_type == "bigint"]
+_LINES_PER_CHUNK = 1000
 
 
 def parse_snapshot_files(files: DataFrame) -> DataFrame:
@@ -29,22 +32,12 @@ def parse_snapshot_files(files: DataFrame) -> DataFrame:
     Any further columns of ``files`` are carried along.
     """
     ok = F.col("status") == "ok"
-    place_of = {column: place for place, column in enumerate(SNAPSHOT)}
-    numbers = F.array(*(F.get("values", place_of[column]) for column in _NUMBERS))
-    status = (
-        F.when(F.col("values").isNull(), "bad_fields")
-        .when(F.exists(numbers, lambda text: text.isNotNull() & read_integer(text).isNull()), "bad_number")
-        .otherwise("ok")
-    )
-    judged = _lines(files).withColumn("status", computed_once(status))
-    kept_text = {"raw_line": F.when(~ok, F.col("line")), "values": F.when(ok, F.col("values"))}
-    return judged.withColumns(kept_text).selectExpr(
-        *_LINE,
-        *(column for column in files.columns if column not in ("file_path", "file_text")),
-        "status",
-        "raw_line",
-        *(f"CAST(values[{place}] AS {SNAPSHOT[column]}) AS {column}" for column, place in place_of.items()),
+    lines = _judged(_data_lines(files)).withColumns(
+        {"raw_line": F.when(~ok, F.col("line")), "values": F.when(ok, F.col("values"))}
     )
+    further = [column for column in files.columns if column not in ("file_path", "file_text")]
+    typed = [f"CAST(values[{place}] AS {SNAPSHOT[column]}) AS {column}" for place, column in enumerate(SNAPSHOT)]
+    return lines.selectExpr(*_LINE, *further, "status", "raw_line", *typed)
 
 
 def good_lines(parsed: DataFrame) -> DataFrame:
@@ -57,18 +50,37 @@ def malformed_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("status <> 'ok'").select(*MALFORMED_LINES)
 
 
-def _lines(files: DataFrame) -> DataFrame:
-    """Each data ``line`` with the snapshot columns' text as ``values``; null if it does not fit its header."""
+def _data_lines(files: DataFrame) -> DataFrame:
+    """Each ``line`` with its header's ``width`` and the ``places`` of the snapshot columns in it.
+
+    Reading a line costs far more than moving it, so lines are dealt out in chunks. One huge file
+    then keeps as many tasks busy as many small ones.
+    """
     header_names = F.lit([HEADER_NAMES[column] for column in SNAPSHOT])
     places = F.transform(header_names, lambda name: (F.array_position("header", name) - 1).cast("int"))
-    values = F.transform("places", lambda place: field_value(F.get("fields", place)))
-    return (
+    lines = (
         with_folder(files)
         .withColumn("lines", computed_once(F.split(F.replace("file_text", F.lit("\r\n"), F.lit("\n")), "\n")))
         .withColumn("header", computed_once(F.transform(raw_fields(F.get("lines", 0)), field_value)))
         .withColumns({"width": F.array_size("header"), "places": computed_once(places)})
         .select("*", F.posexplode("lines").alias("index", "line"))
         .where("index > 0 AND line <> ''")
-        .withColumns({"line_no": F.col("index") + 1, "fields": computed_once(raw_fields(F.col("line")))})
+        .withColumn("line_no", F.col("index") + 1)
+    )
+    return dealt_out(lines, "file_path", floor_to(F.col("line_no"), _LINES_PER_CHUNK))
+
+
+def _judged(lines: DataFrame) -> DataFrame:
+    """Add the ``status``, and the snapshot columns' text as the array ``values``."""
+    values = F.transform("places", lambda place: field_value(F.get("fields", place)))
+    numbers = F.array(*(F.get("values", place) for place in _NUMBER_PLACES))
+    status = (
+        F.when(F.col("values").isNull(), "bad_fields")
+        .when(F.exists(numbers, lambda text: text.isNotNull() & read_integer(text).isNull()), "bad_number")
+        .otherwise("ok")
+    )
+    return (
+        lines.withColumn("fields", computed_once(raw_fields(F.col("line"))))
         .withColumn("values", computed_once(F.when(F.array_size("fields") == F.col("width"), values)))
+        .withColumn("status", computed_once(status))
     )

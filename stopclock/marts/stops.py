@@ -8,32 +8,29 @@ from pyspark.sql import functions as F
 from stopclock.functions.markers import GREEN_TO_RED, ORANGE_TO_BLUE, marker_colour, tooltip_text
 from stopclock.functions.services import SERVICE_SORT_WIDTH, service_of, zero_padded
 from stopclock.marts.tallies import LOOKBACK, STOP, Dimension, labelled, mean_delay, merged_measures, names, running
+from stopclock.operators.lookup import Lookup
 
 NAME_SEPARATOR = "<br>"
 
 _ROUTE = Dimension("route", "service_name", lambda name: zero_padded(service_of(name), SERVICE_SORT_WIDTH))
 
 
-def registered_stops(stop_listings: DataFrame) -> DataFrame:
-    """One row per listed stop: its mean coordinates over all listings, and its sorted ``names``."""
-
-    def mean(coordinate: str) -> Column:
-        return F.avg(F.when(~F.isnan(coordinate), F.col(coordinate))).alias(f"{coordinate}_mean")
-
-    distinct_names = F.sort_array(F.collect_set(F.coalesce("stop_name", F.lit(""))))
-    listed = stop_listings.where("origin_id IS NOT NULL")
-    return listed.groupBy("origin_id").agg(mean("latitude"), mean("longitude"), distinct_names.alias("names"))
+def stop_positions(stop_listings: DataFrame) -> DataFrame:
+    """One row per listed stop, with its mean coordinates over all listings."""
+    return _listed(stop_listings).groupBy("origin_id").agg(*_mean_coordinates())
 
 
 def stop_details(stop_listings: DataFrame) -> DataFrame:
     """The published stop file: one row for each name of a stop, all with the same coordinates."""
-    return registered_stops(stop_listings).withColumn("stop_name", F.explode("names")).drop("names")
+    stop_names = _listed(stop_listings).select("origin_id", "stop_name").distinct()
+    return Lookup.of(stop_positions(stop_listings), ["origin_id"]).join(stop_names)
 
 
 def mappable_stops(stop_listings: DataFrame) -> DataFrame:
-    """The stops that have a latitude, with their names on separate lines as ``stop_names``."""
-    located = registered_stops(stop_listings).where("latitude_mean IS NOT NULL")
-    return located.withColumn("stop_names", F.array_join("names", NAME_SEPARATOR)).drop("names")
+    """The stops that have a latitude, with their distinct names on separate lines as ``stop_names``."""
+    stop_names = F.array_join(F.sort_array(F.collect_set("stop_name")), NAME_SEPARATOR)
+    stops = _listed(stop_listings).groupBy("origin_id").agg(*_mean_coordinates(), stop_names.alias("stop_names"))
+    return stops.where("latitude_mean IS NOT NULL")
 
 
 def stop_markers(tallies: DataFrame, stop_listings: DataFrame, *by: Dimension) -> DataFrame:
@@ -61,3 +58,11 @@ def with_colours(markers: DataFrame) -> DataFrame:
     """Add each marker's colour on the standard and on the alternative scale."""
     scales = {"marker_colour": ORANGE_TO_BLUE, "marker_colour_alt": GREEN_TO_RED}
     return markers.withColumns({name: marker_colour(F.col("mean_delay"), scale) for name, scale in scales.items()})
+
+
+def _listed(stop_listings: DataFrame) -> DataFrame:
+    return stop_listings.where("origin_id IS NOT NULL").fillna("", "stop_name")
+
+
+def _mean_coordinates() -> list[Column]:
+    return [F.expr(f"avg(nanvl({axis}, NULL)) AS {axis}_mean") for axis in ("latitude", "longitude")]

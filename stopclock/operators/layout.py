@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -18,6 +18,14 @@ def across_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def dealt_out(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """``rows`` shuffled by ``keys`` into partitions that adaptive execution leaves apart.
+
+    It merges partitions by their size in bytes, which misjudges a step whose cost lies elsewhere.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def for_each_value(rows: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
     """Every row once for each of a few fixed ``values``."""
     return rows.withColumn(column, F.explode(F.lit(list(values))))

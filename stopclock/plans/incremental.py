@@ -10,6 +10,7 @@ from stopclock.analysis.sketches import DAILY_SKETCHES, daily_sketches
 from stopclock.history.merging import incoming_departures
 from stopclock.marts.lookbacks import recency_of_whole_day
 from stopclock.marts.tallies import MEASURE_TYPES, departure_tallies, tally
+from stopclock.operators.layout import dealt_out
 from stopclock.operators.lookup import Lookup
 from stopclock.operators.timetable import with_date
 from stopclock.plans.warehouse import Warehouse
@@ -64,4 +65,4 @@ def _daily_tallies(departures: DataFrame) -> DataFrame:
 
 def _one_file_per_day(summaries: DataFrame) -> DataFrame:
     """A day's summary is small however large the day is, so the cost is in the files: all cores share them."""
-    return summaries.repartition(summaries.sparkSession.sparkContext.defaultParallelism, "planned_date")
+    return dealt_out(summaries, "planned_date")

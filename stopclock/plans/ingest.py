@@ -14,7 +14,6 @@ from stopclock.collection.snapshot_files import (
 )
 from stopclock.history.whitelist import LISTED_STOPS, invalid_stop_lists, stops_in_lists
 from stopclock.marts.stops import stop_details
-from stopclock.operators.layout import across_all_cores
 from stopclock.plans.warehouse import Warehouse
 from stopclock.sources.store import CSV, StoredTable
 from stopclock.workspace import cached
@@ -73,7 +72,7 @@ def log_poll_errors(warehouse: Warehouse, responses: DataFrame) -> None:
 
 def load_files(warehouse: Warehouse, snapshot_files: DataFrame) -> None:
     """Store the lines of whole days of collectors' files as typed rows, and set malformed ones aside."""
-    with cached(parse_snapshot_files(across_all_cores(snapshot_files))) as parsed:
+    with cached(parse_snapshot_files(snapshot_files)) as parsed:
         folders = loaded_line_table(warehouse).replace(good_lines(parsed))
         malformed_line_table(warehouse).replace(malformed_lines(parsed), [(day,) for day, _ in folders])
 

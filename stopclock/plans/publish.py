@@ -113,3 +113,11 @@ def export_months(warehouse: Warehouse, history: DataFrame, months: Sequence[str
     if months is not None:
         rows = rows.where(F.col("file_month").isin(*months))
     download_table(warehouse).replace(rows, [(month,) for month in months or ()])
+
+
+def download_sizes(warehouse: Warehouse) -> DataFrame:
+    """Each month's number of parts and their size, in bytes and as the label for its link."""
+    parts = warehouse.spark.read.load(download_table(warehouse).folders(), "binaryFile")
+    months = parts.groupBy(F.regexp_extract("path", "/file_month=([^/]*)/", 1).alias("file_month"))
+    label = F.format_string("%d MB", F.bround(F.sum("length") / 1024**2).cast("long"))
+    return months.agg(F.count("*").alias("parts"), F.sum("length").alias("bytes"), label.alias("size_label"))

@@ -50,12 +50,12 @@ def backfill(
 def archived_days(snapshot_files: DataFrame) -> list[date]:
     """The days that have a folder in the archive, in order."""
     folders = with_folder(snapshot_files).select("folder_day").distinct()
-    return sorted(folder.folder_date for folder in with_folder_date(folders).collect() if folder.folder_date)
+    return sorted(folder.folder_date for folder in with_folder_date(folders).dropna().collect())
 
 
 def recover_day(warehouse: Warehouse, snapshot_files: DataFrame, tracked: Lookup, whitelist: Lookup, day: date) -> None:
     """Replace one day of the history by the departures in its files, and set malformed lines aside."""
-    with cached(parse_snapshot_files(across_all_cores(in_folders_of(snapshot_files, [day])))) as parsed:
+    with cached(parse_snapshot_files(in_folders_of(snapshot_files, [day]))) as parsed:
         departures = whitelist.matched(latest_polls(wanted_polls(good_lines(parsed), tracked), "file_path", "line_no"))
         writes = [
             lambda: warehouse.history.replace(departures),

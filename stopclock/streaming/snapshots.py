@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.collection.compaction import is_identified, kept_polls, latest_polls, recent_polls, wanted_polls
-from stopclock.collection.folders import with_folder, with_folder_date
+from stopclock.collection.folders import closing_time, with_folder, with_folder_date
 from stopclock.functions.moments import hour_of, utc_hour
 from stopclock.functions.services import is_running
 from stopclock.operators.lookup import Lookup
@@ -21,9 +21,6 @@ from stopclock.sources.schemas import DEPARTURE_KEY, DEPARTURES, SNAPSHOT, colum
 from stopclock.streaming.job import StreamJob, append_unseen, merge_batch
 from stopclock.workspace import run_together
 
-# A service day is closed at 03:00 UTC the next morning.
-CLOSING_SECONDS_AFTER_MIDNIGHT = 27 * 60 * 60
-
 # A departure raises an alert once it is shown more than so many minutes late.
 ALERT_DELAY_MINUTES = 15
 
@@ -100,7 +97,7 @@ class DayClose(WantedPollJob):
         self.late = self.table("late_polls", {**_POLL, "service_date": "date"}, ["service_date"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        is_late = F.col("landed_unix") >= _closing_time()
+        is_late = F.col("landed_unix") >= closing_time("service_date")
         writes = [
             lambda: merge_batch(self.departures, batch.where(~is_late), batch_id, _latest),
             lambda: append_unseen(self.late, batch.where(is_late), ["snapshot_id"]),
@@ -109,7 +106,7 @@ class DayClose(WantedPollJob):
 
     def closed_by(self, now_unix: int) -> DataFrame:
         """The final departures of the days that have closed by an instant."""
-        return self.departures.read().where(_closing_time() <= now_unix).drop("planned_hour")
+        return self.departures.read().where(closing_time("service_date") <= now_unix).drop("planned_hour")
 
     def result(self) -> DataFrame:
         """Both outputs once the stream has ended, which closes all days."""
@@ -178,7 +175,3 @@ def _latest(polls: DataFrame) -> DataFrame:
 
 def _planned_hour() -> Column:
     return hour_of(F.col("planned_minute")).alias("planned_hour")
-
-
-def _closing_time() -> Column:
-    return F.unix_date("service_date").cast("long") * 24 * 60 * 60 + CLOSING_SECONDS_AFTER_MIDNIGHT

@@ -210,6 +210,10 @@ def test_exporting_a_month_again_replaces_only_that_download(spark, warehouse):
     assert list(march) == list(publish.DOWNLOAD)[1:] and march["query_date"] == "2025-03-31 23:59:00"
     assert (april["query_date"], april["destination_name"]) == ("2025-04-01 00:30:00", ' "A", b ')
 
+    parts = {month: next(Path(*downloads.folders([(month,)])).glob("part-*")) for month in ("2025_03", "2025_04")}
+    sizes = [(month, 1, part.stat().st_size, "0 MB") for month, part in parts.items()]
+    assert_same_rows(publish.download_sizes(warehouse), sizes)
+
 
 def test_a_night_resumes_at_its_first_unfinished_stage_and_then_changes_nothing(spark, awkward_tables, warehouse):
     with stopped_before("history"):

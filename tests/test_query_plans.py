@@ -9,7 +9,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from stopclock.catalogue import queries_of
+from stopclock.catalogue import all_queries, queries_of
 from stopclock.collection.compaction import kept_polls, latest_polls, recent_polls, wanted_polls
 from stopclock.collection.responses import check_responses, failures, poll_outcomes, sightings
 from stopclock.collection.snapshot_files import good_lines, parse_snapshot_files
@@ -58,13 +58,14 @@ def test_text_is_parsed_once_whatever_filters_follow(spark, small_tables):
 
 
 @pytest.mark.parametrize(
-    ("name", "scans"), [("estimate_error_by_lead", 1), ("worst_stops_by_line", 1), ("vanished_departures", 2)]
+    ("name", "scans"),
+    [("estimate_error_by_lead", 1), ("worst_stops_by_line", 1), ("collection_report", 1), ("vanished_departures", 2)],
 )
 def test_branches_of_a_study_share_their_shuffle(spark, small_tables, name, scans):
-    result = queries_of("analysis")[name](spark, small_tables)
+    result = all_queries()[name](spark, small_tables)
     result.collect()
     lines = plan_of(result).splitlines()
-    assert sum("FileScan" in line for line in lines) == scans
+    assert sum("FileScan" in line and "origin_id" in line for line in lines) == scans
 
 
 def test_the_whitelist_is_broadcast_only_within_its_limit(spark, small_tables):

@@ -19,7 +19,7 @@ DEFINED = [name for name in QUERIES if has_sql_definition(name)]
 
 
 def check_all(request: pytest.FixtureRequest, spark: SparkSession, data_dir: str) -> dict[str, Future]:
-    """The outcome for each selected test of a class. The queries are small, so several run at once."""
+    """The outcome for each selected test of a fixture. The queries are small, so several run at once."""
 
     def check(name: str) -> None:
         result = QUERIES[name](spark, data_dir)
@@ -28,40 +28,40 @@ def check_all(request: pytest.FixtureRequest, spark: SparkSession, data_dir: str
         else:
             assert result.isEmpty()
 
-    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
     with ThreadPoolExecutor(4) as pool:
         return {name: pool.submit(check, name) for name in names}
 
 
-class TestSampleTables:
-    @pytest.fixture(scope="class")
-    def outcomes(self, request, spark, sample_tables):
-        return check_all(request, spark, sample_tables)
+@pytest.fixture(scope="module")
+def sample_outcomes(request, spark, sample_tables):
+    return check_all(request, spark, sample_tables)
 
-    @pytest.mark.parametrize("name", DEFINED)
-    def test_result_is_as_defined(self, outcomes, sample_tables, name):
-        outcomes[name].result()
-        assert defined(name, sample_tables).limit(1).fetchall(), "an empty result would prove nothing"
 
+@pytest.fixture(scope="module")
+def awkward_outcomes(request, spark, awkward_tables):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT_SETTING, "0")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return check_all(request, session, awkward_tables)
 
-class TestAwkwardTablesAsIfTooLargeToBroadcast:
-    @pytest.fixture(scope="class")
-    def outcomes(self, request, spark, awkward_tables):
-        session = spark.newSession()
-        session.conf.set(BROADCAST_LIMIT_SETTING, "0")
-        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-        return check_all(request, session, awkward_tables)
 
-    @pytest.mark.parametrize("name", DEFINED)
-    def test_result_is_as_defined(self, outcomes, name):
-        outcomes[name].result()
+@pytest.fixture(scope="module")
+def empty_outcomes(request, spark, tmp_path_factory):
+    return check_all(request, spark, deliver(tmp_path_factory.mktemp("empty"), **dict.fromkeys(INPUT_TABLES, ())))
 
 
-class TestEmptyTables:
-    @pytest.fixture(scope="class")
-    def outcomes(self, request, spark, tmp_path_factory):
-        return check_all(request, spark, deliver(tmp_path_factory.mktemp("empty"), **dict.fromkeys(INPUT_TABLES, ())))
+@pytest.mark.parametrize("name", DEFINED)
+def test_on_the_sample_tables(sample_outcomes, sample_tables, name):
+    sample_outcomes[name].result()
+    assert defined(name, sample_tables).limit(1).fetchall(), "an empty result would prove nothing"
 
-    @pytest.mark.parametrize("name", QUERIES)
-    def test_nothing_fails_or_invents_rows(self, outcomes, name):
-        outcomes[name].result()
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_on_awkward_tables_as_if_too_large_to_broadcast(awkward_outcomes, name):
+    awkward_outcomes[name].result()
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(empty_outcomes, name):
+    empty_outcomes[name].result()

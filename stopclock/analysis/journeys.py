@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopclock.collection.compaction import latest_first
@@ -26,6 +26,9 @@ from stopclock.operators.timetable import in_service_day
 from stopclock.sources.schemas import SERVICE_AND_STOP
 from stopclock.workspace import materialize
 
+# No bus takes longer than this from one chosen stop to the next.
+LONGEST_LEG_MINUTES = 60
+
 # Timetables allow more running time at some hours, so one leg may differ by so much from its usual time.
 RUNNING_TIME_DRIFT_MINUTES = 2
 
@@ -80,26 +83,22 @@ def _calls(departures: DataFrame, route_stops: DataFrame) -> DataFrame:
     )
     identity = [*SERVICE_AND_STOP, "planned_moment", "route_id", "unplaced_as"]
     calls = first_per_key(described, identity, latest_first("cancelled", "delay_minutes", "destination_name"))
-    return calls.select(*_CALL, *_SIGN, "is_timing_point", "planned_moment", "cancelled", "delay_minutes")
+    return calls.select(*_CALL, *_SIGN, "planned_moment", "cancelled", "delay_minutes")
 
 
 def _places(departures: DataFrame, route_stops: DataFrame) -> DataFrame:
-    """The route and position of each service, stop and destination, and whether it is the timing point.
+    """The route and position of each service, stop and destination.
 
     A stop that one route of a service lists belongs to that route. At a stop that several share,
     such as the hub, the destination decides: each route is known by those seen at its own stops.
-    A route's timing point is its stop with the most departures.
     """
-    signs = materialize(departures.groupBy(*_SIGN).count())
+    signs = materialize(departures.select(*_SIGN).distinct())
     signs = signs.withColumn("heading", F.upper(F.replace("destination_name", F.lit(" "))))
     own_stops = Lookup.of_computed(_sole_call(route_stops, SERVICE_AND_STOP), SERVICE_AND_STOP)
     own = own_stops.join(signs)
     headed_stops = route_stops.join(own.select("route_id", "heading").distinct(), "route_id")
     by_heading = [*SERVICE_AND_STOP, "heading"]
-    places = own.unionByName(own_stops.unmatched(signs).join(_sole_call(headed_stops, by_heading), by_heading))
-    busiest = first_per_key(places, ["route_id"], [F.desc("count"), "stop_seq"])
-    timed = places.join(busiest.selectExpr("route_id", "stop_seq AS timing_seq"), "route_id")
-    return timed.selectExpr(*_SIGN, *_CALL, "stop_seq = timing_seq AS is_timing_point")
+    return own.unionByName(own_stops.unmatched(signs).join(_sole_call(headed_stops, by_heading), by_heading))
 
 
 def _sole_call(route_stops: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -111,17 +110,46 @@ def _sole_call(route_stops: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _running_times(calls: DataFrame) -> DataFrame:
-    """Each route stop's usual scheduled minutes from the route's start.
+    """Each route stop's usual scheduled minutes from the route's start: the sum of the legs up to it."""
+    legs = first_per_key(_leg_votes(calls), _CALL, [F.desc("votes"), "minutes", "from_seq"])
+    # A stop that is rarely seen lies within the leg of a later one, and must not be counted twice.
+    along = Window.partitionBy("route_id").orderBy("stop_seq")
+    later = Window.partitionBy("route_id").orderBy(F.desc("stop_seq")).rowsBetween(Window.unboundedPreceding, -1)
+    counted = F.when(F.min("from_seq").over(later) < F.col("stop_seq"), 0).otherwise(F.col("minutes"))
+    running_time = F.sum("counted").over(along) - F.col("counted") + F.col("minutes")
+    return legs.withColumn("counted", counted).select(*_CALL, running_time.alias("running_time"))
+
+
+def _leg_votes(calls: DataFrame) -> DataFrame:
+    """The support for a stop being so many ``minutes`` after the stop ``from_seq``.
 
-    Each day votes with the time between its first bus at the timing point and its first bus at the
-    stop, which is the same bus unless a sighting is missing.
+    Each call votes for every bus that left the previous stop within the longest possible leg. On a
+    regular timetable several fit equally often, so a vote weighs more the more alike the delays are.
     """
-    day = F.floor(F.col("planned_moment") / MINUTES_PER_DAY).alias("day")
-    first_buses = calls.groupBy(*_CALL, "is_timing_point", day).agg(F.min("planned_moment").alias("first_bus"))
-    lag = F.expr("first_bus - min(if(is_timing_point, first_bus, NULL)) OVER (PARTITION BY route_id, day)")
-    votes = first_buses.withColumn("lag", lag).where("lag IS NOT NULL").groupBy(*_CALL, "lag").count()
-    lags = first_per_key(votes, _CALL, [F.desc("count"), "lag"])
-    return lags.selectExpr(*_CALL, "lag - min(lag) OVER (PARTITION BY route_id) AS running_time")
+    route_day = ["route_id", "day"]
+    stop_days = (
+        calls.withColumn("day", F.floor(F.col("planned_moment") / MINUTES_PER_DAY))
+        .repartition(*route_day)
+        .groupBy(*route_day, "stop_seq")
+        .agg(F.collect_list(F.struct("planned_moment", "delay_minutes")).alias("buses"))
+    )
+    previous = Window.partitionBy(*route_day).orderBy("stop_seq")
+    arrivals = stop_days.withColumns(
+        {"from_seq": F.lag("stop_seq").over(previous), "earlier_buses": F.lag("buses").over(previous)}
+    ).select("*", F.inline("buses"))
+
+    def minutes_after(bus: Column) -> Column:
+        return F.col("planned_moment") - bus["planned_moment"]
+
+    candidates = F.filter("earlier_buses", lambda bus: minutes_after(bus).between(0, LONGEST_LEG_MINUTES))
+    likeness = 1 / (1 + F.abs(F.col("delay_minutes") - F.col("bus.delay_minutes")))
+    # Whole points add up to the same total in any order. A call without a candidate gives none.
+    points = F.when(F.col("bus").isNull(), 0).otherwise(F.coalesce(F.ceil(100 * likeness), F.lit(1)))
+    return (
+        arrivals.withColumn("bus", F.explode_outer(candidates))
+        .groupBy(*_CALL, "from_seq", F.zeroifnull(minutes_after(F.col("bus"))).alias("minutes"))
+        .agg(F.sum(points).alias("votes"))
+    )
 
 
 def _with_journey(calls: DataFrame) -> DataFrame:

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 
 def across_all_cores(scan: DataFrame) -> DataFrame:
-    """``scan`` dealt over all cores if it has fewer files than that, and otherwise untouched.
+    """``scan`` dealt over all cores if it is small, and otherwise untouched.
 
-    Worth its shuffle only ahead of work that costs much more per row than moving the row does.
+    A small scan has too few row groups to keep all cores busy. The shuffle is worth it only ahead
+    of work that costs much more per row than moving the row does.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
 
 
 def dealt_out(rows: DataFrame, *keys: Column | str) -> DataFrame:

@@ -127,10 +127,25 @@ def test_journeys_follow_each_bus_despite_missed_sightings(spark):
         assert [call.delay_change for call in journey] == [None, *gains]
 
 
+def test_journeys_cut_off_by_the_service_day_are_told_apart_by_their_delays(spark):
+    chance, rows, bus_of = random.Random(6), [], {}
+    for start in (datetime(2025, 3, day, 4, 30) + timedelta(minutes=10 * bus) for day in (1, 2) for bus in range(117)):
+        delay = chance.randrange(12)
+        for stop, minutes in enumerate((0, 14, 20, 27, 31)):
+            planned = start + timedelta(minutes=minutes)
+            if planned.hour >= 5 and (stop != 2 or start == datetime(2025, 3, 1, 12)):
+                rows.append(departure(planned, delay + chance.randrange(2), origin_id=stop))
+                bus_of[stop, planned] = start
+    route_stops = frame(spark, "route_stops", route(1, "Urban 2n", range(5)))
+    calls = journey_calls(frame(spark, "departures", rows), route_stops).collect()
+    assert groups(((call.origin_id, call.planned_at), call.journey_id) for call in calls) == groups(bus_of.items())
+
+
 def test_journeys_of_the_sample_are_long_and_carry_their_delay(spark, sample_tables):
     calls = queries.trace_journeys(spark, sample_tables).where("journey_id IS NOT NULL").toPandas()
     rows = defined("service_day_departures", sample_tables)
     assert len(calls) >= 0.97 * len(rows.select("origin_id, service_name, destination_name, planned_at").distinct())
     assert not calls.duplicated(["journey_id", "stop_seq"]).any()
+    assert calls.sort_values("call_no").groupby("journey_id").planned_at.is_monotonic_increasing.all()
     assert (calls.journey_calls >= 6).mean() > 0.95
     assert calls.delay_change.abs().median() <= 1

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +39,6 @@ def closing_time(date_column: str) -> Column:
 def in_folders_of(rows: DataFrame, days: Iterable[date]) -> DataFrame:
     """The rows filed under one of ``days``."""
     folder_days = [f"{day:%Y%m%d}" for day in days]
-    if len(folder_days) == 1:
-        # Parquet can test this on a row group's dictionary and skip the group without reading it.
-        rows = rows.where(F.col("file_path").contains(f"/{folder_days[0]}"))
-    return rows.where(F.get(F.split("file_path", "/", 4), 2).isin(folder_days))
+    # Parquet can test the looser condition on a row group's dictionary, and skip the group unread.
+    mentions = (F.col("file_path").contains(f"/{folder_day}") for folder_day in folder_days)
+    return rows.where(reduce(or_, mentions, F.lit(False)) & F.get(F.split("file_path", "/", 4), 2).isin(folder_days))

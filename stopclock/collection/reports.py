@@ -137,9 +137,9 @@ def drop_audit(snapshots: DataFrame, tracked: Lookup, whitelist: Lookup) -> Data
 
 def outages(outcomes: DataFrame) -> DataFrame:
     """Runs of consecutive failed polls of a stop by one query group, and when each recovered."""
-    keys = ["origin_id", "lines_query_group"]
-    polls = outcomes.withColumn("failed", F.col("reason").isNotNull())
-    runs = runs_of_equal_values(polls, keys, ["query_date_unix", "response_id"], _OUTAGE_SLICE_SECONDS, ["failed"])
+    keys, order = ["origin_id", "lines_query_group"], ["query_date_unix", "response_id"]
+    polls = outcomes.select(*keys, *order, F.col("reason").isNotNull().alias("failed")).distinct()
+    runs = runs_of_equal_values(polls, keys, order, _OUTAGE_SLICE_SECONDS, ["failed"])
     return runs.where(F.col("failed") & (F.col("row_count") >= MIN_OUTAGE_POLLS)).selectExpr(
         "first.response_id AS first_response_id",
         *keys,

@@ -70,9 +70,9 @@ def failures(checked: DataFrame) -> DataFrame:
 
 
 def poll_outcomes(responses: DataFrame) -> DataFrame:
-    """One narrow row per distinct response: its ``reason`` if it failed, and its ``listed_count``.
+    """One narrow row per response: its ``reason`` if it failed, and its ``listed_count``.
 
-    Redeliveries are removed after parsing, so no body is shuffled.
+    Removing redeliveries from these rows, and not from the responses, spares shuffling any body.
     """
     checked = check_responses(responses, members=[FEED_NAMES["service_name"]])
-    return checked.withColumn("listed_count", F.zeroifnull(F.array_size("listed"))).drop("listed").distinct()
+    return checked.withColumn("listed_count", F.zeroifnull(F.array_size("listed"))).drop("listed")

@@ -67,7 +67,7 @@ def collect(warehouse: Warehouse, responses: DataFrame) -> None:
 
 def log_poll_errors(warehouse: Warehouse, responses: DataFrame) -> None:
     """Store only the failed polls of whole days, each with the first check that it failed."""
-    poll_error_table(warehouse).replace(failures(poll_outcomes(responses)))
+    poll_error_table(warehouse).replace(failures(poll_outcomes(responses)).distinct())
 
 
 def load_files(warehouse: Warehouse, snapshot_files: DataFrame) -> None:

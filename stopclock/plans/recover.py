@@ -6,9 +6,10 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stopclock.collection.compaction import is_identified, latest_polls, wanted_polls
-from stopclock.collection.folders import in_folders_of, with_folder, with_folder_date
+from stopclock.collection.folders import with_folder, with_folder_date
 from stopclock.collection.responses import check_responses, failures, sightings
 from stopclock.collection.snapshot_files import good_lines, malformed_lines, parse_snapshot_files
 from stopclock.operators.layout import across_all_cores
@@ -16,7 +17,9 @@ from stopclock.operators.lookup import Lookup
 from stopclock.operators.timetable import with_service_date
 from stopclock.plans.ingest import malformed_line_table, poll_error_table
 from stopclock.plans.warehouse import Warehouse
-from stopclock.workspace import cached, run_together
+from stopclock.workspace import cached, materialize, run_together
+
+_JOB = "backfill"
 
 
 def replay(warehouse: Warehouse, responses: DataFrame, tracked: Lookup, whitelist: Lookup) -> None:
@@ -40,22 +43,22 @@ def backfill(
     first_day: date = date.min,
     last_day: date = date.max,
 ) -> None:
-    """Recover the archived days in a range one after another, skipping those already finished."""
-    for day in archived_days(snapshot_files):
-        if first_day <= day <= last_day:
-            recovery = partial(recover_day, warehouse, snapshot_files, tracked, whitelist, day)
-            warehouse.once("backfill", day.isoformat(), recovery)
-
+    """Recover the archived days in a range one after another, skipping those already finished.
 
-def archived_days(snapshot_files: DataFrame) -> list[date]:
-    """The days that have a folder in the archive, in order."""
-    folders = with_folder(snapshot_files).select("folder_day").distinct()
-    return sorted(folder.folder_date for folder in with_folder_date(folders).dropna().collect())
+    The open days' files are first sorted by day in one pass, so the archive is not read once per day.
+    """
+    dated = with_folder_date(with_folder(snapshot_files)).select(*snapshot_files.columns, "folder_date")
+    archived = sorted(day for (day,) in dated.select("folder_date").dropna().distinct().collect())
+    days = [day for day in archived if first_day <= day <= last_day and not warehouse.has_finished(_JOB, str(day))]
+    by_day = materialize(dated.where(F.col("folder_date").isin(*map(str, days))), partition_by=["folder_date"])
+    for day in days:
+        files = by_day.where(F.col("folder_date") == str(day)).drop("folder_date")
+        warehouse.once(_JOB, str(day), partial(recover_day, warehouse, day, files, tracked, whitelist))
 
 
-def recover_day(warehouse: Warehouse, snapshot_files: DataFrame, tracked: Lookup, whitelist: Lookup, day: date) -> None:
+def recover_day(warehouse: Warehouse, day: date, files: DataFrame, tracked: Lookup, whitelist: Lookup) -> None:
     """Replace one day of the history by the departures in its files, and set malformed lines aside."""
-    with cached(parse_snapshot_files(in_folders_of(snapshot_files, [day]))) as parsed:
+    with cached(parse_snapshot_files(files)) as parsed:
         departures = whitelist.matched(latest_polls(wanted_polls(good_lines(parsed), tracked), "file_path", "line_no"))
         writes = [
             lambda: warehouse.history.replace(departures),

@@ -58,7 +58,13 @@ class Warehouse:
 
         A step that is stopped leaves no record and runs again, so it has to be safe to repeat.
         """
-        progress = Folder(self.spark, f"{self.root}/_progress/{job}")
-        if not progress.has(step):
-            progress.create(step, json.dumps(action()))
-        return json.loads(progress.read(step))
+        if not self.has_finished(job, step):
+            self._progress(job).create(step, json.dumps(action()))
+        return json.loads(self._progress(job).read(step))
+
+    def has_finished(self, job: str, step: str) -> bool:
+        """Whether a step is recorded as finished."""
+        return self._progress(job).has(step)
+
+    def _progress(self, job: str) -> Folder:
+        return Folder(self.spark, f"{self.root}/_progress/{job}")

@@ -34,10 +34,10 @@ class CollectResponses(StreamJob):
         self.errors = self.table("poll_errors", POLL_ERRORS, ["poll_date", "lines_query_group"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream
+        return check_responses(stream)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(check_responses(batch.distinct())) as checked:
+        with cached(batch.distinct()) as checked:
             appends = [
                 lambda: append_unseen(self.snapshots, sightings(checked), ["response_id"]),
                 lambda: append_unseen(self.errors, failures(checked), ["response_id"]),
@@ -67,10 +67,10 @@ class PollHealth(StreamJob):
         self.figures = self.table("figures", {**_HEALTH, "poll_date": "date"}, ["poll_date"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream
+        return poll_outcomes(stream).withColumn("poll_hour", utc_hour("query_date_unix"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(poll_outcomes(batch).withColumn("poll_hour", utc_hour("query_date_unix"))) as outcomes:
+        with cached(batch.distinct()) as outcomes:
             append_unseen(self.ledger, outcomes, ["response_id"])
             touched_hours = self.ledger.partitions_of(outcomes)
         upsert_rows(self.figures, _health(self.ledger.read(touched_hours)), ["lines_query_group", "window_start_unix"])

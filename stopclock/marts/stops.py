@@ -37,7 +37,7 @@ def stop_markers(tallies: DataFrame, stop_listings: DataFrame, *by: Dimension) -
     """Per lookback and mappable stop: delays of running departures, position, names and routes."""
     keys = names(LOOKBACK, *by, STOP)
     padded_routes = F.sort_array(F.collect_set(_ROUTE.name))
-    routes = F.array_join(F.transform(padded_routes, lambda route: F.ltrim(route, F.lit("0"))), " ")
+    routes = F.array_join(F.transform(padded_routes, lambda route: F.regexp_replace(route, "^0+", "")), " ")
     per_stop = (
         labelled(running(tallies), _ROUTE, *by, LOOKBACK, STOP)
         .groupBy(*keys)

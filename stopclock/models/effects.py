@@ -31,13 +31,17 @@ RIDGE = 10
 TOLERANCE_MINUTES = 0.008
 
 _SHARED_FACTORS = ("service", "hour", "date")
+_CELLS_PER_TASK = 2_000_000
 
 
 def additive_effects(tallies: DataFrame) -> DataFrame:
     """The effect of each level of each factor, in minutes above the ``overall_mean`` delay."""
-    counts, measured = materialize_measured(_joint_counts(tallies), mean=ratio(F.sum("total"), F.sum("n")))
+    counts, measured = materialize_measured(
+        _joint_counts(tallies), mean=ratio(F.sum("total"), F.sum("n")), cells=F.count("*")
+    )
     overall_mean = F.lit(measured["mean"]).cast("double")
-    with cached(_loadings(counts, overall_mean)) as loadings:
+    tasks = max(tallies.sparkSession.sparkContext.defaultParallelism, measured["cells"] // _CELLS_PER_TASK)
+    with cached(_loadings(counts, overall_mean, tasks)) as loadings:
         equations = _equations(loadings)
         equations, measured = materialize_measured(equations, size=size_in_bytes(equations))
 
@@ -73,7 +77,7 @@ def _joint_counts(tallies: DataFrame) -> DataFrame:
     )
 
 
-def _loadings(counts: DataFrame, overall_mean: Column) -> DataFrame:
+def _loadings(counts: DataFrame, overall_mean: Column, tasks: int) -> DataFrame:
     """One row per group and shared level. Even the hub has only one row per service, hour and date."""
     levels = [_level(factor) for factor in _SHARED_FACTORS]
     rows = counts.select(
@@ -85,7 +89,7 @@ def _loadings(counts: DataFrame, overall_mean: Column) -> DataFrame:
     )
     group = Window.partitionBy("group")
     size, total = (F.sum(column).over(group) / len(_SHARED_FACTORS) for column in ("n", "total"))
-    rows = rows.withColumns({"size": size, "excess": total - overall_mean * size})
+    rows = rows.repartition(tasks, "group").withColumns({"size": size, "excess": total - overall_mean * size})
     return rows.selectExpr(
         "group",
         "is_stop",

@@ -31,7 +31,7 @@ def with_date(rows: DataFrame, text_column: str, date_column: str) -> DataFrame:
     calendar = rows.sparkSession.range(_CALENDAR_DAYS, numPartitions=1).selectExpr(
         f"date_format({day}, '{FEED_DATE_FORMAT}') AS {text_column}", f"{day} AS {date_column}"
     )
-    found = rows.join(F.broadcast(calendar), text_column, "left")
+    found = rows.drop(date_column).join(F.broadcast(calendar), text_column, "left")
     return found.withColumn(date_column, F.coalesce(date_column, read_feed_date(text_column)))
 
 
@@ -40,7 +40,7 @@ def with_minute_of_day(rows: DataFrame, text_column: str, minute_column: str) ->
     clock = rows.sparkSession.range(MINUTES_PER_DAY, numPartitions=1).selectExpr(
         f"lpad(id DIV 60, 2, '0') || ':' || lpad(id % 60, 2, '0') AS {text_column}", f"int(id) AS {minute_column}"
     )
-    return rows.join(F.broadcast(clock), text_column, "left")
+    return rows.drop(minute_column).join(F.broadcast(clock), text_column, "left")
 
 
 def with_service_date(rows: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from stopclock.collection.reports import BREAKDOWN, SUMMARY, daily_breakdown, da
 from stopclock.operators.lookup import Lookup
 from stopclock.plans.warehouse import COMPACTED, Warehouse
 from stopclock.sources.store import CSV, Partition, StoredTable
-from stopclock.workspace import cached, run_together
+from stopclock.workspace import materialize, run_together
 
 
 def summary_table(warehouse: Warehouse) -> StoredTable:
@@ -40,12 +40,13 @@ def compact(
     if days is not None:
         snapshots = in_folders_of(snapshots, days)
     asked_for = [(day,) for day in days or ()]
-    with cached(kept_polls(recent_polls(wanted_polls(snapshots, tracked))).select(*COMPACTED)) as kept:
-        stored = warehouse.compacted_days.replace(kept, asked_for)
-        counted = kept.withColumn("row_count", F.lit(1))
-        reports = [
-            lambda: summary_table(warehouse).replace(daily_summary(counted), asked_for),
-            lambda: breakdown_table(warehouse).replace(daily_breakdown(counted), asked_for),
-        ]
-        run_together(warehouse.spark, reports)
+    # The reports read this copy, which is many times quicker than unpacking the archive.
+    kept = materialize(kept_polls(recent_polls(wanted_polls(snapshots, tracked))).select(*COMPACTED))
+    stored = warehouse.compacted_days.replace(kept, asked_for)
+    counted = kept.withColumn("row_count", F.lit(1))
+    reports = [
+        lambda: summary_table(warehouse).replace(daily_summary(counted), asked_for),
+        lambda: breakdown_table(warehouse).replace(daily_breakdown(counted), asked_for),
+    ]
+    run_together(warehouse.spark, reports)
     return stored

@@ -25,7 +25,7 @@ _STOP_DETAILS = {"origin_id": "bigint", "latitude_mean": "double", "longitude_me
 
 def snapshot_table(warehouse: Warehouse) -> StoredTable:
     """The departures that good responses listed."""
-    return warehouse.table("snapshots", SIGHTINGS, _BY_POLL_FOLDER, CSV, regroup=False)
+    return warehouse.table("snapshots", SIGHTINGS, _BY_POLL_FOLDER, CSV)
 
 
 def poll_error_table(warehouse: Warehouse) -> StoredTable:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,11 +32,13 @@ def failing_row_table(warehouse: Warehouse) -> StoredTable:
     return warehouse.table("quarantine/failing_rows", FAILING_ROWS, regroup=False)
 
 
-def current_history(warehouse: Warehouse, initial: DataFrame | None) -> DataFrame:
-    """The stored history, or ``initial`` as long as the warehouse has none."""
+def current_history(warehouse: Warehouse, initial: DataFrame | None, days: Sequence[date] | None = None) -> DataFrame:
+    """The stored history, or ``initial`` as long as the warehouse has none; only ``days`` if given."""
     if initial is None or warehouse.history.version().number:
-        return warehouse.history.read().select(*DEPARTURES)
-    return initial
+        return warehouse.history.read(None if days is None else [(day,) for day in days]).select(*DEPARTURES)
+    if days is None:
+        return initial
+    return initial.where(F.col("planned_departure_date").isin([f"{day:%d/%m/%Y}" for day in days]))
 
 
 def accumulate(warehouse: Warehouse, extracts: DataFrame, whitelist: Lookup, initial: DataFrame | None = None) -> None:

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
-from functools import partial
+from datetime import date, datetime, timedelta
+from functools import partial, reduce
+from operator import or_
+from zoneinfo import ZoneInfo
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.dashboard.charts import map_frame, mean_by_date_frame, on_time_frame, time_of_day_frame
-from stopclock.functions.moments import local_timestamp
+from stopclock.functions.moments import NETWORK_ZONE, local_timestamp
 from stopclock.marts.catalogue import MARTS
 from stopclock.marts.lookbacks import LABELS
 from stopclock.marts.tallies import NETWORK
@@ -111,7 +113,7 @@ def export_months(warehouse: Warehouse, history: DataFrame, months: Sequence[str
         .withColumn("file_month", F.replace(F.substring_index("query_date", "-", 2), F.lit("-"), F.lit("_")))
     )
     if months is not None:
-        rows = rows.where(F.col("file_month").isin(*months))
+        rows = rows.where(reduce(or_, map(_polled_in, months), F.lit(False)))
     download_table(warehouse).replace(rows, [(month,) for month in months or ()])
 
 
@@ -121,3 +123,10 @@ def download_sizes(warehouse: Warehouse) -> DataFrame:
     months = parts.groupBy(F.regexp_extract("path", "/file_month=([^/]*)/", 1).alias("file_month"))
     label = F.format_string("%d MB", F.bround(F.sum("length") / 1024**2).cast("long"))
     return months.agg(F.count("*").alias("parts"), F.sum("length").alias("bytes"), label.alias("size_label"))
+
+
+def _polled_in(month: str) -> Column:
+    """Whether a row was polled in a local month, as a range that lets the scan skip other months' files."""
+    start = datetime.strptime(month, "%Y_%m").replace(tzinfo=ZoneInfo(NETWORK_ZONE))
+    end = (start + timedelta(days=31)).replace(day=1)
+    return F.col("query_date_unix").between(int(start.timestamp()), int(end.timestamp()) - 1)

@@ -190,13 +190,17 @@ def refresh_marts_incrementally(
 
 
 def approx_distinct_by_lookback(
-    spark: SparkSession, data_dir: str, root: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    days: Sequence[date] | None = None,
 ) -> DataFrame:
     """Estimate distinct stops and departures per line and lookback from small stored daily sketches."""
     warehouse = Warehouse.at(spark, root)
-    incremental.sketch_days(warehouse, read_table(spark, data_dir, "departures"))
+    incremental.sketch_days(warehouse, _history(warehouse, data_dir, days))
     return distinct_estimates(incremental.daily_sketch_table(warehouse).read(), as_of)
 
 
-def _history(warehouse: Warehouse, data_dir: str) -> DataFrame:
-    return maintain_history.current_history(warehouse, read_table(warehouse.spark, data_dir, "departures"))
+def _history(warehouse: Warehouse, data_dir: str, days: Sequence[date] | None = None) -> DataFrame:
+    return maintain_history.current_history(warehouse, read_table(warehouse.spark, data_dir, "departures"), days)

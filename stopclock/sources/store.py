@@ -51,7 +51,7 @@ _CSV_DIALECT = {
 }
 # Null is written as nothing and empty text as "". The reader only keeps the two apart if its null
 # marker is something else; this one consists of code points that Unicode rules out for text.
-_CSV_READING = {**_CSV_DIALECT, "multiLine": "true", "nullValue": "﷐﷑", "mode": "FAILFAST"}
+_CSV_READING = {**_CSV_DIALECT, "multiLine": "true", "nullValue": "\ufdd0\ufdd1", "mode": "FAILFAST"}
 
 PARQUET = FileFormat("parquet")
 CSV = FileFormat("csv", _CSV_DIALECT, _CSV_READING)

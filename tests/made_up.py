@@ -19,12 +19,13 @@ from stopclock.sources.schemas import FEED_NAMES, HEADER_NAMES, INPUT_TABLES
 
 _ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string()}
 
+# All names, places and flawed values below are made up for the tests.
 TRACKED = {"Urban 2n": "2_5", "Urban 5p": "2_5", "Urban 104a": "104", "Rapid R1": "Rapid", "Rapid R2": "Rapid"}
 UNTRACKED = ["urban 2n", "Urban 2n ", "Urban  2n", "Shuttle", "Rural 7", "Airport Link A2", "Night 00", "Bus 𝄞é", ""]
 DESTINATIONS = [
     'Old "Kiln", Wharf',
     " Côte Velune ",
-    "Côte Velune",
+    "Co\N{COMBINING CIRCUMFLEX ACCENT}te Velune",
     "back\\slash\\",
     "#hash",
     '"',
@@ -136,7 +137,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         {
             "origin_id": chance.choice([None, 1, 1, 2, 3, 4, 5, 9]),
             "register_name": "register",
-            "stop_name": chance.choice([None, "Zed", "abbey", "Ébène", "\U0001f68f", "Ａ", *DESTINATIONS[:8]]),
+            "stop_name": chance.choice([None, "Zed", "abbey", "Ébène", "\U0001f68f", "\uff21", *DESTINATIONS[:8]]),
             "latitude": chance.choice([None, float("nan"), 51.1, 51.1004]),
             "longitude": chance.choice([None, float("nan"), None, -31.2, -31.2031]),
         }
@@ -207,6 +208,7 @@ def _misfiled(chance: random.Random, row: dict) -> dict:
 
 
 def _responses(chance: random.Random) -> list[dict]:
+    # Made-up failures, as a gateway or a dropped connection might leave them.
     broken = [None, "", "<html></html>", "{}", '{"Result":null}', '{"Result":{"Departures":[]}}', '{"Result":{"Dep']
     around_local_midnight = unix(datetime(2025, 4, 8, 22))
     responses = []
@@ -235,6 +237,7 @@ def _collector_files(chance: random.Random) -> list[dict]:
         layouts = [list(HEADER_NAMES), list(HEADER_NAMES)[:-1], list(reversed(HEADER_NAMES))]
         text = collector_file(rows, chance.choice(layouts), chance.choice(["\n", "\r\n"]))
         header, first_line = text.splitlines()[:2]
+        # Made-up damage: blank lines, a second header, a surplus field or a cut-off line.
         text += chance.choice(["", "\n\n", f"{header}\n", f"{first_line},surplus\n", first_line[:30], '1,1,"open'])
         group = chance.choice(["2_5", "Rapid"])
         files.append({"file_path": f"{day:%Y/%m/%Y%m%d}/{group}/{number:03d}.csv", "file_text": text})
@@ -245,6 +248,7 @@ def _collector_files(chance: random.Random) -> list[dict]:
 
 
 def _stop_lists() -> list[dict]:
+    # Four valid files, then corrupted ones that are made up for the tests.
     texts = [
         '{"Urban 2n": [1, null, 3, 1, 2], "Rapid R1": [], "Rapid R2": null}',
         '\n{\n "Urban 5p": [7],\n "Urban 2n ": [1],\n "Urban 5p": [4, -9]\n}\n',

@@ -17,6 +17,7 @@ from tests.comparing import assert_same_rows, sql_session
 from tests.made_up import departure, frame, numbered, response, tracked_services
 
 GOOD = '{"Result":{"Departures":[{"ServiceName":"Urban 2n"}]}}'
+# Bodies that are made up for the test, most of them corrupted on purpose.
 REASONS = {
     GOOD: None,
     f" \n{GOOD}\r\n": None,

@@ -229,6 +229,39 @@ def test_a_night_resumes_at_its_first_unfinished_stage_and_then_changes_nothing(
     assert files_under(warehouse.root) == files
 
 
+def test_successive_nights_add_up_to_one_night_over_all_days(spark, awkward_tables, warehouse):
+    first, second = date(2025, 3, 30), date(2025, 4, 6)
+    queries.nightly_run(spark, awkward_tables, warehouse.root, datetime(2025, 3, 31, 4, 30), [first])
+    earlier_days = warehouse.history.folders()
+    headlines = queries.nightly_run(spark, awkward_tables, warehouse.root, days=[second])
+    assert_as_defined(headlines, "nightly_run", awkward_tables)
+    assert_as_defined(warehouse.history.read().drop("service_date"), "history_after_night", awkward_tables)
+    assert warehouse.history.folders() == earlier_days + warehouse.history.folders([(second,)])
+
+
+def test_jobs_work_on_the_history_that_other_jobs_left(spark, awkward_tables, warehouse):
+    def run(job):
+        return job(spark, awkward_tables, warehouse.root)
+
+    for job in (queries.upsert_departures, queries.replay_responses, queries.accumulate_departures):
+        before_revision = run(job).count()
+    run(queries.revise_whitelist)
+    kept, removed = warehouse.history.read().count(), maintain_history.removed_row_table(warehouse).read().count()
+    assert kept and removed and kept + removed == before_revision
+
+    assert run(queries.export_monthly_files).count() == kept
+    repeats = run(queries.validate_history).where("check_name = 'exact_repeat'")
+    assert_same_rows(repeats.groupBy().sum("row_count", "failed_rows"), [(kept, 0)])
+
+
+def test_sketching_a_day_again_leaves_the_other_days_and_the_estimates(spark, awkward_tables, warehouse):
+    estimates = queries.approx_distinct_by_lookback(spark, awkward_tables, warehouse.root)
+    before = set(incremental.daily_sketch_table(warehouse).folders())
+    again = queries.approx_distinct_by_lookback(spark, awkward_tables, warehouse.root, days=[date(2025, 4, 1)])
+    assert len(before - set(incremental.daily_sketch_table(warehouse).folders())) == 1
+    assert_same_rows(again.drop("approx_departures"), estimates.drop("approx_departures"))
+
+
 def test_a_refresh_needs_no_history_once_its_days_are_summarised(spark, awkward_rows, awkward_tables, warehouse):
     queries.refresh_marts_incrementally(spark, awkward_tables, warehouse.root)
     tallies = incremental.daily_tally_table(warehouse)

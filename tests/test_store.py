@@ -35,7 +35,8 @@ def rows(spark):
 
 @pytest.mark.parametrize("file_format", [PARQUET, CSV, BZIP2_CSV], ids=["parquet", "csv", "bzip2"])
 def test_any_text_comes_back_unchanged(warehouse, rows, file_format):
-    texts = [*DESTINATIONS, None, " ", "\t", "\r", "\n", '""', '\\"', "\x00", "a\x00b", "﻿", "\\N", "\U0001f68f"]
+    # Made-up text that CSV is known to mangle.
+    texts = [*DESTINATIONS, None, " ", "\t", "\r", "\n", '""', '\\"', "\x00", "a\x00b", "\ufeff", "\\N", "\U0001f68f"]
     table = warehouse.table("texts", {"text": "string", "day": "date"}, file_format=file_format)
     table.overwrite(rows(*((MONDAY, text) for text in texts), (None, None)))
     assert_same_rows(table.read(), [*((text, MONDAY) for text in texts), (None, None)])

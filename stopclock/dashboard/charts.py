@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -33,7 +34,7 @@ def mean_by_date_frame(delays_by_date: DataFrame, today: date) -> DataFrame:
     )
 
 
-def on_time_frame(on_time_by_date: DataFrame, today: date) -> DataFrame:
+def on_time_frame(on_time_by_date: DataFrame, today: date, limits: Sequence[int] = SERIES_LIMITS) -> DataFrame:
     """Daily and seven-day percentages on time, one row per date and series, to one decimal."""
 
     def point(limit: int) -> Column:
@@ -45,7 +46,7 @@ def on_time_frame(on_time_by_date: DataFrame, today: date) -> DataFrame:
             F.lit(f"{limit} mins").alias("series"), daily.alias("daily_perc"), rolling.alias("rolling_perc")
         )
 
-    points = F.inline(F.array(*map(point, SERIES_LIMITS)))
+    points = F.inline(F.array(*map(point, limits)))
     return _cut_to_lookbacks(on_time_by_date, today).select("lookback", "line", "planned_date", points)
 
 

@@ -11,10 +11,22 @@ from stopclock.marts.headlines import sum_running
 from stopclock.marts.lookbacks import LABELS, LOOKBACKS, RECENT_LOOKBACKS
 from stopclock.marts.punctuality import cancellation_measures
 from stopclock.marts.tallies import CANCELLED, LINE, LOOKBACK, SERVICE, Dimension, labelled
+from stopclock.sources.schemas import INPUT_TABLES, columns_of
 
 # The figures of the route table, with the lookbacks that each is shown for.
 _ROUTE_FIGURES = {"mean": LOOKBACKS, "count": LOOKBACKS, "perc_lte5": LOOKBACKS, "cancel_perc": RECENT_LOOKBACKS}
+_FIGURE_TYPES = {"mean": "double", "count": "bigint", "perc_lte5": "int", "cancel_perc": "int"}
 _ZERO_WITHOUT_DATA = ("perc_lte5", "cancel_perc")
+_CELLS = [(figure, lookback) for figure, lookbacks in _ROUTE_FIGURES.items() for lookback in reversed(lookbacks)]
+_ROUTE_COLUMNS = {f"{figure}_{lookback.suffix}": _FIGURE_TYPES[figure] for figure, lookback in _CELLS}
+
+LINE_TABLE = {**INPUT_TABLES["line_names"], **_ROUTE_COLUMNS}
+SERVICE_TABLE = {"service": "string", "line": "string", **_ROUTE_COLUMNS}
+HEADLINE_BOX = {
+    **columns_of("string", "lookback", "line", "count_text", "cancelled_text"),
+    "mean_delay": "double",
+    **columns_of("int", "perc_lte5", "cancellation_perc"),
+}
 
 
 def headline_box(headlines_by_line: DataFrame) -> DataFrame:
@@ -57,8 +69,8 @@ def _route_table(tallies: DataFrame, route: Dimension) -> DataFrame:
     )
     figures = [F.first(figure).alias(figure) for figure in _ROUTE_FIGURES]
     wide = per_lookback.groupBy(route.name).pivot("lookback", LABELS).agg(*figures)
-    columns = []
-    for figure, lookbacks in _ROUTE_FIGURES.items():
-        cell = F.zeroifnull if figure in _ZERO_WITHOUT_DATA else F.col
-        columns += [cell(f"{each.label}_{figure}").alias(f"{figure}_{each.suffix}") for each in reversed(lookbacks)]
-    return wide.select(route.name, *columns)
+    cells = [
+        (F.zeroifnull if figure in _ZERO_WITHOUT_DATA else F.col)(f"{lookback.label}_{figure}")
+        for figure, lookback in _CELLS
+    ]
+    return wide.select(route.name, *cells).toDF(route.name, *_ROUTE_COLUMNS)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopclock.functions.moments import moment_at
-from stopclock.operators.layout import for_each_value
+from stopclock.operators.layout import fixed_values
 from stopclock.operators.timetable import SERVICE_DAY_START
 
 # The wall-clock moment that reports look back from unless they are given another.
@@ -65,7 +65,7 @@ def each_lookback(recency: Column) -> Column:
 
 def all_lookbacks(spark: SparkSession) -> DataFrame:
     """The five labels as a column ``lookback``, for reports that list empty periods too."""
-    return for_each_value(spark.range(1, numPartitions=1), "lookback", LABELS).drop("id")
+    return fixed_values(spark, "lookback", LABELS)
 
 
 def _recency(conditions: Iterable[str]) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -32,6 +32,11 @@ def for_each_value(rows: DataFrame, column: str, values: Sequence[str]) -> DataF
     return rows.withColumn(column, F.explode(F.lit(list(values))))
 
 
+def fixed_values(spark: SparkSession, column: str, values: Sequence[str]) -> DataFrame:
+    """A few fixed values as a table of one column."""
+    return for_each_value(spark.range(1, numPartitions=1), column, values).select(column)
+
+
 def stacked(frames: Sequence[DataFrame]) -> DataFrame:
     """The rows of all ``frames``, matched by column name. A column that a frame lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stopclock.workspace import materialize_measured
 
 BROADCAST_LIMIT_SETTING = "spark.stopclock.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 1024**2
+DEFAULT_BROADCAST_LIMIT = 32 * 1024**2
 SALTS = 16
 
 _BYTES_PER_VALUE = 16

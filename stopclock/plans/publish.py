@@ -1,28 +1,34 @@
-"""Jobs that publish to the outside: the dashboard's frames and the monthly downloads."""
+"""The jobs that store what the dashboard's pages show."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta
-from functools import partial, reduce
-from operator import or_
-from zoneinfo import ZoneInfo
+from datetime import date, datetime
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.dashboard.charts import map_frame, mean_by_date_frame, on_time_frame, time_of_day_frame
-from stopclock.functions.moments import NETWORK_ZONE, local_timestamp
-from stopclock.marts.catalogue import MARTS
+from stopclock.dashboard.summaries import (
+    HEADLINE_BOX,
+    LINE_TABLE,
+    SERVICE_TABLE,
+    headline_box,
+    line_table,
+    service_table,
+)
+from stopclock.marts.catalogue import BY_STOP, MARTS, summaries
+from stopclock.marts.headlines import headlines
 from stopclock.marts.lookbacks import LABELS
-from stopclock.marts.tallies import NETWORK
-from stopclock.operators.layout import across_all_cores, counts_for, for_each_value
+from stopclock.marts.tallies import LINE_AND_NETWORK, NETWORK, departure_tallies
+from stopclock.operators.layout import counts_for, fixed_values, for_each_value
 from stopclock.operators.lookup import Lookup
 from stopclock.plans.aggregate import mart_table
 from stopclock.plans.warehouse import Warehouse
-from stopclock.sources.schemas import DEPARTURE_KEY, DEPARTURES, ESTIMATE, Schema, columns_of
-from stopclock.sources.store import BZIP2_CSV, CSV, StoredTable
+from stopclock.sources.schemas import Schema, columns_of
+from stopclock.sources.store import CSV, StoredTable
 from stopclock.workspace import run_together
 
 
@@ -59,11 +65,7 @@ FRAMES = {
 }
 MARTS_OF_FRAMES = [mart for frame in FRAMES.values() for mart in (frame.network_mart, frame.line_mart)]
 
-DOWNLOAD = {
-    "file_month": "string",
-    "query_date": "string",
-    **{column: DEPARTURES[column] for column in (*DEPARTURE_KEY, *ESTIMATE)},
-}
+SUMMARIES = {"headline_box": HEADLINE_BOX, "lines": LINE_TABLE, "services": SERVICE_TABLE}
 
 
 def frame_table(warehouse: Warehouse, name: str) -> StoredTable:
@@ -72,9 +74,9 @@ def frame_table(warehouse: Warehouse, name: str) -> StoredTable:
     return warehouse.table(f"frames/{name}", schema, ["page", "lookback"], CSV)
 
 
-def download_table(warehouse: Warehouse) -> StoredTable:
-    """The downloads: one folder of compressed CSV parts per month, each part with a header."""
-    return warehouse.table("downloads/monthly", DOWNLOAD, ["file_month"], BZIP2_CSV, regroup=False)
+def summary_table(warehouse: Warehouse, name: str) -> StoredTable:
+    """A stored headline box or route table."""
+    return warehouse.table(f"summaries/{name}", SUMMARIES[name], file_format=CSV)
 
 
 def publish_frames(warehouse: Warehouse, line_names: DataFrame, today: date) -> None:
@@ -93,40 +95,27 @@ def publish_frames(warehouse: Warehouse, line_names: DataFrame, today: date) ->
 
 def frame_sizes(warehouse: Warehouse, line_names: DataFrame) -> DataFrame:
     """The number of stored rows of every page, lookback and frame."""
-    home_page = warehouse.spark.range(1, numPartitions=1).select(F.lit(NETWORK).alias("page"))
-    pages = home_page.union(line_names.select("line"))
+    pages = fixed_values(warehouse.spark, "page", [NETWORK]).union(line_names.select("line"))
     expected = for_each_value(for_each_value(pages, "lookback", LABELS), "frame", list(FRAMES))
     frames = [frame_table(warehouse, name).read().withColumn("frame", F.lit(name)) for name in FRAMES]
     return counts_for(expected, frames)
 
 
-def export_months(warehouse: Warehouse, history: DataFrame, months: Sequence[str] | None = None) -> None:
-    """Replace the downloads of ``months`` (``yyyy_MM``), or of all months that the history has.
-
-    A row belongs to the month of its local poll time. Nothing is shuffled on a large history.
-    """
-    texts = [column for column, sql_type in DEPARTURES.items() if sql_type == "string"]
-    rows = (
-        across_all_cores(history)
-        .withColumns({column: F.nullif(column, F.lit("")) for column in texts})
-        .withColumn("query_date", local_timestamp(F.col("query_date_unix")).cast("string"))
-        .withColumn("file_month", F.replace(F.substring_index("query_date", "-", 2), F.lit("-"), F.lit("_")))
-    )
-    if months is not None:
-        rows = rows.where(reduce(or_, map(_polled_in, months), F.lit(False)))
-    download_table(warehouse).replace(rows, [(month,) for month in months or ()])
-
-
-def download_sizes(warehouse: Warehouse) -> DataFrame:
-    """Each month's number of parts and their size, in bytes and as the label for its link."""
-    parts = warehouse.spark.read.load(download_table(warehouse).folders(), "binaryFile")
-    months = parts.groupBy(F.regexp_extract("path", "/file_month=([^/]*)/", 1).alias("file_month"))
-    label = F.format_string("%d MB", F.bround(F.sum("length") / 1024**2).cast("long"))
-    return months.agg(F.count("*").alias("parts"), F.sum("length").alias("bytes"), label.alias("size_label"))
-
-
-def _polled_in(month: str) -> Column:
-    """Whether a row was polled in a local month, as a range that lets the scan skip other months' files."""
-    start = datetime.strptime(month, "%Y_%m").replace(tzinfo=ZoneInfo(NETWORK_ZONE))
-    end = (start + timedelta(days=31)).replace(day=1)
-    return F.col("query_date_unix").between(int(start.timestamp()), int(end.timestamp()) - 1)
+def publish_summaries(
+    warehouse: Warehouse, history: DataFrame, line_names: DataFrame, tracked_services: DataFrame, as_of: datetime
+) -> None:
+    """Replace the pages' headline boxes and route tables, from one pass over the history."""
+    tallies = summaries(departure_tallies(history, as_of), [BY_STOP])[BY_STOP]
+    contents = {
+        "headline_box": headline_box(headlines(tallies, LINE_AND_NETWORK)),
+        "lines": line_table(tallies, line_names),
+        "services": service_table(tallies, tracked_services),
+    }
+    writes = [partial(summary_table(warehouse, name).overwrite, rows) for name, rows in contents.items()]
+    run_together(warehouse.spark, writes)
+
+
+def summary_sizes(warehouse: Warehouse) -> DataFrame:
+    """The number of stored rows of the headline box and of each route table."""
+    stored = [summary_table(warehouse, name).read().withColumn("summary", F.lit(name)) for name in SUMMARIES]
+    return counts_for(fixed_values(warehouse.spark, "summary", list(SUMMARIES)), stored)

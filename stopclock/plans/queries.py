@@ -20,7 +20,7 @@ from stopclock.marts.delays import delay_frequencies, delay_stats
 from stopclock.marts.lookbacks import DEFAULT_AS_OF
 from stopclock.marts.tallies import LINE
 from stopclock.operators.layout import stacked
-from stopclock.plans import aggregate, compact, incremental, ingest, maintain_history, nightly, publish, recover
+from stopclock.plans import aggregate, compact, export, incremental, ingest, maintain_history, nightly, publish, recover
 from stopclock.plans.warehouse import Warehouse
 from stopclock.sources.schemas import DEPARTURES, SNAPSHOT
 from stopclock.sources.tables import read_table
@@ -156,13 +156,23 @@ def publish_dashboard_frames(
     return publish.frame_sizes(warehouse, line_names)
 
 
+def publish_summary_tables(
+    spark: SparkSession, data_dir: str, root: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Store the headline boxes and route tables of the dashboard's pages, and count their rows."""
+    warehouse = Warehouse.at(spark, root)
+    line_names, tracked = read_table(spark, data_dir, "line_names"), read_table(spark, data_dir, "tracked_services")
+    publish.publish_summaries(warehouse, _history(warehouse, data_dir), line_names, tracked, as_of)
+    return publish.summary_sizes(warehouse)
+
+
 def export_monthly_files(
     spark: SparkSession, data_dir: str, root: str | None = None, months: Sequence[str] | None = None
 ) -> DataFrame:
     """Publish the history as compressed monthly downloads with a readable local poll time."""
     warehouse = Warehouse.at(spark, root)
-    publish.export_months(warehouse, _history(warehouse, data_dir), months)
-    return publish.download_table(warehouse).read()
+    export.export_months(warehouse, _history(warehouse, data_dir), months)
+    return export.download_table(warehouse).read()
 
 
 def nightly_run(

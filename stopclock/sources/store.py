@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
@@ -30,6 +31,9 @@ from stopclock.sources.schemas import Schema, ddl
 Partition = tuple[object, ...]
 """Values of a table's partition columns, or of the first few of them."""
 
+# A partition may consist of so many appends before it is worth rewriting.
+MAX_PIECES = 16
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -134,8 +138,19 @@ class StoredTable:
         self._publish(before, [*(kept for kept in before.folders if kept not in outdated), *written], note)
         return filled
 
+    def consolidate(self, still_growing: Iterable[Partition] = ()) -> None:
+        """Rewrite the partitions that appends have left in many pieces, except those still growing."""
+        current = self.version().folders
+        pieces = Counter(map(_partition_of, set(current) - set(_within(current, still_growing))))
+        fragmented = [partition for partition, count in pieces.items() if count > MAX_PIECES]
+        if fragmented:
+            self.replace(self.read(fragmented))
+
     def superseded_folders(self) -> list[str]:
-        """Paths that the current version does not use: replaced data and unfinished writes."""
+        """Paths that the current version does not use: replaced data and unfinished writes.
+
+        They are safe to remove once no job that started earlier is still running.
+        """
         existing = Folder(self.spark, self.root).matching(self._folder_pattern("write=*"))
         return [f"{self.root}/{folder}" for folder in sorted(set(existing) - set(self.version().folders))]
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stopclock.plans.warehouse import Warehouse
 from stopclock.sources.schemas import Schema
-from stopclock.sources.store import StoredTable
+from stopclock.sources.store import Partition, StoredTable
 from stopclock.workspace import cached
 
 
@@ -57,30 +57,35 @@ class StreamJob(ABC):
         return self.warehouse.table(f"streams/{self.name}/{name}", schema, partition_by)
 
 
-def merge_batch(
-    table: StoredTable, batch: DataFrame, batch_id: int, resolve: Callable[[DataFrame], DataFrame]
-) -> None:
+def merge_batch(table: StoredTable, batch: DataFrame, batch_id: int, resolve: Callable[[DataFrame], DataFrame]) -> None:
     """Replace the partitions that a batch touches by ``resolve`` of their rows and the batch's.
 
     The batch's number is published with the change, so a batch that comes again is skipped.
     """
     note = f"batch {batch_id}"
     if table.version().note != note:
-        table.replace(resolve(stored_beside(table, batch).unionByName(batch.select(*table.schema))), note=note)
+        stored = table.read(_partitions_to_consult(table, batch))
+        table.replace(resolve(stored.unionByName(batch.select(*table.schema))), note=note)
 
 
 def upsert_rows(table: StoredTable, rows: DataFrame, key: Sequence[str]) -> None:
     """Store ``rows`` in place of those with the same ``key``."""
     with cached(rows):
-        table.replace(stored_beside(table, rows).join(rows, list(key), "left_anti").unionByName(rows))
+        stored = table.read(_partitions_to_consult(table, rows))
+        table.replace(stored.join(rows, list(key), "left_anti").unionByName(rows))
 
 
 def append_unseen(table: StoredTable, rows: DataFrame, identity: Sequence[str]) -> None:
-    """Append those of ``rows`` whose ``identity`` columns, nulls being equal, are not stored yet."""
-    seen = stored_beside(table, rows).select(F.struct(*identity).alias("_seen"))
+    """Append those of ``rows`` whose ``identity`` columns, nulls being equal, are not stored yet.
+
+    Once the stream has moved on from a partition, its many small appends are merged.
+    """
+    touched = _partitions_to_consult(table, rows)
+    seen = table.read(touched).select(F.struct(*identity).alias("_seen"))
     table.append(rows.join(seen, F.struct(*identity) == F.col("_seen"), "left_anti"))
+    table.consolidate(still_growing=touched)
 
 
-def stored_beside(table: StoredTable, rows: DataFrame) -> DataFrame:
-    """What the table holds in the partitions that ``rows`` belong to."""
-    return table.read(table.partitions_of(rows) if table.version().folders else [])
+def _partitions_to_consult(table: StoredTable, rows: DataFrame) -> list[Partition]:
+    """The partitions that ``rows`` belong to. An empty table spares the pass that finds them."""
+    return table.partitions_of(rows) if table.version().folders else []

@@ -11,7 +11,7 @@ import pytest
 
 from stopclock.history.whitelist import whitelist_lookup
 from stopclock.marts.catalogue import MARTS
-from stopclock.plans import compact, incremental, ingest, maintain_history, publish, queries
+from stopclock.plans import compact, export, incremental, ingest, maintain_history, publish, queries
 from stopclock.plans.aggregate import mart_table
 from stopclock.plans.warehouse import Warehouse
 from stopclock.sources.tables import read_table
@@ -90,6 +90,13 @@ def test_frames_from_stored_marts_equal_the_charts(published, awkward_tables, na
     assert_same_rows(stored, on_pages.select(*stored.columns).fetchall())
 
 
+def test_stored_summaries_equal_the_dashboards_tables(spark, awkward_tables, warehouse):
+    queries.publish_summary_tables(spark, awkward_tables, warehouse.root)
+    definitions = ["kpi_display", "route_summary_by_line", "route_summary_by_service"]
+    for name, definition in zip(publish.SUMMARIES, definitions, strict=True):
+        assert_as_defined(publish.summary_table(warehouse, name).read(), definition, awkward_tables)
+
+
 def test_collection_writes_errors_only_where_polls_failed(spark, warehouse):
     good = response_body([departure("2025-04-08 12:00")])
     rows = numbered([response(good), response(good, lines_query_group="Rapid"), response("")], "response_id")
@@ -200,19 +207,20 @@ def test_a_replay_leaves_other_days_alone(spark, awkward_tables, warehouse):
 
 
 def test_exporting_a_month_again_replaces_only_that_download(spark, warehouse):
-    def export(rows, months=None):
-        publish.export_months(warehouse, frame(spark, "departures", rows), months)
+    def export_rows(rows, months=None):
+        export.export_months(warehouse, frame(spark, "departures", rows), months)
 
-    export([departure("2025-03-31 22:59"), departure("2025-03-31 23:00")])
-    export([departure("2025-03-31 23:30", destination_name=' "A", b '), departure("2025-03-01 12:00")], ["2025_04"])
-    downloads = publish.download_table(warehouse)
+    export_rows([departure("2025-03-31 22:59"), departure("2025-03-31 23:00")])
+    others = [departure("2025-03-31 22:59"), departure("2025-04-30 23:00")]
+    export_rows([departure("2025-03-31 23:30", destination_name=' "A", b '), *others * 2], ["2025_04"])
+    downloads = export.download_table(warehouse)
     (march,), (april,) = (csv_rows(*downloads.folders([(month,)])) for month in ("2025_03", "2025_04"))
-    assert list(march) == list(publish.DOWNLOAD)[1:] and march["query_date"] == "2025-03-31 23:59:00"
+    assert list(march) == list(export.DOWNLOAD)[1:] and march["query_date"] == "2025-03-31 23:59:00"
     assert (april["query_date"], april["destination_name"]) == ("2025-04-01 00:30:00", ' "A", b ')
 
     parts = {month: next(Path(*downloads.folders([(month,)])).glob("part-*")) for month in ("2025_03", "2025_04")}
     sizes = [(month, 1, part.stat().st_size, "0 MB") for month, part in parts.items()]
-    assert_same_rows(publish.download_sizes(warehouse), sizes)
+    assert_same_rows(export.download_sizes(warehouse), sizes)
 
 
 def test_a_night_resumes_at_its_first_unfinished_stage_and_then_changes_nothing(spark, awkward_tables, warehouse):

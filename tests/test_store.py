@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from stopclock.sources.filesystem import Folder
-from stopclock.sources.store import BZIP2_CSV, CSV, PARQUET
+from stopclock.sources.store import BZIP2_CSV, CSV, MAX_PIECES, PARQUET
 from stopclock.workspace import materialize, shared_folder
 from tests.comparing import assert_same_rows
 from tests.made_up import DESTINATIONS
@@ -68,6 +68,15 @@ def test_a_table_can_be_replaced_from_itself_and_earlier_readers_do_not_notice(n
     assert_same_rows(before, [(MONDAY, "a"), (MONDAY, "b")])
 
 
+def test_appended_pieces_are_merged_once_their_partition_stops_growing(notes, rows):
+    for piece in range(MAX_PIECES + 1):
+        notes.append(rows((None, str(piece)), (TUESDAY, str(piece))))
+    before = notes.read()
+    notes.consolidate(still_growing=[(TUESDAY,)])
+    assert (len(notes.folders([(None,)])), len(notes.folders([(TUESDAY,)]))) == (1, MAX_PIECES + 1)
+    assert_same_rows(notes.read(), before)
+
+
 def test_a_write_that_fails_changes_nothing(notes, rows):
     notes.overwrite(rows((MONDAY, "kept")))
     failing = F.when(F.col("day") == TUESDAY.isoformat(), F.raise_error("stopped")).otherwise(F.col("text"))

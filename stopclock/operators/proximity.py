@@ -60,7 +60,8 @@ def _close_cubes(places: DataFrame, side: float, reach: float) -> DataFrame:
             return stacked(found)
         side /= 2
         undecided = verdicts.join(found[-1], ["node", "neighbour"], "left_anti")
-        pairs = _halved_pairs(undecided, _cubes(places, side))
+        open_cubes = Lookup.of_keys(undecided.select(F.explode(F.array("node", "neighbour")).alias("node")), ["node"])
+        pairs = _halved_pairs(undecided, _cubes(open_cubes.matched(places), side))
 
 
 def _cubes(places: DataFrame, side: float) -> DataFrame:

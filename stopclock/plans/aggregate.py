@@ -21,8 +21,7 @@ from stopclock.workspace import run_together
 def mart_table(warehouse: Warehouse, name: str) -> StoredTable:
     """A stored mart: CSV files in one folder per lookback."""
     mart = MARTS[name]
-    in_order = bool(mart.sort_by)
-    return warehouse.table(f"marts/{name}", mart.schema, ["lookback"], CSV, regroup=in_order, sort_by=mart.sort_by)
+    return warehouse.table(f"marts/{name}", mart.schema, ["lookback"], CSV, regroup=False, sort_by=mart.sort_by)
 
 
 def build_marts(

@@ -24,7 +24,7 @@ from stopclock.workspace import materialize
 def removed_row_table(warehouse: Warehouse) -> StoredTable:
     """The rows that revisions of the whitelist took out, by the history version they came from."""
     schema = {**DEPARTURES, "history_version": "int"}
-    return warehouse.table("removed_from_history", schema, ["history_version"])
+    return warehouse.table("removed_from_history", schema, ["history_version"], regroup=False)
 
 
 def failing_row_table(warehouse: Warehouse) -> StoredTable:
@@ -71,7 +71,7 @@ def upsert(warehouse: Warehouse, extracts: DataFrame, whitelist: Lookup, initial
     changes = materialize(with_service_date(upserts(delivered, incoming_departures(extracts, whitelist))))
     days = history.partitions_of(changes)
     if days:
-        history.replace(with_upserts(history.read(days), changes.withColumn("merged_in", this_merge)))
+        history.replace(with_upserts(history.read(days), changes.withColumn("merged_in", this_merge)), days)
 
     action = F.when(F.col("merged_in") == this_merge, F.col("merge_action")).otherwise("kept")
     return history.read().select(*DEPARTURES, action.alias("merge_action"))

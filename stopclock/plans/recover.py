@@ -61,7 +61,7 @@ def recover_day(warehouse: Warehouse, day: date, files: DataFrame, tracked: Look
     with cached(parse_snapshot_files(files)) as parsed:
         departures = whitelist.matched(latest_polls(wanted_polls(good_lines(parsed), tracked), "file_path", "line_no"))
         writes = [
-            lambda: warehouse.history.replace(departures),
+            lambda: warehouse.history.replace(departures, [(day,)]),
             lambda: malformed_line_table(warehouse).replace(malformed_lines(parsed), [(f"{day:%Y%m%d}",)]),
         ]
         run_together(warehouse.spark, writes)

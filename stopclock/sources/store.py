@@ -34,6 +34,7 @@ Partition = tuple[object, ...]
 # A partition may consist of so many appends before it is worth rewriting.
 MAX_PIECES = 16
 
+_FEW_PARTITIONS = 4
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -77,8 +78,8 @@ class StoredTable:
 
     With ``regroup``, rows are shuffled by partition before they are written, which gives few files
     of even size: small partitions share a task and large ones are split over many. Turn it off
-    where each task already holds rows of only a few partitions. Each file is sorted by the SQL
-    expressions in ``sort_by``. As always in Spark, an empty partition value reads back as null.
+    where each task already holds rows of only a few partitions. With ``sort_by``, SQL expressions
+    that order each file, rows are always regrouped. An empty partition value reads back as null.
     """
 
     spark: SparkSession
@@ -125,14 +126,15 @@ class StoredTable:
         self._publish(before, [*before.folders, *self._write(rows)], note)
 
     def replace(
-        self, rows: DataFrame, partitions: Iterable[Partition] = (), note: str | None = None
+        self, rows: DataFrame, partitions: Sequence[Partition] = (), note: str | None = None
     ) -> list[Partition]:
         """Replace the partitions that ``rows`` fall in, and empty the other given ``partitions``.
 
-        All other partitions keep their files. Returns the partitions that were written.
+        All other partitions keep their files. Returns the partitions that were written. If only a
+        few partitions are given, the rows are expected to lie in those and are not regrouped.
         """
         before = self.version()
-        written = self._write(rows)
+        written = self._write(rows, few_partitions=0 < len(partitions) <= _FEW_PARTITIONS)
         filled = [_partition_of(folder) for folder in written]
         outdated = set(_within(before.folders, [*filled, *partitions]))
         self._publish(before, [*(kept for kept in before.folders if kept not in outdated), *written], note)
@@ -154,9 +156,9 @@ class StoredTable:
         existing = Folder(self.spark, self.root).matching(self._folder_pattern("write=*"))
         return [f"{self.root}/{folder}" for folder in sorted(set(existing) - set(self.version().folders))]
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, few_partitions: bool = False) -> list[str]:
         rows = rows.selectExpr(*self.schema)
-        if self.regroup:
+        if self.sort_by or (self.regroup and not few_partitions):
             rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *map(F.expr, self.sort_by))

@@ -64,8 +64,8 @@ def merge_batch(table: StoredTable, batch: DataFrame, batch_id: int, resolve: Ca
     """
     note = f"batch {batch_id}"
     if table.version().note != note:
-        stored = table.read(_partitions_to_consult(table, batch))
-        table.replace(resolve(stored.unionByName(batch.select(*table.schema))), note=note)
+        touched = _partitions_to_consult(table, batch)
+        table.replace(resolve(table.read(touched).unionByName(batch.select(*table.schema))), touched, note)
 
 
 def upsert_rows(table: StoredTable, rows: DataFrame, key: Sequence[str]) -> None:

@@ -4,17 +4,21 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date, datetime
+from zoneinfo import ZoneInfo
 
-from stopclock.catalogue import Query, all_queries
+from stopclock.functions.moments import NETWORK_ZONE
+from stopclock.marts.lookbacks import DEFAULT_AS_OF
 from stopclock.plans.import_files import READERS, import_table
+from stopclock.registry import Query, all_queries
 from stopclock.session import cluster_session, local_session
 
 # The options that a command has if its function has a parameter of that name.
 _OPTIONS = {
     "root": {"help": "warehouse folder to store results in and resume from (default: a new one)"},
-    "as_of": {"type": datetime.fromisoformat, "help": "local moment to look back from (default: %(default)s)"},
+    "as_of": {"type": datetime.fromisoformat, "help": "local moment to look back from (default: 04:30 today)"},
     "days": {"type": date.fromisoformat, "nargs": "+", "help": "days to process (default: all)"},
     "first_day": {"type": date.fromisoformat, "help": "first day to recover"},
     "last_day": {"type": date.fromisoformat, "help": "last day to recover"},
@@ -26,6 +30,8 @@ _OPTIONS = {
 def main(arguments: Sequence[str] | None = None) -> None:
     """Parse the command line and run the command."""
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("stopclock").setLevel(logging.INFO)
     spark = local_session(options.local) if options.local else cluster_session()
     if options.command == "import":
         import_table(spark, options.table, options.source, options.tables)
@@ -54,9 +60,14 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--output", help="new folder for the whole result as Parquet (default: show its start)")
         for option, default in _own_parameters(query).items():
             command.add_argument(f"--{option.replace('_', '-')}", default=default, **_OPTIONS[option])
+        command.set_defaults(as_of=_this_morning())
     return parser
 
 
 def _own_parameters(query: Query) -> dict[str, object]:
     parameters = list(inspect.signature(query).parameters.values())[2:]
     return {parameter.name: parameter.default for parameter in parameters}
+
+
+def _this_morning() -> datetime:
+    return datetime.combine(datetime.now(ZoneInfo(NETWORK_ZONE)).date(), DEFAULT_AS_OF.time())

@@ -16,13 +16,13 @@ from stopclock.sources.schemas import INPUT_TABLES
 _LINE_NUMBER_BITS = 20
 
 
-def poll_snapshots_from_files(spark: SparkSession, root: str) -> DataFrame:
+def poll_snapshots_from_files(spark: SparkSession, path: str) -> DataFrame:
     """The readable lines of collectors' files.
 
     An id is the hash of the file's path plus the line's number, so it keeps the lines of a file in
     order and is the same whenever, and alongside whatever, the file is imported.
     """
-    lines = parse_snapshot_files(read_collector_files(spark, root)).where("status = 'ok'")
+    lines = parse_snapshot_files(read_collector_files(spark, path)).where("status = 'ok'")
     return lines.withColumn("snapshot_id", F.shiftleft(F.xxhash64("file_path"), _LINE_NUMBER_BITS) + F.col("line_no"))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -14,6 +15,8 @@ from stopclock.sources.schemas import DEPARTURES, SNAPSHOT, Schema
 from stopclock.sources.store import BZIP2_CSV, PARQUET, FileFormat, StoredTable
 from stopclock.workspace import new_folder
 
+log = logging.getLogger(__name__)
+
 COMPACTED = {"snapshot_id": "bigint", "service_date": "date", **SNAPSHOT, "lines_query_group": "string"}
 HISTORY = {**DEPARTURES, "service_date": "date"}
 
@@ -58,7 +61,9 @@ class Warehouse:
 
         A step that is stopped leaves no record and runs again, so it has to be safe to repeat.
         """
-        if not self.has_finished(job, step):
+        if self.has_finished(job, step):
+            log.info("Skipping %s of %s, which has finished before", step, job)
+        else:
             self._progress(job).create(step, json.dumps(action()))
         return json.loads(self._progress(job).read(step))
 

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,13 +17,13 @@ _CSV_NAMES = {
 }
 
 
-def read_collector_files(spark: SparkSession, root: str, days: Sequence[date] | None = None) -> DataFrame:
-    """The files under ``root/yyyy/MM/yyyyMMdd/<query group>/`` as ``snapshot_files``, with ``landed_unix``.
+def read_collector_files(spark: SparkSession, path: str) -> DataFrame:
+    """Files in ``yyyy/MM/yyyyMMdd/<query group>/`` folders as ``snapshot_files``, with ``landed_unix``.
 
-    A file holds one poll of one collector, so it is read whole. Only the folders of ``days`` are listed.
+    ``path`` is the archive's root, or the folder of just one month or day. A file holds one poll of
+    one collector, so it is read whole.
     """
-    day_folders = "*/*/*" if days is None else "{" + ",".join(f"{day:%Y/%m/%Y%m%d}" for day in days) + "}"
-    return spark.read.text(f"{root}/{day_folders}/*/*.csv", wholetext=True).selectExpr(
+    return spark.read.text(path, wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True).selectExpr(
         "substring_index(_metadata.file_path, '/', -5) AS file_path",
         "value AS file_text",
         "unix_seconds(_metadata.file_modification_time) AS landed_unix",

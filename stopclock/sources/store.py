@@ -16,6 +16,7 @@ writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
@@ -28,6 +29,8 @@ from pyspark.sql import functions as F
 from stopclock.sources.filesystem import Folder
 from stopclock.sources.schemas import Schema, ddl
 
+log = logging.getLogger(__name__)
+
 Partition = tuple[object, ...]
 """Values of a table's partition columns, or of the first few of them."""
 
@@ -170,6 +173,7 @@ class StoredTable:
     def _publish(self, before: Version, folders: Sequence[str], note: str | None) -> None:
         version = Version(before.number + 1, folders, note)
         self._versions().create(f"{version.number:09d}.json", json.dumps(asdict(version), indent=1))
+        log.info("Published version %d of %s", version.number, self.root)
 
     def _folder_pattern(self, write_folder: str) -> str:
         return "/".join([write_folder, *(f"{column}=*" for column in self.partition_by)])

@@ -9,8 +9,8 @@ from pathlib import Path
 
 import pytest
 
-from stopclock.catalogue import all_queries
 from stopclock.cli import build_parser, main
+from stopclock.registry import all_queries
 from stopclock.sources.raw_files import read_collector_files
 from stopclock.sources.schemas import DEPARTURES, HEADER_NAMES
 from stopclock.sources.tables import read_table
@@ -47,8 +47,14 @@ def test_help_describes_every_command():
 
 
 def test_a_report_is_written_whole(spark, small_tables, tmp_path):
-    main(["on_time_by_line", "--tables", small_tables, "--output", str(tmp_path / "report")])
-    assert_as_defined(spark.read.parquet(str(tmp_path / "report")), "on_time_by_line", small_tables)
+    report = str(tmp_path / "report")
+    main(["on_time_by_line", "--tables", small_tables, "--as-of", "2025-04-03T04:30", "--output", report])
+    assert_as_defined(spark.read.parquet(report), "on_time_by_line", small_tables)
+
+
+def test_a_scheduled_night_looks_back_from_this_morning():
+    as_of = build_parser().parse_args(["nightly_run", "--tables", "anywhere"]).as_of
+    assert abs((as_of.date() - date.today()).days) <= 1 and f"{as_of:%H:%M}" == "04:30"
 
 
 def test_a_night_runs_on_imported_files(imported, collector_root, warehouse, tmp_path, capsys):
@@ -67,8 +73,8 @@ def test_a_night_runs_on_imported_files(imported, collector_root, warehouse, tmp
     assert "OneWeek|1|0|1|5.0|1.0|" in capsys.readouterr().out.replace(" ", "")
 
 
-def test_only_the_wanted_days_folders_are_read(spark, collector_root):
-    files = read_collector_files(spark, collector_root, [date(2025, 4, 6), date(2025, 4, 7)])
+def test_one_days_folder_can_be_read_on_its_own(spark, collector_root):
+    files = read_collector_files(spark, f"{collector_root}/2025/04/20250406")
     assert [row.file_path for row in files.collect()] == ["2025/04/20250406/2_5/20250406_120000_c1.csv"]
 
 

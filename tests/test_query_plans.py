@@ -9,12 +9,12 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from stopclock.catalogue import all_queries, queries_of
 from stopclock.collection.compaction import kept_polls, latest_polls, recent_polls, wanted_polls
 from stopclock.collection.responses import check_responses, failures, poll_outcomes, sightings
 from stopclock.collection.snapshot_files import good_lines, parse_snapshot_files
 from stopclock.inputs import read_tracked, read_whitelist
 from stopclock.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
+from stopclock.registry import all_queries, queries_of
 from stopclock.sources.tables import read_table
 from tests.comparing import settings
 

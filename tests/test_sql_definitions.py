@@ -7,9 +7,9 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 from pyspark.sql import SparkSession
 
-from stopclock.catalogue import all_queries
 from stopclock.definitions import has_sql_definition
 from stopclock.operators.lookup import BROADCAST_LIMIT_SETTING
+from stopclock.registry import all_queries
 from stopclock.sources.schemas import INPUT_TABLES
 from tests.comparing import assert_as_defined, defined
 from tests.made_up import deliver

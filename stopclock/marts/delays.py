@@ -21,6 +21,7 @@ from stopclock.marts.tallies import (
 )
 from stopclock.operators.rolling import RollingWeek
 
+# The percentiles that the delay marts report.
 PERCENTILES = {"q10": 0.1, "q25": 0.25, "q50": 0.5, "q75": 0.75, "q90": 0.9}
 
 # Means that leave out implausible delays, with the delays that each keeps.

@@ -30,6 +30,7 @@ class Lookback:
     span: timedelta | None
 
 
+# The periods under the labels that the dashboard knows them by, longest first.
 WHOLE_HISTORY = Lookback("SinceRecordsBegan", "since_records_began", None)
 RECENT_LOOKBACKS = (
     Lookback("TwelveWeeks", "twelve_weeks", timedelta(weeks=12)),

@@ -55,7 +55,9 @@ def deliver(data_dir: Path | str, **tables: Iterable[Mapping]) -> str:
     for name, rows in tables.items():
         folder = Path(data_dir, f"{name}.parquet")
         folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(name, rows), folder / f"{uuid.uuid4().hex}.parquet")
+        # A running stream must not see a half-written file.
+        pq.write_table(arrow_table(name, rows), folder / "_draft")
+        (folder / "_draft").rename(folder / f"{uuid.uuid4().hex}.parquet")
     return str(data_dir)
 
 

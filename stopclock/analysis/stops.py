@@ -72,6 +72,7 @@ def areas(tallies: DataFrame, stop_listings: DataFrame) -> DataFrame:
     delays = totals(running(tallies), STOP).select("origin_id", "delay_count", "delay_sum")
     stops = materialize(located.join(delays, "origin_id", "left"))
     grouped = with_proximity_group(stops, "latitude_mean", "longitude_mean", AREA_STEP_METRES, "area")
+    grouped = grouped.withColumn("area", F.coalesce("area", F.col("origin_id").cast("string")))
     area_totals = grouped.groupBy("area").agg(
         F.min("origin_id").alias("area_id"),
         F.count("*").alias("area_stops"),

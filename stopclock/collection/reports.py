@@ -21,8 +21,8 @@ BREAKDOWN = {"service_date": "date", "dimension": "string", "label": "string", "
 
 MIN_OUTAGE_POLLS = 2
 
-# Every collector polls the hub, so its responses are sorted half an hour at a time.
-_OUTAGE_SLICE_SECONDS = 30 * 60
+# Every collector polls the hub, so its responses are sorted ten minutes at a time.
+_OUTAGE_SLICE_SECONDS = 10 * 60
 
 
 def kept_row_counts(wanted: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ def additive_effects(tallies: DataFrame) -> DataFrame:
 
         solved = solve(equations, "level", lambda vector: _matrix_product(with_values(vector)))
         stops = _stop_effects(with_values(solved.selectExpr("level", "solution AS value")))
-        effects = materialize(solved.selectExpr("level", "delay_count", "solution AS effect").union(stops))
+        effects = materialize(solved.selectExpr("level", "delay_count", "solution AS effect").unionByName(stops))
     factor_and_level = F.split("level", ":", 2)
     return effects.select(
         factor_and_level[0].alias("factor"),
@@ -78,7 +78,11 @@ def _joint_counts(tallies: DataFrame) -> DataFrame:
 
 
 def _loadings(counts: DataFrame, overall_mean: Column, tasks: int) -> DataFrame:
-    """One row per group and shared level. Even the hub has only one row per service, hour and date."""
+    """One row per group and shared level. Even the hub has only one row per service, hour and date.
+
+    A group's ``size`` is its number of delays, and its ``excess`` their sum above the overall mean.
+    Each delay appears under one level of every shared factor, hence the division.
+    """
     levels = [_level(factor) for factor in _SHARED_FACTORS]
     rows = counts.select(
         F.coalesce(_level("stop"), F.concat(*levels)).alias("group"),
@@ -116,8 +120,9 @@ def _matrix_product(valued: DataFrame) -> DataFrame:
 
 
 def _stop_effects(valued: DataFrame) -> DataFrame:
+    """What the shared effects leave of each stop's delays, shrunk by the ridge."""
     stops = valued.where("is_stop").groupBy("group", "size")
-    return stops.agg(F.expr("sum(weight * load * value) - max(pull)"))
+    return stops.agg(F.expr("sum(weight * load * value) - max(pull)")).toDF("level", "delay_count", "effect")
 
 
 def _level(factor: str) -> Column:

@@ -36,13 +36,14 @@ _FINEST_SIDE = 1e-9
 def with_proximity_group(points: DataFrame, latitude: str, longitude: str, metres: float, result: str) -> DataFrame:
     """Add ``result``, a value shared by points that steps of at most ``metres`` connect.
 
-    Coordinates are finite degrees and distances run along the surface. ``points`` is read twice.
+    Coordinates are degrees, and the result is null unless both are finite. Distances run along the
+    surface. ``points`` is read twice.
     """
     reach = 2 * EARTH_RADIUS_METRES * math.sin(metres / (2 * EARTH_RADIUS_METRES))
     side = reach / _CUBES_PER_REACH
     placed = points.withColumn("_point", _position(F.col(latitude), F.col(longitude)))
-    placed = placed.withColumn("node", _cube_name(_cube(F.col("_point"), side)))
-    places = placed.select("node", F.col("_point").alias("point")).distinct()
+    placed = placed.withColumn("node", F.when(F.abs("_point.x") < math.inf, _cube_name(_cube(F.col("_point"), side))))
+    places = placed.where("node IS NOT NULL").select("node", F.col("_point").alias("point")).distinct()
     groups = Lookup.of_computed(connected_components(_close_cubes(places, side, reach)), ["node"])
     grouped = groups.join(placed, "left").withColumn(result, F.coalesce("component", "node"))
     return grouped.drop("_point", "node", "component")

@@ -67,7 +67,7 @@ def runs_of_equal_values(
 
 def _slice_of(column: str, width: int) -> Column:
     # Never null, or a join on it would add a filter to one side and keep both from sharing a shuffle.
-    return F.zeroifnull(floor_to(F.col(column), width))
+    return F.zeroifnull(floor_to(F.col(column).cast("long"), width))
 
 
 def _runs_within_slices(

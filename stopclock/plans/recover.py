@@ -57,11 +57,14 @@ def backfill(
 
 
 def recover_day(warehouse: Warehouse, day: date, files: DataFrame, tracked: Lookup, whitelist: Lookup) -> None:
-    """Replace one day of the history by the departures in its files, and set malformed lines aside."""
+    """Fill a missing day of the history from its files, and set their malformed lines aside.
+
+    A day that the history has stays as it is: the archive may hold a mere scrap of it, because a
+    day's last polls are filed under the next.
+    """
     with cached(parse_snapshot_files(files)) as parsed:
-        departures = whitelist.matched(latest_polls(wanted_polls(good_lines(parsed), tracked), "file_path", "line_no"))
-        writes = [
-            lambda: warehouse.history.replace(departures, [(day,)]),
-            lambda: malformed_line_table(warehouse).replace(malformed_lines(parsed), [(f"{day:%Y%m%d}",)]),
-        ]
+        writes = [partial(malformed_line_table(warehouse).replace, malformed_lines(parsed), [(f"{day:%Y%m%d}",)])]
+        if not warehouse.history.folders([(day,)]):
+            latest = latest_polls(wanted_polls(good_lines(parsed), tracked), "file_path", "line_no")
+            writes.append(partial(warehouse.history.replace, whitelist.matched(latest), [(day,)]))
         run_together(warehouse.spark, writes)

@@ -38,7 +38,9 @@ Partition = tuple[object, ...]
 MAX_PIECES = 16
 
 _FEW_PARTITIONS = 4
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# Folder names of the two partition values that have no text. Spark would file both under the first.
+_SPECIAL_NAMES = {None: "__HIVE_DEFAULT_PARTITION__", "": "__EMPTY_TEXT__"}
 
 
 @dataclass(frozen=True)
@@ -82,7 +84,7 @@ class StoredTable:
     With ``regroup``, rows are shuffled by partition before they are written, which gives few files
     of even size: small partitions share a task and large ones are split over many. Turn it off
     where each task already holds rows of only a few partitions. With ``sort_by``, SQL expressions
-    that order each file, rows are always regrouped. An empty partition value reads back as null.
+    that order each file, rows are always regrouped.
     """
 
     spark: SparkSession
@@ -113,7 +115,7 @@ class StoredTable:
             return self.spark.range(0).selectExpr(*typed_nulls).where("false")
         reader = self.spark.read.options(basePath=self.root, **self.file_format.read_options)
         rows = reader.load(folders, self.file_format.source, ddl({**self.schema, "write": "string"}))
-        return rows.selectExpr(*self.schema)
+        return self._columns(rows, _SPECIAL_NAMES[""], becomes="")
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that ``rows`` belong to. There are as many as folders, not as rows."""
@@ -160,7 +162,7 @@ class StoredTable:
         return [f"{self.root}/{folder}" for folder in sorted(set(existing) - set(self.version().folders))]
 
     def _write(self, rows: DataFrame, few_partitions: bool = False) -> list[str]:
-        rows = rows.selectExpr(*self.schema)
+        rows = self._columns(rows, "", becomes=_SPECIAL_NAMES[""])
         if self.sort_by or (self.regroup and not few_partitions):
             rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:
@@ -170,6 +172,12 @@ class StoredTable:
         writer.save(f"{self.root}/{folder}", self.file_format.source)
         return Folder(self.spark, self.root).matching(self._folder_pattern(folder))
 
+    def _columns(self, rows: DataFrame, partition_text: str, becomes: str) -> DataFrame:
+        """The table's columns, with one text exchanged for another among the partition values."""
+        texts = [name for name in self.partition_by if self.schema[name] == "string"]
+        exchanged = {name: f"if({name} = '{partition_text}', '{becomes}', {name}) AS {name}" for name in texts}
+        return rows.selectExpr(*(exchanged.get(name, name) for name in self.schema))
+
     def _publish(self, before: Version, folders: Sequence[str], note: str | None) -> None:
         version = Version(before.number + 1, folders, note)
         self._versions().create(f"{version.number:09d}.json", json.dumps(asdict(version), indent=1))
@@ -188,9 +196,6 @@ def _partition_of(folder: str) -> Partition:
 
 def _within(folders: Iterable[str], partitions: Iterable[Partition]) -> list[str]:
     """Those of ``folders`` that lie in one of ``partitions``."""
-    wanted = {
-        tuple(_NULL_PARTITION if value in (None, "") else str(value) for value in partition)
-        for partition in partitions
-    }
+    wanted = {tuple(_SPECIAL_NAMES.get(value, str(value)) for value in partition) for partition in partitions}
     depths = {len(partition) for partition in wanted}
     return [folder for folder in folders if any(_partition_of(folder)[:depth] in wanted for depth in depths)]

@@ -221,7 +221,7 @@ def _responses(chance: random.Random) -> list[dict]:
                 response_body(listed + listed[:1]) if chance.random() < 0.6 else chance.choice(broken),
                 origin_id=chance.choice([1, 1, 2, 3]),
                 query_date_unix=around_local_midnight + 60 * chance.randrange(120),
-                lines_query_group=chance.choice(["2_5", "Rapid", "007"]),
+                lines_query_group=chance.choice(["2_5", "Rapid", "007", ""]),
                 status_code=chance.choice([200] * 8 + [None, 503]),
             )
         )

@@ -11,6 +11,7 @@ import pytest
 
 from stopclock.history.whitelist import whitelist_lookup
 from stopclock.marts.catalogue import MARTS
+from stopclock.operators.timetable import with_service_date
 from stopclock.plans import compact, export, incremental, ingest, maintain_history, publish, queries
 from stopclock.plans.aggregate import mart_table
 from stopclock.plans.warehouse import Warehouse
@@ -183,11 +184,12 @@ def test_failing_rows_are_set_aside_with_their_checks(spark, warehouse):
     assert_same_rows(failing.selectExpr("destination_name", "query_date_unix = 0", "copies", "failed_checks"), expected)
 
 
-def test_a_backfill_resumes_at_its_unfinished_day(spark, awkward_tables, warehouse):
+@pytest.mark.parametrize("interrupted", ["history", "backfill"])
+def test_a_backfill_resumes_at_its_unfinished_day(spark, awkward_tables, warehouse, interrupted):
     uninterrupted = queries.backfill_with_resume(spark, awkward_tables, last_day=date(2025, 1, 13))
     assert {row.planned_departure_date for row in uninterrupted.collect()} == {"12/01/2025", "13/01/2025"}
 
-    with stopped_before("backfill", occurrence=2):
+    with stopped_before(interrupted, occurrence=2):
         queries.backfill_with_resume(spark, awkward_tables, warehouse.root)
     finished_day = warehouse.history.folders([(date(2025, 1, 12),)])
     resumed = queries.backfill_with_resume(spark, awkward_tables, warehouse.root, last_day=date(2025, 1, 13))
@@ -198,6 +200,12 @@ def test_a_backfill_resumes_at_its_unfinished_day(spark, awkward_tables, warehou
     assert malformed and len(set(malformed)) == len(malformed)
 
 
+def test_a_backfill_leaves_a_day_that_the_history_has(spark, awkward_tables, warehouse):
+    day, existing = date(2025, 1, 14), frame(spark, "departures", [departure("2025-01-14 09:00")])
+    warehouse.history.overwrite(with_service_date(existing))
+    assert_same_rows(queries.backfill_with_resume(spark, awkward_tables, warehouse.root, day, day), existing)
+
+
 def test_a_replay_leaves_other_days_alone(spark, awkward_tables, warehouse):
     earlier = queries.accumulate_departures(spark, awkward_tables, warehouse.root).collect()
     queries.replay_responses(spark, awkward_tables, warehouse.root)

@@ -131,6 +131,11 @@ def test_proximity_anywhere_on_the_globe(spark):
     assert_proximity_groups(spark, points)
 
 
+def test_points_without_a_finite_position_are_in_no_group(spark):
+    rows = table(spark, [(math.inf, 1.0), (1.0, math.nan), (None, 1.0), (1.0, 1.0)], "north", "east")
+    assert with_proximity_group(rows, "north", "east", 150, "area").where("area IS NULL").count() == 3
+
+
 def test_crowded_places_are_linked_by_their_only_close_pair(spark):
     chance, points = random.Random(4), []
     for east, gap in [(0.0, 149.9), (1.0, 150.1)]:

@@ -43,7 +43,7 @@ def test_any_text_comes_back_unchanged(warehouse, rows, file_format):
 
 
 def test_any_text_can_name_a_partition(warehouse, rows):
-    pairs = [(MONDAY, text) for text in ("007", "a/b", "x=1", "50% *", "{a,b}", "a+b c", "%2F", None)]
+    pairs = [(MONDAY, text) for text in ("007", "a/b", "x=1", "50% *", "{a,b}", "a+b c", "%2F", "", None)]
     table = warehouse.table("texts", {"day": "date", "text": "string"}, ["text"])
     table.overwrite(rows(*pairs))
     assert_same_rows(table.read(), pairs)

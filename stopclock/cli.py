@@ -20,6 +20,7 @@ _OPTIONS = {
     "root": {"help": "warehouse folder to store results in and resume from (default: a new one)"},
     "as_of": {"type": datetime.fromisoformat, "help": "local moment to look back from (default: 04:30 today)"},
     "days": {"type": date.fromisoformat, "nargs": "+", "help": "days to process (default: all)"},
+    "collected": {"action": "store_true", "help": "use the polls that collect_responses stored in the warehouse"},
     "first_day": {"type": date.fromisoformat, "help": "first day to recover"},
     "last_day": {"type": date.fromisoformat, "help": "last day to recover"},
     "months": {"nargs": "+", "help": "months to export, as yyyy_MM (default: all)"},

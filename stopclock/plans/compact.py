@@ -12,7 +12,7 @@ from stopclock.collection.compaction import kept_polls, recent_polls, wanted_pol
 from stopclock.collection.folders import in_folders_of
 from stopclock.collection.reports import BREAKDOWN, SUMMARY, daily_breakdown, daily_summary
 from stopclock.operators.lookup import Lookup
-from stopclock.plans.warehouse import COMPACTED, Warehouse
+from stopclock.plans.warehouse import COMPACTED, Warehouse, day_partitions
 from stopclock.sources.store import CSV, Partition, StoredTable
 from stopclock.workspace import materialize, run_together
 
@@ -39,7 +39,7 @@ def compact(
     """
     if days is not None:
         snapshots = in_folders_of(snapshots, days)
-    asked_for = [(day,) for day in days or ()]
+    asked_for = day_partitions(days or ())
     # The reports read this copy, which is many times quicker than unpacking the archive.
     kept = materialize(kept_polls(recent_polls(wanted_polls(snapshots, tracked))).select(*COMPACTED))
     stored = warehouse.compacted_days.replace(kept, asked_for)

@@ -9,21 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopclock.collection.snapshot_files import parse_snapshot_files
+from stopclock.functions.numbers import id_within
 from stopclock.history.whitelist import stops_in_lists
 from stopclock.sources.raw_files import read_collector_files, read_csv_table, read_response_log, read_stop_list_files
 from stopclock.sources.schemas import INPUT_TABLES
 
-_LINE_NUMBER_BITS = 20
-
 
 def poll_snapshots_from_files(spark: SparkSession, path: str) -> DataFrame:
-    """The readable lines of collectors' files.
-
-    An id is the hash of the file's path plus the line's number, so it keeps the lines of a file in
-    order and is the same whenever, and alongside whatever, the file is imported.
-    """
+    """The readable lines of collectors' files."""
     lines = parse_snapshot_files(read_collector_files(spark, path)).where("status = 'ok'")
-    return lines.withColumn("snapshot_id", F.shiftleft(F.xxhash64("file_path"), _LINE_NUMBER_BITS) + F.col("line_no"))
+    return lines.withColumn("snapshot_id", id_within("file_path", "line_no"))
 
 
 def route_stops_from_files(spark: SparkSession, path: str) -> DataFrame:

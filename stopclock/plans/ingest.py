@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stopclock.collection.responses import POLL_ERRORS, SIGHTINGS, check_responses, failures, poll_outcomes, sightings
 from stopclock.collection.snapshot_files import (
@@ -12,9 +16,10 @@ from stopclock.collection.snapshot_files import (
     malformed_lines,
     parse_snapshot_files,
 )
+from stopclock.functions.numbers import id_within
 from stopclock.history.whitelist import LISTED_STOPS, invalid_stop_lists, stops_in_lists
 from stopclock.marts.stops import stop_details
-from stopclock.plans.warehouse import Warehouse
+from stopclock.plans.warehouse import Warehouse, day_partitions
 from stopclock.sources.store import CSV, StoredTable
 from stopclock.workspace import cached
 
@@ -65,6 +70,13 @@ def collect(warehouse: Warehouse, responses: DataFrame) -> None:
         poll_error_table(warehouse).replace(failures(checked), folders)
 
 
+def collected_snapshots(warehouse: Warehouse, days: Sequence[date] | None = None) -> DataFrame:
+    """What :func:`collect` stored, of ``days`` or of all days, in the form that compaction reads."""
+    stored = snapshot_table(warehouse).read(day_partitions(days))
+    folder = F.concat_ws("/", F.date_format("poll_date", "yyyy/MM/yyyyMMdd"), "lines_query_group")
+    return stored.withColumns({"file_path": folder, "snapshot_id": id_within("response_id", "list_position")})
+
+
 def log_poll_errors(warehouse: Warehouse, responses: DataFrame) -> None:
     """Store only the failed polls of whole days, each with the first check that it failed."""
     poll_error_table(warehouse).replace(failures(poll_outcomes(responses)).distinct())

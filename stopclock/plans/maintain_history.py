@@ -15,7 +15,7 @@ from stopclock.history.whitelist import whitelist_changes, whitelist_lookup
 from stopclock.operators.lookup import Lookup
 from stopclock.operators.timetable import with_service_date
 from stopclock.plans.ingest import listed_stop_table, load_whitelist
-from stopclock.plans.warehouse import HISTORY, Warehouse
+from stopclock.plans.warehouse import HISTORY, Warehouse, day_partitions
 from stopclock.sources.schemas import DEPARTURES
 from stopclock.sources.store import StoredTable
 from stopclock.workspace import materialize
@@ -35,7 +35,7 @@ def failing_row_table(warehouse: Warehouse) -> StoredTable:
 def current_history(warehouse: Warehouse, initial: DataFrame | None, days: Sequence[date] | None = None) -> DataFrame:
     """The stored history, or ``initial`` as long as the warehouse has none; only ``days`` if given."""
     if initial is None or warehouse.history.version().number:
-        return warehouse.history.read(None if days is None else [(day,) for day in days]).select(*DEPARTURES)
+        return warehouse.history.read(day_partitions(days)).select(*DEPARTURES)
     if days is None:
         return initial
     return initial.where(F.col("planned_departure_date").isin([f"{day:%d/%m/%Y}" for day in days]))

@@ -181,11 +181,14 @@ def nightly_run(
     root: str | None = None,
     as_of: datetime = AS_OF_AFTER_POLLS,
     days: Sequence[date] | None = None,
+    collected: bool = False,
 ) -> DataFrame:
     """The whole night: compact the polls, add them to the history and rebuild the marts."""
-    names = "poll_snapshots", "tracked_services", "route_stops", "stop_listings", "departures"
-    inputs = nightly.NightInputs(*(read_table(spark, data_dir, name) for name in names))
-    return nightly.run_night(Warehouse.at(spark, root), inputs, as_of, days)
+    warehouse = Warehouse.at(spark, root)
+    polls = ingest.collected_snapshots(warehouse, days) if collected else read_table(spark, data_dir, "poll_snapshots")
+    names = "tracked_services", "route_stops", "stop_listings", "departures"
+    inputs = nightly.NightInputs(polls, *(read_table(spark, data_dir, name) for name in names))
+    return nightly.run_night(warehouse, inputs, as_of, days)
 
 
 def refresh_marts_incrementally(

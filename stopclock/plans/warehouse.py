@@ -6,13 +6,14 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from stopclock.sources.filesystem import Folder
 from stopclock.sources.schemas import DEPARTURES, SNAPSHOT, Schema
-from stopclock.sources.store import BZIP2_CSV, PARQUET, FileFormat, StoredTable
+from stopclock.sources.store import BZIP2_CSV, PARQUET, FileFormat, Partition, StoredTable
 from stopclock.workspace import new_folder
 
 log = logging.getLogger(__name__)
@@ -73,3 +74,8 @@ class Warehouse:
 
     def _progress(self, job: str) -> Folder:
         return Folder(self.spark, f"{self.root}/_progress/{job}")
+
+
+def day_partitions(days: Sequence[date] | None) -> list[Partition] | None:
+    """Days as partitions of a table that is stored by day. ``None`` stands for all of them."""
+    return None if days is None else [(day,) for day in days]

@@ -255,6 +255,18 @@ def test_successive_nights_add_up_to_one_night_over_all_days(spark, awkward_tabl
     assert warehouse.history.folders() == earlier_days + warehouse.history.folders([(second,)])
 
 
+def test_a_night_runs_on_collected_answers(spark, awkward_rows, warehouse, tmp_path):
+    polls = {1744100000: [3], 1744100120: [7, 9], 1744100000 - 86400: [50]}
+    answers = [
+        response(response_body(departure("2025-04-08 12:00", delay) for delay in delays), query_date_unix=polled)
+        for polled, delays in polls.items()
+    ]
+    inputs = deliver(tmp_path, **(awkward_rows | {"api_responses": numbered(answers, "response_id"), "departures": []}))
+    queries.collect_responses(spark, inputs, warehouse.root)
+    headlines = queries.nightly_run(spark, inputs, warehouse.root, days=[date(2025, 4, 8)], collected=True)
+    assert_same_rows(headlines.select("row_count", "mean_delay").distinct(), [(1, 7.0)])
+
+
 def test_jobs_work_on_the_history_that_other_jobs_left(spark, awkward_tables, warehouse):
     def run(job):
         return job(spark, awkward_tables, warehouse.root)

@@ -8,18 +8,30 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from stopclock.analysis.estimates import estimate_pairs
 from stopclock.collection.compaction import kept_polls, latest_polls, recent_polls, wanted_polls
 from stopclock.collection.responses import check_responses, failures, poll_outcomes, sightings
 from stopclock.collection.snapshot_files import good_lines, parse_snapshot_files
+from stopclock.history.merging import with_upserts
 from stopclock.inputs import read_tracked, read_whitelist
 from stopclock.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
 from stopclock.registry import all_queries, queries_of
 from stopclock.sources.tables import read_table
 from tests.comparing import settings
+from tests.made_up import departure, frame
 
 MARTS_AND_FRAMES = queries_of("marts") | queries_of("dashboard")
 
+AS_IF_HUGE = {
+    BROADCAST_LIMIT_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "100",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+}
+
 
 def plan_of(rows: DataFrame) -> str:
     """The physical plan; once the frame has run, the one that adaptive execution ended up with."""
@@ -78,13 +90,31 @@ def test_the_whitelist_is_broadcast_only_within_its_limit(spark, small_tables):
 
 def test_adaptive_execution_can_split_a_salted_join_further(spark):
     rows = spark.range(200_000, numPartitions=64).selectExpr("if(id % 3 = 0, id, 0) AS key", "sha1(string(id)) AS text")
-    small_thresholds = {
-        BROADCAST_LIMIT_SETTING: "0",
-        "spark.sql.shuffle.partitions": "100",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
-    }
-    with settings(spark, small_thresholds):
+    with settings(spark, AS_IF_HUGE):
         joined = Lookup.of_keys(spark.range(199_000).toDF("key"), ["key"]).unmatched(rows)
         assert len(joined.collect()) == 333
         assert "skew=true" in plan_of(joined)
+
+
+@pytest.fixture
+def one_hot_departure(spark) -> DataFrame:
+    """90,000 polls, a third of them of one departure."""
+    template = frame(spark, "daily_extracts", [departure("2025-04-01 12:00")])
+    polls = template.withColumn("id", F.explode(F.sequence(F.lit(1), F.lit(90_000)))).repartition(16)
+    origin = F.expr("if(id % 3 = 0, 0L, id)")
+    return polls.withColumns({"extract_row_id": F.col("id"), "query_date_unix": F.col("id"), "origin_id": origin})
+
+
+def test_a_hot_departure_is_split_when_its_polls_are_paired(spark, one_hot_departure):
+    with settings(spark, AS_IF_HUGE):
+        pairs = estimate_pairs(one_hot_departure)
+        assert len(pairs.collect()) == 29_999
+        assert "skew=true" in plan_of(pairs)
+
+
+def test_a_hot_departure_is_split_when_it_is_replaced(spark, one_hot_departure):
+    changes = one_hot_departure.where("id = 3").withColumn("merge_action", F.lit("updated"))
+    with settings(spark, AS_IF_HUGE):
+        merged = with_upserts(one_hot_departure, changes)
+        assert len(merged.collect()) == 60_001
+        assert "skew=true" in plan_of(merged)

@@ -26,8 +26,8 @@ from stopclock.operators.timetable import in_service_day
 from stopclock.sources.schemas import SERVICE_AND_STOP
 from stopclock.workspace import materialize
 
-# No bus takes longer than this from one chosen stop to the next.
-LONGEST_LEG_MINUTES = 60
+# How far back a bus is looked for at the previous stop. Beyond that, only the most recent one is tried.
+LEG_SEARCH_MINUTES = 60
 
 # Timetables allow more running time at some hours, so one leg may differ by so much from its usual time.
 RUNNING_TIME_DRIFT_MINUTES = 2
@@ -123,8 +123,8 @@ def _running_times(calls: DataFrame) -> DataFrame:
 def _leg_votes(calls: DataFrame) -> DataFrame:
     """The support for a stop being so many ``minutes`` after the stop ``from_seq``.
 
-    Each call votes for every bus that left the previous stop within the longest possible leg. On a
-    regular timetable several fit equally often, so a vote weighs more the more alike the delays are.
+    Each call votes for the buses that left the previous stop shortly before it. On a regular
+    timetable several fit equally often, so a vote weighs more the more alike the delays are.
     """
     route_day = ["route_id", "day"]
     stop_days = (
@@ -141,7 +141,9 @@ def _leg_votes(calls: DataFrame) -> DataFrame:
     def minutes_after(bus: Column) -> Column:
         return F.col("planned_moment") - bus["planned_moment"]
 
-    candidates = F.filter("earlier_buses", lambda bus: minutes_after(bus).between(0, LONGEST_LEG_MINUTES))
+    nearest = F.array_min(F.filter(F.transform("earlier_buses", minutes_after), lambda minutes: minutes >= 0))
+    arrivals = arrivals.withColumn("reach", F.greatest(nearest, F.lit(LEG_SEARCH_MINUTES)))
+    candidates = F.filter("earlier_buses", lambda bus: minutes_after(bus).between(0, F.col("reach")))
     likeness = 1 / (1 + F.abs(F.col("delay_minutes") - F.col("bus.delay_minutes")))
     # Whole points add up to the same total in any order. A call without a candidate gives none.
     points = F.when(F.col("bus").isNull(), 0).otherwise(F.coalesce(F.ceil(100 * likeness), F.lit(1)))

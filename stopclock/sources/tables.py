@@ -18,7 +18,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
 ) -> DataFrame:
-    """An input table as a stream of the files that it has and of those that arrive later."""
+    """An input table as a stream of the files that it has and of those that arrive later.
+
+    Spark tells new files by their time of change, so a late file must not bring an old one with it.
+    """
     reader = spark.readStream.schema(ddl(INPUT_TABLES[name])).option("maxBytesPerTrigger", max_bytes_per_batch)
     # A file stream refuses the plain path of a single file, but takes a pattern that matches it.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -141,6 +141,12 @@ def test_journeys_cut_off_by_the_service_day_are_told_apart_by_their_delays(spar
     assert groups(((call.origin_id, call.planned_at), call.journey_id) for call in calls) == groups(bus_of.items())
 
 
+def test_a_rare_bus_is_followed_over_a_long_leg(spark):
+    rows = [departure("2025-03-01 08:00", 1, origin_id=1), departure("2025-03-01 10:30", 6, origin_id=2)]
+    calls = journey_calls(frame(spark, "departures", rows), frame(spark, "route_stops", route(1, "Urban 2n", [1, 2])))
+    assert_same_rows(calls.select("call_no", "journey_calls", "delay_change"), [(1, 2, None), (2, 2, 5)])
+
+
 def test_journeys_of_the_sample_are_long_and_carry_their_delay(spark, sample_tables):
     calls = queries.trace_journeys(spark, sample_tables).where("journey_id IS NOT NULL").toPandas()
     rows = defined("service_day_departures", sample_tables)

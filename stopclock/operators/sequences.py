@@ -73,24 +73,30 @@ def _slice_of(column: str, width: int) -> Column:
 def _runs_within_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_width: int, values: Sequence[str]
 ) -> DataFrame:
-    """The runs as they look from inside each slice, numbered by ``_piece_no``; one shuffle."""
+    """The runs as they look from inside each slice, numbered by ``_piece_no``; one shuffle and sort."""
     sliced = rows.select(
         *keys,
         _slice_of(order[0], slice_width).alias("_slice"),
-        F.struct(*order).alias("_place"),
+        F.struct(*order).alias("last"),
         F.struct(*values).alias("_values"),
     )
-    in_slice = Window.partitionBy(*keys, "_slice")
-    in_order = in_slice.orderBy("_place")
-    changed = ~F.col("_values").eqNullSafe(F.lag("_values").over(in_order))
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        sliced.withColumn("_changed", changed)
-        .withColumn("_piece_no", F.count_if("_changed").over(so_far))
-        .groupBy(*keys, "_slice", "_piece_no", "_values")
-        .agg(F.count("*").alias("row_count"), F.min("_place").alias("first"), F.max("_place").alias("last"))
-        .withColumn("next", F.lead("first").over(in_slice.orderBy("_piece_no")))
-    )
+    in_order = Window.partitionBy(*keys, "_slice").orderBy("last")
+    closing_rows = sliced.withColumns(
+        {
+            "_row_no": F.row_number().over(in_order),
+            "_slice_first": F.first("last").over(in_order.rowsBetween(Window.unboundedPreceding, 0)),
+            "_next_values": F.lead("_values").over(in_order),
+            "next": F.lead("last").over(in_order),
+        }
+    ).where("_values IS DISTINCT FROM _next_values")
+    # Only each run's last row is left, and a run starts where the one before it ended.
+    return closing_rows.withColumns(
+        {
+            "_piece_no": F.row_number().over(in_order),
+            "row_count": (F.col("_row_no") - F.lag("_row_no", default=0).over(in_order)).cast("long"),
+            "first": F.coalesce(F.lag("next").over(in_order), "_slice_first"),
+        }
+    ).drop("_row_no", "_slice_first", "_next_values")
 
 
 def _slice_offsets(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -14,7 +14,7 @@ def hadoop_path(spark: SparkSession, path: str) -> JavaObject:
 
 
 def file_system(spark: SparkSession, path: JavaObject) -> JavaObject:
-    """The Hadoop ``FileSystem`` that serves a path under the session's settings."""
+    """The Hadoop ``FileSystem`` that serves a path under the application's settings."""
     return path.getFileSystem(spark._jsc.hadoopConfiguration())
 
 

@@ -102,7 +102,7 @@ class StoredTable:
         return Version(**json.loads(versions.read(newest))) if newest else Version()
 
     def folders(self, partitions: Iterable[Partition] | None = None) -> list[str]:
-        """The paths that hold the current rows, of the given partitions only if there are any."""
+        """The paths that hold the current rows of ``partitions``, by default of all."""
         current = self.version().folders
         chosen = current if partitions is None else _within(current, partitions)
         return [f"{self.root}/{folder}" for folder in chosen]

@@ -6,12 +6,13 @@ from datetime import date, datetime
 
 import pytest
 
+from stopclock.dashboard.charts import on_time_frame
 from stopclock.dashboard.summaries import line_table
 from stopclock.marts.delays import delay_stats
 from stopclock.marts.headlines import network_headlines
 from stopclock.marts.punctuality import cancellations, on_time_percentages
 from stopclock.marts.stops import stop_markers
-from stopclock.marts.tallies import DATE, LINE, departure_tallies
+from stopclock.marts.tallies import DATE, LINE, ON_TIME_LIMITS, departure_tallies
 from tests.comparing import assert_same_rows
 from tests.made_up import departure, frame
 
@@ -43,6 +44,13 @@ def test_the_seven_day_mean_pools_departures_and_skips_missing_dates(tallies):
     assert_same_rows(trend, [(date(2025, 3, 9), 2.0), (date(2025, 3, 10), 1.0)])
 
 
+def test_the_on_time_chart_can_show_every_limit(tallies):
+    mart = on_time_percentages(tallies([departure(NOON, delay) for delay in (3, 4, 10, 16)]), LINE, DATE)
+    series = on_time_frame(mart, AS_OF.date(), ON_TIME_LIMITS).where("lookback = 'OneWeek'")
+    expected = [(f"{limit} mins", share) for limit, share in zip(ON_TIME_LIMITS, (0.0, 25.0, 50.0, 50.0, 75.0, 75.0))]
+    assert_same_rows(series.select("series", "daily_perc"), expected)
+
+
 def test_a_lookback_starts_strictly_after_its_first_moment_and_has_no_end(tallies):
     planned = ["2025-03-27 12:00", "2025-03-27 12:01", "2025-04-20 05:00", "2025-04-01 04:59"]
     summary = network_headlines(tallies(map(departure, planned), datetime(2025, 4, 3, 12)))

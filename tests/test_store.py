@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stopclock.sources.filesystem import Folder
 from stopclock.sources.store import BZIP2_CSV, CSV, MAX_PIECES, PARQUET
 from stopclock.workspace import materialize, shared_folder
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, settings
 from tests.made_up import DESTINATIONS
 
 MONDAY, TUESDAY = date(2025, 3, 3), date(2025, 3, 4)
@@ -68,6 +68,13 @@ def test_a_table_can_be_replaced_from_itself_and_earlier_readers_do_not_notice(n
     assert_same_rows(before, [(MONDAY, "a"), (MONDAY, "b")])
 
 
+def test_a_large_partition_is_written_by_many_tasks_and_a_small_one_by_one(spark, notes):
+    day = f"if(id % 1000 = 0, DATE '{MONDAY}', DATE '{TUESDAY}') AS day"
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "500k"}):
+        notes.overwrite(spark.range(100_000, numPartitions=16).selectExpr(day, "sha1(string(id)) AS text"))
+    assert len(notes.read([(MONDAY,)]).inputFiles()) == 1 and len(notes.read([(TUESDAY,)]).inputFiles()) >= 8
+
+
 def test_appended_pieces_are_merged_once_their_partition_stops_growing(notes, rows):
     for piece in range(MAX_PIECES + 1):
         notes.append(rows((None, str(piece)), (TUESDAY, str(piece))))

@@ -46,6 +46,10 @@ class Ragged:
         """The length of each row."""
         return np.diff(self.offsets)
 
+    def rows(self) -> np.ndarray:
+        """The row of each value."""
+        return np.repeat(np.arange(len(self.offsets) - 1), self.lengths)
+
     def rows_at(self, positions: np.ndarray) -> np.ndarray:
         """The row that holds each of the given positions in ``values``."""
         return np.searchsorted(self.offsets, positions, side="right") - 1
@@ -54,6 +58,16 @@ class Ragged:
         """Every position from which ``width`` values lie within one row."""
         return ranges(self.offsets[:-1], np.maximum(self.lengths - width + 1, 0))
 
+    def lists(self) -> list[list]:
+        """The rows as Python lists."""
+        values = self.values.tolist()
+        return [values[start:stop] for start, stop in pairwise(self.offsets.tolist())]
+
+    def to_span_column(self) -> pa.ListArray:
+        """Rows of pairs as a column of lists of ``start`` and ``stop``."""
+        spans = pa.StructArray.from_arrays(list(self.values.T), ["start", "stop"])
+        return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), spans)
+
     def to_arrow(self) -> pa.ListArray:
         """The rows as a list column."""
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), pa.array(self.values))
@@ -71,18 +85,32 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(differs)
 
 
-def merged_spans(spans: Iterable[dict[str, int]] | None) -> list[tuple[int, int]]:
-    """Spans from ``start`` to before ``stop`` in ascending order, joined where they touch or overlap."""
-    merged: list[tuple[int, int]] = []
-    for start, stop in sorted((span["start"], span["stop"]) for span in spans or ()):
-        if merged and start <= merged[-1][1]:
-            merged[-1] = (merged[-1][0], max(stop, merged[-1][1]))
-        else:
-            merged.append((start, stop))
-    return merged
+def list_fields(lists: pa.Array) -> tuple[np.ndarray, ...]:
+    """For the elements of a column of lists of structs: the row of each, then each field. Null is an empty list."""
+    rows = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).fill_null(0))
+    return rows, *(field.to_numpy(zero_copy_only=False) for field in lists.flatten().flatten())
+
+
+def python_values(column: pa.Array) -> list:
+    """The values of a flat column, as ``to_pylist`` gives them but several times as fast."""
+    return column.to_pylist() if column.null_count else column.to_numpy(zero_copy_only=False).tolist()
+
+
+def merged_spans(spans: pa.Array, longer_by: int = 0) -> Ragged:
+    """Each row's spans as ascending pairs of start and stop, joined where they touch or overlap.
+
+    ``spans`` holds lists of structs that begin with those two fields. A span excludes its stop.
+    """
+    rows, starts, stops, *_ = list_fields(spans)
+    # With the row in the upper half of each number, one sort orders all rows' spans.
+    starts, stops = np.sort((rows << 32) + starts), np.sort((rows << 32) + stops + longer_by)
+    apart = np.ones(len(starts) + 1, bool)
+    apart[1:-1] = starts[1:] > stops[:-1]
+    pairs = np.stack([starts[apart[:-1]], stops[apart[1:]]], axis=1)
+    return Ragged.of_lengths(pairs.astype(np.int32), np.bincount(pairs[:, 0] >> 32, minlength=len(spans)))
 
 
-def gaps(spans: list[tuple[int, int]], length: int) -> Iterator[slice]:
+def gaps(spans: list[list[int]], length: int) -> Iterator[slice]:
     """What merged spans leave of a sequence of the given length."""
     edges = [0, *(edge for span in spans for edge in span), length]
     return map(slice, edges[::2], edges[1::2])

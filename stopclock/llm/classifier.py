@@ -93,7 +93,7 @@ def hashed_features(texts: pa.Array, bits: int) -> tuple[Ragged, np.ndarray]:
     The n-grams are words and pairs of words, and a run of punctuation counts as a word.
     """
     words = word_hashes(Ragged.of_bytes(texts), apart=string.punctuation.encode())
-    rows, firsts = np.repeat(np.arange(len(texts)), words.lengths), words.window_starts(2)
+    rows, firsts = words.rows(), words.window_starts(2)
     ngrams = np.concatenate([words.values, paired(words.values[firsts], words.values[firsts + 1])])
     intercept = 1 << bits
     slots = np.concatenate([(ngrams >> (64 - bits)).astype(np.int64), np.full(len(texts), intercept)])

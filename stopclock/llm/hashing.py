@@ -81,11 +81,13 @@ class RollingHash:
         return (sums[self._width :] - sums[: -self._width]) * self._back[: len(sums) - self._width]
 
     def at(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """The hashes of the windows at ascending ``starts`` in bytes of any length."""
-        hashes, done = np.empty(len(starts), np.uint64), 0
+        """The hashes of the windows at ``starts`` in bytes of any length."""
+        order = np.argsort(starts, kind="stable")
+        starts, hashes, done = starts[order], np.empty(len(starts), np.uint64), 0
         while done < len(starts):
             first = starts[done]
             stop = np.searchsorted(starts, first + len(self._back))
-            hashes[done:stop] = self.of_all(data[first : starts[stop - 1] + self._width])[starts[done:stop] - first]
+            strip = self.of_all(data[first : starts[stop - 1] + self._width])
+            hashes[order[done:stop]] = strip[starts[done:stop] - first]
             done = stop
         return hashes

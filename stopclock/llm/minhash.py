@@ -61,9 +61,9 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> Ragged:
     hashes = sequence_hashes(words.values, ranges(words.offsets[:-1], counts), np.repeat(widths, counts))
     for of_one_text in np.split(hashes, np.cumsum(counts)[:-1]):
         of_one_text.sort()
-    offsets = Ragged.of_lengths(hashes, counts).offsets
-    distinct = changes(hashes, np.repeat(np.arange(len(counts)), counts))
-    return Ragged(hashes[distinct], np.searchsorted(distinct, offsets))
+    shingles = Ragged.of_lengths(hashes, counts)
+    distinct = changes(hashes, shingles.rows())
+    return Ragged(hashes[distinct], np.searchsorted(distinct, shingles.offsets))
 
 
 def min_hashes(sets: Ragged, seeds: range) -> np.ndarray:

@@ -24,8 +24,9 @@ MAX_REPEATED_PERCENT = 20
 
 BUCKETS = 1 << 16
 PSEUDO_COUNT = 2.0
-# Text like the trusted text scores about 0 or more, however much or little junk the corpus has.
-MIN_LOG_RATIO = -0.1
+# Text like the trusted text scores about 0 or more, however much or little junk the corpus has. A text
+# fails if its typical n-gram is about 1.5 times as common in the raw corpus as in trusted text, or more.
+MIN_LOG_RATIO = -0.4
 
 # Runs of letters and digits, and runs of other visible characters. Case is kept: shouting is evidence.
 _TOKEN = r"[\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}]+"

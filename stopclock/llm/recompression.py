@@ -17,14 +17,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain, count
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopclock.llm.batches import Ragged, changes, chunks, gaps, merged_spans, ranges
+from stopclock.llm.batches import Ragged, changes, chunks, gaps, list_fields, merged_spans, python_values, ranges
 from stopclock.llm.columns import keyed_texts, with_findings
 from stopclock.llm.exchange import hit_spans, record_type
 from stopclock.llm.hashing import paired, sequence_hashes, word_hashes
@@ -39,7 +39,6 @@ SHARDS_PER_INPUT_PARTITION = 4
 
 _ANCHOR = record_type(1, "row_key")
 _WINDOW = record_type(2, "doc_id", "row_key")
-_SPANS = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
 _RESULT = "doc_id bigint, n_words bigint, n_removed bigint, spans array<struct<start: int, stop: int>>, text string"
 
 
@@ -127,8 +126,7 @@ def _anchor_records(chunk: pa.RecordBatch, window: int) -> np.ndarray:
 def _window_records(chunk: pa.RecordBatch, window: int) -> np.ndarray:
     """A record for each window that starts in one of the revealed spans."""
     words = word_hashes(Ragged.of_bytes(chunk["text"]))
-    rows = np.repeat(np.arange(len(chunk)), chunk["spans"].value_lengths())
-    firsts, stops = (field.to_numpy() for field in chunk["spans"].flatten().flatten())
+    rows, firsts, stops = list_fields(chunk["spans"])
     # Should two texts ever have one row key, each gets the other's spans too, and these may overrun it.
     lengths = np.maximum(np.minimum(stops, words.lengths[rows] - window + 1) - firsts, 0)
     starts, rows = ranges(firsts, lengths), np.repeat(rows, lengths)
@@ -155,14 +153,13 @@ def _mark_later(records: np.ndarray, names: np.ndarray) -> np.ndarray:
 
 
 def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    def cut_text(text: bytes, starts: list[dict[str, int]] | None) -> tuple:
+    def cut_text(text: bytes, spans: list[list[int]]) -> tuple[int, int, bytes]:
         words = text.split()
-        spans = merged_spans({"start": span["start"], "stop": span["stop"] + window - 1} for span in starts or ())
-        kept = list(chain.from_iterable(words[gap] for gap in gaps(spans, len(words))))
-        return len(words), len(words) - len(kept), spans, b" ".join(kept)
+        kept = [words[gap] for gap in gaps(spans, len(words))]
+        return len(words), len(words) - sum(map(len, kept)), b" ".join(b" ".join(run) for run in kept if run)
 
     for chunk in chunks(batches):
-        results = map(cut_text, chunk["text"].cast(pa.binary()).to_pylist(), chunk["spans"].to_pylist())
-        n_words, n_removed, spans, kept = zip(*results)
-        columns = [chunk["doc_id"], n_words, n_removed, pa.array(spans, _SPANS), pa.array(kept, pa.string())]
+        spans = merged_spans(chunk["spans"], longer_by=window - 1)
+        n_words, n_removed, kept = zip(*map(cut_text, python_values(chunk["text"].cast(pa.binary())), spans.lists()))
+        columns = [chunk["doc_id"], n_words, n_removed, spans.to_span_column(), pa.array(kept, pa.string())]
         yield pa.record_batch(columns, ["doc_id", "n_words", "n_removed", "spans", "text"])

@@ -1,12 +1,13 @@
 """Choosing the few suffixes of a corpus that its suffix array has to hold.
 
 A maximal repeat starts with a *window* of ``min_length`` bytes that occurs after two different bytes,
-or twice and once at the start of a text. Two hash filters find all occurrences of such windows:
+or twice and once at the start of a text. Two filters find all occurrences of such windows:
 
 1. Each window has a winnowed k-gram as its anchor. Windows whose anchor occurs once are not repeats.
    The others form *stretches*, and no repeat leaves its stretch. An anchor is *open* if the text
    before it is not the same everywhere.
-2. The windows of open anchors are hashed whole, each with the byte before it.
+2. The windows of open anchors are taken eight at a time, as a *cell*. Cells whose windows have the same
+   bytes in common are compared on the eight bytes before those, and a repeat can start where they fork.
 
 A suffix is cut at the end of its stretch or after ``max_length`` bytes. So that longer repeats are
 still covered in full, every text also asks for a window at regular steps, where a repeat *resumes*.
@@ -22,30 +23,30 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from stopclock.llm.batches import Ragged, chunks, merged_spans, ranges, row_batches
+from stopclock.llm.batches import Ragged, chunks, list_fields, merged_spans, python_values, ranges, row_batches
 from stopclock.llm.hashing import RollingHash
 from stopclock.llm.scratch import settle, temporary_table
 from stopclock.llm.skew import join_counted
 from stopclock.llm.winnowing import select_grams
 
 # In place of the byte before or after a repeat: not the same for all occurrences, or the end of a text.
-DIVERSE = 256
+# UTF-8 has no such byte.
+DIVERSE = 0xFF
 
-_MARKS = "place bigint, hash bigint, before bigint, start int, stop int"
-_STRETCHES = pa.schema(
-    {
-        "doc_id": pa.int64(),
-        "row_key": pa.int64(),
-        "offset": pa.int32(),
-        "left": pa.int16(),
-        "text": pa.binary(),
-        "open": pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32(), "resumes": pa.bool_()})),
-    }
+CELL_WINDOWS = 8
+# A cell that follows this many different contexts is taken to fork at every window, so none is sorted whole.
+MAX_SORTED_CONTEXTS = 1_000
+
+_ANCHORS = "row_key bigint, hash bigint, before bigint, start int, stop int, anchor int"
+_STRETCHES = (
+    "doc_id bigint, row_key bigint, offset int, text binary, "
+    "open array<struct<start: int, stop: int, anchor: int, asks: boolean>>"
 )
+_CELLS = "stretch bigint, hash bigint, before bigint, asked int, last int, present int"
 _SUFFIXES = pa.schema(
     {
         "suffix": pa.binary(),
@@ -66,23 +67,23 @@ class RepeatLengths:
     max_length: int = 1024
 
     def __post_init__(self) -> None:
-        if self.min_length < 1 or self.max_length < 2 * self.min_length:
-            raise ValueError("min_length must be positive, and max_length at least twice as large.")
+        if self.min_length < CELL_WINDOWS or self.max_length < 2 * self.min_length:
+            raise ValueError(f"min_length must be at least {CELL_WINDOWS}, and max_length at least twice as large.")
 
     @property
     def gram(self) -> int:
         """The bytes of an anchor."""
-        return max(1, self.min_length // 3)
+        return self.min_length // 3
 
     @property
     def grams_per_window(self) -> int:
         """The k-grams that a window chooses its anchor from."""
         return self.min_length - self.gram + 1
 
-    def resumes(self, start: np.ndarray | int, stop: np.ndarray | int) -> np.ndarray | bool:
-        """Whether a text asks for the first of an anchor's windows, because they include a step."""
+    def asks(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """Whether a text asks for the first of an anchor's windows, because they include its start or a step."""
         step = self.max_length - self.min_length - self.grams_per_window + 1
-        return (start - 1) // step != (stop - 1) // step
+        return (starts - 1) // step != (stops - 1) // step
 
 
 @contextmanager
@@ -92,93 +93,136 @@ def chosen_suffixes(texts: DataFrame, lengths: RepeatLengths) -> Iterator[DataFr
     Each has its ``positions`` in the document and the byte to its ``left``. There is more than one
     position where a stretch has the same cut suffix several times, as periodic text does.
     """
-    with temporary_table(texts.mapInArrow(partial(_anchor_marks, lengths=lengths), _MARKS)) as anchors:
-        shared = settle(_repeated_marks(anchors, only_open=False))
-    suspects = texts.join(shared.withColumnRenamed("place", "row_key"), "row_key")
-    cut_out = suspects.mapInArrow(partial(_stretches, lengths=lengths), from_arrow_schema(_STRETCHES))
-    with temporary_table(cut_out.withColumn("place", F.xxhash64("row_key", "offset"))) as stretches:
-        windows = stretches.mapInArrow(partial(_window_marks, lengths=lengths), _MARKS)
-        starts = settle(_repeated_marks(windows, only_open=True))
-        chosen = stretches.join(starts, "place")
+    with temporary_table(texts.mapInArrow(partial(_anchors, lengths=lengths), _ANCHORS)) as anchors:
+        suspects = texts.join(settle(_shared_anchors(anchors)), "row_key")
+    cut_out = suspects.mapInArrow(partial(_stretches, lengths=lengths), _STRETCHES)
+    with temporary_table(cut_out.withColumn("stretch", F.xxhash64("row_key", "offset"))) as stretches:
+        forks = settle(_forks(stretches.mapInArrow(partial(_cells, lengths=lengths), _CELLS)))
+        chosen = stretches.join(forks, "stretch")
         yield chosen.mapInArrow(partial(_suffixes, lengths=lengths), from_arrow_schema(_SUFFIXES))
 
 
-def _repeated_marks(marks: DataFrame, only_open: bool) -> DataFrame:
-    """For each place, the ``spans`` of its marks whose hash is repeated. A null ``before`` differs from all."""
+def _shared_anchors(anchors: DataFrame) -> DataFrame:
+    """For each text, the windows of those anchors that occur again. A null ``before`` differs from all."""
     is_open = (F.count("before") < F.count("*")) | (F.min("before") != F.max("before"))
-    hashes = marks.groupBy("hash").agg(F.count("*").alias("n_rows"), is_open.alias("open"))
-    wanted = hashes.where("n_rows > 1 AND open" if only_open else "n_rows > 1")
-    repeated = join_counted(marks.drop("before"), wanted, "hash", spread_by="place")
-    return repeated.groupBy("place").agg(F.collect_set(F.struct("start", "stop", "open")).alias("spans"))
+    hashes = anchors.groupBy("hash").agg(F.count("*").alias("n_rows"), is_open.alias("open"))
+    shared = join_counted(anchors.drop("before"), hashes.where("n_rows > 1"), "hash", spread_by="row_key")
+    return shared.groupBy("row_key").agg(F.collect_set(F.struct("start", "stop", "anchor", "open")).alias("anchors"))
+
+
+def _forks(cells: DataFrame) -> DataFrame:
+    """For each stretch, the ``starts`` of the windows at which equal cells fork or that one of them asks for.
+
+    Bit i of a mask stands for the window that starts i bytes before a cell's last. The nearest byte
+    of a context is its most significant, so contexts fork where neighbours in order first differ.
+    """
+    contexts = cells.groupBy("hash", "before").agg(F.count("*").alias("n_rows"), F.bit_or("asked").alias("asked"))
+    totals = contexts.groupBy("hash").agg(F.sum("n_rows").alias("n_rows"), F.bit_or("asked").alias("asked"))
 
+    order = Window.partitionBy("hash").orderBy("before")
+    ranked = contexts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= MAX_SORTED_CONTEXTS)
+    differing = F.col("before").bitwiseXOR(F.lag("before").over(order))
+    fork = F.call_function("shiftleft", F.lit(1), ((16 - F.length(F.hex(differing))) / 2).cast("int"))
+    masks = ranked.withColumn("fork", F.when(F.col("rank") == MAX_SORTED_CONTEXTS, -1).otherwise(fork))
+    forks = totals.where("n_rows > 1").join(masks.groupBy("hash").agg(F.bit_or("fork").alias("forks")), "hash")
+    wanted = forks.selectExpr("hash", "n_rows", "asked | coalesce(forks, 0) AS wanted").where("wanted != 0")
 
-def _anchor_marks(batches: Iterator[pa.RecordBatch], lengths: RepeatLengths) -> Iterator[pa.RecordBatch]:
+    chosen = join_counted(cells.drop("before", "asked"), wanted, "hash", spread_by="stretch")
+    windows = chosen.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(CELL_WINDOWS - 1))))
+    starts = windows.where("getbit(wanted & present, bit) = 1").groupBy("stretch")
+    return starts.agg(F.collect_set(F.col("last") - F.col("bit")).alias("starts"))
+
+
+def _anchors(batches: Iterator[pa.RecordBatch], lengths: RepeatLengths) -> Iterator[pa.RecordBatch]:
     """Each anchor with its windows, and a hash of the text that holds the byte before any such window."""
     reach = lengths.grams_per_window
     context = RollingHash(reach)
     for chunk in chunks(batches):
         texts = Ragged.of_bytes(chunk["text"])
-        anchors = select_grams(texts, lengths.gram, reach)
-        origins = texts.offsets[anchors.rows]
-        starts, stops = anchors.first_windows - origins, anchors.last_windows - origins + 1
-        before = context.at(texts.values, np.maximum(anchors.positions - reach, 0))
-        always_open = (anchors.positions - origins < reach) | lengths.resumes(starts, stops)
-        yield _marks(chunk["row_key"].to_numpy()[anchors.rows], anchors.hashes, before, always_open, starts, stops)
-
-
-def _window_marks(batches: Iterator[pa.RecordBatch], lengths: RepeatLengths) -> Iterator[pa.RecordBatch]:
-    """Each window of an open anchor, with the byte before it."""
-    whole = RollingHash(lengths.min_length)
-    for chunk in chunks(batches):
-        texts = Ragged.of_bytes(chunk["text"])
-        firsts, stops, resumes = (field.to_numpy(zero_copy_only=False) for field in chunk["open"].flatten().flatten())
-        counts = stops - firsts
-        rows = np.repeat(np.repeat(np.arange(len(chunk)), chunk["open"].value_lengths()), counts)
-        starts = ranges(firsts, counts)
-        positions = texts.offsets[rows] + starts
-        before = np.where(starts > 0, texts.values[positions - 1], chunk["left"].to_numpy()[rows])
-        always_open = (before == DIVERSE) | (starts == np.repeat(np.where(resumes, firsts, -1), counts))
-        hashes = whole.at(texts.values, positions)
-        yield _marks(chunk["place"].to_numpy()[rows], hashes, before, always_open, starts, starts + 1)
-
-
-def _marks(
-    places: np.ndarray, hashes: np.ndarray, before: np.ndarray, always_open: np.ndarray, *span: np.ndarray
-) -> pa.RecordBatch:
-    columns = [places, hashes.view(np.int64), pa.array(before.astype(np.int64), mask=always_open)]
-    return pa.record_batch(
-        [*columns, *(edge.astype(np.int32) for edge in span)], ["place", "hash", "before", "start", "stop"]
-    )
+        rows, positions, hashes, firsts, lasts = select_grams(texts, lengths.gram, reach)
+        starts, stops, anchors = ((each - texts.offsets[rows]).astype(np.int32) for each in (firsts, lasts + 1, positions))
+        before = context.at(texts.values, np.maximum(positions - reach, 0)).view(np.int64)
+        yield pa.record_batch(
+            {
+                "row_key": chunk["row_key"].take(rows),
+                "hash": hashes.view(np.int64),
+                "before": pa.array(before, mask=(anchors < reach) | lengths.asks(starts, stops)),
+                "start": starts,
+                "stop": stops,
+                "anchor": anchors,
+            }
+        )
 
 
 def _stretches(batches: Iterator[pa.RecordBatch], lengths: RepeatLengths) -> Iterator[pa.RecordBatch]:
-    def stretches_of(document: dict) -> Iterator[tuple]:
-        text = document["text"].encode()
-        opened = sorted(((span["start"], span["stop"]) for span in document["spans"] if span["open"]), reverse=True)
-        for first, end in merged_spans(document["spans"]):
-            inside = []
-            while opened and opened[-1][0] < end:
-                start, stop = opened.pop()
-                inside.append((start - first, stop - first, lengths.resumes(start, stop)))
-            if inside:
-                left, stretch = text[first - 1] if first else DIVERSE, text[first : end + lengths.min_length - 1]
-                yield document["doc_id"], document["row_key"], first, left, stretch, inside
-
+    """Each stretch with the eight bytes before it, from ``offset`` on, and with its open anchors."""
+    padding = bytes([DIVERSE]) * CELL_WINDOWS
     for chunk in chunks(batches):
-        yield from row_batches((row for document in chunk.to_pylist() for row in stretches_of(document)), _STRETCHES)
+        merged = merged_spans(chunk["anchors"])
+        rows, (firsts, ends) = merged.rows(), merged.values.T
+        texts = [padding + text for text in python_values(chunk["text"].cast(pa.binary()))]
+        tail = CELL_WINDOWS + lengths.min_length - 1
+        pieces = [texts[row][first : end + tail] for row, first, end in zip(*map(np.ndarray.tolist, (rows, firsts, ends)))]
+
+        owners, starts, stops, anchors, is_open = list_fields(chunk["anchors"])
+        places = (owners << 32) + starts
+        # Should two texts ever have one row key, each gets the other's anchors too, and these may overrun it.
+        inside = stops + tail <= np.array(list(map(len, texts)))[owners]
+        picked = np.flatnonzero(is_open & inside)
+        picked = picked[np.argsort(places[picked])]
+        homes = np.searchsorted((rows << 32) + firsts, places[picked], side="right") - 1
+        offsets = firsts - CELL_WINDOWS
+        fields = [*(each[picked] - offsets[homes] for each in (starts, stops, anchors)), lengths.asks(starts, stops)[picked]]
+        opened = pa.ListArray.from_arrays(
+            np.searchsorted(homes, np.arange(len(rows) + 1)).astype(np.int32),
+            pa.StructArray.from_arrays(fields, ["start", "stop", "anchor", "asks"]),
+        )
+        columns = [chunk["doc_id"].take(rows), chunk["row_key"].take(rows), offsets, pieces, opened]
+        yield pa.record_batch(columns, ["doc_id", "row_key", "offset", "text", "open"])
+
+
+def _cells(batches: Iterator[pa.RecordBatch], lengths: RepeatLengths) -> Iterator[pa.RecordBatch]:
+    """The cells of open anchors. They are counted back from the anchor, so equal windows lie in equal cells."""
+    common = RollingHash(lengths.min_length - CELL_WINDOWS + 1)
+    bits = np.arange(CELL_WINDOWS)
+    for chunk in chunks(batches):
+        texts = Ragged.of_bytes(chunk["text"])
+        fields = _, starts, stops, anchors, _ = list_fields(chunk["open"])
+        nearest = (anchors - stops + 1) // CELL_WINDOWS
+        counts = (anchors - starts) // CELL_WINDOWS - nearest + 1
+        rows, starts, stops, anchors, asks = (np.repeat(field, counts) for field in fields)
+        lasts = anchors - CELL_WINDOWS * ranges(nearest, counts)
+        positions, windows = texts.offsets[rows] + lasts, lasts[:, None] - bits
+        present = (windows >= starts[:, None]) & (windows < stops[:, None])
+        asked = (windows == starts[:, None]) & asks[:, None]
+        yield pa.record_batch(
+            {
+                "stretch": chunk["stretch"].take(rows),
+                "hash": common.at(texts.values, positions).view(np.int64),
+                "before": texts.values[positions[:, None] - CELL_WINDOWS + bits].view("<i8").ravel(),
+                "asked": np.packbits(asked, bitorder="little").astype(np.int32),
+                "last": lasts.astype(np.int32),
+                "present": np.packbits(present, bitorder="little").astype(np.int32),
+            }
+        )
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch], lengths: RepeatLengths) -> Iterator[pa.RecordBatch]:
-    def suffixes_of(stretch: dict) -> Iterator[tuple]:
-        text, starts_of = stretch["text"], defaultdict(list)
-        for span in stretch["spans"]:
-            starts_of[text[span["start"] : span["start"] + lengths.max_length]].append(span["start"])
-        resuming = {span["start"] for span in stretch["open"] if span["resumes"]}
-        for suffix, starts in starts_of.items():
-            lefts = {text[start - 1] if start else stretch["left"] for start in starts}
-            left = lefts.pop() if len(lefts) == 1 else DIVERSE
-            positions = sorted(stretch["offset"] + start for start in starts)
-            yield suffix, left, not resuming.isdisjoint(starts), stretch["doc_id"], stretch["row_key"], positions
+    def suffixes_in(chunk: pa.RecordBatch) -> Iterator[tuple]:
+        chosen = Ragged.of_lists(chunk["starts"])
+        rows, firsts, _, _, asks = list_fields(chunk["open"])
+        asked = Ragged.of_lengths(firsts[asks], np.bincount(rows[asks], minlength=len(chunk)))
+        columns = (python_values(chunk[name]) for name in ("doc_id", "row_key", "offset", "text"))
+        for doc_id, row_key, offset, text, starts, resuming in zip(*columns, chosen.lists(), map(set, asked.lists())):
+            starts_of = defaultdict(list)
+            for start in sorted(starts):
+                if start + lengths.min_length <= len(text):
+                    starts_of[text[start : start + lengths.max_length]].append(start)
+            for suffix, same in starts_of.items():
+                left = text[same[0] - 1]
+                if len(same) > 1 and any(text[start - 1] != left for start in same):
+                    left = DIVERSE
+                yield suffix, left, not resuming.isdisjoint(same), doc_id, row_key, [offset + start for start in same]
 
     for chunk in chunks(batches):
-        yield from row_batches((row for stretch in chunk.to_pylist() for row in suffixes_of(stretch)), _SUFFIXES)
+        yield from row_batches(suffixes_in(chunk), _SUFFIXES)

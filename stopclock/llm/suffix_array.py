@@ -13,7 +13,7 @@ last suffix, a block therefore reports its part of the interval, and the parts a
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
@@ -24,8 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from stopclock.llm.batches import chunks, gaps, merged_spans, row_batches
-from stopclock.llm.columns import keyed_texts, row_key, text_or_empty, with_findings
+from stopclock.llm.batches import Ragged, chunks, gaps, merged_spans, python_values, row_batches
+from stopclock.llm.columns import keyed_texts, row_key, with_findings
 from stopclock.llm.repeat_starts import DIVERSE, RepeatLengths, chosen_suffixes
 from stopclock.llm.scratch import settle
 from stopclock.llm.skew import shuffle_partitions
@@ -52,7 +52,6 @@ _INTERVAL = pa.struct(
     }
 )
 _TREE = pa.schema({"leaf": _LEAF, "interval": _INTERVAL})
-_CUT = pa.struct({"spans": pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32()})), "kept": pa.binary()})
 
 
 @dataclass(frozen=True)
@@ -114,7 +113,8 @@ class Repeats:
         """
         rows = documents.select(F.struct("*").alias("document"), F.col("doc_id").cast("bigint"), row_key())
         changed = F.col("spans").isNotNull()
-        kept = _cut(F.when(changed, text_or_empty("document.text")), whole_characters=True)["kept"].cast("string")
+        cut = _cut(F.when(changed, F.col("document.text")).otherwise(""), whole_characters=True)
+        kept = cut["kept"].cast("string")
         cuts = with_findings(rows, self._spans()).withColumn("kept", kept).where(~changed | (F.col("kept") != ""))
         text = F.when(changed, F.col("kept")).otherwise(F.col("document.text"))
         return cuts.select(F.col("document").withField("text", text).alias("document")).select("document.*")
@@ -141,10 +141,10 @@ class _Suffix(NamedTuple):
     resumes: bool = False
     doc_id: int | None = None
     row_key: int = 0
-    positions: tuple[int, ...] = ()
+    positions: Sequence[int] = ()
 
 
-@dataclass
+@dataclass(slots=True)
 class _Interval:
     """The suffixes from rank ``first`` on that share ``length`` bytes, as far as they have been read."""
 
@@ -162,8 +162,10 @@ class _Interval:
 
 
 def _scan(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator[pa.RecordBatch]:
-    columns = (chunk.to_pydict().values() for chunk in chunks(batches, "suffix"))
-    suffixes = chain.from_iterable(map(_Suffix, *values) for values in columns)
+    def suffixes_in(chunk: pa.RecordBatch) -> Iterator[_Suffix]:
+        return map(_Suffix, *map(python_values, chunk.columns[:-1]), Ragged.of_lists(chunk["positions"]).lists())
+
+    suffixes = chain.from_iterable(map(suffixes_in, chunks(batches, "suffix")))
     return row_batches(_walk_intervals(suffixes, min_length), _TREE)
 
 
@@ -227,15 +229,14 @@ def _added_up(parts: DataFrame) -> DataFrame:
 def _cut(text: Column, whole_characters: bool) -> Column:
     """The column ``spans`` merged, and the bytes of ``text`` outside them."""
 
-    def cut_one(data: bytes | None, repeats: list[dict[str, int]] | None) -> tuple | None:
-        if data is None:
-            return None
-        spans = merged_spans(repeats)
+    def outside(data: bytes, spans: list[list[int]]) -> bytes:
         pieces = (data[gap] for gap in gaps(spans, len(data)))
-        return spans, b"".join(piece.decode(errors="ignore").encode() if whole_characters else piece for piece in pieces)
+        return b"".join(piece.decode(errors="ignore").encode() if whole_characters else piece for piece in pieces)
 
     @F.arrow_udf("spans array<struct<start: int, stop: int>>, kept binary")
-    def cut_repeats(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array((cut_one(data.as_py(), repeats.as_py()) for data, repeats in zip(texts, spans)), _CUT)
+    def cut_repeats(texts: pa.Array, repeats: pa.Array) -> pa.Array:
+        spans = merged_spans(repeats)
+        kept = pa.array(map(outside, (data.as_py() for data in texts), spans.lists()), pa.binary())
+        return pa.StructArray.from_arrays([spans.to_span_column(), kept], ["spans", "kept"])
 
     return cut_repeats(text.cast("binary"), "spans")

@@ -1,8 +1,8 @@
 """Byte-level BPE encoding and decoding, with the merges done by Spark's higher-order functions.
 
-Encoding needs no shuffle. A task splits its texts into words and numbers the distinct ones. Spark
-folds the ranked merges over the bytes of each distinct word, looking pairs up in a literal map, and
-the task then strings each text's ids together from those of its words.
+Encoding needs no shuffle. Spark splits the texts into words, and a task numbers the distinct words
+of each batch of some ten thousand texts. Spark folds the ranked merges over the bytes of each distinct
+word, looking pairs up in a literal map, and the task then strings each text's ids together.
 """
 
 from __future__ import annotations
@@ -10,38 +10,48 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-from collections import defaultdict
-from collections.abc import Iterator, Mapping
+import sys
+import unicodedata
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import count, islice
+from functools import cache, partial
+from itertools import groupby, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from stopclock.llm.batches import Ragged, chunks, ranges
-from stopclock.llm.columns import concatenated, constant, let, text_or_empty
+from stopclock.llm.batches import Ragged, changes, ranges
+from stopclock.llm.columns import constant, let, text_or_empty
 
 # How the public 50k byte-level vocabularies cut a text into words before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
+MAX_VOCABULARY_SIZE = 2_000_000
 
-# A task forgets its words and starts anew when they exceed this many bytes.
-MAX_REMEMBERED_BYTES = 8 * 1024**2
 # The fold is quadratic in a word's length, so a longer word is merged with a heap before it.
 MAX_FOLDED_BYTES = 512
 
-_BUCKET_STRIDE = 40_503
-_NUMBERED = "doc_ids array<bigint>, texts array<array<int>>, known_words int, new_words array<array<int>>"
+_WORDS_PER_ROW = 1 << 16
+_BUCKET_STRIDE = 1021
+# A row carries either some distinct words, from number ``first_word`` on, or some texts as word numbers.
+_NUMBERED = pa.schema(
+    {
+        "first_word": pa.int32(),
+        "words": pa.list_(pa.list_(pa.int32())),
+        "doc_ids": pa.list_(pa.int64()),
+        "texts": pa.list_(pa.list_(pa.int32())),
+    }
+)
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Byte pieces with their ranks, and the pattern that cuts a text into words. A rank is also an id."""
+    """Byte pieces with their ranks, and the Java pattern that cuts a text into words. A rank is also an id."""
 
     ranks: Mapping[bytes, int]
     pattern: str = SPLIT_PATTERN
@@ -49,6 +59,8 @@ class Vocabulary:
     def __post_init__(self) -> None:
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a piece for each of the 256 bytes.")
+        if min(self.ranks.values()) < 0 or self.size > MAX_VOCABULARY_SIZE:
+            raise ValueError(f"Ranks must lie from 0 to below {MAX_VOCABULARY_SIZE}.")
 
     @classmethod
     def read(cls, path: str | None = None, pattern: str = SPLIT_PATTERN) -> Vocabulary:
@@ -71,110 +83,127 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     ids, and texts and words may be of any length. Rows are handled one by one, so repeated rows and
     null ids stay. Other columns are ignored.
     """
-    texts = documents.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
-    numbered = texts.mapInArrow(partial(_number_words, vocabulary=vocabulary), _NUMBERED)
-    rank_map = _rank_map(vocabulary)
-    merged = F.transform("new_words", lambda word: _fold_merges(word, rank_map, vocabulary.size))
-    return numbered.withColumn("new_words", merged).mapInArrow(_spell_out, "doc_id bigint, token_ids array<int>")
+    words = F.regexp_extract_all(text_or_empty(), F.lit(_for_java(vocabulary.pattern)), 0)
+    split = documents.select(F.col("doc_id").cast("bigint"), words.alias("words"))
+    numbered = split.mapInArrow(partial(_number_words, ranks=vocabulary.ranks), from_arrow_schema(_NUMBERED))
+
+    def merge_all(rank_map: Column) -> Column:
+        return F.transform("words", lambda word: _fold_merges(word, rank_map, vocabulary.size))
+
+    merged = numbered.withColumn("words", let(_rank_map(vocabulary), merge_all))
+    return merged.mapInArrow(_spell_out, "doc_id bigint, token_ids array<int>")
 
 
 def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
     """The bytes that an array of ids stands for. Null gives null; a null or unknown id adds nothing."""
-    pieces = [""] * vocabulary.size
+    pieces = [b""] * vocabulary.size
     for piece, rank in vocabulary.ranks.items():
-        pieces[rank] = base64.b64encode(piece).decode()
-    by_id = constant(pieces, "array<binary>").cast("array<string>")
-    return concatenated(F.transform(token_ids, lambda token: F.get(by_id, token)))
+        pieces[rank] = piece
+    return spell(token_ids, pieces)
+
+
+def spell(token_ids: Column | str, pieces: Sequence[bytes]) -> Column:
+    """The binary piece of each id, concatenated."""
+    # Spark joins only strings in linear time. It does not look into their bytes, which need not be UTF-8.
+    by_id = constant([base64.b64encode(piece).decode() for piece in pieces], "array<binary>").cast("array<string>")
+    return F.array_join(F.transform(token_ids, lambda token: F.get(by_id, token)), "").cast("binary")
+
+
+@cache
+def _for_java(pattern: str) -> str:
+    """The pattern with Unicode white space, and with the letters and numbers that are newer than the JVM."""
+    for kind in "LN":
+        runs = groupby(range(sys.maxunicode + 1), lambda point: unicodedata.category(chr(point))[0] == kind)
+        spans = "".join(rf"\x{{{run[0]:x}}}-\x{{{run[-1]:x}}}" for run in (list(run) for inside, run in runs if inside))
+        pattern = pattern.replace(rf"\p{{{kind}}}", rf"[\p{{{kind}}}[\p{{Cn}}&&[{spans}]]]")
+    return f"(?U){pattern}"
 
 
 def _rank_map(vocabulary: Vocabulary) -> Column:
-    """The rank of every pair of ids whose bytes form a piece.
+    """For every pair of ids whose bytes form a piece: that piece's rank less the vocabulary's size.
 
     Spark searches a map entry by entry, so the literal is cut into one small map per bucket. A
     bucket and a left id determine the right id, and the left id is therefore the whole key.
     """
-    ranks = vocabulary.ranks
-    buckets: list[dict[int, int]] = [{} for _ in range(vocabulary.size)]
+    ranks, size = vocabulary.ranks, vocabulary.size
+    buckets: list[dict[int, int]] = [{} for _ in range(size)]
     for piece, rank in ranks.items():
         for cut in range(1, len(piece)):
             left, right = ranks.get(piece[:cut]), ranks.get(piece[cut:])
             if left is not None and right is not None:
-                buckets[(left * _BUCKET_STRIDE + right) % len(buckets)][left] = rank
+                buckets[(left * _BUCKET_STRIDE + right) % size][left] = rank - size
     return constant(buckets, "array<map<string, int>>").cast("array<map<int, int>>")
 
 
-def _fold_merges(word: Column, rank_map: Column, buckets: int) -> Column:
-    """The ids of a word after all merges. Each step of the fold makes the best merge that is left."""
-
-    def pair_ranks(ids: Column) -> Column:
-        def rank_with_next(left: Column, index: Column) -> Column:
-            bucket = (left.cast("bigint") * _BUCKET_STRIDE + F.get(ids, index + 1)) % buckets
-            return F.get(rank_map, bucket.cast("int"))[left]
+def _fold_merges(word: Column, rank_map: Column, size: int) -> Column:
+    """The ids of a word after all merges. Each step of the fold makes the best merge that is left.
 
-        return F.transform(ids, rank_with_next)
+    The state has a *seam* before and after each id: the map's entry for the pair that meets there,
+    or null. Entries are negative, so the state's minimum is the best seam, and a merge has to look
+    up only the two seams beside it.
+    """
 
-    def state(ids: Column, finished: bool) -> Column:
-        return F.struct(ids.alias("ids"), F.lit(finished).alias("finished"))
+    def seam(left: Column, right: Column) -> Column:
+        return rank_map[(left * _BUCKET_STRIDE + right) % size][left]
 
-    def merge_best(ids: Column, ranks: Column) -> Column:
-        def merge_at(place: Column) -> Column:
-            before, after = F.slice(ids, 1, place - 1), F.slice(ids, place + 2, F.size(ids))
-            merged = F.concat(before, F.array(F.get(ranks, place - 1)), after)
-            return F.when(place.isNull(), state(ids, True)).otherwise(state(merged, False))
+    def merge_at(state: Column, place: Column) -> Column:
+        def with_seams(merged: Column) -> Column:
+            return F.array(seam(F.get(state, place - 4), merged), merged, seam(merged, F.get(state, place + 2)))
 
-        return let(F.array_position(ranks, F.array_min(ranks)).cast("int"), merge_at)
+        middle = let(F.element_at(state, place) + size, with_seams)
+        return F.concat(F.slice(state, 1, place - 3), middle, F.slice(state, place + 3, F.size(state)))
 
-    def step(current: Column, _: Column) -> Column:
-        advanced = let(pair_ranks(current["ids"]), lambda ranks: merge_best(current["ids"], ranks))
-        return F.when(current["finished"], current).otherwise(advanced)
+    def step(state: Column, _: Column) -> Column:
+        best = F.array_position(state, F.array_min(state)).cast("int")
+        return F.when(F.array_min(state) >= 0, state).otherwise(let(best, partial(merge_at, state)))
 
-    return F.aggregate(word, state(word, False), step, lambda final: final["ids"])
+    seamed = F.transform(word, lambda byte, index: F.array(seam(F.get(word, index - 1), byte), byte))
+    return F.aggregate(word, F.flatten(seamed), step, lambda state: F.array_compact(state))
 
 
-def _number_words(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
-    """One row per chunk: its texts as word numbers, and the unmerged ids of the words that are new."""
-    split = regex.compile(vocabulary.pattern)
-    if split.groups:
-        raise ValueError("The split pattern must not have capturing groups.")
-    ranks = vocabulary.ranks
-    id_of_byte = [ranks[bytes([byte])] for byte in range(256)]
+def _number_words(batches: Iterator[pa.RecordBatch], ranks: Mapping[bytes, int]) -> Iterator[pa.RecordBatch]:
+    """For each batch, rows of its distinct words as unmerged ids, and then rows of its texts."""
 
-    def unmerged(word: bytes) -> list[int]:
-        if word in ranks:
-            return [ranks[word]]
-        return [id_of_byte[byte] for byte in word] if len(word) <= MAX_FOLDED_BYTES else _merge_by_heap(word, ranks)
+    def row(first_word: int | None, **lists: pa.Array) -> pa.RecordBatch:
+        nested = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in lists.items()}
+        return pa.record_batch(dict.fromkeys(_NUMBERED.names, [None]) | nested | {"first_word": [first_word]}, schema=_NUMBERED)
 
-    numbers, remembered = defaultdict(count().__next__), 0
-    for chunk in chunks(batches):
-        if remembered > MAX_REMEMBERED_BYTES:
-            numbers, remembered = defaultdict(count().__next__), 0
-        known = len(numbers)
-        words = (split.findall(text, concurrent=False) for text in chunk["text"].to_pylist())
-        texts = [np.fromiter(map(numbers.__getitem__, each), np.int32, len(each)) for each in words]
-        new_words = [word.encode() for word in islice(reversed(numbers), len(numbers) - known)][::-1]
-        remembered += sum(map(len, new_words))
-        nested = pa.list_(pa.list_(pa.int32()))
-        yield pa.record_batch(
-            {
-                "doc_ids": pa.ListArray.from_arrays([0, len(chunk)], chunk["doc_id"]),
-                "texts": pa.array([texts], nested),
-                "known_words": pa.array([known], pa.int32()),
-                "new_words": pa.array([list(map(unmerged, new_words))], nested),
-            }
-        )
+    for batch in batches:
+        numbered = batch["words"].flatten().dictionary_encode()
+        for first in range(0, len(numbered.dictionary), _WORDS_PER_ROW):
+            yield row(first, words=_unmerged(numbered.dictionary.slice(first, _WORDS_PER_ROW).cast(pa.binary()), ranks))
+        texts = Ragged.of_lengths(numbered.indices.to_numpy(), batch["words"].value_lengths().to_numpy())
+        numbers = texts.to_arrow()
+        for start, stop in pairwise([*changes(texts.offsets[1:] // _WORDS_PER_ROW), len(batch)]):
+            yield row(None, doc_ids=batch["doc_id"][start:stop], texts=numbers[start:stop])
+
+
+def _unmerged(words: pa.Array, ranks: Mapping[bytes, int]) -> pa.Array:
+    """The id of each byte of each word. Words that are pieces, and those too long to fold, come finished."""
+    data = Ragged.of_bytes(words)
+    id_of_byte = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
+    plain = Ragged(id_of_byte[data.values], data.offsets).to_arrow()
+    is_piece = pc.is_in(words, pa.array(ranks.keys(), pa.binary())).to_numpy(zero_copy_only=False)
+    special = np.flatnonzero(is_piece | (data.lengths > MAX_FOLDED_BYTES))
+    finished = [[ranks[word]] if word in ranks else _merge_by_heap(word, ranks) for word in words.take(special).tolist()]
+    order = np.arange(len(words))
+    order[special] = len(words) + np.arange(len(special))
+    return pa.concat_arrays([plain, pa.array(finished, plain.type)]).take(order)
 
 
 def _spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace word numbers by ids. Chunks arrive in the order in which this task numbered them."""
-    ids, lengths = np.empty(0, np.int32), np.empty(0, np.int64)
-    for batch in batches:
-        for doc_ids, texts, known, new_words in zip(*batch.columns):
-            added, numbers = Ragged.of_lists(new_words.values), Ragged.of_lists(texts.values)
-            lengths = lengths[: known.as_py()]
-            ids = np.concatenate([ids[: lengths.sum()], added.values])
-            lengths = np.concatenate([lengths, added.lengths])
-            starts, sizes = (np.cumsum(lengths) - lengths)[numbers.values], lengths[numbers.values]
-            by_word = Ragged.of_lengths(ids[ranges(starts, sizes)], sizes)
+    """Replace word numbers by ids. Rows arrive in the order in which this task made them."""
+    known = Ragged(np.empty(0, np.int32), np.zeros(1, np.int64))
+    for first_word, words, doc_ids, texts in (row for batch in batches for row in zip(*batch.columns)):
+        if words.is_valid:
+            added, offsets = Ragged.of_lists(words.values), known.offsets[: first_word.as_py() + 1]
+            ids = np.concatenate([known.values[: offsets[-1]], added.values])
+            known = Ragged(ids, np.concatenate([offsets[:-1], offsets[-1] + added.offsets]))
+        else:
+            numbers = Ragged.of_lists(texts.values)
+            starts = known.offsets[numbers.values]
+            sizes = known.offsets[numbers.values + 1] - starts
+            by_word = Ragged.of_lengths(known.values[ranges(starts, sizes)], sizes)
             by_text = Ragged(by_word.values, by_word.offsets[numbers.offsets])
             yield pa.record_batch({"doc_id": doc_ids.values, "token_ids": by_text.to_arrow()})
 

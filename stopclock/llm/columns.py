@@ -40,11 +40,6 @@ def constant(value: list, sql_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), sql_type)
 
 
-def concatenated(pieces: Column) -> Column:
-    """An array of binary pieces as one binary value, in linear time. Pieces need not be valid UTF-8."""
-    return F.array_join(pieces.cast("array<string>"), "").cast("binary")
-
-
 def row_key() -> Column:
     """A hash of id and text, which tells apart documents whose ids are equal or null."""
     return F.xxhash64(F.col("doc_id").cast("bigint"), text_or_empty()).alias("row_key")

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import struct
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopclock.llm import bpe, warc
 from stopclock.llm.classifier import QualityClassifier
-from stopclock.llm.columns import concatenated
 from stopclock.llm.jaccard_join import JaccardJoin
 from stopclock.llm.mixing import Mix, cyclic_weights
 from stopclock.llm.quality_rules import QualityRules, labelled_good
@@ -22,8 +19,7 @@ from stopclock.workspace import new_folder
 def token_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
     """Each document's number of BPE tokens, with digests of its ids and of the bytes that they decode to."""
     vocabulary = bpe.Vocabulary.read(rank_file)
-    little_endian = F.lit(struct.pack(f"<{vocabulary.size}I", *range(vocabulary.size)))
-    id_bytes = concatenated(F.transform("token_ids", lambda token: F.substring(little_endian, 4 * token + 1, 4)))
+    id_bytes = bpe.spell("token_ids", [token.to_bytes(4, "little") for token in range(vocabulary.size)])
     return bpe.encode(read_documents(spark, data_dir), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),

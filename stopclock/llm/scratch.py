@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from stopclock.sources.filesystem import file_system, hadoop_path
 from stopclock.workspace import materialize, new_folder
 
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 @contextmanager
 def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
@@ -17,7 +19,8 @@ def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
     try:
-        rows.write.option("compression", "zstd").parquet(folder)
+        with prompt_shuffle_cleanup(spark):
+            rows.write.option("compression", "zstd").parquet(folder)
         yield spark.read.schema(rows.schema).parquet(folder)
     finally:
         written = hadoop_path(spark, folder)
@@ -25,11 +28,22 @@ def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """Store the small result of large shuffles, and let Spark drop the files of those shuffles.
+    """Store the small result of large shuffles, and let Spark drop the files of those shuffles."""
+    with prompt_shuffle_cleanup(rows.sparkSession):
+        return materialize(rows)
+
+
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark drops a query's shuffle files when it ends, not at some later garbage collection.
 
-    Spark's cleaner notices an unused shuffle only after a garbage collection, and by default asks
-    for one every half hour.
+    A session that has the setting already keeps its own choice.
     """
-    stored = materialize(rows)
-    rows.sparkSession._jvm.System.gc()
-    return stored
+    if spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(SHUFFLE_CLEANUP_SETTING)

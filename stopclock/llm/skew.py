@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stopclock.llm.scratch import prompt_shuffle_cleanup
 from stopclock.workspace import materialize_measured
 
 SLICES_PER_PARTITION = 4
@@ -23,7 +24,8 @@ def join_counted(rows: DataFrame, groups: DataFrame, key: str, spread_by: str) -
     the group rows of such keys are repeated. The list of cut keys is broadcast: since counts sum to
     the total, it has fewer than :data:`SLICES_PER_PARTITION` rows per shuffle partition.
     """
-    groups, measured = materialize_measured(groups, total=F.coalesce(F.sum("n_rows"), F.lit(0)))
+    with prompt_shuffle_cleanup(rows.sparkSession):
+        groups, measured = materialize_measured(groups, total=F.coalesce(F.sum("n_rows"), F.lit(0)))
     most_slices = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     slices = F.ceil(F.col("n_rows") / max(MIN_ROWS_PER_SLICE, measured["total"] / most_slices))
     hot = groups.where(slices > 1).select(key, slices.alias("_slices"))

@@ -61,22 +61,26 @@ class Mix:
 
     def allocate(self, documents: DataFrame) -> DataFrame:
         """For each row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``copies`` and ``source``."""
-        draws = materialize(documents.select("doc_id", "source", _size(), *self._draw()))
+        draws = materialize(documents.select("doc_id", "source", _size(), *self._keys()))
         planned = self._plan(draws).join(draws).withColumn("copies", _copies())
         taken = (F.col("copies") * F.col("size")).alias("taken")
         return planned.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
 
     def apply(self, documents: DataFrame) -> DataFrame:
         """The mixed corpus: each row, with all its columns, as many times as :meth:`allocate` takes it."""
-        plan = self._plan(materialize(documents.select(_size(), *self._draw())))
-        planned = plan.join(documents.select(F.struct("*").alias("document"), *self._draw()))
+        plan = self._plan(materialize(documents.select(_size(), *self._keys())))
+        planned = plan.join(documents.select(F.struct("*").alias("document"), *self._keys()))
         return planned.select(F.inline(F.array_repeat("document", _copies())))
 
-    def _draw(self) -> tuple[Column, Column]:
+    def draw(self) -> Column:
+        """A document's key: an exponential variate from a hash of its id and text, divided by its quality."""
         uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), row_key()), 12) + 0.5) / float(1 << 52)
         quality = F.nanvl(self.quality(text_or_empty()).cast("double"), F.lit(0.0))
         bounded = F.least(F.greatest(quality, F.lit(LEAST_QUALITY)), F.lit(GREATEST_QUALITY))
-        return joinable(F.col("source")).alias("source_key"), (-F.log(uniform) / bounded).alias("key")
+        return -F.log(uniform) / bounded
+
+    def _keys(self) -> tuple[Column, Column]:
+        return joinable(F.col("source")).alias("source_key"), self.draw().alias("key")
 
     def _plan(self, draws: DataFrame) -> Lookup:
         """For each source: its size, target, complete epochs and the greatest key that is taken once more."""

@@ -6,14 +6,15 @@ time from the start of its route is learnt from the timetable. Taking that time
 tells when its bus set out, and departures that set out together form a journey. A missed sighting
 therefore leaves a hole in its journey and does not shift the others.
 
-Work is keyed by route and day, which holds at most one row per stop and minute.
+Legs are learnt from sums per stop and minute of the week, which do not grow with the history. Linking
+is keyed by route and day, which holds at most one row per stop and minute.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopclock.collection.compaction import latest_first
@@ -26,9 +27,6 @@ from stopclock.operators.timetable import in_service_day
 from stopclock.sources.schemas import SERVICE_AND_STOP
 from stopclock.workspace import materialize
 
-# How far back a bus is looked for at the previous stop. Beyond that, only the most recent one is tried.
-LEG_SEARCH_MINUTES = 60
-
 # Timetables allow more running time at some hours, so one leg may differ by so much from its usual time.
 RUNNING_TIME_DRIFT_MINUTES = 2
 
@@ -111,8 +109,11 @@ def _sole_call(route_stops: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _running_times(calls: DataFrame) -> DataFrame:
     """Each route stop's usual scheduled minutes from the route's start: the sum of the legs up to it."""
-    legs = first_per_key(_leg_votes(calls), _CALL, [F.desc("votes"), "minutes", "from_seq"])
-    # A stop that is rarely seen lies within the leg of a later one, and must not be counted twice.
+    votes, best = materialize(_leg_votes(calls)), [F.desc("votes"), "minutes"]
+    # A stop that is rarely seen lies within the leg of a later one. It takes no longer, and is not counted twice.
+    further = Window.partitionBy("route_id", "from_seq").orderBy(F.desc("stop_seq"))
+    limits = first_per_key(votes, _CALL, best).select(*_CALL, F.min("minutes").over(further).alias("limit"))
+    legs = first_per_key(votes.join(limits, list(_CALL)), _CALL, [F.col("minutes") > F.col("limit"), *best])
     along = Window.partitionBy("route_id").orderBy("stop_seq")
     later = Window.partitionBy("route_id").orderBy(F.desc("stop_seq")).rowsBetween(Window.unboundedPreceding, -1)
     counted = F.when(F.min("from_seq").over(later) < F.col("stop_seq"), 0).otherwise(F.col("minutes"))
@@ -121,37 +122,34 @@ def _running_times(calls: DataFrame) -> DataFrame:
 
 
 def _leg_votes(calls: DataFrame) -> DataFrame:
-    """The support for a stop being so many ``minutes`` after the stop ``from_seq``.
+    """The support for a stop being so many ``minutes`` after the stop ``from_seq``, for any length of leg.
 
-    Each call votes for the buses that left the previous stop shortly before it. On a regular
-    timetable several fit equally often, so a vote weighs more the more alike the delays are.
+    The two stops' weekly profiles are shifted against each other, and calls that meet are votes. On a
+    regular timetable several shifts fit equally well, so a vote weighs more the more alike the delays are.
     """
-    route_day = ["route_id", "day"]
-    stop_days = (
-        calls.withColumn("day", F.floor(F.col("planned_moment") / MINUTES_PER_DAY))
-        .repartition(*route_day)
-        .groupBy(*route_day, "stop_seq")
-        .agg(F.collect_list(F.struct("planned_moment", "delay_minutes")).alias("buses"))
-    )
-    previous = Window.partitionBy(*route_day).orderBy("stop_seq")
-    arrivals = stop_days.withColumns(
-        {"from_seq": F.lag("stop_seq").over(previous), "earlier_buses": F.lag("buses").over(previous)}
-    ).select("*", F.inline("buses"))
-
-    def minutes_after(bus: Column) -> Column:
-        return F.col("planned_moment") - bus["planned_moment"]
-
-    nearest = F.array_min(F.filter(F.transform("earlier_buses", minutes_after), lambda minutes: minutes >= 0))
-    arrivals = arrivals.withColumn("reach", F.greatest(nearest, F.lit(LEG_SEARCH_MINUTES)))
-    candidates = F.filter("earlier_buses", lambda bus: minutes_after(bus).between(0, F.col("reach")))
-    likeness = 1 / (1 + F.abs(F.col("delay_minutes") - F.col("bus.delay_minutes")))
-    # Whole points add up to the same total in any order. A call without a candidate gives none.
-    points = F.when(F.col("bus").isNull(), 0).otherwise(F.coalesce(F.ceil(100 * likeness), F.lit(1)))
-    return (
-        arrivals.withColumn("bus", F.explode_outer(candidates))
-        .groupBy(*_CALL, "from_seq", F.zeroifnull(minutes_after(F.col("bus"))).alias("minutes"))
-        .agg(F.sum(points).alias("votes"))
+    day = F.floor(F.col("planned_moment") / MINUTES_PER_DAY)
+    dated = calls.withColumns({"day": day, "minute": F.col("planned_moment") - day * MINUTES_PER_DAY})
+    profiles = dated.groupBy(*_CALL, F.pmod("day", F.lit(7)).alias("weekday"), "minute").agg(
+        F.count("*").alias("calls"), F.avg("delay_minutes").alias("delay")
     )
+    earlier = profiles.toDF("route_id", "from_seq", "weekday", "from_minute", "from_calls", "from_delay")
+    met = profiles.join(_previous_stops(dated), list(_CALL)).join(earlier, ["route_id", "from_seq", "weekday"], "left")
+
+    minutes, meeting = F.col("minute") - F.col("from_minute"), F.least("calls", "from_calls")
+    # Means of many days lie closer together than single delays do, by the square root of their number.
+    likeness = 1 / (1 + F.abs(F.col("delay") - F.col("from_delay")) * F.sqrt(meeting))
+    # Whole points add up to the same total in any order. A stop that no bus leads to gets a leg of 0 minutes.
+    points = F.when(minutes >= 0, meeting * F.coalesce(F.ceil(100 * likeness), F.lit(1))).otherwise(0)
+    shifts = met.groupBy(*_CALL, "from_seq", F.greatest(minutes, F.lit(0)).alias("minutes"))
+    return shifts.agg(F.sum(points).alias("votes"))
+
+
+def _previous_stops(dated: DataFrame) -> DataFrame:
+    """For each route stop, ``from_seq``: the stop that is seen before it on most days, if any is."""
+    along = Window.partitionBy("route_id", "day").orderBy("stop_seq")
+    seen = dated.select(*_CALL, "day").distinct().withColumn("from_seq", F.lag("stop_seq").over(along))
+    days = seen.groupBy(*_CALL, "from_seq").count()
+    return first_per_key(days, _CALL, [F.isnull("from_seq"), F.desc("count"), "from_seq"]).drop("count")
 
 
 def _with_journey(calls: DataFrame) -> DataFrame:

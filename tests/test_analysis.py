@@ -141,6 +141,18 @@ def test_journeys_cut_off_by_the_service_day_are_told_apart_by_their_delays(spar
     assert groups(((call.origin_id, call.planned_at), call.journey_id) for call in calls) == groups(bus_of.items())
 
 
+def test_frequent_buses_are_followed_over_legs_of_any_length(spark):
+    chance, rows, bus_of = random.Random(8), [], {}
+    for start in (datetime(2025, 3, day, 6) + timedelta(minutes=20 * bus) for day in (1, 2, 8) for bus in range(40)):
+        delay = chance.randrange(6)
+        for stop, minutes in enumerate((0, 55, 55 + 75, 55 + 75 + 150)):
+            rows.append(departure(start + timedelta(minutes=minutes), delay + chance.randrange(2), origin_id=stop))
+            bus_of[stop, start + timedelta(minutes=minutes)] = start
+    route_stops = frame(spark, "route_stops", route(1, "Urban 2n", range(4)))
+    calls = journey_calls(frame(spark, "departures", rows), route_stops).collect()
+    assert groups(((call.origin_id, call.planned_at), call.journey_id) for call in calls) == groups(bus_of.items())
+
+
 def test_a_rare_bus_is_followed_over_a_long_leg(spark):
     rows = [departure("2025-03-01 08:00", 1, origin_id=1), departure("2025-03-01 10:30", 6, origin_id=2)]
     calls = journey_calls(frame(spark, "departures", rows), frame(spark, "route_stops", route(1, "Urban 2n", [1, 2])))

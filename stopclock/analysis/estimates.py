@@ -11,7 +11,6 @@ from stopclock.functions.evaluation import all_present
 from stopclock.functions.moments import local_timestamp, moment_timestamp
 from stopclock.functions.numbers import floor_to, has_three_distinct, ratio
 from stopclock.functions.services import is_running
-from stopclock.operators.layout import stacked
 from stopclock.operators.ranking import first_per_key
 from stopclock.operators.sequences import runs_of_equal_values, with_previous_value
 from stopclock.operators.timetable import with_delay
@@ -99,16 +98,9 @@ def vanished(snapshots: DataFrame) -> DataFrame:
 def _with_next_poll(sightings: DataFrame, polls: DataFrame) -> DataFrame:
     """Add ``next_poll_unix``, the time at which the same query group next polled the stop.
 
-    Sightings and poll times are sorted into one sequence, latest first and a sighting ahead of
-    its own poll. The poll that precedes a sighting there is the one that followed it in time.
+    Only distinct poll times are sorted, so a hub with many departures costs no more than another stop.
     """
-    keys = ["origin_id", "lines_query_group"]
-    times = polls.where(all_present(*keys, "query_date_unix")).select(*keys, "query_date_unix").distinct()
-    sequence = stacked(
-        [
-            sightings.selectExpr("*", "-2 * query_date_unix AS place"),
-            times.selectExpr(*keys, "-2 * query_date_unix + 1 AS place", "query_date_unix AS poll_unix"),
-        ]
-    )
-    followed = with_previous_value(sequence, keys, "place", 2 * _SLICE_SECONDS, "poll_unix", "next_poll_unix")
-    return followed.where("poll_unix IS NULL")
+    poll = ["origin_id", "lines_query_group", "query_date_unix"]
+    times = polls.where(all_present(*poll)).select(*poll).distinct().withColumn("place", -F.col("query_date_unix"))
+    followed = with_previous_value(times, poll[:2], "place", _SLICE_SECONDS, "query_date_unix", "next_poll_unix")
+    return sightings.join(followed.drop("place"), poll)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopclock.analysis.estimates import estimate_pairs
+from stopclock.analysis.estimates import estimate_pairs, vanished
 from stopclock.collection.compaction import kept_polls, latest_polls, recent_polls, wanted_polls
 from stopclock.collection.responses import check_responses, failures, poll_outcomes, sightings
 from stopclock.collection.snapshot_files import good_lines, parse_snapshot_files
@@ -20,7 +20,7 @@ from stopclock.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
 from stopclock.registry import all_queries, queries_of
 from stopclock.sources.tables import read_table
 from tests.comparing import settings
-from tests.made_up import departure, frame
+from tests.made_up import departure, frame, numbered
 
 MARTS_AND_FRAMES = queries_of("marts") | queries_of("dashboard")
 
@@ -118,3 +118,15 @@ def test_a_hot_departure_is_split_when_it_is_replaced(spark, one_hot_departure):
         merged = with_upserts(one_hot_departure, changes)
         assert len(merged.collect()) == 60_001
         assert "skew=true" in plan_of(merged)
+
+
+def test_only_the_distinct_poll_times_of_a_dominant_stop_are_sorted(spark):
+    buses = [departure("2025-04-05 12:00", destination_name=str(bus)) for bus in range(500)]
+    polls = [bus | {"query_date_unix": polled} for bus in buses for polled in range(3)]
+    rows = numbered([*polls, departure("2025-04-05 13:00", query_date_unix=3)], "snapshot_id")
+    result = vanished(frame(spark, "poll_snapshots", rows))
+    assert len(result.collect()) == 500
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    window_inputs = re.findall(r"\) Window\nInput.*", text.getvalue())
+    assert window_inputs and not any("destination_name" in columns for columns in window_inputs)

@@ -1,12 +1,14 @@
 """Strict reading of JSON text.
 
 ``from_json`` accepts single quotes, ignores whatever follows the first value, and returns parts of
-a cut-off document. Here the text is put inside an envelope whose last member is only reached if
-the text is exactly one complete value.
+a cut-off document. Here the text is put inside an envelope that has exactly its own two members only
+if the text is one complete value. Their names are random, so no text can close the envelope itself.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damage",
 }
+_CONTENT, _SEAL = uuid.uuid4().hex, uuid.uuid4().hex
 
 
 def read_json_exactly(text: Column, schema: str) -> Column:
@@ -31,17 +34,18 @@ def read_json_loosely(text: Column, schema: str) -> Column:
 
 
 def _wrapped(text: Column) -> Column:
-    return F.concat(F.lit('{"documents":['), text, F.lit('],"complete":true}'))
+    return F.concat(F.lit(f'{{"members":{{"{_CONTENT}":['), text, F.lit(f'],"{_SEAL}":[]}}}}'))
 
 
 def _envelope_schema(schema: str) -> str:
-    return f"struct<documents: array<{schema}>, complete: boolean, damage: string>"
+    return f"struct<members: map<string, array<{schema}>>, damage: string>"
 
 
 def _unwrapped(envelope: Column) -> Column:
     def document(parsed: Column) -> Column:
-        intact = parsed["damage"].isNull() & parsed["complete"] & (F.size(parsed["documents"]) == 1)
-        return F.when(intact, parsed["documents"][0])
+        members = parsed["members"]
+        sealed = parsed["damage"].isNull() & (F.size(members) == 2) & members[_SEAL].isNotNull()
+        return F.when(sealed & (F.size(members[_CONTENT]) == 1), members[_CONTENT][0])
 
     # Going through a one-element array parses the text once, not once per member looked at.
     return F.transform(F.array(envelope), document)[0]

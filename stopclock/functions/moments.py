@@ -16,6 +16,7 @@ FEED_DATE_FORMAT = "dd/MM/yyyy"
 MINUTES_PER_DAY = 24 * 60
 
 _FEED_DATE_SHAPE = r"^\d\d/\d\d/(?!0000)\d{4}\z"
+_LOCAL_TIME_SHAPE = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
 def read_feed_date(column: str) -> Column:
@@ -50,6 +51,13 @@ def local_timestamp(unix_seconds: Column) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(NETWORK_ZONE), _after_epoch("SECOND", unix_seconds))
 
 
+def read_local_time(text: Column) -> Column:
+    """The epoch seconds of a local ``yyyy-MM-dd HH:mm:ss``, the earlier if the clocks showed it twice; else null."""
+    wall_clock = F.when(text.rlike(_LOCAL_TIME_SHAPE), text.try_cast("timestamp_ntz"))
+    instant = F.convert_timezone(F.lit(NETWORK_ZONE), F.lit("UTC"), wall_clock)
+    return F.timestamp_diff("SECOND", _after_epoch("SECOND", F.lit(0)), instant)
+
+
 def local_date(unix_seconds: Column) -> Column:
     """The network's calendar date at an instant."""
     return local_timestamp(unix_seconds).cast("date")

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from stopclock.functions.csv_text import field_value, raw_fields, read_integer
+from stopclock.functions.json_text import read_json_exactly, read_json_loosely
 from stopclock.functions.markers import GREEN_TO_RED, ORANGE_TO_BLUE, marker_colour, tooltip_text
-from stopclock.functions.moments import local_timestamp, read_feed_date, time_bucket_text
+from stopclock.functions.moments import local_timestamp, read_feed_date, read_local_time, time_bucket_text
 from stopclock.functions.numbers import has_three_distinct, percent, ratio, rounded, share_as_percent
 from stopclock.functions.services import line_of, service_of, sortable_line, sortable_service
 from tests.made_up import BAD_DATES
@@ -41,6 +42,11 @@ def test_local_time_follows_both_clock_changes(assert_maps):
     assert_maps(local_timestamp, "bigint", expected)
 
 
+def test_a_local_time_that_occurs_twice_is_the_earlier_instant(assert_maps):
+    unreadable = dict.fromkeys(["2025-10-26", "2025-02-30 01:00:00", " 2025-10-26 01:00:00", None])
+    assert_maps(read_local_time, "string", {"2025-10-26 01:00:00": 1761436800, "1970-01-01 01:00:01": 1} | unreadable)
+
+
 def test_time_buckets_start_at_or_before_the_time(assert_maps):
     assert_maps(lambda minute: time_bucket_text(minute, 15), "int", {314: "05:00:00", 315: "05:15:00"})
     assert_maps(lambda minute: time_bucket_text(minute, 30), "int", {329: "05:00:00", 1439: "23:30:00"})
@@ -79,6 +85,14 @@ def test_three_distinct_values_are_told_from_two(spark):
     assert verdicts == {number: len(set(sample)) >= 3 for number, sample in enumerate(samples)}
 
 
+def test_a_text_cannot_pass_for_json_by_closing_its_envelope(assert_maps):
+    # Endings that are made up to imitate an envelope.
+    endings = ['],"x":[1', '],"complete":true}junk', '],"x":[', ']},"members":{"a":[{"n":2}', "]}}", ',{"n":2}']
+    expected = {'{"n":1}': 1} | {'{"n":1}' + ending: None for ending in endings}
+    for read in (read_json_exactly, read_json_loosely):
+        assert_maps(lambda text, read=read: read(text, "struct<n: int>")["n"], "string", expected)
+
+
 def test_csv_fields(assert_maps):
     expected = {
         "a,,b": ["a", None, "b"],

@@ -1,4 +1,7 @@
-"""Each study on its own, computed from a folder of input tables."""
+"""Each study on its own, computed from a folder of input tables.
+
+With ``root``, a report reads the live history of that warehouse in place of the ``departures`` table.
+"""
 
 from __future__ import annotations
 
@@ -13,7 +16,7 @@ from stopclock.analysis.routes import delay_by_route_position, punctuality_by_ro
 from stopclock.analysis.sketches import stop_delay_quantiles
 from stopclock.analysis.stops import areas, colour_scales, excess_waits, worst_stops
 from stopclock.analysis.trends import disruptions, flat_days, weekly_standings
-from stopclock.inputs import history_tallies
+from stopclock.inputs import history_tallies, read_departures
 from stopclock.marts.lookbacks import DEFAULT_AS_OF
 from stopclock.sources.tables import read_table
 
@@ -33,61 +36,68 @@ def vanished_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     return vanished(read_table(spark, data_dir, "poll_snapshots"))
 
 
-def delay_along_route(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_along_route(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Where along each route delay builds up, from one chosen stop to the next."""
-    return delay_by_route_position(history_tallies(spark, data_dir), read_table(spark, data_dir, "route_stops"))
+    tallies = history_tallies(spark, data_dir, root=root)
+    return delay_by_route_position(tallies, read_table(spark, data_dir, "route_stops"))
 
 
-def punctuality_by_stop_role(spark: SparkSession, data_dir: str) -> DataFrame:
+def punctuality_by_stop_role(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Punctuality at the ends of routes, where operators measure it, against the stops in between."""
-    return punctuality_by_role(history_tallies(spark, data_dir), read_table(spark, data_dir, "route_stops"))
+    return punctuality_by_role(history_tallies(spark, data_dir, root=root), read_table(spark, data_dir, "route_stops"))
 
 
-def trace_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+def trace_journeys(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The departures of each bus linked along its route, to follow how a delay travels."""
-    return journey_calls(read_table(spark, data_dir, "departures"), read_table(spark, data_dir, "route_stops"))
+    return journey_calls(read_departures(spark, data_dir, root), read_table(spark, data_dir, "route_stops"))
 
 
-def worst_stops_by_line(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def worst_stops_by_line(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, root: str | None = None
+) -> DataFrame:
     """The ten stops with the highest mean delay, for the network and each line."""
-    return worst_stops(history_tallies(spark, data_dir, as_of))
+    return worst_stops(history_tallies(spark, data_dir, as_of, root))
 
 
-def colour_scale_limits(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def colour_scale_limits(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, root: str | None = None
+) -> DataFrame:
     """A colour scale for each map, from the 5th to the 95th percentile of its stops' mean delays."""
-    return colour_scales(history_tallies(spark, data_dir, as_of), read_table(spark, data_dir, "stop_listings"))
+    return colour_scales(history_tallies(spark, data_dir, as_of, root), read_table(spark, data_dir, "stop_listings"))
 
 
-def excess_wait_by_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+def excess_wait_by_stop(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """How much longer passengers wait than the timetable implies, per stop and line."""
-    return excess_waits(read_table(spark, data_dir, "departures"))
+    return excess_waits(read_departures(spark, data_dir, root))
 
 
-def stop_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+def stop_areas(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stops that stand close together merged into areas, each with its mean delay."""
-    return areas(history_tallies(spark, data_dir), read_table(spark, data_dir, "stop_listings"))
+    return areas(history_tallies(spark, data_dir, root=root), read_table(spark, data_dir, "stop_listings"))
 
 
-def approx_stop_delay_quantiles(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def approx_stop_delay_quantiles(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, root: str | None = None
+) -> DataFrame:
     """Approximate median and tail delays of every stop, in bounded memory per stop."""
-    return stop_delay_quantiles(history_tallies(spark, data_dir, as_of))
+    return stop_delay_quantiles(history_tallies(spark, data_dir, as_of, root))
 
 
-def weekly_line_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_line_trend(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """A weekly league table of lines by punctuality."""
-    return weekly_standings(history_tallies(spark, data_dir))
+    return weekly_standings(history_tallies(spark, data_dir, root=root))
 
 
-def disruption_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def disruption_episodes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Runs of days on which a line ran much later than it usually does."""
-    return disruptions(history_tallies(spark, data_dir))
+    return disruptions(history_tallies(spark, data_dir, root=root))
 
 
-def days_without_live_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+def days_without_live_estimates(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Days on which a service's live tracking seems to have been off, which overstates punctuality."""
-    return flat_days(history_tallies(spark, data_dir))
+    return flat_days(history_tallies(spark, data_dir, root=root))
 
 
-def clipped_mean_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+def clipped_mean_delays(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each service's mean delay with outliers removed by the data's own spread."""
-    return clipped_means(history_tallies(spark, data_dir))
+    return clipped_means(history_tallies(spark, data_dir, root=root))

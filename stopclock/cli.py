@@ -12,15 +12,19 @@ from zoneinfo import ZoneInfo
 from stopclock.functions.moments import NETWORK_ZONE
 from stopclock.marts.lookbacks import DEFAULT_AS_OF
 from stopclock.plans.import_files import READERS, import_table
+from stopclock.plans.restore import restore
+from stopclock.plans.warehouse import Warehouse
 from stopclock.registry import Query, all_queries
 from stopclock.session import cluster_session, local_session
+from stopclock.sources.tables import read_table
 
 # The options that a command has if its function has a parameter of that name.
 _OPTIONS = {
-    "root": {"help": "warehouse folder to store results in and resume from (default: a new one)"},
+    "root": {"help": "warehouse folder whose history is read, and where jobs store results (default: a new one)"},
     "as_of": {"type": datetime.fromisoformat, "help": "local moment to look back from (default: 04:30 today)"},
     "days": {"type": date.fromisoformat, "nargs": "+", "help": "days to process (default: all)"},
     "collected": {"action": "store_true", "help": "use the polls that collect_responses stored in the warehouse"},
+    "publish_only": {"action": "store_true", "help": "publish the stored marts as they are, without a night"},
     "first_day": {"type": date.fromisoformat, "help": "first day to recover"},
     "last_day": {"type": date.fromisoformat, "help": "last day to recover"},
     "months": {"nargs": "+", "help": "months to export, as yyyy_MM (default: all)"},
@@ -37,8 +41,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command == "import":
         import_table(spark, options.table, options.source, options.tables)
         return
-    query = all_queries()[options.command]
-    result = query(spark, options.tables, **{name: getattr(options, name) for name in _own_parameters(query)})
+    if options.command == "restore":
+        tracked = read_table(spark, options.tables, "tracked_services")
+        result = restore(Warehouse.at(spark, options.root), options.downloads, tracked)
+    else:
+        query = all_queries()[options.command]
+        result = query(spark, options.tables, **{name: getattr(options, name) for name in _own_parameters(query)})
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -46,7 +54,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One command for each query, described by its docstring, and one to import raw files."""
+    """One command for each query, described by its docstring, and two that take in files."""
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--tables", required=True, help="folder of input tables")
     shared.add_argument("--local", metavar="CORES", help="run on this machine, on so many cores or '*'")
@@ -56,6 +64,10 @@ def build_parser() -> argparse.ArgumentParser:
     importing = commands.add_parser("import", parents=[shared], help="Add raw files to an input table.")
     importing.add_argument("table", choices=READERS)
     importing.add_argument("source", help="file, folder or pattern to read")
+    restoring = commands.add_parser("restore", parents=[shared], help="Rebuild a history from monthly downloads.")
+    restoring.add_argument("downloads", help="folder of downloaded files")
+    restoring.add_argument("--root", required=True, help="warehouse folder to store the history in")
+    restoring.set_defaults(output=None)
     for name, query in all_queries().items():
         command = commands.add_parser(name, parents=[shared], help=query.__doc__, description=query.__doc__)
         command.add_argument("--output", help="new folder for the whole result as Parquet (default: show its start)")

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stopclock.collection.compaction import wanted_polls
+from stopclock.collection.folders import in_folders_of
 from stopclock.collection.reports import (
     daily_message,
     daily_summary,
@@ -25,9 +29,10 @@ def collection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_summary(kept_row_counts(wanted))
 
 
-def collection_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's collection summary and breakdowns as the text of a message to the operators."""
-    wanted = wanted_polls(read_table(spark, data_dir, "poll_snapshots"), read_tracked(spark, data_dir))
+def collection_report(spark: SparkSession, data_dir: str, days: Sequence[date] | None = None) -> DataFrame:
+    """Each day's collection summary and breakdowns as the text of a message, without compacting."""
+    snapshots = read_table(spark, data_dir, "poll_snapshots")
+    wanted = wanted_polls(snapshots if days is None else in_folders_of(snapshots, days), read_tracked(spark, data_dir))
     return daily_message(kept_row_counts(wanted))
 
 

@@ -18,6 +18,7 @@ SUMMARY = {
     **columns_of("bigint", "row_count", "service_names", "services", "line_count", "stops"),
 }
 BREAKDOWN = {"service_date": "date", "dimension": "string", "label": "string", "row_count": "bigint"}
+MESSAGE = {"service_date": "date", "subject": "string", "body": "string"}
 
 MIN_OUTAGE_POLLS = 2
 

@@ -1,4 +1,7 @@
-"""Each dashboard frame on its own, for the network and every line, from a folder of input tables."""
+"""Each dashboard frame on its own, for the network and every line, from a folder of input tables.
+
+With ``root``, a report reads the live history of that warehouse in place of the ``departures`` table.
+"""
 
 from __future__ import annotations
 
@@ -7,50 +10,66 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from stopclock.dashboard.charts import mean_by_date_frame, on_time_axis_floor, on_time_frame, time_of_day_frame
-from stopclock.dashboard.summaries import headline_box, line_table, service_table
+from stopclock.dashboard.summaries import headline_box, line_table, route_figures, service_table
 from stopclock.inputs import history_tallies
 from stopclock.marts.delays import delay_stats
 from stopclock.marts.lookbacks import DEFAULT_AS_OF
 from stopclock.marts.punctuality import on_time_percentages
 from stopclock.marts.queries import kpi_by_line
-from stopclock.marts.tallies import DATE, DAY_TYPE, HALF_HOUR, LINE_AND_NETWORK
+from stopclock.marts.tallies import DATE, DAY_TYPE, HALF_HOUR, LINE, LINE_AND_NETWORK, SERVICE
 from stopclock.sources.tables import read_table
 
 
-def kpi_display(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def kpi_display(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, root: str | None = None
+) -> DataFrame:
     """The rounded and formatted headline box of every page."""
-    return headline_box(kpi_by_line(spark, data_dir, as_of))
+    return headline_box(kpi_by_line(spark, data_dir, as_of, root))
 
 
-def route_summary_by_line(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def route_summary_by_line(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, root: str | None = None
+) -> DataFrame:
     """One wide row per named line: delay, volume, punctuality and cancellations in all lookbacks."""
-    return line_table(history_tallies(spark, data_dir, as_of), read_table(spark, data_dir, "line_names"))
+    figures = route_figures(history_tallies(spark, data_dir, as_of, root), LINE)
+    return line_table(figures, read_table(spark, data_dir, "line_names"))
 
 
-def route_summary_by_service(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def route_summary_by_service(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, root: str | None = None
+) -> DataFrame:
     """One wide row per tracked service: delay, volume, punctuality and cancellations in all lookbacks."""
-    return service_table(history_tallies(spark, data_dir, as_of), read_table(spark, data_dir, "tracked_services"))
+    figures = route_figures(history_tallies(spark, data_dir, as_of, root), SERVICE)
+    return service_table(figures, read_table(spark, data_dir, "tracked_services"))
 
 
-def time_of_day_chart(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def time_of_day_chart(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, root: str | None = None
+) -> DataFrame:
     """Mean delay by half hour from 07:00 to 23:00, weekdays against weekends."""
-    tallies = history_tallies(spark, data_dir, as_of)
+    tallies = history_tallies(spark, data_dir, as_of, root)
     return time_of_day_frame(delay_stats(tallies, LINE_AND_NETWORK, HALF_HOUR, DAY_TYPE))
 
 
-def mean_by_date_chart(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def mean_by_date_chart(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, root: str | None = None
+) -> DataFrame:
     """Daily mean delay and its seven-day trend, cut to each lookback."""
-    tallies = history_tallies(spark, data_dir, as_of)
+    tallies = history_tallies(spark, data_dir, as_of, root)
     return mean_by_date_frame(delay_stats(tallies, LINE_AND_NETWORK, DATE), as_of.date())
 
 
-def on_time_chart(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def on_time_chart(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, root: str | None = None
+) -> DataFrame:
     """Daily and seven-day percentages within 3, 7 and 15 minutes, as labelled series."""
-    tallies = history_tallies(spark, data_dir, as_of)
+    tallies = history_tallies(spark, data_dir, as_of, root)
     return on_time_frame(on_time_percentages(tallies, LINE_AND_NETWORK, DATE), as_of.date())
 
 
-def on_time_chart_floor(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def on_time_chart_floor(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, root: str | None = None
+) -> DataFrame:
     """The lower end of each on-time chart's axis."""
-    tallies = history_tallies(spark, data_dir, as_of)
+    tallies = history_tallies(spark, data_dir, as_of, root)
     return on_time_axis_floor(on_time_percentages(tallies, LINE_AND_NETWORK, DATE), as_of.date())

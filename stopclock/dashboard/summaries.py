@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stopclock.functions.moments import read_feed_date
 from stopclock.functions.numbers import percent, ratio, rounded, share_as_percent, whole
 from stopclock.functions.services import service_of, without_last_character
 from stopclock.marts.headlines import sum_running
 from stopclock.marts.lookbacks import LABELS, LOOKBACKS, RECENT_LOOKBACKS
 from stopclock.marts.punctuality import cancellation_measures
 from stopclock.marts.tallies import CANCELLED, LINE, LOOKBACK, SERVICE, Dimension, labelled
+from stopclock.operators.layout import for_each_value
 from stopclock.sources.schemas import INPUT_TABLES, columns_of
 
 # The figures of the route table, with the lookbacks that each is shown for.
@@ -27,6 +29,12 @@ HEADLINE_BOX = {
     "mean_delay": "double",
     **columns_of("int", "perc_lte5", "cancellation_perc"),
 }
+PAGE_FIGURES = {
+    **columns_of("string", "page", "lookback"),
+    **columns_of("bigint", "row_count", "cancelled_count"),
+    "last_date": "date",
+    "mean_delay": "double",
+}
 
 
 def headline_box(headlines_by_line: DataFrame) -> DataFrame:
@@ -42,33 +50,59 @@ def headline_box(headlines_by_line: DataFrame) -> DataFrame:
     )
 
 
-def line_table(tallies: DataFrame, line_names: DataFrame) -> DataFrame:
-    """One wide row for each line that has a name, with the name and colour."""
-    return line_names.join(_route_table(tallies, LINE), "line")
-
-
-def service_table(tallies: DataFrame, tracked_services: DataFrame) -> DataFrame:
-    """One wide row for each tracked service, with its line."""
-    services = tracked_services.select(service_of(F.col("service_name")).alias("service")).distinct()
-    with_lines = services.withColumn("line", without_last_character(F.col("service")))
-    return with_lines.join(_route_table(tallies, SERVICE), "service")
+def page_figures(headlines_by_line: DataFrame, pages: DataFrame) -> DataFrame:
+    """The plain figures at the top of each of ``pages`` in each lookback, with counts of 0 where it is empty."""
+    figures = headlines_by_line.withColumnRenamed("line", "page").withColumns(
+        {"last_date": read_feed_date("last_date"), "mean_delay": rounded(F.col("mean_delay"), 1)}
+    )
+    shown = for_each_value(pages, "lookback", LABELS).join(figures, ["page", "lookback"], "left")
+    return shown.fillna(0, ["row_count", "cancelled_count"]).select(*PAGE_FIGURES)
 
 
-def _route_table(tallies: DataFrame, route: Dimension) -> DataFrame:
-    """Mean delay, volume, punctuality and cancellations, with a column for each lookback."""
-    per_lookback = (
+def route_figures(tallies: DataFrame, route: Dimension) -> DataFrame:
+    """Mean delay, volume, punctuality and cancellations of each line or service, per lookback."""
+    return (
         labelled(tallies, route, LOOKBACK, CANCELLED)
         .groupBy(route.name, "lookback")
         .agg(
-            rounded(ratio(sum_running("delay_sum"), sum_running("delay_count")), 1).alias("mean"),
-            F.when(sum_running("row_count") > 0, F.sum("delay_count")).alias("count"),
-            whole(percent(sum_running("count_lte5"), sum_running("row_count"))).alias("perc_lte5"),
+            ratio(sum_running("delay_sum"), sum_running("delay_count")).alias("mean_delay"),
+            sum_running("delay_count").alias("delay_count"),
+            percent(sum_running("count_lte5"), sum_running("row_count")).alias("perc_lte5"),
             *cancellation_measures(),
         )
-        .withColumn("cancel_perc", whole(F.col("cancellation_percentage")))
     )
-    figures = [F.first(figure).alias(figure) for figure in _ROUTE_FIGURES]
-    wide = per_lookback.groupBy(route.name).pivot("lookback", LABELS).agg(*figures)
+
+
+def route_figures_of_marts(delays: DataFrame, on_time: DataFrame, cancelled: DataFrame, route: Dimension) -> DataFrame:
+    """The same figures as :func:`route_figures` gives, from the three marts that hold them."""
+    keys = [route.name, "lookback"]
+    return delays.join(on_time, keys, "full").join(cancelled, keys, "full")
+
+
+def line_table(figures: DataFrame, line_names: DataFrame) -> DataFrame:
+    """One wide row of route figures for each line that has a name, with the name and colour."""
+    return line_names.join(_route_table(figures, LINE), "line")
+
+
+def service_table(figures: DataFrame, tracked_services: DataFrame) -> DataFrame:
+    """One wide row of route figures for each tracked service, with its line."""
+    services = tracked_services.select(service_of(F.col("service_name")).alias("service")).distinct()
+    with_lines = services.withColumn("line", without_last_character(F.col("service")))
+    return with_lines.join(_route_table(figures, SERVICE), "service")
+
+
+def _route_table(figures: DataFrame, route: Dimension) -> DataFrame:
+    """The figures as displayed, with a column for each lookback."""
+    shown = figures.withColumns(
+        {
+            "mean": rounded(F.col("mean_delay"), 1),
+            "count": F.col("delay_count") + F.zeroifnull("count_true"),
+            "perc_lte5": whole(F.col("perc_lte5")),
+            "cancel_perc": whole(F.col("cancellation_percentage")),
+        }
+    )
+    firsts = [F.first(figure).alias(figure) for figure in _ROUTE_FIGURES]
+    wide = shown.groupBy(route.name).pivot("lookback", LABELS).agg(*firsts)
     cells = [
         (F.zeroifnull if figure in _ZERO_WITHOUT_DATA else F.col)(f"{lookback.label}_{figure}")
         for figure, lookback in _CELLS

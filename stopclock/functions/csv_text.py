@@ -14,10 +14,14 @@ _FIELD = r'\G((?:[^,"]++|"[^"]*+")*+),'
 _INTEGER = r"^[+-]?\d+\z"
 
 
+def has_open_quote(line: Column) -> Column:
+    """Whether a line has an odd number of quotes."""
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+
+
 def raw_fields(line: Column) -> Column:
     """The fields of a line with their quotes still on; null if a quote is left open."""
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    return F.when(quotes % 2 == 0, F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD)))
+    return F.when(~has_open_quote(line), F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD)))
 
 
 def field_value(raw_field: Column) -> Column:

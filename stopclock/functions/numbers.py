@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_POSITION_BITS = 20
-
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """The quotient, or null where the denominator is zero."""
@@ -43,14 +41,6 @@ def floor_to(value: Column, step: int) -> Column:
     return value - F.pmod(value, step)
 
 
-def id_within(container: str, position: str) -> Column:
-    """A row id from the hash of a file's or response's name and the row's position in it.
-
-    Such ids keep a container's rows in order, and are the same whenever and with whatever it is read.
-    """
-    return F.shiftleft(F.xxhash64(container), _POSITION_BITS) + F.col(position)
-
-
 def has_three_distinct(column: str) -> Column:
     """An aggregate for whether a column of whole numbers takes at least three different values.
 

@@ -1,4 +1,7 @@
-"""Reports on the history's coverage, computed from a folder of input tables."""
+"""Reports on the history's coverage, computed from a folder of input tables.
+
+With ``root``, a report reads the live history of that warehouse in place of the ``departures`` table.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +10,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from stopclock.history.coverage import missing_days, stop_coverage
+from stopclock.inputs import read_departures
 from stopclock.marts.lookbacks import DEFAULT_AS_OF
 from stopclock.sources.tables import read_table
 
@@ -14,12 +18,14 @@ from stopclock.sources.tables import read_table
 SILENCE = timedelta(weeks=1)
 
 
-def whitelist_coverage(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def whitelist_coverage(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, root: str | None = None
+) -> DataFrame:
     """Which chosen stops yield no data or have fallen silent, and which recorded ones were never chosen."""
-    route_stops, history = read_table(spark, data_dir, "route_stops"), read_table(spark, data_dir, "departures")
+    route_stops, history = read_table(spark, data_dir, "route_stops"), read_departures(spark, data_dir, root)
     return stop_coverage(route_stops, history, as_of.date() - SILENCE)
 
 
-def collection_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def collection_gaps(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The stretches of days on which a line has no data, which seven-day figures silently skip."""
-    return missing_days(read_table(spark, data_dir, "departures"))
+    return missing_days(read_departures(spark, data_dir, root))

@@ -10,12 +10,27 @@ from stopclock.collection.compaction import tracked_lookup
 from stopclock.history.whitelist import whitelist_lookup
 from stopclock.marts.tallies import departure_tallies
 from stopclock.operators.lookup import Lookup
+from stopclock.plans.live_history import History
+from stopclock.plans.warehouse import Warehouse
 from stopclock.sources.tables import read_table
 
 
-def history_tallies(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
-    """The ``departures`` table as tallies."""
-    return departure_tallies(read_table(spark, data_dir, "departures"), as_of)
+def open_history(spark: SparkSession, data_dir: str, root: str | None) -> History:
+    """The history of the warehouse at ``root``, or of a new one. The ``departures`` table is its seed."""
+    history = History(Warehouse.at(spark, root))
+    return history if history.is_seeded() else History(history.warehouse, read_table(spark, data_dir, "departures"))
+
+
+def read_departures(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """What reports read: the live history of the warehouse at ``root``, or without one the ``departures`` table."""
+    return open_history(spark, data_dir, root).read() if root else read_table(spark, data_dir, "departures")
+
+
+def history_tallies(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, root: str | None = None
+) -> DataFrame:
+    """The rows of :func:`read_departures` as tallies."""
+    return departure_tallies(read_departures(spark, data_dir, root), as_of)
 
 
 def read_tracked(spark: SparkSession, data_dir: str) -> Lookup:

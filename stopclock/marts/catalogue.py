@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.marts.delays import PERCENTILES, delay_frequencies, delay_stats
-from stopclock.marts.headlines import network_headlines
+from stopclock.marts.headlines import headlines, network_headlines
 from stopclock.marts.punctuality import cancellations, on_time_percentages
 from stopclock.marts.stops import stop_markers, with_colours, with_tooltip
 from stopclock.marts.tallies import (
@@ -19,6 +19,7 @@ from stopclock.marts.tallies import (
     DELAY,
     HALF_HOUR,
     LINE,
+    LINE_AND_NETWORK,
     LOOKBACK,
     ON_TIME_LIMITS,
     QUARTER_HOUR,
@@ -31,12 +32,13 @@ from stopclock.sources.schemas import Schema, columns_of
 from stopclock.workspace import materialize
 
 Grain = tuple[str, ...]
-"""The attributes that a summary of the history keeps."""
+"""The attributes that a summary of the history keeps, beside the period that it sums over."""
 
 # The first two are bounded by the calendar and the list of services; the third grows with the stops.
-BY_DATE: Grain = ("recency", "service_name", "cancelled", "delay_minutes", "planned_date", "day_of_week")
-BY_TIME: Grain = ("recency", "service_name", "cancelled", "delay_minutes", "quarter_hour", "weekend")
-BY_STOP: Grain = ("recency", "service_name", "cancelled", "origin_id")
+BY_DATE: Grain = ("service_name", "cancelled", "delay_minutes", "planned_date", "day_of_week")
+BY_TIME: Grain = ("service_name", "cancelled", "delay_minutes", "quarter_hour", "weekend")
+BY_STOP: Grain = ("service_name", "cancelled", "origin_id")
+GRAINS = (BY_DATE, BY_TIME, BY_STOP)
 
 
 @dataclass(frozen=True)
@@ -49,17 +51,20 @@ class Mart:
     sort_by: Sequence[str] = ()
 
 
-def summaries(tallies: DataFrame, grains: Iterable[Grain]) -> dict[Grain, DataFrame]:
-    """``tallies`` summed at each grain in one pass over them, and stored in the shared folder."""
-    grains = list(dict.fromkeys(grains))
-    attributes = list(dict.fromkeys(attribute for grain in grains for attribute in grain))
-    grouped = tallies.groupingSets([list(grain) for grain in grains], *attributes)
-    stored = materialize(grouped.agg(F.grouping_id().alias("grain"), *merged_measures()), partition_by=["grain"])
+def summed_by_grain(tallies: DataFrame, grains: Sequence[Grain], period: str = "recency") -> DataFrame:
+    """``tallies`` summed per ``period`` at each grain in one pass. ``grain`` gives its place in :data:`GRAINS`."""
+    sets = [list(dict.fromkeys([period, *grain])) for grain in grains]
+    attributes = list(dict.fromkeys(attribute for each in sets for attribute in each))
+    ids = [int("".join("0" if attribute in each else "1" for attribute in attributes), 2) for each in sets]
+    place_by_id = F.map_from_arrays(F.lit(ids), F.lit([GRAINS.index(grain) for grain in grains]))
+    grouped = tallies.groupingSets(sets, *attributes)
+    return grouped.agg(place_by_id[F.grouping_id().cast("int")].alias("grain"), *merged_measures())
 
-    def grouping_id(grain: Grain) -> int:
-        return int("".join("0" if attribute in grain else "1" for attribute in attributes), 2)
 
-    return {grain: stored.where(F.col("grain") == grouping_id(grain)) for grain in grains}
+def stored_by_grain(sums: DataFrame) -> dict[Grain, DataFrame]:
+    """Such sums stored in the shared folder, and taken apart by grain."""
+    stored = materialize(sums, partition_by=["grain"])
+    return {grain: stored.where(F.col("grain") == place) for place, grain in enumerate(GRAINS)}
 
 
 def _keys(*by: Dimension) -> Schema:
@@ -137,3 +142,11 @@ MARTS = {
     "CancellationCountBy_Service": _cancellation_mart(SERVICE),
     "DelayDistribution": _DISTRIBUTION,
 }
+
+# The same, with the headline figures of every page. Together they are all that publishing reads.
+SERVED_MARTS = {
+    "SummaryTable_Line": Mart(
+        BY_STOP, lambda summary, _: headlines(summary, LINE_AND_NETWORK), {**_keys(LINE), **_HEADLINES.schema}
+    ),
+    **MARTS,
+}

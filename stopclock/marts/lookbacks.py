@@ -54,11 +54,17 @@ def recency_of_date(date_column: str, today: date) -> Column:
 
 def recency_of_whole_day(date_column: str, as_of: datetime) -> Column:
     """The recency in marts of all of a day's departures, for use on summaries of whole days."""
-    if as_of.hour * 60 + as_of.minute >= SERVICE_DAY_START:
+    if days_cut_by(as_of):
         raise ValueError("A day's summary cannot be cut in two: look back from before the service day starts.")
     return recency_of_date(date_column, as_of.date())
 
 
+def days_cut_by(as_of: datetime) -> list[date]:
+    """The days in the middle of whose service a period starts. There are none as of an early morning."""
+    within_service = as_of.hour * 60 + as_of.minute >= SERVICE_DAY_START
+    return [as_of.date() - lookback.span for lookback in RECENT_LOOKBACKS if within_service]
+
+
 def each_lookback(recency: Column) -> Column:
     """One row for each label of the periods that hold a recency."""
     return F.explode(F.slice(F.lit(LABELS), 1, recency))

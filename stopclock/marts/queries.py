@@ -1,4 +1,7 @@
-"""Each mart on its own, computed from a folder of input tables as of a wall-clock moment."""
+"""Each mart on its own, computed from a folder of input tables as of a wall-clock moment.
+
+With ``root``, a report reads the live history of that warehouse in place of the ``departures`` table.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +9,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stopclock.inputs import history_tallies
+from stopclock.inputs import history_tallies, read_departures
 from stopclock.marts.delays import delay_stats, trimmed_means
 from stopclock.marts.enrichment import enrich
 from stopclock.marts.headlines import headlines, network_headlines
@@ -26,121 +29,166 @@ from stopclock.marts.tallies import (
 from stopclock.sources.tables import read_table
 
 
-def enrich_departures(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_departures(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The typed analysis table: every departure with its delay, calendar columns, service and line."""
-    return enrich(read_table(spark, data_dir, "departures"))
+    return enrich(read_departures(spark, data_dir, root))
 
 
-def delay_stats_by_date(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def delay_stats_by_date(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, root: str | None = None
+) -> DataFrame:
     """Delay statistics per day, with a seven-day mean."""
-    return delay_stats(history_tallies(spark, data_dir, as_of), DATE)
+    return delay_stats(history_tallies(spark, data_dir, as_of, root), DATE)
 
 
-def delay_stats_by_day_of_week(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def delay_stats_by_day_of_week(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, root: str | None = None
+) -> DataFrame:
     """Delay statistics per day of the week, Monday being 0."""
-    return delay_stats(history_tallies(spark, data_dir, as_of), DAY_OF_WEEK)
+    return delay_stats(history_tallies(spark, data_dir, as_of, root), DAY_OF_WEEK)
 
 
-def delay_stats_by_half_hour(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def delay_stats_by_half_hour(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, root: str | None = None
+) -> DataFrame:
     """Delay statistics per half hour of the day, weekdays and weekends apart."""
-    return delay_stats(history_tallies(spark, data_dir, as_of), HALF_HOUR, DAY_TYPE)
+    return delay_stats(history_tallies(spark, data_dir, as_of, root), HALF_HOUR, DAY_TYPE)
 
 
-def delay_stats_by_quarter_hour(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def delay_stats_by_quarter_hour(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, root: str | None = None
+) -> DataFrame:
     """Delay statistics per quarter hour of the day, weekdays and weekends apart."""
-    return delay_stats(history_tallies(spark, data_dir, as_of), QUARTER_HOUR, DAY_TYPE)
+    return delay_stats(history_tallies(spark, data_dir, as_of, root), QUARTER_HOUR, DAY_TYPE)
 
 
-def delay_stats_by_line(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def delay_stats_by_line(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, root: str | None = None
+) -> DataFrame:
     """Mean, extremes and percentiles of delay per line."""
-    return delay_stats(history_tallies(spark, data_dir, as_of), LINE)
+    return delay_stats(history_tallies(spark, data_dir, as_of, root), LINE)
 
 
-def delay_stats_by_service(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def delay_stats_by_service(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, root: str | None = None
+) -> DataFrame:
     """Mean, extremes and percentiles of delay per service."""
-    return delay_stats(history_tallies(spark, data_dir, as_of), SERVICE)
+    return delay_stats(history_tallies(spark, data_dir, as_of, root), SERVICE)
 
 
-def delay_stats_by_line_date(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def delay_stats_by_line_date(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, root: str | None = None
+) -> DataFrame:
     """Delay statistics per line and day, with each line's seven-day mean."""
-    return delay_stats(history_tallies(spark, data_dir, as_of), LINE, DATE)
+    return delay_stats(history_tallies(spark, data_dir, as_of, root), LINE, DATE)
 
 
-def delay_stats_by_line_day_of_week(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def delay_stats_by_line_day_of_week(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, root: str | None = None
+) -> DataFrame:
     """Delay statistics per line and day of the week."""
-    return delay_stats(history_tallies(spark, data_dir, as_of), LINE, DAY_OF_WEEK)
+    return delay_stats(history_tallies(spark, data_dir, as_of, root), LINE, DAY_OF_WEEK)
 
 
-def delay_stats_by_line_half_hour(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def delay_stats_by_line_half_hour(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, root: str | None = None
+) -> DataFrame:
     """Delay statistics per line and half hour of the day, weekdays and weekends apart."""
-    return delay_stats(history_tallies(spark, data_dir, as_of), LINE, HALF_HOUR, DAY_TYPE)
+    return delay_stats(history_tallies(spark, data_dir, as_of, root), LINE, HALF_HOUR, DAY_TYPE)
 
 
-def trimmed_mean_delays(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def trimmed_mean_delays(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, root: str | None = None
+) -> DataFrame:
     """Mean delay per line, plain and with outliers left out in four ways."""
-    return trimmed_means(history_tallies(spark, data_dir, as_of), LINE)
+    return trimmed_means(history_tallies(spark, data_dir, as_of, root), LINE)
 
 
-def on_time_by_date(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def on_time_by_date(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, root: str | None = None
+) -> DataFrame:
     """Daily percentages of departures within 2 to 15 minutes of schedule, with seven-day shares."""
-    return on_time_percentages(history_tallies(spark, data_dir, as_of), DATE)
+    return on_time_percentages(history_tallies(spark, data_dir, as_of, root), DATE)
 
 
-def on_time_by_line_date(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def on_time_by_line_date(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, root: str | None = None
+) -> DataFrame:
     """Each line's daily percentages within 2 to 15 minutes of schedule, with seven-day shares."""
-    return on_time_percentages(history_tallies(spark, data_dir, as_of), LINE, DATE)
+    return on_time_percentages(history_tallies(spark, data_dir, as_of, root), LINE, DATE)
 
 
-def on_time_by_line(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def on_time_by_line(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, root: str | None = None
+) -> DataFrame:
     """Each line's percentages of departures within 2 to 15 minutes of schedule."""
-    return on_time_percentages(history_tallies(spark, data_dir, as_of), LINE)
+    return on_time_percentages(history_tallies(spark, data_dir, as_of, root), LINE)
 
 
-def on_time_by_service(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def on_time_by_service(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, root: str | None = None
+) -> DataFrame:
     """Each service's percentages of departures within 2 to 15 minutes of schedule."""
-    return on_time_percentages(history_tallies(spark, data_dir, as_of), SERVICE)
+    return on_time_percentages(history_tallies(spark, data_dir, as_of, root), SERVICE)
 
 
-def on_time_counts_by_date(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def on_time_counts_by_date(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, root: str | None = None
+) -> DataFrame:
     """The daily counts and delay totals behind the percentages, which can be added up over any period."""
-    return on_time_counts(history_tallies(spark, data_dir, as_of), DATE)
+    return on_time_counts(history_tallies(spark, data_dir, as_of, root), DATE)
 
 
-def cancellations_by_line(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def cancellations_by_line(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, root: str | None = None
+) -> DataFrame:
     """Cancelled and running departures and the cancellation percentage per line."""
-    return cancellations(history_tallies(spark, data_dir, as_of), LINE)
+    return cancellations(history_tallies(spark, data_dir, as_of, root), LINE)
 
 
-def cancellations_by_service(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def cancellations_by_service(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, root: str | None = None
+) -> DataFrame:
     """Cancelled and running departures and the cancellation percentage per service."""
-    return cancellations(history_tallies(spark, data_dir, as_of), SERVICE)
+    return cancellations(history_tallies(spark, data_dir, as_of, root), SERVICE)
 
 
-def kpi_summary(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def kpi_summary(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, root: str | None = None
+) -> DataFrame:
     """The network's headline figures, one row per lookback."""
-    return network_headlines(history_tallies(spark, data_dir, as_of))
+    return network_headlines(history_tallies(spark, data_dir, as_of, root))
 
 
-def kpi_by_line(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def kpi_by_line(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, root: str | None = None
+) -> DataFrame:
     """Headline figures per line and for the whole network."""
-    return headlines(history_tallies(spark, data_dir, as_of), LINE_AND_NETWORK)
+    return headlines(history_tallies(spark, data_dir, as_of, root), LINE_AND_NETWORK)
 
 
-def stop_map(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def stop_map(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
     """One map marker per stop, with position, names, routes, departures and mean delay."""
-    return stop_markers(history_tallies(spark, data_dir, as_of), read_table(spark, data_dir, "stop_listings"))
+    return stop_markers(history_tallies(spark, data_dir, as_of, root), read_table(spark, data_dir, "stop_listings"))
 
 
-def stop_map_by_line(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def stop_map_by_line(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, root: str | None = None
+) -> DataFrame:
     """The map markers of each line, counting only that line's departures."""
-    return stop_markers(history_tallies(spark, data_dir, as_of), read_table(spark, data_dir, "stop_listings"), LINE)
+    tallies = history_tallies(spark, data_dir, as_of, root)
+    return stop_markers(tallies, read_table(spark, data_dir, "stop_listings"), LINE)
 
 
-def stop_tooltips(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def stop_tooltips(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, root: str | None = None
+) -> DataFrame:
     """The hover text of every map marker."""
-    return with_tooltip(stop_map(spark, data_dir, as_of)).select("lookback", "origin_id", "tooltip_text")
+    return with_tooltip(stop_map(spark, data_dir, as_of, root)).select("lookback", "origin_id", "tooltip_text")
 
 
-def stop_marker_colours(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def stop_marker_colours(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, root: str | None = None
+) -> DataFrame:
     """The colour of every map marker on both colour scales."""
-    return with_colours(stop_map(spark, data_dir, as_of).select("lookback", "origin_id", "mean_delay"))
+    return with_colours(stop_map(spark, data_dir, as_of, root).select("lookback", "origin_id", "mean_delay"))

@@ -1,4 +1,7 @@
-"""Each model fitted to a folder of input tables."""
+"""Each model fitted to a folder of input tables.
+
+With ``root``, a report reads the live history of that warehouse in place of the ``departures`` table.
+"""
 
 from __future__ import annotations
 
@@ -19,19 +22,23 @@ from stopclock.sources.tables import read_table
 HELD_OUT = timedelta(weeks=2)
 
 
-def delay_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_effects(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Delay split into effects of stop, service, hour and date, so that routes compare fairly."""
-    return additive_effects(history_tallies(spark, data_dir))
+    return additive_effects(history_tallies(spark, data_dir, root=root))
 
 
-def predict_delay(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def predict_delay(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, root: str | None = None
+) -> DataFrame:
     """The delays of the last two weeks as predicted from the history before them."""
-    return delay_forecasts(history_tallies(spark, data_dir), as_of.date() - HELD_OUT)
+    return delay_forecasts(history_tallies(spark, data_dir, root=root), as_of.date() - HELD_OUT)
 
 
-def predict_cancellation(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def predict_cancellation(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, root: str | None = None
+) -> DataFrame:
     """The cancellation risks of the last two weeks as learnt from the history before them."""
-    return cancellation_forecasts(history_tallies(spark, data_dir), as_of.date() - HELD_OUT)
+    return cancellation_forecasts(history_tallies(spark, data_dir, root=root), as_of.date() - HELD_OUT)
 
 
 def calibrate_live_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +46,6 @@ def calibrate_live_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration_lines(estimate_pairs(read_table(spark, data_dir, "daily_extracts")))
 
 
-def cluster_stops_by_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_stops_by_punctuality(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stops in four classes of similar punctuality."""
-    return punctuality_classes(history_tallies(spark, data_dir))
+    return punctuality_classes(history_tallies(spark, data_dir, root=root))

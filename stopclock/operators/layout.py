@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,6 +37,12 @@ def fixed_values(spark: SparkSession, column: str, values: Sequence[str]) -> Dat
     return for_each_value(spark.range(1, numPartitions=1), column, values).select(column)
 
 
+def no_rows(spark: SparkSession, schema: Mapping[str, str]) -> DataFrame:
+    """An empty table with the given columns and SQL types."""
+    typed_nulls = [f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in schema.items()]
+    return spark.range(0).selectExpr(*typed_nulls).where("false")
+
+
 def stacked(frames: Sequence[DataFrame]) -> DataFrame:
     """The rows of all ``frames``, matched by column name. A column that a frame lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -65,6 +65,17 @@ def runs_of_equal_values(
     return runs.select(*keys, "run_no", "_values.*", "row_count", "first", "last", "next")
 
 
+def numbered_in_order(rows: DataFrame, order: Sequence[str], number: str, first: int = 0) -> DataFrame:
+    """Add ``number``, counting from ``first`` without gaps in the given order. Many tasks share the sort."""
+    placed = rows.orderBy(*order).withColumns({"_part": F.spark_partition_id(), number: F.monotonically_increasing_id()})
+    placed = materialize(placed)
+    parts = placed.groupBy("_part").agg(F.count("*").alias("rows"), F.min(number).alias("least"))
+    before = F.sum("rows").over(Window.orderBy("_part")) - F.col("rows")
+    # One row for each task of the sort.
+    shifts = F.broadcast(parts.select("_part", (before + first - F.col("least")).alias("_shift")))
+    return placed.join(shifts, "_part").withColumn(number, F.col(number) + F.col("_shift")).drop("_part", "_shift")
+
+
 def _slice_of(column: str, width: int) -> Column:
     # Never null, or a join on it would add a filter to one side and keep both from sharing a shuffle.
     return F.zeroifnull(floor_to(F.col(column).cast("long"), width))

@@ -1,4 +1,4 @@
-"""The 04:30 job: read the history once and store every mart for all five lookbacks."""
+"""The 04:30 job: store every mart for all five lookbacks."""
 
 from __future__ import annotations
 
@@ -9,39 +9,58 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopclock.marts.catalogue import MARTS, summaries
+from stopclock.marts.catalogue import GRAINS, MARTS, SERVED_MARTS, stored_by_grain, summed_by_grain
 from stopclock.marts.lookbacks import all_lookbacks
 from stopclock.marts.tallies import departure_tallies
 from stopclock.operators.layout import counts_for, for_each_value
+from stopclock.plans.incremental import sums_from_daily_summaries
+from stopclock.plans.live_history import History
 from stopclock.plans.warehouse import Warehouse
+from stopclock.sources.stamps import stamp_of, stamp_of_files
 from stopclock.sources.store import CSV, StoredTable
 from stopclock.workspace import run_together
 
 
 def mart_table(warehouse: Warehouse, name: str) -> StoredTable:
     """A stored mart: CSV files in one folder per lookback."""
-    mart = MARTS[name]
+    mart = SERVED_MARTS[name]
     return warehouse.table(f"marts/{name}", mart.schema, ["lookback"], CSV, regroup=False, sort_by=mart.sort_by)
 
 
 def build_marts(
-    warehouse: Warehouse,
-    history: DataFrame,
-    stop_listings: DataFrame,
-    as_of: datetime,
-    names: Iterable[str] = tuple(MARTS),
+    history: History, stop_listings: DataFrame, as_of: datetime, names: Iterable[str] = tuple(SERVED_MARTS)
 ) -> None:
-    """Replace the named marts, by default all, with their state as of a wall-clock moment."""
-    marts = {name: MARTS[name] for name in names}
-    by_grain = summaries(departure_tallies(history, as_of), (mart.grain for mart in marts.values()))
+    """Bring the named marts, by default all, to their state as of a wall-clock moment.
+
+    A mart that was built for that moment from the same inputs is left alone. A stored history is
+    read through its daily summaries, and a seed in one pass.
+    """
+    warehouse = history.warehouse
+    facts = {"as_of": as_of.isoformat(), "inputs": stamp_of(history.stamp(), stamp_of_files(stop_listings))}
+    marts = {name: SERVED_MARTS[name] for name in names if mart_table(warehouse, name).version().facts != facts}
+    if not marts:
+        return
+    if history.awaits_seed():
+        grains = [grain for grain in GRAINS if any(mart.grain == grain for mart in marts.values())]
+        by_grain = stored_by_grain(summed_by_grain(departure_tallies(history.read(), as_of), grains))
+    else:
+        by_grain = stored_by_grain(sums_from_daily_summaries(history, as_of))
 
     def store(name: str) -> None:
         mart = marts[name]
-        mart_table(warehouse, name).overwrite(mart.build(by_grain[mart.grain], stop_listings), f"as of {as_of}")
+        mart_table(warehouse, name).overwrite(mart.build(by_grain[mart.grain], stop_listings), **facts)
 
     run_together(warehouse.spark, [partial(store, name) for name in marts])
 
 
+def marts_as_of(warehouse: Warehouse, names: Iterable[str]) -> datetime:
+    """The moment that the named marts look back from. They have to come from one finished build."""
+    first, *others = (mart_table(warehouse, name).version().facts for name in names)
+    if not first or any(facts != first for facts in others):
+        raise ValueError(f"The marts in {warehouse.root} are missing or of different builds: build them first.")
+    return datetime.fromisoformat(first["as_of"])
+
+
 def mart_sizes(warehouse: Warehouse) -> DataFrame:
     """The number of stored rows of every mart and lookback."""
     marts = [mart_table(warehouse, name).read().withColumn("mart", F.lit(name)) for name in MARTS]

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from stopclock.collection.compaction import kept_polls, recent_polls, wanted_polls
 from stopclock.collection.folders import in_folders_of
-from stopclock.collection.reports import BREAKDOWN, SUMMARY, daily_breakdown, daily_summary
+from stopclock.collection.reports import BREAKDOWN, MESSAGE, SUMMARY, daily_breakdown, daily_message, daily_summary
 from stopclock.operators.lookup import Lookup
 from stopclock.plans.warehouse import COMPACTED, Warehouse, day_partitions
 from stopclock.sources.store import CSV, Partition, StoredTable
-from stopclock.workspace import materialize, run_together
+from stopclock.workspace import materialize_measured, run_together
 
 
 def summary_table(warehouse: Warehouse) -> StoredTable:
@@ -29,6 +29,11 @@ def breakdown_table(warehouse: Warehouse) -> StoredTable:
     )
 
 
+def message_table(warehouse: Warehouse) -> StoredTable:
+    """Each compacted day's report as a message to the operators."""
+    return warehouse.table("reports/collection_message", MESSAGE, ["service_date"], CSV, regroup=False)
+
+
 def compact(
     warehouse: Warehouse, snapshots: DataFrame, tracked: Lookup, days: Sequence[date] | None = None
 ) -> list[Partition]:
@@ -41,12 +46,15 @@ def compact(
         snapshots = in_folders_of(snapshots, days)
     asked_for = day_partitions(days or ())
     # The reports read this copy, which is many times quicker than unpacking the archive.
-    kept = materialize(kept_polls(recent_polls(wanted_polls(snapshots, tracked))).select(*COMPACTED))
-    stored = warehouse.compacted_days.replace(kept, asked_for)
+    kept = kept_polls(recent_polls(wanted_polls(snapshots, tracked))).select(*COMPACTED)
+    archived_id = F.lit(warehouse.compacted_days.version().facts.get("greatest_id", -1))
+    kept, facts = materialize_measured(kept, greatest_id=F.greatest(F.max("snapshot_id"), archived_id))
+    stored = warehouse.compacted_days.replace(kept, asked_for, **facts)
     counted = kept.withColumn("row_count", F.lit(1))
     reports = [
         lambda: summary_table(warehouse).replace(daily_summary(counted), asked_for),
         lambda: breakdown_table(warehouse).replace(daily_breakdown(counted), asked_for),
+        lambda: message_table(warehouse).replace(daily_message(counted), asked_for),
     ]
     run_together(warehouse.spark, reports)
     return stored

@@ -8,50 +8,96 @@ from functools import reduce
 from operator import or_
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopclock.functions.moments import NETWORK_ZONE, local_timestamp
 from stopclock.operators.layout import across_all_cores
+from stopclock.plans.live_history import History
 from stopclock.plans.warehouse import Warehouse
-from stopclock.sources.schemas import DEPARTURE_KEY, DEPARTURES, ESTIMATE
-from stopclock.sources.store import BZIP2_CSV, StoredTable
+from stopclock.sources.schemas import DEPARTURE_KEY, DEPARTURES, ESTIMATE, columns_of
+from stopclock.sources.store import CSV, StoredTable, joinable_bzip2_csv
+
+# The name under which the data page offers a month.
+FILE_NAME = "monthlyData_%s.csv.bz2"
 
 DOWNLOAD = {
     "file_month": "string",
     "query_date": "string",
     **{column: DEPARTURES[column] for column in (*DEPARTURE_KEY, *ESTIMATE)},
 }
+_PARTS = {"file_month": "string", "part_no": "int", "path": "string", "size_bytes": "bigint"}
+_LIST = {
+    **columns_of("string", "file_month", "file_name"),
+    **columns_of("bigint", "row_count", "size_bytes"),
+    "size_label": "string",
+}
 
 
 def download_table(warehouse: Warehouse) -> StoredTable:
-    """The downloads: one folder of compressed CSV parts per month, each part with a header."""
-    return warehouse.table("downloads/monthly", DOWNLOAD, ["file_month"], BZIP2_CSV, regroup=False)
+    """The downloads: per month, a folder of parts whose bytes join to one compressed CSV file."""
+    file_format = joinable_bzip2_csv(list(DOWNLOAD)[1:])
+    return warehouse.table("downloads/monthly", DOWNLOAD, ["file_month"], file_format, regroup=False)
 
 
-def export_months(warehouse: Warehouse, history: DataFrame, months: Sequence[str] | None = None) -> None:
-    """Replace the downloads of ``months`` (``yyyy_MM``), or of all months that the history has.
+def part_table(warehouse: Warehouse) -> StoredTable:
+    """The parts of each download, in the order in which a server has to send them."""
+    return warehouse.table("downloads/parts", _PARTS, ["file_month"], CSV, sort_by=["part_no"])
 
-    A row belongs to the month of its local poll time. Nothing is shuffled on a large history.
-    """
+
+def list_table(warehouse: Warehouse) -> StoredTable:
+    """The data page's list: each download's name, rows and size."""
+    return warehouse.table("downloads/list", _LIST, ["file_month"], CSV, regroup=False)
+
+
+def download_rows(departures: DataFrame) -> DataFrame:
+    """History rows as downloads show them. A row belongs to the month of its local poll time."""
     texts = [column for column, sql_type in DEPARTURES.items() if sql_type == "string"]
-    rows = (
-        across_all_cores(history)
+    return (
+        across_all_cores(departures)
         .withColumns({column: F.nullif(column, F.lit("")) for column in texts})
         .withColumn("query_date", local_timestamp(F.col("query_date_unix")).cast("string"))
         .withColumn("file_month", F.replace(F.substring_index("query_date", "-", 2), F.lit("-"), F.lit("_")))
     )
+
+
+def export_months(history: History, months: Sequence[str] | None = None) -> None:
+    """Replace the downloads of ``months`` (``yyyy_MM``), or else all unless they are current, and list them.
+
+    Nothing is shuffled on a large history.
+    """
+    downloads, rows = download_table(history.warehouse), download_rows(history.read())
     if months is not None:
-        rows = rows.where(reduce(or_, map(_polled_in, months), F.lit(False)))
-    download_table(warehouse).replace(rows, [(month,) for month in months or ()])
+        chosen = rows.where(reduce(or_, map(_polled_in, months), F.lit(False)))
+        downloads.replace(chosen, [(month,) for month in months], history=None)
+    elif downloads.version().facts.get("history") != (stamp := history.stamp()):
+        downloads.overwrite(rows, history=stamp)
+    _update_list(history.warehouse)
+
 
+def _update_list(warehouse: Warehouse) -> None:
+    """Measure the stored downloads that have changed since they were listed."""
+    downloads, listed, parts = download_table(warehouse), list_table(warehouse), part_table(warehouse)
+    writes = {month: names for (month,), names in downloads.version().writes_by_partition().items()}
+    seen = listed.version().facts.get("writes", {})
+    changed = [(month,) for month in {*writes, *seen} if writes.get(month) != seen.get(month)]
+    if not changed:
+        return
+    files = warehouse.spark.read.load(downloads.folders(changed), "binaryFile").select(
+        F.regexp_extract("path", "/file_month=([^/]*)/[^/]*$", 1).alias("file_month"),
+        "path",
+        F.col("length").alias("size_bytes"),
+    )
+    part_no = F.row_number().over(Window.partitionBy("file_month").orderBy("path"))
+    parts.replace(files.withColumn("part_no", part_no), changed)
 
-def download_sizes(warehouse: Warehouse) -> DataFrame:
-    """Each month's number of parts and their size, in bytes and as the label for its link."""
-    parts = warehouse.spark.read.load(download_table(warehouse).folders(), "binaryFile")
-    months = parts.groupBy(F.regexp_extract("path", "/file_month=([^/]*)/", 1).alias("file_month"))
-    label = F.format_string("%d MB", F.bround(F.sum("length") / 1024**2).cast("long"))
-    return months.agg(F.count("*").alias("parts"), F.sum("length").alias("bytes"), label.alias("size_label"))
+    sizes = files.groupBy("file_month").agg(F.sum("size_bytes").alias("size_bytes"))
+    counts = downloads.read(changed).groupBy("file_month").agg(F.count("*").alias("row_count"))
+    labels = {
+        "file_name": F.format_string(FILE_NAME, "file_month"),
+        "size_label": F.format_string("%d MB", F.bround(F.col("size_bytes") / 1024**2).cast("long")),
+    }
+    listed.replace(counts.join(sizes, "file_month").withColumns(labels), changed, writes=writes)
 
 
 def _polled_in(month: str) -> Column:

@@ -1,43 +1,119 @@
-"""Bringing raw files into a folder of input tables."""
+"""Bringing raw files into a folder of input tables, without breaking what jobs assume about those."""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stopclock.collection.snapshot_files import parse_snapshot_files
-from stopclock.functions.numbers import id_within
-from stopclock.history.whitelist import stops_in_lists
+from stopclock.functions.evaluation import all_present
+from stopclock.history.whitelist import invalid_stop_lists, stops_in_lists
+from stopclock.operators.layout import no_rows, stacked
+from stopclock.operators.lookup import Lookup
+from stopclock.operators.sequences import numbered_in_order
+from stopclock.sources.filesystem import Folder
 from stopclock.sources.raw_files import read_collector_files, read_csv_table, read_response_log, read_stop_list_files
-from stopclock.sources.schemas import INPUT_TABLES
+from stopclock.sources.schemas import INPUT_TABLES, NEVER_NULL, Schema, ddl
+from stopclock.workspace import materialize, materialize_measured
+
+log = logging.getLogger(__name__)
+
+QUARANTINE = {"file_path": "string", "line_no": "bigint", "problem": "string", "raw_line": "string"}
+
+# The columns that give rows' order of reading, and those in which no value may come twice.
+_ROW_NUMBERS = {"poll_snapshots": "snapshot_id", "daily_extracts": "extract_row_id"}
+_NAMES = {
+    "snapshot_files": "file_path",
+    "stop_list_files": "file_name",
+    "tracked_services": "service_name",
+    "line_names": "line",
+}
 
 
 def poll_snapshots_from_files(spark: SparkSession, path: str) -> DataFrame:
-    """The readable lines of collectors' files."""
-    lines = parse_snapshot_files(read_collector_files(spark, path)).where("status = 'ok'")
-    return lines.withColumn("snapshot_id", id_within("file_path", "line_no"))
+    """The lines of collectors' files."""
+    return parse_snapshot_files(read_collector_files(spark, path)).withColumn("problem", F.nullif("status", F.lit("ok")))
 
 
 def route_stops_from_files(spark: SparkSession, path: str) -> DataFrame:
-    """The stops in whitelist files, each list being one route."""
-    listed = stops_in_lists(read_stop_list_files(spark, path))
-    return listed.withColumn("route_id", F.xxhash64("file_name", "service_name"))
+    """The stops in whitelist files. Each list is one route, and each edition of a file has routes of its own."""
+    files = read_stop_list_files(spark, path)
+    editions = files.withColumn("file_name", F.concat_ws("#", "file_name", F.md5("file_text")))
+    listed = stops_in_lists(editions).withColumn("route_id", F.xxhash64("file_name", "service_name"))
+    rows = stacked([listed, invalid_stop_lists(editions).withColumn("problem", F.lit("bad_json"))])
+    return rows.withColumn("file_path", F.regexp_replace("file_name", "#[^#]*$", ""))
 
 
-# How each input table is read from raw files. Those without a format of their own come from CSV.
+# How each input table is read from raw files: as its columns, and those of the quarantine that apply.
 READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     **{table: partial(read_csv_table, table=table) for table in INPUT_TABLES},
     "api_responses": read_response_log,
     "snapshot_files": read_collector_files,
     "poll_snapshots": poll_snapshots_from_files,
-    "stop_list_files": read_stop_list_files,
+    "stop_list_files": lambda spark, path: read_stop_list_files(spark, path).withColumn("file_path", F.col("file_name")),
     "route_stops": route_stops_from_files,
 }
 
 
 def import_table(spark: SparkSession, table: str, source: str, data_dir: str) -> None:
-    """Add the raw files at ``source`` to an input table, where running streams will find them too."""
-    READERS[table](spark, source).select(*INPUT_TABLES[table]).write.parquet(f"{data_dir}/{table}.parquet", "append")
+    """Add the raw files at ``source`` to an input table, where running streams will find them too.
+
+    Each stored row names its file by name and content in a further column, so a file that comes
+    again adds nothing. Row numbers go on from the greatest stored one, in order of path and line.
+    Rows that are malformed, lack a needed value or repeat a name go to :func:`quarantined_rows`.
+    """
+    schema, number = INPUT_TABLES[table], _ROW_NUMBERS.get(table)
+    stored, set_aside = _stored(spark, data_dir, table, schema), quarantined_rows(spark, data_dir, table)
+    content = [column for column in schema if column not in (number, "landed_unix")]
+    rows = _with_source_file(stacked([READERS[table](spark, source), no_rows(spark, QUARANTINE)]), content)
+    new = Lookup.of_computed(stored.select("source_file").distinct(), ["source_file"]).unmatched(rows)
+    rows, counts = materialize_measured(_judged(new, table, stored), total=F.count("*"), bad=F.count("problem"))
+
+    if counts["bad"]:
+        bad = Lookup.of_keys(set_aside, ["source_file"]).unmatched(rows.where("problem IS NOT NULL"))
+        log.warning("%d rows of %s are in quarantine, under %s/quarantine", counts["bad"], source, data_dir)
+        if not bad.isEmpty():
+            bad.select(*QUARANTINE, "source_file").write.parquet(f"{data_dir}/quarantine/{table}.parquet", "append")
+    if counts["total"] > counts["bad"] or not Folder(spark, data_dir).has(f"{table}.parquet"):
+        good = rows.where("problem IS NULL")
+        if number:
+            greatest = stored.agg(F.coalesce(F.max(number), F.lit(-1))).first()[0]
+            good = numbered_in_order(good.drop("raw_line"), ["file_path", "line_no"], number, greatest + 1)
+        good.select(*schema, "source_file").write.parquet(f"{data_dir}/{table}.parquet", "append")
+
+
+def quarantined_rows(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """The rows that imports into a table have set aside, with their file, line and problem."""
+    return _stored(spark, f"{data_dir}/quarantine", table, QUARANTINE)
+
+
+def _stored(spark: SparkSession, folder: str, table: str, schema: Schema) -> DataFrame:
+    schema = {**schema, "source_file": "string"}
+    if not Folder(spark, folder).has(f"{table}.parquet"):
+        return no_rows(spark, schema)
+    return spark.read.schema(ddl(schema)).parquet(f"{folder}/{table}.parquet")
+
+
+def _with_source_file(rows: DataFrame, content: list[str]) -> DataFrame:
+    """Add a name for each row's file that does not depend on where the file lies. Of two copies, one counts."""
+    rows = materialize(rows)
+    digest = F.sum(F.xxhash64("line_no", "raw_line", *content).cast("decimal(38)"))
+    name = F.concat_ws("#", F.substring_index("file_path", "/", -1), digest.cast("string"))
+    named = rows.groupBy("file_path").agg(name.alias("source_file"))
+    files = named.groupBy("source_file").agg(F.min("file_path").alias("file_path"))
+    return Lookup.of_computed(files, ["file_path"]).join(rows)
+
+
+def _judged(rows: DataFrame, table: str, stored: DataFrame) -> DataFrame:
+    """The rows with a ``problem`` also where a needed value is missing or a name is taken."""
+    needed = [column for column in NEVER_NULL[table] if column != _ROW_NUMBERS.get(table)]
+    rows = rows.withColumn("problem", F.coalesce("problem", F.when(~all_present(*needed), "missing_value")))
+    if table not in _NAMES:
+        return rows
+    place = F.row_number().over(Window.partitionBy(_NAMES[table], "problem").orderBy("file_path", "line_no"))
+    flagged = Lookup.of_keys(stored, [_NAMES[table]]).flagged(rows, "taken")
+    return flagged.withColumn("problem", F.coalesce("problem", F.when(F.col("taken") | (place > 1), "repeated_name")))

@@ -5,15 +5,18 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stopclock.analysis.sketches import DAILY_SKETCHES, daily_sketches
 from stopclock.history.merging import incoming_departures
-from stopclock.marts.lookbacks import recency_of_whole_day
+from stopclock.marts.catalogue import BY_DATE, GRAINS, summed_by_grain
+from stopclock.marts.lookbacks import days_cut_by, recency_of_date, recency_of_whole_day
 from stopclock.marts.tallies import MEASURE_TYPES, departure_tallies, tally
 from stopclock.operators.layout import dealt_out
 from stopclock.operators.lookup import Lookup
 from stopclock.operators.timetable import with_date
-from stopclock.plans.warehouse import Warehouse
+from stopclock.plans.live_history import History
+from stopclock.plans.warehouse import Warehouse, day_partitions
 from stopclock.sources.store import StoredTable
 
 _DAILY_ATTRIBUTES = {
@@ -23,10 +26,11 @@ _DAILY_ATTRIBUTES = {
     "cancelled": "boolean",
     "delay_minutes": "bigint",
 }
+_FURTHER_ATTRIBUTES = {"quarter_hour": "int", "weekend": "boolean", "origin_id": "bigint"}
 
 
 def daily_tally_table(warehouse: Warehouse) -> StoredTable:
-    """Each day's delay histogram per service, which serves all marts that go by date, line or service."""
+    """Each day's delay histogram per service. Unlike the daily summaries, it also takes delivered days."""
     return warehouse.table("daily_tallies", {**_DAILY_ATTRIBUTES, **MEASURE_TYPES}, ["planned_date"], regroup=False)
 
 
@@ -35,11 +39,35 @@ def daily_sketch_table(warehouse: Warehouse) -> StoredTable:
     return warehouse.table("daily_sketches", DAILY_SKETCHES, ["planned_date"], regroup=False)
 
 
-def summarise_history(warehouse: Warehouse, history: DataFrame) -> None:
-    """Store the tally of every day of the history, unless the warehouse already has tallies."""
-    table = daily_tally_table(warehouse)
-    if not table.version().number:
-        table.overwrite(_daily_tallies(history))
+def daily_summary_table(warehouse: Warehouse) -> StoredTable:
+    """Each history day at all three grains, from which every stored mart is built."""
+    schema = {"grain": "int", **_DAILY_ATTRIBUTES, **_FURTHER_ATTRIBUTES, **MEASURE_TYPES}
+    return warehouse.table("daily_summaries", schema, ["planned_date"])
+
+
+def sums_from_daily_summaries(history: History, as_of: datetime) -> DataFrame:
+    """The history summed by grain and recency.
+
+    Of the history itself, only days that changed are read, and up to four that a lookback cuts in two.
+    """
+    table, cut = daily_summary_table(history.warehouse), days_cut_by(as_of)
+    history.keep_in_step(table, lambda rows: summed_by_grain(departure_tallies(rows), GRAINS, "planned_date"))
+    whole_days = table.read().where(~F.col("planned_date").isin(*map(str, cut)))
+    by_recency = whole_days.withColumns(
+        {
+            "recency": recency_of_date("planned_date", as_of.date()),
+            "planned_date": F.when(F.col("grain") == GRAINS.index(BY_DATE), F.col("planned_date")),
+        }
+    )
+    sums = tally(by_recency, "grain", "recency", *_DAILY_ATTRIBUTES, *_FURTHER_ATTRIBUTES)
+    if cut:
+        sums = sums.unionByName(summed_by_grain(departure_tallies(history.read(day_partitions(cut)), as_of), GRAINS))
+    return sums
+
+
+def summarise_history(history: History) -> None:
+    """Store the tally of each day of the history that is new, or has changed since it was tallied."""
+    history.keep_in_step(daily_tally_table(history.warehouse), _daily_tallies)
 
 
 def deliver_days(warehouse: Warehouse, extracts: DataFrame, whitelist: Lookup) -> None:

@@ -16,9 +16,9 @@ from stopclock.collection.snapshot_files import (
     malformed_lines,
     parse_snapshot_files,
 )
-from stopclock.functions.numbers import id_within
 from stopclock.history.whitelist import LISTED_STOPS, invalid_stop_lists, stops_in_lists
 from stopclock.marts.stops import stop_details
+from stopclock.operators.sequences import numbered_in_order
 from stopclock.plans.warehouse import Warehouse, day_partitions
 from stopclock.sources.store import CSV, StoredTable
 from stopclock.workspace import cached
@@ -71,10 +71,15 @@ def collect(warehouse: Warehouse, responses: DataFrame) -> None:
 
 
 def collected_snapshots(warehouse: Warehouse, days: Sequence[date] | None = None) -> DataFrame:
-    """What :func:`collect` stored, of ``days`` or of all days, in the form that compaction reads."""
+    """What :func:`collect` stored, of ``days`` or of all days, in the form that compaction reads.
+
+    Rows are numbered by response and place in its list, after every id that compaction has archived.
+    """
     stored = snapshot_table(warehouse).read(day_partitions(days))
     folder = F.concat_ws("/", F.date_format("poll_date", "yyyy/MM/yyyyMMdd"), "lines_query_group")
-    return stored.withColumns({"file_path": folder, "snapshot_id": id_within("response_id", "list_position")})
+    first = warehouse.compacted_days.version().facts.get("greatest_id", -1) + 1
+    filed = stored.withColumn("file_path", folder)
+    return numbered_in_order(filed, ["response_id", "list_position"], "snapshot_id", first)
 
 
 def log_poll_errors(warehouse: Warehouse, responses: DataFrame) -> None:

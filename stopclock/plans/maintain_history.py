@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +13,15 @@ from stopclock.history.whitelist import whitelist_changes, whitelist_lookup
 from stopclock.operators.lookup import Lookup
 from stopclock.operators.timetable import with_service_date
 from stopclock.plans.ingest import listed_stop_table, load_whitelist
-from stopclock.plans.warehouse import HISTORY, Warehouse, day_partitions
-from stopclock.sources.schemas import DEPARTURES
-from stopclock.sources.store import StoredTable
+from stopclock.plans.live_history import SEEDED, History
+from stopclock.plans.warehouse import HISTORY, Warehouse
+from stopclock.sources.schemas import DEPARTURES, SERVICE_AND_STOP
+from stopclock.sources.store import Partition, StoredTable
 from stopclock.workspace import materialize
 
+# Marks the folders that accumulating wrote: their rows are distinct and were whitelisted.
+_CLEAN = "clean-"
+
 
 def removed_row_table(warehouse: Warehouse) -> StoredTable:
     """The rows that revisions of the whitelist took out, by the history version they came from."""
@@ -32,64 +34,64 @@ def failing_row_table(warehouse: Warehouse) -> StoredTable:
     return warehouse.table("quarantine/failing_rows", FAILING_ROWS, regroup=False)
 
 
-def current_history(warehouse: Warehouse, initial: DataFrame | None, days: Sequence[date] | None = None) -> DataFrame:
-    """The stored history, or ``initial`` as long as the warehouse has none; only ``days`` if given."""
-    if initial is None or warehouse.history.version().number:
-        return warehouse.history.read(day_partitions(days)).select(*DEPARTURES)
-    if days is None:
-        return initial
-    return initial.where(F.col("planned_departure_date").isin([f"{day:%d/%m/%Y}" for day in days]))
+def applied_whitelist_table(warehouse: Warehouse) -> StoredTable:
+    """The pairs of the whitelist under which the history was last accumulated."""
+    return warehouse.table("applied_whitelist", {key: DEPARTURES[key] for key in SERVICE_AND_STOP}, regroup=False)
 
 
-def accumulate(warehouse: Warehouse, extracts: DataFrame, whitelist: Lookup, initial: DataFrame | None = None) -> None:
+def accumulate(history: History, extracts: DataFrame, whitelist: Lookup) -> None:
     """Add the extracts' latest polls to the history, which ends up free of repeats and whitelisted.
 
-    If this job last left the history under the same whitelist, the other days are already clean
-    and only the extracts' days are read and rewritten.
+    Once the seed is stored, three kinds of day are rewritten: those of the extracts, those that
+    another job has changed since, and those with a pair that has left the whitelist.
     """
-    history, clean = warehouse.history, f"accumulated under whitelist {_fingerprint(whitelist)}"
-    if history.version().note == clean:
-        days = history.partitions_of(with_service_date(extracts))
-        history.replace(with_service_date(accumulated(history.read(days), extracts, whitelist)), days, clean)
+    table, edition = replace(history.table, label=_CLEAN), _fingerprint(whitelist)
+    if history.awaits_seed():
+        rows = accumulated(history.read(), extracts, whitelist)
+        table.overwrite(with_service_date(rows), whitelist=edition, **SEEDED)
     else:
-        rows = accumulated(current_history(warehouse, initial), extracts, whitelist)
-        history.overwrite(with_service_date(rows), clean)
+        writes = table.version().writes_by_partition()
+        changed = [day for day in writes if not all(_CLEAN in write for write in writes[day])]
+        days = [*table.partitions_of(with_service_date(extracts)), *changed, *_unlisted_days(history, whitelist, edition)]
+        table.replace(with_service_date(accumulated(table.read(days), extracts, whitelist)), days, whitelist=edition)
+    applied = applied_whitelist_table(history.warehouse)
+    if applied.version().facts.get("whitelist") != edition:
+        applied.overwrite(whitelist.table, whitelist=edition)
 
 
-def upsert(warehouse: Warehouse, extracts: DataFrame, whitelist: Lookup, initial: DataFrame | None = None) -> DataFrame:
+def upsert(history: History, extracts: DataFrame, whitelist: Lookup) -> DataFrame:
     """Merge the extracts into the history by departure, rewriting only the days that change.
 
     Returns the merged history with each row's ``merge_action``. Changed rows are stored with their
     action and the version that made it, which other readers of the history do not see.
     """
-    if initial is not None and not warehouse.history.version().number:
-        warehouse.history.overwrite(with_service_date(initial))
-
-    history = replace(warehouse.history, schema={**HISTORY, "merge_action": "string", "merged_in": "int"})
-    this_merge = F.lit(history.version().number + 1)
-    delivered = history.read(history.partitions_of(with_service_date(extracts)))
+    history.take_over_seed()
+    table = replace(history.table, schema={**HISTORY, "merge_action": "string", "merged_in": "int"})
+    this_merge = F.lit(table.version().number + 1)
+    delivered = table.read(table.partitions_of(with_service_date(extracts)))
     changes = materialize(with_service_date(upserts(delivered, incoming_departures(extracts, whitelist))))
-    days = history.partitions_of(changes)
+    days = table.partitions_of(changes)
     if days:
-        history.replace(with_upserts(history.read(days), changes.withColumn("merged_in", this_merge)), days)
+        table.replace(with_upserts(table.read(days), changes.withColumn("merged_in", this_merge)), days)
 
     action = F.when(F.col("merged_in") == this_merge, F.col("merge_action")).otherwise("kept")
-    return history.read().select(*DEPARTURES, action.alias("merge_action"))
+    return table.read().select(*DEPARTURES, action.alias("merge_action"))
 
 
-def revise(
-    warehouse: Warehouse, stop_list_files: DataFrame, route_stops: DataFrame, initial: DataFrame | None = None
-) -> DataFrame:
+def revise(history: History, stop_list_files: DataFrame, route_stops: DataFrame) -> DataFrame:
     """Restrict the history to a new edition of the whitelist, and return how each pair changed.
 
-    The removed rows are stored before the history loses them.
+    The removed rows are stored before the history loses them, and only their days are rewritten.
     """
+    warehouse, table = history.warehouse, history.table
     load_whitelist(warehouse, stop_list_files)
     listed = listed_stop_table(warehouse).read()
-    whitelist, before = whitelist_lookup(listed), current_history(warehouse, initial)
-    version = F.lit(warehouse.history.version().number)
-    removed_row_table(warehouse).replace(whitelist.unmatched(before).withColumn("history_version", version))
-    warehouse.history.overwrite(with_service_date(whitelist.matched(before)))
+    whitelist, before, removed = whitelist_lookup(listed), history.read(), removed_row_table(warehouse)
+    stored = removed.replace(whitelist.unmatched(before).withColumn("history_version", F.lit(table.version().number)))
+    if history.awaits_seed():
+        table.overwrite(with_service_date(whitelist.matched(before)), **SEEDED)
+    elif days := table.partitions_of(with_service_date(removed.read(stored))):
+        table.replace(whitelist.matched(table.read(days)), days)
     return whitelist_changes(route_stops, listed, before)
 
 
@@ -100,6 +102,16 @@ def validate(warehouse: Warehouse, history: DataFrame, whitelist: Lookup) -> Dat
     return check_counts(history, quarantine.read())
 
 
+def _unlisted_days(history: History, whitelist: Lookup, edition: str) -> list[Partition]:
+    """The days with a pair that has left the whitelist. They are searched for only if a pair may have."""
+    applied, last_edition = applied_whitelist_table(history.warehouse), history.table.version().facts.get("whitelist")
+    if last_edition in (None, edition):
+        return []
+    if applied.version().facts.get("whitelist") == last_edition and whitelist.unmatched(applied.read()).isEmpty():
+        return []
+    return history.table.partitions_of(whitelist.unmatched(history.table.read()))
+
+
 def _fingerprint(whitelist: Lookup) -> str:
     pairs, digest = whitelist.table.agg(F.count("*"), F.bit_xor(F.xxhash64(*whitelist.keys))).collect()[0]
     return f"{pairs}/{digest}"

@@ -12,44 +12,46 @@ from stopclock.collection.compaction import tracked_lookup
 from stopclock.history.whitelist import whitelist_lookup
 from stopclock.plans.aggregate import build_marts, mart_table
 from stopclock.plans.compact import compact
+from stopclock.plans.ingest import collected_snapshots, snapshot_table
+from stopclock.plans.live_history import History
 from stopclock.plans.maintain_history import accumulate
-from stopclock.plans.warehouse import Warehouse
+from stopclock.plans.warehouse import day_partitions
+from stopclock.sources.stamps import stamp_of, stamp_of_files
 
 _HEADLINES = ("lookback", "row_count", "cancelled_count", "stop_count", "mean_delay", "share_lte5")
 
 
 @dataclass(frozen=True)
 class NightInputs:
-    """What a night reads. ``initial_history`` is used only while the warehouse has no history."""
+    """What a night reads beside the history. Without ``poll_snapshots``, it takes what collection stored."""
 
-    poll_snapshots: DataFrame
+    poll_snapshots: DataFrame | None
     tracked_services: DataFrame
     route_stops: DataFrame
     stop_listings: DataFrame
-    initial_history: DataFrame | None = None
 
 
-def run_night(
-    warehouse: Warehouse, inputs: NightInputs, as_of: datetime, days: Sequence[date] | None = None
-) -> DataFrame:
+def run_night(history: History, inputs: NightInputs, as_of: datetime, days: Sequence[date] | None = None) -> DataFrame:
     """Run the night of ``as_of`` on the polls of ``days``, by default all; return its headline figures.
 
     Each stage reads what the one before it stored and is recorded when it has finished. After a
-    stop the night resumes at its first unfinished stage, and a finished night changes nothing.
+    stop the night resumes at its first unfinished stage, and a finished night changes nothing. With
+    other days, polls or whitelists it is another night, even on the same morning.
     """
-    job = f"night-{as_of:%Y%m%dT%H%M%S}"
+    warehouse, polls = history.warehouse, inputs.poll_snapshots
+    source = snapshot_table(warehouse).folders(day_partitions(days)) if polls is None else stamp_of_files(polls)
+    lists = [stamp_of_files(table) for table in (inputs.tracked_services, inputs.route_stops)]
+    job = f"night-{as_of:%Y%m%dT%H%M%S}-{stamp_of(days and sorted(days), source, lists)}"
 
     def compact_polls() -> list:
-        return compact(warehouse, inputs.poll_snapshots, tracked_lookup(inputs.tracked_services), days)
+        snapshots = collected_snapshots(warehouse, days) if polls is None else polls
+        return compact(warehouse, snapshots, tracked_lookup(inputs.tracked_services), days)
 
     def extend_history() -> None:
         extracts = warehouse.compacted_days.read(compacted).withColumnRenamed("snapshot_id", "extract_row_id")
-        accumulate(warehouse, extracts, whitelist_lookup(inputs.route_stops), inputs.initial_history)
-
-    def rebuild_marts() -> None:
-        build_marts(warehouse, warehouse.history.read(), inputs.stop_listings, as_of)
+        accumulate(history, extracts, whitelist_lookup(inputs.route_stops))
 
     compacted = warehouse.once(job, "compact", compact_polls)
     warehouse.once(job, "history", extend_history)
-    warehouse.once(job, "marts", rebuild_marts)
+    build_marts(history, inputs.stop_listings, as_of)
     return mart_table(warehouse, "SummaryTable").read().select(*_HEADLINES)

@@ -1,31 +1,29 @@
-"""The jobs that store what the dashboard's pages show."""
+"""The jobs that store what the dashboard's pages show. They read the stored marts, never the history."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopclock.dashboard.charts import map_frame, mean_by_date_frame, on_time_frame, time_of_day_frame
-from stopclock.dashboard.summaries import (
-    HEADLINE_BOX,
-    LINE_TABLE,
-    SERVICE_TABLE,
-    headline_box,
-    line_table,
-    service_table,
+from stopclock.dashboard import summaries
+from stopclock.dashboard.charts import (
+    map_frame,
+    mean_by_date_frame,
+    on_time_axis_floor,
+    on_time_frame,
+    time_of_day_frame,
 )
-from stopclock.marts.catalogue import BY_STOP, MARTS, summaries
-from stopclock.marts.headlines import headlines
+from stopclock.marts.catalogue import MARTS
 from stopclock.marts.lookbacks import LABELS
-from stopclock.marts.tallies import LINE_AND_NETWORK, NETWORK, departure_tallies
+from stopclock.marts.tallies import LINE, NETWORK, SERVICE, Dimension
 from stopclock.operators.layout import counts_for, fixed_values, for_each_value
 from stopclock.operators.lookup import Lookup
-from stopclock.plans.aggregate import mart_table
+from stopclock.plans.aggregate import mart_table, marts_as_of
 from stopclock.plans.warehouse import Warehouse
 from stopclock.sources.schemas import Schema, columns_of
 from stopclock.sources.store import CSV, StoredTable
@@ -63,15 +61,25 @@ FRAMES = {
     ),
     "stop_map": Frame("StopMap", "StopMap_Line", lambda mart, _: map_frame(mart), MARTS["StopMap"].schema),
 }
+AXIS_FLOORS = "on_time_floor"
+_FRAMES_AND_FLOORS = {
+    **FRAMES,
+    AXIS_FLOORS: Frame("PercDelaysBy_Date", "PercDelaysBy_Line_Date", on_time_axis_floor, {"y_min": "int"}),
+}
 MARTS_OF_FRAMES = [mart for frame in FRAMES.values() for mart in (frame.network_mart, frame.line_mart)]
 
-SUMMARIES = {"headline_box": HEADLINE_BOX, "lines": LINE_TABLE, "services": SERVICE_TABLE}
+SUMMARIES = {"headline_box": summaries.HEADLINE_BOX, "lines": summaries.LINE_TABLE, "services": summaries.SERVICE_TABLE}
+_ROUTE_MARTS = {
+    LINE: ("MeanBy_Line", "PercDelaysBy_Line", "CancellationCountBy_Line"),
+    SERVICE: ("MeanBy_Service", "PercDelaysBy_Service", "CancellationCountBy_Service"),
+}
+MARTS_OF_SUMMARIES = ["SummaryTable_Line", *_ROUTE_MARTS[LINE], *_ROUTE_MARTS[SERVICE]]
 
 
 def frame_table(warehouse: Warehouse, name: str) -> StoredTable:
-    """A stored frame: CSV files in one folder per page and lookback."""
-    schema = {"page": "string", "lookback": "string", **FRAMES[name].schema}
-    return warehouse.table(f"frames/{name}", schema, ["page", "lookback"], CSV)
+    """A stored frame: CSV files in one folder per page and lookback. The axis floors share one folder."""
+    schema = {"page": "string", "lookback": "string", **_FRAMES_AND_FLOORS[name].schema}
+    return warehouse.table(f"frames/{name}", schema, ["page", "lookback"] if name in FRAMES else [], CSV)
 
 
 def summary_table(warehouse: Warehouse, name: str) -> StoredTable:
@@ -79,43 +87,66 @@ def summary_table(warehouse: Warehouse, name: str) -> StoredTable:
     return warehouse.table(f"summaries/{name}", SUMMARIES[name], file_format=CSV)
 
 
-def publish_frames(warehouse: Warehouse, line_names: DataFrame, today: date) -> None:
-    """Prepare every frame of the home page and of each named line's page from the stored marts."""
-    named_lines = Lookup.of(line_names.select("line"), ["line"])
+def page_table(warehouse: Warehouse) -> StoredTable:
+    """Every published page and lookback, with the plain figures at its top."""
+    return warehouse.table("summaries/pages", summaries.PAGE_FIGURES, file_format=CSV)
+
+
+def publish_pages(warehouse: Warehouse, line_names: DataFrame, tracked_services: DataFrame) -> DataFrame:
+    """Replace everything that the pages show, and return each page's stored figures and axis floor."""
+    marts_as_of(warehouse, [*MARTS_OF_FRAMES, *MARTS_OF_SUMMARIES])
+    parts = [
+        partial(publish_frames, warehouse, line_names),
+        partial(publish_summaries, warehouse, line_names, tracked_services),
+    ]
+    run_together(warehouse.spark, parts)
+    return page_table(warehouse).read().join(frame_table(warehouse, AXIS_FLOORS).read(), ["page", "lookback"], "left")
+
+
+def publish_frames(warehouse: Warehouse, line_names: DataFrame) -> None:
+    """Replace the frames and axis floors of the home page and of each named line's page."""
+    today, named_lines = marts_as_of(warehouse, MARTS_OF_FRAMES).date(), Lookup.of(line_names.select("line"), ["line"])
 
     def store(name: str) -> None:
-        frame = FRAMES[name]
+        frame = _FRAMES_AND_FLOORS[name]
         network = mart_table(warehouse, frame.network_mart).read().withColumn("line", F.lit(NETWORK))
         lines = named_lines.matched(mart_table(warehouse, frame.line_mart).read())
         shaped = frame.shape(network.unionByName(lines), today)
         frame_table(warehouse, name).overwrite(shaped.withColumnRenamed("line", "page"))
 
-    run_together(warehouse.spark, [partial(store, name) for name in FRAMES])
+    run_together(warehouse.spark, [partial(store, name) for name in _FRAMES_AND_FLOORS])
 
 
 def frame_sizes(warehouse: Warehouse, line_names: DataFrame) -> DataFrame:
     """The number of stored rows of every page, lookback and frame."""
-    pages = fixed_values(warehouse.spark, "page", [NETWORK]).union(line_names.select("line"))
-    expected = for_each_value(for_each_value(pages, "lookback", LABELS), "frame", list(FRAMES))
+    expected = for_each_value(for_each_value(_pages(line_names), "lookback", LABELS), "frame", list(FRAMES))
     frames = [frame_table(warehouse, name).read().withColumn("frame", F.lit(name)) for name in FRAMES]
     return counts_for(expected, frames)
 
 
-def publish_summaries(
-    warehouse: Warehouse, history: DataFrame, line_names: DataFrame, tracked_services: DataFrame, as_of: datetime
-) -> None:
-    """Replace the pages' headline boxes and route tables, from one pass over the history."""
-    tallies = summaries(departure_tallies(history, as_of), [BY_STOP])[BY_STOP]
-    contents = {
-        "headline_box": headline_box(headlines(tallies, LINE_AND_NETWORK)),
-        "lines": line_table(tallies, line_names),
-        "services": service_table(tallies, tracked_services),
-    }
-    writes = [partial(summary_table(warehouse, name).overwrite, rows) for name, rows in contents.items()]
-    run_together(warehouse.spark, writes)
+def publish_summaries(warehouse: Warehouse, line_names: DataFrame, tracked_services: DataFrame) -> None:
+    """Replace the pages' figures, headline boxes and route tables."""
+    marts_as_of(warehouse, MARTS_OF_SUMMARIES)
+
+    def figures(route: Dimension) -> DataFrame:
+        marts = (mart_table(warehouse, name).read() for name in _ROUTE_MARTS[route])
+        return summaries.route_figures_of_marts(*marts, route)
+
+    headlines = mart_table(warehouse, "SummaryTable_Line").read()
+    contents = [
+        (page_table(warehouse), summaries.page_figures(headlines, _pages(line_names))),
+        (summary_table(warehouse, "headline_box"), summaries.headline_box(headlines)),
+        (summary_table(warehouse, "lines"), summaries.line_table(figures(LINE), line_names)),
+        (summary_table(warehouse, "services"), summaries.service_table(figures(SERVICE), tracked_services)),
+    ]
+    run_together(warehouse.spark, [partial(table.overwrite, rows) for table, rows in contents])
 
 
 def summary_sizes(warehouse: Warehouse) -> DataFrame:
     """The number of stored rows of the headline box and of each route table."""
     stored = [summary_table(warehouse, name).read().withColumn("summary", F.lit(name)) for name in SUMMARIES]
     return counts_for(fixed_values(warehouse.spark, "summary", list(SUMMARIES)), stored)
+
+
+def _pages(line_names: DataFrame) -> DataFrame:
+    return fixed_values(line_names.sparkSession, "page", [NETWORK]).union(line_names.select("line")).distinct()

@@ -7,6 +7,7 @@ shared folder.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,14 +16,15 @@ from pyspark.sql import functions as F
 from stopclock.analysis.sketches import distinct_estimates
 from stopclock.collection.compaction import wanted_polls
 from stopclock.collection.reports import daily_breakdown, kept_row_counts
-from stopclock.inputs import history_tallies, read_tracked, read_whitelist
+from stopclock.history.regular_slots import TIMETABLE, regular_slots, unrecorded_departures
+from stopclock.inputs import open_history, read_tracked, read_whitelist
 from stopclock.marts.delays import delay_frequencies, delay_stats
 from stopclock.marts.lookbacks import DEFAULT_AS_OF
-from stopclock.marts.tallies import LINE
+from stopclock.marts.tallies import LINE, departure_tallies
 from stopclock.operators.layout import stacked
 from stopclock.plans import aggregate, compact, export, incremental, ingest, maintain_history, nightly, publish, recover
-from stopclock.plans.warehouse import Warehouse
-from stopclock.sources.schemas import DEPARTURES, SNAPSHOT
+from stopclock.plans.warehouse import Warehouse, day_partitions
+from stopclock.sources.schemas import SNAPSHOT
 from stopclock.sources.tables import read_table
 
 # The mornings that jobs look back from once the waiting extracts, or the raw polls too, are added.
@@ -85,94 +87,109 @@ def collection_breakdown(spark: SparkSession, data_dir: str, root: str | None =
 
 def accumulate_departures(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The 04:00 job: add each departure's latest poll to the history, without repeats or unlisted stops."""
-    warehouse = Warehouse.at(spark, root)
-    extracts, history = read_table(spark, data_dir, "daily_extracts"), read_table(spark, data_dir, "departures")
-    maintain_history.accumulate(warehouse, extracts, read_whitelist(spark, data_dir), history)
-    return warehouse.history.read().select(*DEPARTURES)
+    history = open_history(spark, data_dir, root)
+    maintain_history.accumulate(history, read_table(spark, data_dir, "daily_extracts"), read_whitelist(spark, data_dir))
+    return history.read()
 
 
 def upsert_departures(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Merge new days into the history by departure, so that a newer poll replaces an older one."""
-    extracts, history = read_table(spark, data_dir, "daily_extracts"), read_table(spark, data_dir, "departures")
-    return maintain_history.upsert(Warehouse.at(spark, root), extracts, read_whitelist(spark, data_dir), history)
+    history, extracts = open_history(spark, data_dir, root), read_table(spark, data_dir, "daily_extracts")
+    return maintain_history.upsert(history, extracts, read_whitelist(spark, data_dir))
 
 
 def revise_whitelist(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Apply a new edition of the whitelist to the history, and report which pairs change."""
-    tables = (read_table(spark, data_dir, name) for name in ("stop_list_files", "route_stops", "departures"))
-    return maintain_history.revise(Warehouse.at(spark, root), *tables)
+    tables = (read_table(spark, data_dir, name) for name in ("stop_list_files", "route_stops"))
+    return maintain_history.revise(open_history(spark, data_dir, root), *tables)
 
 
 def validate_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Count and set aside the history's unreadable, implausible, unlisted and repeated rows."""
-    warehouse = Warehouse.at(spark, root)
-    return maintain_history.validate(warehouse, _history(warehouse, data_dir), read_whitelist(spark, data_dir))
+    history = open_history(spark, data_dir, root)
+    return maintain_history.validate(history.warehouse, history.read(), read_whitelist(spark, data_dir))
+
+
+def missing_departures(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store the weekly timetable that the history shows, and list regular departures that were never recorded."""
+    history = open_history(spark, data_dir, root)
+    timetable, departures = history.warehouse.table("inferred_timetable", TIMETABLE, regroup=False), history.read()
+    timetable.overwrite(regular_slots(departures))
+    return unrecorded_departures(timetable.read(), departures)
 
 
 def replay_responses(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild days of the history straight from captured raw answers."""
-    warehouse = Warehouse.at(spark, root)
-    responses = read_table(spark, data_dir, "api_responses")
-    recover.replay(warehouse, responses, read_tracked(spark, data_dir), read_whitelist(spark, data_dir))
-    return warehouse.history.read().select(*DEPARTURES)
+    tracked, whitelist = read_tracked(spark, data_dir), read_whitelist(spark, data_dir)
+    return recover.replay(Warehouse.at(spark, root), read_table(spark, data_dir, "api_responses"), tracked, whitelist)
 
 
 def backfill_with_resume(
     spark: SparkSession, data_dir: str, root: str | None = None, first_day: date = date.min, last_day: date = date.max
 ) -> DataFrame:
     """Recover days of the history from archived collectors' files, resuming after a stop."""
-    warehouse = Warehouse.at(spark, root)
+    warehouse, files = Warehouse.at(spark, root), read_table(spark, data_dir, "snapshot_files")
     tracked, whitelist = read_tracked(spark, data_dir), read_whitelist(spark, data_dir)
-    recover.backfill(warehouse, read_table(spark, data_dir, "snapshot_files"), tracked, whitelist, first_day, last_day)
-    return warehouse.history.read().select(*DEPARTURES)
+    return recover.backfill(warehouse, files, tracked, whitelist, first_day, last_day)
 
 
 def build_all_marts(
     spark: SparkSession, data_dir: str, root: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """The 04:30 job: store every dashboard mart for all five lookbacks, and count what was stored."""
-    warehouse = Warehouse.at(spark, root)
-    aggregate.build_marts(warehouse, _history(warehouse, data_dir), read_table(spark, data_dir, "stop_listings"), as_of)
-    return aggregate.mart_sizes(warehouse)
+    history = open_history(spark, data_dir, root)
+    aggregate.build_marts(history, read_table(spark, data_dir, "stop_listings"), as_of)
+    return aggregate.mart_sizes(history.warehouse)
 
 
 def delay_distribution(
     spark: SparkSession, data_dir: str, root: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Store how often each whole-minute delay occurs, the most frequent first."""
-    mart = aggregate.mart_table(Warehouse.at(spark, root), "DelayDistribution")
-    mart.overwrite(delay_frequencies(history_tallies(spark, data_dir, as_of)))
-    return mart.read()
+    """Store how often each whole-minute delay occurs, the most frequent first, as a report beside the marts."""
+    history = open_history(spark, data_dir, root)
+    like_mart = aggregate.mart_table(history.warehouse, "DelayDistribution")
+    report = replace(like_mart, root=f"{history.warehouse.root}/reports/delay_distribution")
+    report.overwrite(delay_frequencies(departure_tallies(history.read(), as_of)))
+    return report.read()
 
 
 def publish_dashboard_frames(
     spark: SparkSession, data_dir: str, root: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Store the marts that the pages need, prepare every chart frame from them, and count the frames' rows."""
-    warehouse = Warehouse.at(spark, root)
-    stop_listings, line_names = read_table(spark, data_dir, "stop_listings"), read_table(spark, data_dir, "line_names")
-    aggregate.build_marts(warehouse, _history(warehouse, data_dir), stop_listings, as_of, publish.MARTS_OF_FRAMES)
-    publish.publish_frames(warehouse, line_names, as_of.date())
-    return publish.frame_sizes(warehouse, line_names)
+    """Prepare every chart frame from the marts, building those that are not current, and count the frames' rows."""
+    history, line_names = open_history(spark, data_dir, root), read_table(spark, data_dir, "line_names")
+    aggregate.build_marts(history, read_table(spark, data_dir, "stop_listings"), as_of, publish.MARTS_OF_FRAMES)
+    publish.publish_frames(history.warehouse, line_names)
+    return publish.frame_sizes(history.warehouse, line_names)
 
 
 def publish_summary_tables(
     spark: SparkSession, data_dir: str, root: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Store the headline boxes and route tables of the dashboard's pages, and count their rows."""
-    warehouse = Warehouse.at(spark, root)
+    """Prepare the pages' headline boxes and route tables from the marts in the same way, and count their rows."""
+    history = open_history(spark, data_dir, root)
     line_names, tracked = read_table(spark, data_dir, "line_names"), read_table(spark, data_dir, "tracked_services")
-    publish.publish_summaries(warehouse, _history(warehouse, data_dir), line_names, tracked, as_of)
-    return publish.summary_sizes(warehouse)
+    aggregate.build_marts(history, read_table(spark, data_dir, "stop_listings"), as_of, publish.MARTS_OF_SUMMARIES)
+    publish.publish_summaries(history.warehouse, line_names, tracked)
+    return publish.summary_sizes(history.warehouse)
 
 
 def export_monthly_files(
     spark: SparkSession, data_dir: str, root: str | None = None, months: Sequence[str] | None = None
 ) -> DataFrame:
     """Publish the history as compressed monthly downloads with a readable local poll time."""
-    warehouse = Warehouse.at(spark, root)
-    export.export_months(warehouse, _history(warehouse, data_dir), months)
-    return export.download_table(warehouse).read()
+    history = open_history(spark, data_dir, root)
+    export.export_months(history, months)
+    return export.download_table(history.warehouse).read()
+
+
+def download_sizes(
+    spark: SparkSession, data_dir: str, root: str | None = None, months: Sequence[str] | None = None
+) -> DataFrame:
+    """List the monthly downloads with their names, rows and sizes, exporting them unless they are current."""
+    history = open_history(spark, data_dir, root)
+    export.export_months(history, months)
+    return export.list_table(history.warehouse).read()
 
 
 def nightly_run(
@@ -184,21 +201,37 @@ def nightly_run(
     collected: bool = False,
 ) -> DataFrame:
     """The whole night: compact the polls, add them to the history and rebuild the marts."""
-    warehouse = Warehouse.at(spark, root)
-    polls = ingest.collected_snapshots(warehouse, days) if collected else read_table(spark, data_dir, "poll_snapshots")
-    names = "tracked_services", "route_stops", "stop_listings", "departures"
+    polls = None if collected else read_table(spark, data_dir, "poll_snapshots")
+    names = "tracked_services", "route_stops", "stop_listings"
     inputs = nightly.NightInputs(polls, *(read_table(spark, data_dir, name) for name in names))
-    return nightly.run_night(warehouse, inputs, as_of, days)
+    return nightly.run_night(open_history(spark, data_dir, root), inputs, as_of, days)
+
+
+def publish_after_night(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    as_of: datetime = AS_OF_AFTER_POLLS,
+    days: Sequence[date] | None = None,
+    collected: bool = False,
+    publish_only: bool = False,
+) -> DataFrame:
+    """Run the night unless it has run, then publish every page from the stored marts alone."""
+    warehouse = Warehouse.at(spark, root)
+    if not publish_only:
+        nightly_run(spark, data_dir, warehouse.root, as_of, days, collected)
+    line_names, tracked = read_table(spark, data_dir, "line_names"), read_table(spark, data_dir, "tracked_services")
+    return publish.publish_pages(warehouse, line_names, tracked)
 
 
 def refresh_marts_incrementally(
     spark: SparkSession, data_dir: str, root: str | None = None, as_of: datetime = AS_OF_AFTER_EXTRACTS
 ) -> DataFrame:
     """Bring the per-line delay mart up to date with delivered days, from stored daily summaries."""
-    warehouse = Warehouse.at(spark, root)
-    incremental.summarise_history(warehouse, _history(warehouse, data_dir))
-    incremental.deliver_days(warehouse, read_table(spark, data_dir, "daily_extracts"), read_whitelist(spark, data_dir))
-    stats = delay_stats(incremental.stored_tallies(warehouse, as_of), LINE)
+    history, extracts = open_history(spark, data_dir, root), read_table(spark, data_dir, "daily_extracts")
+    incremental.summarise_history(history)
+    incremental.deliver_days(history.warehouse, extracts, read_whitelist(spark, data_dir))
+    stats = delay_stats(incremental.stored_tallies(history.warehouse, as_of), LINE)
     return stats.select("lookback", "line", "delay_count", "mean_delay", "q50", "q90")
 
 
@@ -210,10 +243,6 @@ def approx_distinct_by_lookback(
     days: Sequence[date] | None = None,
 ) -> DataFrame:
     """Estimate distinct stops and departures per line and lookback from small stored daily sketches."""
-    warehouse = Warehouse.at(spark, root)
-    incremental.sketch_days(warehouse, _history(warehouse, data_dir, days))
-    return distinct_estimates(incremental.daily_sketch_table(warehouse).read(), as_of)
-
-
-def _history(warehouse: Warehouse, data_dir: str, days: Sequence[date] | None = None) -> DataFrame:
-    return maintain_history.current_history(warehouse, read_table(warehouse.spark, data_dir, "departures"), days)
+    history = open_history(spark, data_dir, root)
+    incremental.sketch_days(history.warehouse, history.read(day_partitions(days)))
+    return distinct_estimates(incremental.daily_sketch_table(history.warehouse).read(), as_of)

@@ -16,23 +16,37 @@ from stopclock.operators.layout import across_all_cores
 from stopclock.operators.lookup import Lookup
 from stopclock.operators.timetable import with_service_date
 from stopclock.plans.ingest import malformed_line_table, poll_error_table
-from stopclock.plans.warehouse import Warehouse
+from stopclock.plans.live_history import History
+from stopclock.plans.warehouse import HISTORY, Warehouse, day_partitions
+from stopclock.sources.schemas import DEPARTURE_KEY, DEPARTURES
+from stopclock.sources.store import StoredTable
 from stopclock.workspace import cached, materialize, run_together
 
 _JOB = "backfill"
 
 
-def replay(warehouse: Warehouse, responses: DataFrame, tracked: Lookup, whitelist: Lookup) -> None:
-    """Replace the days that captured answers cover by the departures in them; log the failed polls."""
+def recovered_day_table(warehouse: Warehouse) -> StoredTable:
+    """The departures that backfills found in the archive, by day."""
+    return warehouse.table("recovered_days", HISTORY, ["service_date"])
+
+
+def replay(warehouse: Warehouse, responses: DataFrame, tracked: Lookup, whitelist: Lookup) -> DataFrame:
+    """Replace the days that good answers cover by the departures in them, and return those as stored.
+
+    A covered day without a wanted departure is emptied. Failed polls are logged, and cover nothing.
+    """
+    history = History(warehouse)
     with cached(check_responses(across_all_cores(responses))) as checked:
+        days = history.table.partitions_of(checked.where("reason IS NULL").selectExpr("poll_date AS service_date"))
         seen = with_service_date(sightings(checked).where(is_identified()))
         wanted = tracked.matched(seen.where("service_date = poll_date"))
         departures = whitelist.matched(latest_polls(wanted, "response_id", "list_position"))
         writes = [
-            lambda: warehouse.history.replace(departures),
+            lambda: history.table.replace(departures, days, **history.repair_facts(days)),
             lambda: poll_error_table(warehouse).replace(failures(checked).distinct()),
         ]
         run_together(warehouse.spark, writes)
+    return history.read(days)
 
 
 def backfill(
@@ -42,29 +56,36 @@ def backfill(
     whitelist: Lookup,
     first_day: date = date.min,
     last_day: date = date.max,
-) -> None:
-    """Recover the archived days in a range one after another, skipping those already finished.
+) -> DataFrame:
+    """Recover the archived days in a range one after another, and return their departures as stored.
 
-    The open days' files are first sorted by day in one pass, so the archive is not read once per day.
+    Finished days are skipped. The open days' files are first sorted by day in one pass, so the
+    archive is not read once per day.
     """
     dated = with_folder_date(with_folder(snapshot_files)).select(*snapshot_files.columns, "folder_date")
     archived = sorted(day for (day,) in dated.select("folder_date").dropna().distinct().collect())
-    days = [day for day in archived if first_day <= day <= last_day and not warehouse.has_finished(_JOB, str(day))]
+    in_range = [day for day in archived if first_day <= day <= last_day]
+    days = [day for day in in_range if not warehouse.has_finished(_JOB, str(day))]
     by_day = materialize(dated.where(F.col("folder_date").isin(*map(str, days))), partition_by=["folder_date"])
     for day in days:
         files = by_day.where(F.col("folder_date") == str(day)).drop("folder_date")
         warehouse.once(_JOB, str(day), partial(recover_day, warehouse, day, files, tracked, whitelist))
+    return recovered_day_table(warehouse).read(day_partitions(in_range)).select(*DEPARTURES)
 
 
 def recover_day(warehouse: Warehouse, day: date, files: DataFrame, tracked: Lookup, whitelist: Lookup) -> None:
-    """Fill a missing day of the history from its files, and set their malformed lines aside.
+    """Store a day's departures from its files, add those that the history lacks, and set malformed lines aside.
 
-    A day that the history has stays as it is: the archive may hold a mere scrap of it, because a
-    day's last polls are filed under the next.
+    A departure that the history has stays as it is: the archive may lack its last polls, which are
+    filed under the next day.
     """
+    history, recovered, partition = History(warehouse), recovered_day_table(warehouse), [(day,)]
     with cached(parse_snapshot_files(files)) as parsed:
-        writes = [partial(malformed_line_table(warehouse).replace, malformed_lines(parsed), [(f"{day:%Y%m%d}",)])]
-        if not warehouse.history.folders([(day,)]):
-            latest = latest_polls(wanted_polls(good_lines(parsed), tracked), "file_path", "line_no")
-            writes.append(partial(warehouse.history.replace, whitelist.matched(latest), [(day,)]))
+        latest = latest_polls(wanted_polls(good_lines(parsed), tracked), "file_path", "line_no")
+        writes = [
+            partial(malformed_line_table(warehouse).replace, malformed_lines(parsed), [(f"{day:%Y%m%d}",)]),
+            partial(recovered.replace, whitelist.matched(latest), partition),
+        ]
         run_together(warehouse.spark, writes)
+    lacking = recovered.read(partition).join(history.read(partition), list(DEPARTURE_KEY), "left_anti")
+    history.table.append(lacking, **history.repair_facts())

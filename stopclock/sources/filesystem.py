@@ -36,11 +36,6 @@ class Folder:
         found = self._files.globStatus(self._entry(pattern)) or []
         return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
 
-    def last_matching(self, pattern: str) -> str | None:
-        """The name that sorts last among the entries that match a glob pattern, if any does."""
-        found = self._files.globStatus(self._entry(pattern))
-        return found[len(found) - 1].getPath().getName() if found else None
-
     def read(self, name: str) -> str:
         """The text of a file."""
         stream = self._files.open(self._entry(name))
@@ -49,12 +44,12 @@ class Folder:
         finally:
             stream.close()
 
-    def create(self, name: str, text: str) -> None:
+    def create(self, name: str, content: str | bytes) -> None:
         """Add a file that appears complete or not at all, and never in place of another."""
         draft = self._entry(f"_draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if self.has(name) or not self._files.rename(draft, self._entry(name)):

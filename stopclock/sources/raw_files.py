@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopclock.sources.schemas import HEADER_NAMES, INPUT_TABLES, ddl
+from stopclock.functions.evaluation import computed_once
+from stopclock.functions.json_text import read_json_exactly
+from stopclock.sources.csv_files import read_csv_files
+from stopclock.sources.schemas import HEADER_NAMES, INPUT_TABLES, Schema, ddl
 
 # The names that columns have in the headers of daily files, history files and stop files.
 _CSV_NAMES = {
@@ -16,6 +19,17 @@ _CSV_NAMES = {
     "longitude": "Longitude_mean",
 }
 
+# Columns that old files lack, that no job reads, or that an import can fill in.
+_OPTIONAL = (
+    "is_cancelled",
+    "sys_planned_departure_date",
+    "sys_actual_departure_date",
+    "transport_mode",
+    "occupancy_status",
+    "extract_row_id",
+    "register_name",
+)
+
 
 def read_collector_files(spark: SparkSession, path: str) -> DataFrame:
     """Files in ``yyyy/MM/yyyyMMdd/<query group>/`` folders as ``snapshot_files``, with ``landed_unix``.
@@ -36,21 +50,32 @@ def read_stop_list_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_response_log(spark: SparkSession, path: str) -> DataFrame:
-    """Captured answers, one JSON record per line with the body as text, as ``api_responses``."""
-    return spark.read.json(path, ddl(INPUT_TABLES["api_responses"]), mode="FAILFAST")
+    """Captured answers, one JSON record per line with the body as text, as ``api_responses``.
+
+    Each row also has its ``file_path`` and ``raw_line``, and the ``problem`` ``bad_json`` if it is no such record.
+    """
+    record = read_json_exactly(F.col("value"), f"struct<{ddl(INPUT_TABLES['api_responses'])}>")
+    lines = spark.read.text(path).where("trim(value) <> ''")
+    parsed = lines.select("_metadata.file_path", F.col("value").alias("raw_line"), computed_once(record).alias("record"))
+    return parsed.selectExpr("file_path", "raw_line", "if(record IS NULL, 'bad_json', NULL) AS problem", "record.*")
 
 
 def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """CSV files with one common header, plain or compressed, as the named input table.
+    """CSV files, plain or compressed, as the named input table and the further columns of :func:`read_csv_files`.
 
-    A column is found under its own name or the feed's, and is null if the header lacks it, as old
-    files lack the cancellation flag. Large files are split over tasks, bzip2 ones too.
+    A column is found under its own name or the feed's. Only a few may be absent, as the cancellation
+    flag is from old files. A row with an unreadable number has the ``problem`` ``bad_number``.
     """
-    rows = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
-    stand_ins = {"extract_row_id": F.monotonically_increasing_id(), "register_name": F.col("_metadata.file_name")}
-    columns = []
-    for column, sql_type in INPUT_TABLES[table].items():
-        found = [F.col(name) for name in (column, _CSV_NAMES.get(column)) if name in rows.columns]
-        value = found[0] if found else stand_ins.get(column, F.lit(None))
-        columns.append(value.cast(sql_type).alias(column))
-    return rows.select(*columns)
+    schema = INPUT_TABLES[table]
+    names = {column: [column, _CSV_NAMES.get(column, column)] for column in schema}
+    rows = read_csv_files(spark, path, names, _OPTIONAL)
+    if "register_name" in schema:
+        rows = rows.withColumn("register_name", F.coalesce("register_name", F.substring_index("file_path", "/", -1)))
+    return with_numbers_read(rows, schema)
+
+
+def with_numbers_read(rows: DataFrame, schema: Schema) -> DataFrame:
+    """Text columns as the numbers that ``schema`` declares, with the ``problem`` ``bad_number`` where one is none."""
+    numbers = {column: F.col(column).try_cast(sql_type) for column, sql_type in schema.items() if sql_type != "string"}
+    unreadable = (F.when(F.isnotnull(column) & number.isNull(), "bad_number") for column, number in numbers.items())
+    return rows.withColumns({"problem": F.coalesce("problem", *unreadable), **numbers})

@@ -77,3 +77,13 @@ INPUT_TABLES: Mapping[str, Schema] = {
     "tracked_services": columns_of("string", "service_name", "lines_query_group"),
     "line_names": columns_of("string", "line", "descriptive_name", "colour"),
 }
+
+# The columns of each input table that jobs rely on to have a value.
+NEVER_NULL = {
+    **{table: tuple(schema) for table, schema in INPUT_TABLES.items()},
+    "departures": ("query_date_unix", *DEPARTURE_KEY, "lines_query_group"),
+    "poll_snapshots": ("snapshot_id", "file_path", "landed_unix", "origin_id"),
+    "daily_extracts": ("extract_row_id", "query_date_unix", *DEPARTURE_KEY, "lines_query_group"),
+    "api_responses": ("response_id", "origin_id", "query_date_unix", "lines_query_group"),
+    "stop_listings": ("register_name",),
+}

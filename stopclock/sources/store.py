@@ -15,17 +15,20 @@ writer at a time.
 
 from __future__ import annotations
 
+import bz2
 import json
 import logging
 import uuid
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stopclock.operators.layout import no_rows
 from stopclock.sources.filesystem import Folder
 from stopclock.sources.schemas import Schema, ddl
 
@@ -34,9 +37,15 @@ log = logging.getLogger(__name__)
 Partition = tuple[object, ...]
 """Values of a table's partition columns, or of the first few of them."""
 
+Facts = Mapping[str, Any]
+"""What writers have recorded about a table. A fact holds until a later change restates it."""
+
 # A partition may consist of so many appends before it is worth rewriting.
 MAX_PIECES = 16
 
+# A CSV file whose fields may hold line breaks is read by one task, so its size is bounded.
+MAX_ROWS_PER_CSV_FILE = 1_000_000
+
 _FEW_PARTITIONS = 4
 
 # Folder names of the two partition values that have no text. Spark would file both under the first.
@@ -45,11 +54,15 @@ _SPECIAL_NAMES = {None: "__HIVE_DEFAULT_PARTITION__", "": "__EMPTY_TEXT__"}
 
 @dataclass(frozen=True)
 class FileFormat:
-    """A Spark data source with the options under which values come back unchanged."""
+    """A Spark data source with the options under which values come back unchanged.
+
+    Each folder also gets the ``extra_files``, given by name and content.
+    """
 
     source: str
     write_options: Mapping[str, str] = field(default_factory=dict)
     read_options: Mapping[str, str] = field(default_factory=dict)
+    extra_files: Mapping[str, bytes] = field(default_factory=dict)
 
 
 _CSV_DIALECT = {
@@ -62,19 +75,40 @@ _CSV_DIALECT = {
 # Null is written as nothing and empty text as "". The reader only keeps the two apart if its null
 # marker is something else; this one consists of code points that Unicode rules out for text.
 _CSV_READING = {**_CSV_DIALECT, "multiLine": "true", "nullValue": "\ufdd0\ufdd1", "mode": "FAILFAST"}
+_CSV_WRITING = {**_CSV_DIALECT, "maxRecordsPerFile": str(MAX_ROWS_PER_CSV_FILE)}
 
 PARQUET = FileFormat("parquet")
-CSV = FileFormat("csv", _CSV_DIALECT, _CSV_READING)
-BZIP2_CSV = FileFormat("csv", {**_CSV_DIALECT, "compression": "bzip2"}, _CSV_READING)
+CSV = FileFormat("csv", _CSV_WRITING, _CSV_READING)
+BZIP2_CSV = FileFormat("csv", {**_CSV_WRITING, "compression": "bzip2"}, _CSV_READING)
+
+
+def joinable_bzip2_csv(header: Sequence[str]) -> FileFormat:
+    """Folders whose ``.bz2`` files, joined in the order of their names, are one compressed CSV file.
+
+    bzip2 streams can be concatenated, so the rows are written in parallel and the header by itself.
+    """
+    return FileFormat(
+        "csv",
+        {**BZIP2_CSV.write_options, "header": "false"},
+        {**BZIP2_CSV.read_options, "header": "false", "pathGlobFilter": "part-*"},
+        {"header.csv.bz2": bz2.compress(f"{','.join(header)}\n".encode())},
+    )
 
 
 @dataclass(frozen=True)
 class Version:
-    """The folders that make up a table after a change, and what the writer noted about it."""
+    """The folders that make up a table after a change, and the facts that hold for them."""
 
     number: int = 0
     folders: Sequence[str] = ()
-    note: str | None = None
+    facts: Facts = field(default_factory=dict)
+
+    def writes_by_partition(self) -> dict[Partition, list[str]]:
+        """The names of the writes that each partition's rows come from. They change whenever its rows do."""
+        writes: dict[Partition, list[str]] = {}
+        for folder in self.folders:
+            writes.setdefault(_partition_of(folder), []).append(folder.partition("/")[0])
+        return writes
 
 
 @dataclass(frozen=True)
@@ -84,7 +118,8 @@ class StoredTable:
     With ``regroup``, rows are shuffled by partition before they are written, which gives few files
     of even size: small partitions share a task and large ones are split over many. Turn it off
     where each task already holds rows of only a few partitions. With ``sort_by``, SQL expressions
-    that order each file, rows are always regrouped.
+    that order each file, rows are always regrouped. A writer that has to know its own folders again
+    gives a ``label`` for their names to start with.
     """
 
     spark: SparkSession
@@ -94,12 +129,22 @@ class StoredTable:
     file_format: FileFormat = PARQUET
     regroup: bool = True
     sort_by: Sequence[str] = ()
+    label: str = ""
 
     def version(self) -> Version:
-        """The current version; its number is 0 if nothing was ever written."""
-        versions = self._versions()
-        newest = versions.last_matching("*.json")
-        return Version(**json.loads(versions.read(newest))) if newest else Version()
+        """The current version; its number is 0 if nothing was ever written.
+
+        Numbers have no gaps, so the newest is found by doubling and halving, without listing any.
+        """
+        versions, number, step = self._versions(), 0, 1
+        while versions.has(_version_file(number + step)):
+            number, step = number + step, 2 * step
+        while step := step // 2:
+            number += step * versions.has(_version_file(number + step))
+        if not number:
+            return Version()
+        stored = json.loads(versions.read(_version_file(number)))
+        return Version(number, stored["folders"], stored.get("facts", {}))
 
     def folders(self, partitions: Iterable[Partition] | None = None) -> list[str]:
         """The paths that hold the current rows of ``partitions``, by default of all."""
@@ -111,8 +156,7 @@ class StoredTable:
         """The current rows. Later changes to the table do not affect the returned frame."""
         folders = self.folders(partitions)
         if not folders:
-            typed_nulls = [f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in self.schema.items()]
-            return self.spark.range(0).selectExpr(*typed_nulls).where("false")
+            return no_rows(self.spark, self.schema)
         reader = self.spark.read.options(basePath=self.root, **self.file_format.read_options)
         rows = reader.load(folders, self.file_format.source, ddl({**self.schema, "write": "string"}))
         return self._columns(rows, _SPECIAL_NAMES[""], becomes="")
@@ -121,18 +165,16 @@ class StoredTable:
         """The partitions that ``rows`` belong to. There are as many as folders, not as rows."""
         return [tuple(values) for values in rows.select(*self.partition_by).distinct().collect()]
 
-    def overwrite(self, rows: DataFrame, note: str | None = None) -> None:
+    def overwrite(self, rows: DataFrame, **facts: Any) -> None:
         """Make ``rows`` the table's whole content."""
-        self._publish(self.version(), self._write(rows), note)
+        self._publish(self.version(), self._write(rows), facts)
 
-    def append(self, rows: DataFrame, note: str | None = None) -> None:
+    def append(self, rows: DataFrame, **facts: Any) -> None:
         """Add ``rows`` to the table."""
         before = self.version()
-        self._publish(before, [*before.folders, *self._write(rows)], note)
+        self._publish(before, [*before.folders, *self._write(rows)], facts)
 
-    def replace(
-        self, rows: DataFrame, partitions: Sequence[Partition] = (), note: str | None = None
-    ) -> list[Partition]:
+    def replace(self, rows: DataFrame, partitions: Sequence[Partition] = (), **facts: Any) -> list[Partition]:
         """Replace the partitions that ``rows`` fall in, and empty the other given ``partitions``.
 
         All other partitions keep their files. Returns the partitions that were written. If only a
@@ -142,7 +184,7 @@ class StoredTable:
         written = self._write(rows, few_partitions=0 < len(partitions) <= _FEW_PARTITIONS)
         filled = [_partition_of(folder) for folder in written]
         outdated = set(_within(before.folders, [*filled, *partitions]))
-        self._publish(before, [*(kept for kept in before.folders if kept not in outdated), *written], note)
+        self._publish(before, [*(kept for kept in before.folders if kept not in outdated), *written], facts)
         return filled
 
     def consolidate(self, still_growing: Iterable[Partition] = ()) -> None:
@@ -167,10 +209,14 @@ class StoredTable:
             rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *map(F.expr, self.sort_by))
-        folder = f"write={uuid.uuid4().hex}"
+        folder = f"write={self.label}{uuid.uuid4().hex}"
         writer = rows.write.options(**self.file_format.write_options).partitionBy(*self.partition_by)
         writer.save(f"{self.root}/{folder}", self.file_format.source)
-        return Folder(self.spark, self.root).matching(self._folder_pattern(folder))
+        written = Folder(self.spark, self.root).matching(self._folder_pattern(folder))
+        for name, content in self.file_format.extra_files.items():
+            for each in written:
+                Folder(self.spark, f"{self.root}/{each}").create(name, content)
+        return written
 
     def _columns(self, rows: DataFrame, partition_text: str, becomes: str) -> DataFrame:
         """The table's columns, with one text exchanged for another among the partition values."""
@@ -178,9 +224,9 @@ class StoredTable:
         exchanged = {name: f"if({name} = '{partition_text}', '{becomes}', {name}) AS {name}" for name in texts}
         return rows.selectExpr(*(exchanged.get(name, name) for name in self.schema))
 
-    def _publish(self, before: Version, folders: Sequence[str], note: str | None) -> None:
-        version = Version(before.number + 1, folders, note)
-        self._versions().create(f"{version.number:09d}.json", json.dumps(asdict(version), indent=1))
+    def _publish(self, before: Version, folders: Sequence[str], facts: Facts) -> None:
+        version = Version(before.number + 1, folders, {**before.facts, **facts})
+        self._versions().create(_version_file(version.number), json.dumps(asdict(version), indent=1))
         log.info("Published version %d of %s", version.number, self.root)
 
     def _folder_pattern(self, write_folder: str) -> str:
@@ -190,6 +236,10 @@ class StoredTable:
         return Folder(self.spark, f"{self.root}/_versions")
 
 
+def _version_file(number: int) -> str:
+    return f"{number:09d}.json"
+
+
 def _partition_of(folder: str) -> Partition:
     return tuple(unquote(level.partition("=")[2]) for level in folder.split("/")[1:])
 

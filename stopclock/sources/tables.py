@@ -9,6 +9,8 @@ from stopclock.sources.schemas import INPUT_TABLES, ddl
 # Bounds the work that one failed batch can lose when a stream has a long backlog.
 MAX_BYTES_PER_BATCH = 64 * 1024**3
 
+_ANY_AGE = "36500000d"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema."""
@@ -20,8 +22,10 @@ def stream_table(
 ) -> DataFrame:
     """An input table as a stream of the files that it has and of those that arrive later.
 
-    Spark tells new files by their time of change, so a late file must not bring an old one with it.
+    A file counts however old its time of change is, as when an archive is moved in. Spark therefore
+    never forgets a name, and its list of seen files grows with the table's number of files.
     """
-    reader = spark.readStream.schema(ddl(INPUT_TABLES[name])).option("maxBytesPerTrigger", max_bytes_per_batch)
+    reader = spark.readStream.schema(ddl(INPUT_TABLES[name]))
+    reader = reader.options(maxBytesPerTrigger=max_bytes_per_batch, maxFileAge=_ANY_AGE)
     # A file stream refuses the plain path of a single file, but takes a pattern that matches it.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

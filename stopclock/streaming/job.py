@@ -62,10 +62,9 @@ def merge_batch(table: StoredTable, batch: DataFrame, batch_id: int, resolve: Ca
 
     The batch's number is published with the change, so a batch that comes again is skipped.
     """
-    note = f"batch {batch_id}"
-    if table.version().note != note:
+    if table.version().facts.get("batch") != batch_id:
         touched = _partitions_to_consult(table, batch)
-        table.replace(resolve(table.read(touched).unionByName(batch.select(*table.schema))), touched, note)
+        table.replace(resolve(table.read(touched).unionByName(batch.select(*table.schema))), touched, batch=batch_id)
 
 
 def upsert_rows(table: StoredTable, rows: DataFrame, key: Sequence[str]) -> None:
@@ -80,12 +79,25 @@ def append_unseen(table: StoredTable, rows: DataFrame, identity: Sequence[str])
 
     Once the stream has moved on from a partition, its many small appends are merged.
     """
-    touched = _partitions_to_consult(table, rows)
-    seen = table.read(touched).select(F.struct(*identity).alias("_seen"))
+    touched, stored = stored_around(table, rows)
+    seen = stored.select(F.struct(*identity).alias("_seen")).distinct()
     table.append(rows.join(seen, F.struct(*identity) == F.col("_seen"), "left_anti"))
     table.consolidate(still_growing=touched)
 
 
+def stored_around(table: StoredTable, rows: DataFrame) -> tuple[list[Partition], DataFrame]:
+    """The partitions that ``rows`` belong to, and the stored rows there that were polled in the same span of time.
+
+    A copy has the poll time of its original, so a batch need not read what the day has brought so far.
+    """
+    polled = F.col("query_date_unix")
+    spans = rows.groupBy(*table.partition_by).agg(F.min(polled), F.max(polled))
+    found = spans.collect() if table.version().folders else []
+    touched, times = [span[:-2] for span in found], [time for span in found for time in span[-2:] if time is not None]
+    in_span = polled.between(min(times, default=0), max(times, default=0))
+    return touched, table.read(touched).where(in_span | polled.isNull())
+
+
 def _partitions_to_consult(table: StoredTable, rows: DataFrame) -> list[Partition]:
     """The partitions that ``rows`` belong to. An empty table spares the pass that finds them."""
     return table.partitions_of(rows) if table.version().folders else []

@@ -16,6 +16,7 @@ from stopclock.workspace import cached, run_together
 
 POLL_INTERVAL_SECONDS = 120
 
+_BY_GROUP_AND_HOUR = ("poll_date", "lines_query_group", "poll_hour")
 _OUTCOMES = {**POLL_ERRORS, "listed_count": "int", "poll_hour": "int"}
 _HEALTH = {
     "lines_query_group": "string",
@@ -30,8 +31,8 @@ class CollectResponses(StreamJob):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.snapshots = self.table("snapshots", SIGHTINGS, ["poll_date", "lines_query_group"])
-        self.errors = self.table("poll_errors", POLL_ERRORS, ["poll_date", "lines_query_group"])
+        self.snapshots = self.table("snapshots", {**SIGHTINGS, "poll_hour": "int"}, _BY_GROUP_AND_HOUR)
+        self.errors = self.table("poll_errors", {**POLL_ERRORS, "poll_hour": "int"}, _BY_GROUP_AND_HOUR)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return check_responses(stream)
@@ -39,8 +40,8 @@ class CollectResponses(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch.distinct()) as checked:
             appends = [
-                lambda: append_unseen(self.snapshots, sightings(checked), ["response_id"]),
-                lambda: append_unseen(self.errors, failures(checked), ["response_id"]),
+                lambda: append_unseen(self.snapshots, _with_poll_hour(sightings(checked)), ["response_id"]),
+                lambda: append_unseen(self.errors, _with_poll_hour(failures(checked)), ["response_id"]),
             ]
             run_together(batch.sparkSession, appends)
 
@@ -67,7 +68,7 @@ class PollHealth(StreamJob):
         self.figures = self.table("figures", {**_HEALTH, "poll_date": "date"}, ["poll_date"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return poll_outcomes(stream).withColumn("poll_hour", utc_hour("query_date_unix"))
+        return _with_poll_hour(poll_outcomes(stream))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch.distinct()) as outcomes:
@@ -79,6 +80,10 @@ class PollHealth(StreamJob):
         return self.figures.read().select(*_HEALTH)
 
 
+def _with_poll_hour(polls: DataFrame) -> DataFrame:
+    return polls.withColumn("poll_hour", utc_hour("query_date_unix"))
+
+
 def _health(outcomes: DataFrame) -> DataFrame:
     window_start = floor_to(F.col("query_date_unix"), POLL_INTERVAL_SECONDS).alias("window_start_unix")
     return outcomes.groupBy("poll_date", "lines_query_group", window_start).agg(

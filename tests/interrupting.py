@@ -17,10 +17,10 @@ def stopped_before(folder_name: str, occurrence: int = 1) -> Iterator[None]:
     """Expect the block to be stopped the n-th time that it adds a control file under ``folder_name``."""
     create, attempts = Folder.create, count(1)
 
-    def interrupted(folder: Folder, name: str, text: str) -> None:
+    def interrupted(folder: Folder, name: str, content: str | bytes) -> None:
         if f"/{folder_name}/" in f"{folder.path}/" and next(attempts) == occurrence:
             raise InterruptedError("stopped by the test")
-        create(folder, name, text)
+        create(folder, name, content)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
         patch.setattr(Folder, "create", interrupted)

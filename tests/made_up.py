@@ -119,7 +119,7 @@ def response_body(departures: Iterable[Mapping]) -> str:
 def collector_file(rows: Iterable[Mapping], columns: Iterable[str] = tuple(HEADER_NAMES), line_end: str = "\n") -> str:
     columns, text = list(columns), io.StringIO()
     writer = csv.writer(text, lineterminator=line_end)
-    writer.writerow(HEADER_NAMES[column] for column in columns)
+    writer.writerow(HEADER_NAMES.get(column, column) for column in columns)
     writer.writerows([row.get(column) for column in columns] for row in rows)
     return text.getvalue()
 
@@ -267,6 +267,7 @@ def _stop_lists() -> list[dict]:
         '{"Urban 2n": ""}',
         "{'Urban 2n': [1]}",
         '[{"Urban 2n": [1]}]',
+        '{"Urban 2n":[1]}],"x":[1',
         "null",
         "",
     ]

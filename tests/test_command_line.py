@@ -10,11 +10,13 @@ from pathlib import Path
 import pytest
 
 from stopclock.cli import build_parser, main
+from stopclock.plans.import_files import quarantined_rows
 from stopclock.registry import all_queries
 from stopclock.sources.raw_files import read_collector_files
 from stopclock.sources.schemas import DEPARTURES, HEADER_NAMES
 from stopclock.sources.tables import read_table
 from tests.comparing import assert_as_defined, assert_same_rows
+from tests.interrupting import files_under
 from tests.made_up import collector_file, departure, response
 
 
@@ -58,7 +60,7 @@ def test_a_scheduled_night_looks_back_from_this_morning():
 
 
 def test_a_night_runs_on_imported_files(imported, collector_root, warehouse, tmp_path, capsys):
-    old_layout = [column for column in HEADER_NAMES if column in DEPARTURES and column != "is_cancelled"]
+    old_layout = [column for column in DEPARTURES if column != "is_cancelled"]
     history = collector_file([departure("2024-12-01 12:00", 1, destination_name='"A", b')], old_layout)
     imported("departures", write(tmp_path / "history.csv.bz2", history))
     imported("poll_snapshots", collector_root)
@@ -78,11 +80,51 @@ def test_one_days_folder_can_be_read_on_its_own(spark, collector_root):
     assert [row.file_path for row in files.collect()] == ["2025/04/20250406/2_5/20250406_120000_c1.csv"]
 
 
-def test_daily_files_keep_their_order_of_rows(imported, tmp_path):
-    rows = [departure("2025-04-05 12:00", delay) for delay in (3, 1, 2)]
-    extracts = imported("daily_extracts", write(tmp_path / "20250405.csv.bz2", collector_file(rows)))
-    times = [row.actual_departure_time for row in extracts.orderBy("extract_row_id").collect()]
-    assert times == ["12:03", "12:01", "12:02"]
+def daily_file(*delays: int) -> str:
+    return collector_file([departure("2025-04-05 12:00", delay) for delay in delays], [*HEADER_NAMES, "lines_query_group"])
+
+
+def test_rows_are_numbered_in_reading_order_and_a_file_counts_once(imported, tmp_path):
+    imported("daily_extracts", write(tmp_path / "20250405.csv.bz2", daily_file(3, 1)))
+    for name, delays in {"20250405.csv.bz2": (3, 1), "20250407.csv": (2, 0), "20250406.csv": (9,)}.items():
+        write(tmp_path / "moved" / name, daily_file(*delays))
+    extracts = imported("daily_extracts", str(tmp_path / "moved")).select("extract_row_id", "actual_departure_time")
+    assert_same_rows(extracts, enumerate(["12:03", "12:01", "12:09", "12:02", "12:00"]))
+
+    files = files_under(tmp_path / "tables")
+    imported("daily_extracts", str(tmp_path / "moved"))
+    assert files_under(tmp_path / "tables") == files
+
+
+def test_bad_lines_are_quarantined_once(spark, imported, tmp_path):
+    # Made-up damage: no number, no stop, and a line that is cut off.
+    header, line = daily_file(1).splitlines()
+    text = "\n".join([header, "n/a" + line[10:], line.replace(",1,", ",,"), line[:30], line])
+    for _ in range(2):
+        assert imported("daily_extracts", write(tmp_path / "day.csv", text)).count() == 1
+    set_aside = quarantined_rows(spark, str(tmp_path / "tables"), "daily_extracts").select("line_no", "problem")
+    assert_same_rows(set_aside, [(2, "bad_number"), (3, "missing_value"), (4, "bad_fields")])
+
+
+def test_collectors_lines_are_numbered_by_path_and_malformed_ones_kept(spark, imported, collector_root, tmp_path):
+    write(Path(collector_root, "2025/04/20250404/2_5/cut.csv"), collector_file([]) + "1,2")
+    polls = imported("poll_snapshots", collector_root).orderBy("snapshot_id").collect()
+    assert [poll.snapshot_id for poll in polls] == list(range(8))
+    assert [poll.actual_departure_time for poll in polls] == ["12:05", "12:30"] * 2 + ["12:06", "12:30"] * 2
+    assert quarantined_rows(spark, str(tmp_path / "tables"), "poll_snapshots").first().raw_line == "1,2"
+
+
+def test_a_file_without_a_needed_column_is_refused(imported, tmp_path):
+    text = collector_file([departure("2025-04-05 12:00")], list(DEPARTURES)[1:])
+    with pytest.raises(ValueError, match="month.csv has no column for query_date_unix"):
+        imported("departures", write(tmp_path / "month.csv", text))
+    assert not (tmp_path / "tables").exists()
+
+
+def test_a_service_is_tracked_by_one_group_only(imported, tmp_path):
+    imported("tracked_services", write(tmp_path / "a.csv", "service_name,lines_query_group\nUrban 2n,a\nUrban 2n,b\n"))
+    tracked = imported("tracked_services", write(tmp_path / "b.csv", "lines_query_group,service_name\nc,Urban 2n\nc,R\n"))
+    assert_same_rows(tracked, [("Urban 2n", "a"), ("R", "c")])
 
 
 def test_captured_answers_and_whitelist_files_come_in_unchanged(imported, tmp_path):

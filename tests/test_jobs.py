@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import bz2
 import csv
+import io
+from collections import defaultdict
 from datetime import date, datetime
 from pathlib import Path
 
@@ -11,9 +13,9 @@ import pytest
 
 from stopclock.history.whitelist import whitelist_lookup
 from stopclock.marts.catalogue import MARTS
-from stopclock.operators.timetable import with_service_date
 from stopclock.plans import compact, export, incremental, ingest, maintain_history, publish, queries
 from stopclock.plans.aggregate import mart_table
+from stopclock.plans.live_history import History
 from stopclock.plans.warehouse import Warehouse
 from stopclock.sources.tables import read_table
 from tests.comparing import assert_as_defined, assert_same_rows, defined
@@ -53,13 +55,25 @@ def csv_rows(folder: str) -> list[dict]:
     return rows
 
 
+def joined_downloads(warehouse: Warehouse) -> dict[str, bytes]:
+    """Each month's parts, joined in their recorded order."""
+    files = defaultdict(bytes)
+    for part in export.part_table(warehouse).read().orderBy("part_no").collect():
+        files[part.file_month] += Path(part.path.removeprefix("file:")).read_bytes()
+    return files
+
+
+def download_rows(file: bytes) -> list[dict]:
+    return list(csv.DictReader(io.StringIO(bz2.decompress(file).decode(), newline="")))
+
+
 @pytest.fixture(scope="module")
 def published(spark, awkward_tables, tmp_path_factory) -> Warehouse:
     """A warehouse whose marts were built on an earlier morning, rebuilt, and made into frames."""
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("published")))
     queries.build_all_marts(spark, awkward_tables, warehouse.root, as_of=datetime(2025, 1, 1))
     queries.build_all_marts(spark, awkward_tables, warehouse.root)
-    publish.publish_frames(warehouse, read_table(spark, awkward_tables, "line_names"), date(2025, 4, 3))
+    publish.publish_frames(warehouse, read_table(spark, awkward_tables, "line_names"))
     return warehouse
 
 
@@ -91,6 +105,12 @@ def test_frames_from_stored_marts_equal_the_charts(published, awkward_tables, na
     assert_same_rows(stored, on_pages.select(*stored.columns).fetchall())
 
 
+def test_axis_floors_are_published_with_the_frames(published, awkward_tables):
+    floors = defined("on_time_chart_floor", awkward_tables).filter("line = 'All' OR line IN (SELECT line FROM line_names)")
+    stored = publish.frame_table(published, publish.AXIS_FLOORS).read()
+    assert_same_rows(stored.select("lookback", "page", "y_min"), floors.fetchall())
+
+
 def test_stored_summaries_equal_the_dashboards_tables(spark, awkward_tables, warehouse):
     queries.publish_summary_tables(spark, awkward_tables, warehouse.root)
     definitions = ["kpi_display", "route_summary_by_line", "route_summary_by_service"]
@@ -120,16 +140,17 @@ def test_compacting_a_day_again_replaces_only_that_day(spark, awkward_tables, wa
     assert_as_defined(days.read(), "compact_daily_snapshots", awkward_tables)
     assert_as_defined(compact.summary_table(warehouse).read(), "collection_summary", awkward_tables)
     assert_as_defined(compact.breakdown_table(warehouse).read(), "collection_breakdown", awkward_tables)
+    assert_as_defined(compact.message_table(warehouse).read(), "collection_report", awkward_tables)
     for folder in compact.breakdown_table(warehouse).folders():
         labels = [(row["dimension"], row["label"]) for row in csv_rows(folder)]
         assert labels == sorted(labels)
 
 
-def test_accumulating_survives_a_stop_and_rewrites_old_days_only_for_a_new_whitelist(spark, warehouse):
+def test_accumulating_survives_a_stop_and_rewrites_old_days_only_for_removed_pairs(spark, warehouse):
     def add(day: int, stops: list[int]) -> None:
         rows = [departure(f"2025-04-0{day} 12:00", origin_id=stop, extract_row_id=stop) for stop in (1, 2, 3)]
         whitelist = whitelist_lookup(frame(spark, "route_stops", route(1, "Urban 2n", stops)))
-        maintain_history.accumulate(warehouse, frame(spark, "daily_extracts", rows), whitelist)
+        maintain_history.accumulate(History(warehouse), frame(spark, "daily_extracts", rows), whitelist)
 
     def stored():
         return warehouse.history.read().selectExpr("day(service_date)", "origin_id")
@@ -145,6 +166,9 @@ def test_accumulating_survives_a_stop_and_rewrites_old_days_only_for_a_new_white
     assert_same_rows(stored(), [(1, 1), (1, 2), (2, 1), (2, 2)])
     assert warehouse.history.folders([(date(2025, 4, 1),)]) == first_day
 
+    add(3, [1, 2, 3])
+    assert warehouse.history.folders([(date(2025, 4, 1),)]) == first_day
+
     add(3, [2, 3])
     assert_same_rows(stored(), [(1, 2), (2, 2), (3, 2), (3, 3)])
 
@@ -200,35 +224,33 @@ def test_a_backfill_resumes_at_its_unfinished_day(spark, awkward_tables, warehou
     assert malformed and len(set(malformed)) == len(malformed)
 
 
-def test_a_backfill_leaves_a_day_that_the_history_has(spark, awkward_tables, warehouse):
-    day, existing = date(2025, 1, 14), frame(spark, "departures", [departure("2025-01-14 09:00")])
-    warehouse.history.overwrite(with_service_date(existing))
-    assert_same_rows(queries.backfill_with_resume(spark, awkward_tables, warehouse.root, day, day), existing)
-
-
-def test_a_replay_leaves_other_days_alone(spark, awkward_tables, warehouse):
-    earlier = queries.accumulate_departures(spark, awkward_tables, warehouse.root).collect()
-    queries.replay_responses(spark, awkward_tables, warehouse.root)
-    history = queries.replay_responses(spark, awkward_tables, warehouse.root)
-    assert_same_rows(history, earlier + defined("replay_responses", awkward_tables).fetchall())
-    assert_as_defined(ingest.poll_error_table(warehouse).read(), "collect_poll_errors", awkward_tables)
-
-
-def test_exporting_a_month_again_replaces_only_that_download(spark, warehouse):
+def test_exporting_a_month_again_replaces_only_that_download_and_its_entry(spark, warehouse):
     def export_rows(rows, months=None):
-        export.export_months(warehouse, frame(spark, "departures", rows), months)
+        export.export_months(History(warehouse, frame(spark, "departures", rows)), months)
 
-    export_rows([departure("2025-03-31 22:59"), departure("2025-03-31 23:00")])
+    export_rows([departure("2025-03-31 22:59"), *[departure("2025-03-31 23:00")] * 2])
     others = [departure("2025-03-31 22:59"), departure("2025-04-30 23:00")]
     export_rows([departure("2025-03-31 23:30", destination_name=' "A", b '), *others * 2], ["2025_04"])
-    downloads = export.download_table(warehouse)
-    (march,), (april,) = (csv_rows(*downloads.folders([(month,)])) for month in ("2025_03", "2025_04"))
+    files = joined_downloads(warehouse)
+    (march,), (april,) = (download_rows(files[month]) for month in ("2025_03", "2025_04"))
     assert list(march) == list(export.DOWNLOAD)[1:] and march["query_date"] == "2025-03-31 23:59:00"
     assert (april["query_date"], april["destination_name"]) == ("2025-04-01 00:30:00", ' "A", b ')
 
-    parts = {month: next(Path(*downloads.folders([(month,)])).glob("part-*")) for month in ("2025_03", "2025_04")}
-    sizes = [(month, 1, part.stat().st_size, "0 MB") for month, part in parts.items()]
-    assert_same_rows(export.download_sizes(warehouse), sizes)
+    entries = [(month, f"monthlyData_{month}.csv.bz2", 1, len(file), "0 MB") for month, file in files.items()]
+    assert_same_rows(export.list_table(warehouse).read(), entries)
+
+
+def test_the_parts_of_a_month_join_to_one_file_with_one_header(spark, awkward_tables, warehouse):
+    listed = queries.download_sizes(spark, awkward_tables, warehouse.root).select("file_month", "row_count", "size_bytes")
+    files = joined_downloads(warehouse)
+    assert export.part_table(warehouse).read().where("part_no > 2").count()
+    assert_same_rows(listed, [(month, len(download_rows(file)), len(file)) for month, file in files.items()])
+    counts = defined("export_monthly_files", awkward_tables).aggregate("file_month, count(*)")
+    assert_same_rows(listed.drop("size_bytes"), counts.fetchall())
+
+    stored = files_under(warehouse.root)
+    queries.download_sizes(spark, awkward_tables, warehouse.root)
+    assert files_under(warehouse.root) == stored
 
 
 def test_a_night_resumes_at_its_first_unfinished_stage_and_then_changes_nothing(spark, awkward_tables, warehouse):
@@ -245,9 +267,9 @@ def test_a_night_resumes_at_its_first_unfinished_stage_and_then_changes_nothing(
     assert files_under(warehouse.root) == files
 
 
-def test_successive_nights_add_up_to_one_night_over_all_days(spark, awkward_tables, warehouse):
+def test_two_nights_on_one_morning_add_up_to_one_night_over_all_days(spark, awkward_tables, warehouse):
     first, second = date(2025, 3, 30), date(2025, 4, 6)
-    queries.nightly_run(spark, awkward_tables, warehouse.root, datetime(2025, 3, 31, 4, 30), [first])
+    queries.nightly_run(spark, awkward_tables, warehouse.root, days=[first])
     earlier_days = warehouse.history.folders()
     headlines = queries.nightly_run(spark, awkward_tables, warehouse.root, days=[second])
     assert_as_defined(headlines, "nightly_run", awkward_tables)
@@ -266,6 +288,10 @@ def test_a_night_runs_on_collected_answers(spark, awkward_rows, warehouse, tmp_p
     headlines = queries.nightly_run(spark, inputs, warehouse.root, days=[date(2025, 4, 8)], collected=True)
     assert_same_rows(headlines.select("row_count", "mean_delay").distinct(), [(1, 7.0)])
 
+    archived = warehouse.compacted_days.read().first().snapshot_id
+    numbered_rows = ingest.collected_snapshots(warehouse).orderBy("response_id", "list_position")
+    assert [row.snapshot_id - archived for row in numbered_rows.collect()] == [1, 2, 3, 4]
+
 
 def test_jobs_work_on_the_history_that_other_jobs_left(spark, awkward_tables, warehouse):
     def run(job):
@@ -302,7 +328,7 @@ def test_a_refresh_needs_no_history_once_its_days_are_summarised(spark, awkward_
 
 
 def test_a_delivered_day_without_listed_departures_empties_that_day(spark, warehouse):
-    incremental.summarise_history(warehouse, frame(spark, "departures", [departure("2025-04-01 12:00")]))
+    incremental.summarise_history(History(warehouse, frame(spark, "departures", [departure("2025-04-01 12:00")])))
     extracts = frame(spark, "daily_extracts", [departure("2025-04-01 12:00", extract_row_id=1, origin_id=2)])
     whitelist = whitelist_lookup(frame(spark, "route_stops", route(1, "Urban 2n", [1])))
     incremental.deliver_days(warehouse, extracts, whitelist)

@@ -109,3 +109,12 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_the_newest_version_is_found_without_listing_and_facts_last_until_restated(notes, rows, monkeypatch):
+    notes.overwrite(rows((MONDAY, "first")), kept="yes", count=0)
+    for count in range(1, 7):
+        notes.append(rows((MONDAY, "more")), count=count)
+        with monkeypatch.context() as patch:
+            patch.delattr(Folder, "matching")
+            assert (notes.version().number, notes.version().facts) == (count + 1, {"kept": "yes", "count": count})

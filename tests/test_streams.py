@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+import os
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -10,11 +11,12 @@ from stopclock.inputs import read_tracked
 from stopclock.sources.tables import stream_table
 from stopclock.streaming import queries
 from stopclock.streaming.departures import DelayWindows
-from stopclock.streaming.job import StreamJob
+from stopclock.streaming.job import StreamJob, stored_around
+from stopclock.streaming.responses import CollectResponses
 from stopclock.streaming.snapshots import DayClose, LatestDepartures
 from tests.comparing import assert_as_defined, assert_same_rows
-from tests.interrupting import stopped_before
-from tests.made_up import deliver, departure, tracked_services, unix
+from tests.interrupting import files_under, stopped_before
+from tests.made_up import deliver, departure, numbered, response, response_body, tracked_services, unix
 
 # Each stream's source, and the table whose update the test interrupts.
 STREAMS = {
@@ -57,7 +59,11 @@ def test_a_stream_resumes_without_losing_or_repeating_rows(spark, awkward_rows,
         return getattr(queries, name)(spark, data_dir, warehouse.root)
 
     assert_as_defined(run(), name, data_dir)
+    earlier = files_under(f"{data_dir}/{source}.parquet")
     deliver(data_dir, **{source: rows[1::2]})
+    # The second file comes out of an archive, and has kept its time of change.
+    (late,) = files_under(f"{data_dir}/{source}.parquet").keys() - earlier
+    os.utime(late, (0, (datetime.now() - timedelta(days=31)).timestamp()))
     with stopped_before(interrupted_table):
         run()
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
@@ -109,3 +115,13 @@ def test_allowed_lateness_makes_old_windows_final(spark, warehouse, tmp_path):
         result = job.run(stream_table(spark, data_dir, "departures"))
     expected = [(datetime(2025, 4, 1, 12), 1), (datetime(2025, 4, 5, 12), 3)]
     assert_same_rows(result.select("window_start", "row_count"), expected)
+
+
+def test_a_batch_is_held_only_against_polls_of_its_own_time(spark, warehouse, tmp_path):
+    noon, body = unix(datetime(2025, 4, 8, 12)), response_body([departure("2025-04-08 14:00")])
+    answers = numbered([response(body, query_date_unix=noon + seconds) for seconds in (-3600, 0, 120)], "response_id")
+    job = CollectResponses(warehouse)
+    job.run(stream_table(spark, deliver(tmp_path, api_responses=answers), "api_responses"))
+    _, consulted = stored_around(job.snapshots, job.snapshots.read().where("response_id = 2"))
+    assert all("poll_hour=12" in file for file in consulted.inputFiles())
+    assert_same_rows(consulted.select("response_id"), [(2,)])

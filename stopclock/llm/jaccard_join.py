@@ -102,7 +102,8 @@ class JaccardJoin:
         """Each set with the first document of its class, ``head``, and its ``partners`` in other sets."""
         found = settle(self._compare_tiles(_summarise, "node binary, neighbour binary, partners bigint"))
         partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
-        linked = connected_components(found.where("node != neighbour").select("node", "neighbour")).join(partners, "node")
+        edges = found.where("node != neighbour").select("node", "neighbour")
+        linked = connected_components(edges).join(partners, "node")
         members = materialize(self.sets.join(linked.withColumnRenamed("node", "set_id"), "set_id"))
         heads = members.groupBy("component").agg(F.min("first").alias("head"), F.count("*").alias("n_rows"))
         headed = join_counted(members, heads, "component", spread_by="set_id").select("set_id", "head", "partners")

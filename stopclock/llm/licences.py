@@ -170,4 +170,5 @@ def _nearest_licence_files(files: DataFrame) -> Lookup:
 
 def _prefix_length(depth: Column) -> Column:
     """The characters of a directory up to and including its slash number ``depth``."""
-    return F.length(F.call_function("substring_index", F.col("directory"), F.lit("/"), depth)) + F.least(depth, F.lit(1))
+    before_slash = F.call_function("substring_index", F.col("directory"), F.lit("/"), depth)
+    return F.length(before_slash) + F.least(depth, F.lit(1))

@@ -91,7 +91,8 @@ def signatures(sets: Ragged, similarity: Similarity) -> np.ndarray:
     Only 16 bits of each are kept. A match by accident can only keep a pair that is then verified.
     """
     first = similarity.bands * similarity.band_hashes
-    return (min_hashes(sets, range(first, first + similarity.tests * similarity.hashes_per_test)) >> 1).astype(np.int16).T
+    seeds = range(first, first + similarity.tests * similarity.hashes_per_test)
+    return (min_hashes(sets, seeds) >> 1).astype(np.int16).T
 
 
 def plausible_pairs(pairs: np.ndarray, rows: np.ndarray, columns: np.ndarray, least_matches: list[int]) -> np.ndarray:

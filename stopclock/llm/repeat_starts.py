@@ -140,7 +140,8 @@ def _anchors(batches: Iterator[pa.RecordBatch], lengths: RepeatLengths) -> Itera
     for chunk in chunks(batches):
         texts = Ragged.of_bytes(chunk["text"])
         rows, positions, hashes, firsts, lasts = select_grams(texts, lengths.gram, reach)
-        starts, stops, anchors = ((each - texts.offsets[rows]).astype(np.int32) for each in (firsts, lasts + 1, positions))
+        origins = texts.offsets[rows]
+        starts, stops, anchors = ((each - origins).astype(np.int32) for each in (firsts, lasts + 1, positions))
         before = context.at(texts.values, np.maximum(positions - reach, 0)).view(np.int64)
         yield pa.record_batch(
             {
@@ -162,7 +163,7 @@ def _stretches(batches: Iterator[pa.RecordBatch], lengths: RepeatLengths) -> Ite
         rows, (firsts, ends) = merged.rows(), merged.values.T
         texts = [padding + text for text in python_values(chunk["text"].cast(pa.binary()))]
         tail = CELL_WINDOWS + lengths.min_length - 1
-        pieces = [texts[row][first : end + tail] for row, first, end in zip(*map(np.ndarray.tolist, (rows, firsts, ends)))]
+        pieces = [texts[row][first : end + tail] for row, (first, end) in zip(rows.tolist(), merged.values.tolist())]
 
         owners, starts, stops, anchors, is_open = list_fields(chunk["anchors"])
         places = (owners << 32) + starts
@@ -172,7 +173,8 @@ def _stretches(batches: Iterator[pa.RecordBatch], lengths: RepeatLengths) -> Ite
         picked = picked[np.argsort(places[picked])]
         homes = np.searchsorted((rows << 32) + firsts, places[picked], side="right") - 1
         offsets = firsts - CELL_WINDOWS
-        fields = [*(each[picked] - offsets[homes] for each in (starts, stops, anchors)), lengths.asks(starts, stops)[picked]]
+        fields = [each[picked] - offsets[homes] for each in (starts, stops, anchors)]
+        fields.append(lengths.asks(starts[picked], stops[picked]))
         opened = pa.ListArray.from_arrays(
             np.searchsorted(homes, np.arange(len(rows) + 1)).astype(np.int32),
             pa.StructArray.from_arrays(fields, ["start", "stop", "anchor", "asks"]),

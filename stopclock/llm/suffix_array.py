@@ -222,7 +222,8 @@ def _added_up(parts: DataFrame) -> DataFrame:
     def diverse(side: str) -> Column:
         return ((F.max(side) == DIVERSE) | (F.min(side) != F.max(side))).alias(f"{side}_diverse")
 
-    whole = parts.groupBy("repeat_id").agg(F.sum("occurrences").alias("n_occurrences"), *map(diverse, ("left", "right")))
+    total = F.sum("occurrences").alias("n_occurrences")
+    whole = parts.groupBy("repeat_id").agg(total, diverse("left"), diverse("right"))
     return whole.where("n_occurrences > 1 AND right_diverse")
 
 

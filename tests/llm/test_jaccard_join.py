@@ -76,4 +76,5 @@ def test_the_tests_keep_pairs_at_the_threshold_and_prune_distant_ones(shift, lea
     proposed = (minhash.band_keys(one, similarity) == minhash.band_keys(other, similarity)).any(axis=1)
     least_matches = [similarity.least_matches(32 * test) for test in range(1, 7)]
     signatures = (minhash.signatures(sets, similarity) for sets in (one, other))
-    assert least_share <= minhash.plausible_pairs(np.diag(proposed), *signatures, least_matches).sum() / count <= greatest_share
+    kept = minhash.plausible_pairs(np.diag(proposed), *signatures, least_matches)
+    assert least_share <= kept.sum() / count <= greatest_share

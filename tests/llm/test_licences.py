@@ -82,7 +82,8 @@ def test_the_cosine_is_that_of_tf_idf_vectors_and_a_tie_goes_to_the_first_licenc
         return {term: (1 + math.log(n)) * (1 + math.log(4 / (1 + having[term]))) for term, n in terms(passage).items()}
 
     one, other = vector(text), vector(templates[0][1])
-    cosine = sum(one[term] * other.get(term, 0) for term in one) / math.hypot(*one.values()) / math.hypot(*other.values())
+    product = sum(one[term] * other.get(term, 0) for term in one)
+    cosine = product / math.hypot(*one.values()) / math.hypot(*other.values())
     result = scanned(spark, [("r", "x", text)], templates=templates, min_cosine=0.5)
     assert_same_rows(result.select("licence", "cosine"), [("a", cosine)])
 

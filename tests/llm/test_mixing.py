@@ -59,7 +59,8 @@ def test_the_mixed_corpus_has_the_allocated_copies_however_it_is_partitioned(spa
     mix = Mix(cyclic_weights(documents))
     mixed = mix.apply(documents.repartition(5))
     assert mixed.columns == documents.columns and mixed.subtract(documents).isEmpty()
-    assert_same_rows(mixed.select("doc_id"), mix.allocate(documents).selectExpr("explode(array_repeat(doc_id, copies))"))
+    allocated = mix.allocate(documents).selectExpr("explode(array_repeat(doc_id, copies))")
+    assert_same_rows(mixed.select("doc_id"), allocated)
 
 
 def test_better_documents_are_drawn_in_proportion_and_unweighted_sources_not_at_all(spark):

@@ -12,7 +12,8 @@ from tests.llm.made_up import corpus, edited, odd_documents, prose, table
 
 def tables_of(spark, folder, rows: list[tuple]) -> str:
     corpus(spark, rows).write.parquet(f"{folder}/documents.parquet")
-    table(spark, [(row[0], 1) for row in rows[:20]], doc_id="int64", quality="int32").write.parquet(f"{folder}/labels.parquet")
+    labels = table(spark, [(row[0], 1) for row in rows[:20]], doc_id="int64", quality="int32")
+    labels.write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 

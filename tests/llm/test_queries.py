@@ -30,8 +30,9 @@ def defined(name: str, data_dir: str) -> list[tuple]:
 
 
 def test_token_round_trip(spark, small_tables):
-    encoding = tiktoken.Encoding("", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=bpe.Vocabulary.read().ranks, special_tokens={})
-    encoded = ((doc_id, np.array(encoding.encode_ordinary(text), "<u4"), text) for doc_id, text in documents_in(small_tables))
+    ranks = bpe.Vocabulary.read().ranks
+    encode = tiktoken.Encoding("", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encoded = ((doc_id, np.array(encode(text), "<u4"), text) for doc_id, text in documents_in(small_tables))
     expected = [(doc_id, len(ids), sha256(ids.tobytes()), sha256(text.encode())) for doc_id, ids, text in encoded]
     assert_same_rows(queries.token_round_trip(spark, small_tables), expected)
 
@@ -56,18 +57,21 @@ def test_each_source_of_the_mix_comes_near_its_target(spark, sample_tables):
 
 
 def test_quality_scores_are_right_on_held_out_labels(spark, sample_tables):
-    scores = queries.quality_scores(spark, sample_tables).join(read_corpus_table(spark, sample_tables, "labels"), "doc_id")
-    accuracy = scores.where("held_out").selectExpr("quality", "int(predicted = quality) AS right").groupBy("quality").avg("right")
+    labels = read_corpus_table(spark, sample_tables, "labels")
+    scores = queries.quality_scores(spark, sample_tables).where("held_out").join(labels, "doc_id")
+    accuracy = scores.selectExpr("quality", "int(predicted = quality) AS right").groupBy("quality").avg("right")
     assert [share >= 0.9 for _, share in accuracy.collect()] == [True, True]
 
 
 def test_repeated_window_removal(spark, small_tables):
-    assert_same_rows(queries.repeated_window_removal(spark, small_tables), defined("repeated_window_removal", small_tables))
+    result = queries.repeated_window_removal(spark, small_tables)
+    assert_same_rows(result, defined("repeated_window_removal", small_tables))
 
 
 def test_archive_round_trip(spark, small_tables):
     pages = read_corpus_table(spark, small_tables, "pages").selectExpr("page_id", "octet_length(html)", "NULL")
-    assert_same_rows(queries.archive_round_trip(spark, small_tables).select("page_id", "payload_bytes", "problem"), pages)
+    result = queries.archive_round_trip(spark, small_tables)
+    assert_same_rows(result.select("page_id", "payload_bytes", "problem"), pages)
 
 
 def test_near_duplicate_classes(spark, small_tables):

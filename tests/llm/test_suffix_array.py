@@ -82,7 +82,8 @@ def test_equal_suffixes_are_shared_among_blocks(spark):
 def test_removal_leaves_whole_characters_and_all_columns(spark):
     passage = prose(1, 80)
     documents = corpus(spark, [(1, f"aé{passage}éb"), (2, f"c©{passage}èd"), (3, passage), (4, None), (None, "")])
-    assert_same_rows(Repeats.find(documents).remove_from(documents), corpus(spark, [(1, "ab"), (2, "cd"), (4, None), (None, "")]))
+    expected = corpus(spark, [(1, "ab"), (2, "cd"), (4, None), (None, "")])
+    assert_same_rows(Repeats.find(documents).remove_from(documents), expected)
 
 
 @pytest.mark.parametrize("documents", [[], [(1, None), (2, prose(1, 300))]])

@@ -16,6 +16,7 @@ from stopclock.llm.warc_records import READ_BYTES, record_bytes, salvage
 from tests.comparing import assert_same_rows
 from tests.llm.made_up import prose, table
 
+SMALL_PLAIN_FILES = warc.ArchiveLayout(min_revisit_bytes=4, max_file_bytes=900, gzip_level=None)
 PACKINGS = pytest.mark.parametrize("pack", [bytes, gzip.compress], ids=["plain", "gzip"])
 
 
@@ -73,10 +74,12 @@ def test_sound_files_of_any_layout_have_no_gaps():
     assert len(salvaged(nested)) == 1
 
 
-@pytest.mark.parametrize("layout", [warc.ArchiveLayout(), warc.ArchiveLayout(min_revisit_bytes=4, max_file_bytes=900, gzip_level=None)])
+@pytest.mark.parametrize("layout", [warc.ArchiveLayout(), SMALL_PLAIN_FILES])
 def test_pages_come_back_with_revisits_resolved(spark, tmp_path, layout):
-    htmls = {7: "sämé", 3: "sämé", 9: "sämé", None: "sämé", 1: None, 2: "", 4: "\r\n\r\nWARC/1.1\r\n", 5: prose(1, 400_000)}
-    rows = [(page_id, None if page_id == 1 else "http://a.example/ä\r\nWARC-Type: x", html) for page_id, html in htmls.items()]
+    htmls = dict.fromkeys([7, 3, 9, None], "sämé")
+    htmls |= {1: None, 2: "", 4: "\r\n\r\nWARC/1.1\r\n", 5: prose(1, 400_000)}
+    url = "http://a.example/ä\r\nWARC-Type: x"
+    rows = [(page_id, None if page_id == 1 else url, html) for page_id, html in htmls.items()]
     files = warc.write_archives(pages_of(spark, [*rows, rows[1]]), f"file:{tmp_path}/new 100%", layout)
 
     originals, expected = {7: 3, 9: 3, None: 3, 2: None if layout.min_revisit_bytes else 1}, []

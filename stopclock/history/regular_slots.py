@@ -45,7 +45,8 @@ def regular_slots(departures: DataFrame) -> DataFrame:
     counted = slots.withColumns(
         {"first_date": first, "last_date": last, "due_days": due_days, "seen_days": F.size("dates")}
     )
-    due_dates = F.transform(F.sequence(F.lit(0), F.col("due_days") - 1), lambda week: F.date_add("first_date", 7 * week))
+    weeks = F.sequence(F.lit(0), F.col("due_days") - 1)
+    due_dates = F.transform(weeks, lambda week: F.date_add("first_date", 7 * week))
     regular = counted.where(f"seen_days >= {MIN_SEEN_DAYS} AND 2 * seen_days > due_days")
     return regular.withColumn("unseen_dates", F.array_except(due_dates, "dates")).select(*TIMETABLE)
 

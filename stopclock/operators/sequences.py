@@ -67,8 +67,8 @@ def runs_of_equal_values(
 
 def numbered_in_order(rows: DataFrame, order: Sequence[str], number: str, first: int = 0) -> DataFrame:
     """Add ``number``, counting from ``first`` without gaps in the given order. Many tasks share the sort."""
-    placed = rows.orderBy(*order).withColumns({"_part": F.spark_partition_id(), number: F.monotonically_increasing_id()})
-    placed = materialize(placed)
+    places = {"_part": F.spark_partition_id(), number: F.monotonically_increasing_id()}
+    placed = materialize(rows.orderBy(*order).withColumns(places))
     parts = placed.groupBy("_part").agg(F.count("*").alias("rows"), F.min(number).alias("least"))
     before = F.sum("rows").over(Window.orderBy("_part")) - F.col("rows")
     # One row for each task of the sort.

@@ -36,7 +36,13 @@ _NAMES = {
 
 def poll_snapshots_from_files(spark: SparkSession, path: str) -> DataFrame:
     """The lines of collectors' files."""
-    return parse_snapshot_files(read_collector_files(spark, path)).withColumn("problem", F.nullif("status", F.lit("ok")))
+    lines = parse_snapshot_files(read_collector_files(spark, path))
+    return lines.withColumn("problem", F.nullif("status", F.lit("ok")))
+
+
+def stop_lists_from_files(spark: SparkSession, path: str) -> DataFrame:
+    """Whitelist files as text. They are known by their names alone."""
+    return read_stop_list_files(spark, path).withColumn("file_path", F.col("file_name"))
 
 
 def route_stops_from_files(spark: SparkSession, path: str) -> DataFrame:
@@ -54,7 +60,7 @@ READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "api_responses": read_response_log,
     "snapshot_files": read_collector_files,
     "poll_snapshots": poll_snapshots_from_files,
-    "stop_list_files": lambda spark, path: read_stop_list_files(spark, path).withColumn("file_path", F.col("file_name")),
+    "stop_list_files": stop_lists_from_files,
     "route_stops": route_stops_from_files,
 }
 

@@ -52,7 +52,8 @@ def accumulate(history: History, extracts: DataFrame, whitelist: Lookup) -> None
     else:
         writes = table.version().writes_by_partition()
         changed = [day for day in writes if not all(_CLEAN in write for write in writes[day])]
-        days = [*table.partitions_of(with_service_date(extracts)), *changed, *_unlisted_days(history, whitelist, edition)]
+        delivered = table.partitions_of(with_service_date(extracts))
+        days = [*delivered, *changed, *_unlisted_days(history, whitelist, edition)]
         table.replace(with_service_date(accumulated(table.read(days), extracts, whitelist)), days, whitelist=edition)
     applied = applied_whitelist_table(history.warehouse)
     if applied.version().facts.get("whitelist") != edition:

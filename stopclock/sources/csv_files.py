@@ -66,7 +66,8 @@ def _headers(first_lines: DataFrame, names: Mapping[str, Sequence[str]], optiona
     """For each file, its ``width`` and the ``places`` of the wanted columns; -1 where it lacks one."""
 
     def place(spellings: Sequence[str]) -> Column:
-        return (F.array_max(F.transform(F.lit(spellings), lambda name: F.array_position("header", name))) - 1).cast("int")
+        positions = F.transform(F.lit(spellings), lambda name: F.array_position("header", name))
+        return (F.array_max(positions) - 1).cast("int")
 
     header = F.transform(raw_fields(F.regexp_replace("line", "^\N{BYTE ORDER MARK}|\r$", "")), field_value)
     described = first_lines.withColumn("header", computed_once(F.coalesce(header, F.array()))).select(

@@ -54,9 +54,9 @@ def read_response_log(spark: SparkSession, path: str) -> DataFrame:
 
     Each row also has its ``file_path`` and ``raw_line``, and the ``problem`` ``bad_json`` if it is no such record.
     """
-    record = read_json_exactly(F.col("value"), f"struct<{ddl(INPUT_TABLES['api_responses'])}>")
-    lines = spark.read.text(path).where("trim(value) <> ''")
-    parsed = lines.select("_metadata.file_path", F.col("value").alias("raw_line"), computed_once(record).alias("record"))
+    record = read_json_exactly(F.col("raw_line"), f"struct<{ddl(INPUT_TABLES['api_responses'])}>")
+    lines = spark.read.text(path).where("trim(value) <> ''").selectExpr("_metadata.file_path", "value AS raw_line")
+    parsed = lines.withColumn("record", computed_once(record))
     return parsed.selectExpr("file_path", "raw_line", "if(record IS NULL, 'bad_json', NULL) AS problem", "record.*")
 
 

@@ -75,8 +75,8 @@ def test_a_flat_day_needs_seven_delays_that_are_all_zero(run):
 def test_a_stop_is_ranked_from_twenty_delays_and_ties_go_by_id(run):
     stops = {7: [1] * 20, 3: [0, 2] * 10, 5: [*[10] * 19, None]}
     rows = [row for stop, delays in stops.items() for row in delayed("2025-01-06", *delays, origin_id=stop)]
-    ranked = run("worst_stops_by_line", departures=rows).where(f"{WHOLE_HISTORY} AND line = '2'").drop("lookback", "line")
-    assert_same_rows(ranked, [(1, 3, 20, 1.0, 230 / 59), (2, 7, 20, 1.0, 230 / 59)])
+    ranked = run("worst_stops_by_line", departures=rows).where(f"{WHOLE_HISTORY} AND line = '2'")
+    assert_same_rows(ranked.drop("lookback", "line"), [(1, 3, 20, 1.0, 230 / 59), (2, 7, 20, 1.0, 230 / 59)])
 
 
 def test_a_stop_that_starts_any_route_is_a_first_stop(run):
@@ -84,7 +84,8 @@ def test_a_stop_that_starts_any_route_is_a_first_stop(run):
     rows = [row for stop, delays in stops.items() for row in delayed("2025-01-06", *delays, origin_id=stop)]
     routes = [*route(1, "Urban 2n", [1, 4, 2, 3]), *route(2, "Urban 2n", [3, 2])]
     roles = run("punctuality_by_stop_role", departures=rows, route_stops=routes).where("line = '2'").drop("line")
-    assert_same_rows(roles, [("first", 2, 6.0, 50.0, 100.0), ("last", 2, 8.0, 0.0, 0.0), ("middle", 1, 6.0, 0.0, 100.0)])
+    expected = [("first", 2, 6.0, 50.0, 100.0), ("last", 2, 8.0, 0.0, 0.0), ("middle", 1, 6.0, 0.0, 100.0)]
+    assert_same_rows(roles, expected)
 
 
 def test_delay_is_gained_over_the_nearest_earlier_stop_that_has_one(run):
@@ -105,7 +106,8 @@ def test_a_stop_last_seen_exactly_a_week_ago_is_active(run):
     last_seen = {1: "2025-03-27", 2: "2025-03-26", 4: "2025-04-02"}
     rows = [departure(f"{day} 12:00", origin_id=stop) for stop, day in last_seen.items()]
     coverage = run("whitelist_coverage", departures=rows, route_stops=route(1, "Urban 2n", [1, 2, 3, 1]))
-    assert_same_rows(coverage.select("origin_id", "status"), enumerate(["active", "silent", "never_seen", "unlisted"], 1))
+    statuses = ["active", "silent", "never_seen", "unlisted"]
+    assert_same_rows(coverage.select("origin_id", "status"), enumerate(statuses, 1))
 
 
 def test_the_sixth_poll_is_the_first_earlier_one_to_be_kept(run):
@@ -177,8 +179,8 @@ def test_a_file_that_lands_at_three_sharp_has_missed_its_day(run):
 
 def test_a_slot_is_regular_only_if_seen_on_more_than_half_of_its_days(run):
     mondays = [date.fromordinal(date(2025, 1, 6).toordinal() + 7 * week) for week in range(7)]
-    seen_in_weeks = {1: (0, 1, 5, 6), 2: (0, 2, 5), 3: (0, 2)}
-    rows = [departure(f"{mondays[week]} 04:00", origin_id=stop) for stop in seen_in_weeks for week in seen_in_weeks[stop]]
+    seen_in = {1: (0, 1, 5, 6), 2: (0, 2, 5), 3: (0, 2)}
+    rows = [departure(f"{mondays[week]} 04:00", origin_id=stop) for stop in seen_in for week in seen_in[stop]]
     rows += [*delayed(mondays[3], 0, destination_name="Depot"), *delayed(mondays[4], 0, service_name="Rapid R1")]
     missing = run("missing_departures", departures=rows * 2).select("origin_id", "planned_date", "due_days", "cause")
     causes = {2: "departure_absent", 3: "route_absent", 4: "not_collected"}

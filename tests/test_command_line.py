@@ -81,7 +81,8 @@ def test_one_days_folder_can_be_read_on_its_own(spark, collector_root):
 
 
 def daily_file(*delays: int) -> str:
-    return collector_file([departure("2025-04-05 12:00", delay) for delay in delays], [*HEADER_NAMES, "lines_query_group"])
+    rows = [departure("2025-04-05 12:00", delay) for delay in delays]
+    return collector_file(rows, [*HEADER_NAMES, "lines_query_group"])
 
 
 def test_rows_are_numbered_in_reading_order_and_a_file_counts_once(imported, tmp_path):
@@ -123,8 +124,8 @@ def test_a_file_without_a_needed_column_is_refused(imported, tmp_path):
 
 def test_a_service_is_tracked_by_one_group_only(imported, tmp_path):
     imported("tracked_services", write(tmp_path / "a.csv", "service_name,lines_query_group\nUrban 2n,a\nUrban 2n,b\n"))
-    tracked = imported("tracked_services", write(tmp_path / "b.csv", "lines_query_group,service_name\nc,Urban 2n\nc,R\n"))
-    assert_same_rows(tracked, [("Urban 2n", "a"), ("R", "c")])
+    second = write(tmp_path / "b.csv", "lines_query_group,service_name\nc,Urban 2n\nc,R\n")
+    assert_same_rows(imported("tracked_services", second), [("Urban 2n", "a"), ("R", "c")])
 
 
 def test_captured_answers_and_whitelist_files_come_in_unchanged(imported, tmp_path):

@@ -43,6 +43,7 @@ MART_DEFINITIONS = {
     "CancellationCountBy_Service": "cancellations_by_service",
     "DelayDistribution": "delay_distribution",
 }
+ON_A_PAGE = "line = 'All' OR line IN (SELECT line FROM line_names)"
 MARKER_STYLE = ("tooltip_text", "marker_colour", "marker_colour_alt")
 
 
@@ -101,12 +102,12 @@ def test_frames_from_stored_marts_equal_the_charts(published, awkward_tables, na
         chart = defined("stop_map_by_page", awkward_tables).filter("longitude_mean IS NOT NULL")
     else:
         chart = defined(f"{name}_chart", awkward_tables)
-    on_pages = chart.filter("line = 'All' OR line IN (SELECT line FROM line_names)")
+    on_pages = chart.filter(ON_A_PAGE)
     assert_same_rows(stored, on_pages.select(*stored.columns).fetchall())
 
 
 def test_axis_floors_are_published_with_the_frames(published, awkward_tables):
-    floors = defined("on_time_chart_floor", awkward_tables).filter("line = 'All' OR line IN (SELECT line FROM line_names)")
+    floors = defined("on_time_chart_floor", awkward_tables).filter(ON_A_PAGE)
     stored = publish.frame_table(published, publish.AXIS_FLOORS).read()
     assert_same_rows(stored.select("lookback", "page", "y_min"), floors.fetchall())
 
@@ -241,7 +242,7 @@ def test_exporting_a_month_again_replaces_only_that_download_and_its_entry(spark
 
 
 def test_the_parts_of_a_month_join_to_one_file_with_one_header(spark, awkward_tables, warehouse):
-    listed = queries.download_sizes(spark, awkward_tables, warehouse.root).select("file_month", "row_count", "size_bytes")
+    listed = queries.download_sizes(spark, awkward_tables, warehouse.root).drop("file_name", "size_label")
     files = joined_downloads(warehouse)
     assert export.part_table(warehouse).read().where("part_no > 2").count()
     assert_same_rows(listed, [(month, len(download_rows(file)), len(file)) for month, file in files.items()])

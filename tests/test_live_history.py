@@ -63,7 +63,8 @@ def test_a_replay_empties_a_day_without_wanted_departures_but_not_one_of_failed_
     stored = [departure("2025-04-08 12:00"), departure("2025-04-09 12:00")]
     warehouse.history.overwrite(with_service_date(frame(spark, "departures", stored)))
     unlisted = response(response_body(stored[:1]), response_id=1, origin_id=99)
-    deliver(network, api_responses=[unlisted, response("", response_id=2, query_date_unix=stored[1]["query_date_unix"])])
+    failed = response("", response_id=2, query_date_unix=stored[1]["query_date_unix"])
+    deliver(network, api_responses=[unlisted, failed])
     assert queries.replay_responses(spark, network, warehouse.root).isEmpty()
     assert_same_rows(warehouse.history.read().select("planned_departure_date"), [("09/04/2025",)])
 
@@ -88,7 +89,8 @@ def used(spark, awkward_tables, tmp_path_factory) -> tuple[Warehouse, set[str]]:
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("used")))
     queries.nightly_run(spark, awkward_tables, warehouse.root, datetime(2025, 3, 31, 4, 30), [date(2025, 3, 30)])
     folders = {*warehouse.history.folders(), *incremental.daily_summary_table(warehouse).folders()}
-    assert_as_defined(queries.replay_responses(spark, awkward_tables, warehouse.root), "replay_responses", awkward_tables)
+    replayed = queries.replay_responses(spark, awkward_tables, warehouse.root)
+    assert_as_defined(replayed, "replay_responses", awkward_tables)
     queries.nightly_run(spark, awkward_tables, warehouse.root, days=[date(2025, 4, 6)])
     return warehouse, folders
 
@@ -96,8 +98,8 @@ def used(spark, awkward_tables, tmp_path_factory) -> tuple[Warehouse, set[str]]:
 def test_a_night_after_a_replay_leaves_other_days_alone(used, awkward_tables):
     warehouse, earlier_folders = used
     assert earlier_folders < {*warehouse.history.folders(), *incremental.daily_summary_table(warehouse).folders()}
-    expected = [row for name in ("history_after_night", "replay_responses") for row in defined(name, awkward_tables).fetchall()]
-    assert_same_rows(History(warehouse).read(), expected)
+    nights, replay = (defined(name, awkward_tables).fetchall() for name in ("history_after_night", "replay_responses"))
+    assert_same_rows(History(warehouse).read(), nights + replay)
     assert_as_defined(ingest.poll_error_table(warehouse).read(), "collect_poll_errors", awkward_tables)
 
 

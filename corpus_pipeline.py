@@ -8,6 +8,8 @@ each returns none.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from stopclock.llm import bpe
 from stopclock.llm.jaccard_join import JaccardJoin
 from stopclock.llm.mixing import Mix, cyclic_weights
 from stopclock.llm.quality_rules import QualityRules, labelled_good
-from stopclock.llm.scratch import settle
+from stopclock.llm.scratch import settle, temporary_table
 from stopclock.llm.suffix_array import Repeats
 from stopclock.llm.tables import read_corpus_table
 from stopclock.operators.layout import across_all_cores
@@ -64,8 +66,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table. Each result is written to the shared folder and read back."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the ``documents`` table.
+
+    Each result is written to the shared folder as Parquet and read back, and is removed once the next is written.
+    """
+    docs, earlier_result = read_corpus_table(spark, sf_dir, "documents"), ExitStack()
+    *cleaning, (_, last_stage) = STAGES
+    for _, stage in cleaning:
+        with earlier_result.pop_all():
+            docs = earlier_result.enter_context(temporary_table(stage(spark, docs, sf_dir)))
+    with earlier_result:
+        return settle(last_stage(spark, docs, sf_dir))

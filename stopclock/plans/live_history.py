@@ -74,7 +74,9 @@ class History:
 
     def keep_in_step(self, summaries: StoredTable, summarise: Callable[[DataFrame], DataFrame]) -> None:
         """Update a table with one partition per day, reading only the days that changed since it last was."""
-        days = {day: writes for (day,), writes in self.table.version().writes_by_partition().items()}
+        version = self.table.version()
+        days = {day: [] for (day,) in version.facts.get("replayed_days", ())}
+        days |= {day: writes for (day,), writes in version.writes_by_partition().items()}
         state, seen = {"from_seed": self.awaits_seed(), "days": days}, summaries.version().facts
         if seen.get("from_seed") != state["from_seed"]:
             summaries.overwrite(summarise(self.read()), **state)

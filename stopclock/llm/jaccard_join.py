@@ -94,9 +94,11 @@ class JaccardJoin:
     def keep_one_per_class(self) -> DataFrame:
         """One row of each class, the one with the least id, with all its columns."""
         heads = self._classified_sets().where(F.col("first").eqNullSafe(F.col("head")))
-        rows = self.documents.select(F.struct("*").alias("document"), F.col("doc_id").cast("bigint"), row_key())
-        kept = with_findings(rows, heads.select("head.doc_id", "head.row_key"), "left_semi")
-        return kept.dropDuplicates(["row_key", "doc_id"]).select("document.*")
+        # Structs are equal where both ids are null, and one key lets the join and the removal share a shuffle.
+        identity = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), row_key()).alias("identity")
+        rows = self.documents.select(F.struct("*").alias("document"), identity)
+        kept = rows.join(heads.selectExpr("struct(head.doc_id, head.row_key) AS identity"), "identity", "left_semi")
+        return kept.dropDuplicates(["identity"]).select("document.*")
 
     def _classified_sets(self) -> DataFrame:
         """Each set with the first document of its class, ``head``, and its ``partners`` in other sets."""

@@ -1,8 +1,11 @@
 """Byte-level BPE encoding and decoding, with the merges done by Spark's higher-order functions.
 
-Encoding needs no shuffle. Spark splits the texts into words, and a task numbers the distinct words
-of each batch of some ten thousand texts. Spark folds the ranked merges over the bytes of each distinct
-word, looking pairs up in a literal map, and the task then strings each text's ids together.
+No text is shuffled. Spark splits the texts into words, and a task numbers the distinct words of each
+batch of some ten thousand texts. Spark folds the ranked merges over the bytes of each distinct word,
+looking pairs up in a literal map, and the task then strings each text's ids together.
+
+Every batch has the corpus's common words. So that they are folded only once, the words of a sample
+are encoded first, in the same way, into a *lexicon* of bounded size. It saves time and changes no id.
 """
 
 from __future__ import annotations
@@ -21,12 +24,14 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from stopclock.llm.batches import Ragged, changes, ranges
 from stopclock.llm.columns import constant, let, text_or_empty
+from stopclock.operators.layout import dealt_out
 
 # How the public 50k byte-level vocabularies cut a text into words before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -36,12 +41,18 @@ MAX_VOCABULARY_SIZE = 2_000_000
 # The fold is quadratic in a word's length, so a longer word is merged with a heap before it.
 MAX_FOLDED_BYTES = 512
 
+# The lexicon is broadcast. Its words and their ids take about 35 MB, and never more than 130.
+LEXICON_SAMPLE_BYTES = 100 * 1024**2
+MAX_LEXICON_WORDS = 1_000_000
+MAX_LEXICON_WORD_BYTES = 24
+
 _WORDS_PER_ROW = 1 << 16
 _BUCKET_STRIDE = 1021
 # A row carries either some distinct words, from number ``first_word`` on, or some texts as word numbers.
 _NUMBERED = pa.schema(
     {
         "first_word": pa.int32(),
+        "merged": pa.bool_(),
         "words": pa.list_(pa.list_(pa.int32())),
         "doc_ids": pa.list_(pa.int64()),
         "texts": pa.list_(pa.list_(pa.int32())),
@@ -75,23 +86,28 @@ class Vocabulary:
         return max(self.ranks.values()) + 1
 
 
-def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode(documents: DataFrame, vocabulary: Vocabulary, sample_bytes: int = LEXICON_SAMPLE_BYTES) -> DataFrame:
     """``doc_id`` and ``token_ids`` for each row, without special tokens.
 
     A word that is a piece is one token. In any other, the adjacent pair whose bytes have the lowest
     rank is merged, the leftmost among equals, until no pair has a rank. A null or empty text has no
     ids, and texts and words may be of any length. Rows are handled one by one, so repeated rows and
-    null ids stay. Other columns are ignored.
+    null ids stay. Other columns are ignored. ``documents`` is read up to three times: for its size,
+    for about ``sample_bytes`` of text if it has over twice as many, and for the result.
     """
-    words = F.regexp_extract_all(text_or_empty(), F.lit(_for_java(vocabulary.pattern)), 0)
-    split = documents.select(F.col("doc_id").cast("bigint"), words.alias("words"))
-    numbered = split.mapInArrow(partial(_number_words, ranks=vocabulary.ranks), from_arrow_schema(_NUMBERED))
-
-    def merge_all(rank_map: Column) -> Column:
-        return F.transform("words", lambda word: _fold_merges(word, rank_map, vocabulary.size))
+    texts = documents.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
+    words = F.regexp_extract_all("text", F.lit(_for_java(vocabulary.pattern)), 0)
+    piece_ids = pa.array(([rank] for rank in vocabulary.ranks.values()), pa.list_(pa.int32()))
+    lexicon = pa.table({"word": list(vocabulary.ranks), "token_ids": piece_ids})
 
-    merged = numbered.withColumn("words", let(_rank_map(vocabulary), merge_all))
-    return merged.mapInArrow(_spell_out, "doc_id bigint, token_ids array<int>")
+    corpus_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    if corpus_bytes > 2 * sample_bytes:
+        sampled = texts.sample(sample_bytes / corpus_bytes, seed=0).select(F.explode(words).alias("word"))
+        common = sampled.where(F.octet_length("word") <= MAX_LEXICON_WORD_BYTES).distinct().limit(MAX_LEXICON_WORDS)
+        singly = dealt_out(common, "word").selectExpr("0L AS doc_id", "array(word) AS words")
+        entries = _encode_words(singly, vocabulary, lexicon).withColumn("word", decode("token_ids", vocabulary))
+        lexicon = pa.concat_tables([lexicon, entries.select(lexicon.column_names).toArrow().cast(lexicon.schema)])
+    return _encode_words(texts.select("doc_id", words.alias("words")), vocabulary, lexicon)
 
 
 def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -109,6 +125,19 @@ def spell(token_ids: Column | str, pieces: Sequence[bytes]) -> Column:
     return F.array_join(F.transform(token_ids, lambda token: F.get(by_id, token)), "").cast("binary")
 
 
+def _encode_words(split: DataFrame, vocabulary: Vocabulary, lexicon: pa.Table) -> DataFrame:
+    """``doc_id`` and ``token_ids`` for rows of ``doc_id`` and ``words``."""
+    shared = split.sparkSession.sparkContext.broadcast(lexicon.combine_chunks())
+    number = partial(_number_words, ranks=vocabulary.ranks, lexicon=shared)
+
+    def merge_all(rank_map: Column) -> Column:
+        return F.transform("words", lambda word: _fold_merges(word, rank_map, vocabulary.size))
+
+    merged = F.when(F.col("merged"), F.col("words")).otherwise(let(_rank_map(vocabulary), merge_all))
+    rows = split.mapInArrow(number, from_arrow_schema(_NUMBERED)).withColumn("words", merged)
+    return rows.drop("merged").mapInArrow(_spell_out, "doc_id bigint, token_ids array<int>")
+
+
 @cache
 def _for_java(pattern: str) -> str:
     """The pattern with Unicode white space, and with the letters and numbers that are newer than the JVM."""
@@ -161,34 +190,42 @@ def _fold_merges(word: Column, rank_map: Column, size: int) -> Column:
     return F.aggregate(word, F.flatten(seamed), step, lambda state: F.array_compact(state))
 
 
-def _number_words(batches: Iterator[pa.RecordBatch], ranks: Mapping[bytes, int]) -> Iterator[pa.RecordBatch]:
-    """For each batch, rows of its distinct words as unmerged ids, and then rows of its texts."""
+def _number_words(
+    batches: Iterator[pa.RecordBatch], ranks: Mapping[bytes, int], lexicon: Broadcast
+) -> Iterator[pa.RecordBatch]:
+    """For each batch, rows of its distinct words, those that are merged already first, and then rows of its texts."""
 
-    def row(first_word: int | None, **lists: pa.Array) -> pa.RecordBatch:
-        nested = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in lists.items()}
-        return pa.record_batch(dict.fromkeys(_NUMBERED.names, [None]) | nested | {"first_word": [first_word]}, schema=_NUMBERED)
+    def row(first_word: int | None, merged: bool, **lists: pa.Array) -> pa.RecordBatch:
+        columns = dict.fromkeys(_NUMBERED.names, [None]) | {"first_word": [first_word], "merged": [merged]}
+        columns |= {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in lists.items()}
+        return pa.record_batch(columns, schema=_NUMBERED)
 
     for batch in batches:
-        numbered = batch["words"].flatten().dictionary_encode()
-        for first in range(0, len(numbered.dictionary), _WORDS_PER_ROW):
-            yield row(first, words=_unmerged(numbered.dictionary.slice(first, _WORDS_PER_ROW).cast(pa.binary()), ranks))
-        texts = Ragged.of_lengths(numbered.indices.to_numpy(), batch["words"].value_lengths().to_numpy())
-        numbers = texts.to_arrow()
+        distinct = batch["words"].flatten().dictionary_encode()
+        order, known, unmerged = _sort_out(distinct.dictionary.cast(pa.binary()), ranks, lexicon.value)
+        # The hash tables are gone now, but Arrow would keep their memory while Spark folds.
+        pa.default_memory_pool().release_unused()
+        for before, words in ((0, known), (len(known), unmerged)):
+            for first in range(0, len(words), _WORDS_PER_ROW):
+                yield row(before + first, words is known, words=words.slice(first, _WORDS_PER_ROW))
+        numbers = np.argsort(order).astype(np.int32)[distinct.indices.to_numpy()]
+        texts = Ragged.of_lengths(numbers, batch["words"].value_lengths().to_numpy())
         for start, stop in pairwise([*changes(texts.offsets[1:] // _WORDS_PER_ROW), len(batch)]):
-            yield row(None, doc_ids=batch["doc_id"][start:stop], texts=numbers[start:stop])
+            yield row(None, True, doc_ids=batch["doc_id"][start:stop], texts=texts.to_arrow()[start:stop])
+
 
+def _sort_out(words: pa.Array, ranks: Mapping[bytes, int], lexicon: pa.Table) -> tuple[np.ndarray, pa.Array, pa.Array]:
+    """A new order of the words, the ids of those that are listed or too long to fold, and the others' byte ids."""
+    entries = pc.index_in(words, lexicon["word"])
+    listed = entries.is_valid().to_numpy(zero_copy_only=False)
+    too_long = ~listed & (pc.binary_length(words).to_numpy() > MAX_FOLDED_BYTES)
+    looked_up = lexicon["token_ids"].take(entries.drop_null()).combine_chunks()
+    heaped = pa.array([_merge_by_heap(word, ranks) for word in words.filter(too_long).tolist()], looked_up.type)
 
-def _unmerged(words: pa.Array, ranks: Mapping[bytes, int]) -> pa.Array:
-    """The id of each byte of each word. Words that are pieces, and those too long to fold, come finished."""
-    data = Ragged.of_bytes(words)
+    others = Ragged.of_bytes(words.filter(~listed & ~too_long))
     id_of_byte = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
-    plain = Ragged(id_of_byte[data.values], data.offsets).to_arrow()
-    is_piece = pc.is_in(words, pa.array(ranks.keys(), pa.binary())).to_numpy(zero_copy_only=False)
-    special = np.flatnonzero(is_piece | (data.lengths > MAX_FOLDED_BYTES))
-    finished = [[ranks[word]] if word in ranks else _merge_by_heap(word, ranks) for word in words.take(special).tolist()]
-    order = np.arange(len(words))
-    order[special] = len(words) + np.arange(len(special))
-    return pa.concat_arrays([plain, pa.array(finished, plain.type)]).take(order)
+    order = np.concatenate([np.flatnonzero(kind) for kind in (listed, too_long, ~listed & ~too_long)])
+    return order, pa.concat_arrays([looked_up, heaped]), Ragged(id_of_byte[others.values], others.offsets).to_arrow()
 
 
 def _spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

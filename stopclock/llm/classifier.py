@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from stopclock.llm.batches import Ragged, chunks
 from stopclock.llm.columns import keyed_texts
 from stopclock.llm.hashing import paired, word_hashes
-from stopclock.llm.scratch import temporary_table
+from stopclock.llm.scratch import prompt_shuffle_cleanup, temporary_table
 
 _EXAMPLES = "draw bigint, label int, slots array<int>, values array<float>"
 
@@ -136,7 +136,8 @@ def _run_epoch(examples: DataFrame, state: np.ndarray, shards: int, epoch: int,
     changes = sharded.groupBy("shard").applyInArrow(learn_shard, "slot bigint, z double, n double")
     # Decimal sums do not depend on the order of their terms, so training is repeatable.
     sums = [F.sum(F.col(name).cast("decimal(28, 15)")).cast("double").alias(name) for name in ("z", "n")]
-    total = changes.groupBy("slot").agg(*sums).toArrow()
+    with prompt_shuffle_cleanup(examples.sparkSession):
+        total = changes.groupBy("slot").agg(*sums).toArrow()
     common.destroy()
     mixed = state.copy()
     mixed[:, total["slot"].to_numpy()] += np.stack([total["z"].to_numpy(), total["n"].to_numpy()]) / shards

@@ -24,13 +24,15 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from stopclock.llm.batches import Ragged, changes, ranges
 from stopclock.llm.columns import constant, let, text_or_empty
+from stopclock.llm.scratch import settle
 from stopclock.operators.layout import dealt_out
 
 # How the public 50k byte-level vocabularies cut a text into words before merging.
@@ -41,7 +43,7 @@ MAX_VOCABULARY_SIZE = 2_000_000
 # The fold is quadratic in a word's length, so a longer word is merged with a heap before it.
 MAX_FOLDED_BYTES = 512
 
-# The lexicon is broadcast. Its words and their ids take about 35 MB, and never more than 130.
+# Every executor gets the lexicon. Its words and their ids take about 35 MB, and never more than 130.
 LEXICON_SAMPLE_BYTES = 100 * 1024**2
 MAX_LEXICON_WORDS = 1_000_000
 MAX_LEXICON_WORD_BYTES = 24
@@ -97,17 +99,11 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, sample_bytes: int = LEX
     """
     texts = documents.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     words = F.regexp_extract_all("text", F.lit(_for_java(vocabulary.pattern)), 0)
-    piece_ids = pa.array(([rank] for rank in vocabulary.ranks.values()), pa.list_(pa.int32()))
-    lexicon = pa.table({"word": list(vocabulary.ranks), "token_ids": piece_ids})
-
-    corpus_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    corpus_bytes, lexicon_file = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0, None
     if corpus_bytes > 2 * sample_bytes:
         sampled = texts.sample(sample_bytes / corpus_bytes, seed=0).select(F.explode(words).alias("word"))
-        common = sampled.where(F.octet_length("word") <= MAX_LEXICON_WORD_BYTES).distinct().limit(MAX_LEXICON_WORDS)
-        singly = dealt_out(common, "word").selectExpr("0L AS doc_id", "array(word) AS words")
-        entries = _encode_words(singly, vocabulary, lexicon).withColumn("word", decode("token_ids", vocabulary))
-        lexicon = pa.concat_tables([lexicon, entries.select(lexicon.column_names).toArrow().cast(lexicon.schema)])
-    return _encode_words(texts.select("doc_id", words.alias("words")), vocabulary, lexicon)
+        lexicon_file = _share_lexicon(sampled, vocabulary)
+    return _encode_words(texts.select("doc_id", words.alias("words")), vocabulary, lexicon_file)
 
 
 def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -125,10 +121,19 @@ def spell(token_ids: Column | str, pieces: Sequence[bytes]) -> Column:
     return F.array_join(F.transform(token_ids, lambda token: F.get(by_id, token)), "").cast("binary")
 
 
-def _encode_words(split: DataFrame, vocabulary: Vocabulary, lexicon: pa.Table) -> DataFrame:
+def _share_lexicon(sampled: DataFrame, vocabulary: Vocabulary) -> str:
+    """Encode the distinct words of a sample into a file that Spark copies to every executor, and return its name."""
+    common = sampled.where(F.octet_length("word") <= MAX_LEXICON_WORD_BYTES).distinct().limit(MAX_LEXICON_WORDS)
+    singly = dealt_out(common, "word").selectExpr("0L AS doc_id", "array(word) AS words")
+    entries = _encode_words(singly, vocabulary, None).select(decode("token_ids", vocabulary).alias("word"), "token_ids")
+    (file,) = settle(entries.repartition(1)).inputFiles()
+    sampled.sparkSession.sparkContext.addFile(file)
+    return file.rpartition("/")[2]
+
+
+def _encode_words(split: DataFrame, vocabulary: Vocabulary, lexicon_file: str | None) -> DataFrame:
     """``doc_id`` and ``token_ids`` for rows of ``doc_id`` and ``words``."""
-    shared = split.sparkSession.sparkContext.broadcast(lexicon.combine_chunks())
-    number = partial(_number_words, ranks=vocabulary.ranks, lexicon=shared)
+    number = partial(_number_words, ranks=vocabulary.ranks, lexicon_file=lexicon_file)
 
     def merge_all(rank_map: Column) -> Column:
         return F.transform("words", lambda word: _fold_merges(word, rank_map, vocabulary.size))
@@ -191,7 +196,7 @@ def _fold_merges(word: Column, rank_map: Column, size: int) -> Column:
 
 
 def _number_words(
-    batches: Iterator[pa.RecordBatch], ranks: Mapping[bytes, int], lexicon: Broadcast
+    batches: Iterator[pa.RecordBatch], ranks: Mapping[bytes, int], lexicon_file: str | None
 ) -> Iterator[pa.RecordBatch]:
     """For each batch, rows of its distinct words, those that are merged already first, and then rows of its texts."""
 
@@ -200,9 +205,14 @@ def _number_words(
         columns |= {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in lists.items()}
         return pa.record_batch(columns, schema=_NUMBERED)
 
+    piece_ids = pa.array(([rank] for rank in ranks.values()), pa.list_(pa.int32()))
+    lexicon = pa.table({"word": list(ranks), "token_ids": piece_ids})
+    if lexicon_file:
+        common = pq.ParquetFile(SparkFiles.get(lexicon_file)).read(use_threads=False)
+        lexicon = pa.concat_tables([lexicon, common.cast(lexicon.schema)])
     for batch in batches:
         distinct = batch["words"].flatten().dictionary_encode()
-        order, known, unmerged = _sort_out(distinct.dictionary.cast(pa.binary()), ranks, lexicon.value)
+        order, known, unmerged = _sort_out(distinct.dictionary.cast(pa.binary()), ranks, lexicon)
         # The hash tables are gone now, but Arrow would keep their memory while Spark folds.
         pa.default_memory_pool().release_unused()
         for before, words in ((0, known), (len(known), unmerged)):

@@ -30,6 +30,7 @@ from stopclock.llm.scratch import settle
 from stopclock.llm.skew import join_counted
 from stopclock.operators.components import connected_components
 from stopclock.operators.layout import dealt_out
+from stopclock.operators.lookup import Lookup
 from stopclock.workspace import materialize
 
 # A block holds about this many sets, or this many shingles, or a mixture of the two.
@@ -123,7 +124,9 @@ class JaccardJoin:
 
         firsts = self.sets.select("first.doc_id", "first.row_key", "copies")
         distinct = with_findings(self.sketches, firsts, "inner").dropDuplicates(["row_key", "doc_id"])
-        candidates = with_findings(keyed_texts(self.documents), _blocks(materialize(distinct)), "inner")
+        # Most texts share no band with another, and are left where they are if the others' list is small enough.
+        blocks = Lookup.of(_blocks(materialize(distinct)).withColumnRenamed("doc_id", "first_id"), ["row_key"])
+        candidates = blocks.join(keyed_texts(self.documents)).where("doc_id <=> first_id")
         shingled = candidates.dropDuplicates(["row_key", "doc_id"]).mapInArrow(
             partial(_with_shingles, similarity=similarity),
             "doc_id bigint, set_id binary, copies bigint, block bigint, partner_blocks array<bigint>, "

@@ -15,6 +15,7 @@ still covered in full, every text also asks for a window at regular steps, where
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -23,15 +24,17 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from stopclock.llm.batches import Ragged, chunks, list_fields, merged_spans, python_values, ranges, row_batches
-from stopclock.llm.hashing import RollingHash
+from stopclock.llm.hashing import GOLDEN, RollingHash
 from stopclock.llm.scratch import settle, temporary_table
 from stopclock.llm.skew import join_counted
 from stopclock.llm.winnowing import select_grams
+from stopclock.operators.sequences import numbered_in_order
 
 # In place of the byte before or after a repeat: not the same for all occurrences, or the end of a text.
 # UTF-8 has no such byte.
@@ -41,6 +44,8 @@ CELL_WINDOWS = 8
 # A cell that follows this many different contexts is taken to fork at every window, so none is sorted whole.
 MAX_SORTED_CONTEXTS = 1_000
 
+SAMPLES_PER_BLOCK = 100
+
 _ANCHORS = "row_key bigint, hash bigint, before bigint, start int, stop int, anchor int"
 _STRETCHES = (
     "doc_id bigint, row_key bigint, offset int, text binary, "
@@ -55,6 +60,8 @@ _SUFFIXES = pa.schema(
         "doc_id": pa.int64(),
         "row_key": pa.int64(),
         "positions": pa.list_(pa.int32()),
+        "draw": pa.int64(),
+        "block": pa.int32(),
     }
 )
 
@@ -87,19 +94,40 @@ class RepeatLengths:
 
 
 @contextmanager
-def chosen_suffixes(texts: DataFrame, lengths: RepeatLengths) -> Iterator[DataFrame]:
-    """The suffixes of keyed texts at which a maximal repeat may start or resume, for use within the block.
+def chosen_suffixes(texts: DataFrame, lengths: RepeatLengths, blocks: int) -> Iterator[DataFrame]:
+    """The suffixes of keyed texts at which a maximal repeat may start or resume, while the context lasts.
 
     Each has its ``positions`` in the document and the byte to its ``left``. There is more than one
-    position where a stretch has the same cut suffix several times, as periodic text does.
+    position where a stretch has the same cut suffix several times, as periodic text does. ``block``
+    cuts the suffixes' order into so many ranges of about equal size, even among equal suffixes.
     """
     with temporary_table(texts.mapInArrow(partial(_anchors, lengths=lengths), _ANCHORS)) as anchors:
         suspects = texts.join(settle(_shared_anchors(anchors)), "row_key")
     cut_out = suspects.mapInArrow(partial(_stretches, lengths=lengths), _STRETCHES)
     with temporary_table(cut_out.withColumn("stretch", F.xxhash64("row_key", "offset"))) as stretches:
-        forks = settle(_forks(stretches.mapInArrow(partial(_cells, lengths=lengths), _CELLS)))
-        chosen = stretches.join(forks, "stretch")
-        yield chosen.mapInArrow(partial(_suffixes, lengths=lengths), from_arrow_schema(_SUFFIXES))
+        forks = _forks(stretches.mapInArrow(partial(_cells, lengths=lengths), _CELLS))
+        yield _cut_suffixes(stretches.join(forks, "stretch"), lengths, _block_bounds(stretches, forks, lengths, blocks))
+
+
+def _cut_suffixes(chosen: DataFrame, lengths: RepeatLengths, bounds: list[tuple[bytes, int]]) -> DataFrame:
+    cut = partial(_suffixes, lengths=lengths, bounds=chosen.sparkSession.sparkContext.broadcast(bounds))
+    return chosen.mapInArrow(cut, from_arrow_schema(_SUFFIXES))
+
+
+def _block_bounds(stretches: DataFrame, forks: DataFrame, lengths: RepeatLengths, blocks: int) -> list[tuple]:
+    """The suffix and draw with which each block but the first begins.
+
+    Range partitioning would cut all suffixes twice and collect its whole sample. Here only sampled
+    starts are cut, the executors sort them, and one suffix per block is collected.
+    """
+    total = forks.agg(F.sum(F.size("starts"))).first()[0] or 0
+    stride = max(1, total // (blocks * SAMPLES_PER_BLOCK))
+    drawn = F.filter("starts", lambda start: F.pmod(F.xxhash64("stretch", start), F.lit(stride)) == 0)
+    sample = forks.withColumn("starts", drawn).where(F.size("starts") > 0)
+    with temporary_table(_cut_suffixes(stretches.join(sample, "stretch"), lengths, [])) as suffixes:
+        step = suffixes.count() // blocks + 1
+        ranked = numbered_in_order(suffixes.select("suffix", "draw"), ["suffix", "draw"], "rank", first=1)
+    return sorted((bytes(row.suffix), row.draw) for row in ranked.where(F.col("rank") % step == 0).collect())
 
 
 def _shared_anchors(anchors: DataFrame) -> DataFrame:
@@ -113,24 +141,29 @@ def _shared_anchors(anchors: DataFrame) -> DataFrame:
 def _forks(cells: DataFrame) -> DataFrame:
     """For each stretch, the ``starts`` of the windows at which equal cells fork or that one of them asks for.
 
-    Bit i of a mask stands for the window that starts i bytes before a cell's last. The nearest byte
-    of a context is its most significant, so contexts fork where neighbours in order first differ.
+    Bit i of a mask stands for the window that starts i bytes before a cell's last.
     """
-    contexts = cells.groupBy("hash", "before").agg(F.count("*").alias("n_rows"), F.bit_or("asked").alias("asked"))
-    totals = contexts.groupBy("hash").agg(F.sum("n_rows").alias("n_rows"), F.bit_or("asked").alias("asked"))
+    counted = cells.groupBy("hash", "before").agg(F.count("*").alias("n_rows"), F.bit_or("asked").alias("asked"))
+    with temporary_table(counted) as contexts:
+        chosen = join_counted(cells.drop("before", "asked"), _wanted_windows(contexts), "hash", spread_by="stretch")
+    windows = chosen.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(CELL_WINDOWS - 1))))
+    starts = windows.where("getbit(wanted & present, bit) = 1").groupBy("stretch")
+    return settle(starts.agg(F.collect_set(F.col("last") - F.col("bit")).alias("starts")))
+
 
+def _wanted_windows(contexts: DataFrame) -> DataFrame:
+    """For each repeated cell, the mask of its wanted windows, if it has any.
+
+    The nearest byte of a context is its most significant, so contexts fork where neighbours in order first differ.
+    """
+    totals = contexts.groupBy("hash").agg(F.sum("n_rows").alias("n_rows"), F.bit_or("asked").alias("asked"))
     order = Window.partitionBy("hash").orderBy("before")
     ranked = contexts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= MAX_SORTED_CONTEXTS)
     differing = F.col("before").bitwiseXOR(F.lag("before").over(order))
     fork = F.call_function("shiftleft", F.lit(1), ((16 - F.length(F.hex(differing))) / 2).cast("int"))
     masks = ranked.withColumn("fork", F.when(F.col("rank") == MAX_SORTED_CONTEXTS, -1).otherwise(fork))
     forks = totals.where("n_rows > 1").join(masks.groupBy("hash").agg(F.bit_or("fork").alias("forks")), "hash")
-    wanted = forks.selectExpr("hash", "n_rows", "asked | coalesce(forks, 0) AS wanted").where("wanted != 0")
-
-    chosen = join_counted(cells.drop("before", "asked"), wanted, "hash", spread_by="stretch")
-    windows = chosen.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(CELL_WINDOWS - 1))))
-    starts = windows.where("getbit(wanted & present, bit) = 1").groupBy("stretch")
-    return starts.agg(F.collect_set(F.col("last") - F.col("bit")).alias("starts"))
+    return forks.selectExpr("hash", "n_rows", "asked | coalesce(forks, 0) AS wanted").where("wanted != 0")
 
 
 def _anchors(batches: Iterator[pa.RecordBatch], lengths: RepeatLengths) -> Iterator[pa.RecordBatch]:
@@ -209,7 +242,7 @@ def _cells(batches: Iterator[pa.RecordBatch], lengths: RepeatLengths) -> Iterato
         )
 
 
-def _suffixes(batches: Iterator[pa.RecordBatch], lengths: RepeatLengths) -> Iterator[pa.RecordBatch]:
+def _suffixes(batches: Iterator[pa.RecordBatch], lengths: RepeatLengths, bounds: Broadcast) -> Iterator[pa.RecordBatch]:
     def suffixes_in(chunk: pa.RecordBatch) -> Iterator[tuple]:
         chosen = Ragged.of_lists(chunk["starts"])
         rows, firsts, _, _, asks = list_fields(chunk["open"])
@@ -224,7 +257,10 @@ def _suffixes(batches: Iterator[pa.RecordBatch], lengths: RepeatLengths) -> Iter
                 left = text[same[0] - 1]
                 if len(same) > 1 and any(text[start - 1] != left for start in same):
                     left = DIVERSE
-                yield suffix, left, not resuming.isdisjoint(same), doc_id, row_key, [offset + start for start in same]
+                positions = [offset + start for start in same]
+                draw = (row_key + positions[0]) * GOLDEN % 2**63
+                block = bisect(bounds.value, (suffix, draw))
+                yield suffix, left, not resuming.isdisjoint(same), doc_id, row_key, positions, draw, block
 
     for chunk in chunks(batches):
         yield from row_batches(suffixes_in(chunk), _SUFFIXES)

@@ -69,11 +69,9 @@ class Repeats:
     @classmethod
     def find(cls, documents: DataFrame, lengths: RepeatLengths = RepeatLengths()) -> Repeats:
         """Build and scan the suffix array, and store the intervals in the shared folder."""
-        with chosen_suffixes(keyed_texts(documents), lengths) as suffixes:
-            # Equal suffixes are ordered by a hash, so that a block can end among them.
-            drawn = suffixes.withColumn("draw", F.xxhash64("row_key", "positions", F.spark_partition_id()))
-            blocks = drawn.repartitionByRange(shuffle_partitions(documents.sparkSession), "suffix", "draw")
-            ordered = blocks.drop("draw").sortWithinPartitions("suffix")
+        blocks = shuffle_partitions(documents.sparkSession)
+        with chosen_suffixes(keyed_texts(documents), lengths, blocks) as suffixes:
+            ordered = suffixes.drop("draw").repartitionById(blocks, "block").drop("block").sortWithinPartitions("suffix")
             scanned = ordered.mapInArrow(partial(_scan, min_length=lengths.min_length), from_arrow_schema(_TREE))
             return cls(settle(scanned.withColumn("block", F.spark_partition_id())), lengths)
 

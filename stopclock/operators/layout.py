@@ -8,6 +8,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stopclock.sources.filesystem import size_and_age
+
+_BYTES_PER_CORE = 32 * 1024**2
+
 
 def across_all_cores(scan: DataFrame) -> DataFrame:
     """``scan`` dealt over all cores if it is small, and otherwise untouched.
@@ -15,8 +19,10 @@ def across_all_cores(scan: DataFrame) -> DataFrame:
     A small scan has too few row groups to keep all cores busy. The shuffle is worth it only ahead
     of work that costs much more per row than moving the row does.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+    spark, files = scan.sparkSession, scan.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    small = 0 < len(files) < cores and sum(size_and_age(spark, file)[0] for file in files) <= cores * _BYTES_PER_CORE
+    return scan.repartition(cores) if small else scan
 
 
 def dealt_out(rows: DataFrame, *keys: Column | str) -> DataFrame:

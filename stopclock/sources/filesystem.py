@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -18,6 +19,13 @@ def file_system(spark: SparkSession, path: JavaObject) -> JavaObject:
     return path.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
+def size_and_age(spark: SparkSession, file_url: str) -> tuple[int, int]:
+    """The bytes and the time of change of a file, named as ``DataFrame.inputFiles`` names it."""
+    path = hadoop_path(spark, unquote(file_url))
+    status = file_system(spark, path).getFileStatus(path)
+    return status.getLen(), status.getModificationTime()
+
+
 class Folder:
     """A folder reached through Hadoop's file system interface. It need not exist yet."""
 

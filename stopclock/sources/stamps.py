@@ -5,11 +5,10 @@ from __future__ import annotations
 import hashlib
 import json
 import uuid
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
-from stopclock.sources.filesystem import file_system, hadoop_path
+from stopclock.sources.filesystem import size_and_age
 
 # In a table of more files, a change is taken to show in their names, as it does when Spark writes them.
 MAX_INSPECTED_FILES = 1_000
@@ -23,11 +22,5 @@ def stamp_of(*values: object) -> str:
 def stamp_of_files(rows: DataFrame) -> str:
     """A stamp of the files that ``rows`` is read from. Rows that come from no file get a new one each time."""
     spark, files = rows.sparkSession, sorted(rows.inputFiles())
-
-    def size_and_age(file: str) -> tuple[int, int]:
-        path = hadoop_path(spark, unquote(file))
-        status = file_system(spark, path).getFileStatus(path)
-        return status.getLen(), status.getModificationTime()
-
-    details = [size_and_age(file) for file in files] if len(files) <= MAX_INSPECTED_FILES else None
+    details = [size_and_age(spark, file) for file in files] if len(files) <= MAX_INSPECTED_FILES else None
     return stamp_of(files, details) if files else uuid.uuid4().hex

@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.llm.batches import Ragged, changes, chunks
+from stopclock.llm.skew import shuffle_partitions
 
 RECORDS_PER_BLOCK = 1 << 20
 
 Rule = Callable[[np.ndarray, np.ndarray], np.ndarray]
-"""Takes records and a number for each one's name, sets ``hit``, and says which must meet other blocks' records."""
+"""Takes records and their names' numbers, sets ``hit``, and says which must meet: all others have to be hits."""
 
 
 def record_type(name_words: int, *document_fields: str) -> np.dtype:
@@ -38,9 +39,11 @@ def hit_spans(
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(map(records_of, chunks(batches))):
+            must_meet = rule(block, _name_numbers(block))
+            # The others are hits whatever their name, and compress far better without it.
+            block["name"][~must_meet] = 0
             anywhere = block["row_key"] + TaskContext.get().partitionId()
-            by_name = block["name"][:, 0].astype(np.int64)
-            yield _packed(block, np.where(rule(block, _name_numbers(block)), by_name, anywhere) % shards)
+            yield _packed(block, np.where(must_meet, block["name"][:, 0].astype(np.int64), anywhere) % shards)
 
     def meet(shard: pa.Table) -> pa.Table:
         records = np.concatenate([Ragged.of_bytes(part).values for part in shard["records"].chunks]).view(kind)
@@ -48,9 +51,11 @@ def hit_spans(
         return _joined_spans(records[records["hit"]], document)
 
     # Blocks must come out the same when a lost task is run again, whatever order its rows arrive in.
-    dealt = texts.sortWithinPartitions("row_key").mapInArrow(deal, "shard bigint, records binary")
+    dealt = texts.sortWithinPartitions("row_key").mapInArrow(deal, "shard int, records binary")
     schema = ", ".join([*(f"{field} bigint" for field in document), "start int", "stop int"])
-    hits = dealt.groupBy("shard").applyInArrow(meet, schema)
+    # Hashing would give some partitions several times as many shards as others.
+    evenly = dealt.repartitionById(shuffle_partitions(texts.sparkSession), "shard")
+    hits = evenly.groupBy("shard").applyInArrow(meet, schema)
     return hits.groupBy(*document).agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
 
 
@@ -76,8 +81,8 @@ def _name_numbers(records: np.ndarray) -> np.ndarray:
 def _packed(records: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
     order = np.argsort(shards, kind="stable")
     firsts = changes(shards[order])
-    parts = np.split(records.take(order), firsts[1:])
-    return pa.record_batch({"shard": shards[order[firsts]], "records": [part.tobytes() for part in parts]})
+    packs = [part.tobytes() for part in np.split(records.take(order), firsts[1:])]
+    return pa.record_batch({"shard": shards[order[firsts]].astype(np.int32), "records": packs})
 
 
 def _joined_spans(hits: np.ndarray, document: list[str]) -> pa.Table:

@@ -28,7 +28,7 @@ from stopclock.llm.batches import Ragged, changes, chunks, gaps, list_fields, me
 from stopclock.llm.columns import keyed_texts, with_findings
 from stopclock.llm.exchange import hit_spans, record_type
 from stopclock.llm.hashing import paired, sequence_hashes, word_hashes
-from stopclock.llm.scratch import settle
+from stopclock.llm.scratch import settle, temporary_table
 from stopclock.llm.skew import shuffle_partitions
 
 WINDOW_WORDS = 13
@@ -61,8 +61,8 @@ def remove_repeated_windows(documents: DataFrame, window: int = WINDOW_WORDS) ->
     shards = max(shuffle_partitions(texts.sparkSession), SHARDS_PER_INPUT_PARTITION * texts.rdd.getNumPartitions())
 
     revealed = settle(hit_spans(ordered, partial(_anchor_records, window=window), _ANCHOR, _mark_shared, shards))
-    suspects = ordered.join(revealed, "row_key").dropDuplicates(["row_key", "doc_id"])
-    verified = settle(hit_spans(suspects, partial(_window_records, window=window), _WINDOW, _mark_later, shards))
+    with temporary_table(ordered.join(revealed, "row_key").dropDuplicates(["row_key", "doc_id"])) as suspects:
+        verified = settle(hit_spans(suspects, partial(_window_records, window=window), _WINDOW, _mark_later, shards))
     return with_findings(texts, verified).mapInArrow(partial(_cut, window=window), _RESULT)
 
 

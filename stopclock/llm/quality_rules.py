@@ -30,6 +30,7 @@ MIN_LOG_RATIO = -0.4
 
 # Runs of letters and digits, and runs of other visible characters. Case is kept: shouting is evidence.
 _TOKEN = r"[\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}]+"
+_TEXT_START = ""
 
 
 @dataclass(frozen=True)
@@ -104,16 +105,30 @@ def ngram_buckets(text: Column, buckets: int) -> Column:
 
     def of_tokens(tokens: Column) -> Column:
         def bigram(token: Column, index: Column) -> Column:
-            return F.pmod(F.hash(F.coalesce(F.get(tokens, index - 1), F.lit("")), token), F.lit(buckets))
+            return _bucket(buckets, F.coalesce(F.get(tokens, index - 1), F.lit(_TEXT_START)), token)
 
-        unigrams = F.transform(tokens, lambda token: F.pmod(F.hash(token), F.lit(buckets)))
-        return F.concat(unigrams, F.transform(tokens, bigram))
+        return F.concat(F.transform(tokens, lambda token: _bucket(buckets, token)), F.transform(tokens, bigram))
 
-    return let(F.regexp_extract_all(text, F.lit(_TOKEN), 0), of_tokens)
+    return let(_tokens(text), of_tokens)
+
+
+def _tokens(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+
+
+def _bucket(buckets: int, *tokens: Column | str) -> Column:
+    return F.pmod(F.hash(*tokens), F.lit(buckets))
 
 
 def _bucket_counts(texts: DataFrame, buckets: int) -> list[int]:
-    ngrams = texts.select(F.explode(ngram_buckets(text_or_empty(), buckets)).alias("bucket"))
+    """How often :func:`ngram_buckets` gives each bucket. Hashing rows, unlike array elements, is compiled."""
+
+    def with_previous(tokens: Column) -> Column:
+        return F.arrays_zip(F.concat(F.array(F.lit(_TEXT_START)), tokens), tokens)
+
+    pairs = texts.select(F.inline(let(_tokens(text_or_empty()), with_previous)).alias("previous", "token"))
+    both = F.array(_bucket(buckets, "token"), _bucket(buckets, "previous", "token"))
+    ngrams = pairs.where("token IS NOT NULL").select(F.explode(both).alias("bucket"))
     counts = dict(ngrams.groupBy("bucket").count().collect())
     return [counts.get(bucket, 0) for bucket in range(buckets)]
 

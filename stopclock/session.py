@@ -1,7 +1,7 @@
 """Spark sessions for the command line and for work on one machine.
 
 The library needs no particular setting: its results do not depend on the session's time zone or
-ANSI mode, and it leaves the settings of a session as it found them.
+ANSI mode, and the departure jobs never change the settings of a session that they are given.
 """
 
 from __future__ import annotations

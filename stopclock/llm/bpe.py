@@ -1,10 +1,10 @@
 """Byte-level BPE encoding and decoding, with the merges done by Spark's higher-order functions.
 
 No text is shuffled. Spark splits the texts into words, and a task numbers the distinct words of each
-batch of some ten thousand texts. Spark folds the ranked merges over the bytes of each distinct word,
+block of a few million. Spark folds the ranked merges over the bytes of each distinct word,
 looking pairs up in a literal map, and the task then strings each text's ids together.
 
-Every batch has the corpus's common words. So that they are folded only once, the words of a sample
+Every block has the corpus's common words. So that they are folded only once, the words of a sample
 are encoded first, in the same way, into a *lexicon* of bounded size. It saves time and changes no id.
 """
 
@@ -32,8 +32,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from stopclock.llm.batches import Ragged, changes, ranges
 from stopclock.llm.columns import constant, let, text_or_empty
-from stopclock.llm.scratch import settle
-from stopclock.operators.layout import dealt_out
+from stopclock.llm.scratch import settle, temporary_table
 
 # How the public 50k byte-level vocabularies cut a text into words before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -48,6 +47,11 @@ LEXICON_SAMPLE_BYTES = 100 * 1024**2
 MAX_LEXICON_WORDS = 1_000_000
 MAX_LEXICON_WORD_BYTES = 24
 
+WORDS_PER_BLOCK = 4_000_000
+
+# Two Python steps run in each task, and each holds several copies of a batch. Spark's default is 64 MB.
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 1024**2
+
 _WORDS_PER_ROW = 1 << 16
 _BUCKET_STRIDE = 1021
 # A row carries either some distinct words, from number ``first_word`` on, or some texts as word numbers.
@@ -96,7 +100,11 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, sample_bytes: int = LEX
     ids, and texts and words may be of any length. Rows are handled one by one, so repeated rows and
     null ids stay. Other columns are ignored. ``documents`` is read up to three times: for its size,
     for about ``sample_bytes`` of text if it has over twice as many, and for the result.
+
+    The result is lazy, so a session that has not chosen a size for Arrow batches is left with a small one.
     """
+    settings = documents.sparkSession.conf
+    settings.set(ARROW_BATCH_SETTING, settings.get(ARROW_BATCH_SETTING, None) or ARROW_BATCH_BYTES)
     texts = documents.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     words = F.regexp_extract_all("text", F.lit(_for_java(vocabulary.pattern)), 0)
     corpus_bytes, lexicon_file = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0, None
@@ -124,10 +132,13 @@ def spell(token_ids: Column | str, pieces: Sequence[bytes]) -> Column:
 def _share_lexicon(sampled: DataFrame, vocabulary: Vocabulary) -> str:
     """Encode the distinct words of a sample into a file that Spark copies to every executor, and return its name."""
     common = sampled.where(F.octet_length("word") <= MAX_LEXICON_WORD_BYTES).distinct().limit(MAX_LEXICON_WORDS)
-    singly = dealt_out(common, "word").selectExpr("0L AS doc_id", "array(word) AS words")
-    entries = _encode_words(singly, vocabulary, None).select(decode("token_ids", vocabulary).alias("word"), "token_ids")
-    (file,) = settle(entries.repartition(1)).inputFiles()
-    sampled.sparkSession.sparkContext.addFile(file)
+    context = sampled.sparkSession.sparkContext
+    singly = common.repartition(context.defaultParallelism).selectExpr("0L AS doc_id", "array(word) AS words")
+    # Spark describes a plan anew after each shuffle, so those with large literals are kept free of shuffles.
+    with temporary_table(singly) as words, temporary_table(_encode_words(words, vocabulary, None)) as encoded:
+        entries = encoded.select(decode("token_ids", vocabulary).alias("word"), "token_ids")
+        (file,) = settle(entries.coalesce(1)).inputFiles()
+    context.addFile(file)
     return file.rpartition("/")[2]
 
 
@@ -198,7 +209,7 @@ def _fold_merges(word: Column, rank_map: Column, size: int) -> Column:
 def _number_words(
     batches: Iterator[pa.RecordBatch], ranks: Mapping[bytes, int], lexicon_file: str | None
 ) -> Iterator[pa.RecordBatch]:
-    """For each batch, rows of its distinct words, those that are merged already first, and then rows of its texts."""
+    """For each block, rows of its distinct words, those that are merged already first, and then rows of its texts."""
 
     def row(first_word: int | None, merged: bool, **lists: pa.Array) -> pa.RecordBatch:
         columns = dict.fromkeys(_NUMBERED.names, [None]) | {"first_word": [first_word], "merged": [merged]}
@@ -210,26 +221,43 @@ def _number_words(
     if lexicon_file:
         common = pq.ParquetFile(SparkFiles.get(lexicon_file)).read(use_threads=False)
         lexicon = pa.concat_tables([lexicon, common.cast(lexicon.schema)])
-    for batch in batches:
-        distinct = batch["words"].flatten().dictionary_encode()
-        order, known, unmerged = _sort_out(distinct.dictionary.cast(pa.binary()), ranks, lexicon)
+    for doc_ids, texts, distinct in _blocks(batches):
+        order, known, unmerged = _sort_out(distinct, ranks, lexicon)
         # The hash tables are gone now, but Arrow would keep their memory while Spark folds.
         pa.default_memory_pool().release_unused()
         for before, words in ((0, known), (len(known), unmerged)):
             for first in range(0, len(words), _WORDS_PER_ROW):
                 yield row(before + first, words is known, words=words.slice(first, _WORDS_PER_ROW))
-        numbers = np.argsort(order).astype(np.int32)[distinct.indices.to_numpy()]
-        texts = Ragged.of_lengths(numbers, batch["words"].value_lengths().to_numpy())
-        for start, stop in pairwise([*changes(texts.offsets[1:] // _WORDS_PER_ROW), len(batch)]):
-            yield row(None, True, doc_ids=batch["doc_id"][start:stop], texts=texts.to_arrow()[start:stop])
+        numbers = Ragged(np.argsort(order).astype(np.int32)[texts.values], texts.offsets).to_arrow()
+        for start, stop in pairwise([*changes(texts.offsets[1:] // _WORDS_PER_ROW), len(doc_ids)]):
+            yield row(None, True, doc_ids=doc_ids[start:stop], texts=numbers[start:stop])
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Ragged, pa.Array]]:
+    """The ids of each block's documents, their texts as word numbers, and the distinct words."""
+    while True:
+        parts, size = [], 0
+        while size < WORDS_PER_BLOCK and (batch := next(batches, None)) is not None:
+            words = batch["words"].flatten().dictionary_encode()
+            # The ids are copied, because a column keeps its whole batch in memory.
+            parts.append((pa.concat_arrays([batch["doc_id"]]), batch["words"].value_lengths().to_numpy(), words))
+            size += len(words) + len(batch)
+        if not parts:
+            return
+        doc_ids, lengths, numbered = zip(*parts)
+        words = pa.chunked_array(numbered).unify_dictionaries().combine_chunks()
+        texts = Ragged.of_lengths(words.indices.to_numpy(), np.concatenate(lengths))
+        yield pa.concat_arrays(doc_ids), texts, words.dictionary.cast(pa.binary())
 
 
 def _sort_out(words: pa.Array, ranks: Mapping[bytes, int], lexicon: pa.Table) -> tuple[np.ndarray, pa.Array, pa.Array]:
     """A new order of the words, the ids of those that are listed or too long to fold, and the others' byte ids."""
-    entries = pc.index_in(words, lexicon["word"])
-    listed = entries.is_valid().to_numpy(zero_copy_only=False)
+    # The block has fewer words than the lexicon, so it is the side that is hashed. The last slot takes the misses.
+    entries = np.full(len(words) + 1, -1, np.int32)
+    entries[pc.index_in(lexicon["word"], words).fill_null(-1).to_numpy()] = np.arange(len(lexicon))
+    listed = entries[:-1] >= 0
     too_long = ~listed & (pc.binary_length(words).to_numpy() > MAX_FOLDED_BYTES)
-    looked_up = lexicon["token_ids"].take(entries.drop_null()).combine_chunks()
+    looked_up = lexicon["token_ids"].take(entries[:-1][listed]).combine_chunks()
     heaped = pa.array([_merge_by_heap(word, ranks) for word in words.filter(too_long).tolist()], looked_up.type)
 
     others = Ragged.of_bytes(words.filter(~listed & ~too_long))

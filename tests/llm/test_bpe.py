@@ -33,10 +33,12 @@ def test_odd_texts_are_encoded_exactly_and_come_back(spark, rank_file):
         assert_as_tiktoken(spark, vocabulary, [*odd_documents(), *noise, *around_the_limit])
 
 
-def test_a_lexicon_from_a_sample_changes_no_id(spark):
+def test_neither_a_lexicon_nor_small_blocks_change_an_id(spark, monkeypatch):
+    monkeypatch.setattr(bpe, "WORDS_PER_BLOCK", 1000)
     documents = [(number, prose(number, 100)) for number in range(50)]
     vocabulary = bpe.Vocabulary(BYTES | {b" w": 256, b"12": 257, b" w1": 258})
-    assert_as_tiktoken(spark, vocabulary, documents, sample_bytes=5000)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        assert_as_tiktoken(spark, vocabulary, documents, sample_bytes=5000)
 
 
 def test_ties_go_left_and_a_word_that_is_a_piece_needs_no_merges(spark):

@@ -96,9 +96,8 @@ class JaccardJoin:
         """One row of each class, the one with the least id, with all its columns."""
         heads = self._classified_sets().where(F.col("first").eqNullSafe(F.col("head")))
         # Structs are equal where both ids are null, and one key lets the join and the removal share a shuffle.
-        identity = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), row_key()).alias("identity")
-        rows = self.documents.select(F.struct("*").alias("document"), identity)
-        kept = rows.join(heads.selectExpr("struct(head.doc_id, head.row_key) AS identity"), "identity", "left_semi")
+        rows = self.documents.select(F.struct("*").alias("document"), _identity("doc_id", row_key()))
+        kept = rows.join(heads.select(_identity("head.doc_id", "head.row_key")), "identity", "left_semi")
         return kept.dropDuplicates(["identity"]).select("document.*")
 
     def _classified_sets(self) -> DataFrame:
@@ -137,6 +136,10 @@ class JaccardJoin:
         return dealt_out(tiled, "tile").groupBy("tile").applyInArrow(compare, schema)
 
 
+def _identity(doc_id: str, key: Column | str) -> Column:
+    return F.struct(doc_id, key).cast("struct<doc_id: bigint, row_key: bigint>").alias("identity")
+
+
 def _precedence() -> Column:
     """Orders documents by id, with null ids last."""
     return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")

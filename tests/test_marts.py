@@ -7,7 +7,7 @@ from datetime import date, datetime
 import pytest
 
 from stopclock.dashboard.charts import on_time_frame
-from stopclock.dashboard.summaries import line_table
+from stopclock.dashboard.summaries import line_table, route_figures
 from stopclock.marts.delays import delay_stats
 from stopclock.marts.headlines import network_headlines
 from stopclock.marts.punctuality import cancellations, on_time_percentages
@@ -69,7 +69,7 @@ def test_the_route_table_shows_the_marts_percentage_as_a_whole_number(spark, tal
     # 1 in 67 is 1.49 percent, which the mart holds as 1.5 and the table therefore shows as 2.
     rows = [departure("2025-03-25 12:00", is_cancelled=flag) for flag in ["True"] + ["False"] * 66]
     names = frame(spark, "line_names", [{"line": "2", "descriptive_name": "Vale", "colour": "#000000"}])
-    shown = line_table(tallies(rows), names).first()
+    shown = line_table(route_figures(tallies(rows), LINE), names).first()
     assert (shown.cancel_perc_two_weeks, shown.count_two_weeks) == (2, 67)
     assert (shown.cancel_perc_one_week, shown.perc_lte5_one_week, shown.count_one_week) == (0, 0, None)
 

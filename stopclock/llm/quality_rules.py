@@ -10,6 +10,7 @@ done with Spark's own functions, and only bucket counts are shuffled.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -31,6 +32,8 @@ MIN_LOG_RATIO = -0.4
 # Runs of letters and digits, and runs of other visible characters. Case is kept: shouting is evidence.
 _TOKEN = r"[\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}]+"
 _TEXT_START = ""
+# Enough for any array index. The other bits of a long hold part of a window's hash.
+_START_BITS = 31
 
 
 @dataclass(frozen=True)
@@ -105,7 +108,7 @@ def ngram_buckets(text: Column, buckets: int) -> Column:
 
     def of_tokens(tokens: Column) -> Column:
         def bigram(token: Column, index: Column) -> Column:
-            return _bucket(buckets, F.coalesce(F.get(tokens, index - 1), F.lit(_TEXT_START)), token)
+            return _bucket(buckets, _token_before(tokens, index), token)
 
         return F.concat(F.transform(tokens, lambda token: _bucket(buckets, token)), F.transform(tokens, bigram))
 
@@ -116,19 +119,22 @@ def _tokens(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
 
 
+def _token_before(tokens: Column, index: Column) -> Column:
+    return F.coalesce(F.get(tokens, index - 1), F.lit(_TEXT_START))
+
+
 def _bucket(buckets: int, *tokens: Column | str) -> Column:
     return F.pmod(F.hash(*tokens), F.lit(buckets))
 
 
 def _bucket_counts(texts: DataFrame, buckets: int) -> list[int]:
     """How often :func:`ngram_buckets` gives each bucket. Hashing rows, unlike array elements, is compiled."""
-
-    def with_previous(tokens: Column) -> Column:
-        return F.arrays_zip(F.concat(F.array(F.lit(_TEXT_START)), tokens), tokens)
-
-    pairs = texts.select(F.inline(let(_tokens(text_or_empty()), with_previous)).alias("previous", "token"))
-    both = F.array(_bucket(buckets, "token"), _bucket(buckets, "previous", "token"))
-    ngrams = pairs.where("token IS NOT NULL").select(F.explode(both).alias("bucket"))
+    split = texts.select(_tokens(text_or_empty()).alias("tokens"))
+    # Before an inner explode, Spark would split each text once more to see whether it has a token.
+    tokens = split.select("tokens", F.posexplode_outer("tokens").alias("index", "token")).where("token IS NOT NULL")
+    previous = _token_before(F.col("tokens"), F.col("index"))
+    both = F.array(_bucket(buckets, "token"), _bucket(buckets, previous, "token"))
+    ngrams = tokens.select(F.explode(both).alias("bucket"))
     counts = dict(ngrams.groupBy("bucket").count().collect())
     return [counts.get(bucket, 0) for bucket in range(buckets)]
 
@@ -157,17 +163,15 @@ def _surplus(values: Column) -> Column:
 
 
 def _repeated_words(each: Column) -> Column:
-    """How many words lie in a window that occurs more than once."""
+    """How many words lie in a window that occurs more than once.
 
-    def window_from(word: Column, index: Column) -> Column:
-        # The last windows are cut short. Each has a length of its own, so none equals another window.
-        return F.concat_ws(" ", word, *(F.get(each, index + step) for step in range(1, REPEAT_WINDOW_WORDS)))
+    Hashes only rule windows out. Those that share a hash with another are compared by their words.
+    """
 
-    def repeated_starts(ordered: Column) -> Column:
-        def equals_neighbour(entry: Column, index: Column) -> Column:
-            return entry["words"].isin(F.get(ordered, index - 1)["words"], F.get(ordered, index + 1)["words"])
-
-        return F.sort_array(F.filter(ordered, equals_neighbour)["start"])
+    def spelled_out(packed: Column) -> Column:
+        start = packed.bitwiseAND((1 << _START_BITS) - 1).cast("int")
+        window = F.concat_ws(" ", *(F.get(each, start + step) for step in range(REPEAT_WINDOW_WORDS)))
+        return F.struct(window.alias("words"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         def until_next(start: Column, index: Column) -> Column:
@@ -175,8 +179,39 @@ def _repeated_words(each: Column) -> Column:
 
         return F.aggregate(F.transform(starts, until_next), F.lit(0), lambda total, part: total + part)
 
-    def of_windows(windows: Column) -> Column:
-        placed = F.transform(windows, lambda window, index: F.struct(window.alias("words"), index.alias("start")))
-        return F.when(_surplus(windows) == 0, 0).otherwise(let(let(F.sort_array(placed), repeated_starts), covered))
+    def of_hashes(hashes: Column) -> Column:
+        packed = F.transform(hashes, lambda value, start: F.shiftleft(value, _START_BITS).bitwiseOR(start))
+        suspects = _sharing(packed, lambda entry: F.shiftright(entry, _START_BITS))
+        repeated = _sharing(F.transform(suspects, spelled_out), lambda entry: entry["words"])
+        return F.when(_surplus(hashes) == 0, 0).otherwise(let(F.sort_array(repeated["start"]), covered))
+
+    return let(let(F.transform(each, lambda word: F.xxhash64(word)), _window_hashes), of_hashes).cast("bigint")
+
+
+def _window_hashes(of_words: Column, width: int = REPEAT_WINDOW_WORDS) -> Column:
+    """A hash of each run of ``width`` words, put together from those of its two halves and any word left over."""
+
+    def joined(heads: Column, head_width: int, tails: Column) -> Column:
+        def combine(head: Column, tail: Column) -> Column:
+            return head.bitwiseXOR(F.shiftleft(tail, head_width))
+
+        count = F.greatest(F.size(tails) - head_width, F.lit(0))
+        return F.zip_with(F.slice(heads, 1, count), F.slice(tails, head_width + 1, count), combine)
+
+    if width == 1:
+        return of_words
+    if width % 2:
+        return joined(_window_hashes(of_words, width - 1), width - 1, of_words)
+    return let(_window_hashes(of_words, width // 2), lambda halves: joined(halves, width // 2, halves))
+
+
+def _sharing(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose key another entry has too. The key has to be what they sort by first."""
+
+    def of_sorted(ordered: Column) -> Column:
+        def equals_neighbour(entry: Column, index: Column) -> Column:
+            return (key(entry) == key(F.get(ordered, index - 1))) | (key(entry) == key(F.get(ordered, index + 1)))
+
+        return F.filter(ordered, equals_neighbour)
 
-    return let(F.transform(each, window_from), of_windows).cast("bigint")
+    return let(F.sort_array(entries), of_sorted)

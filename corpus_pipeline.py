@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stopclock.llm import bpe
 from stopclock.llm.jaccard_join import JaccardJoin
 from stopclock.llm.mixing import Mix, cyclic_weights
-from stopclock.llm.quality_rules import QualityRules, labelled_good
+from stopclock.llm.quality_rules import QualityRules
 from stopclock.llm.scratch import settle, temporary_table
 from stopclock.llm.suffix_array import Repeats
 from stopclock.llm.tables import read_corpus_table
@@ -26,7 +26,7 @@ from stopclock.operators.layout import across_all_cores
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass the quality rules, trusting those labelled good. Null texts go."""
     docs = across_all_cores(docs)
-    return QualityRules.fit(docs, labelled_good(docs, read_corpus_table(spark, sf_dir, "labels"))).keep(docs)
+    return QualityRules.fit_labelled(docs, read_corpus_table(spark, sf_dir, "labels")).keep(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +31,8 @@ PSEUDO_COUNT = 2.0
 MIN_LOG_RATIO = -0.4
 
 # Runs of letters and digits, and runs of other visible characters. Case is kept: shouting is evidence.
-_TOKEN = r"[\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}]+"
+# The leading space and the first branch change no token. They spare the matcher its slower tests.
+_TOKEN = r" ?([a-z]+[\p{L}\p{M}\p{N}]*|[\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}]+)"
 _TEXT_START = ""
 # Enough for any array index. The other bits of a long hold part of a window's hash.
 _START_BITS = 31
@@ -52,9 +54,23 @@ class QualityRules:
         Raw counts are scaled to the trusted total and both get the same pseudo-count, so a bucket
         with little evidence is neutral. If either table has no text, all buckets are.
         """
-        raw, target = _bucket_counts(corpus, buckets), _bucket_counts(trusted, buckets)
+        texts = corpus.selectExpr("text", "1 AS raw", "0 AS target").union(trusted.selectExpr("text", "0", "1"))
+        return cls._of_counts(*_bucket_counts(texts, buckets), min_log_ratio)
+
+    @classmethod
+    def fit_labelled(
+        cls, corpus: DataFrame, labels: DataFrame, buckets: int = BUCKETS, min_log_ratio: float = MIN_LOG_RATIO
+    ) -> QualityRules:
+        """Like :meth:`fit` in one pass, trusting the documents that some row of ``labels`` gives ``quality`` 1."""
+        good = Lookup.of_keys(labels.where("quality = 1"), ["doc_id"])
+        flagged = good.flagged(corpus.select("doc_id", "text"), "good")
+        texts = flagged.selectExpr("text", "1 AS raw", "int(good) AS target")
+        return cls._of_counts(*_bucket_counts(texts, buckets), min_log_ratio)
+
+    @classmethod
+    def _of_counts(cls, raw: list[int], target: list[int], min_log_ratio: float) -> QualityRules:
         if not sum(raw):
-            return cls([0.0] * buckets, min_log_ratio)
+            return cls([0.0] * len(raw), min_log_ratio)
         scale = sum(target) / sum(raw)
         ratios = ((good + PSEUDO_COUNT) / (seen * scale + PSEUDO_COUNT) for good, seen in zip(target, raw))
         return cls([round(math.log(ratio), 6) for ratio in ratios], min_log_ratio)
@@ -89,54 +105,43 @@ class QualityRules:
         return let(_shape(text), lambda shape: let(self._log_ratio(text), lambda ratio: decide(shape, ratio)))
 
     def _log_ratio(self, text: Column) -> Column:
-        by_bucket = constant(self.log_ratios, "array<double>")
-
-        def mean(buckets: Column) -> Column:
-            total = F.aggregate(buckets, F.lit(0.0), lambda so_far, bucket: so_far + by_bucket[bucket])
-            return total / F.greatest(F.size(buckets), F.lit(1))
-
-        return let(ngram_buckets(text, len(self.log_ratios)), mean)
-
-
-def labelled_good(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The ``text`` of the documents that some row of ``labels`` marks with ``quality`` 1."""
-    return Lookup.of_keys(labels.where("quality = 1"), ["doc_id"]).matched(documents.select("doc_id", "text"))
-
-
-def ngram_buckets(text: Column, buckets: int) -> Column:
-    """The bucket of each token, and of each token together with the one before it or the text's start."""
-
-    def of_tokens(tokens: Column) -> Column:
-        def bigram(token: Column, index: Column) -> Column:
-            return _bucket(buckets, _token_before(tokens, index), token)
+        def mean(by_bucket: Column, tokens: Column) -> Column:
+            def evidence(token: Column, index: Column) -> Column:
+                unigram, bigram = _ngram_buckets(tokens, token, index, len(self.log_ratios))
+                return by_bucket[unigram] + by_bucket[bigram]
 
-        return F.concat(F.transform(tokens, lambda token: _bucket(buckets, token)), F.transform(tokens, bigram))
+            total = F.aggregate(F.transform(tokens, evidence), F.lit(0.0), lambda so_far, part: so_far + part)
+            return total / F.greatest(2.0 * F.size(tokens), F.lit(1.0))
 
-    return let(_tokens(text), of_tokens)
+        # Bound to a name, the literal is sent to each task once and not once for each mention.
+        return let(constant(self.log_ratios, "array<double>"), lambda table: let(_tokens(text), partial(mean, table)))
 
 
 def _tokens(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+    return F.regexp_extract_all(text, F.lit(_TOKEN), 1)
 
 
-def _token_before(tokens: Column, index: Column) -> Column:
-    return F.coalesce(F.get(tokens, index - 1), F.lit(_TEXT_START))
+def _ngram_buckets(tokens: Column, token: Column, index: Column, buckets: int) -> tuple[Column, Column]:
+    """The bucket of the token at an index, and that of it together with the one before it or the text's start."""
 
+    def bucket(*ngram: Column) -> Column:
+        # For a power of two, the mask gives the same remainder without a division.
+        return F.hash(*ngram).bitwiseAND(buckets - 1) if buckets.bit_count() == 1 else F.pmod(F.hash(*ngram), buckets)
 
-def _bucket(buckets: int, *tokens: Column | str) -> Column:
-    return F.pmod(F.hash(*tokens), F.lit(buckets))
+    return bucket(token), bucket(F.coalesce(F.get(tokens, index - 1), F.lit(_TEXT_START)), token)
 
 
-def _bucket_counts(texts: DataFrame, buckets: int) -> list[int]:
-    """How often :func:`ngram_buckets` gives each bucket. Hashing rows, unlike array elements, is compiled."""
-    split = texts.select(_tokens(text_or_empty()).alias("tokens"))
+def _bucket_counts(texts: DataFrame, buckets: int) -> tuple[list[int], list[int]]:
+    """For each bucket, the sums of ``raw`` and of ``target`` over its n-grams. Work on exploded rows is compiled."""
+    split = texts.select("raw", "target", _tokens(text_or_empty()).alias("tokens"))
     # Before an inner explode, Spark would split each text once more to see whether it has a token.
-    tokens = split.select("tokens", F.posexplode_outer("tokens").alias("index", "token")).where("token IS NOT NULL")
-    previous = _token_before(F.col("tokens"), F.col("index"))
-    both = F.array(_bucket(buckets, "token"), _bucket(buckets, previous, "token"))
-    ngrams = tokens.select(F.explode(both).alias("bucket"))
-    counts = dict(ngrams.groupBy("bucket").count().collect())
-    return [counts.get(bucket, 0) for bucket in range(buckets)]
+    tokens = split.select("*", F.posexplode_outer("tokens").alias("index", "token")).where("token IS NOT NULL")
+    both = F.array(*_ngram_buckets(F.col("tokens"), F.col("token"), F.col("index"), buckets))
+    sums = tokens.select("raw", "target", F.explode(both).alias("bucket")).groupBy("bucket").sum("raw", "target")
+    raw, target = [0] * buckets, [0] * buckets
+    for bucket, seen, good in sums.collect():
+        raw[bucket], target[bucket] = seen, good
+    return raw, target
 
 
 def _fails_shape(n_words: Column, n_repeat_words: Column) -> Column:

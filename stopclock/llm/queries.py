@@ -9,7 +9,7 @@ from stopclock.llm import bpe, warc
 from stopclock.llm.classifier import QualityClassifier
 from stopclock.llm.jaccard_join import JaccardJoin
 from stopclock.llm.mixing import Mix, cyclic_weights
-from stopclock.llm.quality_rules import QualityRules, labelled_good
+from stopclock.llm.quality_rules import QualityRules
 from stopclock.llm.recompression import remove_repeated_windows
 from stopclock.llm.suffix_array import Repeats
 from stopclock.llm.tables import read_corpus_table, read_documents
@@ -31,8 +31,7 @@ def token_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None =
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures and verdict under the quality rules. Documents labelled good are trusted."""
     documents = read_documents(spark, data_dir)
-    trusted = labelled_good(documents, read_corpus_table(spark, data_dir, "labels"))
-    return QualityRules.fit(documents, trusted).judge(documents)
+    return QualityRules.fit_labelled(documents, read_corpus_table(spark, data_dir, "labels")).judge(documents)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from stopclock.llm.quality_rules import PSEUDO_COUNT, QualityRules, labelled_good, ngram_buckets
+from stopclock.llm.quality_rules import PSEUDO_COUNT, QualityRules
 from tests.comparing import assert_same_rows
 from tests.llm.brute_force import shape_of
 from tests.llm.made_up import corpus, odd_documents, prose, table
@@ -29,13 +29,18 @@ def test_shapes_equal_brute_force(spark):
     assert [shape_of(text)[-1] for _, text in at_and_over_a_fifth] == [False, True]
 
 
-def test_the_score_is_the_mean_log_ratio_of_two_smoothed_multinomials(spark):
-    documents = corpus(spark, [(1, "a b, a"), (2, "b c"), (2, "b c"), (3, "")])
-    rules = QualityRules.fit(documents, documents.where("doc_id = 1"), buckets=8)
-    hashed = documents.select("doc_id", ngram_buckets(F.col("text"), 8)).collect()
-    assert [len(buckets) for _, buckets in sorted(hashed)] == [8, 4, 4, 0]
+@pytest.mark.parametrize("size", [7, 8])
+def test_the_score_is_the_mean_log_ratio_of_two_smoothed_multinomials(spark, size):
+    documents = corpus(spark, [(1, "a b, a"), (2, "b  cÉ1\n#!"), (2, "b  cÉ1\n#!"), (3, "")])
+    rules = QualityRules.fit(documents, documents.where("doc_id = 1"), buckets=size)
+
+    def buckets_of(*tokens: str) -> list[int]:
+        ngrams = [*zip(tokens), *zip(("", *tokens), tokens)]
+        return list(spark.range(1).select(*(F.pmod(F.hash(*map(F.lit, ngram)), size) for ngram in ngrams)).first())
+
+    hashed = [(1, buckets_of("a", "b", ",", "a")), *[(2, buckets_of("b", "cÉ1", "#!"))] * 2, (3, [])]
     raw, trusted = Counter(bucket for _, buckets in hashed for bucket in buckets), Counter(dict(hashed)[1])
-    ratios = [math.log((trusted[bucket] + PSEUDO_COUNT) / (raw[bucket] / 2 + PSEUDO_COUNT)) for bucket in range(8)]
+    ratios = [math.log((trusted[each] + PSEUDO_COUNT) / (raw[each] * 8 / 20 + PSEUDO_COUNT)) for each in range(size)]
     means = {doc_id: sum(ratios[bucket] for bucket in buckets) / max(len(buckets), 1) for doc_id, buckets in hashed}
     assert dict(rules.judge(documents).select("doc_id", "log_ratio").collect()) == pytest.approx(means, abs=1e-6)
 
@@ -46,9 +51,9 @@ def test_junk_of_a_sound_shape_goes_and_unlabelled_prose_stays(spark):
     junk = [(100 + number, prose(100 + number, 300).replace(" ", "### ")) for number in range(6)]
     documents = corpus(spark, [*clean, *junk, (200, None)])
     labels = [*((number, 1) for number in range(20)), (0, 1), (100, 0), (101, None), (None, 1)]
-    trusted = labelled_good(documents, table(spark, labels, doc_id="int64", quality="int32"))
-    assert trusted.count() == 20
-    assert_same_rows(QualityRules.fit(documents, trusted).keep(documents), corpus(spark, clean))
+    rules = QualityRules.fit_labelled(documents, table(spark, labels, doc_id="int64", quality="int32"))
+    assert rules == QualityRules.fit(documents, corpus(spark, clean[:20]))
+    assert_same_rows(rules.keep(documents), corpus(spark, clean))
 
 
 def test_a_score_on_the_threshold_is_kept(spark):

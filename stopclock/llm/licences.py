@@ -1,17 +1,19 @@
 """Licence scans: which licence governs each file of a collection of source trees.
 
-Passages that speak of licensing are compared with templates by the cosine of sparse TF-IDF vectors of
-words and word pairs. A file without a notice of its own inherits from the licence file in the nearest
-directory above it, which is found by joining directories with their ancestors.
+Passages are compared with templates by the cosine of sparse TF-IDF vectors of words and word pairs. One
+is skipped only if an upper bound on its cosine rules out a match. A file without a notice of its own
+inherits from the licence file in the nearest directory above it, which is found by joining directories
+with their ancestors.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from stopclock.llm.columns import joinable, let, text_or_empty
@@ -24,8 +26,8 @@ MIN_COSINE = 0.7
 # SPDX's word for a licence that could not be identified.
 UNRECOGNISED = "NOASSERTION"
 
-# A passage is a possible notice only if it has one of these, in any case.
-CUES = ("licen", "under cc", "gpl", "rights reserved", "permission", "redistribut", "public domain")
+# Cosines are rounded, so a bound has to miss the threshold by more than rounding can add.
+_BOUND_MARGIN = 1e-6
 
 _LICENCE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/]*|\.(txt|md|rst|html|lesser|lib|mit|bsd|apache))?$"
 _SENTENCE_END = r"\n|[.!?] "
@@ -38,7 +40,6 @@ def scan_licences(
     files: DataFrame,
     templates: Sequence[tuple[str, str]] | None = None,
     min_cosine: float = MIN_COSINE,
-    cues: Sequence[str] = CUES,
 ) -> DataFrame:
     """The licence of each row of ``doc_id``, ``repository``, ``path`` and ``text``.
 
@@ -46,7 +47,7 @@ def scan_licences(
     ``inherited`` or ``none``) and ``declared_in``, the path of the file that states it. ``templates``
     are pairs of a licence and a wording, by default those of common public licences.
 
-    Every header, paragraph and sentence with a cue is compared, wherever it stands, and so is the
+    Every header, paragraph and sentence is compared, wherever it stands, and so is the
     whole text. Each counts for its nearest template if it reaches ``min_cosine``, and the one with
     the most matching text decides; so "All rights reserved" above a BSD licence does not. Ties go to
     the licence that sorts first. A licence file that matches nothing is ``NOASSERTION``, and is
@@ -55,7 +56,11 @@ def scan_licences(
     A null text is empty, and a null repository is a repository like any other. A row without a path
     neither inherits nor passes on. Repeated rows each get their result. Other columns are ignored.
     """
-    text, parts = text_or_empty(), F.filter(F.split("path", "/"), lambda part: ~part.isin("", "."))
+    templates = default_templates() if templates is None else templates
+    rarities, postings = _template_index(files, templates)
+    unseen_rarity = 1 + math.log(1 + len(templates))
+    passages = _possible_notices(text_or_empty(), postings.table.collect(), unseen_rarity, min_cosine - _BOUND_MARGIN)
+    parts = F.filter(F.split("path", "/"), lambda part: ~part.isin("", "."))
     listed = materialize(
         files.select(
             "doc_id",
@@ -63,15 +68,16 @@ def scan_licences(
             "path",
             joinable(F.col("repository")).alias("tree"),
             F.regexp_replace(F.array_join(parts, "/"), "[^/]*+$", "").alias("directory"),
-            F.when(_has_cue(text, cues), text).alias("text"),
+            passages.alias("passages"),
         )
     )
-    # Licence files are mostly copies of a few texts, so each distinct text is compared once.
-    cued = listed.where(F.col("text").isNotNull()).withColumn("text_id", F.sha2("text", 256))
-    texts = cued.select("text_id", "text").dropDuplicates(["text_id"])
-    notices = _best_matches(texts, default_templates() if templates is None else templates, min_cosine, cues)
-    matched = Lookup.of_computed(notices, ["text_id"]).join(cued.drop("text"), "left").drop("text_id")
-    scanned = stacked([matched, listed.where(F.col("text").isNull()).drop("text")])
+    # Notices are mostly copies of a few texts, so each distinct list of passages is compared once.
+    has_passages = F.size("passages") > 0
+    suspects = listed.where(has_passages).withColumn("text_id", F.sha2(F.to_json("passages"), 256))
+    texts = suspects.select("text_id", "passages").dropDuplicates(["text_id"])
+    notices = _best_matches(texts, rarities, postings, unseen_rarity, min_cosine)
+    matched = Lookup.of_computed(notices, ["text_id"]).join(suspects.drop("passages"), "left").drop("text_id")
+    scanned = stacked([matched, listed.where(~has_passages).drop("passages")])
     unrecognised = F.when(F.col("path").rlike(_LICENCE_FILE), UNRECOGNISED)
     own = scanned.withColumn("licence", F.coalesce("licence", unrecognised))
 
@@ -92,37 +98,85 @@ def scan_licences(
     )
 
 
-def _has_cue(text: Column, cues: Sequence[str]) -> Column:
-    def in_lower_case(lowered: Column) -> Column:
-        return F.exists(F.lit([cue.lower() for cue in cues]), lambda cue: lowered.contains(cue))
+def _possible_notices(text: Column, index: Sequence[Row], unseen_rarity: float, least: float) -> Column:
+    """The distinct passages of a text, without those whose cosine to every template must be under ``least``."""
+    needed, vocabulary = _needed_words(index, least), sorted({row.term for row in index})
+    top_rarity = max((row.rarity for row in index), default=0.0)
 
-    return let(F.lower(text), in_lower_case)
+    def has_needed_word(words: Column) -> Column:
+        return F.exists(words, lambda word: word.isin(needed))
 
+    def may_match(words: Column) -> Column:
+        bound = let(_with_pairs(words), lambda terms: _cosine_bound(terms, vocabulary, top_rarity, unseen_rarity))
+        return has_needed_word(words) & (bound >= least)
 
-def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
-    """``term`` and a damped ``frequency`` for the words and word pairs of each text."""
+    cuts = (F.split(text, end) for end in (_HEADER_END, _PARAGRAPH_END, _SENTENCE_END))
+    passages = F.array_distinct(F.concat(F.array(text), *cuts))
+    possible = F.filter(passages, lambda passage: let(_words(passage), may_match))
+    return F.when(has_needed_word(_words(text)), possible).otherwise(F.array())
+
+
+def _needed_words(index: Sequence[Row], least: float) -> list[str]:
+    """Words of which a passage must have one to reach a cosine of ``least`` with any template.
+
+    A cosine is at most the length of the part of the template's unit vector that the passage shares. Words
+    are taken from each template, with their pairs, until the rest is too short. Any order would be right;
+    long and weighty words go first because few other texts have them.
+    """
+    vectors, needed = defaultdict(dict), set()
+    for row in index:
+        vectors[row.template][row.term] = row.share
+    for rest in vectors.values():
+        while rest and math.hypot(*rest.values()) >= least:
+            _, word = max((share * len(term), term) for term, share in rest.items() if " " not in term)
+            needed.add(word)
+            rest = {term: share for term, share in rest.items() if word not in term.split(" ")}
+    return sorted(needed)
+
+
+def _cosine_bound(terms: Column, vocabulary: list[str], top_rarity: float, unseen_rarity: float) -> Column:
+    """An upper bound on the part of a passage's unit vector that lies in the templates' terms, and so on its cosine.
+
+    The square of a damped frequency is concave, so known terms weigh most when they are equally
+    frequent. The others weigh least when each occurs once.
+    """
+
+    def bound(known: Column) -> Column:
+        def of_distinct(count: Column) -> Column:
+            inside = count * F.pow(top_rarity * (1 + F.log(F.size(known) / count)), 2)
+            outside = (F.size(F.array_distinct(terms)) - count) * unseen_rarity**2
+            return F.when(count > 0, F.sqrt(inside / (inside + outside))).otherwise(0.0)
 
-    def with_pairs(words: Column) -> Column:
-        pairs = F.transform(words, lambda word, index: F.concat(word, F.lit(" "), F.get(words, index + 1)))
-        return F.concat(words, F.array_compact(pairs))
+        return let(F.size(F.array_distinct(known)), of_distinct)
 
-    spelling = F.replace(F.lower("text"), F.lit("licence"), F.lit("license"))
-    terms = let(F.regexp_extract_all(spelling, F.lit(r"[\p{L}\p{N}]+"), 0), with_pairs)
+    return let(F.filter(terms, lambda term: term.isin(vocabulary)), bound)
+
+
+def _words(text: Column) -> Column:
+    spelling = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
+    return F.regexp_extract_all(spelling, F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
+def _with_pairs(words: Column) -> Column:
+    pairs = F.transform(words, lambda word, index: F.concat(word, F.lit(" "), F.get(words, index + 1)))
+    return F.concat(words, F.array_compact(pairs))
+
+
+def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
+    """``term`` and a damped ``frequency`` for the words and word pairs of each text."""
+    terms = let(_words(F.col("text")), _with_pairs)
     counted = texts.select(*keys, F.explode(terms).alias("term")).groupBy(*keys, "term")
     return counted.agg((1 + F.log(F.count("*"))).alias("frequency"))
 
 
 def _best_matches(
-    texts: DataFrame, templates: Sequence[tuple[str, str]], min_cosine: float, cues: Sequence[str]
+    texts: DataFrame, rarities: Lookup, postings: Lookup, unseen_rarity: float, min_cosine: float
 ) -> DataFrame:
-    """``licence`` and ``cosine`` for each ``text_id`` that has a notice."""
-    rarities, postings = _template_index(texts, templates)
-    cuts = (F.split("text", end) for end in (_HEADER_END, _PARAGRAPH_END, _SENTENCE_END))
-    passages = F.array_distinct(F.filter(F.concat(F.array("text"), *cuts), lambda passage: _has_cue(passage, cues)))
+    """``licence`` and ``cosine`` for each ``text_id`` that has a notice among its ``passages``."""
     # All later groups lie within one text, so this is the only shuffle while the templates can be broadcast.
-    numbered = dealt_out(texts, "text_id").select("text_id", F.posexplode(passages).alias("passage", "text"))
+    numbered = dealt_out(texts, "text_id").select("text_id", F.posexplode("passages").alias("passage", "text"))
     terms = rarities.join(_term_frequencies(numbered, "text_id", "passage"), "left")
-    weight = F.col("frequency") * F.coalesce("rarity", F.lit(1 + math.log(1 + len(templates))))
+    weight = F.col("frequency") * F.coalesce("rarity", F.lit(unseen_rarity))
     length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("text_id", "passage")))
     vectors = terms.select("text_id", "passage", "term", weight.alias("weight"), length.alias("length"))
 

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 import textwrap
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from stopclock.llm import licences
 from stopclock.llm.licence_templates import RESERVED, TEXTS, default_templates
 from stopclock.llm.licences import UNRECOGNISED, scan_licences
 from tests.comparing import assert_same_rows
@@ -88,5 +91,32 @@ def test_the_cosine_is_that_of_tf_idf_vectors_and_a_tie_goes_to_the_first_licenc
     assert_same_rows(result.select("licence", "cosine"), [("a", cosine)])
 
 
+def test_a_notice_needs_no_word_such_as_licence(spark):
+    notices = [
+        ("LICENSE", MIT, "MIT"),
+        ("a.txt", f"{prose(1, 200)}\nCC BY-NC 4.0\n{prose(2, 200)}", "CC-BY-NC-4.0"),
+        ("b.txt", "CC BY-SA 4.0", "CC-BY-SA-4.0"),
+        ("c.txt", "Creative Commons Attribution-NonCommercial 4.0 International", "CC-BY-NC-4.0"),
+        ("d.txt", "Distributed under the BSD 3-Clause.", "BSD-3-Clause"),
+        ("data/LICENSE", "Creative Commons Legal Code\n\nCC0 1.0 Universal", "CC0-1.0"),
+    ]
+    result = scanned(spark, [("r", path, text) for path, text, _ in notices])
+    assert_same_rows(result.select("path", "licence", "origin"), [(path, name, "own") for path, _, name in notices])
+
+
+@pytest.mark.parametrize("min_cosine", [0.3, 0.7, 1.0])
+def test_skipping_passages_loses_no_match(spark, monkeypatch, min_cosine):
+    chance, files = random.Random(1), []
+    for seed, (_, wording) in enumerate(default_templates()):
+        # Made up for the test: wordings that are thinned out, repeated and padded with nonsense.
+        thinned = " ".join(word for word in wording.split() if chance.random() < 0.7)
+        texts = (wording, thinned, f"{thinned} " * 9 + prose(seed, 5), f"{wording[:-1]} {prose(seed, seed % 7)}")
+        files += [("r", "file", text) for text in texts]
+    bounded = scanned(spark, files, min_cosine=min_cosine).collect()
+    monkeypatch.setattr(licences, "_BOUND_MARGIN", 2)
+    assert_same_rows(bounded, scanned(spark, files, min_cosine=min_cosine).collect())
+    assert sum(row.origin == "own" for row in bounded) >= len(default_templates())
+
+
 def test_no_files(spark):
     assert scanned(spark, []).isEmpty()

@@ -68,7 +68,7 @@ _SUFFIXES = pa.schema(
 
 @dataclass(frozen=True)
 class RepeatLengths:
-    """Repeats have ``min_length`` bytes or more, and suffixes are compared up to ``max_length`` bytes."""
+    """Repeats have ``min_length`` bytes or more, and suffixes are first compared up to ``max_length`` bytes."""
 
     min_length: int = 200
     max_length: int = 1024

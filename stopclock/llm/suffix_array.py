@@ -8,11 +8,15 @@ byte, it cannot be extended to the left either, and the repeat is maximal.
 
 A passage that a third of the corpus has lies across many blocks. For each prefix of its first and
 last suffix, a block therefore reports its part of the interval, and the parts are added up by name.
+
+Suffixes that agree for as far as they were compared are *tied*. To list the repeats among them, they
+are sorted and walked again, each as the name of the common prefix followed by its next bytes.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -27,9 +31,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from stopclock.llm.batches import Ragged, chunks, gaps, merged_spans, python_values, row_batches
 from stopclock.llm.columns import keyed_texts, row_key, with_findings
 from stopclock.llm.repeat_starts import DIVERSE, RepeatLengths, chosen_suffixes
-from stopclock.llm.scratch import settle
+from stopclock.llm.scratch import settle, temporary_table
 from stopclock.llm.skew import shuffle_partitions
+from stopclock.operators.layout import stacked
+
+# Each pass over tied suffixes doubles the compared length, but adds at most so many bytes, to keep rows small.
+MAX_BYTES_PER_PASS = 16 * 1024
 
+_NAME_BYTES = 16
 _LEAF = pa.struct(
     {
         "rank": pa.int32(),
@@ -52,6 +61,16 @@ _INTERVAL = pa.struct(
     }
 )
 _TREE = pa.schema({"leaf": _LEAF, "interval": _INTERVAL})
+_CONTINUATIONS = pa.schema(
+    {
+        "suffix": pa.binary(),
+        "left": pa.int16(),
+        "resumes": pa.bool_(),
+        "doc_id": pa.int64(),
+        "row_key": pa.int64(),
+        "positions": pa.list_(pa.int32()),
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -65,30 +84,35 @@ class Repeats:
 
     tree: DataFrame
     lengths: RepeatLengths
+    texts: DataFrame
 
     @classmethod
     def find(cls, documents: DataFrame, lengths: RepeatLengths = RepeatLengths()) -> Repeats:
         """Build and scan the suffix array, and store the intervals in the shared folder."""
-        blocks = shuffle_partitions(documents.sparkSession)
-        with chosen_suffixes(keyed_texts(documents), lengths, blocks) as suffixes:
-            ordered = suffixes.drop("draw").repartitionById(blocks, "block").drop("block").sortWithinPartitions("suffix")
-            scanned = ordered.mapInArrow(partial(_scan, min_length=lengths.min_length), from_arrow_schema(_TREE))
-            return cls(settle(scanned.withColumn("block", F.spark_partition_id())), lengths)
+        texts, blocks = keyed_texts(documents), shuffle_partitions(documents.sparkSession)
+        with chosen_suffixes(texts, lengths, blocks) as suffixes:
+            in_blocks = suffixes.drop("draw").repartitionById(blocks, "block").drop("block")
+            return cls(_tree(in_blocks, lengths.min_length), lengths, texts)
 
     def groups(self) -> DataFrame:
-        """One row for every occurrence of every maximal repeat.
+        """One row for every occurrence of every maximal repeat, however long.
 
-        The columns are ``repeat_id`` (a hash of its bytes), ``length``, ``truncated``,
-        ``n_occurrences``, ``doc_id`` and the byte ``position``. Repeats that agree in their first
-        ``max_length`` bytes form one group of that length, which is marked as truncated.
+        The columns are ``repeat_id`` (a hash of its bytes), ``length``, ``truncated`` (always false),
+        ``n_occurrences``, ``doc_id`` and the byte ``position``. Texts with repeats of ``max_length``
+        bytes or more are read again, and compared pass by pass until no suffixes are tied.
         """
-        parts = self._part("interval")
-        maximal = _added_up(parts).where("left_diverse").select("repeat_id", "n_occurrences")
-        members = parts.join(maximal, "repeat_id").withColumn("rank", F.explode(F.sequence("first", "last")))
-        return members.join(self._part("leaf"), ["block", "rank"]).select(
+        depth, members, finished = self.lengths.max_length, _members(self.tree), []
+        texts = None
+        while not (tied := members.where(F.col("length") == depth)).isEmpty():
+            finished.append(members.where(F.col("length") < depth))
+            if texts is None:
+                texts = settle(self.texts.join(tied, "row_key", "left_semi").dropDuplicates(["doc_id", "row_key"]))
+            step = min(depth, MAX_BYTES_PER_PASS)
+            members, depth = _refined(tied, texts, depth, step), depth + step
+        return stacked([*finished, members]).select(
             F.lower(F.hex("repeat_id")).alias("repeat_id"),
             "length",
-            (F.col("length") == self.lengths.max_length).alias("truncated"),
+            F.lit(False).alias("truncated"),
             "n_occurrences",
             "doc_id",
             F.explode("positions").alias("position"),
@@ -117,16 +141,13 @@ class Repeats:
         text = F.when(changed, F.col("kept")).otherwise(F.col("document.text"))
         return cuts.select(F.col("document").withField("text", text).alias("document")).select("document.*")
 
-    def _part(self, kind: str) -> DataFrame:
-        return self.tree.where(F.col(kind).isNotNull()).select("block", f"{kind}.*")
-
     def _spans(self) -> DataFrame:
         """For each document, the longest repeat at each of its suffixes in the array."""
-        edges = self._part("interval").where("at_edge")
+        edges = _part(self.tree, "interval").where("at_edge")
         # Only a block's first and last suffix can have a longer match outside it: two rows per block.
         outside = edges.where("first = last").join(_added_up(edges), "repeat_id", "left_semi")
         longest = outside.groupBy("block", F.col("first").alias("rank")).agg(F.max("length").alias("outside"))
-        leaves = self._part("leaf").join(F.broadcast(longest), ["block", "rank"], "left")
+        leaves = _part(self.tree, "leaf").join(F.broadcast(longest), ["block", "rank"], "left")
         repeats = leaves.withColumn("length", F.greatest("repeated", "outside")).where("length > 0")
         spans = repeats.select("doc_id", "row_key", "length", F.explode("positions").alias("start"))
         span = F.struct("start", (F.col("start") + F.col("length")).alias("stop"))
@@ -159,6 +180,57 @@ class _Interval:
             self.left = DIVERSE
 
 
+def _tree(in_blocks: DataFrame, min_length: int) -> DataFrame:
+    """The stored leaves and intervals of suffixes whose partitions are ranges of their order."""
+    ordered = in_blocks.sortWithinPartitions("suffix")
+    scanned = ordered.mapInArrow(partial(_scan, min_length=min_length), from_arrow_schema(_TREE))
+    return settle(scanned.withColumn("block", F.spark_partition_id()))
+
+
+def _part(tree: DataFrame, kind: str) -> DataFrame:
+    return tree.where(F.col(kind).isNotNull()).select("block", f"{kind}.*")
+
+
+def _members(tree: DataFrame) -> DataFrame:
+    """The leaves under each interval that is maximal as far as its suffixes were compared."""
+    parts = _part(tree, "interval")
+    maximal = _added_up(parts).where("left_diverse").select("repeat_id", "n_occurrences")
+    ranks = parts.join(maximal, "repeat_id").withColumn("rank", F.explode(F.sequence("first", "last")))
+    leaves = ranks.join(_part(tree, "leaf"), ["block", "rank"])
+    return leaves.select("repeat_id", "length", "n_occurrences", "doc_id", "row_key", "positions")
+
+
+def _refined(tied: DataFrame, texts: DataFrame, depth: int, step: int) -> DataFrame:
+    """The members of the repeats that suffixes tied at ``depth`` bytes form within their next ``step`` bytes."""
+    ties = tied.groupBy("doc_id", "row_key").agg(F.collect_list(F.struct("repeat_id", "positions")).alias("ties"))
+    owners = with_findings(texts, ties, "inner")
+    continued = owners.mapInArrow(partial(_continuations, depth=depth, step=step), from_arrow_schema(_CONTINUATIONS))
+    with temporary_table(continued) as suffixes:
+        # The draw lets a block end among equal suffixes.
+        draw = F.xxhash64("row_key", "positions")
+        tree = _tree(suffixes.repartitionByRange(shuffle_partitions(texts.sparkSession), "suffix", draw), _NAME_BYTES)
+    return settle(_members(tree).withColumn("length", F.col("length") + (depth - _NAME_BYTES)))
+
+
+def _continuations(batches: Iterator[pa.RecordBatch], depth: int, step: int) -> Iterator[pa.RecordBatch]:
+    """Tied suffixes with their first ``depth`` bytes replaced by the name of those, and cut ``step`` bytes on."""
+
+    def suffixes_in(chunk: pa.RecordBatch) -> Iterator[_Suffix]:
+        columns = map(python_values, (chunk["doc_id"], chunk["row_key"], chunk["text"].cast(pa.binary())))
+        for doc_id, key, text, ties in zip(*columns, chunk["ties"].to_pylist()):
+            for tie in ties:
+                starts_of = defaultdict(list)
+                for start in tie["positions"]:
+                    starts_of[text[start + depth : start + depth + step]].append(start)
+                for following, starts in starts_of.items():
+                    lefts = {text[start - 1] if start else DIVERSE for start in starts}
+                    left = lefts.pop() if len(lefts) == 1 else DIVERSE
+                    yield _Suffix(tie["repeat_id"] + following, left, False, doc_id, key, starts)
+
+    for chunk in chunks(batches):
+        yield from row_batches(suffixes_in(chunk), _CONTINUATIONS)
+
+
 def _scan(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator[pa.RecordBatch]:
     def suffixes_in(chunk: pa.RecordBatch) -> Iterator[_Suffix]:
         return map(_Suffix, *map(python_values, chunk.columns[:-1]), Ragged.of_lists(chunk["positions"]).lists())
@@ -200,7 +272,7 @@ def _walk_intervals(suffixes: Iterator[_Suffix], min_length: int) -> Iterator[tu
 def _interval_rows(interval: _Interval, last: int, text: bytes, shortest: int, at_edge: bool) -> Iterator[tuple]:
     """A row for the interval's common prefix, and for each shorter one down to ``shortest``."""
     for length in range(shortest, interval.length + 1):
-        name = hashlib.blake2b(text[:length], digest_size=16).digest()
+        name = hashlib.blake2b(text[:length], digest_size=_NAME_BYTES).digest()
         right = text[length] if length < interval.length else DIVERSE
         yield None, (name, length, interval.first, last, interval.occurrences, interval.left, right, at_edge)
 

@@ -23,6 +23,14 @@ def assert_cut_as_defined(spark, repeats: Repeats, documents: list) -> None:
     assert_same_rows(plain, without_repeated_bytes(documents, repeats.lengths.min_length))
 
 
+def groups_of(repeats: Repeats) -> list[tuple]:
+    found = defaultdict(list)
+    for row in repeats.groups().collect():
+        found[row.repeat_id, row.length, row.n_occurrences].append((row.doc_id, row.position))
+    assert all(count == len(places) for (*_, count), places in found.items())
+    return sorted((key[1], sorted(places)) for key, places in found.items())
+
+
 def tangled(seed: int, count: int, length: int) -> list[tuple[int, str]]:
     """Texts of few letters that are cut from each other, so that repeats nest and overlap."""
     chance, texts = random.Random(seed), ["abaabbbabbaaabab"]
@@ -47,6 +55,21 @@ def test_groups_are_the_maximal_repeats_with_all_occurrences(spark):
     assert_cut_as_defined(spark, repeats, documents)
 
 
+def test_long_repeats_with_a_common_start_are_separate_groups(spark):
+    text = prose(1, 6000, vocabulary=10**18)[:50_000]
+    repeats = Repeats.find(corpus(spark, [(1, text), (2, f"<{text}>"), (3, text[:2000])]))
+    assert groups_of(repeats) == [(2000, [(1, 0), (2, 1), (3, 0)]), (50_000, [(1, 0), (2, 1)])]
+
+
+def test_groups_far_longer_than_a_suffix_have_their_true_lengths_and_members(spark):
+    text = prose(5, 60)
+    ends_of_passes = [(length, text[:length]) for length in (17, 18, 19, 35, 36, 37, 72)]
+    documents = [*tangled(3, 12, 100), *ends_of_passes, *[(200, text[:100])] * 2, (201, "é" * 50)]
+    with settings(spark, MANY_BLOCKS):
+        found = groups_of(Repeats.find(corpus(spark, documents), RepeatLengths(9, 18)))
+    assert found == maximal_repeats(documents, 9)
+
+
 @pytest.mark.parametrize("sorted_contexts", [2, 1000])
 def test_repeats_far_longer_than_a_suffix_are_cut_whole(spark, monkeypatch, sorted_contexts):
     monkeypatch.setattr(repeat_starts, "MAX_SORTED_CONTEXTS", sorted_contexts)

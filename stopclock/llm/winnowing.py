@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopclock.llm.batches import Ragged, changes, chunks
+from stopclock.llm.batches import Ragged, changes, chunks, ranges
 from stopclock.llm.columns import let, text_or_empty
 from stopclock.llm.hashing import STRIP, RollingHash, span_hashes
 from stopclock.llm.skew import join_counted
@@ -46,8 +46,9 @@ def fingerprint_documents(documents: DataFrame, gram: int = GRAM_BYTES, window:
 def fingerprint(text: str, gram: int = GRAM_BYTES, window: int = WINDOW_GRAMS) -> Column:
     """The selected k-grams of a text column, as an array of ``hash`` and byte ``position`` in text order.
 
-    A null or empty text has none. A text shorter than one window has a single hash of all its
-    bytes. Long texts are hashed strip by strip, so working memory follows the size of the result.
+    A null or empty text has none. A text shorter than one window keeps all its k-grams, and one
+    shorter than a k-gram has a single hash of all its bytes. Long texts are hashed strip by strip,
+    so working memory follows the size of the result.
     """
     if gram < 1 or window < 1:
         raise ValueError("gram and window must be at least 1.")
@@ -130,12 +131,23 @@ def _rightmost_minima(hashes: np.ndarray, window: int) -> np.ndarray:
     return np.arange(len(ahead)) + ahead
 
 
+def _grams_of_short_texts(texts: Ragged, gram: int, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The position and hash of each k-gram of the texts that fill no window. A text under k bytes counts as one."""
+    short = np.flatnonzero((texts.lengths > 0) & (texts.lengths < gram + window - 1))
+    counts = np.maximum(texts.lengths[short] - gram + 1, 1)
+    starts, lengths = ranges(texts.offsets[short], counts), np.repeat(texts.lengths[short], counts)
+    tiny, hashes = lengths < gram, np.empty(len(starts), np.uint64)
+    hashes[tiny] = span_hashes(texts.values, starts[tiny], lengths[tiny])
+    hashes[~tiny] = RollingHash(gram).at(texts.values, starts[~tiny])
+    return starts, hashes
+
+
 def _fingerprints(texts: Ragged, gram: int, window: int) -> pa.ListArray:
     selected = select_grams(texts, gram, window)
-    short = np.flatnonzero((texts.lengths > 0) & (texts.lengths < gram + window - 1))
-    slots = np.searchsorted(selected.rows, short)
-    rows = np.insert(selected.rows, slots, short)
-    hashes = np.insert(selected.hashes, slots, span_hashes(texts.values, texts.offsets[short], texts.lengths[short]))
-    positions = np.insert(selected.positions - texts.offsets[selected.rows], slots, 0)
+    starts, short_hashes = _grams_of_short_texts(texts, gram, window)
+    slots = np.searchsorted(selected.positions, starts)
+    rows = np.insert(selected.rows, slots, texts.rows_at(starts))
+    hashes = np.insert(selected.hashes, slots, short_hashes)
+    positions = np.insert(selected.positions, slots, starts) - texts.offsets[rows]
     prints = pa.StructArray.from_arrays([hashes.view(np.int64), positions.astype(np.int32)], ["hash", "position"])
     return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(texts.offsets))).astype(np.int32), prints)

@@ -52,6 +52,24 @@ def test_odd_rows_each_get_a_fingerprint(spark):
     assert winnowing.fingerprint_documents(corpus(spark, [])).isEmpty()
 
 
+def test_a_text_shorter_than_a_window_keeps_all_its_grams(spark):
+    texts = [prose(length, 90)[:length] for length in (16, 200, 0, 17, 15, 63, 64, 1, 40)]
+    for doc_id, prints in winnowing.fingerprint_documents(corpus(spark, enumerate(texts))).collect():
+        data, found = texts[doc_id].encode(), [(each.position, each.hash % 2**64) for each in prints]
+        if 0 < len(data) < 16:
+            assert [position for position, _ in found] == [0]
+        else:
+            assert found == selected_by_definition(data, 16, 1 if len(data) < 64 else 49)
+
+
+def test_short_texts_are_alike_by_degrees(spark):
+    text = prose(1, 20)[:40]
+    pairs = corpus(spark, [(kept, text, text[:kept].ljust(40, "-")) for kept in (15, 30, 40)])
+    prints = pairs.select("doc_id", *(winnowing.fingerprint(name).alias(name) for name in ("text", "source")))
+    likeness = prints.select("doc_id", winnowing.likeness(F.col("text"), F.col("source")))
+    assert_same_rows(likeness, [(15, 0.0), (30, 15 / 35), (40, 1.0)])
+
+
 def test_any_shared_64_bytes_are_found_and_located(spark):
     source = prose(1, 2000, vocabulary=10**9)
     cuts = range(1, len(source) - 64, 97)

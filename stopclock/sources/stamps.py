@@ -10,9 +10,6 @@ from pyspark.sql import DataFrame
 
 from stopclock.sources.filesystem import size_and_age
 
-# In a table of more files, a change is taken to show in their names, as it does when Spark writes them.
-MAX_INSPECTED_FILES = 1_000
-
 
 def stamp_of(*values: object) -> str:
     """A stamp of plain values."""
@@ -20,7 +17,10 @@ def stamp_of(*values: object) -> str:
 
 
 def stamp_of_files(rows: DataFrame) -> str:
-    """A stamp of the files that ``rows`` is read from. Rows that come from no file get a new one each time."""
+    """A stamp of the name, size and time of change of every file that ``rows`` is read from.
+
+    Rows that come from no file get a new one each time.
+    """
     spark, files = rows.sparkSession, sorted(rows.inputFiles())
-    details = [size_and_age(spark, file) for file in files] if len(files) <= MAX_INSPECTED_FILES else None
+    details = [size_and_age(spark, file) for file in files]
     return stamp_of(files, details) if files else uuid.uuid4().hex

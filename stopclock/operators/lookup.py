@@ -72,8 +72,8 @@ class Lookup:
 
 
 def size_in_bytes(table: DataFrame) -> Column:
-    """An aggregate for the uncompressed size of a table of numbers, dates, text and lists of those."""
-    unsized = [name for name, sql_type in table.dtypes if sql_type.startswith(("string", "array"))]
+    """An aggregate for the uncompressed size of a table of numbers, dates, text, bytes and lists of those."""
+    unsized = [name for name, sql_type in table.dtypes if sql_type.startswith(("string", "binary", "array"))]
     texts = [f"coalesce(octet_length(string({name})), 0)" for name in unsized]
     row_size = " + ".join([str(_BYTES_PER_VALUE * len(table.columns)), *texts])
     return F.expr(f"coalesce(sum({row_size}), 0)")

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from stopclock.llm import bpe, warc
 from stopclock.llm.classifier import QualityClassifier
+from stopclock.llm.collocations import collocations
+from stopclock.llm.divergence import audit_sources
 from stopclock.llm.jaccard_join import JaccardJoin
 from stopclock.llm.mixing import Mix, cyclic_weights
 from stopclock.llm.quality_rules import QualityRules
 from stopclock.llm.recompression import remove_repeated_windows
+from stopclock.llm.secret_scan import BASE_PATTERNS, scan_secrets, span_list
 from stopclock.llm.suffix_array import Repeats
 from stopclock.llm.tables import read_corpus_table, read_documents
 from stopclock.workspace import new_folder
@@ -79,3 +82,24 @@ def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to four words that occur at least 30 times."""
+    return collocations(read_documents(spark, data_dir))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets: how many match each base pattern, a digest of those matches, and all spans."""
+    base = F.filter("spans", lambda span: span.kind.isin(*BASE_PATTERNS))
+    return scan_secrets(read_documents(spark, data_dir)).select(
+        "doc_id",
+        *(F.expr(f"bigint(size(filter(spans, span -> span.kind = '{kind}'))) AS n_{kind}") for kind in BASE_PATTERNS),
+        F.sha2(span_list(base), 256).alias("base_sha256"),
+        span_list(F.col("spans")).alias("spans"),
+    )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each source of each language: its distance from every other source, and the 50 terms that it most overuses."""
+    return audit_sources(read_documents(spark, data_dir))

@@ -62,5 +62,11 @@ def corpus(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return documents.select("*", *(F.lit(name).alias(name) for name in CLASHING_NAMES))
 
 
+def labelled_corpus(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    """Rows of text, language and perhaps source, with further columns whose names clash with the operators' own."""
+    documents = table(spark, rows, text="string", lang="string", source="string")
+    return documents.select("*", *(F.lit(name).alias(name) for name in (*CLASHING_NAMES, "tag", "term", "count")))
+
+
 def documents_in(data_dir: str) -> list[Document]:
     return [(row["doc_id"], row["text"]) for row in pq.read_table(f"{data_dir}/documents.parquet").to_pylist()]

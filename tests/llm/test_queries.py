@@ -83,3 +83,15 @@ def test_repeated_byte_removal(spark, small_tables):
     cuts = without_repeated_bytes(documents_in(small_tables), 200)
     expected = [(doc_id, size, size - len(kept), len(spans), sha256(kept)) for doc_id, size, spans, kept in cuts]
     assert_same_rows(queries.repeated_byte_removal(spark, small_tables), expected)
+
+
+def test_top_collocations(spark, sample_tables):
+    result, expected = queries.top_collocations(spark, sample_tables), defined("top_collocations", sample_tables)
+    assert expected and {sql_type for name, sql_type in result.dtypes if name not in ("lang", "phrase")} == {"bigint"}
+    assert_same_rows(result, expected)
+
+
+def test_source_divergence(spark, sample_tables):
+    result, expected = queries.source_divergence(spark, sample_tables), defined("source_divergence", sample_tables)
+    assert expected and result.dtypes[-2:] == [("value", "bigint"), ("rank", "int")]
+    assert_same_rows(result, expected)

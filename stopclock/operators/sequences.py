@@ -41,6 +41,27 @@ def with_previous_value(
     return completed.drop("_slice", "_carried")
 
 
+def with_running_sum(
+    rows: DataFrame, keys: Sequence[str], order: str, slice_width: int, value: str, result: str
+) -> DataFrame:
+    """Add ``result``: the sum of a non-null ``value`` over the key's rows up to and including this one.
+
+    ``order`` is a whole number that is unique within a key. ``rows`` is read twice.
+    """
+    slice_keys = [*keys, "_slice"]
+    sliced = rows.withColumn("_slice", _slice_of(order, slice_width))
+
+    def so_far(column: str, partition: Sequence[str], ordering: str) -> Column:
+        earlier = Window.partitionBy(*partition).orderBy(ordering).rowsBetween(Window.unboundedPreceding, 0)
+        return F.sum(column).over(earlier)
+
+    totals = sliced.groupBy(*slice_keys).agg(F.sum(value).alias("_total"))
+    carried = totals.select(*slice_keys, (so_far("_total", keys, "_slice") - F.col("_total")).alias("_carried"))
+    within_slice = sliced.withColumn(result, so_far(value, slice_keys, order))
+    completed = within_slice.join(carried, slice_keys).withColumn(result, F.col(result) + F.col("_carried"))
+    return completed.drop("_slice", "_carried")
+
+
 def runs_of_equal_values(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_width: int, values: Sequence[str]
 ) -> DataFrame:

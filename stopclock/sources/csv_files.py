@@ -15,26 +15,27 @@ from pyspark.sql import functions as F
 from stopclock.functions.csv_text import field_value, has_open_quote, raw_fields
 from stopclock.functions.evaluation import computed_once
 from stopclock.operators.lookup import Lookup
-from stopclock.workspace import materialize, materialize_measured
+from stopclock.sources.quote_scan import record_spans
+from stopclock.workspace import materialize_measured
 
-# A quote that stays open for more lines than this is taken for damage, and its line is reported as such.
-MAX_LINES_PER_RECORD = 1_000
-
-_FIELD = r'(?:(?:"[^"]*+")++|[^,"\n]*+)'
-_WELL_FORMED = rf"^{_FIELD}(?:,{_FIELD})*+\r?\z"
 _LINE = ["file_path", "line_no"]
 
 
 def read_csv_files(
-    spark: SparkSession, path: str, names: Mapping[str, Sequence[str]], optional: Collection[str] = ()
+    spark: SparkSession,
+    path: str,
+    names: Mapping[str, Sequence[str]],
+    optional: Collection[str] = (),
+    passing_over: Collection[str] = (),
 ) -> DataFrame:
     """Every record of the files at or under ``path``, with ``file_path``, ``line_no`` and ``raw_line``.
 
     ``names`` gives the columns to read as text, each with the names that a header may have for it.
     Empty fields are null. A record that does not have its header's number of fields has the
-    ``problem`` ``bad_fields``. A file that lacks a column, other than an optional one, is refused.
+    ``problem`` ``bad_fields``. A quoted field may hold any number of line breaks. A file that lacks
+    a column, other than an optional one, is refused, unless it is named in ``passing_over``.
     """
-    lines, open_quotes = _numbered_lines(spark, path)
+    lines, open_quotes = _numbered_lines(spark, path, passing_over)
     headers = _headers(lines.where("line_no = 1"), names, optional)
     records = headers.join(lines.where("line_no > 1"))
     if open_quotes:
@@ -49,9 +50,10 @@ def read_csv_files(
     return split.select(*_LINE, "raw_line", F.when(~fits, "bad_fields").alias("problem"), *columns)
 
 
-def _numbered_lines(spark: SparkSession, path: str) -> tuple[DataFrame, int]:
+def _numbered_lines(spark: SparkSession, path: str, passing_over: Collection[str]) -> tuple[DataFrame, int]:
     """The lines of all files, numbered from 1 in each, and how many of them leave a quote open."""
-    read = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
+    files = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    read = files.where(~F.col("_metadata.file_name").isin(*passing_over)).selectExpr(
         "_metadata.file_path", "_metadata.file_block_start", "monotonically_increasing_id() AS id", "value AS line"
     )
     lines, measured = materialize_measured(read, open_quotes=F.count_if(has_open_quote(F.col("line"))))
@@ -85,19 +87,9 @@ def _headers(first_lines: DataFrame, names: Mapping[str, Sequence[str]], optiona
 
 
 def _with_broken_records_joined(lines: DataFrame) -> DataFrame:
-    """Join the lines from one open quote to the next, where they make a sound record."""
-    following = F.lead("line_no").over(Window.partitionBy("file_path").orderBy("line_no"))
-    spans = lines.where(has_open_quote(F.col("line"))).select(*_LINE, following.alias("last_no"))
-    covered = F.explode(F.sequence("line_no", "last_no")).alias("line_no")
-    short = spans.where(F.col("last_no") - F.col("line_no") < MAX_LINES_PER_RECORD)
-    members = short.select("file_path", F.col("line_no").alias("first_no"), covered)
-
-    pieces = Lookup.of_computed(members, _LINE).join(lines)
+    """One row for each sound record of several lines, under its first line's number, and all other lines as they are."""
+    covered = F.explode(F.sequence("first_no", "last_no")).alias("line_no")
+    members = Lookup.of_computed(record_spans(lines).select("file_path", "first_no", covered), _LINE)
     text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
-    joined = pieces.groupBy("file_path", "first_no", "ends_in_cr", "width", "places").agg(
-        text.alias("line"), F.max("line_no").alias("last_no")
-    )
-    sound = F.col("line").rlike(_WELL_FORMED) & (F.array_size(raw_fields(F.col("line"))) == F.col("width"))
-    records = materialize(joined.where(sound).withColumnRenamed("first_no", "line_no"))
-    single = Lookup.of_keys(records.select("file_path", covered), _LINE).unmatched(lines)
-    return single.unionByName(records.drop("last_no"))
+    records = members.join(lines).groupBy("file_path", "first_no", "ends_in_cr", "width", "places").agg(text.alias("line"))
+    return members.unmatched(lines).unionByName(records.withColumnRenamed("first_no", "line_no"))

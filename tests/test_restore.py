@@ -63,6 +63,13 @@ def test_damage_is_quarantined_and_loading_twice_changes_nothing(spark, warehous
     assert files_under(warehouse.root) == files
 
 
+def test_a_field_of_five_thousand_lines_is_restored(spark, warehouse, downloads):
+    destination = "Quay\n" * 5000
+    (downloads / "a.csv").write_text(HEADER + "\n" + ROW.replace("Quay", f'"{destination}"'))
+    restored = restore(warehouse, str(downloads), frame(spark, "tracked_services", tracked_services()))
+    assert_same_rows(restored.select("destination_name"), [(destination,)])
+
+
 def test_a_download_without_a_needed_column_is_refused(spark, warehouse, downloads):
     (downloads / "a.csv").write_text(HEADER.replace("OriginId", "Stop") + "\n" + ROW)
     with pytest.raises(ValueError, match="a.csv has no column for origin_id"):

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stopclock.functions.evaluation import all_present, computed_once
+from stopclock.operators.bloom import BloomFilter
 from stopclock.workspace import materialize_measured
 
 BROADCAST_LIMIT_SETTING = "spark.stopclock.broadcastLimitBytes"
@@ -16,14 +19,19 @@ SALTS = 16
 
 _BYTES_PER_VALUE = 16
 
+# Rows are counted by so many buckets of keys, which bounds the count whatever the number of keys.
+_KEY_BUCKETS = 1 << 16
+_BUCKET = f"pmod(_key_hash, {_KEY_BUCKETS})"
+
 
 @dataclass(frozen=True)
 class Lookup:
     """The smaller side of a join, with one row per key and a measured size.
 
     Within the broadcast limit it is sent to every executor and the large side is not shuffled.
-    Beyond it, the join is salted: the rows of each key are dealt over :data:`SALTS` partitions,
-    which adaptive execution splits further where one is still too large.
+    Beyond it, a Bloom filter of its keys keeps the rows that cannot match out of the shuffle. The
+    others are counted first, and those of a hot key are dealt over :data:`SALTS` partitions, which
+    adaptive execution splits further where one is still too large. Only hot keys' entries are copied.
     """
 
     table: DataFrame
@@ -61,14 +69,43 @@ class Lookup:
         return marks.join(rows, "left").withColumn(flag, F.col(flag).isNotNull())
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """``rows`` joined with the lookup: an inner, left, left semi or left anti join."""
+        """``rows`` joined with the lookup: an inner, left, left semi or left anti join.
+
+        Beyond the broadcast limit ``rows`` is read more than once, and has to be the same each time.
+        """
         limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
         if self.size_in_bytes <= limit:
             return rows.join(F.broadcast(self.table), list(self.keys), how)
+        hashed, might_match = self._hashed(rows), all_present(*self.keys) & self._filter.might_contain("_key_hash")
+        joined = self._shuffled_join(hashed.where(might_match), how)
+        if how in ("inner", "left_semi"):
+            return joined
+        return joined.unionByName(hashed.where(~might_match).drop("_key_hash"), allowMissingColumns=True)
+
+    @cached_property
+    def _filter(self) -> BloomFilter:
+        return BloomFilter.of(self._hashed(self.table), "_key_hash", self.table.count())
+
+    def _hashed(self, rows: DataFrame) -> DataFrame:
+        typed_keys = (F.col(key).try_cast(self.table.schema[key].dataType) for key in self.keys)
+        return rows.withColumn("_key_hash", computed_once(F.xxhash64(*typed_keys)))
+
+    def _shuffled_join(self, hashed: DataFrame, how: str) -> DataFrame:
+        salts = F.when(_is_hot(hashed), SALTS).otherwise(1)
         # Salting by input partition also splits exact copies, and a retried task gets the same salt.
-        salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        return salted.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+        salted = hashed.withColumn("_salt", F.spark_partition_id() % salts).drop("_key_hash")
+        copies = self._hashed(self.table).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return salted.join(copies.drop("_key_hash").hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+
+
+def _is_hot(hashed: DataFrame) -> Column:
+    """Whether a key's bucket has the rows to fill half a shuffle partition. In a stream, any key may have."""
+    if hashed.isStreaming:
+        return F.lit(True)
+    most_hot = min(2 * int(hashed.sparkSession.conf.get("spark.sql.shuffle.partitions")), _KEY_BUCKETS // 16)
+    counts = dict(hashed.groupBy(F.expr(_BUCKET)).count().collect())
+    least_rows = sum(counts.values()) / most_hot
+    return F.expr(_BUCKET).isin([bucket for bucket, count in counts.items() if count > least_rows])
 
 
 def size_in_bytes(table: DataFrame) -> Column:

@@ -9,6 +9,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stopclock.analysis.cancellations import waits_after_cancellations
 from stopclock.analysis.clipping import clipped_means
 from stopclock.analysis.estimates import estimate_errors, estimate_pairs, estimate_versions, vanished
 from stopclock.analysis.journeys import journey_calls
@@ -71,6 +72,11 @@ def excess_wait_by_stop(spark: SparkSession, data_dir: str, root: str | None = N
     return excess_waits(read_departures(spark, data_dir, root))
 
 
+def wait_after_cancellation(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """How long the passengers of each cancelled departure waited for the next bus, or that none came."""
+    return waits_after_cancellations(read_departures(spark, data_dir, root))
+
+
 def stop_areas(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stops that stand close together merged into areas, each with its mean delay."""
     return areas(history_tallies(spark, data_dir, root=root), read_table(spark, data_dir, "stop_listings"))

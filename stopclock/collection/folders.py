@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 from operator import or_
 
@@ -36,6 +36,11 @@ def closing_time(date_column: str) -> Column:
     return F.unix_date(date_column).cast("long") * 24 * 60 * 60 + CLOSING_SECONDS_AFTER_MIDNIGHT
 
 
+def last_closed_day(now_unix: int) -> date:
+    """The latest day whose closing time has come at an instant."""
+    return date(1970, 1, 1) + timedelta(seconds=now_unix - CLOSING_SECONDS_AFTER_MIDNIGHT)
+
+
 def in_folders_of(rows: DataFrame, days: Iterable[date]) -> DataFrame:
     """The rows filed under one of ``days``."""
     folder_days = [f"{day:%Y%m%d}" for day in days]

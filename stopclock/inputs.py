@@ -12,13 +12,12 @@ from stopclock.marts.tallies import departure_tallies
 from stopclock.operators.lookup import Lookup
 from stopclock.plans.live_history import History
 from stopclock.plans.warehouse import Warehouse
-from stopclock.sources.tables import read_table
+from stopclock.sources.tables import InputTable, read_table
 
 
 def open_history(spark: SparkSession, data_dir: str, root: str | None) -> History:
     """The history of the warehouse at ``root``, or of a new one. The ``departures`` table is its seed."""
-    history = History(Warehouse.at(spark, root))
-    return history if history.is_seeded() else History(history.warehouse, read_table(spark, data_dir, "departures"))
+    return History(Warehouse.at(spark, root), InputTable.within(spark, data_dir, "departures"))
 
 
 def read_departures(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

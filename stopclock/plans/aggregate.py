@@ -18,6 +18,7 @@ from stopclock.plans.live_history import History
 from stopclock.plans.warehouse import Warehouse
 from stopclock.sources.stamps import stamp_of, stamp_of_files
 from stopclock.sources.store import CSV, StoredTable
+from stopclock.sources.tables import InputTable
 from stopclock.workspace import run_together
 
 
@@ -28,7 +29,7 @@ def mart_table(warehouse: Warehouse, name: str) -> StoredTable:
 
 
 def build_marts(
-    history: History, stop_listings: DataFrame, as_of: datetime, names: Iterable[str] = tuple(SERVED_MARTS)
+    history: History, stop_listings: InputTable, as_of: datetime, names: Iterable[str] = tuple(SERVED_MARTS)
 ) -> None:
     """Bring the named marts, by default all, to their state as of a wall-clock moment.
 
@@ -45,10 +46,11 @@ def build_marts(
         by_grain = stored_by_grain(summed_by_grain(departure_tallies(history.read(), as_of), grains))
     else:
         by_grain = stored_by_grain(sums_from_daily_summaries(history, as_of))
+    listings = stop_listings.read()
 
     def store(name: str) -> None:
         mart = marts[name]
-        mart_table(warehouse, name).overwrite(mart.build(by_grain[mart.grain], stop_listings), **facts)
+        mart_table(warehouse, name).overwrite(mart.build(by_grain[mart.grain], listings), **facts)
 
     run_together(warehouse.spark, [partial(store, name) for name in marts])
 

@@ -3,19 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
-from functools import reduce
-from operator import or_
-from zoneinfo import ZoneInfo
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stopclock.functions.moments import NETWORK_ZONE, local_timestamp
+from stopclock.functions.moments import local_timestamp
 from stopclock.operators.layout import across_all_cores
 from stopclock.plans.live_history import History
+from stopclock.plans.month_index import MonthIndex, month_label
 from stopclock.plans.warehouse import Warehouse
-from stopclock.sources.schemas import DEPARTURE_KEY, DEPARTURES, ESTIMATE, columns_of
+from stopclock.sources.schemas import DEPARTURE_KEY, DEPARTURES, ESTIMATE, HEADER_NAMES, columns_of
+from stopclock.sources.stamps import differing, stamp_of
 from stopclock.sources.store import CSV, StoredTable, joinable_bzip2_csv
 
 # The name under which the data page offers a month.
@@ -26,6 +24,9 @@ DOWNLOAD = {
     "query_date": "string",
     **{column: DEPARTURES[column] for column in (*DEPARTURE_KEY, *ESTIMATE)},
 }
+# The columns of a public file, under the names that the feed's spelling gives them.
+DOWNLOAD_HEADER = {"query_date": "QueryDate", **{name: HEADER_NAMES[name] for name in DOWNLOAD if name in HEADER_NAMES}}
+
 _PARTS = {"file_month": "string", "part_no": "int", "path": "string", "size_bytes": "bigint"}
 _LIST = {
     **columns_of("string", "file_month", "file_name"),
@@ -57,37 +58,48 @@ def download_rows(departures: DataFrame) -> DataFrame:
         across_all_cores(departures)
         .withColumns({column: F.nullif(column, F.lit("")) for column in texts})
         .withColumn("query_date", local_timestamp(F.col("query_date_unix")).cast("string"))
-        .withColumn("file_month", F.replace(F.substring_index("query_date", "-", 2), F.lit("-"), F.lit("_")))
+        .withColumn("file_month", month_label("query_date"))
     )
 
 
 def export_months(history: History, months: Sequence[str] | None = None) -> None:
-    """Replace the downloads of ``months`` (``yyyy_MM``), or else all unless they are current, and list them.
+    """Replace the downloads of ``months`` (``yyyy_MM``), or else of those whose rows have changed since their export.
 
-    Nothing is shuffled on a large history.
+    Only the history days that hold rows of these months are read, and nothing is shuffled on a large history.
     """
-    downloads, rows = download_table(history.warehouse), download_rows(history.read())
-    if months is not None:
-        chosen = rows.where(reduce(or_, map(_polled_in, months), F.lit(False)))
-        downloads.replace(chosen, [(month,) for month in months], history=None)
-    elif downloads.version().facts.get("history") != (stamp := history.stamp()):
-        downloads.overwrite(rows, history=stamp)
-    _update_list(history.warehouse)
-
-
-def _update_list(warehouse: Warehouse) -> None:
-    """Measure the stored downloads that have changed since they were listed."""
-    downloads, listed, parts = download_table(warehouse), list_table(warehouse), part_table(warehouse)
-    writes = {month: names for (month,), names in downloads.version().writes_by_partition().items()}
-    seen = listed.version().facts.get("writes", {})
-    changed = [(month,) for month in {*writes, *seen} if writes.get(month) != seen.get(month)]
-    if not changed:
+    downloads, index = download_table(history.warehouse), MonthIndex.of(history)
+    stamps, exported = index.stamps(), downloads.version().facts.get("months", {})
+    months = differing(stamps, exported) if months is None else months
+    if not months:
         return
-    files = warehouse.spark.read.load(downloads.folders(changed), "binaryFile").select(
+    if stamps.keys() <= set(months):
+        rows = download_rows(history.read())
+    else:
+        rows = download_rows(history.read(index.days_of(months))).where(F.col("file_month").isin(*months))
+    kept = {month: stamp for month, stamp in exported.items() if month not in months}
+    renewed = {month: stamp for month, stamp in stamps.items() if month in months}
+    downloads.replace(rows, [(month,) for month in months], months=kept | renewed)
+
+
+def stored_parts(warehouse: Warehouse, months: Sequence[str], pattern: str = "*") -> DataFrame:
+    """``file_month``, ``path``, ``size_bytes`` and ``content`` of the months' parts whose names match a pattern."""
+    folders = download_table(warehouse).folders([(month,) for month in months])
+    return warehouse.spark.read.load(folders, "binaryFile", pathGlobFilter=pattern).select(
         F.regexp_extract("path", "/file_month=([^/]*)/[^/]*$", 1).alias("file_month"),
         "path",
         F.col("length").alias("size_bytes"),
+        "content",
     )
+
+
+def list_downloads(warehouse: Warehouse) -> None:
+    """Measure and list the stored downloads that have changed since they were listed."""
+    downloads, listed, parts = download_table(warehouse), list_table(warehouse), part_table(warehouse)
+    writes = {month: stamp_of(names) for (month,), names in downloads.version().writes_by_partition().items()}
+    months = differing(writes, listed.version().facts.get("writes", {}))
+    if not months:
+        return
+    files, changed = stored_parts(warehouse, months), [(month,) for month in months]
     part_no = F.row_number().over(Window.partitionBy("file_month").orderBy("path"))
     parts.replace(files.withColumn("part_no", part_no), changed)
 
@@ -98,10 +110,3 @@ def _update_list(warehouse: Warehouse) -> None:
         "size_label": F.format_string("%d MB", F.bround(F.col("size_bytes") / 1024**2).cast("long")),
     }
     listed.replace(counts.join(sizes, "file_month").withColumns(labels), changed, writes=writes)
-
-
-def _polled_in(month: str) -> Column:
-    """Whether a row was polled in a local month, as a range that lets the scan skip other months' files."""
-    start = datetime.strptime(month, "%Y_%m").replace(tzinfo=ZoneInfo(NETWORK_ZONE))
-    end = (start + timedelta(days=31)).replace(day=1)
-    return F.col("query_date_unix").between(int(start.timestamp()), int(end.timestamp()) - 1)

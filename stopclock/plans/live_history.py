@@ -8,11 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopclock.operators.timetable import with_service_date
+from stopclock.functions.moments import read_feed_date
+from stopclock.operators.timetable import with_date, with_service_date
 from stopclock.plans.warehouse import Warehouse
 from stopclock.sources.schemas import DEPARTURE_KEY, DEPARTURES
-from stopclock.sources.stamps import stamp_of, stamp_of_files
-from stopclock.sources.store import Facts, Partition, StoredTable
+from stopclock.sources.stamps import Stamps, differing, stamp_of, stamp_of_files
+from stopclock.sources.store import Facts, Partition, StoredTable, partition_name
+from stopclock.sources.tables import InputTable
 
 SEEDED: Facts = {"awaits_seed": False, "replayed_days": []}
 
@@ -27,7 +29,7 @@ class History:
     """
 
     warehouse: Warehouse
-    seed: DataFrame | None = None
+    seed: InputTable | None = None
 
     @property
     def table(self) -> StoredTable:
@@ -48,7 +50,7 @@ class History:
         if not self.awaits_seed():
             return self.table.read(days).select(*DEPARTURES)
         version = self.table.version()
-        seed = self.seed.select(*DEPARTURES) if days is None else self.seed.select(*DEPARTURES).where(_planned_on(days))
+        seed = self.seed.read() if days is None else self.seed.read().where(_planned_on(days))
         if not version.number:
             return seed
         seed = seed.where(~_planned_on(version.facts.get("replayed_days", ())))
@@ -72,17 +74,36 @@ class History:
         seed = (stamp_of_files(self.seed), self.repair_facts()) if self.awaits_seed() else None
         return stamp_of(self.table.version().folders, seed)
 
-    def keep_in_step(self, summaries: StoredTable, summarise: Callable[[DataFrame], DataFrame]) -> None:
-        """Update a table with one partition per day, reading only the days that changed since it last was."""
+    def day_stamps(self) -> Stamps:
+        """A stamp of each day, which only a change to that day's folders, or to the seed files that hold it, alters."""
         version = self.table.version()
-        days = {day: [] for (day,) in version.facts.get("replayed_days", ())}
-        days |= {day: writes for (day,), writes in version.writes_by_partition().items()}
-        state, seen = {"from_seed": self.awaits_seed(), "days": days}, summaries.version().facts
+        writes = {day: names for (day,), names in version.writes_by_partition().items()}
+        seed_files: dict[str, str | None] = {}
+        if self.awaits_seed():
+            seed_files |= self.warehouse.manifest(self.seed, _with_planned_day).refresh()
+            seed_files |= {day: None for (day,) in version.facts.get("replayed_days", ())}
+        return {day: stamp_of(writes.get(day), seed_files.get(day)) for day in {*writes, *seed_files}}
+
+    def keep_in_step(self, summaries: StoredTable, summarise: Callable[[DataFrame], DataFrame]) -> None:
+        """Update a table with one partition per day, reading only the days that changed since it last was.
+
+        A day whose seed files have all been retired keeps its summary.
+        """
+        state, seen = {"from_seed": self.awaits_seed(), "days": self.day_stamps()}, summaries.version().facts
         if seen.get("from_seed") != state["from_seed"]:
             summaries.overwrite(summarise(self.read()), **state)
-        elif changed := [(day,) for day in {*days, *seen["days"]} if days.get(day) != seen["days"].get(day)]:
+            return
+        if state["from_seed"]:
+            state["days"] = seen["days"] | state["days"]
+        if changed := [(day,) for day in differing(state["days"], seen["days"])]:
             summaries.replace(summarise(self.read(changed)), changed, **state)
 
 
+def _with_planned_day(rows: DataFrame) -> DataFrame:
+    return with_date(rows, "planned_departure_date", "day")
+
+
 def _planned_on(days: Sequence[Partition]) -> Column:
-    return F.col("planned_departure_date").isin(["/".join(reversed(str(day).split("-"))) for (day,) in days])
+    names = {partition_name(day) for (day,) in days}
+    readable = F.col("planned_departure_date").isin(["/".join(reversed(name.split("-"))) for name in sorted(names)])
+    return readable | read_feed_date("planned_departure_date").isNull() if partition_name(None) in names else readable

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,22 +40,24 @@ def applied_whitelist_table(warehouse: Warehouse) -> StoredTable:
     return warehouse.table("applied_whitelist", {key: DEPARTURES[key] for key in SERVICE_AND_STOP}, regroup=False)
 
 
-def accumulate(history: History, extracts: DataFrame, whitelist: Lookup) -> None:
+def accumulate(history: History, extracts: DataFrame, whitelist: Lookup, **facts: Any) -> None:
     """Add the extracts' latest polls to the history, which ends up free of repeats and whitelisted.
 
     Once the seed is stored, three kinds of day are rewritten: those of the extracts, those that
-    another job has changed since, and those with a pair that has left the whitelist.
+    another job has changed since, and those with a pair that has left the whitelist. The caller's
+    ``facts`` are published with the change.
     """
     table, edition = replace(history.table, label=_CLEAN), _fingerprint(whitelist)
+    facts["whitelist"] = edition
     if history.awaits_seed():
         rows = accumulated(history.read(), extracts, whitelist)
-        table.overwrite(with_service_date(rows), whitelist=edition, **SEEDED)
+        table.overwrite(with_service_date(rows), **facts, **SEEDED)
     else:
         writes = table.version().writes_by_partition()
         changed = [day for day in writes if not all(_CLEAN in write for write in writes[day])]
         delivered = table.partitions_of(with_service_date(extracts))
         days = [*delivered, *changed, *_unlisted_days(history, whitelist, edition)]
-        table.replace(with_service_date(accumulated(table.read(days), extracts, whitelist)), days, whitelist=edition)
+        table.replace(with_service_date(accumulated(table.read(days), extracts, whitelist)), days, **facts)
     applied = applied_whitelist_table(history.warehouse)
     if applied.version().facts.get("whitelist") != edition:
         applied.overwrite(whitelist.table, whitelist=edition)

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from stopclock.collection.compaction import tracked_lookup
+from stopclock.collection.folders import with_folder, with_folder_date
 from stopclock.history.whitelist import whitelist_lookup
 from stopclock.plans.aggregate import build_marts, mart_table
 from stopclock.plans.compact import compact
 from stopclock.plans.ingest import collected_snapshots, snapshot_table
 from stopclock.plans.live_history import History
 from stopclock.plans.maintain_history import accumulate
-from stopclock.plans.warehouse import day_partitions
+from stopclock.plans.warehouse import Warehouse, day_partitions
 from stopclock.sources.stamps import stamp_of, stamp_of_files
+from stopclock.sources.tables import InputTable
 
 _HEADLINES = ("lookback", "row_count", "cancelled_count", "stop_count", "mean_delay", "share_lte5")
 
@@ -25,10 +28,10 @@ _HEADLINES = ("lookback", "row_count", "cancelled_count", "stop_count", "mean_de
 class NightInputs:
     """What a night reads beside the history. Without ``poll_snapshots``, it takes what collection stored."""
 
-    poll_snapshots: DataFrame | None
-    tracked_services: DataFrame
-    route_stops: DataFrame
-    stop_listings: DataFrame
+    poll_snapshots: InputTable | None
+    tracked_services: InputTable
+    route_stops: InputTable
+    stop_listings: InputTable
 
 
 def run_night(history: History, inputs: NightInputs, as_of: datetime, days: Sequence[date] | None = None) -> DataFrame:
@@ -36,22 +39,40 @@ def run_night(history: History, inputs: NightInputs, as_of: datetime, days: Sequ
 
     Each stage reads what the one before it stored and is recorded when it has finished. After a
     stop the night resumes at its first unfinished stage, and a finished night changes nothing. With
-    other days, polls or whitelists it is another night, even on the same morning.
+    other days, polls or whitelists it is another night, even on the same morning. Polls of days
+    that it was not asked for make no difference.
     """
-    warehouse, polls = history.warehouse, inputs.poll_snapshots
-    source = snapshot_table(warehouse).folders(day_partitions(days)) if polls is None else stamp_of_files(polls)
-    lists = [stamp_of_files(table) for table in (inputs.tracked_services, inputs.route_stops)]
+    warehouse = history.warehouse
+    source, read_polls = _polls(warehouse, inputs.poll_snapshots, days and sorted(days))
+    lists = stamp_of_files(inputs.tracked_services, inputs.route_stops)
     job = f"night-{as_of:%Y%m%dT%H%M%S}-{stamp_of(days and sorted(days), source, lists)}"
 
     def compact_polls() -> list:
-        snapshots = collected_snapshots(warehouse, days) if polls is None else polls
-        return compact(warehouse, snapshots, tracked_lookup(inputs.tracked_services), days)
+        return compact(warehouse, read_polls(), tracked_lookup(inputs.tracked_services.read()), days)
 
     def extend_history() -> None:
         extracts = warehouse.compacted_days.read(compacted).withColumnRenamed("snapshot_id", "extract_row_id")
-        accumulate(history, extracts, whitelist_lookup(inputs.route_stops))
+        accumulate(history, extracts, whitelist_lookup(inputs.route_stops.read()))
 
     compacted = warehouse.once(job, "compact", compact_polls)
     warehouse.once(job, "history", extend_history)
     build_marts(history, inputs.stop_listings, as_of)
     return mart_table(warehouse, "SummaryTable").read().select(*_HEADLINES)
+
+
+def _polls(
+    warehouse: Warehouse, table: InputTable | None, days: Sequence[date] | None
+) -> tuple[str, Callable[[], DataFrame]]:
+    """A stamp of the files that hold the polls of ``days``, and a way to read just those files."""
+    if table is None:
+        folders = snapshot_table(warehouse).folders(day_partitions(days))
+        return stamp_of(folders), partial(collected_snapshots, warehouse, days)
+    if days is None:
+        return stamp_of_files(table), table.read
+    manifest = warehouse.manifest(table, _with_folder_day)
+    stamps = manifest.refresh()
+    return stamp_of([stamps.get(str(day)) for day in days]), partial(manifest.read, days)
+
+
+def _with_folder_day(polls: DataFrame) -> DataFrame:
+    return with_folder_date(with_folder(polls)).withColumnRenamed("folder_date", "day")

@@ -23,9 +23,10 @@ from stopclock.marts.lookbacks import DEFAULT_AS_OF
 from stopclock.marts.tallies import LINE, departure_tallies
 from stopclock.operators.layout import stacked
 from stopclock.plans import aggregate, compact, export, incremental, ingest, maintain_history, nightly, publish, recover
+from stopclock.plans.download_folder import publish_folder
 from stopclock.plans.warehouse import Warehouse, day_partitions
 from stopclock.sources.schemas import SNAPSHOT
-from stopclock.sources.tables import read_table
+from stopclock.sources.tables import InputTable, read_table
 
 # The mornings that jobs look back from once the waiting extracts, or the raw polls too, are added.
 AS_OF_AFTER_EXTRACTS = datetime(2025, 4, 5, 4, 30)
@@ -138,7 +139,7 @@ def build_all_marts(
 ) -> DataFrame:
     """The 04:30 job: store every dashboard mart for all five lookbacks, and count what was stored."""
     history = open_history(spark, data_dir, root)
-    aggregate.build_marts(history, read_table(spark, data_dir, "stop_listings"), as_of)
+    aggregate.build_marts(history, InputTable.within(spark, data_dir, "stop_listings"), as_of)
     return aggregate.mart_sizes(history.warehouse)
 
 
@@ -158,7 +159,8 @@ def publish_dashboard_frames(
 ) -> DataFrame:
     """Prepare every chart frame from the marts, building those that are not current, and count the frames' rows."""
     history, line_names = open_history(spark, data_dir, root), read_table(spark, data_dir, "line_names")
-    aggregate.build_marts(history, read_table(spark, data_dir, "stop_listings"), as_of, publish.MARTS_OF_FRAMES)
+    stop_listings = InputTable.within(spark, data_dir, "stop_listings")
+    aggregate.build_marts(history, stop_listings, as_of, publish.MARTS_OF_FRAMES)
     publish.publish_frames(history.warehouse, line_names)
     return publish.frame_sizes(history.warehouse, line_names)
 
@@ -169,7 +171,8 @@ def publish_summary_tables(
     """Prepare the pages' headline boxes and route tables from the marts in the same way, and count their rows."""
     history = open_history(spark, data_dir, root)
     line_names, tracked = read_table(spark, data_dir, "line_names"), read_table(spark, data_dir, "tracked_services")
-    aggregate.build_marts(history, read_table(spark, data_dir, "stop_listings"), as_of, publish.MARTS_OF_SUMMARIES)
+    stop_listings = InputTable.within(spark, data_dir, "stop_listings")
+    aggregate.build_marts(history, stop_listings, as_of, publish.MARTS_OF_SUMMARIES)
     publish.publish_summaries(history.warehouse, line_names, tracked)
     return publish.summary_sizes(history.warehouse)
 
@@ -189,9 +192,23 @@ def download_sizes(
     """List the monthly downloads with their names, rows and sizes, exporting them unless they are current."""
     history = open_history(spark, data_dir, root)
     export.export_months(history, months)
+    export.list_downloads(history.warehouse)
     return export.list_table(history.warehouse).read()
 
 
+def publish_download_folder(
+    spark: SparkSession, data_dir: str, root: str | None = None, downloads: str | None = None, publish_only: bool = False
+) -> DataFrame:
+    """Bring the public download folder up to date, merge the waiting extracts, and republish the months that changed."""
+    history, stop_listings = open_history(spark, data_dir, root), InputTable.within(spark, data_dir, "stop_listings")
+    downloads = downloads or f"{history.warehouse.root}/public"
+    if not publish_only:
+        history.take_over_seed()
+        publish_folder(history, stop_listings, downloads)
+        upsert_departures(spark, data_dir, history.warehouse.root)
+    return publish_folder(history, stop_listings, downloads)
+
+
 def nightly_run(
     spark: SparkSession,
     data_dir: str,
@@ -201,9 +218,9 @@ def nightly_run(
     collected: bool = False,
 ) -> DataFrame:
     """The whole night: compact the polls, add them to the history and rebuild the marts."""
-    polls = None if collected else read_table(spark, data_dir, "poll_snapshots")
+    polls = None if collected else InputTable.within(spark, data_dir, "poll_snapshots")
     names = "tracked_services", "route_stops", "stop_listings"
-    inputs = nightly.NightInputs(polls, *(read_table(spark, data_dir, name) for name in names))
+    inputs = nightly.NightInputs(polls, *(InputTable.within(spark, data_dir, name) for name in names))
     return nightly.run_night(open_history(spark, data_dir, root), inputs, as_of, days)
 
 

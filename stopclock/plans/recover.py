@@ -30,6 +30,12 @@ def recovered_day_table(warehouse: Warehouse) -> StoredTable:
     return warehouse.table("recovered_days", HISTORY, ["service_date"])
 
 
+def sighted_departures(seen: DataFrame, tracked: Lookup) -> DataFrame:
+    """The latest sighting of each departure that its own query group saw on its planned day."""
+    on_the_day = with_service_date(seen.where(is_identified())).where("service_date = poll_date")
+    return latest_polls(tracked.matched(on_the_day), "response_id", "list_position")
+
+
 def replay(warehouse: Warehouse, responses: DataFrame, tracked: Lookup, whitelist: Lookup) -> DataFrame:
     """Replace the days that good answers cover by the departures in them, and return those as stored.
 
@@ -38,9 +44,7 @@ def replay(warehouse: Warehouse, responses: DataFrame, tracked: Lookup, whitelis
     history = History(warehouse)
     with cached(check_responses(across_all_cores(responses))) as checked:
         days = history.table.partitions_of(checked.where("reason IS NULL").selectExpr("poll_date AS service_date"))
-        seen = with_service_date(sightings(checked).where(is_identified()))
-        wanted = tracked.matched(seen.where("service_date = poll_date"))
-        departures = whitelist.matched(latest_polls(wanted, "response_id", "list_position"))
+        departures = whitelist.matched(sighted_departures(sightings(checked), tracked))
         writes = [
             lambda: history.table.replace(departures, days, **history.repair_facts(days)),
             lambda: poll_error_table(warehouse).replace(failures(checked).distinct()),

@@ -9,19 +9,17 @@ from stopclock.functions.evaluation import all_present
 from stopclock.functions.moments import read_local_time
 from stopclock.operators.lookup import Lookup
 from stopclock.operators.timetable import with_service_date
-from stopclock.plans.export import DOWNLOAD
+from stopclock.plans.download_folder import STOP_FILE
+from stopclock.plans.export import DOWNLOAD, DOWNLOAD_HEADER
 from stopclock.plans.import_files import QUARANTINE
 from stopclock.plans.live_history import SEEDED, History
 from stopclock.plans.warehouse import Warehouse
 from stopclock.sources.csv_files import read_csv_files
 from stopclock.sources.raw_files import with_numbers_read
-from stopclock.sources.schemas import DEPARTURE_KEY, DEPARTURES, HEADER_NAMES
+from stopclock.sources.schemas import DEPARTURE_KEY, DEPARTURES
 from stopclock.sources.store import StoredTable
 from stopclock.workspace import materialize
 
-# The columns of a download, under the names that the feed's spelling gives them.
-DOWNLOAD_HEADER = {"query_date": "QueryDate", **{name: HEADER_NAMES[name] for name in DOWNLOAD if name in HEADER_NAMES}}
-
 # How some tools write the flag of a departure from before the feed had one.
 _NO_FLAG = "NaN"
 
@@ -35,7 +33,7 @@ def restore(warehouse: Warehouse, downloads: str, tracked_services: DataFrame) -
     """Add the rows of a folder of downloads to the history, and return them as stored, each once.
 
     The downloads take the place of the seed. Rows that the history or the quarantine has already
-    are not added again, so loading a download twice changes nothing.
+    are not added again, so loading a download twice changes nothing. The stop file is passed over.
     """
     history, quarantine = History(warehouse), unrestored_row_table(warehouse)
     rows = materialize(read_downloads(warehouse, downloads, tracked_services))
@@ -60,8 +58,8 @@ def read_downloads(warehouse: Warehouse, downloads: str, tracked_services: DataF
     Downloads show the poll time on the local clock and lack the query group, which follows from the service.
     """
     names = {column: [column, name] for column, name in DOWNLOAD_HEADER.items()}
-    records = with_numbers_read(read_csv_files(warehouse.spark, downloads, names, ["is_cancelled"]), DOWNLOAD)
-    timed = records.withColumns(
+    records = read_csv_files(warehouse.spark, downloads, names, ["is_cancelled"], passing_over=[STOP_FILE])
+    timed = with_numbers_read(records, DOWNLOAD).withColumns(
         {
             "query_date_unix": read_local_time(F.col("query_date")),
             "is_cancelled": F.nullif("is_cancelled", F.lit(_NO_FLAG)),

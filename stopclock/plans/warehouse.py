@@ -9,11 +9,13 @@ from dataclasses import dataclass
 from datetime import date
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from stopclock.sources.filesystem import Folder
+from stopclock.sources.manifest import MANIFEST, DayManifest
 from stopclock.sources.schemas import DEPARTURES, SNAPSHOT, Schema
 from stopclock.sources.store import BZIP2_CSV, PARQUET, FileFormat, Partition, StoredTable
+from stopclock.sources.tables import InputTable
 from stopclock.workspace import new_folder
 
 log = logging.getLogger(__name__)
@@ -57,6 +59,10 @@ class Warehouse:
         """The departures by planned day; those with an unreadable date share one partition."""
         return self.table("history", HISTORY, ["service_date"])
 
+    def manifest(self, source: InputTable, with_day: Callable[[DataFrame], DataFrame]) -> DayManifest:
+        """The warehouse's record of which files of an input table hold which days."""
+        return DayManifest(source, self.table(f"manifests/{source.name}", MANIFEST, regroup=False), with_day)
+
     def once(self, job: str, step: str, action: Callable[[], Any]) -> Any:
         """Run a step unless it is recorded as finished, and return what it returned when it ran.
 

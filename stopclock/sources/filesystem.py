@@ -1,13 +1,18 @@
-"""Small control files on whatever storage the cluster uses (HDFS, an object store, a disk)."""
+"""Folders and small control files on whatever storage the cluster uses (HDFS, an object store, a disk)."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# The data folders that this process has written, each with the folder of its whole write and what is left of that.
+_own_folders: dict[str, tuple[str, set[str]]] = {}
+
 
 def hadoop_path(spark: SparkSession, path: str) -> JavaObject:
     """A path or URL as Hadoop's ``Path``."""
@@ -26,6 +31,31 @@ def size_and_age(spark: SparkSession, file_url: str) -> tuple[int, int]:
     return status.getLen(), status.getModificationTime()
 
 
+def note_own_write(spark: SparkSession, write: str, folders: Iterable[str]) -> None:
+    """Remember that this process made the folder ``write``, with data in ``folders`` at or under it."""
+    path = hadoop_path(spark, write)
+    qualified = _plain(file_system(spark, path).makeQualified(path).toString())
+    remaining = {qualified + folder.removeprefix(write) for folder in folders}
+    _own_folders.update(dict.fromkeys(remaining, (qualified, remaining)))
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> bool:
+    """Remove a data folder, given with its scheme, if and only if this process wrote it. Say whether it did."""
+    folder = _plain(folder)
+    if folder not in _own_folders:
+        return False
+    write, remaining = _own_folders[folder]
+    path = hadoop_path(spark, write if remaining == {folder} else folder)
+    file_system(spark, path).delete(path, True)
+    remaining.remove(folder)
+    del _own_folders[folder]
+    return True
+
+
+def _plain(path: str) -> str:
+    return path.replace(":///", ":/", 1)
+
+
 class Folder:
     """A folder reached through Hadoop's file system interface. It need not exist yet."""
 
@@ -63,5 +93,27 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._entry(name)):
             raise FileExistsError(f"Another writer created {self.path}/{name} first.")
 
+    def move(self, name: str, target: Folder, target_name: str) -> None:
+        """Give a file another place on the same storage. It takes over in one step from a file that is there."""
+        old, new = self._entry(name), target._entry(target_name)
+        self._files.mkdirs(new.getParent())
+        if not self._files.rename(old, new):
+            # HDFS renames onto an existing file only when told to.
+            jvm, option = self._spark._jvm, getattr(self._spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+            options = self._spark.sparkContext._gateway.new_array(option, 1)
+            options[0] = option.OVERWRITE
+            context = getattr(jvm, "org.apache.hadoop.fs.FileContext")
+            context.getFileContext(self._files.getUri(), self._files.getConf()).rename(old, new, options)
+
+    @contextmanager
+    def drafting(self) -> Iterator[Folder]:
+        """A new hidden folder within this one, for files that are not ready. It goes when the block ends."""
+        name = f"_drafts-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._entry(name))
+        try:
+            yield Folder(self._spark, f"{self.path}/{name}/files")
+        finally:
+            self._files.delete(self._entry(name), True)
+
     def _entry(self, name: str) -> JavaObject:
         return hadoop_path(self._spark, f"{self.path}/{name}")

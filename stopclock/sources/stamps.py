@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import hashlib
 import json
-import uuid
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from stopclock.sources.filesystem import size_and_age
+from stopclock.operators.layout import stacked
+from stopclock.sources.tables import InputTable
+
+Stamps = Mapping[str, str]
+"""A stamp for each part of something, such as each day or month, by the part's name."""
 
 
 def stamp_of(*values: object) -> str:
@@ -16,11 +21,17 @@ def stamp_of(*values: object) -> str:
     return hashlib.sha256(json.dumps(values, default=str, sort_keys=True).encode()).hexdigest()[:20]
 
 
-def stamp_of_files(rows: DataFrame) -> str:
-    """A stamp of the name, size and time of change of every file that ``rows`` is read from.
+def digest_of_rows(*columns: str) -> Column:
+    """An aggregate that stamps rows regardless of their order. The digests of parts add up to that of the whole."""
+    # The hash passes over nulls, so it has to be told where they are.
+    return F.sum(F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(38)"))
+
+
+def stamp_of_files(*tables: InputTable) -> str:
+    """A stamp of the path, size and time of change of every file of some tables, hashed on the executors."""
+    return stamp_of(stacked([table.files() for table in tables]).agg(digest_of_rows("file_id")).first()[0])
+
 
-    Rows that come from no file get a new one each time.
-    """
-    spark, files = rows.sparkSession, sorted(rows.inputFiles())
-    details = [size_and_age(spark, file) for file in files]
-    return stamp_of(files, details) if files else uuid.uuid4().hex
+def differing(stamps: Stamps, earlier: Stamps) -> list[str]:
+    """The parts that are new, changed or gone."""
+    return sorted(name for name in {*stamps, *earlier} if stamps.get(name) != earlier.get(name))

@@ -8,9 +8,8 @@ partitioned Parquet or CSV files. A small list of the folders that are current i
     history/write=9b21.../service_date=2025-04-02/part-....parquet
     history/_versions/000000002.json
 
-Readers follow the newest list and so see a change entirely or not at all. Nothing is ever deleted;
-:meth:`StoredTable.superseded_folders` says what a retention policy may remove. A table has one
-writer at a time.
+Readers follow the newest list and so see a change entirely or not at all. No write deletes anything;
+:mod:`stopclock.plans.expiry` deals with the folders that are left over. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ import json
 import logging
 import uuid
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 from urllib.parse import unquote
@@ -29,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopclock.operators.layout import no_rows
-from stopclock.sources.filesystem import Folder
+from stopclock.sources.filesystem import Folder, note_own_write
 from stopclock.sources.schemas import Schema, ddl
 
 log = logging.getLogger(__name__)
@@ -165,14 +164,22 @@ class StoredTable:
         """The partitions that ``rows`` belong to. There are as many as folders, not as rows."""
         return [tuple(values) for values in rows.select(*self.partition_by).distinct().collect()]
 
+    def within(self, rows: DataFrame, partitions: Iterable[Partition]) -> DataFrame:
+        """Those of ``rows`` that belong to one of ``partitions`` of a table that has one partition column."""
+        (column,) = self.partition_by
+        values = [value for (value,) in partitions]
+        listed = F.col(column).cast("string").isin([str(value) for value in values if value is not None])
+        return rows.where(F.coalesce(listed, F.lit(False)) | (F.isnull(column) & F.lit(None in values)))
+
     def overwrite(self, rows: DataFrame, **facts: Any) -> None:
         """Make ``rows`` the table's whole content."""
         self._publish(self.version(), self._write(rows), facts)
 
-    def append(self, rows: DataFrame, **facts: Any) -> None:
-        """Add ``rows`` to the table."""
-        before = self.version()
-        self._publish(before, [*before.folders, *self._write(rows)], facts)
+    def append(self, rows: DataFrame, **facts: Any) -> list[Partition]:
+        """Add ``rows`` to the table, and return the partitions that they fell in."""
+        before, written = self.version(), self._write(rows)
+        self._publish(before, [*before.folders, *written], facts)
+        return [_partition_of(folder) for folder in written]
 
     def replace(self, rows: DataFrame, partitions: Sequence[Partition] = (), **facts: Any) -> list[Partition]:
         """Replace the partitions that ``rows`` fall in, and empty the other given ``partitions``.
@@ -187,13 +194,15 @@ class StoredTable:
         self._publish(before, [*(kept for kept in before.folders if kept not in outdated), *written], facts)
         return filled
 
-    def consolidate(self, still_growing: Iterable[Partition] = ()) -> None:
-        """Rewrite the partitions that appends have left in many pieces, except those still growing."""
+    def consolidate(
+        self, still_growing: Iterable[Partition] = (), thin: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
+        """Rewrite, through ``thin``, the partitions that appends have left in many pieces, except those still growing."""
         current = self.version().folders
         pieces = Counter(map(_partition_of, set(current) - set(_within(current, still_growing))))
         fragmented = [partition for partition, count in pieces.items() if count > MAX_PIECES]
         if fragmented:
-            self.replace(self.read(fragmented))
+            self.replace(thin(self.read(fragmented)))
 
     def superseded_folders(self) -> list[str]:
         """Paths that the current version does not use: replaced data and unfinished writes.
@@ -213,6 +222,7 @@ class StoredTable:
         writer = rows.write.options(**self.file_format.write_options).partitionBy(*self.partition_by)
         writer.save(f"{self.root}/{folder}", self.file_format.source)
         written = Folder(self.spark, self.root).matching(self._folder_pattern(folder))
+        note_own_write(self.spark, f"{self.root}/{folder}", (f"{self.root}/{each}" for each in written))
         for name, content in self.file_format.extra_files.items():
             for each in written:
                 Folder(self.spark, f"{self.root}/{each}").create(name, content)
@@ -236,6 +246,11 @@ class StoredTable:
         return Folder(self.spark, f"{self.root}/_versions")
 
 
+def partition_name(value: object) -> str:
+    """A partition value as text, under which facts can refer to it. The text selects the same partition."""
+    return _SPECIAL_NAMES.get(value, str(value))
+
+
 def _version_file(number: int) -> str:
     return f"{number:09d}.json"
 
@@ -246,6 +261,6 @@ def _partition_of(folder: str) -> Partition:
 
 def _within(folders: Iterable[str], partitions: Iterable[Partition]) -> list[str]:
     """Those of ``folders`` that lie in one of ``partitions``."""
-    wanted = {tuple(_SPECIAL_NAMES.get(value, str(value)) for value in partition) for partition in partitions}
+    wanted = {tuple(map(partition_name, partition)) for partition in partitions}
     depths = {len(partition) for partition in wanted}
     return [folder for folder in folders if any(_partition_of(folder)[:depth] in wanted for depth in depths)]

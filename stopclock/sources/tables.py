@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stopclock.sources.schemas import INPUT_TABLES, ddl
@@ -9,12 +12,48 @@ from stopclock.sources.schemas import INPUT_TABLES, ddl
 # Bounds the work that one failed batch can lose when a stream has a long backlog.
 MAX_BYTES_PER_BATCH = 64 * 1024**3
 
-_ANY_AGE = "36500000d"
+ANY_FILE_AGE = "36500000d"
+
+_FILE_ID = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+_FILE = (f"{_FILE_ID} AS file_id", "_metadata.file_path AS file")
+
+
+@dataclass(frozen=True)
+class InputTable:
+    """The Parquet files or folders that hold an input table, for jobs that have to notice when it changes.
+
+    Each call lists them anew. Take a stamp before reading: a file that arrives in between is then
+    merely worked on twice.
+    """
+
+    spark: SparkSession
+    name: str
+    paths: Sequence[str]
+
+    @classmethod
+    def within(cls, spark: SparkSession, data_dir: str, name: str) -> InputTable:
+        """The table of that name in a folder of input tables."""
+        return cls(spark, name, [f"{data_dir}/{name}.parquet"])
+
+    def read(self) -> DataFrame:
+        """The rows under the table's declared schema."""
+        return self.spark.read.schema(ddl(INPUT_TABLES[self.name])).parquet(*self.paths)
+
+    def files(self) -> DataFrame:
+        """Each ``file`` with a ``file_id`` that changes with its size and time of change. None is opened."""
+        return self.spark.read.load(list(self.paths), "binaryFile").selectExpr(*_FILE)
+
+    def read_by_file(self, file_ids: Collection[int] | None = None) -> DataFrame:
+        """The rows with their ``file`` and ``file_id``. If ids are given, no other file is opened."""
+        rows = self.read()
+        if file_ids is not None:
+            rows = rows.where(f"{_FILE_ID} IN ({', '.join(map(str, file_ids))})" if file_ids else "false")
+        return rows.selectExpr("*", *_FILE)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema."""
-    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+    return InputTable.within(spark, data_dir, name).read()
 
 
 def stream_table(
@@ -26,6 +65,6 @@ def stream_table(
     never forgets a name, and its list of seen files grows with the table's number of files.
     """
     reader = spark.readStream.schema(ddl(INPUT_TABLES[name]))
-    reader = reader.options(maxBytesPerTrigger=max_bytes_per_batch, maxFileAge=_ANY_AGE)
+    reader = reader.options(maxBytesPerTrigger=max_bytes_per_batch, maxFileAge=ANY_FILE_AGE)
     # A file stream refuses the plain path of a single file, but takes a pattern that matches it.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

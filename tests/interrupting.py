@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import count
@@ -30,3 +31,11 @@ def stopped_before(folder_name: str, occurrence: int = 1) -> Iterator[None]:
 def files_under(root: str) -> dict[Path, int]:
     """Every file in a folder with the time of its last change."""
     return {path: path.stat().st_mtime_ns for path in Path(root).rglob("*") if path.is_file()}
+
+
+def spoil(*files: Path) -> None:
+    """Make files unreadable without changing their size or time, so that a job that opens them fails."""
+    for file in files:
+        before = file.stat()
+        file.write_bytes(bytes(before.st_size))
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))

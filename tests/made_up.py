@@ -16,6 +16,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from stopclock.sources.schemas import FEED_NAMES, HEADER_NAMES, INPUT_TABLES
+from stopclock.sources.tables import InputTable
 
 _ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string()}
 
@@ -61,6 +62,11 @@ def deliver(data_dir: Path | str, **tables: Iterable[Mapping]) -> str:
     return str(data_dir)
 
 
+def input_table(spark: SparkSession, folder: Path, name: str, rows: Iterable[Mapping]) -> InputTable:
+    """A new input table somewhere in ``folder``."""
+    return InputTable.within(spark, deliver(folder / uuid.uuid4().hex, **{name: rows}), name)
+
+
 def unix(moment: datetime) -> int:
     return int(moment.replace(tzinfo=timezone.utc).timestamp())
 

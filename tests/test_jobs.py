@@ -20,7 +20,7 @@ from stopclock.plans.warehouse import Warehouse
 from stopclock.sources.tables import read_table
 from tests.comparing import assert_as_defined, assert_same_rows, defined
 from tests.interrupting import files_under, stopped_before
-from tests.made_up import deliver, departure, frame, numbered, response, response_body, route
+from tests.made_up import deliver, departure, frame, input_table, numbered, response, response_body, route
 
 MART_DEFINITIONS = {
     "StopMap": "stop_map",
@@ -225,9 +225,10 @@ def test_a_backfill_resumes_at_its_unfinished_day(spark, awkward_tables, warehou
     assert malformed and len(set(malformed)) == len(malformed)
 
 
-def test_exporting_a_month_again_replaces_only_that_download_and_its_entry(spark, warehouse):
+def test_exporting_a_month_again_replaces_only_that_download_and_its_entry(spark, warehouse, tmp_path):
     def export_rows(rows, months=None):
-        export.export_months(History(warehouse, frame(spark, "departures", rows)), months)
+        export.export_months(History(warehouse, input_table(spark, tmp_path, "departures", rows)), months)
+        export.list_downloads(warehouse)
 
     export_rows([departure("2025-03-31 22:59"), *[departure("2025-03-31 23:00")] * 2])
     others = [departure("2025-03-31 22:59"), departure("2025-04-30 23:00")]
@@ -328,8 +329,9 @@ def test_a_refresh_needs_no_history_once_its_days_are_summarised(spark, awkward_
     assert tallies.folders([(date(2025, 4, 1),)]) == quiet_day
 
 
-def test_a_delivered_day_without_listed_departures_empties_that_day(spark, warehouse):
-    incremental.summarise_history(History(warehouse, frame(spark, "departures", [departure("2025-04-01 12:00")])))
+def test_a_delivered_day_without_listed_departures_empties_that_day(spark, warehouse, tmp_path):
+    seed = input_table(spark, tmp_path, "departures", [departure("2025-04-01 12:00")])
+    incremental.summarise_history(History(warehouse, seed))
     extracts = frame(spark, "daily_extracts", [departure("2025-04-01 12:00", extract_row_id=1, origin_id=2)])
     whitelist = whitelist_lookup(frame(spark, "route_stops", route(1, "Urban 2n", [1])))
     incremental.deliver_days(warehouse, extracts, whitelist)

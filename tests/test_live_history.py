@@ -15,7 +15,7 @@ from stopclock.plans.aggregate import build_marts, mart_table
 from stopclock.plans.live_history import History
 from stopclock.plans.queries import AS_OF_AFTER_POLLS
 from stopclock.plans.warehouse import Warehouse
-from stopclock.sources.tables import read_table
+from stopclock.sources.tables import InputTable
 from tests.comparing import assert_as_defined, assert_same_rows, defined
 from tests.interrupting import files_under
 from tests.made_up import collector_file, deliver, departure, frame, response, response_body, route, tracked_services
@@ -103,9 +103,10 @@ def test_a_night_after_a_replay_leaves_other_days_alone(used, awkward_tables):
     assert_as_defined(ingest.poll_error_table(warehouse).read(), "collect_poll_errors", awkward_tables)
 
 
-def test_marts_from_daily_summaries_equal_a_full_rebuild(spark, used, awkward_tables, warehouse):
-    listings = read_table(spark, awkward_tables, "stop_listings")
-    build_marts(History(warehouse, History(used[0]).read()), listings, AS_OF_AFTER_POLLS)
+def test_marts_from_daily_summaries_equal_a_full_rebuild(spark, used, awkward_tables, warehouse, tmp_path):
+    listings = InputTable.within(spark, awkward_tables, "stop_listings")
+    History(used[0]).read().write.parquet(f"{tmp_path}/departures.parquet")
+    build_marts(open_history(spark, str(tmp_path), warehouse.root), listings, AS_OF_AFTER_POLLS)
     for name in SERVED_MARTS:
         assert_same_rows(mart_table(used[0], name).read(), mart_table(warehouse, name).read())
 
@@ -113,7 +114,7 @@ def test_marts_from_daily_summaries_equal_a_full_rebuild(spark, used, awkward_ta
 def test_daily_summaries_serve_a_moment_in_the_middle_of_a_day(spark, awkward_tables, warehouse):
     history, noon = open_history(spark, awkward_tables, warehouse.root), datetime(2025, 4, 3, 12, 14)
     history.take_over_seed()
-    build_marts(history, read_table(spark, awkward_tables, "stop_listings"), noon, ["SummaryTable"])
+    build_marts(history, InputTable.within(spark, awkward_tables, "stop_listings"), noon, ["SummaryTable"])
     assert_same_rows(mart_table(warehouse, "SummaryTable").read(), kpi_summary(spark, awkward_tables, noon))
 
 

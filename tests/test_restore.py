@@ -9,8 +9,9 @@ import pytest
 from stopclock.cli import main
 from stopclock.marts.queries import kpi_summary
 from stopclock.plans import queries
+from stopclock.plans.export import DOWNLOAD_HEADER
 from stopclock.plans.live_history import History
-from stopclock.plans.restore import DOWNLOAD_HEADER, restore, unrestored_row_table
+from stopclock.plans.restore import restore, unrestored_row_table
 from stopclock.plans.warehouse import Warehouse
 from stopclock.sources.csv_files import read_csv_files
 from stopclock.sources.schemas import DEPARTURE_KEY, DEPARTURES

@@ -7,6 +7,7 @@ import os
 import pytest
 
 from stopclock.sources.stamps import stamp_of_files
+from stopclock.sources.tables import InputTable
 
 
 @pytest.mark.parametrize("n_files", [3, 1001])
@@ -17,7 +18,7 @@ def test_a_file_corrected_under_its_own_name_changes_the_stamp(spark, tmp_path,
         os.utime(file, (changed_at, changed_at))
 
     def stamp() -> str:
-        return stamp_of_files(spark.read.text(str(tmp_path)))
+        return stamp_of_files(InputTable(spark, "departures", [str(tmp_path)]))
 
     for number in range(n_files):
         write(number, "early", 1000)

@@ -9,26 +9,29 @@ from collections.abc import Sequence
 from datetime import date, datetime
 from zoneinfo import ZoneInfo
 
+from stopclock.commands import COMMANDS
 from stopclock.functions.moments import NETWORK_ZONE
 from stopclock.marts.lookbacks import DEFAULT_AS_OF
 from stopclock.plans.import_files import READERS, import_table
-from stopclock.plans.restore import restore
-from stopclock.plans.warehouse import Warehouse
 from stopclock.registry import Query, all_queries
 from stopclock.session import cluster_session, local_session
-from stopclock.sources.tables import read_table
 
 # The options that a command has if its function has a parameter of that name.
 _OPTIONS = {
-    "root": {"help": "warehouse folder whose history is read, and where jobs store results (default: a new one)"},
+    "root": {"help": "warehouse folder whose history is read, and where jobs store results"},
     "as_of": {"type": datetime.fromisoformat, "help": "local moment to look back from (default: 04:30 today)"},
     "days": {"type": date.fromisoformat, "nargs": "+", "help": "days to process (default: all)"},
     "collected": {"action": "store_true", "help": "use the polls that collect_responses stored in the warehouse"},
-    "publish_only": {"action": "store_true", "help": "publish the stored marts as they are, without a night"},
+    "publish_only": {"action": "store_true", "help": "publish what is stored as it is, without a night"},
     "first_day": {"type": date.fromisoformat, "help": "first day to recover"},
     "last_day": {"type": date.fromisoformat, "help": "last day to recover"},
     "months": {"nargs": "+", "help": "months to export, as yyyy_MM (default: all)"},
     "every": {"help": "keep running at this interval, such as '2 minutes' (default: stop once caught up)"},
+    "landing": {"help": "folder in which files of raw answers land"},
+    "last_input": {"action": "store_true", "help": "no more answers will come: close all days once caught up"},
+    "polls": {"help": "folder that has one folder of polls for each day"},
+    "downloads": {"help": "folder of the public downloads"},
+    "grace_hours": {"type": float, "help": "how long ago a folder must have gone out of use (default: 24)"},
 }
 
 
@@ -39,14 +42,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("stopclock").setLevel(logging.INFO)
     spark = local_session(options.local) if options.local else cluster_session()
     if options.command == "import":
-        import_table(spark, options.table, options.source, options.tables)
+        import_table(spark, options.table, options.source, options.data_dir)
         return
-    if options.command == "restore":
-        tracked = read_table(spark, options.tables, "tracked_services")
-        result = restore(Warehouse.at(spark, options.root), options.downloads, tracked)
-    else:
-        query = all_queries()[options.command]
-        result = query(spark, options.tables, **{name: getattr(options, name) for name in _own_parameters(query)})
+    query = (COMMANDS | all_queries())[options.command]
+    result = query(spark, **{name: getattr(options, name) for name in _parameters(query)})
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -54,9 +53,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One command for each query, described by its docstring, and two that take in files."""
+    """One command for each query, those that work on other folders, and ``import``."""
     shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--tables", required=True, help="folder of input tables")
     shared.add_argument("--local", metavar="CORES", help="run on this machine, on so many cores or '*'")
 
     parser = argparse.ArgumentParser(prog="stopclock", description=__doc__)
@@ -64,21 +62,29 @@ def build_parser() -> argparse.ArgumentParser:
     importing = commands.add_parser("import", parents=[shared], help="Add raw files to an input table.")
     importing.add_argument("table", choices=READERS)
     importing.add_argument("source", help="file, folder or pattern to read")
-    restoring = commands.add_parser("restore", parents=[shared], help="Rebuild a history from monthly downloads.")
-    restoring.add_argument("downloads", help="folder of downloaded files")
-    restoring.add_argument("--root", required=True, help="warehouse folder to store the history in")
-    restoring.set_defaults(output=None)
-    for name, query in all_queries().items():
+    _add_parameter(importing, "data_dir", inspect.Parameter.empty)
+    for name, query in (COMMANDS | all_queries()).items():
         command = commands.add_parser(name, parents=[shared], help=query.__doc__, description=query.__doc__)
         command.add_argument("--output", help="new folder for the whole result as Parquet (default: show its start)")
-        for option, default in _own_parameters(query).items():
-            command.add_argument(f"--{option.replace('_', '-')}", default=default, **_OPTIONS[option])
-        command.set_defaults(as_of=_this_morning())
+        for parameter, default in _parameters(query).items():
+            _add_parameter(command, parameter, default)
     return parser
 
 
-def _own_parameters(query: Query) -> dict[str, object]:
-    parameters = list(inspect.signature(query).parameters.values())[2:]
+def _add_parameter(command: argparse.ArgumentParser, name: str, default: object) -> None:
+    """The folder that a command is about comes without a flag, and everything else with one."""
+    required = default is inspect.Parameter.empty
+    if name == "data_dir":
+        command.add_argument("--tables", dest=name, metavar="TABLES", required=True, help="folder of input tables")
+    elif required and name != "root":
+        command.add_argument(name, **_OPTIONS[name])
+    else:
+        default = _this_morning() if name == "as_of" and default else default
+        command.add_argument(f"--{name.replace('_', '-')}", default=default, required=required, **_OPTIONS[name])
+
+
+def _parameters(query: Query) -> dict[str, object]:
+    parameters = list(inspect.signature(query).parameters.values())[1:]
     return {parameter.name: parameter.default for parameter in parameters}
 
 

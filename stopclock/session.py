@@ -1,17 +1,21 @@
 """Spark sessions for the command line and for work on one machine.
 
 The library needs no particular setting: its results do not depend on the session's time zone or
-ANSI mode, and the departure jobs never change the settings of a session that they are given.
+ANSI mode, and the departure jobs leave the settings of a session as they found them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import RLock
 
 from pyspark.sql import SparkSession
 
 APP_NAME = "stopclock"
 
+_changing_settings = RLock()
+
 
 def cluster_session() -> SparkSession:
     """The session as ``spark-submit`` configured it."""
@@ -36,3 +40,20 @@ def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = N
     }
     builder = SparkSession.builder.appName(APP_NAME).master(f"local[{cores}]")
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Settings for the length of a short block. Threads take turns, so that each restores what was really there."""
+    with _changing_settings:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

@@ -50,12 +50,17 @@ def read_stop_list_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_response_log(spark: SparkSession, path: str) -> DataFrame:
-    """Captured answers, one JSON record per line with the body as text, as ``api_responses``.
+    """Files of captured answers, as :func:`parse_response_lines` gives them."""
+    return parse_response_lines(spark.read.text(path))
+
+
+def parse_response_lines(text_files: DataFrame) -> DataFrame:
+    """Lines that each hold one JSON record, with the body as text, as ``api_responses``. They may be a stream.
 
     Each row also has its ``file_path`` and ``raw_line``, and the ``problem`` ``bad_json`` if it is no such record.
     """
     record = read_json_exactly(F.col("raw_line"), f"struct<{ddl(INPUT_TABLES['api_responses'])}>")
-    lines = spark.read.text(path).where("trim(value) <> ''").selectExpr("_metadata.file_path", "value AS raw_line")
+    lines = text_files.where("trim(value) <> ''").selectExpr("_metadata.file_path", "value AS raw_line")
     parsed = lines.withColumn("record", computed_once(record))
     return parsed.selectExpr("file_path", "raw_line", "if(record IS NULL, 'bad_json', NULL) AS problem", "record.*")
 

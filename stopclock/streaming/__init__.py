@@ -1,6 +1,6 @@
 """Collection, compaction and monitoring as Structured Streaming jobs.
 
 Files reach storage up to days late and are delivered twice, and no row may be lost for that, so a
-watermark cannot bound the state. Whatever grows with the data is therefore kept in the output
-table, not in the state store: each batch reads and rewrites only the partitions it touches.
+watermark on poll time cannot bound the state. The output tables are therefore the lasting record.
+The state store remembers only what was read lately, which spares most batches from reading them.
 """

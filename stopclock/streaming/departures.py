@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +14,12 @@ from stopclock.marts.tallies import ON_TIME_LIMITS, departure_tallies, mean_dela
 from stopclock.operators.layout import stacked
 from stopclock.operators.lookup import Lookup
 from stopclock.operators.timetable import with_delay, with_service_date
+from stopclock.plans.live_history import SEEDED, History
 from stopclock.plans.warehouse import HISTORY, Warehouse
 from stopclock.sources.schemas import ESTIMATE, columns_of
-from stopclock.streaming.job import StreamJob, merge_batch, upsert_rows
+from stopclock.streaming.job import StreamJob, upsert_rows
+from stopclock.streaming.state import DEFAULT_MEMORY, ROCKSDB_STATE, without_recent_repeats
+from stopclock.workspace import cached
 
 _WINDOWS = {
     "line": "string",
@@ -60,30 +65,37 @@ class DelayWindows(StreamJob):
 
 
 class FoldHistory(StreamJob):
-    """Folds daily extracts into a history that holds exactly one poll per departure.
+    """Folds daily extracts into the warehouse's history, so that it holds exactly one poll per departure.
 
     Each row keeps the id of the extract row it came from, so ties between polls are settled the
-    same way in whichever batches they arrive.
+    same way in whichever batches they arrive. Rows that come again within ``memory`` stop at the state
+    store. All others are held against their stored day, which is rewritten only if one of them wins.
     """
 
     name = "folded_history"
+    settings = ROCKSDB_STATE
 
-    def __init__(self, warehouse: Warehouse, whitelist: Lookup) -> None:
+    def __init__(self, warehouse: Warehouse, whitelist: Lookup, memory: str = DEFAULT_MEMORY) -> None:
         super().__init__(warehouse)
-        self.whitelist = whitelist
-        self.history = self.table("history", {**HISTORY, "extract_row_id": "bigint"}, ["service_date"])
+        self.whitelist, self.memory = whitelist, memory
+        self.history = replace(warehouse.history, schema={**HISTORY, "extract_row_id": "bigint"})
 
-    def start_from(self, departures: DataFrame) -> None:
-        """Fill the history with earlier departures, unless it has been started already."""
-        if not self.history.version().number:
-            rows = stacked([self.history.read(), with_service_date(self.whitelist.matched(departures))])
-            self.history.overwrite(_one_poll_each(rows))
+    def start_from(self, history: History) -> None:
+        """Reduce the history, seed included, to one whitelisted poll per departure, unless that has been done."""
+        if not self.history.version().facts.get("folded"):
+            rows = stacked([self.history.read([]), with_service_date(self.whitelist.matched(history.read()))])
+            self.history.overwrite(_one_poll_each(rows), folded=True, **SEEDED)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return with_service_date(self.whitelist.matched(stream)).select(*self.history.schema)
+        wanted = with_service_date(self.whitelist.matched(stream)).select(*self.history.schema)
+        return without_recent_repeats(wanted, self.memory)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        merge_batch(self.history, batch, batch_id, _one_poll_each)
+        with cached(batch.withColumn("is_new", F.lit(True))) as new:
+            stored = self.history.read(self.history.partitions_of(new)).withColumn("is_new", F.lit(False))
+            with cached(_one_poll_each(stored.unionByName(new), "is_new")) as merged:
+                if changed := self.history.partitions_of(merged.where("is_new")):
+                    self.history.replace(self.history.within(merged, changed), changed)
 
     def result(self) -> DataFrame:
         """Each planned date's totals in the stored history."""
@@ -100,5 +112,5 @@ class FoldHistory(StreamJob):
         )
 
 
-def _one_poll_each(rows: DataFrame) -> DataFrame:
-    return latest_polls(rows, *map(F.asc_nulls_last, ("extract_row_id", *ESTIMATE, "lines_query_group")))
+def _one_poll_each(rows: DataFrame, *last_resorts: str) -> DataFrame:
+    return latest_polls(rows, *map(F.asc_nulls_last, ("extract_row_id", *ESTIMATE, "lines_query_group", *last_resorts)))

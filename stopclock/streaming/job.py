@@ -1,19 +1,26 @@
-"""What all streaming jobs share: how they start and resume, and three sinks that are safe to replay."""
+"""What all streaming jobs share: how they start and resume, and sinks that are safe to replay."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stopclock.plans.expiry import expire
 from stopclock.plans.warehouse import Warehouse
+from stopclock.session import temporary_settings
 from stopclock.sources.schemas import Schema
 from stopclock.sources.store import Partition, StoredTable
 from stopclock.workspace import cached
 
+# If this is set, a running stream removes the folders that it wrote and has not used for so many hours.
+EXPIRY_SETTING = "spark.stopclock.expireAfterHours"
+EXPIRY_INTERVAL_SECONDS = 3600
+
 
 class StreamJob(ABC):
     """A stream that keeps tables under ``streams/<name>`` in a warehouse up to date.
@@ -24,6 +31,7 @@ class StreamJob(ABC):
 
     name: str
     output_mode = "append"
+    settings: Mapping[str, str] = {}
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
@@ -45,11 +53,16 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
         checkpoint = f"{self.warehouse.root}/streams/{self.name}/_checkpoint"
-        return writer.foreachBatch(self.store).option("checkpointLocation", checkpoint).start()
+        # A stream takes a copy of the session's settings when it starts.
+        with temporary_settings(stream.sparkSession, self.settings):
+            return writer.foreachBatch(self.store).option("checkpointLocation", checkpoint).start()
 
     def run(self, stream: DataFrame, every: str | None = None) -> DataFrame:
         """Like :meth:`start`, but wait for the stream to end and return the result."""
-        self.start(stream, every).awaitTermination()
+        running, grace_hours = self.start(stream, every), self.warehouse.spark.conf.get(EXPIRY_SETTING, None)
+        while not running.awaitTermination(EXPIRY_INTERVAL_SECONDS):
+            if grace_hours:
+                expire(self.warehouse, timedelta(hours=float(grace_hours)))
         return self.result()
 
     def table(self, name: str, schema: Schema, partition_by: Sequence[str]) -> StoredTable:
@@ -67,6 +80,18 @@ def merge_batch(table: StoredTable, batch: DataFrame, batch_id: int, resolve: Ca
         table.replace(resolve(table.read(touched).unionByName(batch.select(*table.schema))), touched, batch=batch_id)
 
 
+def append_changes(table: StoredTable, changes: DataFrame, batch_id: int, resolve: Callable[[DataFrame], DataFrame]) -> None:
+    """Add a batch's changes to a table that is read through ``resolve``, without reading what is stored.
+
+    Once the stream has moved on from a partition, its many appends are resolved into one.
+    """
+    if table.version().facts.get("batch") == batch_id:
+        # The state store commits a batch only when all of its rows have been drawn.
+        changes.write.save(format="noop", mode="append")
+    else:
+        table.consolidate(still_growing=table.append(changes, batch=batch_id), thin=resolve)
+
+
 def upsert_rows(table: StoredTable, rows: DataFrame, key: Sequence[str]) -> None:
     """Store ``rows`` in place of those with the same ``key``."""
     with cached(rows):
@@ -80,11 +105,15 @@ def append_unseen(table: StoredTable, rows: DataFrame, identity: Sequence[str])
     Once the stream has moved on from a partition, its many small appends are merged.
     """
     touched, stored = stored_around(table, rows)
-    seen = stored.select(F.struct(*identity).alias("_seen")).distinct()
-    table.append(rows.join(seen, F.struct(*identity) == F.col("_seen"), "left_anti"))
+    table.append(_without(rows, stored, identity))
     table.consolidate(still_growing=touched)
 
 
+def unseen(table: StoredTable, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """Those of ``rows`` whose ``identity`` columns, nulls being equal, are not stored yet."""
+    return _without(rows, stored_around(table, rows)[1], identity)
+
+
 def stored_around(table: StoredTable, rows: DataFrame) -> tuple[list[Partition], DataFrame]:
     """The partitions that ``rows`` belong to, and the stored rows there that were polled in the same span of time.
 
@@ -98,6 +127,11 @@ def stored_around(table: StoredTable, rows: DataFrame) -> tuple[list[Partition],
     return touched, table.read(touched).where(in_span | polled.isNull())
 
 
+def _without(rows: DataFrame, stored: DataFrame, identity: Sequence[str]) -> DataFrame:
+    seen = stored.select(F.struct(*identity).alias("_seen")).distinct()
+    return rows.join(seen, F.struct(*identity) == F.col("_seen"), "left_anti")
+
+
 def _partitions_to_consult(table: StoredTable, rows: DataFrame) -> list[Partition]:
     """The partitions that ``rows`` belong to. An empty table spares the pass that finds them."""
     return table.partitions_of(rows) if table.version().folders else []

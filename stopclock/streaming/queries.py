@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stopclock.inputs import read_tracked, read_whitelist
+from stopclock.inputs import open_history, read_tracked, read_whitelist
 from stopclock.plans.warehouse import Warehouse
 from stopclock.sources.tables import read_table, stream_table
 from stopclock.streaming.departures import DelayWindows, FoldHistory
@@ -80,6 +80,7 @@ def stream_fold_history(
     spark: SparkSession, data_dir: str, root: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Fold arriving daily extracts into the history, one poll per departure, and total each day."""
-    job = FoldHistory(Warehouse.at(spark, root), read_whitelist(spark, data_dir))
-    job.start_from(read_table(spark, data_dir, "departures"))
+    history = open_history(spark, data_dir, root)
+    job = FoldHistory(history.warehouse, read_whitelist(spark, data_dir))
+    job.start_from(history)
     return job.run(stream_table(spark, data_dir, "daily_extracts"), every)

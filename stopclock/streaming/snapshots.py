@@ -1,7 +1,7 @@
 """Streams over the rows of collectors' files.
 
 A poll lists the next hour's departures, so these tables are partitioned by planned day and hour:
-a batch rewrites a couple of hours, not the whole day.
+a batch touches a couple of hours, not the whole day.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from stopclock.operators.ranking import first_per_key
 from stopclock.operators.timetable import with_delay, with_minute_of_day
 from stopclock.plans.warehouse import Warehouse
 from stopclock.sources.schemas import DEPARTURE_KEY, DEPARTURES, SNAPSHOT, columns_of
-from stopclock.streaming.job import StreamJob, append_unseen, merge_batch
+from stopclock.streaming.job import StreamJob, append_changes, append_unseen, merge_batch
+from stopclock.streaming.state import DEFAULT_MEMORY, ROCKSDB_STATE, with_read_time
 from stopclock.workspace import run_together
 
 # A departure raises an alert once it is shown more than so many minutes late.
@@ -48,39 +49,58 @@ class WantedPollJob(StreamJob):
 
 
 class LatestDepartures(WantedPollJob):
-    """Keeps each departure's most recent estimate. A late, older poll never replaces a newer one."""
+    """Keeps each departure's most recent estimate. A late, older poll never replaces a newer one.
+
+    The state store holds each departure's best poll among those read in the current span of ``memory``,
+    and a batch writes only the departures whose best poll it brought.
+    """
 
     name = "latest_departures"
+    output_mode = "update"
+    settings = ROCKSDB_STATE
 
-    def __init__(self, warehouse: Warehouse, tracked: Lookup) -> None:
+    def __init__(self, warehouse: Warehouse, tracked: Lookup, memory: str = DEFAULT_MEMORY) -> None:
         super().__init__(warehouse, tracked)
+        self.memory = memory
         self.latest = self.table("departures", {**_POLL, **_BY_PLANNED_HOUR}, list(_BY_PLANNED_HOUR))
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        polls = with_read_time(super().prepare(stream), self.memory)
+        # Reversed, the lowest id and the first reading of a poll are the greatest.
+        order = ["query_date_unix AS polled", "~snapshot_id AS id_order", "~unix_micros(read_at) AS read_order"]
+        values = [column for column in self.latest.schema if column not in DEPARTURE_KEY]
+        best = polls.groupBy(*DEPARTURE_KEY, F.window("read_at", self.memory)).agg(
+            F.max(F.struct(*map(F.expr, order), *values)).alias("best"),
+            F.max(F.unix_micros("read_at")).alias("last_read"),
+        )
+        return best.where("~best.read_order = last_read").select(*DEPARTURE_KEY, *(f"best.{name}" for name in values))
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        merge_batch(self.latest, batch, batch_id, _latest)
+        append_changes(self.latest, batch, batch_id, _latest)
 
     def result(self) -> DataFrame:
-        return self.latest.read().select(*_POLL)
+        return _latest(self.latest.read()).select(*_POLL)
 
 
 class SnapshotSlots(WantedPollJob):
     """Compacts continuously.
 
     Every new poll shifts the ranks of the older ones, so the polls between the kept ones stay
-    stored as well. A poll that has fallen behind the last kept rank can never return, and is dropped.
+    stored as well, and are ranked when they are read. A batch writes only its own polls. One that has
+    fallen behind the last kept rank can never return, and is dropped when its hour is consolidated.
     """
 
     name = "snapshot_slots"
 
     def __init__(self, warehouse: Warehouse, tracked: Lookup) -> None:
         super().__init__(warehouse, tracked)
-        self.polls = self.table("polls", {**_POLL, "poll_rank": "int", **_BY_PLANNED_HOUR}, list(_BY_PLANNED_HOUR))
+        self.polls = self.table("polls", {**_POLL, **_BY_PLANNED_HOUR}, list(_BY_PLANNED_HOUR))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        merge_batch(self.polls, batch.withColumn("poll_rank", F.lit(0)), batch_id, recent_polls)
+        append_changes(self.polls, recent_polls(batch), batch_id, recent_polls)
 
     def result(self) -> DataFrame:
-        return kept_polls(self.polls.read()).select("snapshot_id", "poll_rank", *DEPARTURES)
+        return kept_polls(recent_polls(self.polls.read())).select("snapshot_id", "poll_rank", *DEPARTURES)
 
 
 class DayClose(WantedPollJob):

@@ -30,6 +30,7 @@ from stopclock.llm.columns import text_or_empty
 from stopclock.llm.warc_records import Stretch, record_bytes, salvage, sha1_base32
 from stopclock.operators.layout import dealt_out
 from stopclock.operators.lookup import Lookup
+from stopclock.sources.filesystem import file_system, hadoop_path
 from stopclock.workspace import materialize
 
 MAX_RECORD_BYTES = 1024**3
@@ -85,7 +86,10 @@ def write_archives(pages: DataFrame, folder: str, layout: ArchiveLayout = Archiv
     eligible = named.where(F.length("payload") >= layout.min_revisit_bytes)
     groups = eligible.groupBy("sha1").agg(F.min(order)["name"].alias("original"), F.count("*").alias("pages"))
     originals = Lookup.of_computed(groups.where("pages > 1").drop("pages"), ["sha1"])
-    write = partial(_write_files, prefix=f"{folder.rstrip('/')}/pages-{uuid.uuid4().hex[:12]}", layout=layout)
+    # Without a scheme, tasks would take the folder for one on their own disks.
+    prefix = hadoop_path(pages.sparkSession, f"{folder}/pages-{uuid.uuid4().hex[:12]}")
+    qualified = file_system(pages.sparkSession, prefix).makeQualified(prefix).toString()
+    write = partial(_write_files, prefix=qualified, layout=layout)
     return materialize(originals.join(named, "left").mapInArrow(write, from_arrow_schema(_FILES)))
 
 
@@ -100,22 +104,22 @@ def read_archives(files: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES) ->
 
     All rows have ``path``, ``offset`` and ``length``. A gap has a ``problem``, the first check that
     failed in it, and nothing else. A record has ``record_type``, ``record_id``, ``refers_to_record``,
-    ``url``, ``date``, ``page_id``, ``payload_digest`` (base32 SHA-1) and ``payload``. A record or
-    gzip member of more than ``max_record_bytes`` is a gap too. Null paths are skipped, a repeated
-    path is read once, and an empty file gives no row.
+    ``url``, ``date``, ``page_id``, ``payload_digest`` (base32 SHA-1) and ``payload``. A file or gzip
+    member may be of any size, but a single record of over ``max_record_bytes`` is a gap. Null paths
+    are skipped, a repeated path is read once, and an empty file gives no row.
     """
     paths = dealt_out(files.select("path").dropna(), "path").distinct()
     read = paths.mapInArrow(partial(_read_files, max_record_bytes=max_record_bytes), from_arrow_schema(_STRETCHES))
     return read.withColumn("page_id", F.col("page_id").try_cast("bigint"))
 
 
-def index_archives(files: DataFrame) -> DataFrame:
+def index_archives(files: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
     """The rows of :func:`read_archives` with ``payload_bytes`` for the payload, and with revisits resolved.
 
     A revisit takes its size from its response, whose page id is in ``refers_to``. Both are null if
     that response was lost.
     """
-    read = read_archives(files)
+    read = read_archives(files, max_record_bytes)
     index = materialize(read.withColumn("payload_bytes", F.length("payload").cast("bigint")).drop("payload"))
     revisits = index.where(_is_revisit())
     wanted = revisits.select(F.col("refers_to_record").alias("record_id")).distinct()

@@ -6,13 +6,19 @@ import base64
 import hashlib
 import io
 import re
+import sys
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial
+from itertools import chain, islice
 from typing import BinaryIO, NamedTuple
 
 MAX_HEADER_BYTES = 1024**2
 READ_BYTES = 16 * 1024
 
+# What zlib unpacks in the call that meets damage is lost, so a damaged member is unpacked in small steps.
+_CAREFUL_BYTES = 256
+
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP_FORMAT = 31
@@ -21,10 +27,15 @@ _VERSION_BYTES = len(b"WARC/1.1\r\n")
 _POSSIBLE_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
 _FIELD = re.compile(r"([\w!#$%&'*+.^`|~-]+):(.*)", re.DOTALL)
 _SINGLE_FIELDS = ("warc-type", "warc-record-id", "content-length")
+_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 
 
 class Damage(Exception):
-    """A check has failed. The message says which."""
+    """A check has failed. The message says which. Up to ``salvaged_to``, the file has been made use of all the same."""
+
+    def __init__(self, problem: str, salvaged_to: int = 0) -> None:
+        super().__init__(problem)
+        self.salvaged_to = salvaged_to
 
 
 class Record(NamedTuple):
@@ -59,30 +70,43 @@ def salvage(file: BinaryIO, max_record_bytes: int) -> Iterator[Stretch]:
     """The records and gaps of a file of gzip members, plain records or both. They cover every byte.
 
     After a failed check, reading goes on at the next gzip header or version line from which all
-    checks pass. Records that share a member share its offset and length, and its fate.
+    checks pass. The same holds within a gzip member, which may be of any size; its records and gaps
+    share its offset and length. A member that is cut or corrupt is a gap. If it held several records,
+    those that their own digests vouch for come before that gap, with a length of 0.
     """
     size = file.seek(0, io.SEEK_END)
+    return _scan(file, partial(_stretches_at, size=size, limit=max_record_bytes))
+
+
+def _scan(source: BinaryIO, stretches_at: Callable[[BinaryIO, int], Iterator[Stretch]]) -> Iterator[Stretch]:
     offset, gap = 0, None
-    while offset < size:
+    while _peek(source, offset, 1):
         try:
-            records = _records_at(file, offset, max_record_bytes)
+            for stretch in stretches_at(source, offset):
+                if gap:
+                    yield gap._replace(length=stretch.offset - gap.offset)
+                offset, gap = stretch.offset + stretch.length, None
+                yield stretch
         except Damage as damage:
             gap = gap or Stretch(offset, 0, None, str(damage))
-            offset = _next_possible_start(file, offset + 1)
-            continue
-        if gap:
-            yield gap._replace(length=offset - gap.offset)
-        end = file.tell()
-        yield from (Stretch(offset, end - offset, record, None) for record in records)
-        offset, gap = end, None
+            offset = _next_possible_start(source, max(offset + 1, damage.salvaged_to))
     if gap:
-        yield gap._replace(length=size - gap.offset)
+        yield gap._replace(length=offset - gap.offset)
+
+
+def _peek(source: BinaryIO, offset: int, count: int) -> bytes:
+    """The bytes at an offset, at which the source is left. Nothing before it will be read again."""
+    if isinstance(source, _Member):
+        source.forget_before(offset)
+    source.seek(offset)
+    data = source.read(count)
+    source.seek(offset)
+    return data
 
 
 def _next_possible_start(file: BinaryIO, offset: int) -> int:
     while True:
-        file.seek(offset)
-        data = file.read(READ_BYTES + _VERSION_BYTES)
+        data = _peek(file, offset, READ_BYTES + _VERSION_BYTES)
         if found := _POSSIBLE_START.search(data):
             return offset + found.start()
         if len(data) <= READ_BYTES:
@@ -90,37 +114,101 @@ def _next_possible_start(file: BinaryIO, offset: int) -> int:
         offset += READ_BYTES
 
 
-def _records_at(file: BinaryIO, offset: int, limit: int) -> list[Record]:
-    """The plain record, or the records of the gzip member, at an offset. The file is left at their end."""
-    file.seek(offset)
-    compressed = file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
-    file.seek(offset)
-    if not compressed:
-        return [_read_record(file, limit)]
-    content = _inflate_member(file, limit)
-    member, records = io.BytesIO(content), []
-    while not records or member.tell() < len(content):
-        records.append(_read_record(member, limit))
-    return records
-
-
-def _inflate_member(file: BinaryIO, limit: int) -> bytes:
-    inflater, content = zlib.decompressobj(_GZIP_FORMAT), bytearray()
-    while not inflater.eof:
-        data = file.read(READ_BYTES)
-        if not data:
-            raise Damage("truncated")
-        try:
-            content += inflater.decompress(data, limit + 1 - len(content))
-        except zlib.error as error:
-            raise Damage("bad_gzip_member") from error
-        if len(content) > limit:
-            raise Damage("oversized")
-    file.seek(-len(inflater.unused_data), io.SEEK_CUR)
-    return bytes(content)
+def _stretches_at(file: BinaryIO, offset: int, size: int, limit: int) -> Iterator[Stretch]:
+    """The plain record at an offset, or what the gzip member there holds."""
+    if _peek(file, offset, len(_GZIP_MAGIC)) != _GZIP_MAGIC:
+        return _plain_record_at(file, offset, size, limit)
+    records_at, trial = partial(_plain_record_at, size=sys.maxsize, limit=limit), _Member(file, offset)
+    # Only its end tells a member's length and whether it is sound. A large one is therefore unpacked twice.
+    start = trial.read(MAX_HEADER_BYTES)
+    trial.forget_before(sys.maxsize)
+    if trial.problem:
+        return _vouched_for(file, offset, _scan(_Member(file, offset, _CAREFUL_BYTES), records_at), trial.problem)
+    if not start:
+        raise Damage("no_version_line")
+    content = io.BytesIO(start) if len(start) < MAX_HEADER_BYTES else _Member(file, offset)
+    return (inner._replace(offset=offset, length=trial.consumed - offset) for inner in _scan(content, records_at))
+
 
+def _plain_record_at(source: BinaryIO, offset: int, size: int, limit: int) -> Iterator[Stretch]:
+    record = _read_record(source, size, limit)
+    yield Stretch(offset, source.tell() - offset, record, None)
 
-def _read_record(source: BinaryIO, limit: int) -> Record:
+
+def _vouched_for(file: BinaryIO, offset: int, contents: Iterator[Stretch], problem: str) -> Iterator[Stretch]:
+    """The records of a damaged member that have a digest of their own, and then the damage."""
+    first, salvaged = list(islice(contents, 3)), _Member(file, offset)
+    if sum(inner.problem != "no_version_line" for inner in first) > 1:
+        for inner in chain(first, contents):
+            if inner.record and _has_checked_digest(inner.record.fields):
+                salvaged.forget_before(inner.offset + 1)
+                yield inner._replace(offset=offset, length=0)
+    raise Damage(problem, salvaged.consumed)
+
+
+def _has_checked_digest(fields: Mapping[str, str]) -> bool:
+    of_payload = fields.get("warc-payload-digest", "") if fields["warc-type"] != "revisit" else ""
+    return fields.get("warc-block-digest", of_payload).lower().partition(":")[0] in _ALGORITHMS
+
+
+class _Member:
+    """The content of the gzip member at an offset, as a file that ends where unpacking does.
+
+    ``consumed`` is how far the outer file has been unpacked, and ``problem`` what stopped that early.
+    """
+
+    def __init__(self, file: BinaryIO, offset: int, step: int = READ_BYTES) -> None:
+        self.consumed, self.problem = offset, None
+        self._file, self._step, self._inflater = file, step, zlib.decompressobj(_GZIP_FORMAT)
+        self._held, self._held_from, self._position = bytearray(), 0, 0
+
+    def tell(self) -> int:
+        return self._position
+
+    def seek(self, position: int) -> None:
+        self._position = position
+
+    def read(self, count: int) -> bytes:
+        start = self._position - self._held_from
+        while len(self._held) < start + count and self._unpack(self._step):
+            pass
+        data = bytes(self._held[start : start + count])
+        self._position += len(data)
+        return data
+
+    def readline(self, most: int) -> bytes:
+        start = self._position - self._held_from
+        while (end := self._held.find(b"\n", start)) < 0 and len(self._held) < start + most and self._unpack(self._step):
+            pass
+        return self.read(most if end < 0 else min(most, end + 1 - start))
+
+    def forget_before(self, position: int) -> None:
+        """Unpack up to a position, and let go of everything before it."""
+        while True:
+            dropped = min(position - self._held_from, len(self._held))
+            del self._held[:dropped]
+            self._held_from += dropped
+            if self._held_from == position or not self._unpack(min(self._step, position - self._held_from)):
+                return
+
+    def _unpack(self, most: int) -> bool:
+        if self._inflater.eof or self.problem:
+            return False
+        self._file.seek(self.consumed)
+        data = self._file.read(self._step)
+        try:
+            unpacked = self._inflater.decompress(data, most)
+        except zlib.error:
+            self.problem = "bad_gzip_member"
+            return False
+        self._held += unpacked
+        self.consumed += len(data) - len(self._inflater.unused_data or self._inflater.unconsumed_tail)
+        if not data and not unpacked:
+            self.problem = "truncated"
+        return True
+
+
+def _read_record(source: BinaryIO, size: int, limit: int) -> Record:
     if not _VERSION_LINE.fullmatch(source.read(_VERSION_BYTES)):
         raise Damage("no_version_line")
     fields = _read_fields(source)
@@ -132,7 +220,7 @@ def _read_record(source: BinaryIO, limit: int) -> Record:
 
     # The end is looked at first, so that a wrong length does not make the reader load a large block.
     start = source.tell()
-    source.seek(min(start + length, source.seek(0, io.SEEK_END)))
+    source.seek(min(start + length, size))
     if (ending := source.read(len(_BLANK_LINE))) != _BLANK_LINE:
         raise Damage("truncated" if len(ending) < len(_BLANK_LINE) else "bad_length")
     source.seek(start)
@@ -168,7 +256,7 @@ def _read_fields(source: BinaryIO) -> dict[str, str]:
 def _check_digest(labelled: str | None, data: bytes, problem: str) -> None:
     """A digest that is absent, or of an unusual algorithm, is not checked."""
     algorithm, _, stated = (labelled or "").lower().partition(":")
-    if algorithm in ("md5", "sha1", "sha256", "sha512"):
+    if algorithm in _ALGORITHMS:
         actual = hashlib.new(algorithm, data).digest()
         if stated.rstrip("=") not in (base64.b32encode(actual).decode().lower().rstrip("="), actual.hex()):
             raise Damage(problem)

@@ -6,6 +6,7 @@ import base64
 import gzip
 import hashlib
 import io
+import tracemalloc
 from pathlib import Path
 
 import pytest
@@ -74,6 +75,27 @@ def test_sound_files_of_any_layout_have_no_gaps():
     assert len(salvaged(nested)) == 1
 
 
+def test_a_file_gzipped_as_one_stream_is_read_in_little_memory():
+    payloads = [b"%d" % number * 1000 for number in range(8000)]
+    one_stream = gzip.compress(b"junk".join(b"".join(map(record, half)) for half in (payloads[:99], payloads[99:])), 1)
+    assert salvaged(one_stream) == [*payloads[:99], "no_version_line", *payloads[99:]]
+    tracemalloc.start()
+    count = sum(1 for _ in salvage(io.BytesIO(one_stream), 10_000))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert count == 8001 and peak < sum(map(len, payloads)) / 5
+
+
+@pytest.mark.parametrize("level", [0, 6])
+def test_a_cut_stream_yields_each_record_that_its_digest_vouches_for_once(level):
+    payloads = [prose(seed, 60).encode() for seed in range(200)]
+    unvouched = record(b"unchecked").replace(b"WARC-Block-Digest", b"Note")
+    cut = gzip.compress(unvouched + b"".join(map(record, payloads)), level)[:-20]
+    assert salvaged(cut) == [*payloads[:-1], "truncated"]
+    *before, gap, after = salvaged(cut + gzip.compress(record(b"after")))
+    assert (before, after) == (payloads[:-1], b"after") and isinstance(gap, str)
+
+
 @pytest.mark.parametrize("layout", [warc.ArchiveLayout(), SMALL_PLAIN_FILES])
 def test_pages_come_back_with_revisits_resolved(spark, tmp_path, layout):
     htmls = dict.fromkeys([7, 3, 9, None], "sämé")
@@ -94,7 +116,9 @@ def test_pages_come_back_with_revisits_resolved(spark, tmp_path, layout):
 
 def test_a_damaged_archive_yields_its_later_records_and_its_gap(spark, tmp_path):
     pages = pages_of(spark, [(1, "u", "lost"), (2, "u", "kept"), (3, "u", "lost")]).coalesce(1)
-    archive = Path(warc.write_archives(pages, str(tmp_path)).first().path)
+    scheme, _, written = warc.write_archives(pages, str(tmp_path)).first().path.partition(":")
+    archive = Path(written)
+    assert scheme == "file", "tasks have to be told which storage is meant"
     assert gzip.decompress(archive.read_bytes()).count(b"WARC/1.1\r\n") == 3
     archive.write_bytes(archive.read_bytes()[:40] + archive.read_bytes()[60:])
 

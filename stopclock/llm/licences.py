@@ -11,13 +11,16 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from stopclock.functions.evaluation import computed_once
 from stopclock.llm.columns import joinable, let, text_or_empty
-from stopclock.llm.licence_templates import default_templates
+from stopclock.llm.licence_templates import RESERVED, default_templates
 from stopclock.operators.layout import dealt_out, stacked
 from stopclock.operators.lookup import Lookup
 from stopclock.workspace import materialize
@@ -29,7 +32,20 @@ UNRECOGNISED = "NOASSERTION"
 # Cosines are rounded, so a bound has to miss the threshold by more than rounding can add.
 _BOUND_MARGIN = 1e-6
 
-_LICENCE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/]*|\.(txt|md|rst|html|lesser|lib|mit|bsd|apache))?$"
+# A dot in such a name starts a version number or the ending of a document, never that of source code.
+_LICENCE_FILE = (
+    r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*(\.\d[^/.]*)*)?(\.(txt|md|rst|html|lesser|lib|mit|bsd|apache))?$"
+)
+
+# What tells similar wordings apart: the names of families, their variants, and version numbers.
+_FAMILY = r"\b(?:apache|mozilla|mit|isc|bsd)\b"
+_VARIANT = r"\b(?:affero|lesser|library(?= general)|nc|nd|sa|noncommercial|noderivatives|sharealike)\b"
+_VERSION = r"(?<=version |v)\d(?:\.\d)?\b|(?<![\d.])\d(?:\.\d\b|(?= clause))"
+
+_SPDX_TERM = r"\(*[\w.+-]*[\w+]\)*"
+_SPDX_LINE = rf"SPDX-License-Identifier:[ \t]*({_SPDX_TERM}(?: (?:OR|AND|WITH) {_SPDX_TERM})*+)"
+_SOME_NOTICE = r"(?i)\blicen[cs]ed under\b|\b(?:released|distributed) under\b[^\n]{0,80}\blicen[cs]e\b"
+_POINTER = r"\b(?i:see|in|under)\W+(?:(?i:the|file)\W+){0,2}(?:LICEN[CS]E|COPYING)\b"
 _SENTENCE_END = r"\n|[.!?] "
 # A line without words or digits ends a paragraph, also within a comment. Only an empty line ends a header.
 _PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*\n"
@@ -53,6 +69,11 @@ def scan_licences(
     the licence that sorts first. A licence file that matches nothing is ``NOASSERTION``, and is
     inherited as such. Licence files in one directory are joined by ``AND``.
 
+    A notice that resembles a template but names another family, variant or version is ``NOASSERTION``
+    too, and so is one like "licensed under" that resembles none. An SPDX expression stands as it is
+    written, without a cosine unless a template has it. A file that names no known licence and points
+    to a licence file inherits, if it can.
+
     A null text is empty, and a null repository is a repository like any other. A row without a path
     neither inherits nor passes on. Repeated rows each get their result. Other columns are ignored.
     """
@@ -69,6 +90,9 @@ def scan_licences(
             joinable(F.col("repository")).alias("tree"),
             F.regexp_replace(F.array_join(parts, "/"), "[^/]*+$", "").alias("directory"),
             passages.alias("passages"),
+            F.nullif(F.regexp_extract("text", _SPDX_LINE, 1), F.lit("")).alias("expression"),
+            _mentions(_SOME_NOTICE, "under", "UNDER").alias("has_notice"),
+            _mentions(_POINTER, "LICEN", "COPYING").alias("has_pointer"),
         )
     )
     # Notices are mostly copies of a few texts, so each distinct list of passages is compared once.
@@ -78,10 +102,13 @@ def scan_licences(
     notices = _best_matches(texts, rarities, postings, unseen_rarity, min_cosine)
     matched = Lookup.of_computed(notices, ["text_id"]).join(suspects.drop("passages"), "left").drop("text_id")
     scanned = stacked([matched, listed.where(~has_passages).drop("passages")])
-    unrecognised = F.when(F.col("path").rlike(_LICENCE_FILE), UNRECOGNISED)
-    own = scanned.withColumn("licence", F.coalesce("licence", unrecognised))
+    is_licence_file = text_or_empty("path").rlike(_LICENCE_FILE)
+    stated = F.coalesce("expression", "licence", F.when(is_licence_file | F.col("has_notice"), UNRECOGNISED))
+    by_template = (stated == F.col("licence")) & (stated != UNRECOGNISED)
+    own = scanned.withColumns({"licence": stated, "cosine": F.when(by_template, F.col("cosine"))})
 
-    has_own = F.col("licence").isNotNull()
+    defers = F.col("licence").isin(RESERVED, UNRECOGNISED) & F.col("has_pointer") & ~is_licence_file
+    has_own = F.col("licence").isNotNull() & ~(defers & F.col("inherited").isNotNull())
     origin = F.when(has_own, "own").when(F.col("inherited").isNotNull(), "inherited").otherwise("none")
     return (
         _nearest_licence_files(own)
@@ -90,7 +117,7 @@ def scan_licences(
             "doc_id",
             "repository",
             "path",
-            F.coalesce("licence", "inherited").alias("licence"),
+            F.when(has_own, F.col("licence")).otherwise(F.col("inherited")).alias("licence"),
             F.when(has_own, F.col("cosine")).otherwise(F.col("inherited_cosine")).alias("cosine"),
             origin.alias("origin"),
             F.when(has_own, F.col("path")).otherwise(F.col("licence_file")).alias("declared_in"),
@@ -98,6 +125,25 @@ def scan_licences(
     )
 
 
+def _mentions(pattern: str, *cues: str) -> Column:
+    """Whether ``text`` matches a pattern that has one of ``cues``, which are far quicker to search for."""
+    text = text_or_empty()
+    return reduce(or_, map(text.contains, cues)) & text.rlike(pattern)
+
+
+def _edition(text: Column) -> Column:
+    """The ``variants`` that a text names, and its ``marks``: families and versions, with 2.0 as 2."""
+
+    def found_in(plain: Column) -> Column:
+        marks = F.regexp_extract_all(plain, F.lit(f"{_FAMILY}|{_VERSION}"), 0)
+        return F.struct(
+            F.array_distinct(F.transform(marks, lambda mark: F.replace(mark, F.lit(".0")))).alias("marks"),
+            F.sort_array(F.array_distinct(F.regexp_extract_all(plain, F.lit(_VARIANT), 0))).alias("variants"),
+        )
+
+    return let(F.regexp_replace(F.lower(text), "[^a-z0-9.]+", " "), found_in)
+
+
 def _possible_notices(text: Column, index: Sequence[Row], unseen_rarity: float, least: float) -> Column:
     """The distinct passages of a text, without those whose cosine to every template must be under ``least``."""
     needed, vocabulary = _needed_words(index, least), sorted({row.term for row in index})
@@ -175,17 +221,20 @@ def _best_matches(
     """``licence`` and ``cosine`` for each ``text_id`` that has a notice among its ``passages``."""
     # All later groups lie within one text, so this is the only shuffle while the templates can be broadcast.
     numbered = dealt_out(texts, "text_id").select("text_id", F.posexplode("passages").alias("passage", "text"))
-    terms = rarities.join(_term_frequencies(numbered, "text_id", "passage"), "left")
+    described = numbered.withColumn("own", computed_once(_edition(F.col("text"))))
+    terms = rarities.join(_term_frequencies(described, "text_id", "passage", "own"), "left")
     weight = F.col("frequency") * F.coalesce("rarity", F.lit(unseen_rarity))
     length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("text_id", "passage")))
-    vectors = terms.select("text_id", "passage", "term", weight.alias("weight"), length.alias("length"))
+    vectors = terms.select("text_id", "passage", "own", "term", weight.alias("weight"), length.alias("length"))
 
-    products = postings.join(vectors).groupBy("text_id", "passage", "length", "template", "licence")
+    agrees = F.expr("own.variants = edition.variants AND size(array_except(edition.marks, own.marks)) = 0")
+    licence = F.when(agrees, F.col("licence")).otherwise(UNRECOGNISED).alias("licence")
+    products = postings.join(vectors).groupBy("text_id", "passage", "length", "template", licence)
     scored = products.agg(F.sum(F.col("weight") * F.col("share")).alias("evidence"))
     cosine, evidence = F.round(F.col("evidence") / F.col("length"), 9), F.round("evidence", 9)
     match = F.struct(cosine.alias("cosine"), evidence.alias("evidence"), "licence")
     close = scored.where(cosine >= min_cosine).groupBy("text_id", "passage")
-    nearest = close.agg(F.min_by(match, F.struct(-cosine, "licence")).alias("match"))
+    nearest = close.agg(F.min_by(match, F.struct(F.col("licence") == UNRECOGNISED, -cosine, "licence")).alias("match"))
     decisive = F.min_by("match", F.struct(-F.col("match.evidence"), "match.licence", -F.col("match.cosine")))
     return nearest.groupBy("text_id").agg(decisive.alias("match")).select("text_id", "match.licence", "match.cosine")
 
@@ -196,10 +245,11 @@ def _template_index(texts: DataFrame, templates: Sequence[tuple[str, str]]) -> t
     schema = pa.schema({"template": pa.int32(), "licence": pa.string(), "text": pa.string()})
     wordings = texts.sparkSession.createDataFrame(pa.Table.from_pylist(rows, schema)).coalesce(1)
     rarity = 1 + F.log((1 + len(templates)) / (1 + F.count("*").over(Window.partitionBy("term"))))
-    terms = _term_frequencies(wordings, "template", "licence").withColumn("rarity", rarity)
+    described = wordings.withColumn("edition", _edition(F.col("text")))
+    terms = _term_frequencies(described, "template", "licence", "edition").withColumn("rarity", rarity)
     weight = F.col("frequency") * F.col("rarity")
     share = weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy("template")))
-    index = Lookup.of_computed(terms.select("term", "rarity", "template", "licence", share.alias("share")), ["term"])
+    index = Lookup.of_computed(terms.withColumn("share", share).drop("frequency"), ["term"])
     rarities = Lookup(index.table.select("term", "rarity").distinct(), index.keys, index.size_in_bytes)
     return rarities, index
 

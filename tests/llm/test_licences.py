@@ -118,5 +118,47 @@ def test_skipping_passages_loses_no_match(spark, monkeypatch, min_cosine):
     assert sum(row.origin == "own" for row in bounded) >= len(default_templates())
 
 
+def test_no_licence_is_taken_for_another_or_inherited_past_a_notice(spark):
+    files = [
+        ("LICENSE", MIT, "MIT"),
+        ("src/license_check.py", "import os", "MIT"),
+        ("src/main.py", "", "MIT"),
+        ("doc/LICENSE-2.0.txt", TEXTS["Apache-2.0"][0], "Apache-2.0"),
+        ("doc/guide.md", "", "Apache-2.0"),
+        ("first.c", GPL_HEADER.replace("version 2", "version 1"), UNRECOGNISED),
+        ("library.c", GPL_HEADER.replace("GNU General", "GNU Library\n * General"), UNRECOGNISED),
+        ("old.c", TEXTS["Apache-2.0"][1].replace("Apache", "Mozilla Public").replace("2.0", "1.1"), UNRECOGNISED),
+        ("either.rs", "// SPDX-License-Identifier: MIT OR Apache-2.0\n", "MIT OR Apache-2.0"),
+        ("call.h", "/* SPDX-License-Identifier: GPL-2.0 WITH Linux-syscall-note */", "GPL-2.0 WITH Linux-syscall-note"),
+        ("server.js", "SPDX-License-Identifier: SSPL-1.0.", "SSPL-1.0"),
+        ("photo.txt", "Licensed under CC BY-NC 3.0.", UNRECOGNISED),
+        ("pointer.go", "// All rights reserved.\n// The terms can be found in the\n// LICENSE file.", "MIT"),
+        ("closed.go", "// All rights reserved.", RESERVED),
+    ]
+    result = scanned(spark, [("r", path, text) for path, text, _ in files])
+    assert_same_rows(result.select("path", "licence"), [(path, licence) for path, _, licence in files])
+
+
+def test_inheritance_equals_walking_up_random_trees_with_repeated_rows_and_null_ids(spark):
+    chance, texts = random.Random(6), {MIT: "MIT", GPL_HEADER: "GPL-2.0", "": None, None: None}
+    folders = (chance.choices(["a/", "b/", "ab/"], k=chance.randrange(5)) for _ in range(300))
+    names = ["LICENSE", "COPYING.md", "license_a.c", *["x.c"] * 9]
+    files = [(chance.choice(["r", "s", None]), "".join(at) + chance.choice(names), chance.choice([*texts])) for at in folders]
+    declared = {}
+    for repository, path, text in files:
+        if path.endswith(tuple(names[:2])):
+            declared.setdefault((repository, *path.split("/")[:-1]), set()).add(texts[text] or UNRECOGNISED)
+
+    def governing(repository: str | None, path: str, text: str | None) -> str | None:
+        if texts[text] or path.endswith(tuple(names[:2])):
+            return texts[text] or UNRECOGNISED
+        above = ((repository, *path.split("/")[:depth]) for depth in reversed(range(path.count("/") + 1)))
+        return next((" AND ".join(sorted(declared[folder])) for folder in above if folder in declared), None)
+
+    rows = [(None, *file) for file in files * 2]
+    result = scan_licences(table(spark, rows, doc_id="int64", repository="string", path="string", text="string"))
+    assert_same_rows(result.select("repository", "path", "licence"), [(*row[1:3], governing(*row[1:])) for row in rows])
+
+
 def test_no_files(spark):
     assert scanned(spark, []).isEmpty()

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from stopclock.llm.batches import Ragged, ranges
 from stopclock.llm.hashing import span_hashes
 from stopclock.llm.packs import meet_in_shards
-from stopclock.llm.scratch import settle
+from stopclock.llm.scratch import settle, small_arrow_batches
 from stopclock.llm.skew import shuffle_partitions
 from stopclock.llm.tokens import SPACE, Tokens, blocks, byte_spans, terminated_text
 from stopclock.operators.layout import stacked
@@ -36,7 +36,7 @@ WORD_SEPARATORS = b" \t"
 UNDETERMINED = "und"
 
 # The text that a task counts at a time, and the share of the corpus that one shard stands for.
-BLOCK_BYTES = 6 * 1024**2
+BLOCK_BYTES = 4 * 1024**2
 
 # A pair is crowded if it starts more of a block's distinct grams than this, and than half a shard's fair share.
 MIN_CROWD = 16
@@ -66,7 +66,8 @@ class PhraseGraph:
         """
         if longest < 2:
             raise ValueError("An edge needs at least two words.")
-        counts = settle(_flows(documents, longest, min_count))
+        with small_arrow_batches(documents.sparkSession):
+            counts = settle(_flows(documents, longest, min_count))
         edges, size = counts.where(F.col("n_words") == longest), F.col("n_words")
         nodes = settle(_with_sole_edges(counts.where(size == longest - 1), edges, longest))
         unary = F.isnotnull("arriving") & F.isnotnull("leaving")
@@ -227,6 +228,7 @@ def _sum_shard(records: pa.Table, longest: int, shards: int, min_count: int) ->
         incomplete = (size < 2) | (grams.pairs % shards != shard) | np.isin(grams.pairs, crowded)
         kept = np.flatnonzero(grams.weights >= np.where(incomplete, 1, min_count))
         counted.append(grams.rows(kept, grams.weights[kept]))
+        pa.default_memory_pool().release_unused()
     return pa.concat_tables(counted)
 
 

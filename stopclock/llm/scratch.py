@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +12,9 @@ from stopclock.workspace import materialize, new_folder
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# A task holds several copies of a batch, in the JVM and in Python. Spark's default is 64 MB.
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 1024**2
+
 
 @contextmanager
 def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
@@ -33,17 +36,24 @@ def settle(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
-@contextmanager
-def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
-    """Within the block, Spark drops a query's shuffle files when it ends, not at some later garbage collection.
+def prompt_shuffle_cleanup(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, Spark drops a query's shuffle files when it ends, not at some later garbage collection."""
+    return _unless_chosen(spark, SHUFFLE_CLEANUP_SETTING, "true")
+
 
-    A session that has the setting already keeps its own choice.
-    """
-    if spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is not None:
+def small_arrow_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, texts reach Python a few megabytes at a time."""
+    return _unless_chosen(spark, ARROW_BATCH_SETTING, str(ARROW_BATCH_BYTES))
+
+
+@contextmanager
+def _unless_chosen(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """A setting for the length of a block. A session that has it already keeps its own choice."""
+    if spark.conf.get(setting, None) is not None:
         yield
         return
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    spark.conf.set(setting, value)
     try:
         yield
     finally:
-        spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
+        spark.conf.unset(setting)

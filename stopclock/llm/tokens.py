@@ -30,8 +30,11 @@ def blocks(batches: Iterable[pa.RecordBatch], text_bytes: int) -> Iterator[pa.Re
         if size >= text_bytes:
             block, parts, size = pa.concat_batches(parts), [], 0
             yield block
+            pa.default_memory_pool().release_unused()
     if parts:
         yield pa.concat_batches(parts)
+    # Arrow would keep the memory of freed arrays, also while the worker lies idle.
+    pa.default_memory_pool().release_unused()
 
 
 def byte_spans(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Array:

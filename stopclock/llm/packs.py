@@ -22,15 +22,16 @@ _PACKS = "address bigint, pack binary"
 
 
 def packed(records: pa.Table) -> bytes:
-    """A table as compressed bytes."""
+    """A table as compressed bytes. Its rows are sorted by their texts, so that shared beginnings are stored once."""
     texts = [field.name for field in records.schema if field.type in (pa.binary(), pa.large_binary())]
     sink = pa.BufferOutputStream()
     pq.write_table(
-        records,
+        records.sort_by([(name, "ascending") for name in texts]) if texts else records,
         sink,
         compression="zstd",
+        compression_level=4,
         use_dictionary=[name for name in records.column_names if name not in texts],
-        column_encoding=dict.fromkeys(texts, "DELTA_LENGTH_BYTE_ARRAY"),
+        column_encoding=dict.fromkeys(texts, "DELTA_BYTE_ARRAY"),
         write_statistics=False,
         store_schema=False,
     )

@@ -3,7 +3,9 @@
 WITH latest_polls AS (
     SELECT * FROM timed_departures
     WHERE hour(planned_at) >= 5
-    QUALIFY query_date_unix = max(query_date_unix) OVER (PARTITION BY origin_id, service_name, destination_name, planned_at)
+    QUALIFY query_date_unix = max(query_date_unix) OVER (
+        PARTITION BY origin_id, service_name, destination_name, planned_at
+    )
 ), outcomes AS (
     SELECT origin_id, service_name, destination_name, planned_at,
            bool_and(ran) AS ran, coalesce(max(actual_at), planned_at) AS left_at

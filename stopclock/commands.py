@@ -32,7 +32,9 @@ def follow_answers(
     return job.follow(LandingFolder(spark, landing), every, last_input)
 
 
-def run_days(spark: SparkSession, data_dir: str, polls: str, root: str, days: Sequence[date] | None = None) -> DataFrame:
+def run_days(
+    spark: SparkSession, data_dir: str, polls: str, root: str, days: Sequence[date] | None = None
+) -> DataFrame:
     """Run each day's night on its own folder of polls, unless the folder is as it was the last time."""
     folders = day_runs.PollFolders(spark, polls)
     lookups = read_tracked(spark, data_dir), read_whitelist(spark, data_dir)

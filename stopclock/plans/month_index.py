@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.functions.moments import local_date
@@ -40,12 +40,7 @@ class MonthIndex:
         entries = history.warehouse.table("downloads/month_index", _ENTRIES)
         stamps, seen = history.day_stamps(), entries.version().facts.get("days", {})
         if changed := differing(stamps, seen):
-            rows = with_service_date(history.read([(day,) for day in changed] if seen else None))
-            day = F.coalesce(F.col("service_date").cast("string"), F.lit(partition_name(None)))
-            by_month = rows.groupBy("service_date", F.trunc(local_date(F.col("query_date_unix")), "month").alias("first"))
-            fresh = by_month.agg(digest_of_rows(*DEPARTURES).alias("digest")).select(
-                day.alias("day"), month_label(F.col("first").cast("string")).alias("file_month"), "digest"
-            )
+            fresh = _entries_of(history.read([(day,) for day in changed] if seen else None))
             entries.overwrite(entries.read().where(~F.col("day").isin(changed)).unionByName(fresh), days=stamps)
         return cls(entries)
 
@@ -58,3 +53,10 @@ class MonthIndex:
         """The history days with a row that was polled in one of ``months``."""
         days = self.entries.read().where(F.col("file_month").isin(*months)).select("day").distinct()
         return [tuple(day) for day in days.collect()]
+
+
+def _entries_of(departures: DataFrame) -> DataFrame:
+    month = F.trunc(local_date(F.col("query_date_unix")), "month").alias("month")
+    digests = with_service_date(departures).groupBy("service_date", month).agg(digest_of_rows(*DEPARTURES).alias("sum"))
+    day = F.coalesce(F.col("service_date").cast("string"), F.lit(partition_name(None)))
+    return digests.select(day, month_label(F.col("month").cast("string")), "sum").toDF(*_ENTRIES)

@@ -197,9 +197,13 @@ def download_sizes(
 
 
 def publish_download_folder(
-    spark: SparkSession, data_dir: str, root: str | None = None, downloads: str | None = None, publish_only: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    downloads: str | None = None,
+    publish_only: bool = False,
 ) -> DataFrame:
-    """Bring the public download folder up to date, merge the waiting extracts, and republish the months that changed."""
+    """Publish the download folder, merge the waiting extracts, and publish again the months that changed."""
     history, stop_listings = open_history(spark, data_dir, root), InputTable.within(spark, data_dir, "stop_listings")
     downloads = downloads or f"{history.warehouse.root}/public"
     if not publish_only:

@@ -87,9 +87,10 @@ def _headers(first_lines: DataFrame, names: Mapping[str, Sequence[str]], optiona
 
 
 def _with_broken_records_joined(lines: DataFrame) -> DataFrame:
-    """One row for each sound record of several lines, under its first line's number, and all other lines as they are."""
+    """One row for each sound record of several lines, under its first line's number, and one for each other line."""
     covered = F.explode(F.sequence("first_no", "last_no")).alias("line_no")
     members = Lookup.of_computed(record_spans(lines).select("file_path", "first_no", covered), _LINE)
     text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
-    records = members.join(lines).groupBy("file_path", "first_no", "ends_in_cr", "width", "places").agg(text.alias("line"))
-    return members.unmatched(lines).unionByName(records.withColumnRenamed("first_no", "line_no"))
+    by_record = members.join(lines).groupBy("file_path", "first_no", "ends_in_cr", "width", "places")
+    records = by_record.agg(text.alias("line")).withColumnRenamed("first_no", "line_no")
+    return members.unmatched(lines).unionByName(records)

@@ -197,7 +197,7 @@ class StoredTable:
     def consolidate(
         self, still_growing: Iterable[Partition] = (), thin: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> None:
-        """Rewrite, through ``thin``, the partitions that appends have left in many pieces, except those still growing."""
+        """Rewrite, through ``thin``, the partitions that appends left in many pieces, except those still growing."""
         current = self.version().folders
         pieces = Counter(map(_partition_of, set(current) - set(_within(current, still_growing))))
         fragmented = [partition for partition, count in pieces.items() if count > MAX_PIECES]

@@ -80,7 +80,9 @@ def merge_batch(table: StoredTable, batch: DataFrame, batch_id: int, resolve: Ca
         table.replace(resolve(table.read(touched).unionByName(batch.select(*table.schema))), touched, batch=batch_id)
 
 
-def append_changes(table: StoredTable, changes: DataFrame, batch_id: int, resolve: Callable[[DataFrame], DataFrame]) -> None:
+def append_changes(
+    table: StoredTable, changes: DataFrame, batch_id: int, resolve: Callable[[DataFrame], DataFrame]
+) -> None:
     """Add a batch's changes to a table that is read through ``resolve``, without reading what is stored.
 
     Once the stream has moved on from a partition, its many appends are resolved into one.

@@ -10,6 +10,7 @@ from fractions import Fraction
 import pytest
 
 from stopclock.analysis import queries
+from stopclock.analysis.cancellations import waits_after_cancellations
 from stopclock.analysis.clipping import clipped_means
 from stopclock.analysis.journeys import journey_calls
 from stopclock.marts.tallies import departure_tallies
@@ -167,3 +168,25 @@ def test_journeys_of_the_sample_are_long_and_carry_their_delay(spark, sample_tab
     assert calls.sort_values("call_no").groupby("journey_id").planned_at.is_monotonic_increasing.all()
     assert (calls.journey_calls >= 6).mean() > 0.95
     assert calls.delay_change.abs().median() <= 1
+
+
+def test_the_wait_after_a_cancellation_ends_with_whichever_bus_of_that_day_leaves_first(spark):
+    def cancelled(planned: str, **other) -> dict:
+        return departure(f"2025-04-01 {planned}", is_cancelled="True", **other)
+
+    rows = [
+        *[cancelled("12:00"), departure("2025-04-01 12:00", 1)] * 2,
+        departure("2025-04-01 11:50", 14, service_name="Urban 5p"),
+        departure("2025-04-01 12:02", destination_name="Elsewhere"),
+        cancelled("13:00"),
+        departure("2025-04-01 13:00", None, service_name="Urban 5p"),
+        cancelled("14:00", query_date_unix=0),
+        departure("2025-04-01 14:00"),
+        cancelled("23:50"),
+        departure("2025-04-01 23:40", 25),
+        cancelled("23:50", origin_id=2),
+        departure("2025-04-02 05:00", origin_id=2),
+    ]
+    waits = waits_after_cancellations(frame(spark, "departures", rows))
+    expected = [(1, 12, 4), (1, 13, 0), (1, 23, 15), (2, 23, None)]
+    assert_same_rows(waits.selectExpr("origin_id", "hour(planned_at)", "wait_minutes"), expected)

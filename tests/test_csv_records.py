@@ -47,8 +47,8 @@ def test_a_record_may_span_any_number_of_lines_and_many_splits(spark, tmp_path):
     (tmp_path / "a.csv.bz2").write_bytes(bz2.compress(text.encode(), compresslevel=1))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "100k"}):
         records = read_csv_files(spark, str(tmp_path), NAMES).select("line_no", "problem", "n", "text")
-    expected = [(2, "bad_fields", None, None), (3, None, "1", "a"), (4, None, "2", long_field), (70_004, None, "3", "\n")]
-    assert_same_rows(records, expected)
+    sound = [(3, None, "1", "a"), (4, None, "2", long_field), (70_004, None, "3", "\n")]
+    assert_same_rows(records, [(2, "bad_fields", None, None), *sound])
 
 
 def test_a_running_sum_is_carried_over_slices_and_gaps(spark):

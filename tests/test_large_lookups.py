@@ -50,5 +50,5 @@ def test_a_stream_is_filtered_too(spark, tmp_path):
     with settings(spark, NO_BROADCAST):
         unmatched = Lookup.of_keys(spark.range(3, 200), ["id"]).unmatched(stream)
     writer = unmatched.writeStream.foreachBatch(lambda batch, _: found.extend(batch.collect()))
-    writer.option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start().awaitTermination()
+    writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
     assert_same_rows(found, [(0,), (1,), (2,)])

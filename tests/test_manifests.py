@@ -81,7 +81,8 @@ def test_only_days_that_gained_files_are_redone(spark, network, warehouse, tmp_p
 
     folders, closing = PollFolders(spark, str(tmp_path / "polls")), unix(datetime(2025, 4, 6, 3))
     same, revised, dayless = (departure(f"2025-04-05 {hour}:00", landed_unix=closing - 1) for hour in (10, 11, 12))
-    deliver_polls(0, same, revised, dayless | {"file_path": "2025/04/20250431/2_5/a.csv"}, departure("2025-04-06 10:00"))
+    dayless["file_path"] = "2025/04/20250431/2_5/a.csv"
+    deliver_polls(0, same, revised, dayless, departure("2025-04-06 10:00"))
     assert_same_rows(run(), [(FIFTH, 2, 0, True, 2, 0, 2, 0), (SIXTH, 1, 0, True, 1, 0, 1, 0)])
     quiet_day = [table.folders([(SIXTH,)]) for table in (warehouse.history, warehouse.compacted_days)]
 

@@ -51,7 +51,7 @@ def test_a_batch_writes_only_the_departures_that_it_changes(spark, network, ware
 
 
 @pytest.mark.parametrize("name", ["stream_latest_departures", "stream_snapshot_slots"])
-def test_late_polls_count_after_state_is_forgotten_and_hours_are_consolidated(spark, network, warehouse, monkeypatch, name):
+def test_late_polls_count_after_state_is_forgotten_and_hours_are_merged(spark, network, warehouse, monkeypatch, name):
     monkeypatch.setattr(store, "MAX_PIECES", 1)
     tracked = read_tracked(spark, network)
     job = SnapshotSlots(warehouse, tracked) if "slots" in name else LatestDepartures(warehouse, tracked, NO_MEMORY)

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.llm.columns import text_or_empty
-from stopclock.llm.scratch import settle, temporary_table
+from stopclock.llm.scratch import settle, small_arrow_batches, temporary_table
 from stopclock.llm.tokens import Tokens, blocks, terminated_text
 from stopclock.operators.layout import stacked
 from stopclock.operators.lookup import Lookup
@@ -31,7 +31,7 @@ from stopclock.operators.lookup import Lookup
 # A term is a run of ASCII letters and of characters beyond ASCII.
 TERM_SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalpha())
 
-BLOCK_BYTES = 12 * 1024**2
+BLOCK_BYTES = 8 * 1024**2
 
 
 def label(column: str) -> Column:
@@ -50,7 +50,7 @@ def frequent_terms(documents: DataFrame, min_documents: int = 30, first_width: i
         "lang string, term binary, first_at int, n_documents bigint, occurrences bigint",
     )
     complete = []
-    with ExitStack() as stored:
+    with small_arrow_batches(documents.sparkSession), ExitStack() as stored:
         for level in count():
             with stored.pop_all():
                 tallies = stored.enter_context(temporary_table(tallies))

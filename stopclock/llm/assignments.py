@@ -11,7 +11,8 @@ _TYPE = r"(?::[ \t]*(?:&?str|[Ss]tring|bytes|Final(?:\[\w+\])?)[ \t]*(?==))?"
 
 # A bare, quoted or subscripted name and its operator, or the opening tag of an element that holds only text.
 _TARGET = re.compile(
-    rf"""(?<![\w.-])(?P<name>{_NAME})(?![\w.-])(?:["']\]?)?[ \t]*{_TYPE}(?P<operator>:=|=>|\+=|=(?!=)|:(?![:/]))[ \t]*"""
+    rf"""(?<![\w.-])(?P<name>{_NAME})(?![\w.-])(?:["']\]?)?[ \t]*{_TYPE}"""
+    r"(?P<operator>:=|=>|\+=|=(?!=)|:(?![:/]))[ \t]*"
     rf"|<(?P<element>{_NAME})>(?=(?P<content>[^<]+)</)"
 )
 _QUOTED = re.compile(r"""[rbfu]{0,2}(?P<quote>"{3}|'{3})(?P<value>.*?)(?P=quote)""", re.DOTALL)

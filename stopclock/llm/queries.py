@@ -101,5 +101,5 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each source of each language: its distance from every other source, and the 50 terms that it most overuses."""
+    """Each source's distance from the other sources of its language, and the 50 terms that it most overuses."""
     return audit_sources(read_documents(spark, data_dir))

@@ -10,9 +10,12 @@ WITH texts AS (
     SELECT lang, term FROM (SELECT lang, unnest(list_distinct(terms)) AS term FROM texts)
     GROUP BY ALL HAVING count(*) >= 30
 ), used AS (
-    SELECT lang, source, term, count(*) AS times FROM (SELECT lang, source, unnest(terms) AS term FROM texts) GROUP BY ALL
+    SELECT lang, source, term, count(*) AS times
+    FROM (SELECT lang, source, unnest(terms) AS term FROM texts)
+    GROUP BY ALL
 ), counts AS (
-    SELECT lang, source, term, coalesce(times, 0)::HUGEINT AS times, count(*) OVER (PARTITION BY lang, source) AS n_terms
+    SELECT lang, source, term, coalesce(times, 0)::HUGEINT AS times,
+           count(*) OVER (PARTITION BY lang, source) AS n_terms
     FROM (SELECT DISTINCT lang, source FROM texts) JOIN kept USING (lang) LEFT JOIN used USING (lang, source, term)
 ), shares AS (
     SELECT lang, source, term, times,

@@ -29,6 +29,7 @@ WITH pieces AS (
 ), absorbed AS (
     SELECT lang, part AS phrase FROM counted_parts WHERE 100 * a >= 80 * f
 )
-SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
 FROM weakest_cuts ANTI JOIN absorbed USING (lang, phrase) JOIN totals USING (lang)
 QUALIFY rank <= 2000

@@ -178,8 +178,9 @@ class _Member:
 
     def readline(self, most: int) -> bytes:
         start = self._position - self._held_from
-        while (end := self._held.find(b"\n", start)) < 0 and len(self._held) < start + most and self._unpack(self._step):
-            pass
+        while (end := self._held.find(b"\n", start)) < 0 and len(self._held) < start + most:
+            if not self._unpack(self._step):
+                break
         return self.read(most if end < 0 else min(most, end + 1 - start))
 
     def forget_before(self, position: int) -> None:

@@ -36,10 +36,12 @@ def audited(rows: list[tuple], min_documents: int, top_terms: int) -> list[tuple
         return {term: 1 + 10**9 * count // sum(smoothed.values()) for term, count in smoothed.items()}
 
     for lang, sources in counts.items():
-        p, q = {name: shares(lang, own) for name, own in sources.items()}, shares(lang, sum(sources.values(), Counter()))
+        p = {name: shares(lang, own) for name, own in sources.items()}
+        q = shares(lang, sum(sources.values(), Counter()))
         for source, own in p.items():
             pairs = [(-sum(abs(own[term] - p[other][term]) for term in q), other) for other in p if other != source]
-            terms = [(q[term] - own[term], term.decode()) for term in q if sources[source][term] and own[term] > q[term]]
+            overused = (term for term in q if sources[source][term] and own[term] > q[term])
+            terms = [(q[term] - own[term], term.decode()) for term in overused]
             for part, ranked in (("pair", sorted(pairs)), ("term", sorted(terms)[:top_terms])):
                 result += [(lang, source, part, item, -value, rank) for rank, (value, item) in enumerate(ranked, 1)]
     return result

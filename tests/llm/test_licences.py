@@ -143,7 +143,8 @@ def test_inheritance_equals_walking_up_random_trees_with_repeated_rows_and_null_
     chance, texts = random.Random(6), {MIT: "MIT", GPL_HEADER: "GPL-2.0", "": None, None: None}
     folders = (chance.choices(["a/", "b/", "ab/"], k=chance.randrange(5)) for _ in range(300))
     names = ["LICENSE", "COPYING.md", "license_a.c", *["x.c"] * 9]
-    files = [(chance.choice(["r", "s", None]), "".join(at) + chance.choice(names), chance.choice([*texts])) for at in folders]
+    paths = ["".join(folder) + chance.choice(names) for folder in folders]
+    files = [(chance.choice(["r", "s", None]), path, chance.choice([*texts])) for path in paths]
     declared = {}
     for repository, path, text in files:
         if path.endswith(tuple(names[:2])):

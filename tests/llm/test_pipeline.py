@@ -5,7 +5,10 @@ from __future__ import annotations
 import hashlib
 from collections import Counter
 
+import tiktoken
+
 import corpus_pipeline
+from stopclock.llm import bpe
 from stopclock.llm.scratch import settle
 from tests.llm.made_up import corpus, edited, odd_documents, prose, table
 
@@ -34,6 +37,9 @@ def test_every_stage_takes_effect(spark, tmp_path):
     copies = {(doc_id, hashlib.sha256(text.encode()).hexdigest()): 2 - doc_id % 2 for doc_id, text in expected.items()}
     assert Counter((row.doc_id, row.decoded_sha256) for row in result) == copies
     assert all(row.n_tokens == len(row.token_ids) > 300 for row in result)
+    ranks = bpe.Vocabulary.read().ranks
+    encoding = tiktoken.Encoding("", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    assert all(row.token_ids == encoding.encode_ordinary(expected[row.doc_id]) for row in result)
 
 
 def test_each_stage_takes_odd_rows_and_keeps_their_columns(spark, tmp_path):

@@ -58,7 +58,8 @@ def test_literals_are_scored_by_the_names_that_they_reach(spans_by_text, text):
 
 def test_base_matches_equal_plain_matching_and_all_stay(spark, small_tables, tmp_path):
     chance = random.Random(2)
-    bits = ["Token", "API_KEY", "ſecret", "to\N{KELVIN SIGN}en", "passwd", "=", ": ", " ", '"', "AKIA", "0" * 8, "𝄞", "ab1"]
+    bits = ["Token", "API_KEY", "ſecret", "to\N{KELVIN SIGN}en", "passwd", "=", ": ", " ", '"']
+    bits += ["AKIA", "0" * 8, "𝄞", "ab1"]
     noise = ["".join(chance.choices(bits, [1] * 10 + [6, 1, 1], k=150)) for _ in range(300)]
     documents = [*documents_in(small_tables), *odd_documents(), *enumerate(noise)]
     pq.write_table(pa.table(dict(zip(["doc_id", "text"], zip(*documents)))), tmp_path / "documents.parquet")

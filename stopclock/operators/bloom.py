@@ -16,6 +16,9 @@ from stopclock.workspace import materialize
 MAX_FILTER_BYTES = 32 * 1024**2
 KEYS_PER_WORD = 4
 
+# With so many keys in each word, a filter passes over half of the absent ones and is not worth its cost.
+_MOST_KEYS_PER_WORD = 32
+
 _BITS_SET_PER_KEY = 4
 _WORDS_PER_PAGE = 64
 
@@ -27,6 +30,11 @@ class BloomFilter:
     words: DataFrame
     n_words: int
 
+    @staticmethod
+    def can_hold(n_keys: int) -> bool:
+        """Whether a filter of the greatest size would still rule out many absent keys."""
+        return n_keys <= _MOST_KEYS_PER_WORD * MAX_FILTER_BYTES // 8
+
     @classmethod
     def of(cls, rows: DataFrame, hash_column: str, n_keys: int) -> BloomFilter:
         """The filter of a column of about ``n_keys`` distinct hashes. It is stored, and so built only once."""

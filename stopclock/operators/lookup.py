@@ -76,15 +76,19 @@ class Lookup:
         limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
         if self.size_in_bytes <= limit:
             return rows.join(F.broadcast(self.table), list(self.keys), how)
-        hashed, might_match = self._hashed(rows), all_present(*self.keys) & self._filter.might_contain("_key_hash")
+        hashed = self._hashed(rows)
+        if self._filter is None:
+            return self._shuffled_join(hashed, how)
+        might_match = all_present(*self.keys) & self._filter.might_contain("_key_hash")
         joined = self._shuffled_join(hashed.where(might_match), how)
         if how in ("inner", "left_semi"):
             return joined
         return joined.unionByName(hashed.where(~might_match).drop("_key_hash"), allowMissingColumns=True)
 
     @cached_property
-    def _filter(self) -> BloomFilter:
-        return BloomFilter.of(self._hashed(self.table), "_key_hash", self.table.count())
+    def _filter(self) -> BloomFilter | None:
+        n_keys = self.table.count()
+        return BloomFilter.of(self._hashed(self.table), "_key_hash", n_keys) if BloomFilter.can_hold(n_keys) else None
 
     def _hashed(self, rows: DataFrame) -> DataFrame:
         typed_keys = (F.col(key).try_cast(self.table.schema[key].dataType) for key in self.keys)

@@ -7,6 +7,7 @@ import csv
 import io
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -15,6 +16,7 @@ from stopclock.inputs import open_history
 from stopclock.operators.timetable import with_service_date
 from stopclock.plans import export, queries
 from stopclock.plans.download_folder import STOP_FILE, STOP_HEADER, WITHDRAWN, published_table
+from stopclock.sources.filesystem import Folder
 from stopclock.sources.stamps import differing
 from tests.comparing import assert_as_defined, assert_same_rows
 from tests.interrupting import files_under, spoil, stopped_before
@@ -95,3 +97,12 @@ def test_the_public_folder_holds_ready_files_that_restore_the_history(spark, net
     january.rename(tmp_path / "mislaid")
     assert publish(publish_only=True).where("action = 'rewritten'").first().file_name == january.name
     assert january.read_bytes() == (tmp_path / "mislaid").read_bytes()
+
+
+def test_a_file_is_replaced_also_on_storage_that_refuses_a_plain_rename(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    for name in ("old", "new"):
+        folder.create(name, name)
+    folder._files = Mock(wraps=folder._files, rename=Mock(return_value=False))
+    folder.move("new", folder, "old")
+    assert folder.read("old") == "new" and not folder.has("new")

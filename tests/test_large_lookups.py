@@ -44,6 +44,14 @@ def test_only_likely_matches_are_shuffled_and_only_hot_keys_are_copied(spark, mo
     assert 5166 <= shuffled_rows < 5300 and shuffled_entries == 1000 + SALTS - 1
 
 
+def test_a_lookup_that_would_fill_the_filter_goes_without_one(spark, monkeypatch):
+    monkeypatch.setattr(bloom, "MAX_FILTER_BYTES", 512)
+    monkeypatch.delattr(BloomFilter, "of")
+    rows = spark.range(-2, 4000).selectExpr("nullif(id, 7) AS id")
+    with settings(spark, NO_BROADCAST):
+        assert_same_rows(Lookup.of_keys(spark.range(5000), ["id"]).unmatched(rows), [(-2,), (-1,), (None,)])
+
+
 def test_a_stream_is_filtered_too(spark, tmp_path):
     spark.range(100).write.parquet(str(tmp_path / "rows"))
     stream, found = spark.readStream.schema("id bigint").parquet(str(tmp_path / "rows")), []

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from stopclock.llm.classifier import QualityClassifier, Training, hashed_features
+from stopclock.llm.queries import quality_scores
 from tests.comparing import assert_same_rows
 from tests.llm.made_up import corpus, odd_documents, prose, table
 
@@ -58,3 +60,11 @@ def test_without_examples_every_score_is_one_half(spark):
     model = QualityClassifier.train(corpus(spark, []), labels_of(spark, []))
     assert_same_rows(model.score(corpus(spark, [(1, None)])), [(1, 0.5)])
     assert model.score(corpus(spark, [])).isEmpty()
+
+
+def test_held_out_labels_teach_nothing_and_one_half_predicts_one(spark, tmp_path):
+    held_out = {number: zlib.crc32(str(number).encode()) % 3 == 1 for number in range(-10, 20)}
+    corpus(spark, [(number, prose(number, 30)) for number in held_out]).write.parquet(f"{tmp_path}/documents.parquet")
+    labels = table(spark, [(number, 0) for number in held_out if held_out[number]], doc_id="int64", quality="int32")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    assert_same_rows(quality_scores(spark, str(tmp_path)), [(*row, 0.5, 1) for row in held_out.items()])

@@ -24,15 +24,15 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.parquet as pq
-from pyspark import SparkFiles
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from stopclock.llm.batches import Ragged, changes, ranges
 from stopclock.llm.columns import constant, let, text_or_empty
-from stopclock.llm.scratch import settle, temporary_table
+from stopclock.llm.packs import packed, unpacked
+from stopclock.llm.scratch import ARROW_BATCH_BYTES, ARROW_BATCH_SETTING, temporary_table
 
 # How the public 50k byte-level vocabularies cut a text into words before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -42,16 +42,13 @@ MAX_VOCABULARY_SIZE = 2_000_000
 # The fold is quadratic in a word's length, so a longer word is merged with a heap before it.
 MAX_FOLDED_BYTES = 512
 
-# Every executor gets the lexicon. Its words and their ids take about 35 MB, and never more than 130.
+# The lexicon is broadcast. Its words and their ids take about 12 MB packed, and never more than 130 unpacked.
 LEXICON_SAMPLE_BYTES = 100 * 1024**2
 MAX_LEXICON_WORDS = 1_000_000
 MAX_LEXICON_WORD_BYTES = 24
 
 WORDS_PER_BLOCK = 4_000_000
 
-# Two Python steps run in each task, and each holds several copies of a batch. Spark's default is 64 MB.
-ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 1024**2
-
 _WORDS_PER_ROW = 1 << 16
 _BUCKET_STRIDE = 1021
 # A row carries either some distinct words, from number ``first_word`` on, or some texts as word numbers.
@@ -98,8 +95,8 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, sample_bytes: int = LEX
     A word that is a piece is one token. In any other, the adjacent pair whose bytes have the lowest
     rank is merged, the leftmost among equals, until no pair has a rank. A null or empty text has no
     ids, and texts and words may be of any length. Rows are handled one by one, so repeated rows and
-    null ids stay. Other columns are ignored. ``documents`` is read up to three times: for its size,
-    for about ``sample_bytes`` of text if it has over twice as many, and for the result.
+    null ids stay. Other columns are ignored. ``documents`` is read three times: for its size, for the
+    lexicon's sample of about ``sample_bytes`` of text at most, and for the result.
 
     The result is lazy, so a session that has not chosen a size for Arrow batches is left with a small one.
     """
@@ -107,11 +104,9 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, sample_bytes: int = LEX
     settings.set(ARROW_BATCH_SETTING, settings.get(ARROW_BATCH_SETTING, None) or ARROW_BATCH_BYTES)
     texts = documents.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     words = F.regexp_extract_all("text", F.lit(_for_java(vocabulary.pattern)), 0)
-    corpus_bytes, lexicon_file = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0, None
-    if corpus_bytes > 2 * sample_bytes:
-        sampled = texts.sample(sample_bytes / corpus_bytes, seed=0).select(F.explode(words).alias("word"))
-        lexicon_file = _share_lexicon(sampled, vocabulary)
-    return _encode_words(texts.select("doc_id", words.alias("words")), vocabulary, lexicon_file)
+    corpus_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    sampled = texts.sample(min(1.0, sample_bytes / corpus_bytes), seed=0).select(F.explode(words).alias("word"))
+    return _encode_words(texts.select("doc_id", words.alias("words")), vocabulary, _lexicon(sampled, vocabulary))
 
 
 def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -129,22 +124,24 @@ def spell(token_ids: Column | str, pieces: Sequence[bytes]) -> Column:
     return F.array_join(F.transform(token_ids, lambda token: F.get(by_id, token)), "").cast("binary")
 
 
-def _share_lexicon(sampled: DataFrame, vocabulary: Vocabulary) -> str:
-    """Encode the distinct words of a sample into a file that Spark copies to every executor, and return its name."""
+def _lexicon(sampled: DataFrame, vocabulary: Vocabulary) -> Broadcast[list[bytes]]:
+    """The distinct words of a sample with their ids, as packs that Spark sends once to each executor."""
     common = sampled.where(F.octet_length("word") <= MAX_LEXICON_WORD_BYTES).distinct().limit(MAX_LEXICON_WORDS)
     context = sampled.sparkSession.sparkContext
     singly = common.repartition(context.defaultParallelism).selectExpr("0L AS doc_id", "array(word) AS words")
     # Spark describes a plan anew after each shuffle, so those with large literals are kept free of shuffles.
     with temporary_table(singly) as words, temporary_table(_encode_words(words, vocabulary, None)) as encoded:
         entries = encoded.select(decode("token_ids", vocabulary).alias("word"), "token_ids")
-        (file,) = settle(entries.coalesce(1)).inputFiles()
-    context.addFile(file)
-    return file.rpartition("/")[2]
+        return context.broadcast([bytes(row.pack) for row in entries.mapInArrow(_in_packs, "pack binary").collect()])
+
+
+def _in_packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (pa.record_batch({"pack": [packed(pa.table(batch))]}) for batch in batches)
 
 
-def _encode_words(split: DataFrame, vocabulary: Vocabulary, lexicon_file: str | None) -> DataFrame:
+def _encode_words(split: DataFrame, vocabulary: Vocabulary, common: Broadcast[list[bytes]] | None) -> DataFrame:
     """``doc_id`` and ``token_ids`` for rows of ``doc_id`` and ``words``."""
-    number = partial(_number_words, ranks=vocabulary.ranks, lexicon_file=lexicon_file)
+    number = partial(_number_words, ranks=vocabulary.ranks, common=common)
 
     def merge_all(rank_map: Column) -> Column:
         return F.transform("words", lambda word: _fold_merges(word, rank_map, vocabulary.size))
@@ -207,7 +204,7 @@ def _fold_merges(word: Column, rank_map: Column, size: int) -> Column:
 
 
 def _number_words(
-    batches: Iterator[pa.RecordBatch], ranks: Mapping[bytes, int], lexicon_file: str | None
+    batches: Iterator[pa.RecordBatch], ranks: Mapping[bytes, int], common: Broadcast[list[bytes]] | None
 ) -> Iterator[pa.RecordBatch]:
     """For each block, rows of its distinct words, those that are merged already first, and then rows of its texts."""
 
@@ -218,9 +215,8 @@ def _number_words(
 
     piece_ids = pa.array(([rank] for rank in ranks.values()), pa.list_(pa.int32()))
     lexicon = pa.table({"word": list(ranks), "token_ids": piece_ids})
-    if lexicon_file:
-        common = pq.ParquetFile(SparkFiles.get(lexicon_file)).read(use_threads=False)
-        lexicon = pa.concat_tables([lexicon, common.cast(lexicon.schema)])
+    if common and common.value:
+        lexicon = pa.concat_tables([lexicon, unpacked(common.value).cast(lexicon.schema)]).combine_chunks()
     for doc_ids, texts, distinct in _blocks(batches):
         order, known, unmerged = _sort_out(distinct, ranks, lexicon)
         # The hash tables are gone now, but Arrow would keep their memory while Spark folds.

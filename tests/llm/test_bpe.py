@@ -9,6 +9,7 @@ import pytest
 import tiktoken
 
 from stopclock.llm import bpe
+from stopclock.llm.packs import unpacked
 from tests.comparing import assert_same_rows, settings
 from tests.llm.made_up import corpus, odd_documents, prose, table
 
@@ -65,3 +66,13 @@ def test_decoding_keeps_broken_characters_and_skips_unknown_ids(spark):
 def test_a_vocabulary_needs_all_bytes():
     with pytest.raises(ValueError, match="256 bytes"):
         bpe.Vocabulary({b"a": 0})
+
+
+@pytest.mark.parametrize("sample_bytes", [2000, 10**9])
+def test_a_corpus_of_any_size_gets_a_lexicon_within_its_bound(spark, monkeypatch, sample_bytes):
+    lexicons, build = [], bpe._lexicon
+    monkeypatch.setattr(bpe, "MAX_LEXICON_WORDS", 40)
+    monkeypatch.setattr(bpe, "_lexicon", lambda *arguments: lexicons.append(build(*arguments)) or lexicons[-1])
+    documents = [(number, prose(number, 100)) for number in range(50)]
+    assert_as_tiktoken(spark, bpe.Vocabulary(BYTES | {b" w": 256}), documents, sample_bytes=sample_bytes)
+    assert [len(unpacked(lexicon.value)) for lexicon in lexicons] == [40]

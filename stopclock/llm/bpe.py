@@ -32,7 +32,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from stopclock.llm.batches import Ragged, changes, ranges
 from stopclock.llm.columns import constant, let, text_or_empty
 from stopclock.llm.packs import packed, unpacked
-from stopclock.llm.scratch import ARROW_BATCH_BYTES, ARROW_BATCH_SETTING, temporary_table
+from stopclock.llm.scratch import ARROW_BATCH_BYTES, ARROW_BATCH_SETTING, release_finished_steps, temporary_table
 
 # How the public 50k byte-level vocabularies cut a text into words before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -148,6 +148,8 @@ def _encode_words(split: DataFrame, vocabulary: Vocabulary, common: Broadcast[li
 
     merged = F.when(F.col("merged"), F.col("words")).otherwise(let(_rank_map(vocabulary), merge_all))
     rows = split.mapInArrow(number, from_arrow_schema(_NUMBERED)).withColumn("words", merged)
+    # Building the literal leaves much garbage, and describing and shipping it will make as much again.
+    release_finished_steps(split.sparkSession)
     return rows.drop("merged").mapInArrow(_spell_out, "doc_id bigint, token_ids array<int>")
 
 

@@ -1,4 +1,4 @@
-"""Keeping the disk use of a many-step job near that of its largest step."""
+"""Keeping the disk and memory use of a many-step job near that of its largest step."""
 
 from __future__ import annotations
 
@@ -36,6 +36,14 @@ def settle(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def release_finished_steps(spark: SparkSession) -> None:
+    """Let go of the broadcasts and plans of earlier steps.
+
+    Spark cleans those up only after a garbage collection on its driver, which it forces every half hour.
+    """
+    spark._jvm.System.gc()
+
+
 def prompt_shuffle_cleanup(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, Spark drops a query's shuffle files when it ends, not at some later garbage collection."""
     return _unless_chosen(spark, SHUFFLE_CLEANUP_SETTING, "true")

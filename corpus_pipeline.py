@@ -17,7 +17,7 @@ from stopclock.llm import bpe
 from stopclock.llm.jaccard_join import JaccardJoin
 from stopclock.llm.mixing import Mix, cyclic_weights
 from stopclock.llm.quality_rules import QualityRules
-from stopclock.llm.scratch import settle, temporary_table
+from stopclock.llm.scratch import release_finished_steps, settle, temporary_table
 from stopclock.llm.suffix_array import Repeats
 from stopclock.llm.tables import read_corpus_table
 from stopclock.operators.layout import across_all_cores
@@ -25,30 +25,31 @@ from stopclock.operators.layout import across_all_cores
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass the quality rules, trusting those labelled good. Null texts go."""
-    docs = across_all_cores(docs)
+    docs = _taken_over(docs)
     return QualityRules.fit_labelled(docs, read_corpus_table(spark, sf_dir, "labels")).keep(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the least id, of each group of exact and near copies."""
-    return JaccardJoin.of(across_all_cores(docs)).keep_one_per_class()
+    return JaccardJoin.of(_taken_over(docs)).keep_one_per_class()
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every passage of 200 bytes that occurs twice, and recount ``n_chars``. Emptied documents go."""
-    docs = across_all_cores(docs)
+    docs = _taken_over(docs)
     return Repeats.find(docs).remove_from(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring each source to its target weight. A document that is taken twice gives two rows with its id."""
+    release_finished_steps(spark)
     return Mix(cyclic_weights(docs)).apply(docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``token_ids`` and ``n_tokens`` for each row, and the digest of what the ids decode to."""
     vocabulary = bpe.Vocabulary.read()
-    return bpe.encode(across_all_cores(docs), vocabulary).withColumns(
+    return bpe.encode(_taken_over(docs), vocabulary).withColumns(
         {
             "n_tokens": F.size("token_ids").cast("bigint"),
             "decoded_sha256": F.sha2(bpe.decode("token_ids", vocabulary), 256),
@@ -56,6 +57,12 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     )
 
 
+def _taken_over(docs: DataFrame) -> DataFrame:
+    """A stage's input, ready for costly work, with nothing left in memory of the stage before."""
+    release_finished_steps(docs.sparkSession)
+    return across_all_cores(docs)
+
+
 STAGES = [
     ("quality_rules", drop_poor_documents),
     ("jaccard_join", drop_near_copies),

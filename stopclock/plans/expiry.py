@@ -85,7 +85,7 @@ def _stored_folders(warehouse: Warehouse) -> DataFrame:
 
 
 def _versions(warehouse: Warehouse, table_paths: list[str]) -> DataFrame:
-    lists = [f"{path}/_versions" for path in table_paths if Folder(warehouse.spark, path).has("_versions")]
+    lists = [f"{path}/_versions/*.json" for path in table_paths if Folder(warehouse.spark, path).has("_versions")]
     if not lists:
         return no_rows(warehouse.spark, _VERSIONS)
     stored = warehouse.spark.read.json(lists, "number int, folders array<string>", multiLine=True, mode="FAILFAST")

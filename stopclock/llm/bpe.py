@@ -25,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -106,7 +106,10 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, sample_bytes: int = LEX
     words = F.regexp_extract_all("text", F.lit(_for_java(vocabulary.pattern)), 0)
     corpus_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     sampled = texts.sample(min(1.0, sample_bytes / corpus_bytes), seed=0).select(F.explode(words).alias("word"))
-    return _encode_words(texts.select("doc_id", words.alias("words")), vocabulary, _lexicon(sampled, vocabulary))
+    rank_map = _rank_map(documents.sparkSession, vocabulary)
+    lexicon = _lexicon(sampled, vocabulary, rank_map)
+    release_finished_steps(documents.sparkSession)
+    return _encode_words(texts.select("doc_id", words.alias("words")), vocabulary, rank_map, lexicon)
 
 
 def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -124,13 +127,13 @@ def spell(token_ids: Column | str, pieces: Sequence[bytes]) -> Column:
     return F.array_join(F.transform(token_ids, lambda token: F.get(by_id, token)), "").cast("binary")
 
 
-def _lexicon(sampled: DataFrame, vocabulary: Vocabulary) -> Broadcast[list[bytes]]:
+def _lexicon(sampled: DataFrame, vocabulary: Vocabulary, rank_map: Column) -> Broadcast[list[bytes]]:
     """The distinct words of a sample with their ids, as packs that Spark sends once to each executor."""
     common = sampled.where(F.octet_length("word") <= MAX_LEXICON_WORD_BYTES).distinct().limit(MAX_LEXICON_WORDS)
     context = sampled.sparkSession.sparkContext
     singly = common.repartition(context.defaultParallelism).selectExpr("0L AS doc_id", "array(word) AS words")
     # Spark describes a plan anew after each shuffle, so those with large literals are kept free of shuffles.
-    with temporary_table(singly) as words, temporary_table(_encode_words(words, vocabulary, None)) as encoded:
+    with temporary_table(singly) as words, temporary_table(_encode_words(words, vocabulary, rank_map)) as encoded:
         entries = encoded.select(decode("token_ids", vocabulary).alias("word"), "token_ids")
         return context.broadcast([bytes(row.pack) for row in entries.mapInArrow(_in_packs, "pack binary").collect()])
 
@@ -139,18 +142,16 @@ def _in_packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (pa.record_batch({"pack": [packed(pa.table(batch))]}) for batch in batches)
 
 
-def _encode_words(split: DataFrame, vocabulary: Vocabulary, common: Broadcast[list[bytes]] | None) -> DataFrame:
+def _encode_words(
+    split: DataFrame, vocabulary: Vocabulary, rank_map: Column, common: Broadcast[list[bytes]] | None = None
+) -> DataFrame:
     """``doc_id`` and ``token_ids`` for rows of ``doc_id`` and ``words``."""
     number = partial(_number_words, ranks=vocabulary.ranks, common=common)
-
-    def merge_all(rank_map: Column) -> Column:
-        return F.transform("words", lambda word: _fold_merges(word, rank_map, vocabulary.size))
-
-    merged = F.when(F.col("merged"), F.col("words")).otherwise(let(_rank_map(vocabulary), merge_all))
-    rows = split.mapInArrow(number, from_arrow_schema(_NUMBERED)).withColumn("words", merged)
-    # Building the literal leaves much garbage, and describing and shipping it will make as much again.
-    release_finished_steps(split.sparkSession)
-    return rows.drop("merged").mapInArrow(_spell_out, "doc_id bigint, token_ids array<int>")
+    rows = split.mapInArrow(number, from_arrow_schema(_NUMBERED))
+    folded = F.transform("words", lambda word: _fold_merges(word, F.col("ranks"), vocabulary.size))
+    ranked = rows.withColumn("ranks", F.when(~F.col("merged"), rank_map))
+    merged = ranked.withColumn("words", F.when(F.col("merged"), F.col("words")).otherwise(folded))
+    return merged.drop("merged", "ranks").mapInArrow(_spell_out, "doc_id bigint, token_ids array<int>")
 
 
 @cache
@@ -163,11 +164,14 @@ def _for_java(pattern: str) -> str:
     return f"(?U){pattern}"
 
 
-def _rank_map(vocabulary: Vocabulary) -> Column:
+def _rank_map(spark: SparkSession, vocabulary: Vocabulary) -> Column:
     """For every pair of ids whose bytes form a piece: that piece's rank less the vocabulary's size.
 
     Spark searches a map entry by entry, so the literal is cut into one small map per bucket. A
     bucket and a left id determine the right id, and the left id is therefore the whole key.
+
+    The literal is bound as the only value of a one-row table. Written into an expression, it would be
+    spelled out in megabytes of plan description, which Spark's driver keeps for every query.
     """
     ranks, size = vocabulary.ranks, vocabulary.size
     buckets: list[dict[int, int]] = [{} for _ in range(size)]
@@ -176,7 +180,8 @@ def _rank_map(vocabulary: Vocabulary) -> Column:
             left, right = ranks.get(piece[:cut]), ranks.get(piece[cut:])
             if left is not None and right is not None:
                 buckets[(left * _BUCKET_STRIDE + right) % size][left] = rank - size
-    return constant(buckets, "array<map<string, int>>").cast("array<map<int, int>>")
+    literal = pa.array([[list(bucket.items()) for bucket in buckets]], pa.list_(pa.map_(pa.int32(), pa.int32())))
+    return spark.createDataFrame(pa.table({"rank_map": literal})).scalar()
 
 
 def _fold_merges(word: Column, rank_map: Column, size: int) -> Column:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, contextmanager, suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from stopclock.sources.filesystem import file_system, hadoop_path
@@ -40,8 +41,19 @@ def release_finished_steps(spark: SparkSession) -> None:
     """Let go of the broadcasts and plans of earlier steps.
 
     Spark cleans those up only after a garbage collection on its driver, which it forces every half hour.
+    The C allocator in turn keeps what is freed outside the heap, which counts against a container's
+    limit, so a JVM that has the command for it is asked to hand that back.
     """
-    spark._jvm.System.gc()
+    jvm = spark._jvm
+    jvm.System.gc()
+    command = spark.sparkContext._gateway.new_array(jvm.Object, 4)
+    command[0] = jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+    command[1] = "systemTrimNativeHeap"
+    # The management beans' registry is of a hidden class, so it is called through its interface.
+    methods = jvm.Class.forName("javax.management.MBeanServer").getDeclaredMethods()
+    invoke = next(method for method in methods if method.getName() == "invoke")
+    with suppress(Py4JJavaError):
+        invoke.invoke(jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer(), command)
 
 
 def prompt_shuffle_cleanup(spark: SparkSession) -> AbstractContextManager[None]:

@@ -9,8 +9,10 @@ level. Its *interior* symbols are the same wherever it occurs.
 1. Each window's *anchor* is the start of its interior at the highest level where that is still long
    enough. Neighbouring windows share anchors, and equal windows have equal ones. The anchors of the
    corpus meet by name, which reveals all windows that may be repeats.
-2. Those windows get a 128-bit name of their own and meet again, which verifies the repeats and shows
-   the first document that has each.
+2. Those windows are recompressed until no interior is left. The symbols that a window sheds at its
+   two ends on the way spell it out, and are the same wherever it occurs. They are its *signature*, with
+   a number of symbols that grows as the logarithm of its length. Signatures meet by name, which
+   verifies the repeats and shows the first document that has each.
 """
 
 from __future__ import annotations
@@ -76,8 +78,7 @@ def window_anchors(words: np.ndarray, starts: np.ndarray, window: int) -> tuple[
     for level in count():
         if not len(undecided):
             break
-        compress = partial(_name_pairs, level=level) if level % LEVELS_PER_RUN_LEVEL else _name_runs
-        higher, begins, inner_firsts, inner_stops = compress(symbols, firsts, stops)
+        higher, begins, inner_firsts, inner_stops = _next_level(symbols, firsts, stops, level)
         higher_edges = edges[np.flatnonzero(begins)]
         rises = higher_edges[inner_stops] - higher_edges[inner_firsts] >= anchor_words
 
@@ -89,6 +90,32 @@ def window_anchors(words: np.ndarray, starts: np.ndarray, window: int) -> tuple[
     return names, places
 
 
+def window_signatures(words: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
+    """The name of the signature of each window of word hashes, as a row of two 64-bit halves."""
+    names = np.repeat(np.array([[1], [2]], np.uint64), len(starts), axis=1)
+    symbols, unfinished, firsts, stops = words, np.arange(len(starts)), starts, starts + window
+    for level in count():
+        if not len(unfinished):
+            break
+        higher, begins, inner_firsts, inner_stops = _next_level(symbols, firsts, stops, level)
+        heads = np.flatnonzero(begins)
+        # What an end sheds is a run of its outermost symbol, perhaps an empty one.
+        left_stops = np.minimum(heads[inner_firsts], stops)
+        right_starts = np.maximum(heads[inner_stops], left_stops)
+        left, right = paired(symbols[firsts], left_stops - firsts), paired(symbols[stops - 1], stops - right_starts)
+        for half in names:
+            half[unfinished] = paired(paired(half[unfinished], left), right)
+        rises = inner_stops > inner_firsts
+        symbols, unfinished, firsts, stops = higher, unfinished[rises], inner_firsts[rises], inner_stops[rises]
+    return names.T
+
+
+def _next_level(symbols: np.ndarray, firsts: np.ndarray, stops: np.ndarray, level: int) -> tuple[np.ndarray, ...]:
+    if level % LEVELS_PER_RUN_LEVEL:
+        return _name_pairs(symbols, firsts, stops, level)
+    return _name_runs(symbols, firsts, stops)
+
+
 def _name_runs(symbols: np.ndarray, firsts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, ...]:
     """The next level's symbols, where they begin, and the interiors. Both outermost runs may go on outside."""
     begins = np.ones(len(symbols) + 1, bool)
@@ -131,8 +158,7 @@ def _window_records(chunk: pa.RecordBatch, window: int) -> np.ndarray:
     lengths = np.maximum(np.minimum(stops, words.lengths[rows] - window + 1) - firsts, 0)
     starts, rows = ranges(firsts, lengths), np.repeat(rows, lengths)
     records = np.zeros(len(starts), _WINDOW)
-    for half in (0, 1):
-        records["name"][:, half] = sequence_hashes(words.values, words.offsets[rows] + starts, window, seed=half + 1)
+    records["name"] = window_signatures(words.values, words.offsets[rows] + starts, window)
     records["doc_id"], records["row_key"] = chunk["doc_id"].to_numpy()[rows], chunk["row_key"].to_numpy()[rows]
     records["start"], records["length"] = starts, 1
     return records

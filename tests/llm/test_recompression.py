@@ -9,7 +9,7 @@ from hypothesis import settings as search
 from hypothesis import strategies as some
 
 from stopclock.llm.hashing import mixed
-from stopclock.llm.recompression import remove_repeated_windows, window_anchors
+from stopclock.llm.recompression import remove_repeated_windows, window_anchors, window_signatures
 from tests.comparing import assert_same_rows
 from tests.llm.brute_force import without_earlier_windows
 from tests.llm.made_up import corpus, edited, odd_documents, prose
@@ -27,6 +27,17 @@ def test_a_window_has_the_same_anchor_in_any_surroundings(before, window, after)
     assert anchor(before + window + after, len(before)) == anchor(window, 0)
 
 
+@search(deadline=None, database=None, derandomize=True, max_examples=200)
+@given(some.lists(some.tuples(some.integers(1, 3), some.integers(1, 4)), min_size=1, max_size=40), some.integers(1, 40))
+def test_windows_have_the_same_signature_exactly_if_they_are_equal(runs, window):
+    passage = [word for word, length in runs for _ in range(length)]
+    words = [*passage, 1, *passage, 2, *passage[1:], *passage[::-1]]
+    starts = np.arange(max(len(words) - window + 1, 0))
+    names = list(map(tuple, window_signatures(mixed(np.array(words, np.uint64)), starts, window)))
+    windows = [tuple(words[start : start + window]) for start in starts]
+    assert len(set(names)) == len(set(windows)) == len(set(zip(names, windows)))
+
+
 def test_neighbouring_windows_share_anchors():
     _, places = window_anchors(mixed(np.arange(10_012, dtype=np.uint64)), np.arange(10_000), 13)
     assert len(set(places)) < 4_500

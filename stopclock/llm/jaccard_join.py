@@ -6,8 +6,9 @@ threshold are dropped, and the rest are verified on their shingle sets.
 
 Pairs never become rows on the way. Documents with equal shingle sets are joined as one set. Sets
 that share a band with another are packed into *blocks* of bounded size, similar ones together, and a
-task compares one *tile*: two blocks that share a band. Each pair lies in one tile, and a group of a
-million near copies is spread over many.
+task compares one *tile*: two blocks that share a band. Each pair lies in one tile at most. In a group
+of near copies that overflows a block, the tiles within its core (see :mod:`stopclock.llm.cores`) are
+left out, since all their pairs are known to be links.
 """
 
 from __future__ import annotations
@@ -25,12 +26,12 @@ from pyspark.sql import functions as F
 from stopclock.llm import minhash
 from stopclock.llm.batches import Ragged, chunks
 from stopclock.llm.columns import keyed_texts, row_key, with_findings
+from stopclock.llm.cores import core_links, texts_of, with_cores, without_cores
 from stopclock.llm.minhash import Similarity
 from stopclock.llm.scratch import settle
 from stopclock.llm.skew import join_counted
 from stopclock.operators.components import connected_components
 from stopclock.operators.layout import dealt_out
-from stopclock.operators.lookup import Lookup
 from stopclock.workspace import materialize
 
 # A block holds about this many sets, or this many shingles, or a mixture of the two.
@@ -88,7 +89,8 @@ class JaccardJoin:
             one, other, jaccard = links
             return pa.table({"one": tile["doc_id"].take(one), "other": tile["doc_id"].take(other), "jaccard": jaccard})
 
-        found = self._compare_tiles(as_pairs, "one bigint, other bigint, jaccard double")
+        placed = _placed(without_cores(self._housed()))
+        found = self._compare_tiles(placed, as_pairs, "one bigint, other bigint, jaccard double")
         ends = F.array_sort(F.array("one", "other"))
         return found.select(ends[0].alias("doc_id"), ends[1].alias("other_id"), "jaccard")
 
@@ -102,7 +104,9 @@ class JaccardJoin:
 
     def _classified_sets(self) -> DataFrame:
         """Each set with the first document of its class, ``head``, and its ``partners`` in other sets."""
-        found = settle(self._compare_tiles(_summarise, "node binary, neighbour binary, partners bigint"))
+        placed = _placed(with_cores(self._housed(), keyed_texts(self.documents), self.similarity, SETS_PER_BLOCK))
+        compared = self._compare_tiles(placed, _summarise, "node binary, neighbour binary, partners bigint")
+        found = settle(compared.unionByName(core_links(placed)))
         partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
         edges = found.where("node != neighbour").select("node", "neighbour")
         linked = connected_components(edges).join(partners, "node")
@@ -113,7 +117,20 @@ class JaccardJoin:
             {"head": F.coalesce("head", "first"), "partners": F.coalesce("partners", F.lit(0))}
         )
 
-    def _compare_tiles(self, report: Callable[[pa.Table, Links], pa.Table], schema: str) -> DataFrame:
+    def _housed(self) -> DataFrame:
+        """Each set that shares a band, with those ``buckets`` and its ``home``, the least key in any of them.
+
+        A group of near copies has one home or a few. Links between homes are not lost; they lie in further tiles.
+        """
+        firsts = self.sets.select("first.doc_id", "first.row_key", "copies")
+        sets = materialize(with_findings(self.sketches, firsts, "inner").dropDuplicates(["row_key", "doc_id"]))
+        entries = sets.select("row_key", F.explode("bands").alias("bucket"))
+        buckets = entries.groupBy("bucket").agg(F.count("*").alias("n_rows"), F.min("row_key").alias("home"))
+        shared = join_counted(entries, buckets.where("n_rows > 1"), "bucket", spread_by="row_key")
+        homes = shared.groupBy("row_key").agg(F.min("home").alias("home"), F.collect_set("bucket").alias("buckets"))
+        return materialize(sets.drop("bands").join(homes, "row_key"))
+
+    def _compare_tiles(self, placed: DataFrame, report: Callable[[pa.Table, Links], pa.Table], schema: str) -> DataFrame:
         similarity = self.similarity
         compared = (test * similarity.hashes_per_test for test in range(1, similarity.tests + 1))
         least_matches = [similarity.least_matches(values) for values in compared]
@@ -121,12 +138,7 @@ class JaccardJoin:
         def compare(tile: pa.Table) -> pa.Table:
             return report(tile, _links(tile, least_matches, similarity.threshold))
 
-        firsts = self.sets.select("first.doc_id", "first.row_key", "copies")
-        distinct = with_findings(self.sketches, firsts, "inner").dropDuplicates(["row_key", "doc_id"])
-        # Most texts share no band with another, and are left where they are if the others' list is small enough.
-        blocks = Lookup.of(_blocks(materialize(distinct)).withColumnRenamed("doc_id", "first_id"), ["row_key"])
-        candidates = blocks.join(keyed_texts(self.documents)).where("doc_id <=> first_id")
-        shingled = candidates.dropDuplicates(["row_key", "doc_id"]).mapInArrow(
+        shingled = texts_of(_with_partner_blocks(placed), keyed_texts(self.documents)).mapInArrow(
             partial(_with_shingles, similarity=similarity),
             "doc_id bigint, set_id binary, copies bigint, block bigint, partner_blocks array<bigint>, "
             "shingles binary, signature binary",
@@ -145,29 +157,28 @@ def _precedence() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
 
 
-def _blocks(sets: DataFrame) -> DataFrame:
-    """Each set that shares a band, with its ``block`` and the ``partner_blocks`` that have one of its bands.
-
-    A set's *home* is the least key in any of its buckets, so a group of near copies has one home or
-    a few. Homes are cut into blocks. Links between homes are not lost; they lie in further tiles.
-    """
-    identity = ["doc_id", "row_key", "set_id", "copies"]
-    entries = sets.select("row_key", F.explode("bands").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.count("*").alias("n_rows"), F.min("row_key").alias("home"))
-    shared = join_counted(entries, buckets.where("n_rows > 1"), "bucket", spread_by="row_key")
-    homes = shared.groupBy("row_key").agg(F.min("home").alias("home"), F.collect_set("bucket").alias("buckets"))
-    housed = materialize(sets.drop("bands").join(homes, "row_key"))
-
+def _placed(housed: DataFrame) -> DataFrame:
+    """Each set with its ``block``. A home's core and the rest of it are cut into blocks separately."""
+    parted = housed.withColumn("part", F.xxhash64("home", F.col("core").isNull()))
     load = F.count("*") / SETS_PER_BLOCK + F.sum("size") / SHINGLES_PER_BLOCK
-    sizes = housed.groupBy("home").agg(F.count("*").alias("n_rows"), F.ceil(load).alias("blocks"))
-    block = F.xxhash64("home", F.pmod("row_key", "blocks")).alias("block")
-    placed = materialize(join_counted(housed, sizes, "home", spread_by="row_key").select(*identity, block, "buckets"))
-
-    entries = placed.select("row_key", "block", F.explode("buckets").alias("bucket"))
-    present = entries.groupBy("bucket").agg(F.count("*").alias("n_rows"), F.collect_set("block").alias("blocks"))
+    sizes = parted.groupBy("part").agg(F.count("*").alias("n_rows"), F.ceil(load).alias("blocks"))
+    block = F.xxhash64("part", F.pmod("row_key", "blocks")).alias("block")
+    sized = join_counted(parted, sizes, "part", spread_by="row_key")
+    return materialize(sized.select("doc_id", "row_key", "set_id", "copies", "core", block, "buckets"))
+
+
+def _with_partner_blocks(placed: DataFrame) -> DataFrame:
+    """Each set that has ``partner_blocks``: blocks outside its core that have one of its bands."""
+    entries = placed.select("row_key", "core", "block", F.explode("buckets").alias("bucket"))
+    by_core = entries.groupBy("bucket", "core").agg(F.count("*").alias("sets"), F.collect_set("block").alias("blocks"))
+    present = by_core.groupBy("bucket").agg(
+        F.sum("sets").alias("n_rows"), F.collect_list(F.struct("core", "blocks")).alias("present")
+    )
+    others = F.filter("present", lambda other: F.col("core").isNull() | ~other["core"].eqNullSafe(F.col("core")))
     met = join_counted(entries.drop("block"), present, "bucket", spread_by="row_key").groupBy("row_key")
-    partners = met.agg(F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("partner_blocks"))
-    return settle(placed.drop("buckets").join(partners, "row_key"))
+    blocks = F.array_distinct(F.flatten(F.collect_set(F.flatten(others["blocks"]))))
+    partners = met.agg(blocks.alias("partner_blocks")).where(F.size("partner_blocks") > 0)
+    return settle(placed.drop("core", "buckets").join(partners, "row_key"))
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:

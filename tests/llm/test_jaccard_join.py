@@ -39,6 +39,24 @@ def test_classes_and_links_equal_brute_force_when_a_group_fills_many_blocks(spar
     assert {(211, 200, 1), (301, 300, 1), (303, 303, 0)} < set(map(tuple, classes))
 
 
+@pytest.mark.parametrize("strays", [0, 3])
+def test_the_core_of_a_crowd_is_linked_without_being_compared(spark, monkeypatch, strays):
+    monkeypatch.setattr(jaccard_join, "SETS_PER_BLOCK", 10)
+    listed, list_partners = [], jaccard_join._with_partner_blocks
+
+    def recording(placed):
+        listed.append(list_partners(placed))
+        return listed[-1]
+
+    monkeypatch.setattr(jaccard_join, "_with_partner_blocks", recording)
+    original = prose(1, 300)
+    documents = [(number, edited(original, number % 280, 1)) for number in range(300)]
+    documents += [(1000 + number, edited(original, 1000 + number, 6)) for number in range(strays)]
+    assert_same_rows(JaccardJoin.of(corpus(spark, documents)).classes().drop("copy_of"), classes_of(documents))
+    # Comparing all 28 blocks with each other would send each set to 28 tiles.
+    assert sum(len(row.partner_blocks) for row in listed[0].collect()) <= strays * (280 + 29 + strays)
+
+
 def test_pairs_at_another_threshold(spark):
     documents = [(number, edited(prose(number % 3, 100), number, 1 + number % 7)) for number in range(40)]
     pairs = JaccardJoin.of(corpus(spark, documents), Similarity(threshold=0.5)).pairs()

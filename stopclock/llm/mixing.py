@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stopclock.llm.columns import SYMBOL, WORD, joinable, row_key, text_or_empty
+from stopclock.llm.columns import WORD, joinable, row_key, text_or_empty
 from stopclock.operators.lookup import Lookup
 from stopclock.workspace import materialize
 
@@ -27,9 +27,9 @@ LEAST_QUALITY, GREATEST_QUALITY = 1e-12, 1e12
 _BEFORE = (Window.unboundedPreceding, -1)
 
 
-def plainness(text: Column) -> Column:
-    """A cheap quality weight: 1 without markup symbols, and one half if every fiftieth byte is one."""
-    return 1 / (1 + 50.0 * F.regexp_count(text, F.lit(SYMBOL)) / F.greatest(F.octet_length(text), F.lit(1)))
+def equal_quality(text: Column) -> Column:
+    """The same weight for every text. ``QualityRules.weight`` is a learned one."""
+    return F.lit(1.0)
 
 
 def cyclic_weights(documents: DataFrame, cycle: Sequence[float] = DEFAULT_WEIGHT_CYCLE) -> DataFrame:
@@ -56,7 +56,7 @@ class Mix:
     weights: DataFrame
     volume: float = 1.5
     max_epochs: float = 2.0
-    quality: Callable[[Column], Column] = plainness
+    quality: Callable[[Column], Column] = equal_quality
     seed: int = 0
 
     def allocate(self, documents: DataFrame) -> DataFrame:

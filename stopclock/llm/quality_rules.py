@@ -96,6 +96,10 @@ class QualityRules:
         fails = let(words(text), lambda each: _fails_shape(F.size(each), _repeated_words(each)))
         return documents.where(~fails & (self._log_ratio(text) >= self.min_log_ratio))
 
+    def weight(self, text: Column) -> Column:
+        """How many times as likely a text's typical n-gram is in trusted text as in the corpus: 1 if it has none."""
+        return F.exp(self._log_ratio(text))
+
     def _verdict(self, text: Column) -> Column:
         def decide(shape: Column, log_ratio: Column) -> Column:
             failed = _fails_shape(shape["n_words"], shape["n_repeat_words"])

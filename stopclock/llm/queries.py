@@ -38,9 +38,13 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document a mix of one and a half times the corpus takes, in two epochs at most."""
-    documents = read_corpus_table(spark, data_dir, "documents")
-    return Mix(cyclic_weights(documents)).allocate(documents)
+    """How much of each document a mix of one and a half times the corpus takes, in two epochs at most.
+
+    A partial epoch favours the documents that resemble those labelled good.
+    """
+    documents = read_documents(spark, data_dir)
+    rules = QualityRules.fit_labelled(documents, read_corpus_table(spark, data_dir, "labels"))
+    return Mix(cyclic_weights(documents), quality=rules.weight).allocate(documents)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +88,11 @@ def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def maximal_repeat_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every occurrence of every maximal repeat of 200 bytes or more, with the repeat's length and frequency."""
+    return Repeats.find(read_documents(spark, data_dir)).groups()
+
+
 def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each language's 2,000 most cohesive phrases of two to four words that occur at least 30 times."""
     return collocations(read_documents(spark, data_dir))

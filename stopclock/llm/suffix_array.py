@@ -97,9 +97,9 @@ class Repeats:
     def groups(self) -> DataFrame:
         """One row for every occurrence of every maximal repeat, however long.
 
-        The columns are ``repeat_id`` (a hash of its bytes), ``length``, ``truncated`` (always false),
-        ``n_occurrences``, ``doc_id`` and the byte ``position``. Texts with repeats of ``max_length``
-        bytes or more are read again, and compared pass by pass until no suffixes are tied.
+        The columns are ``repeat_id`` (a hash of its bytes), ``length``, ``n_occurrences``, ``doc_id``
+        and the byte ``position``. Texts with repeats of ``max_length`` bytes or more are read again,
+        and compared pass by pass until no suffixes are tied.
         """
         depth, members, finished = self.lengths.max_length, _members(self.tree), []
         texts = None
@@ -112,7 +112,6 @@ class Repeats:
         return stacked([*finished, members]).select(
             F.lower(F.hex("repeat_id")).alias("repeat_id"),
             "length",
-            F.lit(False).alias("truncated"),
             "n_occurrences",
             "doc_id",
             F.explode("positions").alias("position"),

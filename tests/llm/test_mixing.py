@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from stopclock.llm.mixing import Mix, cyclic_weights
+from stopclock.llm.queries import source_mix
 from stopclock.operators.lookup import BROADCAST_LIMIT_SETTING
 from tests.comparing import assert_same_rows, settings
 from tests.llm.brute_force import words_of
-from tests.llm.made_up import corpus, odd_documents, table
+from tests.llm.made_up import corpus, odd_documents, prose, table
 
 
 def targets_by_resharing(sizes: dict) -> dict:
@@ -31,7 +32,7 @@ def targets_by_resharing(sizes: dict) -> dict:
 def rows() -> list[tuple]:
     chance, sources = random.Random(3), ["hot"] * 8 + ["", "Z", "a", "Ａ", "\U0001f68f", None]
     usual = [(number, "w# " * chance.randrange(40), chance.choice(sources)) for number in range(800)]
-    return [*usual, *((*row, "odd") for row in odd_documents() if len(row[1] or "") < 1000), (999, "", "wordless")]
+    return [*usual, *((*row, "odd") for row in odd_documents()), (999, "", "wordless")]
 
 
 @pytest.mark.parametrize("broadcast_limit", ["0", "1000000"])
@@ -72,6 +73,17 @@ def test_better_documents_are_drawn_in_proportion_and_unweighted_sources_not_at_
     assert taken.keys() == {1, 2} and taken[1] + taken[2] == 1500 and 2.4 < taken[2] / taken[1] < 3.4
 
 
+def test_a_partial_epoch_favours_texts_like_those_labelled_good(spark, tmp_path):
+    # Odd ids are made-up junk that shouts but has no markup.
+    texts = [prose(number, 40, vocabulary=30) for number in range(400)]
+    rows = [(number, text.upper() if number % 2 else text, "a") for number, text in enumerate(texts)]
+    corpus(spark, [*rows, (400, None, "a")]).write.parquet(f"{tmp_path}/documents.parquet")
+    labels = table(spark, [(number, 1 - number % 2) for number in range(100)], doc_id="int64", quality="int32")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    twice = [row.doc_id for row in source_mix(spark, str(tmp_path)).where("taken = 80").collect()]
+    assert len(twice) == 200 and sum(doc_id % 2 for doc_id in twice) < 50
+
+
 def test_no_documents(spark):
     nothing = corpus(spark, [])
     assert Mix(cyclic_weights(nothing)).allocate(nothing).isEmpty()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import defaultdict
 
 import duckdb
 import numpy as np
@@ -85,6 +86,22 @@ def test_repeated_byte_removal(spark, small_tables):
     assert_same_rows(queries.repeated_byte_removal(spark, small_tables), expected)
 
 
+def test_maximal_repeat_groups_are_maximal_and_cover_all_repeated_bytes(spark, small_tables):
+    texts = {doc_id: text.encode() for doc_id, text in documents_in(small_tables)}
+    groups, covered = defaultdict(list), defaultdict(set)
+    for row in queries.maximal_repeat_groups(spark, small_tables).collect():
+        groups[row.repeat_id, row.length, row.n_occurrences].append((texts[row.doc_id], row.position))
+        covered[row.doc_id].update(range(row.position, row.position + row.length))
+    for (_, length, count), places in groups.items():
+        assert count == len(places) > 1 and len({text[start : start + length] for text, start in places}) == 1
+        for step in (-1, length):
+            beside = {text[start + step : start + step + 1] for text, start in places}
+            assert len(beside) > 1 or beside == {b""}
+    cuts = without_repeated_bytes(documents_in(small_tables), 200)
+    expected = {doc_id: {byte for span in spans for byte in range(*span)} for doc_id, _, spans, _ in cuts if spans}
+    assert expected and covered == expected
+
+
 def test_top_collocations(spark, sample_tables):
     result, expected = queries.top_collocations(spark, sample_tables), defined("top_collocations", sample_tables)
     assert expected and {sql_type for name, sql_type in result.dtypes if name not in ("lang", "phrase")} == {"bigint"}

@@ -47,11 +47,7 @@ def test_groups_are_the_maximal_repeats_with_all_occurrences(spark):
     documents = tangled(1, 30, 60)
     with settings(spark, MANY_BLOCKS):
         repeats = Repeats.find(corpus(spark, documents), RepeatLengths(9, 100))
-    found = defaultdict(list)
-    for row in repeats.groups().where("NOT truncated").collect():
-        found[row.repeat_id, row.length, row.n_occurrences].append((row.doc_id, row.position))
-    assert all(count == len(places) for (*_, count), places in found.items())
-    assert sorted((key[1], sorted(places)) for key, places in found.items()) == maximal_repeats(documents, 9)
+    assert groups_of(repeats) == maximal_repeats(documents, 9)
     assert_cut_as_defined(spark, repeats, documents)
 
 

@@ -35,15 +35,20 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 200 bytes that occurs twice, and recount ``n_chars``. Emptied documents go."""
+    """Cut out every passage of 200 bytes that occurs twice, and recount any ``n_chars``. Emptied documents go."""
     docs = _taken_over(docs)
-    return Repeats.find(docs).remove_from(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    cut = Repeats.find(docs).remove_from(docs)
+    return cut.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else cut
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring each source to its target weight. A document that is taken twice gives two rows with its id."""
-    release_finished_steps(spark)
-    return Mix(cyclic_weights(docs)).apply(docs)
+    """Bring each source to its target weight, favouring the documents that resemble those labelled good.
+
+    A document that is taken twice gives two rows with its id.
+    """
+    docs = _taken_over(docs)
+    rules = QualityRules.fit_labelled(docs, read_corpus_table(spark, sf_dir, "labels"))
+    return Mix(cyclic_weights(docs), quality=rules.weight).apply(docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

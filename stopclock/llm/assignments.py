@@ -7,20 +7,32 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 _NAME = r"[\w.-]+"
-_TYPE = r"(?::[ \t]*(?:&?str|[Ss]tring|bytes|Final(?:\[\w+\])?)[ \t]*(?==))?"
+_TYPE = r"(?:(?::[ \t]*(?:&?str|[Ss]tring|bytes|Final(?:\[\w+\])?)|string|\[\d*\])[ \t]*(?==))?"
 
-# A bare, quoted or subscripted name and its operator, or the opening tag of an element that holds only text.
+# What comes before a value.
 _TARGET = re.compile(
+    # A bare, quoted or subscripted name with its operator, and any YAML anchor.
     rf"""(?<![\w.-])(?P<name>{_NAME})(?![\w.-])(?:["']\]?)?[ \t]*{_TYPE}"""
-    r"(?P<operator>:=|=>|\+=|=(?!=)|:(?![:/]))[ \t]*"
+    r"(?P<operator>:=|=>|\+=|=(?!=)|:(?![:/]))(?:[ \t]+&(?P<anchor>[\w-]+)[ \t])?[ \t]*"
+    # A directive, a call that takes a name and its value or default, and a setter.
+    r"|(?<!\w)(?:(?:#define|ENV|setenv)[ \t]+(?P<defined>\w+)[ \t]+(?![ \t=])"
+    rf"""|(?:[gGsS]et|put|define|fetch)\w*\(["'](?P<argument>{_NAME})["'][ \t]*,[ \t]*"""
+    r"|(?P<setter>[sS]et[A-Z_]\w*)\((?![\w.-]+[ \t]*[,=]))"
+    # The opening tag of an element that holds only text, and the user of a URL that has a password.
     rf"|<(?P<element>{_NAME})>(?=(?P<content>[^<]+)</)"
+    r"""|://[^\s:/@]*:(?=(?P<password>[^\s/@"']+)@)"""
 )
+# A YAML block whose lines are those of an encoded key.
+_BLOCK = re.compile(r"[|>][+-]?\r?\n(?P<indent> +)(?! )(?P<value>[\w+/= -]+(?:\r?\n(?P=indent)[\w+/= -]+)*)(?![^\r\n])")
 _QUOTED = re.compile(r"""[rbfu]{0,2}(?P<quote>"{3}|'{3})(?P<value>.*?)(?P=quote)""", re.DOTALL)
 _QUOTED_ON_A_LINE = re.compile(r"""[rbfu]{0,2}(?P<quote>["'`])(?P<value>(?:(?!(?P=quote))[^\\\n]|\\.)*)(?P=quote)""")
 _BARE = re.compile(rf"""(?:\$\{{{_NAME}\}}|%\({_NAME}\)s|[^\s"'`,;(){{}}\[\]<>])+""")
 # Within a URL or a connection string, a value ends where the next name begins.
 _BARE_WITHIN_A_VALUE = re.compile(r"""[^\s"'`,;&=:\\]+""")
-_JOINER = re.compile(r"[ \t]*(?:\+|\.|\|\||\?\?|or\b)\s*")
+_JOINER = re.compile(r"""[ \t]*(?:\+|\.|\|\||\?\?|or\b)\s*|(?<=["'])[ \t]*\\\r?\n[ \t]*(?=["'])""")
+# Within parentheses, literals that follow each other are one value, also over several lines.
+_PARENTHESIS = re.compile(r"""\(\s*(?=[rbfu]{0,2}["'])""")
+_ADJACENT = re.compile(r"""\s*(?:\+\s*)?(?=[rbfu]{0,2}["'])""")
 _INTERPOLATION = re.compile(rf"\$?\{{({_NAME})\}}|\$(\w+)|%\(({_NAME})\)s")
 
 
@@ -43,6 +55,8 @@ def read_assignments(text: str) -> list[Assignment]:
         assignment = Assignment(_name_of(target, found[-1] if found else None))
         if target["element"]:
             operands = [(*target.span("content"), True)]
+        elif target["password"]:
+            operands = [(*target.span("password"), False)]
         elif target.start() < value_end:
             inner = _BARE_WITHIN_A_VALUE.match(text, target.end(), value_end)
             operands = [(*inner.span(), False)] if inner else []
@@ -54,13 +68,15 @@ def read_assignments(text: str) -> list[Assignment]:
             _add_operand(assignment, text, start, stop, quoted, latest)
             value_end = max(value_end, stop)
         latest[assignment.name] = len(found)
+        if target["anchor"]:
+            latest[f"*{target['anchor']}"] = len(found)
         found.append(assignment)
     return found
 
 
 def _name_of(target: re.Match, before: Assignment | None) -> str:
     """The name that is assigned to. In ``name: X`` followed by ``value: Y``, that is X."""
-    name = target["name"] or target["element"]
+    name = next(filter(None, target.group("name", "defined", "argument", "setter", "element")), "password")
     if name.lower() == "value" and before and before.name.lower() in ("name", "key") and len(before.literals) == 1:
         return target.string[slice(*before.literals[0])]
     return name
@@ -68,12 +84,19 @@ def _name_of(target: re.Match, before: Assignment | None) -> str:
 
 def _operands(text: str, position: int) -> Iterator[tuple[int, int, bool]]:
     """Start, stop and whether it is quoted, for each operand of the expression at a position. A call ends it."""
+    if block := _BLOCK.match(text, position):
+        yield *block.span("value"), True
+        return
+    if opening := _PARENTHESIS.match(text, position):
+        position = opening.end()
     while True:
         if operand := _QUOTED.match(text, position) or _QUOTED_ON_A_LINE.match(text, position):
             yield *operand.span("value"), True
         elif (operand := _BARE.match(text, position)) and not text.startswith(("(", "["), operand.end()):
             yield *operand.span(), False
-        if not (joiner := operand and _JOINER.match(text, operand.end())):
+        else:
+            return
+        if not (joiner := _JOINER.match(text, operand.end()) or (opening and _ADJACENT.match(text, operand.end()))):
             return
         position = joiner.end()
 

@@ -30,6 +30,15 @@ CASES = {
     'x = "first11"\nx = "second22"\npwd = x\nx = "third33"': [("second22", "pwd")],
     'pwd = "ab1"\npwd += "cd2"': [("ab1", "pwd"), ("cd2", "pwd")],
     '𝄞é key = "Zx81Kq02Lm93Np74"; key = "colour"': [("Zx81Kq02Lm93Np74", "key")],
+    '#define WIFI_PWD "open sesame"\nENV PW  t3st1ng': [("open sesame", "WIFI_PWD"), ("t3st1ng", "PW")],
+    'char pwd[16] = "in c99"; var dbPass string = "in go 1"': [("in c99", "pwd"), ("in go 1", "dbPass")],
+    'x = os.getenv("DB_PWD", "fall back"); db.setPwd("by call")': [("fall back", "DB_PWD"), ("by call", "setPwd")],
+    'u = "postgres://app:pg!pw123@db:5432/x"; v = "http://host:808080/a@b"': [("pg!pw123", "password")],
+    'pwd = (\n  "one1"\n  "two2"\n)\n"three3"': [("one1", "pwd"), ("two2", "pwd")],
+    'pwd = "one1" \\\n  "two2"\n"three3"': [("one1", "pwd"), ("two2", "pwd")],
+    "private_key: |\n  bWFkZSB1\n  cA==\nnext: line22": [("bWFkZSB1\n  cA==", "private_key")],
+    "base: &shared y4ml-pw1\ndb:\n  pwd: *shared": [("y4ml-pw1", "pwd")],
+    'keys = ("pwd", "user name"); set_password(user1234, asked); u = "ftp://user:password@host"': [],
     'pwd = read_line2("prompt text"); pwd == "abc123x"; pwd = other_name': [],
     'pwd = "changeme"; pwd = "${VAULT_PW1}"; pwd = "<fill in>"; pwd = "ab1"; pwd = "unclosed1': [],
     'password_file = "/etc/pw1.txt"; public_key = "Zx81Kq02Lm93Np74"; tokenizer = "model50k"': [],
@@ -76,7 +85,8 @@ def test_base_matches_equal_plain_matching_and_all_stay(spark, small_tables, tmp
 
 def test_long_chains_and_hostile_texts_take_linear_time(spark):
     doubling = 'v0 = "a1"\n' + "".join(f"v{step + 1} = v{step} + v{step}\n" for step in range(20_000)) + "pwd = v20000"
-    hostile = [piece * 100_000 for piece in ("a=", "a-", 'a="', "a=b + ", "<a>", "a=${", "a: ", 'a="""')]
+    pieces = ("a=", "a-", 'a="', "a=b + ", "<a>", "a=${", "a: ", 'a="""', " a: |\n", "://a:", 'a=("', "setA(", "a: &")
+    hostile = [piece * 100_000 for piece in pieces]
     found = dict(scan_secrets(corpus(spark, enumerate([doubling, *hostile]))).collect())
     assert [(span.start, span.end, span.target) for spans in found.values() for span in spans] == [(6, 8, "pwd")]
 

@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from stopclock.functions.evaluation import computed_once
 from stopclock.llm.batches import Ragged, chunks, gaps, merged_spans, python_values, row_batches
 from stopclock.llm.columns import keyed_texts, row_key, with_findings
 from stopclock.llm.repeat_starts import DIVERSE, RepeatLengths, chosen_suffixes
@@ -135,7 +136,7 @@ class Repeats:
         rows = documents.select(F.struct("*").alias("document"), F.col("doc_id").cast("bigint"), row_key())
         changed = F.col("spans").isNotNull()
         cut = _cut(F.when(changed, F.col("document.text")).otherwise(""), whole_characters=True)
-        kept = cut["kept"].cast("string")
+        kept = computed_once(cut["kept"].cast("string"))
         cuts = with_findings(rows, self._spans()).withColumn("kept", kept).where(~changed | (F.col("kept") != ""))
         text = F.when(changed, F.col("kept")).otherwise(F.col("document.text"))
         return cuts.select(F.col("document").withField("text", text).alias("document")).select("document.*")

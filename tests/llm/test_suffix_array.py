@@ -13,6 +13,7 @@ from stopclock.llm.suffix_array import Repeats
 from tests.comparing import assert_same_rows, settings
 from tests.llm.brute_force import maximal_repeats, without_repeated_bytes
 from tests.llm.made_up import corpus, edited, odd_documents, prose
+from tests.test_query_plans import plan_of
 
 MANY_BLOCKS = {"spark.sql.shuffle.partitions": "23"}
 
@@ -102,7 +103,9 @@ def test_removal_leaves_whole_characters_and_all_columns(spark):
     passage = prose(1, 80)
     documents = corpus(spark, [(1, f"aé{passage}éb"), (2, f"c©{passage}èd"), (3, passage), (4, None), (None, "")])
     expected = corpus(spark, [(1, "ab"), (2, "cd"), (4, None), (None, "")])
-    assert_same_rows(Repeats.find(documents).remove_from(documents), expected)
+    remaining = Repeats.find(documents).remove_from(documents)
+    assert plan_of(remaining).count("ArrowEvalPython") == 1
+    assert_same_rows(remaining, expected)
 
 
 @pytest.mark.parametrize("documents", [[], [(1, None), (2, prose(1, 300))]])

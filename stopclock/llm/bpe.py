@@ -1,8 +1,8 @@
 """Byte-level BPE encoding and decoding, with the merges done by Spark's higher-order functions.
 
 No text is shuffled. Spark splits the texts into words, and a task numbers the distinct words of each
-block of a few million. Spark folds the ranked merges over the bytes of each distinct word,
-looking pairs up in a literal map, and the task then strings each text's ids together.
+block of texts, which becomes one row. Spark folds the ranked merges over the bytes of each distinct
+word, looking pairs up in a literal map, and then strings each text's ids together.
 
 Every block has the corpus's common words. So that they are folded only once, the words of a sample
 are encoded first, in the same way, into a *lexicon* of bounded size. It saves time and changes no id.
@@ -18,7 +18,7 @@ import unicodedata
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache, partial
-from itertools import groupby, pairwise
+from itertools import groupby
 from pathlib import Path
 
 import numpy as np
@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from stopclock.llm.batches import Ragged, changes, ranges
+from stopclock.llm.batches import Ragged
 from stopclock.llm.columns import constant, let, text_or_empty
 from stopclock.llm.packs import packed, unpacked
 from stopclock.llm.scratch import ARROW_BATCH_BYTES, ARROW_BATCH_SETTING, release_finished_steps, temporary_table
@@ -47,16 +47,15 @@ LEXICON_SAMPLE_BYTES = 100 * 1024**2
 MAX_LEXICON_WORDS = 1_000_000
 MAX_LEXICON_WORD_BYTES = 24
 
-WORDS_PER_BLOCK = 4_000_000
+# A block ends with the Arrow batch that brings it to so many words.
+WORDS_PER_BLOCK = 250_000
 
-_WORDS_PER_ROW = 1 << 16
 _BUCKET_STRIDE = 1021
-# A row carries either some distinct words, from number ``first_word`` on, or some texts as word numbers.
+# A block's distinct words are numbered through: first those with known ids, then the others as the ids of their bytes.
 _NUMBERED = pa.schema(
     {
-        "first_word": pa.int32(),
-        "merged": pa.bool_(),
-        "words": pa.list_(pa.list_(pa.int32())),
+        "known": pa.list_(pa.list_(pa.int32())),
+        "unmerged": pa.list_(pa.list_(pa.int32())),
         "doc_ids": pa.list_(pa.int64()),
         "texts": pa.list_(pa.list_(pa.int32())),
     }
@@ -146,12 +145,18 @@ def _encode_words(
     split: DataFrame, vocabulary: Vocabulary, rank_map: Column, common: Broadcast[list[bytes]] | None = None
 ) -> DataFrame:
     """``doc_id`` and ``token_ids`` for rows of ``doc_id`` and ``words``."""
-    number = partial(_number_words, ranks=vocabulary.ranks, common=common)
-    rows = split.mapInArrow(number, from_arrow_schema(_NUMBERED))
-    folded = F.transform("words", lambda word: _fold_merges(word, F.col("ranks"), vocabulary.size))
-    ranked = rows.withColumn("ranks", F.when(~F.col("merged"), rank_map))
-    merged = ranked.withColumn("words", F.when(F.col("merged"), F.col("words")).otherwise(folded))
-    return merged.drop("merged", "ranks").mapInArrow(_spell_out, "doc_id bigint, token_ids array<int>")
+
+    def spelled_out(by_number: Column) -> Column:
+        def encoded(doc_id: Column, text: Column) -> Column:
+            token_ids = F.flatten(F.transform(text, lambda number: by_number[number]))
+            return F.struct(doc_id.alias("doc_id"), token_ids.alias("token_ids"))
+
+        return F.zip_with("doc_ids", "texts", encoded)
+
+    number_words = partial(_number_words, ranks=vocabulary.ranks, common=common)
+    blocks = split.mapInArrow(number_words, from_arrow_schema(_NUMBERED)).withColumn("ranks", rank_map)
+    folded = F.transform("unmerged", lambda word: _fold_merges(word, F.col("ranks"), vocabulary.size))
+    return blocks.select(F.inline(let(F.concat("known", folded), spelled_out)))
 
 
 @cache
@@ -213,13 +218,7 @@ def _fold_merges(word: Column, rank_map: Column, size: int) -> Column:
 def _number_words(
     batches: Iterator[pa.RecordBatch], ranks: Mapping[bytes, int], common: Broadcast[list[bytes]] | None
 ) -> Iterator[pa.RecordBatch]:
-    """For each block, rows of its distinct words, those that are merged already first, and then rows of its texts."""
-
-    def row(first_word: int | None, merged: bool, **lists: pa.Array) -> pa.RecordBatch:
-        columns = dict.fromkeys(_NUMBERED.names, [None]) | {"first_word": [first_word], "merged": [merged]}
-        columns |= {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in lists.items()}
-        return pa.record_batch(columns, schema=_NUMBERED)
-
+    """A row for each block, with its distinct words and its texts as the numbers of those."""
     piece_ids = pa.array(([rank] for rank in ranks.values()), pa.list_(pa.int32()))
     lexicon = pa.table({"word": list(ranks), "token_ids": piece_ids})
     if common and common.value:
@@ -228,12 +227,9 @@ def _number_words(
         order, known, unmerged = _sort_out(distinct, ranks, lexicon)
         # The hash tables are gone now, but Arrow would keep their memory while Spark folds.
         pa.default_memory_pool().release_unused()
-        for before, words in ((0, known), (len(known), unmerged)):
-            for first in range(0, len(words), _WORDS_PER_ROW):
-                yield row(before + first, words is known, words=words.slice(first, _WORDS_PER_ROW))
         numbers = Ragged(np.argsort(order).astype(np.int32)[texts.values], texts.offsets).to_arrow()
-        for start, stop in pairwise([*changes(texts.offsets[1:] // _WORDS_PER_ROW), len(doc_ids)]):
-            yield row(None, True, doc_ids=doc_ids[start:stop], texts=numbers[start:stop])
+        columns = [pa.ListArray.from_arrays([0, len(each)], each) for each in (known, unmerged, doc_ids, numbers)]
+        yield pa.record_batch(columns, schema=_NUMBERED)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Ragged, pa.Array]]:
@@ -269,23 +265,6 @@ def _sort_out(words: pa.Array, ranks: Mapping[bytes, int], lexicon: pa.Table) ->
     return order, pa.concat_arrays([looked_up, heaped]), Ragged(id_of_byte[others.values], others.offsets).to_arrow()
 
 
-def _spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace word numbers by ids. Rows arrive in the order in which this task made them."""
-    known = Ragged(np.empty(0, np.int32), np.zeros(1, np.int64))
-    for first_word, words, doc_ids, texts in (row for batch in batches for row in zip(*batch.columns)):
-        if words.is_valid:
-            added, offsets = Ragged.of_lists(words.values), known.offsets[: first_word.as_py() + 1]
-            ids = np.concatenate([known.values[: offsets[-1]], added.values])
-            known = Ragged(ids, np.concatenate([offsets[:-1], offsets[-1] + added.offsets]))
-        else:
-            numbers = Ragged.of_lists(texts.values)
-            starts = known.offsets[numbers.values]
-            sizes = known.offsets[numbers.values + 1] - starts
-            by_word = Ragged.of_lengths(known.values[ranges(starts, sizes)], sizes)
-            by_text = Ragged(by_word.values, by_word.offsets[numbers.offsets])
-            yield pa.record_batch({"doc_id": doc_ids.values, "token_ids": by_text.to_arrow()})
-
-
 def _merge_by_heap(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     """The merges of :func:`_fold_merges`, in the same order, in time n log n."""
     stop_of = {start: start + 1 for start in range(len(word))}

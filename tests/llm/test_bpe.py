@@ -12,6 +12,7 @@ from stopclock.llm import bpe
 from stopclock.llm.packs import unpacked
 from tests.comparing import assert_same_rows, settings
 from tests.llm.made_up import corpus, odd_documents, prose, table
+from tests.test_query_plans import plan_of
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
 
@@ -49,7 +50,8 @@ def test_ties_go_left_and_a_word_that_is_a_piece_needs_no_merges(spark):
     assert_as_tiktoken(spark, vocabulary, list(enumerate([*words, "ccc", "cccc", "".join(words)])))
 
 
-def test_a_text_with_more_distinct_words_than_a_row_carries(spark):
+def test_a_text_with_more_distinct_words_than_a_block(spark, monkeypatch):
+    monkeypatch.setattr(bpe, "WORDS_PER_BLOCK", 1 << 16)
     assert_as_tiktoken(spark, bpe.Vocabulary(BYTES | {b"12": 256}), [(1, " ".join(map(str, range(70_000)))), (2, "12")])
 
 
@@ -63,6 +65,11 @@ def test_decoding_keeps_broken_characters_and_skips_unknown_ids(spark):
     assert ids.select(bpe.decode("ids", bpe.Vocabulary(BYTES))).first()[0] == b"\xc3\x00"
 
 
+def test_a_task_needs_only_one_python_worker(spark):
+    encoded = bpe.encode(corpus(spark, [(1, "one")]), bpe.Vocabulary(BYTES))
+    assert plan_of(encoded).count("MapInArrow") == 1
+
+
 def test_a_vocabulary_needs_all_bytes():
     with pytest.raises(ValueError, match="256 bytes"):
         bpe.Vocabulary({b"a": 0})

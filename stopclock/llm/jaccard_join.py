@@ -130,7 +130,9 @@ class JaccardJoin:
         homes = shared.groupBy("row_key").agg(F.min("home").alias("home"), F.collect_set("bucket").alias("buckets"))
         return materialize(sets.drop("bands").join(homes, "row_key"))
 
-    def _compare_tiles(self, placed: DataFrame, report: Callable[[pa.Table, Links], pa.Table], schema: str) -> DataFrame:
+    def _compare_tiles(
+        self, placed: DataFrame, report: Callable[[pa.Table, Links], pa.Table], schema: str
+    ) -> DataFrame:
         similarity = self.similarity
         compared = (test * similarity.hashes_per_test for test in range(1, similarity.tests + 1))
         least_matches = [similarity.least_matches(values) for values in compared]

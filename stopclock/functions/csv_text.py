@@ -35,6 +35,17 @@ def field_value(raw_field: Column) -> Column:
     )
 
 
+def field_values(line: Column) -> Column:
+    """The fields of a line without their quoting; null if a quote is left open. An empty one is empty or null."""
+    return F.when(line.contains('"'), F.transform(raw_fields(line), field_value)).otherwise(F.split(line, ","))
+
+
+def field_text(value: Column) -> Column:
+    """A text as a field: quoted if it is empty or holds a comma, a quote or a line break."""
+    awkward = (value == "") | value.contains(",") | value.contains('"') | value.contains("\n") | value.contains("\r")
+    return F.when(awkward, F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(value)
+
+
 def read_integer(text: Column) -> Column:
     """A 64-bit integer written in digits alone; null for anything else, padded digits included."""
     return F.when(text.rlike(_INTEGER), text.try_cast("long"))

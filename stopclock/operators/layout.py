@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -10,7 +12,14 @@ from pyspark.sql import functions as F
 
 from stopclock.sources.filesystem import size_and_age
 
+# So many departures or polls take 100 to 200 MB in a sort or a hash table.
+MAX_ROWS_PER_TASK = 500_000
+
+# The column in which `dealt_by_partition` gives a row's task.
+TASK = "_task"
+
 _BYTES_PER_CORE = 32 * 1024**2
+_ROWS_WORTH_A_TASK = 10_000
 
 
 def across_all_cores(scan: DataFrame) -> DataFrame:
@@ -33,6 +42,43 @@ def dealt_out(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """Enough tasks for each to hold its share of ``n_rows`` in memory, and to occupy all cores if that is worth it."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, n_rows // _ROWS_WORTH_A_TASK)
+    return max(1, busy_cores, math.ceil(n_rows / MAX_ROWS_PER_TASK))
+
+
+def dealt_by_partition(
+    rows: DataFrame, partition_by: Sequence[str], keys: Sequence[str], sized_like: DataFrame | None = None
+) -> DataFrame:
+    """``rows`` shuffled so that they can be grouped by ``keys`` and written by partition without another shuffle.
+
+    The partitions are counted, laid end to end and cut into tasks of equal size: small ones share a task, and
+    large ones are split by ``keys``. A grouping has to include the added column :data:`TASK`. Where ``rows``
+    are costly to compute, the table that they were picked from can be counted instead, as ``sized_like``.
+    """
+    spark, partition = rows.sparkSession, F.xxhash64(*partition_by).alias("_partition")
+    stretches, n_rows = [], 0
+    # There are as many counts as folders, not as rows.
+    for name, size in sorted((sized_like or rows).groupBy(partition).count().collect()):
+        stretches.append({"_partition": name, "_start": n_rows, "_size": size})
+        n_rows += size
+    listed = F.from_json(F.lit(json.dumps(stretches)), "array<struct<_partition: long, _start: long, _size: long>>")
+    layout = F.broadcast(spark.range(1, numPartitions=1).select(F.inline(listed)))
+
+    tasks, place = tasks_for(spark, n_rows), F.col("_start") + F.pmod(F.xxhash64(*keys), "_size")
+    task = F.coalesce((place * tasks / max(n_rows, 1)).cast("int"), F.lit(0))
+    placed = rows.select("*", partition).join(layout, "_partition", "left").select(*rows.columns, task.alias(TASK))
+    return placed.repartitionById(tasks, TASK)
+
+
+def distinct_by_partition(
+    rows: DataFrame, partition_by: Sequence[str], sized_like: DataFrame | None = None
+) -> DataFrame:
+    """The distinct rows, in the tasks of :func:`dealt_by_partition`. A writer need not regroup them."""
+    return dealt_by_partition(rows, partition_by, rows.columns, sized_like).distinct().drop(TASK)
+
+
 def for_each_value(rows: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
     """Every row once for each of a few fixed ``values``."""
     return rows.withColumn(column, F.explode(F.lit(list(values))))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.functions.evaluation import all_present
 from stopclock.functions.moments import read_local_time
+from stopclock.operators.layout import distinct_by_partition
 from stopclock.operators.lookup import Lookup
 from stopclock.operators.timetable import with_service_date
 from stopclock.plans.download_folder import STOP_FILE
@@ -14,6 +17,7 @@ from stopclock.plans.export import DOWNLOAD, DOWNLOAD_HEADER
 from stopclock.plans.import_files import QUARANTINE
 from stopclock.plans.live_history import SEEDED, History
 from stopclock.plans.warehouse import Warehouse
+from stopclock.session import small_tasks
 from stopclock.sources.csv_files import read_csv_files
 from stopclock.sources.raw_files import with_numbers_read
 from stopclock.sources.schemas import DEPARTURE_KEY, DEPARTURES
@@ -35,15 +39,19 @@ def restore(warehouse: Warehouse, downloads: str, tracked_services: DataFrame) -
     The downloads take the place of the seed. Rows that the history or the quarantine has already
     are not added again, so loading a download twice changes nothing. The stop file is passed over.
     """
-    history, quarantine = History(warehouse), unrestored_row_table(warehouse)
-    rows = materialize(read_downloads(warehouse, downloads, tracked_services))
-    set_aside = rows.where("problem IS NOT NULL").select(*QUARANTINE).subtract(quarantine.read())
-    if not set_aside.isEmpty():
-        quarantine.append(set_aside)
+    quarantine = unrestored_row_table(warehouse)
+    with small_tasks(warehouse.spark):
+        rows = materialize(read_downloads(warehouse, downloads, tracked_services))
+        set_aside = materialize(rows.where("problem IS NOT NULL").select(*QUARANTINE).subtract(quarantine.read()))
+        if not set_aside.isEmpty():
+            quarantine.append(set_aside)
+        return _add(History(warehouse), rows.where("problem IS NULL").select(*DEPARTURES))
+
 
-    restored = rows.where("problem IS NULL").select(*DEPARTURES)
+def _add(history: History, restored: DataFrame) -> DataFrame:
     if not history.table.version().number:
-        history.table.overwrite(with_service_date(restored.distinct()), **SEEDED)
+        by_day = distinct_by_partition(with_service_date(restored), history.table.partition_by)
+        replace(history.table, regroup=False).overwrite(by_day, **SEEDED)
         return history.read()
     days = history.table.partitions_of(with_service_date(restored))
     new = materialize(restored.subtract(history.read(days)))

@@ -14,6 +14,12 @@ from pyspark.sql import SparkSession
 
 APP_NAME = "stopclock"
 
+# The most that one task takes from files and from a shuffle, as compressed. Either is up to a million departures.
+TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 8 * 1024**2,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 * 1024**2,
+}
+
 _changing_settings = RLock()
 
 
@@ -52,8 +58,31 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
         try:
             yield
         finally:
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
+            _put_back(spark, before)
+
+
+@contextmanager
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a task takes no more than :data:`TASK_BYTES`. Smaller sizes of the session stay.
+
+    Spark sizes tasks by compressed bytes. Its usual 128 MB of departures unpack to gigabytes, so that
+    every sort and hash table spills. Blocks may nest, and may overlap between threads.
+    """
+    in_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    with _changing_settings:
+        sizes = {name: spark.conf.get(name, None) for name in TASK_BYTES}
+        too_large = {name: size for name, size in sizes.items() if size is None or in_bytes(size) > TASK_BYTES[name]}
+        for name in too_large:
+            spark.conf.set(name, TASK_BYTES[name])
+    try:
+        yield
+    finally:
+        _put_back(spark, too_large)
+
+
+def _put_back(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for name, value in settings.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

@@ -12,7 +12,7 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stopclock.functions.csv_text import field_value, has_open_quote, raw_fields
+from stopclock.functions.csv_text import field_value, field_values, has_open_quote, raw_fields
 from stopclock.functions.evaluation import computed_once
 from stopclock.operators.lookup import Lookup
 from stopclock.sources.quote_scan import record_spans
@@ -43,9 +43,12 @@ def read_csv_files(
 
     text = F.when(F.col("ends_in_cr"), F.regexp_replace("line", r"\r\z", "")).otherwise(F.col("line"))
     split = records.withColumn("raw_line", computed_once(text)).where("raw_line <> ''")
-    split = split.withColumn("fields", computed_once(raw_fields(F.col("raw_line"))))
-    fits = F.array_size("fields").eqNullSafe(F.col("width"))
-    values = (F.when(fits, field_value(F.get("fields", F.col("places")[place]))) for place in range(len(names)))
+    split = split.withColumn("fields", field_values(F.col("raw_line")))
+    split = split.withColumn("fits", F.array_size("fields").eqNullSafe(F.col("width")))
+    # A column takes little code, because the JVM leaves a generated method uncompiled once it passes 8 kB.
+    fits = F.col("fits")
+    split = split.withColumn("fields", F.when(fits, F.col("fields")))
+    values = (F.nullif(F.get("fields", F.get("places", place)), F.lit("")) for place in range(len(names)))
     columns = (value.alias(column) for value, column in zip(values, names))
     return split.select(*_LINE, "raw_line", F.when(~fits, "bad_fields").alias("problem"), *columns)
 

@@ -34,12 +34,16 @@ from stopclock.llm.columns import keyed_texts, row_key, with_findings
 from stopclock.llm.repeat_starts import DIVERSE, RepeatLengths, chosen_suffixes
 from stopclock.llm.scratch import settle, temporary_table
 from stopclock.llm.skew import shuffle_partitions
-from stopclock.operators.layout import stacked
+from stopclock.operators.layout import dealt_out, stacked
 
 # Each pass over tied suffixes doubles the compared length, but adds at most so many bytes, to keep rows small.
 MAX_BYTES_PER_PASS = 16 * 1024
 
+# Neighbouring leaves travel in tiles of so many. A repeat asks once for each tile that it covers, not for each leaf.
+LEAVES_PER_TILE = 256
+
 _NAME_BYTES = 16
+_TILE = ["depth", "block", "tile"]
 _LEAF = pa.struct(
     {
         "rank": pa.int32(),
@@ -101,16 +105,22 @@ class Repeats:
         The columns are ``repeat_id`` (a hash of its bytes), ``length``, ``n_occurrences``, ``doc_id``
         and the byte ``position``. Texts with repeats of ``max_length`` bytes or more are read again,
         and compared pass by pass until no suffixes are tied.
+
+        Repeats nest, so the result can grow faster than the corpus. Until the last step a repeat is only
+        a range of the array: its occurrences are neither shuffled nor stored.
         """
-        depth, members, finished = self.lengths.max_length, _members(self.tree), []
-        texts = None
-        while not (tied := members.where(F.col("length") == depth)).isEmpty():
-            finished.append(members.where(F.col("length") < depth))
-            if texts is None:
-                texts = settle(self.texts.join(tied, "row_key", "left_semi").dropDuplicates(["doc_id", "row_key"]))
-            step = min(depth, MAX_BYTES_PER_PASS)
-            members, depth = _refined(tied, texts, depth, step), depth + step
-        return stacked([*finished, members]).select(
+        tree, depth, skipped, texts = self.tree, self.lengths.max_length, 0, self.texts
+        finished, leaves = [], []
+        while True:
+            ranges = settle(_maximal(tree).withColumns({"length": F.col("length") + skipped, "depth": F.lit(depth)}))
+            finished.append(ranges.where(F.col("length") < depth))
+            leaves.append(_part(tree, "leaf").withColumn("depth", F.lit(depth)))
+            if (tied := ranges.where(F.col("length") == depth)).isEmpty():
+                break
+            owners, step = _with_ties(texts, _members(tied, leaves[-1])), min(depth, MAX_BYTES_PER_PASS)
+            tree, texts = _refined(owners, depth, step), owners.drop("ties")
+            depth, skipped = depth + step, depth - _NAME_BYTES
+        return _members(stacked(finished), stacked(leaves)).select(
             F.lower(F.hex("repeat_id")).alias("repeat_id"),
             "length",
             "n_occurrences",
@@ -191,25 +201,41 @@ def _part(tree: DataFrame, kind: str) -> DataFrame:
     return tree.where(F.col(kind).isNotNull()).select("block", f"{kind}.*")
 
 
-def _members(tree: DataFrame) -> DataFrame:
-    """The leaves under each interval that is maximal as far as its suffixes were compared."""
+def _maximal(tree: DataFrame) -> DataFrame:
+    """Each block's range of ranks under each interval that is maximal as far as its suffixes were compared."""
     parts = _part(tree, "interval")
     maximal = _added_up(parts).where("left_diverse").select("repeat_id", "n_occurrences")
-    ranks = parts.join(maximal, "repeat_id").withColumn("rank", F.explode(F.sequence("first", "last")))
-    leaves = ranks.join(_part(tree, "leaf"), ["block", "rank"])
-    return leaves.select("repeat_id", "length", "n_occurrences", "doc_id", "row_key", "positions")
+    return parts.join(maximal, "repeat_id").select("repeat_id", "length", "n_occurrences", "block", "first", "last")
+
+
+def _members(ranges: DataFrame, leaves: DataFrame) -> DataFrame:
+    """The leaves in each range, cut out of the tiles that it covers. A block's ranks have no gaps."""
 
+    def tile_of(rank: str) -> Column:
+        return F.expr(f"int({rank} DIV {LEAVES_PER_TILE})")
 
-def _refined(tied: DataFrame, texts: DataFrame, depth: int, step: int) -> DataFrame:
-    """The members of the repeats that suffixes tied at ``depth`` bytes form within their next ``step`` bytes."""
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "doc_id", "row_key", "positions")))
+    tiles = leaves.withColumn("tile", tile_of("rank")).groupBy(*_TILE).agg(in_order.alias("leaves"))
+    covering = ranges.withColumn("tile", F.explode(F.sequence(tile_of("first"), tile_of("last"))))
+    first = F.greatest("first", F.col("tile") * LEAVES_PER_TILE)
+    within = F.slice("leaves", first % LEAVES_PER_TILE + 1, F.col("last") - first + 1)
+    met = dealt_out(covering, *_TILE).join(tiles.hint("merge"), _TILE)
+    return met.select("repeat_id", "length", "n_occurrences", F.inline(within))
+
+
+def _with_ties(texts: DataFrame, tied: DataFrame) -> DataFrame:
+    """The texts that have tied suffixes, each stored once with its ``ties``."""
     ties = tied.groupBy("doc_id", "row_key").agg(F.collect_list(F.struct("repeat_id", "positions")).alias("ties"))
-    owners = with_findings(texts, ties, "inner")
+    return settle(with_findings(texts, ties, "inner").dropDuplicates(["doc_id", "row_key"]))
+
+
+def _refined(owners: DataFrame, depth: int, step: int) -> DataFrame:
+    """The tree that suffixes tied at ``depth`` bytes form within their next ``step`` bytes."""
     continued = owners.mapInArrow(partial(_continuations, depth=depth, step=step), from_arrow_schema(_CONTINUATIONS))
     with temporary_table(continued) as suffixes:
         # The draw lets a block end among equal suffixes.
         draw = F.xxhash64("row_key", "positions")
-        tree = _tree(suffixes.repartitionByRange(shuffle_partitions(texts.sparkSession), "suffix", draw), _NAME_BYTES)
-    return settle(_members(tree).withColumn("length", F.col("length") + (depth - _NAME_BYTES)))
+        return _tree(suffixes.repartitionByRange(shuffle_partitions(owners.sparkSession), "suffix", draw), _NAME_BYTES)
 
 
 def _continuations(batches: Iterator[pa.RecordBatch], depth: int, step: int) -> Iterator[pa.RecordBatch]:

@@ -7,13 +7,14 @@ from collections import defaultdict
 
 import pytest
 
-from stopclock.llm import repeat_starts
+from stopclock.llm import repeat_starts, suffix_array
 from stopclock.llm.repeat_starts import RepeatLengths
 from stopclock.llm.suffix_array import Repeats
 from tests.comparing import assert_same_rows, settings
 from tests.llm.brute_force import maximal_repeats, without_repeated_bytes
 from tests.llm.made_up import corpus, edited, odd_documents, prose
 from tests.test_query_plans import plan_of
+from tests.watching import watched_writes
 
 MANY_BLOCKS = {"spark.sql.shuffle.partitions": "23"}
 
@@ -111,3 +112,15 @@ def test_removal_leaves_whole_characters_and_all_columns(spark):
 @pytest.mark.parametrize("documents", [[], [(1, None), (2, prose(1, 300))]])
 def test_nothing_to_remove(spark, documents):
     assert_cut_as_defined(spark, Repeats.find(corpus(spark, documents)), documents)
+
+
+def test_occurrences_of_nested_repeats_are_neither_stored_nor_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(suffix_array, "LEAVES_PER_TILE", 4)
+    text = prose(6, 30)
+    documents = [(length, text[:length]) for length in range(9, 34)]
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}), watched_writes() as writes:
+        groups = Repeats.find(corpus(spark, documents), RepeatLengths(9, 18)).groups()
+    expected = [(length, len(places), *place) for length, places in maximal_repeats(documents, 9) for place in places]
+    assert "inline(" in plan_of(groups).split("Exchange")[0]
+    assert_same_rows(groups.drop("repeat_id"), expected)
+    assert not any({"repeat_id", "doc_id"} <= set(write.columns) for write in writes)

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopclock.operators.layout import no_rows
+from stopclock.sources.bzip2_parts import write_bzip2_csv
 from stopclock.sources.filesystem import Folder, note_own_write
 from stopclock.sources.schemas import Schema, ddl
 
@@ -63,6 +64,13 @@ class FileFormat:
     read_options: Mapping[str, str] = field(default_factory=dict)
     extra_files: Mapping[str, bytes] = field(default_factory=dict)
 
+    def write(self, rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+        """Write ``rows`` to the new folder ``path``."""
+        if (self.source, self.write_options.get("compression")) == ("csv", "bzip2"):
+            write_bzip2_csv(rows, path, partition_by, header=self.write_options["header"] == "true")
+        else:
+            rows.write.options(**self.write_options).partitionBy(*partition_by).save(path, self.source)
+
 
 _CSV_DIALECT = {
     "header": "true",
@@ -219,8 +227,7 @@ class StoredTable:
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *map(F.expr, self.sort_by))
         folder = f"write={self.label}{uuid.uuid4().hex}"
-        writer = rows.write.options(**self.file_format.write_options).partitionBy(*self.partition_by)
-        writer.save(f"{self.root}/{folder}", self.file_format.source)
+        self.file_format.write(rows, f"{self.root}/{folder}", self.partition_by)
         written = Folder(self.spark, self.root).matching(self._folder_pattern(folder))
         note_own_write(self.spark, f"{self.root}/{folder}", (f"{self.root}/{each}" for each in written))
         for name, content in self.file_format.extra_files.items():

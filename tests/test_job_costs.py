@@ -7,12 +7,13 @@ import bz2
 import pytest
 
 from stopclock.operators import layout
+from stopclock.plans import queries
 from stopclock.plans.export import DOWNLOAD_HEADER
 from stopclock.plans.restore import restore
 from stopclock.session import TASK_BYTES, small_tasks
 from stopclock.sources import bzip2_parts
 from stopclock.sources.csv_files import read_csv_files
-from tests.comparing import assert_same_rows, settings
+from tests.comparing import assert_as_defined, assert_same_rows, settings
 from tests.made_up import deliver, departure, frame, numbered, route, tracked_services
 from tests.watching import watched_writes
 
@@ -67,3 +68,10 @@ def test_small_tasks_keep_smaller_sizes_and_leave_the_session_as_it_was(spark):
         with small_tasks(spark), small_tasks(spark):
             assert (spark.conf.get(scan), spark.conf.get(shuffle)) == (str(TASK_BYTES[scan]), "1k")
         assert (spark.conf.get(scan), spark.conf.get(shuffle)) == ("1g", "1k")
+
+
+def test_compacted_days_are_packed_by_their_tasks(spark, network, warehouse):
+    with watched_writes() as writes:
+        days = queries.compact_daily_snapshots(spark, network, warehouse.root)
+    assert_as_defined(days, "compact_daily_snapshots", network)
+    assert all("MapInArrow" in write.plan and write.in_small_tasks for write in writes.to("compacted_days/"))

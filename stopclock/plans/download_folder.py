@@ -13,11 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stopclock.functions.csv_text import has_open_quote
 from stopclock.marts.stops import stop_details
 from stopclock.operators.layout import fixed_values, stacked
 from stopclock.plans.export import DOWNLOAD_HEADER, FILE_NAME, download_table, export_months, stored_parts
 from stopclock.plans.live_history import History
 from stopclock.plans.warehouse import Warehouse
+from stopclock.session import small_tasks
+from stopclock.sources.bzip2_parts import JOINED_STREAMS
 from stopclock.sources.csv_files import read_csv_files
 from stopclock.sources.filesystem import Folder
 from stopclock.sources.stamps import differing, stamp_of, stamp_of_files
@@ -34,8 +37,6 @@ WITHDRAWN = "_withdrawn"
 
 _PUBLISHED = {"file_name": "string", "row_count": "bigint", "size_bytes": "bigint", "last_query_date": "string"}
 
-# Spark's text writer copies a value's bytes as they are, but ends each with a separator. This one unpacks to nothing.
-_JOINED_STREAMS = {"lineSep": bz2.compress(b"").decode("latin-1"), "encoding": "ISO-8859-1", "compression": "none"}
 _ONE_FILE = {"maxRecordsPerFile": "0"}
 
 
@@ -60,7 +61,7 @@ def publish_folder(history: History, stop_listings: InputTable, downloads: str)
 
     before = listed.read()
     if stale:
-        with folder.drafting() as drafts:
+        with small_tasks(warehouse.spark), folder.drafting() as drafts:
             _draft_months(warehouse, drafts, [month for month in months if FILE_NAME % month in stale])
             if STOP_FILE in stale:
                 _draft_stop_file(stop_listings.read(), drafts)
@@ -81,7 +82,7 @@ def _draft_months(warehouse: Warehouse, drafts: Folder, months: Sequence[str]) -
     headers = fixed_values(warehouse.spark, "file_month", months).withColumn("content", header)
     parts = stacked([headers, stored_parts(warehouse, months, "part-*")]).repartition(len(months), "file_month")
     in_order = parts.sortWithinPartitions("file_month", "path").select("file_month", F.col("content").cast("string"))
-    in_order.write.options(**_JOINED_STREAMS, **_ONE_FILE).partitionBy("file_month").text(f"{drafts.path}/_months")
+    in_order.write.options(**JOINED_STREAMS, **_ONE_FILE).partitionBy("file_month").text(f"{drafts.path}/_months")
     for month in months:
         (file,) = drafts.matching(f"_months/file_month={month}/part-*")
         drafts.move(file, drafts, FILE_NAME % month)
@@ -96,12 +97,30 @@ def _draft_stop_file(stop_listings: DataFrame, drafts: Folder) -> None:
 
 
 def _measured(spark: SparkSession, drafts: Folder) -> DataFrame:
-    """The list entries of the drafted files, from reading them as a visitor's tools would."""
-    polled = {"query_date": [DOWNLOAD_HEADER["query_date"]]}
-    records = read_csv_files(spark, drafts.path, polled, optional=polled).select("file_path", "line_no", "query_date")
-    files = spark.read.load(drafts.path, "binaryFile").select("_metadata.file_path", "_metadata.file_size")
-    by_file = stacked([records, files]).groupBy(F.substring_index("file_path", "/", -1))
-    return materialize(by_file.agg(F.count("line_no"), F.max("file_size"), F.max("query_date")).toDF(*_PUBLISHED))
+    """The list entries of the drafted files, from one pass over their lines.
+
+    Where no line leaves a quote open, each is a record. Only the other files are read again, record by record.
+    """
+    first_field = F.substring_index("value", ",", 1)
+    is_poll_time = (F.col("_metadata.file_name") != STOP_FILE) & ~first_field.isin("", DOWNLOAD_HEADER["query_date"])
+    lines = spark.read.text(drafts.path, lineSep="\n").select(
+        "_metadata.file_name",
+        F.col("_metadata.file_size").alias("size_bytes"),
+        F.when(is_poll_time, first_field).alias("query_date"),
+        has_open_quote(F.col("value")).alias("open_quote"),
+    )
+    last_poll = F.max("query_date").alias("last_query_date")
+    figures = (F.count("*") - 1).alias("row_count"), last_poll, F.bool_or("open_quote").alias("spans_lines")
+    files = materialize(lines.groupBy("file_name", "size_bytes").agg(*figures))
+    plain, others = files.where("NOT spans_lines").select(*_PUBLISHED), files.where("spans_lines")
+    if others.isEmpty():
+        return plain
+
+    polled, counted = {"query_date": [DOWNLOAD_HEADER["query_date"]]}, [file.file_name for file in plain.collect()]
+    records = read_csv_files(spark, drafts.path, polled, optional=polled, passing_over=counted)
+    by_file = records.groupBy(F.substring_index("file_path", "/", -1).alias("file_name"))
+    recounted = by_file.agg(F.count("*").alias("row_count"), last_poll)
+    return plain.unionByName(materialize(recounted.join(others.select("file_name", "size_bytes"), "file_name")))
 
 
 def _actions(before: DataFrame, after: DataFrame, written: Sequence[str]) -> DataFrame:

@@ -75,3 +75,10 @@ def test_compacted_days_are_packed_by_their_tasks(spark, network, warehouse):
         days = queries.compact_daily_snapshots(spark, network, warehouse.root)
     assert_as_defined(days, "compact_daily_snapshots", network)
     assert all("MapInArrow" in write.plan and write.in_small_tasks for write in writes.to("compacted_days/"))
+
+
+def test_public_files_are_measured_without_storing_their_lines(spark, network, warehouse):
+    with watched_writes() as writes:
+        actions = queries.publish_download_folder(spark, network, warehouse.root)
+    assert_as_defined(actions, "publish_download_folder", network)
+    assert not any("line" in write.columns for write in writes)

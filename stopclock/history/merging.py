@@ -11,15 +11,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.collection.compaction import latest_first, latest_polls
+from stopclock.operators.layout import distinct_by_partition
 from stopclock.operators.lookup import Lookup
 from stopclock.operators.ranking import first_per_key
+from stopclock.operators.timetable import with_service_date
 from stopclock.sources.schemas import DEPARTURE_KEY, DEPARTURES
+from stopclock.workspace import materialize
 
 
 def accumulated(history: DataFrame, extracts: DataFrame, whitelist: Lookup) -> DataFrame:
-    """The distinct whitelisted rows of the history and of the extracts' latest polls per query group."""
+    """The distinct whitelisted rows of the history and of the extracts' latest polls per query group.
+
+    They come with their ``service_date``, and each task holds few days.
+    """
     latest = first_per_key(extracts, [*DEPARTURE_KEY, "lines_query_group"], latest_first("extract_row_id"))
-    return whitelist.matched(history.select(*DEPARTURES).union(latest.select(*DEPARTURES))).distinct()
+    rows = with_service_date(history.select(*DEPARTURES).union(materialize(latest.select(*DEPARTURES))))
+    return distinct_by_partition(whitelist.matched(rows), ["service_date"], sized_like=rows)
 
 
 def incoming_departures(extracts: DataFrame, whitelist: Lookup) -> DataFrame:

@@ -16,6 +16,7 @@ from stopclock.operators.timetable import with_service_date
 from stopclock.plans.ingest import listed_stop_table, load_whitelist
 from stopclock.plans.live_history import SEEDED, History
 from stopclock.plans.warehouse import HISTORY, Warehouse
+from stopclock.session import small_tasks
 from stopclock.sources.schemas import DEPARTURES, SERVICE_AND_STOP
 from stopclock.sources.store import Partition, StoredTable
 from stopclock.workspace import materialize
@@ -47,17 +48,17 @@ def accumulate(history: History, extracts: DataFrame, whitelist: Lookup, **facts
     another job has changed since, and those with a pair that has left the whitelist. The caller's
     ``facts`` are published with the change.
     """
-    table, edition = replace(history.table, label=_CLEAN), _fingerprint(whitelist)
+    table, edition = replace(history.table, label=_CLEAN, regroup=False), _fingerprint(whitelist)
     facts["whitelist"] = edition
-    if history.awaits_seed():
-        rows = accumulated(history.read(), extracts, whitelist)
-        table.overwrite(with_service_date(rows), **facts, **SEEDED)
-    else:
-        writes = table.version().writes_by_partition()
-        changed = [day for day in writes if not all(_CLEAN in write for write in writes[day])]
-        delivered = table.partitions_of(with_service_date(extracts))
-        days = [*delivered, *changed, *_unlisted_days(history, whitelist, edition)]
-        table.replace(with_service_date(accumulated(table.read(days), extracts, whitelist)), days, **facts)
+    with small_tasks(table.spark):
+        if history.awaits_seed():
+            table.overwrite(accumulated(history.read(), extracts, whitelist), **facts, **SEEDED)
+        else:
+            writes = table.version().writes_by_partition()
+            changed = [day for day in writes if not all(_CLEAN in write for write in writes[day])]
+            delivered = table.partitions_of(with_service_date(extracts))
+            days = [*delivered, *changed, *_unlisted_days(history, whitelist, edition)]
+            table.replace(accumulated(table.read(days), extracts, whitelist), days, **facts)
     applied = applied_whitelist_table(history.warehouse)
     if applied.version().facts.get("whitelist") != edition:
         applied.overwrite(whitelist.table, whitelist=edition)

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stopclock.operators.layout import distinct_by_partition
 from stopclock.plans.expiry import expire
 from stopclock.plans.warehouse import Warehouse
-from stopclock.session import temporary_settings
+from stopclock.session import small_tasks, temporary_settings
 from stopclock.sources.schemas import Schema
 from stopclock.sources.store import Partition, StoredTable
 from stopclock.workspace import cached
@@ -54,7 +56,7 @@ class StreamJob(ABC):
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
         checkpoint = f"{self.warehouse.root}/streams/{self.name}/_checkpoint"
         # A stream takes a copy of the session's settings when it starts.
-        with temporary_settings(stream.sparkSession, self.settings):
+        with temporary_settings(stream.sparkSession, self.settings), small_tasks(stream.sparkSession):
             return writer.foreachBatch(self.store).option("checkpointLocation", checkpoint).start()
 
     def run(self, stream: DataFrame, every: str | None = None) -> DataFrame:
@@ -111,6 +113,14 @@ def append_unseen(table: StoredTable, rows: DataFrame, identity: Sequence[str])
     table.consolidate(still_growing=touched)
 
 
+def append_distinct(table: StoredTable, rows: DataFrame, identity: Sequence[str]) -> None:
+    """Like :func:`append_unseen` for rows that may repeat. One shuffle both removes the repeats and regroups."""
+    touched, stored = stored_around(table, rows)
+    new = distinct_by_partition(_without(rows, stored, identity), table.partition_by, sized_like=rows)
+    replace(table, regroup=False).append(new)
+    table.consolidate(still_growing=touched)
+
+
 def unseen(table: StoredTable, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
     """Those of ``rows`` whose ``identity`` columns, nulls being equal, are not stored yet."""
     return _without(rows, stored_around(table, rows)[1], identity)

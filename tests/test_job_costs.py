@@ -6,6 +6,7 @@ import bz2
 
 import pytest
 
+from stopclock.commands import follow_answers
 from stopclock.operators import layout
 from stopclock.plans import queries
 from stopclock.plans.export import DOWNLOAD_HEADER
@@ -82,3 +83,14 @@ def test_public_files_are_measured_without_storing_their_lines(spark, network, w
         actions = queries.publish_download_folder(spark, network, warehouse.root)
     assert_as_defined(actions, "publish_download_folder", network)
     assert not any("line" in write.columns for write in writes)
+
+
+def test_a_stream_of_answers_works_in_small_tasks(spark, network, warehouse, tmp_path):
+    (tmp_path / "landing").mkdir()
+    # A made-up answer to a poll that failed.
+    answer = '{"response_id": 1, "origin_id": 1, "query_date_unix": 1744100000, "lines_query_group": "2_5"}'
+    (tmp_path / "landing" / "a.json").write_text(answer)
+    with watched_writes() as writes:
+        follow_answers(spark, network, str(tmp_path / "landing"), warehouse.root, last_input=True)
+    assert all(write.in_small_tasks for write in writes.to("poll_errors/"))
+    assert [write.shuffles for write in writes.to("history/")] == [1]

@@ -7,16 +7,18 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopclock.collection.compaction import latest_polls
+from stopclock.collection.compaction import latest_first
 from stopclock.functions.moments import moment_timestamp
 from stopclock.functions.services import is_running
 from stopclock.marts.tallies import ON_TIME_LIMITS, departure_tallies, mean_delay, merged_measures, on_lines, running
-from stopclock.operators.layout import stacked
+from stopclock.operators.layout import TASK, dealt_by_partition, stacked
 from stopclock.operators.lookup import Lookup
+from stopclock.operators.ranking import first_per_key
 from stopclock.operators.timetable import with_delay, with_service_date
 from stopclock.plans.live_history import SEEDED, History
 from stopclock.plans.warehouse import HISTORY, Warehouse
-from stopclock.sources.schemas import ESTIMATE, columns_of
+from stopclock.session import small_tasks
+from stopclock.sources.schemas import DEPARTURE_KEY, ESTIMATE, columns_of
 from stopclock.streaming.job import StreamJob, upsert_rows
 from stopclock.streaming.state import DEFAULT_MEMORY, ROCKSDB_STATE, without_recent_repeats
 from stopclock.workspace import cached
@@ -78,13 +80,15 @@ class FoldHistory(StreamJob):
     def __init__(self, warehouse: Warehouse, whitelist: Lookup, memory: str = DEFAULT_MEMORY) -> None:
         super().__init__(warehouse)
         self.whitelist, self.memory = whitelist, memory
-        self.history = replace(warehouse.history, schema={**HISTORY, "extract_row_id": "bigint"})
+        self.history = replace(warehouse.history, schema={**HISTORY, "extract_row_id": "bigint"}, regroup=False)
 
     def start_from(self, history: History) -> None:
         """Reduce the history, seed included, to one whitelisted poll per departure, unless that has been done."""
         if not self.history.version().facts.get("folded"):
-            rows = stacked([self.history.read([]), with_service_date(self.whitelist.matched(history.read()))])
-            self.history.overwrite(_one_poll_each(rows), folded=True, **SEEDED)
+            rows = stacked([self.history.read([]), with_service_date(history.read())])
+            with small_tasks(self.warehouse.spark):
+                folded = _one_poll_each(self.whitelist.matched(rows), sized_like=rows)
+                self.history.overwrite(folded, folded=True, **SEEDED)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         wanted = with_service_date(self.whitelist.matched(stream)).select(*self.history.schema)
@@ -112,5 +116,8 @@ class FoldHistory(StreamJob):
         )
 
 
-def _one_poll_each(rows: DataFrame, *last_resorts: str) -> DataFrame:
-    return latest_polls(rows, *map(F.asc_nulls_last, ("extract_row_id", *ESTIMATE, "lines_query_group", *last_resorts)))
+def _one_poll_each(rows: DataFrame, *last_resorts: str, sized_like: DataFrame | None = None) -> DataFrame:
+    """Each departure's latest poll. Each task holds few days, so the rows can be stored as they lie."""
+    ties = map(F.asc_nulls_last, ("extract_row_id", *ESTIMATE, "lines_query_group", *last_resorts))
+    by_day = dealt_by_partition(rows, ["service_date"], DEPARTURE_KEY, sized_like)
+    return first_per_key(by_day, [TASK, *DEPARTURE_KEY], latest_first(*ties)).drop(TASK)

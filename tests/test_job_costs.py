@@ -14,6 +14,7 @@ from stopclock.plans.restore import restore
 from stopclock.session import TASK_BYTES, small_tasks
 from stopclock.sources import bzip2_parts
 from stopclock.sources.csv_files import read_csv_files
+from stopclock.streaming import queries as streams
 from tests.comparing import assert_as_defined, assert_same_rows, settings
 from tests.made_up import deliver, departure, frame, numbered, route, tracked_services
 from tests.watching import watched_writes
@@ -94,3 +95,10 @@ def test_a_stream_of_answers_works_in_small_tasks(spark, network, warehouse, tmp
         follow_answers(spark, network, str(tmp_path / "landing"), warehouse.root, last_input=True)
     assert all(write.in_small_tasks for write in writes.to("poll_errors/"))
     assert [write.shuffles for write in writes.to("history/")] == [1]
+
+
+def test_folding_shuffles_the_history_once(spark, network, warehouse):
+    with watched_writes() as writes:
+        totals = streams.stream_fold_history(spark, network, warehouse.root)
+    assert_as_defined(totals, "stream_fold_history", network)
+    assert writes.to("history/")[0].shuffles == 1

@@ -102,3 +102,10 @@ def test_folding_shuffles_the_history_once(spark, network, warehouse):
         totals = streams.stream_fold_history(spark, network, warehouse.root)
     assert_as_defined(totals, "stream_fold_history", network)
     assert writes.to("history/")[0].shuffles == 1
+
+
+def test_a_night_sums_the_history_in_small_tasks(spark, network, warehouse):
+    with watched_writes() as writes:
+        headlines = queries.nightly_run(spark, network, warehouse.root)
+    assert_as_defined(headlines, "nightly_run", network)
+    assert all(write.in_small_tasks for write in (*writes.to("daily_summaries/"), *writes.to("marts/")))

@@ -20,6 +20,7 @@ from stopclock.operators.lookup import Lookup
 from stopclock.plans.compact import compact
 from stopclock.plans.live_history import History
 from stopclock.plans.warehouse import Warehouse, day_partitions
+from stopclock.session import small_tasks
 from stopclock.sources.filesystem import Folder
 from stopclock.sources.schemas import DEPARTURE_KEY, INPUT_TABLES
 from stopclock.sources.stamps import Stamps, digest_of_rows, stamp_of
@@ -38,10 +39,14 @@ class PollFolders:
     path: str
 
     def deliver(self, snapshots: DataFrame) -> None:
-        """Add rows to the folders of the days that their ``file_path`` names. Rows without a day are ignored."""
+        """Add rows to the folders of the days that their ``file_path`` names. Rows without a day are ignored.
+
+        Nothing is shuffled: each task adds one file to each day that it has rows of.
+        """
         dated = with_folder_date(with_folder(snapshots)).where("folder_date IS NOT NULL")
-        rows = dated.select(*INPUT_TABLES["poll_snapshots"], "folder_date").hint("rebalance", "folder_date")
-        rows.write.partitionBy("folder_date").parquet(self.path, "append")
+        rows = dated.select(*INPUT_TABLES["poll_snapshots"], "folder_date")
+        with small_tasks(self.spark):
+            rows.write.partitionBy("folder_date").parquet(self.path, "append")
 
     def days(self) -> list[date]:
         """The days that have a folder. No folder is looked into."""
@@ -83,11 +88,13 @@ def run_days(
         partitions, files = day_partitions(stale), polls.of_days(stale).read_by_file()
         compact(warehouse, files, tracked, stale)
         departures = whitelist.matched(latest_polls(warehouse.compacted_days.read(partitions), "snapshot_id"))
-        history.table.replace(departures, partitions, **history.repair_facts(partitions))
+        with small_tasks(warehouse.spark):
+            history.table.replace(departures, partitions, **history.repair_facts(partitions))
 
-        dated = files.withColumn("service_date", _day_of_file()).groupBy("service_date", "file", "file_path")
-        late = F.bool_or(F.col("landed_unix") >= closing_time("service_date"))
-        built_from.replace(dated.agg(late.alias("late")), partitions, days={**seen, **stamps})
+        landed = files.groupBy("file", "file_path").agg(F.max("landed_unix").alias("landed_unix"))
+        dated = landed.withColumn("service_date", _day_of_file())
+        late = F.col("landed_unix") >= closing_time("service_date")
+        built_from.replace(dated.withColumn("late", late), partitions, days={**seen, **stamps})
     return _report(warehouse, days, stale, before)
 
 

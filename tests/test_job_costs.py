@@ -9,6 +9,7 @@ import pytest
 from stopclock.commands import follow_answers
 from stopclock.operators import layout
 from stopclock.plans import queries
+from stopclock.plans.day_runs import PollFolders
 from stopclock.plans.export import DOWNLOAD_HEADER
 from stopclock.plans.restore import restore
 from stopclock.session import TASK_BYTES, small_tasks
@@ -109,3 +110,12 @@ def test_a_night_sums_the_history_in_small_tasks(spark, network, warehouse):
         headlines = queries.nightly_run(spark, network, warehouse.root)
     assert_as_defined(headlines, "nightly_run", network)
     assert all(write.in_small_tasks for write in (*writes.to("daily_summaries/"), *writes.to("marts/")))
+
+
+def test_polls_are_delivered_without_a_shuffle(spark, tmp_path):
+    polls = numbered([departure("2025-04-01 12:00"), departure("2025-04-02 12:00")], "snapshot_id")
+    folders = PollFolders(spark, str(tmp_path / "polls"))
+    with watched_writes() as writes:
+        folders.deliver(frame(spark, "poll_snapshots", polls))
+    assert [folders.of_days([day]).read().count() for day in folders.days()] == [1, 1]
+    assert [(write.shuffles, write.in_small_tasks) for write in writes] == [(0, True)]

@@ -18,12 +18,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopclock.collection.compaction import latest_first
+from stopclock.functions.evaluation import all_present
 from stopclock.functions.moments import MINUTES_PER_DAY, moment_timestamp
 from stopclock.functions.services import is_running
-from stopclock.operators.layout import stacked
+from stopclock.operators.layout import stacked, tasks_for
 from stopclock.operators.lookup import Lookup
 from stopclock.operators.ranking import first_per_key
 from stopclock.operators.timetable import in_service_day
+from stopclock.session import small_tasks
 from stopclock.sources.schemas import SERVICE_AND_STOP
 from stopclock.workspace import materialize
 
@@ -41,19 +43,21 @@ def journey_calls(departures: DataFrame, route_stops: DataFrame) -> DataFrame:
     ``journey_id`` is made of the route and the time at which the bus set out. It is null for a
     departure that cannot be placed on exactly one route. A cancelled departure has no delay.
     """
-    calls = materialize(_calls(departures, route_stops))
-    running_times = Lookup.of_computed(_running_times(calls.where("route_id IS NOT NULL")), _CALL)
+    tasks, on_route = tasks_for(departures.sparkSession, departures.count()), all_present(*_CALL)
+    with small_tasks(departures.sparkSession):
+        calls = materialize(_calls(departures, route_stops, tasks))
+        running_times = Lookup.of_computed(_running_times(calls.where(on_route)), _CALL)
     whole = Window.partitionBy(*_JOURNEY)
     along = whole.orderBy("stop_seq")
     earlier_delay = F.last("delay_minutes", ignorenulls=True).over(along.rowsBetween(Window.unboundedPreceding, -1))
-    linked = _with_journey(running_times.join(calls)).withColumns(
+    linked = _with_journey(running_times.join(calls), tasks).withColumns(
         {
             "call_no": F.row_number().over(along),
             "journey_calls": F.count("*").over(whole),
             "delay_change": F.col("delay_minutes") - earlier_delay,
         }
     )
-    return stacked([linked, running_times.unmatched(calls)]).select(
+    return stacked([linked, calls.where(~on_route)]).select(
         F.expr("route_id || '/' || start_moment AS journey_id"),
         "route_id",
         moment_timestamp(F.col("start_moment")).alias("journey_start"),
@@ -68,20 +72,33 @@ def journey_calls(departures: DataFrame, route_stops: DataFrame) -> DataFrame:
     )
 
 
-def _calls(departures: DataFrame, route_stops: DataFrame) -> DataFrame:
-    """Each departure once, with its place on a route if it has one. There, spelling does not count."""
-    placed = Lookup.of_computed(_places(departures, route_stops), _SIGN).join(in_service_day(departures), "left")
-    ran = is_running(F.col("is_cancelled"))
-    described = placed.withColumns(
-        {
-            "cancelled": ~ran,
-            "delay_minutes": F.when(ran, F.col("delay_minutes")),
-            "unplaced_as": F.when(F.col("route_id").isNull(), F.col("destination_name")),
-        }
+def _calls(departures: DataFrame, route_stops: DataFrame, tasks: int) -> DataFrame:
+    """Each departure once, with its place on a route if it has one. There, spelling does not count.
+
+    The places grow with the network, and joining them would shuffle the departures once more. They
+    travel with the departures of their stop instead, which are split by weekday.
+    """
+    ran, weekdays = is_running(F.col("is_cancelled")), F.sequence(F.lit(0), F.lit(6))
+    polls = in_service_day(departures).select(
+        *_SIGN,
+        F.weekday("planned_date").alias("weekday"),
+        "planned_moment",
+        "query_date_unix",
+        (~ran).alias("cancelled"),
+        F.when(ran, F.col("delay_minutes")).alias("delay_minutes"),
     )
-    identity = [*SERVICE_AND_STOP, "planned_moment", "route_id", "unplaced_as"]
+    places = _places(departures, route_stops).where(all_present(*_SIGN))
+    together = stacked([polls, places.select(*_SIGN, *_CALL, F.explode(weekdays).alias("weekday"))])
+    same_sign = Window.partitionBy("origin_id", "weekday", "service_name", "destination_name")
+    place = {column: F.max(column).over(same_sign) for column in _CALL}
+    placed = together.repartition(tasks, *SERVICE_AND_STOP, "weekday").withColumns(place)
+    unplaced_as = F.when(F.col("route_id").isNull(), F.col("destination_name"))
+    described = placed.where("planned_moment IS NOT NULL").withColumn("unplaced_as", unplaced_as)
+    identity = [*SERVICE_AND_STOP, "weekday", "planned_moment", "route_id", "unplaced_as"]
     calls = first_per_key(described, identity, latest_first("cancelled", "delay_minutes", "destination_name"))
-    return calls.select(*_CALL, *_SIGN, "planned_moment", "cancelled", "delay_minutes")
+    kept = calls.select(*_CALL, *_SIGN, "planned_moment", "cancelled", "delay_minutes")
+    # Side by side, a stop's calls compress well in files and shuffles.
+    return kept.sortWithinPartitions("origin_id", "route_id", "planned_moment")
 
 
 def _places(departures: DataFrame, route_stops: DataFrame) -> DataFrame:
@@ -147,12 +164,14 @@ def _leg_votes(calls: DataFrame) -> DataFrame:
 def _previous_stops(dated: DataFrame) -> DataFrame:
     """For each route stop, ``from_seq``: the stop that is seen before it on most days, if any is."""
     along = Window.partitionBy("route_id", "day").orderBy("stop_seq")
-    seen = dated.select(*_CALL, "day").distinct().withColumn("from_seq", F.lag("stop_seq").over(along))
+    # A stop's days travel as one list, and a route has no more rows than stops times days.
+    listed = dated.groupBy(*_CALL).agg(F.collect_set(F.col("day").cast("int")).alias("days")).repartition("route_id")
+    seen = listed.select(*_CALL, F.explode("days").alias("day")).withColumn("from_seq", F.lag("stop_seq").over(along))
     days = seen.groupBy(*_CALL, "from_seq").count()
     return first_per_key(days, _CALL, [F.isnull("from_seq"), F.desc("count"), "from_seq"]).drop("count")
 
 
-def _with_journey(calls: DataFrame) -> DataFrame:
+def _with_journey(calls: DataFrame, tasks: int) -> DataFrame:
     """Add the ``start_moment`` that the calls of one bus share.
 
     Calls whose implied starts follow each other closely are one bus. If that would have it call at
@@ -164,6 +183,7 @@ def _with_journey(calls: DataFrame) -> DataFrame:
     bunch = Window.partitionBy("route_id", "start_day", "bunch")
     return (
         calls.withColumns({"implied": implied, "start_day": F.floor(implied / MINUTES_PER_DAY)})
+        .repartitionByRange(tasks, "route_id", "start_day")
         .withColumn("apart", apart)
         .withColumn("bunch", F.count_if("apart").over(route_day))
         .withColumn("calls_again", F.col("stop_seq") == F.lag("stop_seq").over(bunch.orderBy("stop_seq")))

@@ -6,8 +6,10 @@ import bz2
 
 import pytest
 
+from stopclock.analysis.journeys import journey_calls
 from stopclock.commands import follow_answers
 from stopclock.operators import layout
+from stopclock.operators.lookup import BROADCAST_LIMIT_SETTING
 from stopclock.plans import queries
 from stopclock.plans.day_runs import PollFolders
 from stopclock.plans.export import DOWNLOAD_HEADER
@@ -119,3 +121,11 @@ def test_polls_are_delivered_without_a_shuffle(spark, tmp_path):
         folders.deliver(frame(spark, "poll_snapshots", polls))
     assert [folders.of_days([day]).read().count() for day in folders.days()] == [1, 1]
     assert [(write.shuffles, write.in_small_tasks) for write in writes] == [(0, True)]
+
+
+def test_departures_are_placed_in_one_shuffle_however_large_the_network(spark):
+    rows = frame(spark, "departures", [departure(f"2025-04-01 12:0{stop}", origin_id=stop) for stop in (1, 2, 2, 3)])
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "0"}), watched_writes() as writes:
+        calls = journey_calls(rows, frame(spark, "route_stops", route(7, "Urban 2n", [1, 2])))
+    assert_same_rows(calls.select("origin_id", "route_id", "call_no"), [(1, 7, 1), (2, 7, 2), (3, None, None)])
+    assert [write.shuffles for write in writes if "planned_moment" in write.columns] == [1]

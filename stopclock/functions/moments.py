@@ -48,7 +48,9 @@ def moment_timestamp(minutes: Column) -> Column:
 
 def local_timestamp(unix_seconds: Column) -> Column:
     """What the network's clocks showed at an instant, following summer time."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(NETWORK_ZONE), _after_epoch("SECOND", unix_seconds))
+    # Unlike convert_timezone, this looks the zone up once and not for every row.
+    shifted = F.from_utc_timestamp(F.timestamp_seconds(unix_seconds), NETWORK_ZONE)
+    return _after_epoch("SECOND", F.unix_seconds(shifted))
 
 
 def read_local_time(text: Column) -> Column:

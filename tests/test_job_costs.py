@@ -8,6 +8,7 @@ import pytest
 
 from stopclock.analysis.journeys import journey_calls
 from stopclock.commands import follow_answers
+from stopclock.functions.moments import local_timestamp
 from stopclock.operators import layout
 from stopclock.operators.lookup import BROADCAST_LIMIT_SETTING
 from stopclock.plans import queries
@@ -129,3 +130,12 @@ def test_departures_are_placed_in_one_shuffle_however_large_the_network(spark):
         calls = journey_calls(rows, frame(spark, "route_stops", route(7, "Urban 2n", [1, 2])))
     assert_same_rows(calls.select("origin_id", "route_id", "call_no"), [(1, 7, 1), (2, 7, 2), (3, None, None)])
     assert [write.shuffles for write in writes if "planned_moment" in write.columns] == [1]
+
+
+def test_local_times_follow_the_clocks_without_a_zone_lookup_for_each_row(spark):
+    around_changes = "explode(array(1743296399 + id, 1761440399 + id)) AS polled"
+    instants = spark.range(2).selectExpr(around_changes)
+    times = instants.select(local_timestamp(instants.polled).cast("string").alias("local"))
+    expected = ["2025-03-30 00:59:59", "2025-03-30 02:00:00", "2025-10-26 01:59:59", "2025-10-26 01:00:00"]
+    assert_same_rows(times, zip(expected))
+    assert "convert_timezone" not in times._jdf.queryExecution().simpleString()

@@ -11,7 +11,7 @@ from stopclock.functions.evaluation import all_present
 from stopclock.functions.moments import local_timestamp, moment_timestamp
 from stopclock.functions.numbers import floor_to, has_three_distinct, ratio
 from stopclock.functions.services import is_running
-from stopclock.operators.ranking import first_per_key
+from stopclock.operators.layout import tasks_for
 from stopclock.operators.sequences import runs_of_equal_values, with_previous_value
 from stopclock.operators.timetable import with_delay
 from stopclock.sources.schemas import DEPARTURE_KEY, ESTIMATE
@@ -28,8 +28,11 @@ _SLICE_SECONDS = 6 * 60 * 60
 
 def estimate_versions(snapshots: DataFrame) -> DataFrame:
     """One row for each stretch of polls in which a departure's estimate and flag stood still."""
-    polls = first_per_key(snapshots.where(is_identified()), [*DEPARTURE_KEY, "query_date_unix"], ["snapshot_id"])
-    return runs_of_equal_values(polls, DEPARTURE_KEY, ["query_date_unix"], _SLICE_SECONDS, ESTIMATE).selectExpr(
+    polls, tasks = snapshots.where(is_identified()), tasks_for(snapshots.sparkSession, snapshots.count())
+    runs = runs_of_equal_values(
+        polls, DEPARTURE_KEY, ["query_date_unix"], _SLICE_SECONDS, ESTIMATE, tie_breakers=["snapshot_id"], tasks=tasks
+    )
+    return runs.selectExpr(
         *DEPARTURE_KEY,
         "int(run_no) AS version_no",
         *ESTIMATE,

@@ -12,7 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stopclock.functions.evaluation import all_present
 from stopclock.functions.numbers import floor_to
+from stopclock.session import small_tasks
 from stopclock.workspace import materialize
 
 
@@ -63,26 +65,43 @@ def with_running_sum(
 
 
 def runs_of_equal_values(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_width: int, values: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    slice_width: int,
+    values: Sequence[str],
+    tie_breakers: Sequence[str] = (),
+    tasks: int | None = None,
 ) -> DataFrame:
     """One row for each longest stretch of a key's consecutive rows with equal ``values``.
 
-    ``order`` is unique within a key and starts with a whole number; nulls among ``values`` are
-    equal. Beside keys and values the result has ``run_no`` (from 1), ``row_count``, and the
-    ``order`` columns as a struct for the run's ``first`` and ``last`` row and for the ``next`` row
-    after it, if there is one.
+    ``order`` starts with a whole number. It is unique within a key, or else only the first row by
+    ``tie_breakers`` counts. Nulls among ``values`` are equal, and rows with a null key are ignored.
+    Beside keys and values the result has ``run_no`` (from 1), ``row_count``, and the ``order`` columns
+    as a struct for the run's ``first`` and ``last`` row and for the ``next`` row after it, if there is one.
+    The sorts are shared by so many ``tasks``, by default by the session's shuffle partitions.
     """
     slice_keys = [*keys, "_slice"]
-    pieces = materialize(_runs_within_slices(rows, keys, order, slice_width, values))
-    numbered = pieces.join(_slice_offsets(pieces, keys), slice_keys).withColumns(
-        {"run_no": F.col("_runs_before") + F.col("_piece_no"), "next": F.coalesce("next", "_next_slice_first")}
-    )
-    runs = numbered.groupBy(*keys, "run_no", "_values").agg(
+
+    def dealt(frame: DataFrame, by: Sequence[str]) -> DataFrame:
+        return frame.repartition(tasks, *by) if tasks else frame
+
+    sliced = rows.where(all_present(*keys)).withColumn("_slice", _slice_of(order[0], slice_width))
+    with small_tasks(rows.sparkSession):
+        pieces = materialize(_runs_within_slices(dealt(sliced, slice_keys), slice_keys, order, values, tie_breakers))
+
+    # Only a slice's first and last piece can be part of a longer run. The others just need their number.
+    at_edge = (F.col("_piece_no") == 1) | F.isnull("next")
+    edges = _numbered_edges(dealt(pieces.where(at_edge), keys), keys)
+    outer = edges.groupBy(*keys, "run_no", "_values").agg(
         F.sum("row_count").alias("row_count"),
         F.min("first").alias("first"),
         F.max("last").alias("last"),
         F.max_by("next", "_slice").alias("next"),
     )
+    offsets = edges.where("_piece_no > 2").selectExpr(*slice_keys, "run_no - _piece_no AS _runs_before")
+    inner = dealt(pieces.where(~at_edge), slice_keys).join(offsets, slice_keys)
+    runs = outer.union(inner.withColumn("run_no", F.col("_runs_before") + F.col("_piece_no")).select(*outer.columns))
     return runs.select(*keys, "run_no", "_values.*", "row_count", "first", "last", "next")
 
 
@@ -103,16 +122,13 @@ def _slice_of(column: str, width: int) -> Column:
 
 
 def _runs_within_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_width: int, values: Sequence[str]
+    rows: DataFrame, slice_keys: Sequence[str], order: Sequence[str], values: Sequence[str], tie_breakers: Sequence[str]
 ) -> DataFrame:
     """The runs as they look from inside each slice, numbered by ``_piece_no``; one shuffle and sort."""
-    sliced = rows.select(
-        *keys,
-        _slice_of(order[0], slice_width).alias("_slice"),
-        F.struct(*order).alias("last"),
-        F.struct(*values).alias("_values"),
-    )
-    in_order = Window.partitionBy(*keys, "_slice").orderBy("last")
+    sliced = rows.select(*slice_keys, F.struct(*order).alias("last"), F.struct(*values).alias("_values"), *tie_breakers)
+    in_order = Window.partitionBy(*slice_keys).orderBy("last", *tie_breakers)
+    if tie_breakers:
+        sliced = sliced.withColumn("_before", F.lag("last").over(in_order)).where("last IS DISTINCT FROM _before")
     closing_rows = sliced.withColumns(
         {
             "_row_no": F.row_number().over(in_order),
@@ -128,22 +144,13 @@ def _runs_within_slices(
             "row_count": (F.col("_row_no") - F.lag("_row_no", default=0).over(in_order)).cast("long"),
             "first": F.coalesce(F.lag("next").over(in_order), "_slice_first"),
         }
-    ).drop("_row_no", "_slice_first", "_next_values")
+    ).drop("_row_no", "_slice_first", "_next_values", "_before", *tie_breakers)
 
 
-def _slice_offsets(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per slice, how many runs ended before it and where the key's next slice starts."""
-    slices = pieces.groupBy(*keys, "_slice").agg(
-        F.count("*").alias("pieces"),
-        F.min("first").alias("first"),
-        F.min_by("_values", "_piece_no").alias("opening"),
-        F.max_by("_values", "_piece_no").alias("closing"),
-    )
-    in_order = Window.partitionBy(*keys).orderBy("_slice")
-    continues = F.col("opening").eqNullSafe(F.lag("closing").over(in_order)).cast("int")
-    return slices.withColumn("started", F.col("pieces") - continues).select(
-        *keys,
-        "_slice",
-        (F.sum("started").over(in_order) - F.col("pieces")).alias("_runs_before"),
-        F.lead("first").over(in_order).alias("_next_slice_first"),
-    )
+def _numbered_edges(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first and last piece of each slice, with their ``run_no`` and the ``next`` row across a cut."""
+    in_order = Window.partitionBy(*keys).orderBy("_slice", "_piece_no")
+    continues = F.col("_values").eqNullSafe(F.lag("_values").over(in_order))
+    started = F.when(F.col("_piece_no") > 1, F.col("_piece_no") - 1).when(continues, 0).otherwise(1)
+    linked = edges.withColumns({"_started": started, "next": F.coalesce("next", F.lead("first").over(in_order))})
+    return linked.withColumn("run_no", F.sum("_started").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))

@@ -6,6 +6,7 @@ import bz2
 
 import pytest
 
+from stopclock.analysis.estimates import estimate_versions
 from stopclock.analysis.journeys import journey_calls
 from stopclock.commands import follow_answers
 from stopclock.functions.moments import local_timestamp
@@ -139,3 +140,15 @@ def test_local_times_follow_the_clocks_without_a_zone_lookup_for_each_row(spark)
     expected = ["2025-03-30 00:59:59", "2025-03-30 02:00:00", "2025-10-26 01:59:59", "2025-10-26 01:00:00"]
     assert_same_rows(times, zip(expected))
     assert "convert_timezone" not in times._jdf.queryExecution().simpleString()
+
+
+def test_polls_are_shuffled_once_for_their_versions(spark):
+    seen = [(0, 1), (0, 9), (1, 2), (2, 3), (30_000, 3), (60_000, 3), (60_001, 4), (60_002, 1)]
+    polls = [departure("2025-04-01 12:00", delay, query_date_unix=polled) for polled, delay in seen]
+    with watched_writes() as writes:
+        versions = estimate_versions(frame(spark, "poll_snapshots", numbered(polls, "snapshot_id")))
+    assert_same_rows(
+        versions.select("version_no", "actual_departure_time", "poll_count", "replaced_unix"),
+        [(1, "12:01", 1, 1), (2, "12:02", 1, 2), (3, "12:03", 3, 60001), (4, "12:04", 1, 60002), (5, "12:01", 1, None)],
+    )
+    assert [write.shuffles for write in writes] == [1]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import bz2
+from datetime import timedelta
 
 import pytest
 
@@ -10,10 +11,12 @@ from stopclock.analysis.estimates import estimate_versions
 from stopclock.analysis.journeys import journey_calls
 from stopclock.commands import follow_answers
 from stopclock.functions.moments import local_timestamp
+from stopclock.inputs import open_history
 from stopclock.operators import layout
 from stopclock.operators.lookup import BROADCAST_LIMIT_SETTING
 from stopclock.plans import queries
 from stopclock.plans.day_runs import PollFolders
+from stopclock.plans.expiry import expire, unused_bytes
 from stopclock.plans.export import DOWNLOAD_HEADER
 from stopclock.plans.restore import restore
 from stopclock.session import TASK_BYTES, small_tasks
@@ -152,3 +155,12 @@ def test_polls_are_shuffled_once_for_their_versions(spark):
         [(1, "12:01", 1, 1), (2, "12:02", 1, 2), (3, "12:03", 3, 60001), (4, "12:04", 1, 60002), (5, "12:01", 1, None)],
     )
     assert [write.shuffles for write in writes] == [1]
+
+
+def test_a_seed_is_stored_and_superseded_in_small_tasks(spark, network, warehouse):
+    with watched_writes() as writes:
+        open_history(spark, network, warehouse.root).take_over_seed()
+        queries.accumulate_departures(spark, network, warehouse.root)
+    assert [(write.shuffles, write.in_small_tasks) for write in writes.to("history/")] == [(1, True)] * 2
+    expire(warehouse, timedelta(0))
+    assert unused_bytes(warehouse) == 0

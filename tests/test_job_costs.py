@@ -164,3 +164,11 @@ def test_a_seed_is_stored_and_superseded_in_small_tasks(spark, network, warehous
     assert [(write.shuffles, write.in_small_tasks) for write in writes.to("history/")] == [(1, True)] * 2
     expire(warehouse, timedelta(0))
     assert unused_bytes(warehouse) == 0
+
+
+def test_accumulating_removes_repeats_in_one_shuffle_when_tasks_share_a_day(spark, network, warehouse, monkeypatch):
+    monkeypatch.setattr(layout, "MAX_ROWS_PER_TASK", 1)
+    with watched_writes() as writes:
+        history = queries.accumulate_departures(spark, network, warehouse.root)
+    assert_as_defined(history, "accumulate_departures", network)
+    assert [write.shuffles for write in writes.to("history/")] == [1]

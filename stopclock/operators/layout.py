@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from stopclock.sources.filesystem import size_and_age
 
-# So many departures or polls take 100 to 200 MB in a sort or a hash table.
-MAX_ROWS_PER_TASK = 500_000
+# So many departures or polls take 50 to 100 MB in a sort or a hash table.
+MAX_ROWS_PER_TASK = 250_000
 
 # The column in which `dealt_by_partition` gives a row's task.
 TASK = "_task"

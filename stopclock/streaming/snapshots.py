@@ -18,7 +18,7 @@ from stopclock.operators.ranking import first_per_key
 from stopclock.operators.timetable import with_delay, with_minute_of_day
 from stopclock.plans.warehouse import Warehouse
 from stopclock.sources.schemas import DEPARTURE_KEY, DEPARTURES, SNAPSHOT, columns_of
-from stopclock.streaming.job import StreamJob, append_changes, append_unseen, merge_batch
+from stopclock.streaming.job import StreamJob, append_changes, append_distinct, append_unseen, merge_batch
 from stopclock.streaming.state import DEFAULT_MEMORY, ROCKSDB_STATE, with_read_time
 from stopclock.workspace import run_together
 
@@ -151,7 +151,7 @@ class SnapshotLog(StreamJob):
         return with_folder_date(with_folder(stream)).select(*_LOGGED, "folder_date", poll_hour)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        append_unseen(self.log, batch.distinct(), list(_LOGGED))
+        append_distinct(self.log, batch, list(_LOGGED))
 
     def result(self) -> DataFrame:
         return self.log.read().select(*_LOGGED)

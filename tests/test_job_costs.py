@@ -172,3 +172,10 @@ def test_accumulating_removes_repeats_in_one_shuffle_when_tasks_share_a_day(spar
         history = queries.accumulate_departures(spark, network, warehouse.root)
     assert_as_defined(history, "accumulate_departures", network)
     assert [write.shuffles for write in writes.to("history/")] == [1]
+
+
+def test_the_snapshot_log_shuffles_a_batch_once(spark, network, warehouse):
+    with watched_writes() as writes:
+        log = streams.stream_dedupe_snapshots(spark, network, warehouse.root)
+    assert_as_defined(log, "stream_dedupe_snapshots", network)
+    assert [write.shuffles for write in writes.to("snapshot_log/")] == [1]

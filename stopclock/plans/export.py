@@ -12,6 +12,7 @@ from stopclock.operators.layout import across_all_cores
 from stopclock.plans.live_history import History
 from stopclock.plans.month_index import MonthIndex, month_label
 from stopclock.plans.warehouse import Warehouse
+from stopclock.session import small_tasks
 from stopclock.sources.schemas import DEPARTURE_KEY, DEPARTURES, ESTIMATE, HEADER_NAMES, columns_of
 from stopclock.sources.stamps import differing, stamp_of
 from stopclock.sources.store import CSV, StoredTable, joinable_bzip2_csv
@@ -78,7 +79,8 @@ def export_months(history: History, months: Sequence[str] | None = None) -> None
         rows = download_rows(history.read(index.days_of(months))).where(F.col("file_month").isin(*months))
     kept = {month: stamp for month, stamp in exported.items() if month not in months}
     renewed = {month: stamp for month, stamp in stamps.items() if month in months}
-    downloads.replace(rows, [(month,) for month in months], months=kept | renewed)
+    with small_tasks(history.warehouse.spark):
+        downloads.replace(rows, [(month,) for month in months], months=kept | renewed)
 
 
 def stored_parts(warehouse: Warehouse, months: Sequence[str], pattern: str = "*") -> DataFrame:
@@ -109,4 +111,5 @@ def list_downloads(warehouse: Warehouse) -> None:
         "file_name": F.format_string(FILE_NAME, "file_month"),
         "size_label": F.format_string("%d MB", F.bround(F.col("size_bytes") / 1024**2).cast("long")),
     }
-    listed.replace(counts.join(sizes, "file_month").withColumns(labels), changed, writes=writes)
+    with small_tasks(warehouse.spark):
+        listed.replace(counts.join(sizes, "file_month").withColumns(labels), changed, writes=writes)

@@ -179,3 +179,11 @@ def test_the_snapshot_log_shuffles_a_batch_once(spark, network, warehouse):
         log = streams.stream_dedupe_snapshots(spark, network, warehouse.root)
     assert_as_defined(log, "stream_dedupe_snapshots", network)
     assert [write.shuffles for write in writes.to("snapshot_log/")] == [1]
+
+
+def test_an_export_sorts_only_its_packed_parts(spark, network, warehouse):
+    with watched_writes() as writes:
+        listed = queries.download_sizes(spark, network, warehouse.root)
+    assert_same_rows(listed.select("file_month", "row_count"), [("2025_04", 6)])
+    (export,) = writes.to("downloads/monthly/")
+    assert export.columns == ["file_month", "_content"] and export.in_small_tasks

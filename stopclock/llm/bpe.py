@@ -15,7 +15,7 @@ import heapq
 import os
 import sys
 import unicodedata
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache, partial
 from itertools import groupby
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from stopclock.llm.batches import Ragged
-from stopclock.llm.columns import constant, let, text_or_empty
+from stopclock.llm.columns import constant, text_or_empty
 from stopclock.llm.packs import packed, unpacked
 from stopclock.llm.scratch import ARROW_BATCH_BYTES, ARROW_BATCH_SETTING, release_finished_steps, temporary_table
 
@@ -156,7 +156,15 @@ def _encode_words(
     number_words = partial(_number_words, ranks=vocabulary.ranks, common=common)
     blocks = split.mapInArrow(number_words, from_arrow_schema(_NUMBERED)).withColumn("ranks", rank_map)
     folded = F.transform("unmerged", lambda word: _fold_merges(word, F.col("ranks"), vocabulary.size))
-    return blocks.select(F.inline(let(F.concat("known", folded), spelled_out)))
+    return blocks.select(F.inline(_bound(F.concat("known", folded), spelled_out)))
+
+
+def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once, as the finish of a fold over nothing.
+
+    A ``transform`` of one element would do the same, but copies its result and works out its type at every call.
+    """
+    return F.aggregate(F.array().cast("array<int>"), value, lambda kept, _: kept, lambda kept: body(kept))
 
 
 @cache
@@ -200,16 +208,16 @@ def _fold_merges(word: Column, rank_map: Column, size: int) -> Column:
     def seam(left: Column, right: Column) -> Column:
         return rank_map[(left * _BUCKET_STRIDE + right) % size][left]
 
-    def merge_at(state: Column, place: Column) -> Column:
-        def with_seams(merged: Column) -> Column:
-            return F.array(seam(F.get(state, place - 4), merged), merged, seam(merged, F.get(state, place + 2)))
-
-        middle = let(F.element_at(state, place) + size, with_seams)
+    def merge_at(state: Column, merged: Column, place: Column) -> Column:
+        middle = F.array(seam(F.get(state, place - 4), merged), merged, seam(merged, F.get(state, place + 2)))
         return F.concat(F.slice(state, 1, place - 3), middle, F.slice(state, place + 3, F.size(state)))
 
     def step(state: Column, _: Column) -> Column:
-        best = F.array_position(state, F.array_min(state)).cast("int")
-        return F.when(F.array_min(state) >= 0, state).otherwise(let(best, partial(merge_at, state)))
+        def merge(best: Column) -> Column:
+            place = F.array_position(state, best).cast("int")
+            return F.when(best >= 0, state).otherwise(_bound(place, partial(merge_at, state, best + size)))
+
+        return _bound(F.array_min(state), merge)
 
     seamed = F.transform(word, lambda byte, index: F.array(seam(F.get(word, index - 1), byte), byte))
     return F.aggregate(word, F.flatten(seamed), step, lambda state: F.array_compact(state))

@@ -83,3 +83,11 @@ def test_a_corpus_of_any_size_gets_a_lexicon_within_its_bound(spark, monkeypatch
     documents = [(number, prose(number, 100)) for number in range(50)]
     assert_as_tiktoken(spark, bpe.Vocabulary(BYTES | {b" w": 256}), documents, sample_bytes=sample_bytes)
     assert [len(unpacked(lexicon.value)) for lexicon in lexicons] == [40]
+
+
+def test_a_merge_searches_its_word_once_and_wraps_nothing_in_an_array(spark):
+    words = spark.range(1).selectExpr("array(int(id), 1) AS word", "array_repeat(map(int(id), -1), 3) AS ranks")
+    folded = words.select(bpe._fold_merges(words.word, words.ranks, 3).alias("ids"))
+    plan = plan_of(folded)
+    assert plan.count("array_min(") == 1 and "transform(array(array_position" not in plan
+    assert folded.first().ids == [2]

@@ -15,7 +15,7 @@ from stopclock.operators.layout import distinct_by_partition
 from stopclock.operators.lookup import Lookup
 from stopclock.operators.ranking import first_per_key
 from stopclock.operators.timetable import with_service_date
-from stopclock.sources.schemas import DEPARTURE_KEY, DEPARTURES
+from stopclock.sources.schemas import DEPARTURE_KEY, DEPARTURES, SERVICE_AND_DESTINATION
 from stopclock.workspace import materialize
 
 
@@ -26,7 +26,8 @@ def accumulated(history: DataFrame, extracts: DataFrame, whitelist: Lookup) -> D
     """
     latest = first_per_key(extracts, [*DEPARTURE_KEY, "lines_query_group"], latest_first("extract_row_id"))
     rows = with_service_date(history.select(*DEPARTURES).union(materialize(latest.select(*DEPARTURES))))
-    return distinct_by_partition(whitelist.matched(rows), ["service_date"], sized_like=rows)
+    listed = whitelist.matched_in_place(rows)
+    return distinct_by_partition(listed, ["service_date"], sized_like=rows, alike=SERVICE_AND_DESTINATION)
 
 
 def incoming_departures(extracts: DataFrame, whitelist: Lookup) -> DataFrame:

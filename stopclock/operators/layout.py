@@ -21,6 +21,9 @@ TASK = "_task"
 _BYTES_PER_CORE = 32 * 1024**2
 _ROWS_WORTH_A_TASK = 10_000
 
+# A partition is counted in up to 2 ** 6 buckets of similar rows.
+_BUCKET_BITS = 6
+
 
 def across_all_cores(scan: DataFrame) -> DataFrame:
     """``scan`` dealt over all cores if it is small, and otherwise untouched.
@@ -49,17 +52,24 @@ def tasks_for(spark: SparkSession, n_rows: int) -> int:
 
 
 def dealt_by_partition(
-    rows: DataFrame, partition_by: Sequence[str], keys: Sequence[str], sized_like: DataFrame | None = None
+    rows: DataFrame,
+    partition_by: Sequence[str],
+    keys: Sequence[str],
+    sized_like: DataFrame | None = None,
+    alike: Sequence[str] = (),
 ) -> DataFrame:
     """``rows`` shuffled so that they can be grouped by ``keys`` and written by partition without another shuffle.
 
     The partitions are counted, laid end to end and cut into tasks of equal size: small ones share a task, and
     large ones are split by ``keys``. A grouping has to include the added column :data:`TASK`. Where ``rows``
     are costly to compute, the table that they were picked from can be counted instead, as ``sized_like``.
+
+    Rows that agree in ``alike``, some of the ``keys``, are parted only where a task is full. Otherwise they
+    are scattered ever more thinly as a partition grows, and compress ever worse in the shuffle and in the files.
     """
-    spark, partition = rows.sparkSession, F.xxhash64(*partition_by).alias("_partition")
+    spark, partition = rows.sparkSession, _stretch_name(partition_by, alike).alias("_partition")
     stretches, n_rows = [], 0
-    # There are as many counts as folders, not as rows.
+    # The number of counts grows with the folders, not with the rows.
     for name, size in sorted((sized_like or rows).groupBy(partition).count().collect()):
         stretches.append({"_partition": name, "_start": n_rows, "_size": size})
         n_rows += size
@@ -73,10 +83,10 @@ def dealt_by_partition(
 
 
 def distinct_by_partition(
-    rows: DataFrame, partition_by: Sequence[str], sized_like: DataFrame | None = None
+    rows: DataFrame, partition_by: Sequence[str], sized_like: DataFrame | None = None, alike: Sequence[str] = ()
 ) -> DataFrame:
     """The distinct rows, in the tasks of :func:`dealt_by_partition`. A writer need not regroup them."""
-    return dealt_by_partition(rows, partition_by, rows.columns, sized_like).distinct().drop(TASK)
+    return dealt_by_partition(rows, partition_by, rows.columns, sized_like, alike).distinct().drop(TASK)
 
 
 def for_each_value(rows: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
@@ -105,3 +115,11 @@ def counts_for(expected: DataFrame, frames: Sequence[DataFrame]) -> DataFrame:
     keys = expected.columns
     weighted = [expected.selectExpr(*keys, "0 AS rows"), *(rows.selectExpr(*keys, "1 AS rows") for rows in frames)]
     return stacked(weighted).groupBy(*keys).agg(F.sum("rows").alias("row_count"))
+
+
+def _stretch_name(partition_by: Sequence[str], alike: Sequence[str]) -> Column:
+    """A number for a row's partition and bucket, by which the buckets of one partition sort side by side."""
+    partition = F.xxhash64(*partition_by)
+    if not alike:
+        return partition
+    return F.shiftleft(partition, _BUCKET_BITS).bitwiseOR(F.pmod(F.xxhash64(*alike), F.lit(1 << _BUCKET_BITS)))

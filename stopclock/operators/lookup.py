@@ -59,6 +59,21 @@ class Lookup:
         """The rows whose key is in the lookup."""
         return self.join(rows, "left_semi")
 
+    def matched_in_place(self, rows: DataFrame) -> DataFrame:
+        """Like :meth:`matched`, for a table that has many rows to a key and is not worth shuffling by it.
+
+        Beyond the broadcast limit only its distinct keys are shuffled, to find the few that the Bloom filter
+        passes in error. Those are taken out by a lookup of their own, so the result is exact.
+        """
+        if self._can_be_broadcast(rows) or self._filter is None:
+            return self.matched(rows)
+        likely = self._hashed(rows).where(self._might_match()).drop("_key_hash")
+        # Spark may move an anti join below `distinct`, and would then shuffle the key of every row.
+        marks = self.table.select(*self.keys, F.lit(True).alias("_listed")).hint("merge")
+        marked = likely.select(*self.keys).distinct().join(marks, list(self.keys), "left")
+        strangers = marked.where("_listed IS NULL").drop("_listed")
+        return Lookup.of_computed(strangers, self.keys).unmatched(likely)
+
     def unmatched(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not in the lookup."""
         return self.join(rows, "left_anti")
@@ -73,18 +88,24 @@ class Lookup:
 
         Beyond the broadcast limit ``rows`` is read more than once, and has to be the same each time.
         """
-        limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-        if self.size_in_bytes <= limit:
+        if self._can_be_broadcast(rows):
             return rows.join(F.broadcast(self.table), list(self.keys), how)
         hashed = self._hashed(rows)
         if self._filter is None:
             return self._shuffled_join(hashed, how)
-        might_match = all_present(*self.keys) & self._filter.might_contain("_key_hash")
+        might_match = self._might_match()
         joined = self._shuffled_join(hashed.where(might_match), how)
         if how in ("inner", "left_semi"):
             return joined
         return joined.unionByName(hashed.where(~might_match).drop("_key_hash"), allowMissingColumns=True)
 
+    def _can_be_broadcast(self, rows: DataFrame) -> bool:
+        limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+        return self.size_in_bytes <= limit
+
+    def _might_match(self) -> Column:
+        return all_present(*self.keys) & self._filter.might_contain("_key_hash")
+
     @cached_property
     def _filter(self) -> BloomFilter | None:
         n_keys = self.table.count()

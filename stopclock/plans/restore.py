@@ -20,7 +20,7 @@ from stopclock.plans.warehouse import Warehouse
 from stopclock.session import small_tasks
 from stopclock.sources.csv_files import read_csv_files
 from stopclock.sources.raw_files import with_numbers_read
-from stopclock.sources.schemas import DEPARTURE_KEY, DEPARTURES
+from stopclock.sources.schemas import DEPARTURE_KEY, DEPARTURES, SERVICE_AND_DESTINATION
 from stopclock.sources.store import StoredTable
 from stopclock.workspace import materialize
 
@@ -50,7 +50,8 @@ def restore(warehouse: Warehouse, downloads: str, tracked_services: DataFrame) -
 
 def _add(history: History, restored: DataFrame) -> DataFrame:
     if not history.table.version().number:
-        by_day = distinct_by_partition(with_service_date(restored), history.table.partition_by)
+        dated = with_service_date(restored)
+        by_day = distinct_by_partition(dated, history.table.partition_by, alike=SERVICE_AND_DESTINATION)
         replace(history.table, regroup=False).overwrite(by_day, **SEEDED)
         return history.read()
     days = history.table.partitions_of(with_service_date(restored))

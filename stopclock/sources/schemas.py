@@ -21,6 +21,7 @@ ESTIMATE = ("actual_departure_date", "actual_departure_time", "is_cancelled")
 
 # What the whitelist lists.
 SERVICE_AND_STOP = ("service_name", "origin_id")
+SERVICE_AND_DESTINATION = ("service_name", "destination_name")
 
 # The names that a listed departure's columns have in the feed's JSON and in collectors' files.
 FEED_NAMES = {

@@ -18,7 +18,7 @@ from stopclock.operators.timetable import with_delay, with_service_date
 from stopclock.plans.live_history import SEEDED, History
 from stopclock.plans.warehouse import HISTORY, Warehouse
 from stopclock.session import small_tasks
-from stopclock.sources.schemas import DEPARTURE_KEY, ESTIMATE, columns_of
+from stopclock.sources.schemas import DEPARTURE_KEY, ESTIMATE, SERVICE_AND_DESTINATION, columns_of
 from stopclock.streaming.job import StreamJob, upsert_rows
 from stopclock.streaming.state import DEFAULT_MEMORY, ROCKSDB_STATE, without_recent_repeats
 from stopclock.workspace import cached
@@ -87,7 +87,7 @@ class FoldHistory(StreamJob):
         if not self.history.version().facts.get("folded"):
             rows = stacked([self.history.read([]), with_service_date(history.read())])
             with small_tasks(self.warehouse.spark):
-                folded = _one_poll_each(self.whitelist.matched(rows), sized_like=rows)
+                folded = _one_poll_each(self.whitelist.matched_in_place(rows), sized_like=rows)
                 self.history.overwrite(folded, folded=True, **SEEDED)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -119,5 +119,5 @@ class FoldHistory(StreamJob):
 def _one_poll_each(rows: DataFrame, *last_resorts: str, sized_like: DataFrame | None = None) -> DataFrame:
     """Each departure's latest poll. Each task holds few days, so the rows can be stored as they lie."""
     ties = map(F.asc_nulls_last, ("extract_row_id", *ESTIMATE, "lines_query_group", *last_resorts))
-    by_day = dealt_by_partition(rows, ["service_date"], DEPARTURE_KEY, sized_like)
+    by_day = dealt_by_partition(rows, ["service_date"], DEPARTURE_KEY, sized_like, alike=SERVICE_AND_DESTINATION)
     return first_per_key(by_day, [TASK, *DEPARTURE_KEY], latest_first(*ties)).drop(TASK)

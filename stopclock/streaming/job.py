@@ -113,10 +113,10 @@ def append_unseen(table: StoredTable, rows: DataFrame, identity: Sequence[str])
     table.consolidate(still_growing=touched)
 
 
-def append_distinct(table: StoredTable, rows: DataFrame, identity: Sequence[str]) -> None:
+def append_distinct(table: StoredTable, rows: DataFrame, identity: Sequence[str], alike: Sequence[str] = ()) -> None:
     """Like :func:`append_unseen` for rows that may repeat. One shuffle both removes the repeats and regroups."""
     touched, stored = stored_around(table, rows)
-    new = distinct_by_partition(_without(rows, stored, identity), table.partition_by, sized_like=rows)
+    new = distinct_by_partition(_without(rows, stored, identity), table.partition_by, sized_like=rows, alike=alike)
     replace(table, regroup=False).append(new)
     table.consolidate(still_growing=touched)
 

@@ -151,7 +151,7 @@ class SnapshotLog(StreamJob):
         return with_folder_date(with_folder(stream)).select(*_LOGGED, "folder_date", poll_hour)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        append_distinct(self.log, batch, list(_LOGGED))
+        append_distinct(self.log, batch, list(_LOGGED), alike=["file_path"])
 
     def result(self) -> DataFrame:
         return self.log.read().select(*_LOGGED)

@@ -174,6 +174,34 @@ def test_accumulating_removes_repeats_in_one_shuffle_when_tasks_share_a_day(spar
     assert [write.shuffles for write in writes.to("history/")] == [1]
 
 
+@pytest.mark.parametrize("job", [queries.accumulate_departures, streams.stream_fold_history])
+def test_the_history_is_not_shuffled_to_meet_a_large_whitelist(spark, network, warehouse, job):
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "0"}), watched_writes() as writes:
+        result = job(spark, network, warehouse.root)
+    assert_as_defined(result, job.__name__, network)
+    assert "SortMergeJoin" not in writes.to("history/")[0].plan
+
+
+def test_a_day_that_is_split_over_tasks_keeps_each_route_together(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(layout, "MAX_ROWS_PER_TASK", 100)
+    rows = [departure(f"2025-04-01 12:0{bus}", destination_name=str(end)) for bus in range(10) for end in range(39)]
+    extracts, stops = numbered(rows[:10], "extract_row_id"), route(1, "Urban 2n", [1])
+    tables = deliver(tmp_path / "tables", departures=rows, daily_extracts=extracts, route_stops=stops)
+    history = queries.accumulate_departures(spark, tables, warehouse.root)
+    assert_as_defined(history, "accumulate_departures", tables)
+    assert len(history.inputFiles()) == 4
+    assert history.selectExpr("input_file_name()", "destination_name").distinct().count() < 50
+
+
+def test_similar_rows_are_parted_where_they_would_overfill_a_task(spark, monkeypatch):
+    monkeypatch.setattr(layout, "MAX_ROWS_PER_TASK", 1000)
+    rows = spark.range(12_000).selectExpr("id % 2 AS day", "if(id < 9000, NULL, id % 301) AS route", "id")
+    dealt = layout.dealt_by_partition(rows, ["day"], ["route", "id"], alike=["route"])
+    placed = dealt.selectExpr("spark_partition_id() AS task", "day")
+    sizes = [size for _, size in placed.groupBy("task").count().collect()]
+    assert sum(sizes) == 12_000 and max(sizes) < 1200 and placed.distinct().count() < 2 + 12
+
+
 def test_the_snapshot_log_shuffles_a_batch_once(spark, network, warehouse):
     with watched_writes() as writes:
         log = streams.stream_dedupe_snapshots(spark, network, warehouse.root)

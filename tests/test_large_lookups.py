@@ -9,6 +9,7 @@ from stopclock.operators import bloom
 from stopclock.operators.bloom import BloomFilter
 from stopclock.operators.lookup import BROADCAST_LIMIT_SETTING, SALTS, Lookup
 from tests.comparing import assert_same_rows, settings
+from tests.watching import watched_writes
 
 NO_BROADCAST = {BROADCAST_LIMIT_SETTING: "0"}
 
@@ -44,6 +45,21 @@ def test_only_likely_matches_are_shuffled_and_only_hot_keys_are_copied(spark, mo
     assert 5166 <= shuffled_rows < 5300 and shuffled_entries == 1000 + SALTS - 1
 
 
+@pytest.mark.parametrize(("limit", "rows_are_shuffled"), [("50000", False), ("0", True)])
+def test_matching_in_place_takes_out_what_the_filter_passes_in_error(spark, monkeypatch, limit, rows_are_shuffled):
+    monkeypatch.setattr(bloom, "MAX_FILTER_BYTES", 512)
+    rows = spark.range(9000).selectExpr("nullif(int(id % 3000), 7) AS key", "id % 6000 AS value", "'a' AS kind")
+    lookup = Lookup.of(spark.range(2000).selectExpr("id AS key", "'a' AS kind"), ["kind", "key"])
+    with settings(spark, {BROADCAST_LIMIT_SETTING: limit}), watched_writes() as writes:
+        in_place = lookup.matched_in_place(rows)
+    assert in_place.dtypes == lookup.matched(rows).dtypes
+    assert_same_rows(in_place, lookup.matched(rows))
+    assert ("SortMergeJoin" in in_place._jdf.queryExecution().simpleString()) == rows_are_shuffled
+    strangers = writes[1]
+    assert spark.read.parquet(strangers.path).count() > 100
+    assert strangers.plan.index("SortMergeJoin") < strangers.plan.index("HashAggregate")
+
+
 def test_a_lookup_that_would_fill_the_filter_goes_without_one(spark, monkeypatch):
     monkeypatch.setattr(bloom, "MAX_FILTER_BYTES", 512)
     monkeypatch.delattr(BloomFilter, "of")

@@ -21,6 +21,8 @@ ESTIMATE = ("actual_departure_date", "actual_departure_time", "is_cancelled")
 
 # What the whitelist lists.
 SERVICE_AND_STOP = ("service_name", "origin_id")
+
+# Departures that agree in these have much else in common, and compress well side by side.
 SERVICE_AND_DESTINATION = ("service_name", "destination_name")
 
 # The names that a listed departure's columns have in the feed's JSON and in collectors' files.
